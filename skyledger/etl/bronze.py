@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,6 +103,21 @@ def record_loads(manifest: Table, outcomes: Sequence[FileOutcome]) -> None:
 
 
 def ingest_files(
+    warehouse: Warehouse, files: Sequence[Entry], force: bool = False, max_rows: int | None = None
+) -> list[FileOutcome]:
+    """Load those of the files that the manifest doesn't list as loaded, or with `force` all of them.
+
+    A file's rows replace whatever bronze holds under its name, in one step, and only then is the manifest updated.
+    After a stop in between, the file is loaded again and replaces itself, so rows are neither lost nor doubled.
+    """
+    outcomes = {} if force else _already_loaded(warehouse, files)
+    new_files = [file for file in files if file.size and file.name not in outcomes]
+    if new_files:
+        outcomes |= {outcome.file_name: outcome for outcome in _load(warehouse, new_files, max_rows)}
+    return [outcomes.get(file.name, FileOutcome(file.name, "FAILED")) for file in files]
+
+
+def ingest_folder(
     warehouse: Warehouse,
     landing_dir: str,
     pattern: str = "*.csv",
@@ -109,23 +125,14 @@ def ingest_files(
     force: bool = False,
     max_rows: int | None = None,
 ) -> list[FileOutcome]:
-    """Load the files that the manifest doesn't list as loaded, or with `force` all that fit `pattern`.
-
-    A file's rows replace whatever bronze holds under its name, in one step, and only then is the manifest updated.
-    After a stop in between, the file is loaded again and replaces itself, so rows are neither lost nor doubled.
-    """
+    """Ingest the folder's files that fit `pattern`, warn of expected years without one, and write the report."""
     files = list_files(warehouse.spark, landing_dir, pattern)
     missing_years = sorted(set(expected_years) - {year_in_name(file.name) for file in files})
     for year in missing_years:
         log.warning("No file for %d in %s", year, landing_dir)
-
-    outcomes = {} if force else _already_loaded(warehouse, files)
-    new_files = [file for file in files if file.size and file.name not in outcomes]
-    if new_files:
-        outcomes |= {outcome.file_name: outcome for outcome in _load(warehouse, new_files, max_rows)}
-    in_order = [outcomes.get(file.name, FileOutcome(file.name, "FAILED")) for file in files]
-    _write_report(warehouse, in_order, missing_years)
-    return in_order
+    outcomes = ingest_files(warehouse, files, force, max_rows)
+    warehouse.write_report("bronze_load", {**load_report(outcomes), "missing_years": missing_years})
+    return outcomes
 
 
 def _already_loaded(warehouse: Warehouse, files: Sequence[Entry]) -> dict[str, FileOutcome]:
@@ -156,17 +163,16 @@ def _load(warehouse: Warehouse, files: Sequence[Entry], max_rows: int | None) ->
     return outcomes
 
 
-def _write_report(warehouse: Warehouse, outcomes: Sequence[FileOutcome], missing_years: Sequence[int] = ()) -> None:
+def load_report(outcomes: Sequence[FileOutcome]) -> dict[str, Any]:
     files = [asdict(outcome) for outcome in outcomes]
     totals = {count: sum(file[count] for file in files) for count in ("rows_inserted", "rejected_rows")}
-    report = {"status": overall_status(outcomes), **totals, "missing_years": missing_years, "files": files}
-    warehouse.write_report("bronze_load", report)
+    return {"status": overall_status(outcomes), **totals, "files": files}
 
 
 def _ingest_into_copy(spark: SparkSession, data_dir: str, force: bool) -> tuple[Warehouse, DataFrame]:
     warehouse = Warehouse.copy_of(spark, data_dir, "bronze_flights", "bronze_manifest")
     with landing_folder_of(spark, data_dir) as landing_dir:
-        outcomes = ingest_files(warehouse, landing_dir, force=force)
+        outcomes = ingest_folder(warehouse, landing_dir, force=force)
     return warehouse, small_frame(spark, map(asdict, outcomes), _OUTCOME)
 
 
@@ -195,7 +201,7 @@ def bronze_lineage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     with landing_folder_of(spark, data_dir) as landing_dir:
         lines = read_lines(spark, list_files(spark, landing_dir))
         stored = warehouse.table("bronze_lines").overwrite(bronze_rows(lines, ids_above=0))
-    _write_report(warehouse, outcomes_of(lines, stored))
+    warehouse.write_report("bronze_load", load_report(outcomes_of(lines, stored)))
     return stored.select(
         "source_file", "row_index", "source_year", "source_row_hash", "flightdate", "origincityname", "carrierdelay"
     )

@@ -147,7 +147,7 @@ def with_outcome(bronze: DataFrame, silver: DataFrame, scratch_dir: str, run_sta
         copies="count(1)",
     )
     stored = aggregate(silver, "source_row_hash", stored_id="min(silver_id)")
-    stored = stored.join(bronze.select("source_row_hash"), "source_row_hash", "left_semi")
+    stored = stored.join(bronze.select("source_row_hash").distinct(), "source_row_hash", "left_semi")
     exceptions = arriving.join(stored, "source_row_hash", "left").where("copies > 1 OR stored_id IS NOT NULL")
     is_known = "stored_id IS NOT NULL" if run_starts_after is None else f"stored_id <= {run_starts_after}L"
     outcome = f"""CASE

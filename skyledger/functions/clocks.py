@@ -2,32 +2,32 @@
 
 from __future__ import annotations
 
+# Three zeros and up to four digits: a time of day, or 2400, or anything else.
+_PADDED_TIME = "^0{0,3}(?:([01][0-9]|2[0-3])([0-5][0-9])|24(00))$|.+"
 
-def _with_colon(hhmm: str) -> str:
-    return f"""CASE
-        WHEN {hhmm} RLIKE '^([01][0-9]|2[0-3])[0-5][0-9]' THEN overlay({hhmm} PLACING ':' FROM 3 FOR 0)
-        WHEN {hhmm} = '2400' THEN '00:00'
-    END"""
 
+def _time_of_day(digits: str) -> str:
+    """HH:MM from one to four digits. They are read once, which keeps the generated code of a wide row small."""
+    return f"nullif(regexp_replace(concat('000', {digits}), '{_PADDED_TIME}', '$1$3:$2$3'), ':')"
 
-def _leading_hhmm(raw: str) -> str:
-    return f"lpad(regexp_substr({raw}, '^[0-9]{{1,4}}'), 4, '0')"
+
+def _leading_digits(raw: str) -> str:
+    return f"regexp_extract({raw}, '^[0-9]{{0,4}}', 0)"
 
 
 def clock(raw: str) -> str:
     """HH:MM from the one to four digits before any decimal point: `856`, `08:56` and `856.00` all read alike."""
-    digits = f"regexp_replace(substring_index({raw}, '.', 1), '[^0-9]', '')"
-    return _with_colon(f"IF(length({digits}) IN (1, 2, 3, 4), lpad({digits}, 4, '0'), NULL)")
+    return _time_of_day(f"regexp_replace({raw}, '(?s)[.].*|[^0-9]', '')")
 
 
 def leading_clock(raw: str) -> str:
     """HH:MM from up to four leading digits, ignoring whatever follows them."""
-    return _with_colon(_leading_hhmm(raw))
+    return _time_of_day(_leading_digits(raw))
 
 
 def leading_hour(raw: str) -> str:
     """The hour of up to four leading digits, whatever the minutes are. Hour 24 is 0."""
-    hour = hour_of(_leading_hhmm(raw))
+    hour = f"int(CAST(nullif({_leading_digits(raw)}, '') AS INT) DIV 100)"
     return f"IF({hour} <= 24, {hour} % 24, NULL)"
 
 
@@ -51,7 +51,7 @@ def as_hhmm(hh_mm: str) -> str:
 
 def from_hhmm(hhmm: str) -> str:
     """The integer 856 as `08:56`."""
-    return _with_colon(f"lpad(CAST({hhmm} AS STRING), 4, '0')")
+    return _time_of_day(f"CAST({hhmm} AS STRING)")
 
 
 def time_block(hour: str) -> str:

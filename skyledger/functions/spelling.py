@@ -6,7 +6,7 @@ _PADDING = r"[ \t\r\n]*"
 _EXPONENT = r"(?:[eE][+-]?[0-9]+)?"
 _NUMBER = rf"[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+){_EXPONENT}"
 _PLAIN_DECIMAL = r"[+-]?[0-9]++\.?[0-9]*"
-_POINTED_NUMBER = rf"[+-]?(?:[0-9]++\.[0-9]*|\.[0-9]+){_EXPONENT}"
+_INTEGER = rf"[+-]?(?:(?:[0-9]++\.[0-9]*|\.[0-9]+){_EXPONENT}|[0-9]+)"
 # Flight years run from 1980 to 2040. Anything else is a typing error.
 _YEAR = "(?:19[89][0-9]|20[0-3][0-9]|2040)"
 
@@ -32,21 +32,21 @@ def text(raw: str) -> str:
 
 def number(raw: str) -> str:
     """A finite double in decimal notation. A bare cast would also take `NaN`, `1d` and hexadecimal."""
-    value = f"CAST(IF({_spelled(raw, _NUMBER)}, {raw}, NULL) AS DOUBLE)"
-    return f"IF(abs({value}) < double('inf'), {value}, NULL)"
+    # The remainder by infinity leaves a finite value as it is, and turns one that overflowed into NaN.
+    return f"nanvl(CAST(IF({_spelled(raw, _NUMBER)}, {raw}, NULL) AS DOUBLE) % double('inf'), NULL)"
 
 
-def integer(raw: str, sql_type: str = "int") -> str:
-    """A number truncated toward zero that fits `sql_type`. An exponent needs a decimal point: `1e3` is a code."""
-    return f"""CASE
-        WHEN {_spelled(raw, _PLAIN_DECIMAL)} THEN try_cast(substring_index({raw}, '.', 1) AS {sql_type})
-        WHEN {_spelled(raw, _POINTED_NUMBER)} THEN try_cast(try_cast({raw} AS DOUBLE) AS {sql_type})
-    END"""
+def integer(raw: str) -> str:
+    """A number truncated toward zero that fits 32 bits. An exponent needs a decimal point: `1e3` is a code."""
+    return f"try_cast(CAST(IF({_spelled(raw, _INTEGER)}, {raw}, NULL) AS DOUBLE) AS INT)"
 
 
 def identifier(raw: str) -> str:
-    """An integer id, which may need 64 bits."""
-    return integer(raw, "bigint")
+    """Like `integer`, with 64 bits. Plain digits don't pass through a double, which would round a long id."""
+    return f"""CASE
+        WHEN {_spelled(raw, _PLAIN_DECIMAL)} THEN try_cast(substring_index({raw}, '.', 1) AS BIGINT)
+        WHEN {_spelled(raw, _INTEGER)} THEN try_cast(try_cast({raw} AS DOUBLE) AS BIGINT)
+    END"""
 
 
 def date(raw: str) -> str:

@@ -6,16 +6,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from skyledger.operators.frames import known
+from skyledger.operators.ranking import first_rows
 
-def not_yet_stored(arriving: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The arriving rows whose `key` the stored table lacks.
 
-    The stored keys are first narrowed to those that arrive. For a small arrival Spark does that with a broadcast,
-    so a large table is scanned for one column but never shuffled. Otherwise repeats of a key collapse before
-    the shuffle.
+def first_unseen(arriving: DataFrame, stored: DataFrame, key: str, order: str) -> DataFrame:
+    """For every `key` that the stored table lacks, its first arriving row by the never-null column `order`.
+
+    The stored keys are narrowed to those that arrive. For a small arrival Spark does that with a broadcast, so a
+    large table is scanned for one column but never shuffled. They then enter `first_rows` as empty rows that sort
+    first. An anti-join would instead shuffle all copies of a hot key to one task before any is dropped.
     """
-    seen = stored.select(key).distinct().join(arriving.select(key), key, "left_semi")
-    return arriving.join(seen, key, "left_anti")
+    seen = stored.select(key).distinct().join(arriving.select(key).distinct(), key, "left_semi")
+    return known(first_rows(arriving.unionByName(seen, allowMissingColumns=True), [key], f"{order} NULLS FIRST"), order)
 
 
 def upsert(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.etl.bronze import ingest_files, overall_status
+from skyledger.etl.bronze import ingest_folder, overall_status
 from skyledger.etl.facts import load_facts
 from skyledger.etl.silver import load_silver
 from skyledger.etl.validation import validate_star
@@ -42,7 +42,7 @@ class RunResult:
 
 def _bronze(warehouse: Warehouse, settings: Settings, force: bool, record: StageRecord) -> None:
     pattern = settings.file_pattern or "*.csv"
-    outcomes = ingest_files(warehouse, settings.landing_dir, pattern, settings.years, force, settings.max_rows_per_file)
+    outcomes = ingest_folder(warehouse, settings.landing_dir, pattern, settings.years, force, settings.max_rows_per_file)
     loaded = [outcome for outcome in outcomes if outcome.status == "SUCCESS"]
     record.status = overall_status(outcomes)
     record.source_files = [file.file_name for file in loaded]

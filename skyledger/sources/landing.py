@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.csv_line import csv_fields
+from skyledger.operators.frames import project
 from skyledger.session import small_frame
 from skyledger.sources import storage
 from skyledger.sources.storage import Entry
@@ -43,11 +44,15 @@ def stored_name(file_name: str) -> str:
     return re.sub(r"^[_.]|[%:]", lambda match: f"%{ord(match.group()):02X}", file_name)
 
 
+def delivered_file(path: str, size: int) -> Entry:
+    return Entry(unquote(path.rpartition("/")[2]), path, size, is_folder=False)
+
+
 def list_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> list[Entry]:
     """The folder's files whose name fits the case-sensitive glob `pattern`, in name order."""
-    files = (replace(entry, name=unquote(entry.name)) for entry in storage.list_folder(spark, folder))
-    matching = [file for file in files if not file.is_folder and fnmatchcase(file.name, pattern)]
-    return sorted(matching, key=lambda file: file.name)
+    entries = (entry for entry in storage.list_folder(spark, folder) if not entry.is_folder)
+    files = (delivered_file(entry.path, entry.size) for entry in entries)
+    return sorted((file for file in files if fnmatchcase(file.name, pattern)), key=lambda file: file.name)
 
 
 def year_in_name(file_name: str) -> int | None:
@@ -62,29 +67,23 @@ def lookup_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], ddl: st
     return F.broadcast(frame) if values <= MAX_BROADCAST_VALUES else frame
 
 
-def with_origin(text_scan: DataFrame) -> DataFrame:
-    """The lines of a batch or streaming text scan, each with its file and the start of its split."""
-    return text_scan.selectExpr(
-        "_metadata.file_name AS scanned_name", "_metadata.file_block_start AS split_start", "value AS line_text"
-    )
-
-
 def read_lines(spark: SparkSession, files: Sequence[Entry]) -> NumberedLines:
-    """Number the lines of `files`. Empty files have neither lines nor an outline."""
-    # Spark sizes splits by the cores it has. Fixing that number keeps splits the same when executors come and go.
-    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
-        spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
-    return number_lines(with_origin(spark.read.text([storage.literal_path(file.path) for file in files])))
-
-
-def number_lines(lines: DataFrame) -> NumberedLines:
-    """Number each file's lines without sorting or shuffling them.
+    """Number each file's lines without sorting or shuffling them. Empty files have neither lines nor an outline.
 
     A first pass counts the lines of every split and picks up the headers. It returns one row per split, no more
     than Spark holds to plan the scan. A line's number is then its place in its split plus the lines of the
     splits before it. Bytes that aren't UTF-8 become replacement characters.
     """
-    placed = lines.selectExpr("*", "monotonically_increasing_id() AS place")
+    # Spark sizes splits by the cores it has. Fixing that number keeps splits the same when executors come and go.
+    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
+        spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    placed = project(
+        spark.read.text([storage.literal_path(file.path) for file in files]),
+        scanned_name="_metadata.file_name",
+        split_start="_metadata.file_block_start",
+        place="monotonically_increasing_id()",
+        line_text="value",
+    )
     splits = (
         placed.groupBy("scanned_name", "split_start")
         .agg(
@@ -95,17 +94,17 @@ def number_lines(lines: DataFrame) -> NumberedLines:
         .selectExpr("*", f"{csv_fields('header')} AS header_fields")
         .collect()
     )
-    files: dict[str, FileOutline] = {}
+    outlines: dict[str, FileOutline] = {}
     shifts = []
     for split in sorted(splits, key=lambda split: split.split_start):
         name = unquote(unquote(split.scanned_name))
-        seen = files.get(name, FileOutline(split.header, split.header_fields, row_count=-1))
-        files[name] = replace(seen, row_count=seen.row_count + split.last_place - split.first_place + 1)
+        seen = outlines.get(name, FileOutline(split.header, split.header_fields, row_count=-1))
+        outlines[name] = replace(seen, row_count=seen.row_count + split.last_place - split.first_place + 1)
         where = {key: split[key] for key in ("scanned_name", "split_start", "first_place", "last_place")}
         shifts.append({**where, "file_name": name, "first_line_no": seen.row_count + 1})
     ddl = """scanned_name string, split_start bigint, first_place bigint, last_place bigint, file_name string,
         first_line_no bigint"""
-    rows = placed.join(lookup_frame(lines.sparkSession, shifts, ddl), ["scanned_name", "split_start"], "left")
+    rows = placed.join(lookup_frame(spark, shifts, ddl), ["scanned_name", "split_start"], "left")
 
     def checked(value: str) -> str:
         return f"IF(place >= first_place AND place <= last_place, {value}, raise_error('A file changed while read'))"
@@ -115,4 +114,4 @@ def number_lines(lines: DataFrame) -> NumberedLines:
         f"{checked('first_line_no + place - first_place')} AS line_no",
         "make_valid_utf8(line_text) AS line_text",
     )
-    return NumberedLines(numbered, dict(sorted(files.items())))
+    return NumberedLines(numbered, dict(sorted(outlines.items())))

@@ -7,8 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.delays import ELIGIBLE_DEPARTURE
 from skyledger.operators.frames import aggregate, known, project
-from skyledger.operators.merging import not_yet_stored, upsert
-from skyledger.operators.ranking import first_rows
+from skyledger.operators.merging import first_unseen, upsert
 from skyledger.operators.running import running_total
 from skyledger.sources.star import Star
 from skyledger.sources.tables import Warehouse
@@ -71,7 +70,7 @@ def start_tarmac_alerts(facts: DataFrame, star: Star, warehouse: Warehouse, ever
 
 def new_alerts(held_long: DataFrame, raised: DataFrame) -> DataFrame:
     """One alert per hash that has none yet, numbered on from the alerts `raised` for its airport and day."""
-    fresh = first_rows(not_yet_stored(held_long, raised, "source_row_hash"), ["source_row_hash"], "flight_key")
+    fresh = first_unseen(held_long, raised, "source_row_hash", "flight_key")
     counted = running_total(fresh, _AIRPORT_DAY, "flight_key", "1", _KEYS_PER_BLOCK)
     so_far = aggregate(raised, *_AIRPORT_DAY, earlier_alerts="count(1)")
     level = f"""CASE

@@ -6,20 +6,19 @@ of what was seen, instead of a state store that would hold a second copy of ever
 
 from __future__ import annotations
 
-from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.etl.bronze import bronze_rows, outcomes_of
+from skyledger.etl.bronze import ingest_files, load_report
 from skyledger.etl.cleaning import DUPLICATE_REASON, accepted, rejected, with_outcome
 from skyledger.etl.dimensions import merge_dates
 from skyledger.etl.facts import IS_RESOLVED, as_facts, new_flights, with_foreign_keys
 from skyledger.etl.increments import LAST_ID, Increment, last_id
 from skyledger.operators.frames import aggregate, project
 from skyledger.session import run_together
-from skyledger.sources.landing import list_files, number_lines, with_origin
+from skyledger.sources.landing import delivered_file, list_files
 from skyledger.sources.star import ROLES, STAR_TABLES, Star
 from skyledger.sources.storage import materialize, temporary_folder
 from skyledger.sources.tables import Warehouse, read_table
@@ -27,30 +26,34 @@ from skyledger.sources.text_files import landing_folder_of
 from skyledger.streaming.batches import MicroBatch, start_batches
 from skyledger.streaming.replay import replayed
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _STREAM_STARTS_AFTER = "stream_starts_after"
 
 
 def watch_landing_folder(spark: SparkSession, landing_dir: str, files_per_batch: int = 100) -> DataFrame:
-    """The lines of the CSV files that arrive in the folder. A file must appear complete, as by a rename."""
-    reader = spark.readStream.option("pathGlobFilter", "*.csv").option("maxFilesPerTrigger", files_per_batch)
+    """A file stream of the CSV files that arrive in the folder. A file must appear complete, as by a rename.
+
+    It carries each file's path and length. The content is left to the loader, which splits large files.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     # By default Spark ignores a file that is a week older than the newest, as a late delivery may well be.
-    return with_origin(reader.option("maxFileAge", "36500d").text(landing_dir))
+    reader = reader.options(pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.load(landing_dir).select("path", "length")
 
 
-def start_bronze_load(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each arriving file to bronze once, and report its read, inserted and rejected lines per batch."""
-    return start_batches(lines, warehouse, "bronze_load", _load_bronze_batch, every)
+def start_bronze_load(arrivals: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Load each arriving file into bronze, and report its read, inserted and rejected lines per batch.
+
+    The manifest makes that happen once, also if a batch is repeated or a batch run has loaded the file already.
+    """
+    return start_batches(arrivals, warehouse, "bronze_load", _load_bronze_batch, every)
 
 
 def _load_bronze_batch(batch: MicroBatch) -> None:
-    if batch.is_in("bronze_flights"):
-        return
-    bronze, lines = batch.warehouse.table("bronze_flights"), number_lines(batch.rows)
-    ids_above = last_id(bronze, "bronze_id")
-    staged = bronze.stage(bronze_rows(lines, ids_above))
-    outcomes = outcomes_of(lines, staged.rows)
-    batch.warehouse.write_report(f"bronze_stream/batch_{batch.number}", {"files": [asdict(file) for file in outcomes]})
-    bronze.append(staged, {LAST_ID: ids_above + sum(file.rows_read for file in outcomes), **batch.receipt})
+    sizes = dict(batch.rows.collect())
+    outcomes = ingest_files(batch.warehouse, [delivered_file(path, size) for path, size in sorted(sizes.items())])
+    if any(outcome.status != "SKIPPED" for outcome in outcomes):
+        batch.warehouse.write_report(f"bronze_stream/batch_{batch.number}", load_report(outcomes))
 
 
 def start_silver_load(bronze: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
