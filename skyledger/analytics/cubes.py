@@ -63,21 +63,21 @@ def _airline_month_cube(cells: DataFrame) -> DataFrame:
     return project(m.tally_members(cells, *keys), *keys, total_flights="n_flights", delay_rate=m.HEADLINE_DELAY_RATE)
 
 
-# One scan of the flights is tallied at these grains. Every cube is a roll-up of one of them.
+# One scan of the fact is tallied at these grains, before any join. Every cube is a roll-up of one of them.
 _GRAINS = {
-    "airline_month": ("reporting_airline", "year", "quarter", "month", "month_name"),
-    "weekday_hour": ("day_of_week", "day_name", "departure_hour"),
-    "network": ("route_code", *_airport_keys("origin"), *_airport_keys("dest")),
+    "airline_day": ("airline_key", "date_key"),
+    "day_hour": ("date_key", "departure_hour"),
+    "network": ("route_key", "origin_airport_key", "destination_airport_key"),
 }
 CUBES: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
-    "kpis": ("airline_month", headline_figures),
-    "monthly_trend": ("airline_month", trend_by_month),
-    "rollup_hierarchy": ("airline_month", month_hierarchy),
-    "airline_performance": ("airline_month", scorecard),
-    "pivot_data": ("airline_month", _airline_month_cube),
-    "delay_causes": ("airline_month", cause_shares),
-    "weekday_patterns": ("weekday_hour", by_weekday),
-    "hourly_patterns": ("weekday_hour", by_hour),
+    "kpis": ("airline_day", headline_figures),
+    "monthly_trend": ("airline_day", trend_by_month),
+    "rollup_hierarchy": ("airline_day", month_hierarchy),
+    "airline_performance": ("airline_day", scorecard),
+    "pivot_data": ("airline_day", _airline_month_cube),
+    "delay_causes": ("airline_day", cause_shares),
+    "weekday_patterns": ("day_hour", by_weekday),
+    "hourly_patterns": ("day_hour", by_hour),
     "routes": ("network", _route_cube),
     "origin_airports": ("network", partial(_airport_cube, "origin", DEPARTURE_FIGURES)),
     "dest_airports": ("network", partial(_airport_cube, "dest", ARRIVAL_FIGURES)),
@@ -108,8 +108,8 @@ LEADERBOARDS = {
 
 def build_cubes(star: Star, scratch_dir: str | None = None) -> Callable[[str], DataFrame]:
     """Scan the flights once, and return a function that derives any cube from the stored tallies."""
-    tallies = aggregate_by_each(star.flights(*ROLES), _GRAINS, **m.TALLIES)
-    cells = materialize(tallies, "cube-cells", scratch_dir)
+    tallies = aggregate_by_each(star.fact, _GRAINS, **m.TALLIES)
+    cells = materialize(star.describe(tallies, *ROLES), "cube-cells", scratch_dir)
 
     def build(name: str) -> DataFrame:
         grain, derive = CUBES[name]

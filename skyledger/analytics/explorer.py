@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.analytics import measures as m
+from skyledger.analytics.network import ARRIVAL_FIGURES, DEPARTURE_FIGURES
 from skyledger.analytics.slicing import Slice
 from skyledger.functions.periods import DAY_NAMES, MONTH_LABEL, MONTH_NAMES, QUARTER_LABEL, YEAR_LABEL
 from skyledger.operators.frames import aggregate_by_each, known, project
@@ -45,6 +46,27 @@ def flatten(star: Star) -> DataFrame:
     return star.flights(*ROLES).select(*FLAT_COLUMNS)
 
 
+def breakdown(flights: DataFrame, *keys: str) -> DataFrame:
+    """Every drill-down figure per value of any flight attributes, in their order. Unknown values are left out.
+
+    With a `Slice` this answers the questions that have no query of their own, such as one airline by hour.
+    """
+    return project(
+        m.tally_members(flights, *keys),
+        *keys,
+        total_flights="n_flights",
+        cancelled_flights="n_cancelled",
+        cancel_rate=m.CANCEL_RATE,
+        diverted_flights="n_diverted",
+        divert_rate=m.DIVERT_RATE,
+        **DEPARTURE_FIGURES,
+        **ARRIVAL_FIGURES,
+        avg_arr_delay_positive=m.MEAN_POSITIVE_DELAY,
+        delay_minutes_signed="arrival_minutes",
+        delay_minutes_positive="burden_minutes",
+    ).orderBy(*keys)
+
+
 def _level_keys(levels: Sequence[str]) -> dict[str, tuple[str, ...]]:
     return {level: TIME_LEVELS[level][0] for level in levels}
 

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analytics.cubes import cube_index, load_cubes
 from skyledger.catalog import find_queries
+from skyledger.etl.raw_files import assemble_years, validate_files
 from skyledger.etl.snapshot_star import snapshot_as_star
 from skyledger.etl.validation import inspect_star
 from skyledger.plans.full_refresh import LAST_STAGES, run_full_refresh
-from skyledger.plans.incremental import STAGES, run_incremental
+from skyledger.plans.incremental import STAGES, run_continuously, run_incremental
 from skyledger.plans.settings import Settings
 from skyledger.reports.adhoc import guarded_select
 from skyledger.reports.batch import STANDARD_REPORTS, run_reports
@@ -23,7 +24,6 @@ from skyledger.session import build_session
 from skyledger.sources.run_log import run_history
 from skyledger.sources.star import Star
 from skyledger.sources.tables import Warehouse
-from skyledger.streaming.loads import start_bronze_load, watch_landing_folder
 
 log = logging.getLogger(__name__)
 
@@ -65,10 +65,34 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load deliveries into bronze as they arrive."""
+    """Carry deliveries through bronze and silver into the star as they arrive."""
+    run_continuously(spark, _settings(options), options.every).awaitTermination()
+
+
+def check(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Validate the delivered files and update the file catalog."""
     settings = _settings(options)
-    arrivals = watch_landing_folder(spark, settings.landing_dir)
-    start_bronze_load(arrivals, settings.warehouse(spark), options.every).awaitTermination()
+    profiles = validate_files(settings.warehouse(spark), settings.landing_dir)
+    _output(profiles, options)
+    return int(not profiles.where("validation_status = 'FAILED'").isEmpty())
+
+
+def assemble(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Join monthly deliveries into one file per year and update the year catalog."""
+    settings = _settings(options)
+    warehouse, years = settings.warehouse(spark), settings.years or None
+    for file in assemble_years(warehouse, settings.landing_dir, options.folder, years, options.overwrite):
+        print(f"{file.path}: {file.size} bytes")
+    return int(warehouse.read_report("year_catalog")["overall_status"] != "SUCCESS")
+
+
+def compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge each table's small appends, and list the folders that no table uses any more."""
+    warehouse = Warehouse(spark, options.data)
+    for table in map(warehouse.table, warehouse.table_names()):
+        table.compact()
+        for folder in table.unused_folders():
+            print(folder)
 
 
 def inspect(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -133,6 +157,11 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--skip-reports", action="store_true")
     command(refresh, run).add_argument("--stage", choices=LAST_STAGES, default="gold", help="the last stage to run")
     command(watch, run).add_argument("--every", help='keep watching at this interval, such as "1 minute"')
+    command(check, run, show)
+    assembling = command(assemble, run)
+    assembling.add_argument("folder", help="where to write the yearly files")
+    assembling.add_argument("--overwrite", action="store_true", help="replace yearly files that exist")
+    command(compact, data)
     command(inspect, star, show)
     command(cubes, star, store, show).add_argument("--force", action="store_true", help="rebuild even if all exist")
     command(reports, star, store).add_argument("--folder", type=Path, default=STANDARD_REPORTS)

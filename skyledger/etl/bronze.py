@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from skyledger.etl.increments import LAST_ID, last_id
 from skyledger.functions.hashing import lineage_hash
 from skyledger.operators.frames import aggregate, project
-from skyledger.operators.merging import upsert
 from skyledger.operators.ranking import first_rows
 from skyledger.schemas import RAW_COLUMNS
 from skyledger.session import run_together, small_frame
 from skyledger.sources.flight_csv import read_records
-from skyledger.sources.landing import NumberedLines, list_files, read_lines, year_in_name
+from skyledger.sources.landing import NumberedLines, list_deliveries, list_files, read_lines, year_in_name
 from skyledger.sources.storage import Entry
 from skyledger.sources.tables import Table, Warehouse
 from skyledger.sources.text_files import landing_folder_of
@@ -79,27 +78,27 @@ def manifest_entries(manifest: DataFrame) -> DataFrame:
     return first_rows(manifest, ["filename"], "status = 'SUCCESS' DESC, file_id DESC")
 
 
-def record_loads(manifest: Table, outcomes: Sequence[FileOutcome]) -> None:
-    """Upsert the manifest by file name. A listed file keeps its id."""
-    stored = manifest.read()
-    first_id = last_id(manifest, "file_id") + 1
+def record_loads(manifest: Table, outcomes: Sequence[FileOutcome], ids_above: int) -> None:
+    """Upsert the manifest by file name. A listed file keeps its id, and a new one gets an id above `ids_above`."""
     loads = [
-        {"filename": load.file_name, "new_id": new_id, "source_year": year_in_name(load.file_name), **asdict(load)}
-        for new_id, load in enumerate(outcomes, first_id)
+        {"filename": load.file_name, "new_id": new_id, "new_year": year_in_name(load.file_name), **asdict(load)}
+        for new_id, load in enumerate(outcomes, ids_above + 1)
     ]
-    entries = small_frame(manifest.spark, loads, "filename string, new_id bigint, source_year int, rows_inserted bigint")
-    entries = entries.join(manifest_entries(stored).select("filename", "file_id", "file_hash"), "filename", "left")
-    entries = project(
-        entries,
+    loaded = small_frame(manifest.spark, loads, "filename string, new_id bigint, new_year int, rows_inserted bigint")
+    updates = {
+        "source_year": "new_year",
+        "row_count": "rows_inserted",
+        "ingested_at": "localtimestamp()",
+        "status": "'SUCCESS'",
+    }
+    merged = project(
+        manifest.read().join(loaded, "filename", "full"),
         "filename",
-        "source_year",
         "file_hash",
         file_id="coalesce(file_id, new_id)",
-        row_count="rows_inserted",
-        ingested_at="localtimestamp()",
-        status="'SUCCESS'",
+        **{column: f"IF(new_id IS NULL, {column}, {update})" for column, update in updates.items()},
     )
-    manifest.overwrite(upsert(stored, entries, ["filename"]).hint("rebalance"), {LAST_ID: first_id + len(loads) - 1})
+    manifest.overwrite(merged, {LAST_ID: ids_above + len(loads)})
 
 
 def ingest_files(
@@ -126,7 +125,7 @@ def ingest_folder(
     max_rows: int | None = None,
 ) -> list[FileOutcome]:
     """Ingest the folder's files that fit `pattern`, warn of expected years without one, and write the report."""
-    files = list_files(warehouse.spark, landing_dir, pattern)
+    files = list_deliveries(warehouse.spark, landing_dir, pattern, expected_years)
     missing_years = sorted(set(expected_years) - {year_in_name(file.name) for file in files})
     for year in missing_years:
         log.warning("No file for %d in %s", year, landing_dir)
@@ -145,21 +144,21 @@ def _already_loaded(warehouse: Warehouse, files: Sequence[Entry]) -> dict[str, F
 
 
 def _load(warehouse: Warehouse, files: Sequence[Entry], max_rows: int | None) -> list[FileOutcome]:
-    spark, bronze = warehouse.spark, warehouse.table("bronze_flights")
-    earlier_rows = bronze.read().where(F.col("source_file").isin([file.name for file in files]))
-    lines, ids_above, redelivered = run_together(spark, [
-        lambda: read_lines(spark, files),
+    bronze, manifest = warehouse.table("bronze_flights"), warehouse.table("bronze_manifest")
+    of_these_files = F.col("source_file").isin([file.name for file in files])
+    lines, last_bronze_id, last_file_id, redelivered = run_together(warehouse.spark, [
+        lambda: read_lines(warehouse.spark, files),
         lambda: last_id(bronze, "bronze_id"),
-        lambda: [row.file_name for row in rows_per_file(earlier_rows).collect()],
+        lambda: last_id(manifest, "file_id"),
+        lambda: [row.file_name for row in rows_per_file(bronze.read().where(of_these_files)).collect()],
     ])
-    ids_used = sum(outline.row_count for outline in lines.files.values())
     stored = bronze.append(
-        bronze_rows(lines, ids_above, max_rows),
-        {LAST_ID: ids_above + ids_used},
+        bronze_rows(lines, last_bronze_id, max_rows),
+        {LAST_ID: last_bronze_id + sum(outline.row_count for outline in lines.files.values())},
         replacing=[name for name in redelivered if name in lines.files],
     )
     outcomes = outcomes_of(lines, stored, max_rows)
-    record_loads(warehouse.table("bronze_manifest"), outcomes)
+    record_loads(manifest, outcomes, last_file_id)
     return outcomes
 
 

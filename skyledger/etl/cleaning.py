@@ -8,7 +8,7 @@ from skyledger.functions.clocks import clock, hour_of
 from skyledger.functions.delays import route_code, three_state_label
 from skyledger.functions.periods import weekday_from_monday
 from skyledger.functions.spelling import date, identifier, integer, number, text, unless_zero
-from skyledger.operators.frames import aggregate, project
+from skyledger.operators.frames import aggregate, project, spread
 from skyledger.sources.storage import materialize
 
 DUPLICATE_REASON = "Duplicate source_row_hash in current ingestion"
@@ -156,7 +156,7 @@ def with_outcome(bronze: DataFrame, silver: DataFrame, scratch_dir: str, run_sta
         WHEN {_IS_INVALID} THEN 'invalid'
         ELSE 'loaded'
     END"""
-    judged = bronze.join(materialize(exceptions, "repeated-hashes", scratch_dir), "source_row_hash", "left")
+    judged = spread(bronze).join(materialize(exceptions, "repeated-hashes", scratch_dir), "source_row_hash", "left")
     return project(judged, "*", outcome=outcome).drop("first_valid_id", "copies", "stored_id")
 
 

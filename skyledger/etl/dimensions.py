@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.periods import calendar_attributes
 from skyledger.operators.frames import aggregate, project
-from skyledger.operators.ranking import fresh_key
+from skyledger.operators.ranking import key_or_fresh
 from skyledger.session import collect_totals, run_together
 from skyledger.sources.tables import Warehouse
 
@@ -88,22 +88,13 @@ def _merge(
     fixed: tuple[str, ...] = (),
 ) -> DataFrame:
     """`updated` attributes follow the last mention. `fixed` ones stay as stored, or come from the first mention."""
-    members = _first_and_last(mentions, natural_key, updated + fixed)
-    old = project(
-        stored.join(members, natural_key, "left"),
-        key,
+    return project(
+        stored.join(_first_and_last(mentions, natural_key, updated + fixed), natural_key, "full"),
         natural_key,
-        *fixed,
+        **{key: key_or_fresh(key, natural_key, keys_above)},
+        **{name: f"IF({key} IS NULL, first.{name}, {name})" for name in fixed},
         **{name: f"IF(last IS NULL, {name}, last.{name})" for name in updated},
     )
-    new = project(
-        members.join(stored, natural_key, "left_anti"),
-        natural_key,
-        *(f"first.{name}" for name in fixed),
-        *(f"last.{name}" for name in updated),
-        **{key: fresh_key(natural_key, keys_above)},
-    )
-    return old.unionByName(new)
 
 
 def merge_airlines(stored: DataFrame, silver: DataFrame, keys_above: int) -> DataFrame:
@@ -139,18 +130,18 @@ def upsert_dates(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
 
 def upsert_airlines(warehouse: Warehouse, silver: DataFrame, highest: dict[str, int]) -> DataFrame:
     airlines = warehouse.table("dim_airline")
-    return airlines.overwrite(merge_airlines(airlines.read(), silver, highest["airline"]).hint("rebalance"))
+    return airlines.overwrite(merge_airlines(airlines.read(), silver, highest["airline"]))
 
 
 def upsert_airports(warehouse: Warehouse, silver: DataFrame, highest: dict[str, int]) -> DataFrame:
     airports = warehouse.table("dim_airport")
-    return airports.overwrite(merge_airports(airports.read(), silver, highest["airport"]).hint("rebalance"))
+    return airports.overwrite(merge_airports(airports.read(), silver, highest["airport"]))
 
 
 def upsert_airports_and_routes(warehouse: Warehouse, silver: DataFrame, highest: dict[str, int]) -> DataFrame:
     """Airports are stored first, so a route never refers to one that a stop left out."""
     airports, routes = upsert_airports(warehouse, silver, highest), warehouse.table("dim_route")
-    return routes.overwrite(merge_routes(routes.read(), silver, airports, highest["route"]).hint("rebalance"))
+    return routes.overwrite(merge_routes(routes.read(), silver, airports, highest["route"]))
 
 
 def upsert_dimensions(warehouse: Warehouse, silver: DataFrame) -> None:

@@ -50,7 +50,9 @@ def unread(rows: DataFrame, id_column: str, target: Table) -> DataFrame:
 def last_id(table: Table, id_column: str) -> int:
     """The highest id that the table has ever given out."""
     noted = table.note(LAST_ID)
-    return noted if noted is not None else aggregate(table.read(), id=f"greatest(max({id_column}), 0)").first().id
+    if noted is not None or not table.has_data():
+        return noted or 0
+    return aggregate(table.read(), id=f"greatest(max({id_column}), 0)").first().id
 
 
 def start_over(table: Table, id_column: str) -> None:

@@ -11,7 +11,7 @@ from skyledger.etl.snapshot_layers import distinct_content, type_in_place
 from skyledger.functions.hashing import content_key
 from skyledger.functions.ratios import mean
 from skyledger.functions.spelling import non_empty, number, text
-from skyledger.operators.frames import aggregate, project
+from skyledger.operators.frames import aggregate, project, union_all
 from skyledger.schemas import RAW_COLUMNS, REQUIRED_FIELDS, missing_required_fields
 from skyledger.session import collect_totals, run_together, small_frame
 from skyledger.sources.tables import Warehouse, read_table
@@ -19,6 +19,9 @@ from skyledger.sources.tables import Warehouse, read_table
 # Blanks in these fields keep a flight out of most reports.
 CRITICAL_FIELDS = ("flightdate", "reporting_airline", "origin", "dest", "deptime", "arrtime")
 
+# Spark only fuses a scan and an aggregate into one loop for a moderate number of columns.
+_COLUMNS_PER_SCAN = 28
+
 _BLANKS = tuple(f"blank_{field}" for field in CRITICAL_FIELDS)
 _BRONZE_MEASURES = f"""bronze_rows bigint, source_files bigint, distinct_years string, min_flight_date string,
     max_flight_date string, duplicate_rows bigint, {", ".join(f"{blank} bigint" for blank in _BLANKS)}"""
@@ -99,11 +102,16 @@ def write_layer_report(warehouse: Warehouse, bronze: Mapping[str, Any], silver:
 def profile_columns(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Per text column: missing, filled and distinct values, longest and most common value, and numeric range.
 
-    One scan counts every (column, raw value). Trimming and number parsing then run once per distinct value,
+    Every (column, raw value) is counted first. Trimming and number parsing then run once per distinct value,
     and a value that fills a third of a column crosses the shuffle as one count per task.
     """
-    cells = rows.selectExpr(f"posexplode(array({', '.join(columns)})) AS (position, raw)")
-    spellings = aggregate(cells, "position", "raw", frequency="count(1)")
+
+    def cells(first: int) -> DataFrame:
+        group = ", ".join(columns[first : first + _COLUMNS_PER_SCAN])
+        return rows.selectExpr(f"posexplode(array({group}))").selectExpr(f"pos + {first} AS position", "col AS raw")
+
+    every_cell = union_all(map(cells, range(0, len(columns), _COLUMNS_PER_SCAN)))
+    spellings = aggregate(every_cell, "position", "raw", frequency="count(1)")
     values = aggregate(project(spellings, "*", value=text("raw")), "position", "value", frequency="sum(frequency)")
     profile = aggregate(
         project(values, "*", amount=number("value")),

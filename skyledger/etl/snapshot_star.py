@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skyledger.etl.cleaning import SILVER_FIELDS
 from skyledger.etl.dimensions import AIRPORT_ATTRIBUTES
-from skyledger.etl.facts import IS_RESOLVED
+from skyledger.etl.facts import IS_RESOLVED, stage_facts
 from skyledger.etl.snapshot_layers import CLOCK_FIELDS
 from skyledger.functions.clocks import as_hhmm, from_hhmm
 from skyledger.functions.delays import CAUSES, delay_group, late_mark
@@ -26,7 +26,7 @@ from skyledger.operators.ranking import first_rows, number_in_order
 from skyledger.session import collect_totals, run_together, small_frame
 from skyledger.sources.run_log import RunLog
 from skyledger.sources.star import DIMENSION_TABLES, STAR_TABLES, Star
-from skyledger.sources.tables import Warehouse, read_table
+from skyledger.sources.tables import Staged, Warehouse, read_table
 
 # The calendar of a warehouse without any dated flight.
 DEFAULT_SPAN = ("2024-01-01", "2025-12-31")
@@ -153,15 +153,16 @@ def rebuild_star(warehouse: Warehouse, silver: DataFrame, flights: DataFrame, ru
         keyed = {"dim_airline": AIRLINES, "dim_airport": AIRPORTS, "dim_route": ROUTES}
         builders = {"dim_date": build_calendar} | {name: dimension.build for name, dimension in keyed.items()}
 
-        def stage(name: str):
+        def stage(name: str) -> Staged:
             return tables[name].stage(builders[name](silver))
 
-        staged = dict(zip(builders, run_together(warehouse.spark, [partial(stage, name) for name in builders])))
+        size, *dimensions = run_together(warehouse.spark, [silver.count, *(partial(stage, name) for name in builders)])
+        staged = dict(zip(builders, dimensions))
         for name, dimension in keyed.items():
             flights = dimension.resolve(flights, staged[name].rows)
         clocks = {name: as_hhmm(column) for name, column in _CLOCKS.items()}
         fact = project(flights, "*", flight_key="source_row_hash", date_key=date_key("flight_date"), **clocks, **_MEASURES)
-        staged["fact_flight"] = tables["fact_flight"].stage(fact)
+        staged["fact_flight"] = stage_facts(tables["fact_flight"], fact, size)
         for name, rows in staged.items():
             tables[name].overwrite(rows)
 

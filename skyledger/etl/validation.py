@@ -7,12 +7,14 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.operators.frames import aggregate, project, union_all
 from skyledger.operators.ranking import top
 from skyledger.session import collect_totals, run_together, small_frame
 from skyledger.sources.run_log import run_history
 from skyledger.sources.star import ROLES, STAR_TABLES, Star
+from skyledger.sources.storage import materialize
 from skyledger.sources.tables import Warehouse
 
 _COUNTED_TABLES = ("bronze_flights", "silver_flights", *STAR_TABLES)
@@ -70,8 +72,11 @@ def inspect_star(star: Star, output: Warehouse, rows: int = 10) -> DataFrame:
     """Store each table's first `rows` rows by key as `preview_<table>`, and list their keys with the table's size."""
 
     def preview(name: str) -> DataFrame:
-        table = star.table(name)
-        return output.table(f"preview_{name}").overwrite(top(table, rows, table.columns[0], rank="preview_no"))
+        # Finding the keys first lets Parquet skip the other columns of nearly all row groups.
+        table, key = star.table(name), star.table(name).columns[0]
+        lowest = [row[0] for row in table.select(key).orderBy(key).take(rows)]
+        first = top(table.where(F.col(key).isin(lowest)), rows, key, rank="preview_no")
+        return output.table(f"preview_{name}").overwrite(first)
 
     jobs = [lambda: collect_totals(*_row_counts(star, STAR_TABLES)), *(partial(preview, name) for name in STAR_TABLES)]
     sizes, *previews = run_together(output.spark, jobs)
@@ -88,9 +93,14 @@ def repeated_flights(fact: DataFrame) -> DataFrame:
 
     Copies under different hashes were resent by the source. `loaded_twice` says that some share a hash, which
     points at the load instead.
+
+    A first pass shuffles an 8-byte fingerprint per flight. Only the flights whose fingerprint repeats are then
+    grouped exactly, with their hashes and file names.
     """
+    marked = project(fact, "*", fingerprint=f"xxhash64({', '.join(FLIGHT_IDENTITY)})")
+    repeated = aggregate(marked, "fingerprint", copies="count(1)").where("copies > 1").drop("copies")
     groups = aggregate(
-        fact,
+        marked.join(materialize(repeated, "fingerprints"), "fingerprint", "left_semi"),
         *FLIGHT_IDENTITY,
         first_flight_key="min(flight_key)",
         last_flight_key="max(flight_key)",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.clocks import epoch_minute
 from skyledger.operators.frames import aggregate, known, project
-from skyledger.operators.range_counts import count_earlier_points
+from skyledger.operators.range_counts import count_pairs_below
 from skyledger.sources.star import Star
 
 # Minutes: the layovers that are sold, the one from which they stop being tight, and the time a passenger needs.
@@ -19,8 +19,8 @@ MIN_LAYOVER, NORMAL_LAYOVER, MAX_LAYOVER = 30, 50, 120
 TRANSFER_MINUTES = 25
 
 # An airline's traffic at an airport is cut into blocks of this many minutes of scheduled departure.
-_BLOCK = 255
-_GROUP = ("airline_key", "airport_id", "block")
+_BLOCK = 511
+_GROUP = ("block", "airport_id", "airline_key")
 # The first whole minute of the tight layovers, of the normal ones, and after those.
 _BOUNDS = {
     "tight_from": f"ceil(scheduled + {MIN_LAYOVER})",
@@ -34,15 +34,14 @@ def _events(flights: DataFrame) -> DataFrame:
     """Departures as points and arrivals as probes, equal ones merged, to be swept from the latest `gate` time down.
 
     The gate time is when a departure closes or when an arrival's passengers reach it. A cancelled departure was
-    never open, and passengers of a cancelled or diverted arrival never come. Every arrival probes a second time,
-    `on_paper`, as if its passengers had always been there: that counts all its connections.
+    never open, and passengers of a cancelled or diverted arrival never come.
     """
     departures = project(
         flights,
         "airline_key",
         airport_id="origin_airport_id",
         block=f"floor(departure / {_BLOCK})",
-        is_point="true",
+        is_probe="false",
         scheduled="double(departure)",
         gate=f"IF(cancelled = 1, -{_NEVER}, departure + coalesce(departure_delay_minutes, 0))",
     )
@@ -55,8 +54,8 @@ def _events(flights: DataFrame) -> DataFrame:
         "block",
         "scheduled",
         airport_id="dest_airport_id",
-        is_point="false",
-        gate=f"explode(array(IF(cancelled = 1 OR diverted = 1, {_NEVER}, {at_gate}), -{_NEVER}))",
+        is_probe="true",
+        gate=f"IF(cancelled = 1 OR diverted = 1, {_NEVER}, {at_gate})",
     )
     events = known(departures.unionByName(arrivals), "airport_id")
 
@@ -66,10 +65,9 @@ def _events(flights: DataFrame) -> DataFrame:
     return project(
         aggregate(events, *events.columns, weight="count(1)"),
         *_GROUP,
-        "is_point",
+        "is_probe",
         "weight",
         earliness="-gate",
-        is_probe="NOT is_point",
         slot=slot("scheduled"),
         **{name: slot(minute) for name, minute in _BOUNDS.items()},
     )
@@ -93,15 +91,14 @@ def connection_counts(flights: DataFrame) -> DataFrame:
     """Per airport_id and layover, the same-airline `connections` on the timetable and those `missed` in reality."""
     timed = known(flights, "airline_key", "flight_date", "scheduled_departure_time")
     timed = project(timed, "*", departure=epoch_minute("flight_date", "scheduled_departure_time"))
-    probes = count_earlier_points(_events(timed), _GROUP, ["earliness", "is_probe"], list(_BOUNDS))
-    reached = aggregate(
-        project(probes, "*", on_paper=f"earliness = {_NEVER}"),
+    counts = count_pairs_below(_events(timed), _GROUP, "earliness", list(_BOUNDS)).selectExpr(
         "airport_id",
-        "on_paper",
-        tight="sum(weight * (normal_from - tight_from))",
-        normal="sum(weight * (too_long_from - normal_from))",
-    ).unpivot(["airport_id", "on_paper"], None, "layover", "pairs")
-    counts = project(reached, "airport_id", "layover", connections="IF(on_paper, pairs, 0)", made="IF(on_paper, 0, pairs)")
+        """stack(
+            2,
+            'tight', all_normal_from - all_tight_from, earlier_normal_from - earlier_tight_from,
+            'normal', all_too_long_from - all_normal_from, earlier_too_long_from - earlier_normal_from
+        ) AS (layover, connections, made)""",
+    )
     return aggregate(
         counts.unionByName(_self_connections(timed)),
         "airport_id",

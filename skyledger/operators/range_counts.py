@@ -1,10 +1,11 @@
-"""Counting pairs that meet an order condition and a range condition, without forming the pairs."""
+"""Counting pairs that meet a range condition and an order condition, without forming the pairs."""
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,61 +16,83 @@ from pyspark.sql import DataFrame
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def count_earlier_points(events: DataFrame, keys: Sequence[str], order: Sequence[str], bounds: Sequence[str]) -> DataFrame:
-    """For every probe and each of its `bounds`, the weight of the earlier points of its group with a lower slot.
+def count_pairs_below(events: DataFrame, keys: Sequence[str], order: str, bounds: Sequence[str]) -> DataFrame:
+    """Count the weighted (point, probe) pairs of each group in which the point's slot is below the probe's bound.
 
-    An event is a point (`is_point`, with an integer `slot` from 0 and a `weight`) or a probe (with integer
-    bounds from 0). Groups are equal in the integer `keys`, and "earlier" is by `order`; none of these is null.
-    The result has the probes, with each bound replaced by its count.
+    An event has a `weight`, and is a point with a `slot` or, if `is_probe`, has a value for each of `bounds`.
+    Slots and bounds are small integers from 0, and `keys` are integers; nothing is null. Per bound, the result
+    has `all_<bound>`, and `earlier_<bound>` for the pairs whose point is not after the probe by `order`.
+    A group may have several rows, which add up.
 
     A window can sum earlier rows, but not within a range that differs from row to row. Here Spark shuffles and
-    sorts the events, and tasks sweep them in Arrow batches. Between batches only one sum per slot is kept, so
-    memory doesn't depend on the size of a group.
+    sorts the events, and tasks sweep them in Arrow batches. Between batches only one sum per slot and bound is
+    kept, so memory doesn't depend on the size of a group.
     """
-    events = events.withColumns({name: events[name].cast("bigint") for name in ("slot", "weight", *bounds)})
-    ordered = events.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return ordered.mapInArrow(partial(_sweep, keys=tuple(keys), bounds=tuple(bounds)), events.schema)
+    ordered = events.repartition(*keys).sortWithinPartitions(*keys, order, "is_probe")
+    numbers = ordered.selectExpr(*(f"bigint({name}) AS {name}" for name in (*keys, "is_probe", "weight", "slot", *bounds)))
+    names = [*keys, *(f"{which}_{bound}" for which in ("all", "earlier") for bound in bounds)]
+    sweep = partial(_sweep, keys=tuple(keys), bounds=tuple(bounds), names=names)
+    return numbers.mapInArrow(sweep, ", ".join(f"{name} bigint" for name in names))
 
 
-def _sweep(batches: Iterator[pa.RecordBatch], keys: Sequence[str], bounds: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    open_key, open_weights = None, np.zeros(0, np.int64)
+class _Events(NamedTuple):
+    """Points with their slots, or probes with one of their bounds, as `value`."""
+
+    group: np.ndarray
+    place: np.ndarray
+    value: np.ndarray
+    weight: np.ndarray
+
+
+def _sweep(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], bounds: Sequence[str], names: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    open_key = None
     for batch in filter(len, batches):
         key_rows = np.column_stack([batch[key].to_numpy() for key in keys])
-        group = np.concatenate([[0], np.cumsum((key_rows[1:] != key_rows[:-1]).any(axis=1))])
-        is_point = batch["is_point"].to_numpy(zero_copy_only=False)
-        points, probes = np.flatnonzero(is_point), np.flatnonzero(~is_point)
-
-        # A group that began in an earlier batch enters as one point per slot, placed before the first row.
-        carried = np.flatnonzero(open_weights) if tuple(key_rows[0]) == open_key else np.zeros(0, np.int64)
-        point_group = np.concatenate([np.zeros_like(carried), group[points]])
-        point_place = np.concatenate([np.zeros_like(carried), points + 1])
-        slot = np.concatenate([carried, batch["slot"].to_numpy()[points]])
-        weight = np.concatenate([open_weights[carried], batch["weight"].to_numpy()[points]])
-
-        limits = np.stack([batch[bound].to_numpy()[probes] for bound in bounds])
-        counts = _weight_below((point_group, point_place, slot, weight), group[probes], probes + 1, limits, len(batch) + 1)
-        answered = batch.take(probes)
-        for bound, count in zip(bounds, counts):
-            answered = answered.set_column(answered.schema.get_field_index(bound), bound, pa.array(count))
-        yield answered
-
-        still_open = point_group == group[-1]
-        open_key, open_weights = tuple(key_rows[-1]), np.zeros(slot.max(initial=0) + 1, np.int64)
-        np.add.at(open_weights, slot[still_open], weight[still_open])
-
-
-def _weight_below(points, probe_group: np.ndarray, probe_place: np.ndarray, limits: np.ndarray, places: int) -> np.ndarray:
-    """The slots below a limit split into one aligned run per set bit of the limit. For each run length, points
-    are sorted by (group, run, place), which makes a run's earlier points a difference of two prefix sums."""
-    point_group, point_place, slot, weight = points
-    runs = max(slot.max(initial=0), limits.max(initial=0)) + 1
-    counts = np.zeros_like(limits)
-    for level in range(int(limits.max(initial=0)).bit_length()):
-        address = (point_group * runs + (slot >> level)) * places + point_place
+        starts_group = np.concatenate([[True], (key_rows[1:] != key_rows[:-1]).any(axis=1)])
+        group, groups = np.cumsum(starts_group) - 1, starts_group.sum()
+        if tuple(key_rows[0]) != open_key:
+            carried, reported = {name: np.zeros(0, np.int64) for name in ("slot", *bounds)}, 0
+
+        # What earlier batches held of the first group enters as one event per value, placed before the first row.
+        events = {}
+        for name, weights in carried.items():
+            rows, values = np.flatnonzero(batch["is_probe"].to_numpy() == (name != "slot")), np.flatnonzero(weights)
+            old = (np.zeros_like(values), np.zeros_like(values), values, weights[values])
+            new = (group[rows], rows + 1, batch[name].to_numpy()[rows], batch["weight"].to_numpy()[rows])
+            events[name] = _Events(*map(np.concatenate, zip(old, new)))
+
+        everything, earlier = _pairs(events["slot"], [events[bound] for bound in bounds], groups, len(batch) + 1)
+        open_key, so_far = tuple(key_rows[-1]), everything[:, -1].copy()
+        everything[:, 0] -= reported
+        carried, reported = {name: _weights_by_value(kind, groups - 1) for name, kind in events.items()}, so_far
+        yield pa.RecordBatch.from_arrays([*key_rows[starts_group].T, *everything, *earlier], names)
+
+
+def _weights_by_value(events: _Events, group: int) -> np.ndarray:
+    weights, inside = np.zeros(events.value.max(initial=0) + 1, np.int64), events.group == group
+    np.add.at(weights, events.value[inside], events.weight[inside])
+    return weights
+
+
+def _pairs(points: _Events, probes_by_bound: Sequence[_Events], groups: int, places: int) -> np.ndarray:
+    """All and earlier pairs per bound and group.
+
+    The slots below a bound split into one aligned run per set bit of the bound. For each run length, points are
+    sorted by (group, run, place), which makes any leading part of a run a difference of two prefix sums.
+    """
+    runs = max(int(events.value.max(initial=0)) for events in (points, *probes_by_bound)) + 1
+    pairs = np.zeros((2, len(probes_by_bound), groups), np.int64)
+    for level in range((runs - 1).bit_length()):
+        address = (points.group * runs + (points.value >> level)) * places + points.place
         by_address = np.argsort(address)
-        address, prefix = address[by_address], np.concatenate([[0], np.cumsum(weight[by_address])])
-        bound, probe = np.nonzero((limits >> level) & 1)
-        run_start = (probe_group[probe] * runs + (limits[bound, probe] >> level) - 1) * places
-        first, after_last = np.searchsorted(address, [run_start, run_start + probe_place[probe]])
-        counts[bound, probe] += prefix[after_last] - prefix[first]
-    return counts
+        address, prefix = address[by_address], np.concatenate([[0], np.cumsum(points.weight[by_address])])
+        for bound, probes in enumerate(probes_by_bound):
+            has_run = np.flatnonzero((probes.value >> level) & 1)
+            group, place, value, weight = (column[has_run] for column in probes)
+            run = (group * runs + (value >> level) - 1) * places
+            before, whole, leading = prefix[np.searchsorted(address, np.column_stack([run, run + places, run + place]))].T
+            np.add.at(pairs[0, bound], group, weight * (whole - before))
+            np.add.at(pairs[1, bound], group, weight * (leading - before))
+    return pairs

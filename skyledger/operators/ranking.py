@@ -41,12 +41,12 @@ def number_in_order(rows: DataFrame, name: str, *order: Column | str) -> DataFra
     return placed.join(shifts, "_range").selectExpr(f"_place + _shift AS {name}", *rows.columns)
 
 
-def fresh_key(natural_key: str, above: int) -> str:
-    """A SQL expression that gives rows with distinct natural keys distinct surrogate keys above `above`.
+def key_or_fresh(key: str, natural_key: str, above: int) -> str:
+    """A SQL expression: `key` where a row has one, else a distinct new surrogate key above `above`.
 
-    Rows are numbered within hash lanes, and the lanes are interleaved. That leaves small gaps, but needs no
+    New rows are numbered within hash lanes, and the lanes are interleaved. That leaves small gaps, but needs no
     global order and gives the same keys when a task is retried.
     """
     lane = f"pmod(xxhash64({natural_key}), {_KEY_LANES})"
-    place = f"row_number() OVER (PARTITION BY {lane} ORDER BY {natural_key})"
-    return f"{above}L + 1 + {lane} + ({place} - 1L) * {_KEY_LANES}"
+    place = f"row_number() OVER (PARTITION BY {lane} ORDER BY {key} NULLS FIRST, {natural_key})"
+    return f"coalesce({key}, {above}L + 1 + {lane} + ({place} - 1L) * {_KEY_LANES})"

@@ -14,9 +14,9 @@ from skyledger.etl.snapshot_layers import FLIGHT_FILES, load_snapshot_bronze, re
 from skyledger.etl.snapshot_star import STAR_MEASURES, flights_of_snapshot_silver, rebuild_star
 from skyledger.plans.settings import Settings
 from skyledger.session import small_frame
-from skyledger.sources.landing import list_files
+from skyledger.sources.landing import list_deliveries
 from skyledger.sources.run_log import RunLog
-from skyledger.sources.storage import exists, work_folder
+from skyledger.sources.storage import work_folder
 from skyledger.sources.text_files import landing_folder_of
 
 LAST_STAGES = ("silver", "gold")
@@ -26,11 +26,9 @@ def run_full_refresh(spark: SparkSession, settings: Settings, last_stage: str =
     """Rebuild the snapshot up to `last_stage`, with run log and quality reports, and return the row counts."""
     if last_stage not in LAST_STAGES:
         raise ValueError(f"The last stage must be one of {LAST_STAGES}")
-    if not exists(spark, settings.landing_dir):
-        raise FileNotFoundError(f"No landing folder at {settings.landing_dir}")
     warehouse = settings.warehouse(spark)
     run = RunLog(warehouse)
-    files = list_files(spark, settings.landing_dir, settings.file_pattern or FLIGHT_FILES)
+    files = list_deliveries(spark, settings.landing_dir, settings.file_pattern or FLIGHT_FILES, settings.years)
     try:
         bronze = load_snapshot_bronze(warehouse, files, run)
         silver = refresh_snapshot_silver(warehouse, bronze, run)

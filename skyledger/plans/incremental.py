@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.etl.bronze import ingest_folder, overall_status
+from skyledger.etl.bronze import FileOutcome, ingest_folder, overall_status
 from skyledger.etl.facts import load_facts
 from skyledger.etl.silver import load_silver
 from skyledger.etl.validation import validate_star
@@ -22,6 +23,8 @@ from skyledger.sources.star import STAR_TABLES, Star
 from skyledger.sources.storage import work_folder
 from skyledger.sources.tables import Warehouse
 from skyledger.sources.text_files import landing_folder_of
+from skyledger.streaming.batches import MicroBatch, start_batches
+from skyledger.streaming.loads import load_arrived_files, watch_landing_folder
 
 log = logging.getLogger(__name__)
 
@@ -40,9 +43,7 @@ class RunResult:
         return int(self.status != "SUCCESS")
 
 
-def _bronze(warehouse: Warehouse, settings: Settings, force: bool, record: StageRecord) -> None:
-    pattern = settings.file_pattern or "*.csv"
-    outcomes = ingest_folder(warehouse, settings.landing_dir, pattern, settings.years, force, settings.max_rows_per_file)
+def _record_files(record: StageRecord, outcomes: Sequence[FileOutcome]) -> None:
     loaded = [outcome for outcome in outcomes if outcome.status == "SUCCESS"]
     record.status = overall_status(outcomes)
     record.source_files = [file.file_name for file in loaded]
@@ -51,6 +52,11 @@ def _bronze(warehouse: Warehouse, settings: Settings, force: bool, record: Stage
     record.rejected_rows = sum(file.rejected_rows for file in loaded)
 
 
+def _bronze(warehouse: Warehouse, settings: Settings, force: bool, record: StageRecord) -> None:
+    pattern, max_rows = settings.file_pattern or "*.csv", settings.max_rows_per_file
+    _record_files(record, ingest_folder(warehouse, settings.landing_dir, pattern, settings.years, force, max_rows))
+
+
 def _silver(warehouse: Warehouse, settings: Settings, force: bool, record: StageRecord) -> None:
     counts = load_silver(warehouse, force).counts
     record.input_rows = counts["input_bronze_rows"]
@@ -103,6 +109,21 @@ def run_incremental(
     return RunResult(status, run)
 
 
+def run_continuously(spark: SparkSession, settings: Settings, every: str | None = None) -> StreamingQuery:
+    """Watch the landing folder, and carry each batch of arriving files through bronze and silver into the star."""
+    warehouse = settings.warehouse(spark)
+
+    def carry(batch: MicroBatch) -> None:
+        run = RunLog(warehouse)
+        with run.stage("bronze") as record:
+            _record_files(record, load_arrived_files(batch))
+        for name in ("silver", "gold"):
+            with run.stage(name) as record:
+                STAGES[name](warehouse, settings, False, record)
+
+    return start_batches(watch_landing_folder(spark, settings.landing_dir), warehouse, "all_layers", carry, every)
+
+
 def warehouse_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries into a new warehouse, validate and report, and return the three loads' audit rows."""
     with landing_folder_of(spark, data_dir) as landing_dir:

@@ -5,14 +5,15 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.session import small_frame
+from skyledger.operators.frames import aggregate
+from skyledger.session import collect_totals, small_frame
 from skyledger.sources.star import Star
 from skyledger.sources.tables import Warehouse
 
@@ -46,14 +47,17 @@ def run_reports(
     star: Star, output: Warehouse, folder: Traversable = STANDARD_REPORTS, years: Sequence[int] = REPORT_YEARS
 ) -> list[ReportOutcome]:
     """Run the folder's reports in name order and store each as `report_<name>`. A failure doesn't stop the rest."""
-    outcomes = []
+    outcomes, counters = [], []
     for name, script in report_files(folder):
         try:
             stored = output.table(f"report_{name}").overwrite(run_script(star, script, years))
-            outcomes.append(ReportOutcome(name, "SUCCESS", stored.count()))
+            counters.append(aggregate(stored, **{name: "count(1)"}))
+            outcomes.append(ReportOutcome(name, "SUCCESS"))
         except Exception as error:
             log.error("Report %s failed: %s", name, error)
             outcomes.append(ReportOutcome(name, "FAILED", error=str(error)))
+    row_counts = collect_totals(*counters) if counters else {}
+    outcomes = [replace(outcome, row_count=row_counts.get(outcome.report_name)) for outcome in outcomes]
     output.write_report("report_batch", {"reports": [asdict(outcome) for outcome in outcomes]})
     return outcomes
 

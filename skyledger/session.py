@@ -21,6 +21,12 @@ TUNING = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Typing and writing a wide row costs far more than its compressed size suggests.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One load generates more classes than the default cache holds, so each micro-batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM doesn't compile longer methods, and cleaning sixty fields in one would run interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

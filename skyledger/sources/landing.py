@@ -55,6 +55,17 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> list
     return sorted((file for file in files if fnmatchcase(file.name, pattern)), key=lambda file: file.name)
 
 
+def list_deliveries(spark: SparkSession, folder: str, pattern: str, years: Sequence[int] = ()) -> list[Entry]:
+    """Like `list_files`, where `{year}` in the pattern stands for each of `years`, or for any year without them.
+
+    A folder that doesn't exist is an error, so that a mistyped path can't pass for one without deliveries.
+    """
+    if not storage.exists(spark, folder):
+        raise FileNotFoundError(f"No landing folder at {folder}")
+    patterns = {pattern.replace("{year}", str(year)) for year in years or ["[0-9]" * 4]}
+    return [file for file in list_files(spark, folder, "*") if any(fnmatchcase(file.name, each) for each in patterns)]
+
+
 def year_in_name(file_name: str) -> int | None:
     """The first token of exactly four digits, with the name split at `_` and `.`."""
     return next((int(token) for token in re.split(r"[_.]", file_name) if re.fullmatch("[0-9]{4}", token)), None)

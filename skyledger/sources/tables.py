@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
 from functools import reduce
 from typing import Any
@@ -24,12 +24,28 @@ from skyledger.sources import storage
 
 Notes = Mapping[str, Any]
 
+# Appends below this size are worth merging.
+SMALL_FOLDER_BYTES = 256 << 20
+
+
+@dataclass(frozen=True)
+class Folder:
+    """Parquet files of a table: `path` inside the table, or anywhere if they are `borrowed`.
+
+    `partitioned` says that they may lie in partition folders. Their rows from `replaced_files` have left the table.
+    """
+
+    path: str
+    borrowed: bool = False
+    partitioned: bool = False
+    replaced_files: Sequence[str] = ()
+
 
 @dataclass(frozen=True)
 class Staged:
     """Rows that are written but not yet part of their table. `rows` reads them back."""
 
-    folder: str
+    folder: Folder
     rows: DataFrame
 
 
@@ -48,80 +64,108 @@ class Table:
     def exists(self) -> bool:
         return storage.exists(self.spark, self._state_path)
 
+    def has_data(self) -> bool:
+        return bool(self._folders())
+
     def note(self, name: str) -> Any:
         return self._state()["notes"].get(name)
 
     def read(self) -> DataFrame:
         """The rows as they are now. A declared table that was never written is empty."""
-        state = self._state()
-        if not state["folders"]:
-            if self.ddl is None:
-                raise FileNotFoundError(f"No table at {self.path}")
-            return small_frame(self.spark, [], self.ddl)
-        schema = self.ddl or StructType.fromJson(state["schema"])
-        by_replaced_files = defaultdict(list)
-        for folder in state["folders"]:
-            by_replaced_files[tuple(folder["replaced_files"])].append(self._address(folder))
-        parts = []
-        for replaced, paths in by_replaced_files.items():
-            rows = self.spark.read.schema(schema).parquet(*map(storage.literal_path, paths))
-            parts.append(rows.where(~F.col("source_file").isin(*replaced)) if replaced else rows)
-        return reduce(DataFrame.union, parts)
+        if folders := self._folders():
+            return self._scan(folders, self._schema())
+        if self.ddl is None:
+            raise FileNotFoundError(f"No table at {self.path}")
+        return small_frame(self.spark, [], self.ddl)
 
     def create_if_absent(self) -> None:
         if not self.exists():
-            self._commit([], parse_schema(self.ddl))
+            self.clear()
 
     def start_from(self, parquet_path: str) -> None:
         """Make the table a copy of existing Parquet data by referring to it. That data is never changed."""
-        self._commit([{"borrowed": parquet_path, "replaced_files": []}], parse_schema(self.ddl))
+        self._commit([Folder(parquet_path, borrowed=True, partitioned=True)], self._schema())
+
+    def copy_from(self, other: Table) -> None:
+        """Make the table a copy of another, notes included, by referring to its folders."""
+        folders = [replace(folder, path=other._address(folder), borrowed=True) for folder in other._folders()]
+        self._commit(folders, other._schema(), other._state()["notes"])
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Staged:
         """Do the slow part of a write. Several tables can be staged together and then changed in order."""
         if self.ddl:
-            rows = rows.selectExpr(*map(_as_declared, parse_schema(self.ddl)))
-        folder = storage.unique_name("data")
-        path = f"{self.path}/{folder}"
-        rows.write.parquet(path, partitionBy=list(partition_by) or None)
-        return Staged(folder, self.spark.read.schema(rows.schema).parquet(storage.literal_path(path)))
+            rows = rows.selectExpr(*map(_as_declared, self._schema()))
+        folder = Folder(storage.unique_name("data"), partitioned=bool(partition_by))
+        rows.write.parquet(self._address(folder), partitionBy=list(partition_by) or None)
+        return Staged(folder, self._scan([folder], rows.schema))
 
     def overwrite(self, rows: DataFrame | Staged, notes: Notes | None = None) -> DataFrame:
         """Replace all rows, and return them as stored."""
         staged = rows if isinstance(rows, Staged) else self.stage(rows)
-        self._commit([{"name": staged.folder, "replaced_files": []}], staged.rows.schema, notes)
+        self._commit([staged.folder], staged.rows.schema, notes)
         return staged.rows
 
     def append(self, rows: DataFrame | Staged, notes: Notes | None = None, replacing: Sequence[str] = ()) -> DataFrame:
         """Add rows, and return them as stored. Earlier rows whose source_file is in `replacing` leave the table."""
         staged = rows if isinstance(rows, Staged) else self.stage(rows)
-        earlier = [
-            {**folder, "replaced_files": sorted({*folder["replaced_files"], *replacing})}
-            for folder in self._state()["folders"]
-        ]
-        self._commit([*earlier, {"name": staged.folder, "replaced_files": []}], staged.rows.schema, notes)
+        earlier = [replace(old, replaced_files=sorted({*old.replaced_files, *replacing})) for old in self._folders()]
+        self._commit([*earlier, staged.folder], staged.rows.schema, notes)
         return staged.rows
 
     def clear(self, notes: Notes | None = None) -> None:
-        self._commit([], parse_schema(self.ddl), notes)
-
-    def compact(self) -> None:
-        """Rewrite many small appends as one folder."""
-        self.overwrite(self.read().hint("rebalance"))
+        self._commit([], self._schema(), notes)
+
+    def compact(self, small_bytes: int = SMALL_FOLDER_BYTES) -> int:
+        """Rewrite the small appends, such as a stream leaves, as one folder. Returns how many were merged."""
+        large, small = [], []
+        for folder in self._folders():
+            (small if storage.total_bytes(self.spark, self._address(folder)) < small_bytes else large).append(folder)
+        if len(small) < 2:
+            return 0
+        merged = self.stage(self._scan(small, self._schema()).hint("rebalance"))
+        self._commit([*large, merged.folder], merged.rows.schema)
+        return len(small)
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded or unfinished writes, which housekeeping may expire while no job is running."""
-        in_use = {folder.get("name") for folder in self._state()["folders"]}
+        """Folders of superseded or unfinished writes. Housekeeping may expire them once no job or copy reads them."""
+        in_use = {folder.path for folder in self._folders()}
         return [entry.path for entry in storage.list_folder(self.spark, self.path) if entry.name not in in_use]
 
-    def _address(self, folder: Mapping[str, Any]) -> str:
-        return folder.get("borrowed") or f"{self.path}/{folder['name']}"
+    def _scan(self, folders: Sequence[Folder], schema: StructType) -> DataFrame:
+        """Flat folders share a scan. Spark finds partitions under one root only, so the others get their own.
+
+        They come first, because Spark looks at the first part of a union when it considers pruning partitions.
+        """
+        scans = defaultdict(list)
+        for folder in sorted(folders, key=lambda folder: (not folder.partitioned, folder.borrowed)):
+            root = folder.path if folder.partitioned else None
+            scans[root, tuple(folder.replaced_files)].append(storage.literal_path(self._address(folder)))
+        parts = []
+        for (root, replaced), paths in scans.items():
+            rows = self.spark.read.schema(schema).parquet(*paths)
+            if root and rows.columns != schema.names:
+                rows = rows.select(*schema.names)
+            parts.append(rows.where(~F.col("source_file").isin(*replaced)) if replaced else rows)
+        return reduce(DataFrame.union, parts)
+
+    def _address(self, folder: Folder) -> str:
+        return folder.path if folder.borrowed else f"{self.path}/{folder.path}"
 
     def _state(self) -> dict[str, Any]:
         return storage.read_json(self.spark, self._state_path) or {"folders": [], "notes": {}}
 
-    def _commit(self, folders: list[dict[str, Any]], schema: StructType, notes: Notes | None = None) -> None:
-        state = {"folders": folders, "notes": {**self._state()["notes"], **(notes or {})}, "schema": schema.jsonValue()}
-        storage.write_json(self.spark, self._state_path, state)
+    def _folders(self) -> list[Folder]:
+        return [Folder(**folder) for folder in self._state()["folders"]]
+
+    def _schema(self) -> StructType:
+        return parse_schema(self.ddl) if self.ddl else StructType.fromJson(self._state()["schema"])
+
+    def _commit(self, folders: Sequence[Folder], schema: StructType, notes: Notes | None = None) -> None:
+        storage.write_json(self.spark, self._state_path, {
+            "folders": [asdict(folder) for folder in folders],
+            "notes": {**self._state()["notes"], **(notes or {})},
+            "schema": schema.jsonValue(),
+        })
 
 
 def _as_declared(field: StructField) -> str:
@@ -146,11 +190,14 @@ class Warehouse:
 
     @classmethod
     def copy_of(cls, spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
-        """A new warehouse whose tables start as the `<name>.parquet` of `data_dir`. No rows are moved."""
-        warehouse = cls.scratch(spark)
+        """A new warehouse that starts with these tables of a warehouse or folder of exports. No rows are moved."""
+        source, copy = cls(spark, data_dir), cls.scratch(spark)
         for name in names:
-            warehouse.table(name).start_from(f"{data_dir}/{name}.parquet")
-        return warehouse
+            if source.table(name).exists():
+                copy.table(name).copy_from(source.table(name))
+            else:
+                copy.table(name).start_from(f"{data_dir}/{name}.parquet")
+        return copy
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}", TABLE_SCHEMAS.get(name))
@@ -158,6 +205,14 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def table_names(self) -> list[str]:
+        return [entry.name for entry in storage.list_folder(self.spark, self.root) if self.table(entry.name).exists()]
+
+    def register_views(self) -> None:
+        """Make every table, as it is now, available to SQL under its name."""
+        for name in self.table_names():
+            self.read(name).createOrReplaceTempView(f"`{name}`")
+
     def write_report(self, name: str, content: Mapping[str, Any]) -> None:
         stamped = {"generated_at": datetime.now(timezone.utc).isoformat(), **content}
         storage.write_json(self.spark, f"{self.report_dir}/{name}.json", stamped)

@@ -46,14 +46,15 @@ def start_bronze_load(arrivals: DataFrame, warehouse: Warehouse, every: str | No
 
     The manifest makes that happen once, also if a batch is repeated or a batch run has loaded the file already.
     """
-    return start_batches(arrivals, warehouse, "bronze_load", _load_bronze_batch, every)
+    return start_batches(arrivals, warehouse, "bronze_load", load_arrived_files, every)
 
 
-def _load_bronze_batch(batch: MicroBatch) -> None:
+def load_arrived_files(batch: MicroBatch) -> list[FileOutcome]:
     sizes = dict(batch.rows.collect())
     outcomes = ingest_files(batch.warehouse, [delivered_file(path, size) for path, size in sorted(sizes.items())])
     if any(outcome.status != "SKIPPED" for outcome in outcomes):
         batch.warehouse.write_report(f"bronze_stream/batch_{batch.number}", load_report(outcomes))
+    return outcomes
 
 
 def start_silver_load(bronze: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

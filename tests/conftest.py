@@ -14,7 +14,6 @@ def spark(tmp_path_factory):
     session = build_session("local[*]", {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # No result may depend on the time zone, so the tests use one with daylight saving.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.analytics.airlines import airline_scorecard
 from skyledger.analytics.cubes import CUBES, FLAT_TABLE, load_cubes
 from skyledger.analytics.distributions import operation_sizes
-from skyledger.analytics.explorer import airline_month_pivot, drill_through, flights_flat, roll_up
+from skyledger.analytics.explorer import airline_month_pivot, breakdown, drill_through, flights_flat, roll_up
 from skyledger.analytics.patterns import PLAUSIBLE_DELAYS, delay_scatter_sample, delay_trend_line, scatter_points
 from skyledger.analytics.slicing import Slice, filtered_kpis
 from skyledger.sources.star import ROLES, Star, read_flights
@@ -32,6 +32,8 @@ def test_any_question_can_be_asked_of_a_slice(spark, awkward_dir):
     november = Slice(month_names=["November"]).apply(read_flights(spark, awkward_dir, "date"))
     [quarter] = roll_up(november, ["quarter"]).collect()
     assert (quarter.period_label, quarter.total_flights) == ("2024 Q4", november.count())
+    by_year = breakdown(november, "year").first()
+    assert (by_year.year, by_year.arr_delay_rate) == (2024, quarter.delay_rate)
 
 
 def test_the_scorecard_ranks_by_any_measure_in_either_direction(spark, awkward_dir):

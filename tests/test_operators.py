@@ -9,7 +9,7 @@ import pytest
 from skyledger.operators.frames import aggregate, project
 from skyledger.operators.merging import first_unseen
 from skyledger.operators.pagerank import pagerank
-from skyledger.operators.ranking import fresh_key, number_in_order
+from skyledger.operators.ranking import key_or_fresh, number_in_order
 from skyledger.operators.running import interpolated_quantiles, running_total
 from skyledger.session import small_frame
 from tests.support import column, session_settings
@@ -23,9 +23,13 @@ def test_numbers_are_dense_and_ordered_across_ranges(spark):
 
 
 def test_fresh_keys_are_distinct_high_and_independent_of_partitioning(spark):
-    first, second = (dict(project(spark.range(0, 500, 1, parts), "id", key=fresh_key("id", 90)).collect()) for parts in (1, 7))
-    assert first == second
-    assert len(set(first.values())) == 500 and min(first.values()) > 90
+    def keys(partitions):
+        members = project(spark.range(0, 500, 1, partitions), "id", key="IF(id <= 90, id, NULL)")
+        return dict(project(members, "id", key=key_or_fresh("key", "id", above=90)).collect())
+
+    assert keys(1) == keys(7)
+    assert len(set(keys(1).values())) == 500
+    assert all(key == member if member <= 90 else key > 90 for member, key in keys(1).items())
 
 
 def test_first_unseen_drops_copies_before_the_shuffle(spark):

@@ -104,3 +104,22 @@ def test_silver_refresh_takes_a_table_name_and_tolerates_absent_fields(spark, wa
     thin.createOrReplaceTempView("thin_bronze")
     [row] = refresh_snapshot_silver(warehouse, "thin_bronze", RunLog(warehouse)).collect()
     assert (row.bronze_id, row.day_of_week, row.arrdelay, row.route_code) == (1, 2, -11.0, None)
+
+
+def test_files_are_checked_assembled_watched_into_the_star_and_compacted(landing, warehouse, tmp_path, capsys):
+    for month in ("2024_01", "2024_02", "2025_01"):
+        (landing / f"flights_{month}.csv").write_text(delivery(FLIGHTS))
+    years = str(tmp_path / "years")
+    assert main(["check", "--landing", str(landing), "--target", warehouse.root]) == 0
+    assert main(["assemble", years, "--landing", str(landing), "--target", warehouse.root]) == 0
+    for _ in range(2):
+        assert main(["watch", "--landing", years, "--target", warehouse.root]) == 0
+    capsys.readouterr()
+    assert main(["compact", "--data", warehouse.root]) == 0
+    assert capsys.readouterr().out.count("/run_log/") == 3
+    assert logged(warehouse) == [("bronze", "SUCCESS", 18), ("silver", "SUCCESS", 15), ("gold", "SUCCESS", 15)]
+
+
+def test_every_query_is_listed_with_its_purpose(capsys):
+    assert main(["list"]) == 0
+    assert "executive_kpis: One row of" in capsys.readouterr().out

@@ -10,7 +10,7 @@ import pytest
 from skyledger.session import small_frame
 from skyledger.sources import storage
 from skyledger.sources.file_bytes import checksums, concatenate
-from skyledger.sources.landing import list_files, read_lines, year_in_name
+from skyledger.sources.landing import list_deliveries, list_files, read_lines, year_in_name
 from skyledger.sources.run_log import RunLog, run_history
 from skyledger.sources.tables import Warehouse, read_table
 from skyledger.sources.text_files import restore_landing_folder
@@ -50,8 +50,10 @@ def test_a_copy_can_replace_a_files_rows_and_leaves_its_source_alone(spark, tmp_
     for bronze_id in (3, 4):
         table.append(frame(spark, "bronze_flights", [bronze_row(bronze_id, source_file="a")]), replacing=["a"])
     assert column(read_table(spark, copy.root, "bronze_flights"), "bronze_id") == [2, 4]
-    table.compact()
-    assert column(table.read(), "bronze_id") == [2, 4]
+    assert column(Warehouse.copy_of(spark, copy.root, "bronze_flights").read("bronze_flights"), "bronze_id") == [2, 4]
+    assert (table.compact(small_bytes=1), table.compact()) == (0, 3)
+    copy.register_views()
+    assert column(spark.table("bronze_flights"), "bronze_id") == [2, 4]
     assert column(read_table(spark, data_dir, "bronze_flights"), "bronze_id") == [1, 2]
 
 
@@ -104,6 +106,13 @@ def test_year_in_a_file_name(name, year):
     assert year_in_name(name) == year
 
 
+def test_deliveries_can_be_named_by_year(spark, landing):
+    for name in ("all_2023.csv", "all_2024.csv", "all_2024.csv.part", "all_years.csv"):
+        (landing / name).write_text("")
+    assert [file.name for file in list_deliveries(spark, str(landing), "all_{year}.csv", [2024, 2025])] == ["all_2024.csv"]
+    assert len(list_deliveries(spark, str(landing), "all_{year}.csv")) == 2
+
+
 def test_a_temporary_folder_takes_nothing_else_with_it(spark, landing):
     (landing / "keep.csv").write_text("x")
     with storage.temporary_folder(spark, "work", inside=str(landing)) as folder:
