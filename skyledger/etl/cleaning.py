@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from skyledger.etl.increments import Increment
 from skyledger.functions.clocks import clock, hour_of
 from skyledger.functions.delays import route_code, three_state_label
 from skyledger.functions.periods import weekday_from_monday
 from skyledger.functions.spelling import date, identifier, integer, number, text, unless_zero
 from skyledger.operators.frames import aggregate, project, spread
+from skyledger.operators.merging import stored_matches
 from skyledger.sources.storage import materialize
 
 DUPLICATE_REASON = "Duplicate source_row_hash in current ingestion"
@@ -130,7 +132,9 @@ def clean(bronze: DataFrame) -> DataFrame:
     )
 
 
-def with_outcome(bronze: DataFrame, silver: DataFrame, scratch_dir: str, run_starts_after: int | None = None) -> DataFrame:
+def with_outcome(
+    bronze: Increment, silver: DataFrame, scratch_dir: str, run_starts_after: int | None = None
+) -> DataFrame:
     """Add each bronze row's `outcome`, the first of these that applies.
 
     known: silver already has its hash. duplicate: an earlier valid row has its hash. invalid: it fails a check.
@@ -141,13 +145,12 @@ def with_outcome(bronze: DataFrame, silver: DataFrame, scratch_dir: str, run_sta
     are then broadcast to the wide rows; they are written to `scratch_dir` so that Spark can see how few.
     """
     arriving = aggregate(
-        project(bronze, "source_row_hash", valid_id=f"IF({_IS_INVALID}, NULL, bronze_id)"),
+        project(bronze.rows, "source_row_hash", valid_id=f"IF({_IS_INVALID}, NULL, bronze_id)"),
         "source_row_hash",
         first_valid_id="min(valid_id)",
         copies="count(1)",
     )
-    stored = aggregate(silver, "source_row_hash", stored_id="min(silver_id)")
-    stored = stored.join(bronze.select("source_row_hash").distinct(), "source_row_hash", "left_semi")
+    stored = stored_matches(silver, bronze.rows, "source_row_hash", bronze.count, stored_id="min(silver_id)")
     exceptions = arriving.join(stored, "source_row_hash", "left").where("copies > 1 OR stored_id IS NOT NULL")
     is_known = "stored_id IS NOT NULL" if run_starts_after is None else f"stored_id <= {run_starts_after}L"
     outcome = f"""CASE
@@ -156,7 +159,7 @@ def with_outcome(bronze: DataFrame, silver: DataFrame, scratch_dir: str, run_sta
         WHEN {_IS_INVALID} THEN 'invalid'
         ELSE 'loaded'
     END"""
-    judged = spread(bronze).join(materialize(exceptions, "repeated-hashes", scratch_dir), "source_row_hash", "left")
+    judged = spread(bronze.rows).join(materialize(exceptions, "hashes", scratch_dir), "source_row_hash", "left")
     return project(judged, "*", outcome=outcome).drop("first_valid_id", "copies", "stored_id")
 
 

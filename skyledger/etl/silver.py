@@ -12,7 +12,7 @@ from skyledger.etl.increments import LAST_ID, READ_THROUGH, Increment, last_id,
 from skyledger.operators.frames import aggregate, project
 from skyledger.session import collect_totals, run_together, small_frame
 from skyledger.sources.storage import temporary_folder
-from skyledger.sources.tables import Warehouse, read_table
+from skyledger.sources.tables import Table, Warehouse, read_table
 
 _COUNTS = (
     "input_bronze_rows",
@@ -64,33 +64,36 @@ def load_silver(warehouse: Warehouse, force: bool = False) -> SilverLoad:
     if force:
         start_over(silver, "silver_id")
         quarantine.clear({READ_THROUGH: None})
-    pending = unread(warehouse.read("bronze_flights"), "bronze_id", silver)
-    with temporary_folder(warehouse.spark, "silver-load") as scratch_dir:
-        increment, ids_above, judged = run_together(warehouse.spark, [
-            lambda: Increment.of(pending, "bronze_id"),
+    pending = Increment.of(unread(warehouse.read("bronze_flights"), "bronze_id", silver), "bronze_id")
+    if pending.count:
+        load = _load(pending, silver, quarantine)
+    else:
+        load = SilverLoad(silver.read().limit(0), quarantine.read().limit(0), dict.fromkeys(_COUNTS, 0))
+    _write_report(warehouse, load.counts, started)
+    return load
+
+
+def _load(pending: Increment, silver: Table, quarantine: Table) -> SilverLoad:
+    with temporary_folder(silver.spark, "silver-load") as scratch_dir:
+        ids_above, judged = run_together(silver.spark, [
             lambda: last_id(silver, "silver_id"),
             lambda: with_outcome(pending, silver.read(), scratch_dir),
         ])
-        if increment.count:
-            good, bad, counts = run_together(warehouse.spark, [
-                lambda: silver.stage(project(accepted(judged), "*", silver_id=increment.new_id(ids_above))),
-                lambda: quarantine.stage(rejected(unread(judged, "bronze_id", quarantine))),
-                lambda: load_counts(judged),
-            ])
-            quarantine.append(bad, {READ_THROUGH: increment.last_id})
-            silver.append(good, {READ_THROUGH: increment.last_id, LAST_ID: increment.last_new_id(ids_above)})
-            load = SilverLoad(good.rows, bad.rows, counts)
-        else:
-            load = SilverLoad(silver.read().limit(0), quarantine.read().limit(0), dict.fromkeys(_COUNTS, 0))
-    _write_report(warehouse, load.counts, started)
-    return load
+        good, bad, counts = run_together(silver.spark, [
+            lambda: silver.stage(project(accepted(judged), "*", silver_id=pending.new_id(ids_above))),
+            lambda: quarantine.stage(rejected(unread(judged, "bronze_id", quarantine))),
+            lambda: load_counts(judged),
+        ])
+    quarantine.append(bad, {READ_THROUGH: pending.last_id})
+    silver.append(good, {READ_THROUGH: pending.last_id, LAST_ID: pending.last_new_id(ids_above)})
+    return SilverLoad(good.rows, bad.rows, counts)
 
 
 def preview_silver_load(warehouse: Warehouse, bronze: DataFrame, silver: DataFrame) -> dict[str, int]:
     """Count and report what loading `bronze` into `silver` would do, without changing a table."""
     started = time.monotonic()
     with temporary_folder(warehouse.spark, "silver-load") as scratch_dir:
-        counts = load_counts(with_outcome(bronze, silver, scratch_dir))
+        counts = load_counts(with_outcome(Increment.of(bronze, "bronze_id"), silver, scratch_dir))
     _write_report(warehouse, counts, started)
     return counts
 

@@ -47,12 +47,7 @@ def known(rows: DataFrame, *columns: str) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """A scan over all cores, ahead of costly work on each row. One that is large enough to fill them isn't shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * scan_tasks(rows) <= cores else rows
-
-
-def scan_tasks(rows: DataFrame) -> int:
-    """The number of tasks that read a frame which has no shuffle."""
-    return max(rows.select().rdd.getNumPartitions(), 1)
+    return rows.repartition(cores) if 2 * rows.select().rdd.getNumPartitions() <= cores else rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

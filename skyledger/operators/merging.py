@@ -5,20 +5,36 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.operators.frames import known
+from skyledger.operators.frames import aggregate, known
 from skyledger.operators.ranking import first_rows
 
+# So many row hashes take about 100 MB as a hash table.
+MAX_BROADCAST_KEYS = 500_000
 
-def first_unseen(arriving: DataFrame, stored: DataFrame, key: str, order: str) -> DataFrame:
+
+def stored_matches(stored: DataFrame, arriving: DataFrame, key: str, arriving_rows: int, **measures: str) -> DataFrame:
+    """One row per stored `key` that also arrives, with aggregates over its stored rows.
+
+    The keys of a small arrival are broadcast, so a large table is scanned but never shuffled. Beyond that both
+    sides are reduced to one row per key before they meet, so a hot key costs one row per task.
+    """
+    keys = arriving.select(key)
+    if arriving_rows <= MAX_BROADCAST_KEYS:
+        return aggregate(stored.join(F.broadcast(keys), key, "left_semi"), key, **measures)
+    return aggregate(stored, key, **measures).join(keys.distinct(), key)
+
+
+def first_unseen(arriving: DataFrame, stored: DataFrame, key: str, order: str, arriving_rows: int) -> DataFrame:
     """For every `key` that the stored table lacks, its first arriving row by the never-null column `order`.
 
-    The stored keys are narrowed to those that arrive. For a small arrival Spark does that with a broadcast, so a
-    large table is scanned for one column but never shuffled. They then enter `first_rows` as empty rows that sort
-    first. An anti-join would instead shuffle all copies of a hot key to one task before any is dropped.
+    The stored keys enter `first_rows` as empty rows that sort first. An anti-join would instead shuffle all
+    copies of a hot key to one task before any is dropped.
     """
-    seen = stored.select(key).distinct().join(arriving.select(key).distinct(), key, "left_semi")
-    return known(first_rows(arriving.unionByName(seen, allowMissingColumns=True), [key], f"{order} NULLS FIRST"), order)
+    seen = stored_matches(stored, arriving, key, arriving_rows, copies="count(1)").select(key)
+    candidates = arriving.unionByName(seen, allowMissingColumns=True)
+    return known(first_rows(candidates, [key], f"{order} NULLS FIRST"), order)
 
 
 def upsert(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from skyledger.operators.frames import aggregate, project
 _HISTOGRAM_BLOCK = 16
 
 
-def running_total(rows: DataFrame, keys: Sequence[str], order: str, value: str, block_width: int) -> DataFrame:
+def running_total(rows: DataFrame, keys: Sequence[str], order: str, value: str, block_width: float) -> DataFrame:
     """Add `running_total`, the sum of `value` up to and including the row's `order`, and `group_total`.
 
     A plain window would sort each key in one task. Here the numeric `order` is cut into blocks of `block_width`:

@@ -13,6 +13,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Here an upload appears in one step, whereas a rename doesn't.
+_OBJECT_STORES = ("s3:", "s3a:", "gs:")
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -95,14 +98,15 @@ def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
 def write_text(spark: SparkSession, path: str, content: str) -> None:
     """Write a small file, so that readers see all of it or what was there before."""
     folder, slash, _ = path.rpartition("/")
-    draft = f"{folder}{slash}{unique_name('_draft')}"
+    draft = path if path.startswith(_OBJECT_STORES) else f"{folder}{slash}{unique_name('_draft')}"
     system, location = _locate(spark, draft)
-    stream = system.create(location, False)
+    stream = system.create(location, True)
     try:
         stream.write(content.encode())
     finally:
         stream.close()
-    publish(spark, draft, path)
+    if draft != path:
+        publish(spark, draft, path)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -12,7 +12,7 @@ from skyledger.operators.running import running_total
 from skyledger.sources.star import Star
 from skyledger.sources.tables import Warehouse
 from skyledger.streaming.batches import MicroBatch, start_batches
-from skyledger.streaming.replay import replayed
+from skyledger.streaming.replay import replay
 
 # Minutes on the tarmac: a warning, the point at which to plan a return to the gate, and the legal limit.
 YELLOW_MINUTES, RETURN_MINUTES, LIMIT_MINUTES = 90, 120, 180
@@ -70,23 +70,23 @@ def start_tarmac_alerts(facts: DataFrame, star: Star, warehouse: Warehouse, ever
 
 def new_alerts(held_long: DataFrame, raised: DataFrame) -> DataFrame:
     """One alert per hash that has none yet, numbered on from the alerts `raised` for its airport and day."""
-    fresh = first_unseen(held_long, raised, "source_row_hash", "flight_key")
-    counted = running_total(fresh, _AIRPORT_DAY, "flight_key", "1", _KEYS_PER_BLOCK)
-    so_far = aggregate(raised, *_AIRPORT_DAY, earlier_alerts="count(1)")
+    fresh = first_unseen(held_long, raised, "source_row_hash", "flight_key", held_long.count())
+    so_far = aggregate(raised, *_AIRPORT_DAY, flight_key="min(flight_key)", alerts="count(1)")
+    history = project(fresh, "*", alerts="1L").unionByName(so_far, allowMissingColumns=True)
+    counted = running_total(history, _AIRPORT_DAY, "flight_key", "alerts", _KEYS_PER_BLOCK)
     level = f"""CASE
         WHEN taxi_out_minutes > {LIMIT_MINUTES} THEN 'violation'
         WHEN taxi_out_minutes >= {RETURN_MINUTES} THEN 'return'
         ELSE 'yellow'
     END"""
-    numbered = counted.join(so_far, list(_AIRPORT_DAY), "left")
-    return project(numbered, "*", alert_level=level, alert_no="coalesce(earlier_alerts, 0) + running_total")
+    return project(known(counted, "source_row_hash"), "*", alert_level=level, alert_no="running_total")
 
 
 def stream_airport_daily_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the fact through the daily delay board, and return the board as stored at the end."""
     star, warehouse = Star.at(spark, data_dir), Warehouse.scratch(spark)
     departures = star.fact.select(*_PLACE_AND_ORDER, "cancelled", "departure_delay_minutes", "dep_del15")
-    with replayed(departures, "flight_key") as facts:
+    for facts in replay(departures, "flight_key"):
         start_delay_board(facts, star, warehouse).awaitTermination()
     return warehouse.read("airport_daily_delays")
 
@@ -94,6 +94,6 @@ def stream_airport_daily_delays(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_tarmac_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the fact through the tarmac watch, and return all alerts that were raised."""
     star, warehouse = Star.at(spark, data_dir), Warehouse.scratch(spark)
-    with replayed(star.fact.select(*_PLACE_AND_ORDER, "taxi_out_minutes", "source_row_hash"), "flight_key") as facts:
+    for facts in replay(star.fact.select(*_PLACE_AND_ORDER, "taxi_out_minutes", "source_row_hash"), "flight_key"):
         start_tarmac_alerts(facts, star, warehouse).awaitTermination()
     return warehouse.read("tarmac_alerts").drop("source_row_hash")

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.etl.bronze import ingest_files, load_report
+from skyledger.etl.bronze import FileOutcome, ingest_files, load_report
 from skyledger.etl.cleaning import DUPLICATE_REASON, accepted, rejected, with_outcome
 from skyledger.etl.dimensions import merge_dates
 from skyledger.etl.facts import IS_RESOLVED, as_facts, new_flights, with_foreign_keys
@@ -19,12 +19,12 @@ from skyledger.etl.increments import LAST_ID, Increment, last_id
 from skyledger.operators.frames import aggregate, project
 from skyledger.session import run_together
 from skyledger.sources.landing import delivered_file, list_files
-from skyledger.sources.star import ROLES, STAR_TABLES, Star
+from skyledger.sources.star import STAR_TABLES, Star
 from skyledger.sources.storage import materialize, temporary_folder
 from skyledger.sources.tables import Warehouse, read_table
 from skyledger.sources.text_files import landing_folder_of
 from skyledger.streaming.batches import MicroBatch, start_batches
-from skyledger.streaming.replay import replayed
+from skyledger.streaming.replay import replay
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _STREAM_STARTS_AFTER = "stream_starts_after"
@@ -69,14 +69,11 @@ def _load_silver_batch(batch: MicroBatch) -> None:
     if batch.is_in("silver_flights"):
         return
     spark, silver = batch.warehouse.spark, batch.warehouse.table("silver_flights")
-    ids_above = last_id(silver, "silver_id")
+    increment, ids_above = Increment.of(batch.rows, "bronze_id"), last_id(silver, "silver_id")
     noted_start = silver.note(_STREAM_STARTS_AFTER)
     starts_after = ids_above if noted_start is None else noted_start
     with temporary_folder(spark, "silver-batch") as scratch_dir:
-        increment, judged = run_together(spark, [
-            partial(Increment.of, batch.rows, "bronze_id"),
-            partial(with_outcome, batch.rows, silver.read(), scratch_dir, starts_after),
-        ])
+        judged = with_outcome(increment, silver.read(), scratch_dir, starts_after)
         outputs = {
             "silver_skipped": judged.where("outcome = 'known'"),
             "silver_quarantine": rejected(judged),
@@ -107,10 +104,9 @@ def _load_fact_batch(batch: MicroBatch) -> None:
     held_before = warehouse.read("held_flights").where(f"silver_id < {increment.first_id}L")
     seen = fact.read().select("source_row_hash").union(held_before.select("source_row_hash"))
     with temporary_folder(warehouse.spark, "fact-batch") as scratch_dir:
-        keyed = materialize(with_foreign_keys(new_flights(batch.rows, seen), Star(warehouse.read)), "keyed", scratch_dir)
-        keys = (role.foreign_key for role in ROLES.values())
+        keyed = materialize(with_foreign_keys(new_flights(increment, seen), Star(warehouse.read)), "keyed", scratch_dir)
         outputs = {
-            "fact_load_log": project(keyed, "source_row_hash", "silver_id", *keys, outcome=f"IF({IS_RESOLVED}, 'loaded', 'held')"),
+            "fact_load_log": project(keyed, "*", outcome=f"IF({IS_RESOLVED}, 'loaded', 'held')"),
             "held_flights": keyed.where(f"NOT ({IS_RESOLVED})"),
             "fact_flight": as_facts(keyed, increment.new_id(keys_above)),
         }
@@ -149,7 +145,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into a copy of silver, and give the outcome of every bronze row."""
     warehouse = Warehouse.copy_of(spark, data_dir, "silver_flights")
-    with replayed(read_table(spark, data_dir, "bronze_flights"), "bronze_id") as bronze:
+    for bronze in replay(read_table(spark, data_dir, "bronze_flights"), "bronze_id"):
         start_silver_load(bronze, warehouse).awaitTermination()
     return silver_outcomes(warehouse)
 
@@ -157,6 +153,6 @@ def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream silver into a copy of the star, and give each new flight's keys and whether it was loaded or held."""
     warehouse = Warehouse.copy_of(spark, data_dir, *STAR_TABLES)
-    with replayed(read_table(spark, data_dir, "silver_flights"), "silver_id") as silver:
+    for silver in replay(read_table(spark, data_dir, "silver_flights"), "silver_id"):
         start_fact_load(silver, warehouse).awaitTermination()
     return warehouse.read("fact_load_log")

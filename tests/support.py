@@ -81,15 +81,13 @@ def session_settings(spark, settings):
 
 
 @contextmanager
-def stop_before_commit(table_name, skip=0):
-    """Fail the job as if it were killed just before it changes that table, after `skip` changes went through."""
-    commit, remaining = Table._commit, [skip]
+def stop_before_commit(table_name):
+    """Fail a job as if it were killed just before its rows become part of that table."""
+    commit = Table._commit
 
     def failing(table, folders, *rest):
         if table.path.endswith(f"/{table_name}") and folders:
-            remaining[0] -= 1
-            if remaining[0] < 0:
-                raise OSError("stopped for the test")
+            raise OSError("stopped for the test")
         commit(table, folders, *rest)
 
     with pytest.MonkeyPatch.context() as patch:

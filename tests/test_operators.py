@@ -1,13 +1,13 @@
 """The building blocks against brute force, with one key on most rows."""
 
 import random
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
 
 from skyledger.operators.frames import aggregate, project
-from skyledger.operators.merging import first_unseen
+from skyledger.operators.merging import MAX_BROADCAST_KEYS, first_unseen
 from skyledger.operators.pagerank import pagerank
 from skyledger.operators.ranking import key_or_fresh, number_in_order
 from skyledger.operators.running import interpolated_quantiles, running_total
@@ -32,14 +32,17 @@ def test_fresh_keys_are_distinct_high_and_independent_of_partitioning(spark):
     assert all(key == member if member <= 90 else key > 90 for member, key in keys(1).items())
 
 
-def test_first_unseen_drops_copies_before_the_shuffle(spark):
+@pytest.mark.parametrize("arriving_rows", [3000, MAX_BROADCAST_KEYS + 1], ids=["small arrival", "large arrival"])
+def test_first_unseen_reduces_both_sides_before_any_shuffle(spark, arriving_rows):
     arriving = spark.range(3000).selectExpr("id", "IF(id % 3 > 0, -1, id DIV 30) AS key")
-    stored = spark.range(3, 100).selectExpr("id AS key")
+    stored = spark.range(3000).selectExpr("greatest(id % 100, 3) AS key")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        unseen = first_unseen(arriving, stored, "key", "id")
+        unseen = first_unseen(arriving, stored, "key", "id", arriving_rows)
         plan = unseen._jdf.queryExecution().executedPlan().toString()
         assert column(unseen, "id") == [0, 1, 30, 60]
-    assert plan.index("Exchange") < plan.index("Partial") < plan.index("Union")
+    shuffled = [below for step, below in pairwise(plan.splitlines()) if "Exchange hashpartitioning" in step]
+    assert shuffled and all("Partial" in step or "HashAggregate" in step for step in shuffled)
+    assert ("Broadcast" in plan) == (arriving_rows <= MAX_BROADCAST_KEYS)
 
 
 def test_running_totals_carry_across_blocks(spark):

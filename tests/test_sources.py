@@ -35,6 +35,14 @@ def test_a_reader_keeps_its_rows_while_the_table_is_overwritten(spark, warehouse
     assert len(table.unused_folders()) == 2
 
 
+def test_tables_work_on_a_file_system_that_is_not_mounted(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./lake", tmp_path.as_uri())
+    table = Warehouse(spark, "viewfs://test/lake/warehouse").table("dim_airline")
+    for key in (1, 2):
+        table.append(airlines(spark, key))
+    assert column(table.read(), "airline_key") == [1, 2]
+
+
 def test_a_broken_not_null_fails_the_write_and_leaves_the_table(spark, warehouse):
     table = warehouse.table("dim_airline")
     table.overwrite(airlines(spark, 1))

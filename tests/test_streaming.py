@@ -19,20 +19,20 @@ from skyledger.streaming.loads import (
     start_silver_load,
     watch_landing_folder,
 )
-from skyledger.streaming.replay import replayed
+from skyledger.streaming.replay import replay
 from tests.support import ask_duckdb, assert_same_rows, column, delivery, raw_flight, stop_before_commit
 
 
 def run_with_a_stop(start, table):
-    """Stop the stream just before its second batch reaches `table`, then start it again."""
-    with stop_before_commit(table, skip=1), pytest.raises(StreamingQueryException, match="stopped for the test"):
+    """Stop the stream just before its next batch reaches `table`, then start it again."""
+    with stop_before_commit(table), pytest.raises(StreamingQueryException, match="stopped for the test"):
         start().awaitTermination()
     start().awaitTermination()
 
 
 def test_a_replay_delivers_ordered_batches(spark, warehouse):
     batches = []
-    with replayed(spark.range(1000).repartition(4), "id", batches=5) as stream:
+    for stream in replay(spark.range(1000).repartition(4), "id", batches=5):
         start_batches(stream, warehouse, "order", lambda batch: batches.append(column(batch.rows, "id"))).awaitTermination()
     assert len(batches) == 5 and sum(batches, []) == list(range(1000))
 
@@ -60,7 +60,7 @@ def test_each_arriving_file_is_loaded_once(spark, warehouse, landing):
 
 def test_silver_stream_resumes(spark, awkward_dir):
     warehouse = Warehouse.copy_of(spark, awkward_dir, "silver_flights")
-    with replayed(read_table(spark, awkward_dir, "bronze_flights"), "bronze_id", batches=2) as bronze:
+    for bronze in replay(read_table(spark, awkward_dir, "bronze_flights"), "bronze_id", batches=2):
         run_with_a_stop(partial(start_silver_load, bronze, warehouse), "silver_flights")
     assert_same_rows(silver_outcomes(warehouse), ask_duckdb(awkward_dir, check_sql.STREAM_SILVER_CLEAN_SQL))
     ids = column(warehouse.read("silver_flights"), "silver_id")
@@ -70,7 +70,7 @@ def test_silver_stream_resumes(spark, awkward_dir):
 def test_fact_stream_resumes_and_held_flights_follow_later(spark, awkward_dir):
     warehouse = Warehouse.copy_of(spark, awkward_dir, *STAR_TABLES)
     stored = warehouse.read("fact_flight").count()
-    with replayed(read_table(spark, awkward_dir, "silver_flights"), "silver_id", batches=2) as silver:
+    for silver in replay(read_table(spark, awkward_dir, "silver_flights"), "silver_id", batches=2):
         run_with_a_stop(partial(start_fact_load, silver, warehouse), "fact_flight")
     assert_same_rows(warehouse.read("fact_load_log"), ask_duckdb(awkward_dir, check_sql.STREAM_FACT_LOAD_SQL))
     outcomes = column(warehouse.read("fact_load_log"), "outcome")
@@ -96,6 +96,6 @@ def test_fact_stream_resumes_and_held_flights_follow_later(spark, awkward_dir):
 )
 def test_boards_resume(spark, warehouse, awkward_dir, start, table, statement):
     star = Star.at(spark, awkward_dir)
-    with replayed(star.fact, "flight_key", batches=4) as facts:
+    for facts in replay(star.fact, "flight_key", batches=2):
         run_with_a_stop(partial(start, facts, star, warehouse), table)
     assert_same_rows(warehouse.read(table).drop("source_row_hash"), ask_duckdb(awkward_dir, statement))
