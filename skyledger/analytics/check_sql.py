@@ -1,4 +1,4 @@
-"""What each dashboard query returns, stated again in DuckDB's SQL, straight from the flights. The tests compare them."""
+"""What each dashboard query returns, stated again in DuckDB's SQL. The tests compare the two."""
 
 from skyledger.functions.periods import DAY_NAMES, MONTH_NAMES
 from skyledger.reports.check_sql import FLAT, rounded
@@ -227,7 +227,9 @@ FROM {FLAT} WHERE departure_hour IS NOT NULL GROUP BY ALL
 """
 
 DISRUPTIONS_BY_PERIOD_SQL = _per_member(
-    "dimension", _TIME_MEMBERS, f"count(*) AS total_flights, {_CANCEL_RATE} AS cancel_rate, {_DIVERT_RATE} AS divert_rate"
+    "dimension",
+    _TIME_MEMBERS,
+    f"count(*) AS total_flights, {_CANCEL_RATE} AS cancel_rate, {_DIVERT_RATE} AS divert_rate",
 )
 
 _PERIODS = {"year": "year", "quarter": "year || ' Q' || quarter"}
@@ -378,7 +380,8 @@ FROM (
 """
 
 DELAY_OUTLIERS_SQL = f"""
-SELECT flight_key, route_code, arrival_delay_minutes, q1, q3, if(arrival_delay_minutes < q1, 'early', 'late') AS direction
+SELECT flight_key, route_code, arrival_delay_minutes, q1, q3,
+    if(arrival_delay_minutes < q1, 'early', 'late') AS direction
 FROM {FLAT} JOIN (
     SELECT route_code, quantile_cont(arrival_delay_minutes, 0.25) AS q1,
         quantile_cont(arrival_delay_minutes, 0.75) AS q3
@@ -438,7 +441,8 @@ UNION ALL SELECT 'dest_airports', member, flights, delay_rate FROM ({_DESTINATIO
 """
 
 DASHBOARD_LEADERBOARDS_SQL = " UNION ALL ".join(
-    f"SELECT '{board}' AS board, * FROM ({_ranked(f'SELECT member, {score} AS score FROM ({cube})', 'score DESC, member', bars)})"
+    f"""SELECT '{board}' AS board, *
+    FROM ({_ranked(f"SELECT member, {score} AS score FROM ({cube})", "score DESC, member", bars)})"""
     for board, cube, score, bars in (
         ("airline_burden", f"FROM ({_BURDENS}) WHERE entity = 'airline'", "delay_minutes_positive", 8),
         ("origin_delay_rate", _ORIGIN_CUBE, "delay_rate", 10),

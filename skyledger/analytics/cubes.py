@@ -41,7 +41,8 @@ def _airport_label(end: str) -> str:
 def _airport_cube(end: str, figures: Mapping[str, str], cells: DataFrame) -> DataFrame:
     keys = _airport_keys(end)
     eligible, _, rate, _ = figures
-    busy = project(m.tally(known(cells, keys[0]), *keys), *keys, **figures).where(f"{eligible} >= {MIN_AIRPORT_FLIGHTS}")
+    airports = project(m.tally(known(cells, keys[0]), *keys), *keys, **figures)
+    busy = airports.where(f"{eligible} >= {MIN_AIRPORT_FLIGHTS}")
     return top(busy, AIRPORTS_KEPT, F.desc(rate), F.expr(_airport_label(end)))
 
 

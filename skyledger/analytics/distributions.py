@@ -57,7 +57,8 @@ def outliers(flights: DataFrame, key: str, min_flights: int = 15, spreads: float
         WHEN arrival_delay_minutes > q3 + {spreads}D * (q3 - q1) THEN 'late'
     END"""
     arrivals = flights.where(ELIGIBLE_ARRIVAL).join(quartiles, key)
-    return known(project(arrivals, "flight_key", key, "arrival_delay_minutes", "q1", "q3", direction=direction), "direction")
+    judged = project(arrivals, "flight_key", key, "arrival_delay_minutes", "q1", "q3", direction=direction)
+    return known(judged, "direction")
 
 
 def percentiles(flights: DataFrame, dimensions: Mapping[str, str], points: Sequence[int] = (50, 90, 99)) -> DataFrame:
@@ -67,8 +68,9 @@ def percentiles(flights: DataFrame, dimensions: Mapping[str, str], points: Seque
     It is built by a plain hash aggregate and has no error.
     """
     groupings = {"all": ("value",)} | {name: (column, "value") for name, column in dimensions.items()}
-    histogram = aggregate_by_each(_arrival_histogram(flights, list(dimensions.values())), groupings, frequency="sum(frequency)")
-    members = with_member(histogram, {"all": "'all'", **dimensions}).select("grouped_by", "member", "value", "frequency")
+    finest = _arrival_histogram(flights, list(dimensions.values()))
+    histogram = aggregate_by_each(finest, groupings, frequency="sum(frequency)")
+    members = with_member(histogram, {"all": "'all'", **dimensions}).drop(*dimensions.values())
     positions = {f"p{point}": f"(n * {point} + 99) DIV 100" for point in points}
     found = values_at_positions(members, ["grouped_by", "member"], positions)
     return found.withColumnsRenamed({"grouped_by": "dimension", "n": "flight_count"})
@@ -108,7 +110,8 @@ def delay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail percentiles of arrival delay overall and for every airline, origin and route."""
     flights = read_flights(spark, data_dir, "airline", "origin", "route")
-    return percentiles(flights, {"airline": "reporting_airline", "origin": "origin_airport_code", "route": "route_code"})
+    dimensions = {"airline": "reporting_airline", "origin": "origin_airport_code", "route": "route_code"}
+    return percentiles(flights, dimensions)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,7 +125,8 @@ def pivot_delay_rate(flights: DataFrame, rows: str, columns: str, values: Sequen
     """
     cells = m.tally_members(flights, rows, columns).where("n_marks > 0")
     calendar = _CALENDAR_ORDER.get(columns, ())
-    matrix = cells.groupBy(rows).pivot(columns, list(values or calendar) or None).agg(F.max(F.expr(m.REPORTED_DELAY_RATE)))
+    pivoted = cells.groupBy(rows).pivot(columns, list(values or calendar) or None)
+    matrix = pivoted.agg(F.expr(f"max({m.REPORTED_DELAY_RATE})"))
     return matrix.fillna(0.0).withColumnsRenamed({name: name.lower() for name in calendar})
 
 
@@ -208,7 +209,8 @@ def drill_through(
     star = Star.at(spark, data_dir)
     flights = star.flights("airline", "route") if route else star.flights("airline")
     selection = Slice(airlines=[airline] if airline else (), routes=[route] if route else ())
-    return record_view(star.describe(flight_records(selection.apply(flights), only_delayed, limit), "date", "origin", "dest"))
+    records = flight_records(selection.apply(flights), only_delayed, limit)
+    return record_view(star.describe(records, "date", "origin", "dest"))
 
 
 def slicer_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ def airlines_on_busiest_routes(flights: DataFrame, routes: int = 20) -> DataFram
     """Tallies per airline on each of the busiest routes, with `route_rank`. Flights of unknown airlines count
     toward a route's rank."""
     pairs = m.tally(known(flights, "route_code"), "route_code", "reporting_airline")
-    busiest = top(aggregate(pairs, "route_code", volume="sum(n_flights)"), routes, F.desc("volume"), "route_code", rank="route_rank")
+    volumes = aggregate(pairs, "route_code", volume="sum(n_flights)")
+    busiest = top(volumes, routes, F.desc("volume"), "route_code", rank="route_rank")
     return known(pairs, "reporting_airline").join(busiest, "route_code")
 
 

@@ -18,7 +18,12 @@ from skyledger.sources.tables import read_table
 # Labels by the least number of flights that earns them.
 PAIR_CONFIDENCE = {100: "High Confidence (N >= 100)", 50: "Moderate Confidence (50-99)", 0: "Low Confidence (<50)"}
 PAIR_RELIABILITY = {100: "High (N≥100)", 0: "Moderate (30-99)"}
-ANSWER_CONFIDENCE = {50: "High Confidence", 20: "Moderate Confidence", 1: "Low Sample (Caution)", 0: "Insufficient Data"}
+ANSWER_CONFIDENCE = {
+    50: "High Confidence",
+    20: "Moderate Confidence",
+    1: "Low Sample (Caution)",
+    0: "Insufficient Data",
+}
 GATED_CONFIDENCE = {100: "High Confidence (N ≥ 100)", 20: "Moderate Confidence (20–99)", 0: "Insufficient sample size"}
 
 # The attributes that a request can fix, and what it asks of each. Null asks nothing.

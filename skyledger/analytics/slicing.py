@@ -75,12 +75,13 @@ def tally_requests(flights: DataFrame, requests: DataFrame, groupings: Mapping[s
     flights per 64 requests, however much the requests overlap.
     """
     lists = {
-        name: f"CASE WHEN size({name}) > 0 THEN {name}{f' WHEN {twin} IS NOT NULL THEN array({twin})' if twin else ''} END"
+        name: f"IF(size({name}) > 0, {name}, IF({twin or 'NULL'} IS NULL, NULL, array({twin or 'NULL'})))"
         for name, (_, twin) in SLICERS.items()
     }
     slots = project(requests, "request_id", **lists, slot="row_number() OVER (ORDER BY request_id) - 1")
     slots = project(slots, "*", word=f"int(slot DIV {_MASK_BITS})", bit=f"shiftleft(1L, slot % {_MASK_BITS})")
-    unrestricted = aggregate(slots, "word", **{f"any_{name}": f"bit_or(IF({name} IS NULL, bit, 0))" for name in SLICERS})
+    accept_anything = {f"any_{name}": f"bit_or(IF({name} IS NULL, bit, 0))" for name in SLICERS}
+    unrestricted = aggregate(slots, "word", **accept_anything)
 
     last_word = max(requests.count() - 1, 0) // _MASK_BITS
     marked = project(flights, "*", word=f"explode(sequence(0, {last_word}))").join(unrestricted, "word")
@@ -118,7 +119,9 @@ def kpis_per_request(flights: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def breakdowns_per_request(flights: DataFrame, requests: DataFrame, min_flights: int = 20, origins: int = 15) -> DataFrame:
+def breakdowns_per_request(
+    flights: DataFrame, requests: DataFrame, min_flights: int = 20, origins: int = 15
+) -> DataFrame:
     """Per request, arrival delay rates by month and by airline, and departure delay rates of its worst origins."""
     sections = {"month": ("year", "month"), "airline": ("reporting_airline",), "origin": ("origin_airport_code",)}
     labels = {"month": YEAR_MONTH, "airline": "reporting_airline", "origin": "origin_airport_code"}

@@ -60,7 +60,7 @@ def _leading_hour(raw: str) -> str:
 def _fields(line: str) -> str:
     pattern = """',(?:"((?:[^"]|"")*)"?)?([^,]*)'"""
     quoted, rest = (f"regexp_extract_all(',' || {line}, {pattern}, {group})" for group in (1, 2))
-    joined = f"""list_transform(list_zip({quoted}, {rest}), lambda part: concat(replace(part[1], '""', '"'), part[2]))"""
+    joined = f"""[concat(replace(part[1], '""', '"'), part[2]) FOR part IN list_zip({quoted}, {rest})]"""
     return f"if({line} = '', [], {joined})"
 
 
@@ -74,7 +74,7 @@ lines AS MATERIALIZED (
 RECORDS = f"""{_FILES},
 parsed AS MATERIALIZED (SELECT *, {_fields("line_text")} AS fields FROM lines),
 headers AS (
-    SELECT file_name, list_transform(fields, lambda name: lower({_trim("name")})) AS names FROM parsed WHERE row_index = 0
+    SELECT file_name, [lower({_trim("name")}) FOR name IN fields] AS names FROM parsed WHERE row_index = 0
 ),
 records AS MATERIALIZED (
     SELECT file_name, row_index, line_text, len(fields) >= len(list_filter(names, lambda name: name != '')) AS is_whole,
@@ -112,7 +112,8 @@ SELECT file_name, coalesce(strlen(content), 0) AS file_size_bytes, sha256(conten
     if(content IS NULL, NULL, coalesce(array_to_string(missing, ','), '')) AS missing_required,
     CASE WHEN content IS NULL THEN 'FAILED' WHEN len(missing) = 0 THEN 'PASSED' ELSE 'WARNING' END AS validation_status
 FROM files LEFT JOIN (
-    SELECT *, [field FOR field IN {list(REQUIRED_FIELDS)} IF NOT list_contains(names, lower(field))] AS missing FROM contents
+    SELECT *, [field FOR field IN {list(REQUIRED_FIELDS)} IF NOT list_contains(names, lower(field))] AS missing
+    FROM contents
 ) USING (file_name)
 """
 
@@ -130,7 +131,8 @@ FROM (
 BRONZE_FULL_LOAD_SQL = f"""
 WITH {RECORDS}
 SELECT file_name AS source_file, {integer("year")} AS source_year,
-    sha256(concat_ws('||', {", ".join(f"coalesce({field}, '')" for field in sorted(SOURCE_FIELDS))})) AS source_row_hash,
+    sha256(concat_ws('||', {", ".join(f"coalesce({field}, '')" for field in sorted(SOURCE_FIELDS))}))
+        AS source_row_hash,
     {", ".join(f"nullif({column}, '') AS {column}" for column in (
         "flightdate", "reporting_airline", "tail_number", "origin", "origincityname", "dest", "crsdeptime", "arrdelay",
         "cancelled", "lateaircraftdelay", "div1airport",
@@ -175,7 +177,8 @@ SELECT file_name, outcome AS status,
     if(outcome = 'SUCCESS', line_count - 1 - accepted, 0) AS rejected_rows,
     if(outcome = 'SUCCESS', accepted, coalesce(stored_rows, 0)) AS bronze_rows
 FROM (
-    SELECT *, CASE WHEN status = 'SUCCESS' THEN 'SKIPPED' WHEN line_count = 0 THEN 'FAILED' ELSE 'SUCCESS' END AS outcome
+    SELECT *,
+        CASE WHEN status = 'SUCCESS' THEN 'SKIPPED' WHEN line_count = 0 THEN 'FAILED' ELSE 'SUCCESS' END AS outcome
     FROM deliveries LEFT JOIN stored USING (file_name) LEFT JOIN entries USING (file_name)
 )
 """
@@ -187,7 +190,9 @@ SELECT file_name, accepted IS NOT NULL AS reloaded, if(reloaded, 'SUCCESS', stat
 FROM (FROM deliveries WHERE line_count > 0) FULL JOIN stored USING (file_name) FULL JOIN entries USING (file_name)
 """
 
-_DISTINCT_BRONZE = f"(FROM bronze_flights WHERE bronze_id IN (SELECT min(bronze_id) FROM bronze_flights GROUP BY {CONTENT}))"
+_DISTINCT_BRONZE = f"""(
+    FROM bronze_flights WHERE bronze_id IN (SELECT min(bronze_id) FROM bronze_flights GROUP BY {CONTENT})
+)"""
 
 SILVER_FULL_REFRESH_SQL = f"""
 SELECT bronze_id, {exact_date("flightdate")} AS flight_date, year(flight_date)::INT AS year,
@@ -227,8 +232,12 @@ FROM bronze_flights
 """
 
 RAW_COLUMN_PROFILE_SQL = f"""
-WITH cells AS (SELECT unnest({list(RAW_COLUMNS)}) AS column_name, unnest([{", ".join(RAW_COLUMNS)}]) AS raw FROM bronze_flights),
-filled AS (SELECT column_name, {text("raw")} AS value, count(*) AS times FROM cells WHERE value IS NOT NULL GROUP BY ALL)
+WITH cells AS (
+    SELECT unnest({list(RAW_COLUMNS)}) AS column_name, unnest([{", ".join(RAW_COLUMNS)}]) AS raw FROM bronze_flights
+),
+filled AS (
+    SELECT column_name, {text("raw")} AS value, count(*) AS times FROM cells WHERE value IS NOT NULL GROUP BY ALL
+)
 SELECT column_name, (SELECT count(*) FROM bronze_flights) - coalesce(sum(times), 0)::BIGINT AS missing_count,
     coalesce(sum(times), 0)::BIGINT AS filled_count, count(value) AS distinct_count,
     max(length(value))::INT AS max_length, first(value ORDER BY times DESC, value) AS top_value,
@@ -328,8 +337,10 @@ FROM (
 """
 
 _AIRLINE = ("reporting_airline", "dot_id_reporting_airline", "iata_code_reporting_airline")
-_AIRPORT = ("airport_id", "airport_seq_id", "city_market_id", "airport_code", "city", "state", "state_fips", "state_name", "wac")
-_ROUTE = ("route_code", "origin_airport_code", "destination_airport_code", "origin_airport_id", "destination_airport_id")
+_AIRPORT = tuple("airport_id airport_seq_id city_market_id airport_code city state state_fips state_name wac".split())
+_ROUTE = (
+    "route_code", "origin_airport_code", "destination_airport_code", "origin_airport_id", "destination_airport_id",
+)
 _MENTIONS = " UNION ALL ".join(
     f"SELECT silver_id, {side} AS side, {', '.join(f'{end}_{name} AS {name}' for name in _AIRPORT)} FROM silver_flights"
     for side, end in enumerate(("origin", "destination"))
@@ -397,7 +408,9 @@ USING (reporting_airline)
 """
 
 DIM_AIRPORT_UPSERT_WITHOUT_KEYS = f"""
-WITH mentions AS (SELECT *, row_number() OVER (PARTITION BY airport_id ORDER BY silver_id, side) AS n FROM ({_MENTIONS}))
+WITH mentions AS (
+    SELECT *, row_number() OVER (PARTITION BY airport_id ORDER BY silver_id, side) AS n FROM ({_MENTIONS})
+)
 SELECT airport_id, airport_key AS previous_key,
     if(airport_key IS NULL, oldest.airport_seq_id, d.airport_sequence_id) AS airport_sequence_id,
     if(airport_key IS NULL, oldest.city_market_id, d.city_market_id) AS city_market_id,
@@ -446,7 +459,9 @@ _FOREIGN_KEYS = {
 }
 
 WAREHOUSE_VALIDATION_SQL = f"""
-SELECT {", ".join(f"(SELECT count(*) FROM {table}) AS {table}_rows" for table in ("bronze_flights", "silver_flights", *_STAR))},
+SELECT (SELECT count(*) FROM bronze_flights) AS bronze_flights_rows,
+    (SELECT count(*) FROM silver_flights) AS silver_flights_rows,
+    {", ".join(f"(SELECT count(*) FROM {table}) AS {table}_rows" for table in _STAR)},
     {", ".join(f"count(*) FILTER (lacks_{key}) AS unresolved_{key}" for key in _FOREIGN_KEYS)},
     {" + ".join(f"unresolved_{key}" for key in _FOREIGN_KEYS)} AS total_unresolved,
     count(*) - count(DISTINCT source_row_hash) AS duplicate_grain,
@@ -457,7 +472,8 @@ SELECT {", ".join(f"(SELECT count(*) FROM {table}) AS {table}_rows" for table in
     if(total_unresolved + duplicate_grain = 0, 'PASSED', 'FAILED') AS status
 FROM (
     SELECT *, {", ".join(
-        f"NOT EXISTS (FROM {table} d WHERE d.{_STAR[table]} = f.{key}) AS lacks_{key}" for key, table in _FOREIGN_KEYS.items()
+        f"NOT EXISTS (FROM {table} d WHERE d.{_STAR[table]} = f.{key}) AS lacks_{key}"
+        for key, table in _FOREIGN_KEYS.items()
     )}
     FROM fact_flight f
 )

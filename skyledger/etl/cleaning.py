@@ -97,7 +97,8 @@ def _shown(value: str) -> str:
 def _airport_check(end: str, field: str) -> tuple[str, str]:
     code, airport_id = text(field.lower()), identifier(f"{field.lower()}airportid")
     message = f"Missing {end} airport identifiers ({field}=\\'%s\\', ID=\\'%s\\')"
-    return f"{code} IS NULL OR coalesce({airport_id}, 0) = 0", f"printf('{message}', {_shown(code)}, {_shown(airport_id)})"
+    failure = f"{code} IS NULL OR coalesce({airport_id}, 0) = 0"
+    return failure, f"printf('{message}', {_shown(code)}, {_shown(airport_id)})"
 
 
 # What a row needs in order to be placed in the star: the condition under which it fails, and the reason given.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.periods import calendar_attributes
-from skyledger.operators.frames import aggregate, project
+from skyledger.operators.frames import aggregate, project, union_all
 from skyledger.operators.ranking import key_or_fresh
 from skyledger.session import collect_totals, run_together
 from skyledger.sources.tables import Warehouse
@@ -31,6 +31,11 @@ _AIRPORT_FIXED = ("airport_sequence_id", "city_market_id", "state_fips", "state_
 _AIRLINE_UPDATED = ("dot_id_reporting_airline", "iata_code_reporting_airline")
 
 
+def airport_at(end: str) -> dict[str, str]:
+    """Silver's column for each attribute of the airport at a flight's `origin` or `destination`."""
+    return {attribute: f"{end}_{column}" for attribute, column in AIRPORT_ATTRIBUTES.items()}
+
+
 def key_lookup(dimension: DataFrame, natural_key: str, key: str) -> DataFrame:
     """One surrogate key per natural key, so that a member stored twice can't multiply flights."""
     return aggregate(dimension, natural_key, **{key: f"min({key})"})
@@ -38,19 +43,13 @@ def key_lookup(dimension: DataFrame, natural_key: str, key: str) -> DataFrame:
 
 def highest_keys(warehouse: Warehouse) -> dict[str, int]:
     """Per dimension, the highest key that any table uses, so that no new member adopts an orphan's key."""
-    uses = {
-        "dim_airline": {"airline": "max(airline_key)"},
-        "dim_airport": {"airport": "max(airport_key)"},
-        "dim_route": {"route": "max(route_key)", "airport": "max(greatest(origin_airport_key, destination_airport_key))"},
-    }
-    uses["fact_flight"] = uses["dim_airline"] | uses["dim_route"]
-    found = collect_totals(*(
-        aggregate(warehouse.read(table), **{f"{kind}_in_{table}": highest for kind, highest in kinds.items()})
-        for table, kinds in uses.items()
+    tables = (warehouse.read(name) for name in ("fact_flight", "dim_airline", "dim_airport", "dim_route"))
+    return collect_totals(aggregate(
+        union_all(tables, fill_missing=True),
+        airline="greatest(max(airline_key), 0)",
+        airport="greatest(max(airport_key), max(origin_airport_key), max(destination_airport_key), 0)",
+        route="greatest(max(route_key), 0)",
     ))
-    return {
-        kind: max([0, *(found.get(f"{kind}_in_{table}") or 0 for table in uses)]) for kind in ("airline", "airport", "route")
-    }
 
 
 def unseen_dates(stored: DataFrame, silver: DataFrame) -> DataFrame:
@@ -68,7 +67,9 @@ def _first_and_last(mentions: DataFrame, natural_key: str, attributes: tuple[str
 
     Flights are first reduced to the member's distinct spellings with a hash aggregate, which doesn't sort them.
     """
-    spellings = aggregate(mentions, natural_key, *attributes, "side", earliest="min(silver_id)", latest="max(silver_id)")
+    spellings = aggregate(
+        mentions, natural_key, *attributes, "side", earliest="min(silver_id)", latest="max(silver_id)"
+    )
     spelling = f"struct({', '.join(attributes)})"
     return aggregate(
         spellings,
@@ -106,7 +107,7 @@ def merge_airlines(stored: DataFrame, silver: DataFrame, keys_above: int) -> Dat
 def merge_airports(stored: DataFrame, silver: DataFrame, keys_above: int) -> DataFrame:
     """Code, city and state follow the last mention. A flight mentions its origin, then its destination."""
     origins, destinations = (
-        project(silver, "silver_id", side=str(side), **{name: f"{end}_{own}" for name, own in AIRPORT_ATTRIBUTES.items()})
+        project(silver, "silver_id", side=str(side), **airport_at(end))
         for side, end in enumerate(("origin", "destination"))
     )
     mentions = origins.union(destinations)
@@ -115,7 +116,8 @@ def merge_airports(stored: DataFrame, silver: DataFrame, keys_above: int) -> Dat
 
 def merge_routes(stored: DataFrame, silver: DataFrame, airports: DataFrame, keys_above: int) -> DataFrame:
     """A new route points to the airports of its first flight. A stored route never changes."""
-    mentions = aggregate(silver, "route_code", "origin_airport_id", "destination_airport_id", silver_id="min(silver_id)")
+    ids = ("origin_airport_id", "destination_airport_id")
+    mentions = aggregate(silver, "route_code", *ids, silver_id="min(silver_id)")
     airport_keys = key_lookup(airports, "airport_id", "airport_key")
     for end in ("origin", "destination"):
         mentions = mentions.join(airport_keys.toDF(f"{end}_airport_id", f"{end}_airport_key"), f"{end}_airport_id")

@@ -126,7 +126,8 @@ def profile_columns(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
         max_number="max(amount)",
     )
     positions = ({"position": position, "column_name": name} for position, name in enumerate(columns))
-    named = small_frame(rows.sparkSession, positions, "position int, column_name string").join(profile, "position", "left")
+    names = small_frame(rows.sparkSession, positions, "position int, column_name string")
+    named = names.join(profile, "position", "left")
     return named.selectExpr(
         "column_name", "missing_count", "filled_count", "distinct_count", "max_length", "top.value AS top_value",
         "-top.rarity AS top_count", "numeric_count", "min_number", "max_number",

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.etl.cleaning import SILVER_FIELDS
-from skyledger.etl.dimensions import AIRPORT_ATTRIBUTES
+from skyledger.etl.dimensions import AIRPORT_ATTRIBUTES, airport_at
 from skyledger.etl.facts import IS_RESOLVED, stage_facts
 from skyledger.etl.snapshot_layers import CLOCK_FIELDS
 from skyledger.functions.clocks import as_hhmm, from_hhmm
 from skyledger.functions.delays import CAUSES, delay_group, late_mark
 from skyledger.functions.periods import calendar_attributes, date_key, weekday_from_monday
-from skyledger.operators.frames import aggregate, known, project, union_all
+from skyledger.operators.frames import aggregate, known, project, row_count, union_all
 from skyledger.operators.ranking import first_rows, number_in_order
 from skyledger.session import collect_totals, run_together, small_frame
 from skyledger.sources.run_log import RunLog
@@ -60,7 +60,9 @@ class Dimension:
         return flights
 
 
-_ROUTE = ("route_code", "origin_airport_code", "destination_airport_code", "origin_airport_id", "destination_airport_id")
+_ROUTE = (
+    "route_code", "origin_airport_code", "destination_airport_code", "origin_airport_id", "destination_airport_id",
+)
 
 AIRLINES = Dimension(
     "snapshot_dim_airline",
@@ -71,8 +73,11 @@ AIRLINES = Dimension(
 AIRPORTS = Dimension(
     "snapshot_dim_airport",
     "airport_key",
-    ("airport_id", "airport_seq_id", "city_market_id", "airport_code", "city_name", "state", "state_fips", "state_name", "wac"),
-    {f"{end}_airport_key": tuple(f"{end}_{own}" for own in AIRPORT_ATTRIBUTES.values()) for end in ("origin", "destination")},
+    (
+        "airport_id", "airport_seq_id", "city_market_id", "airport_code", "city_name",
+        "state", "state_fips", "state_name", "wac",
+    ),
+    {f"{end}_airport_key": tuple(airport_at(end).values()) for end in ("origin", "destination")},
 )
 ROUTES = Dimension("snapshot_dim_route", "route_key", _ROUTE, {"route_key": _ROUTE})
 
@@ -102,7 +107,8 @@ def build_calendar(silver: DataFrame) -> DataFrame:
     """Every day from the first flight date to the last. day_of_week 1 is Sunday."""
     first, last = (f"coalesce({end}(flight_date), DATE '{day}')" for end, day in zip(("min", "max"), DEFAULT_SPAN))
     days = aggregate(silver, days=f"sequence({first}, {last})").selectExpr("explode(days) AS each_day")
-    return project(days, **calendar_attributes("each_day") | {"day": "day(each_day)", "day_of_week": "dayofweek(each_day)"})
+    from_sunday = calendar_attributes("each_day") | {"day_of_week": "dayofweek(each_day)"}
+    return project(days, **from_sunday).withColumnRenamed("day_of_month", "day")
 
 
 def rebuild_calendar(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
@@ -118,17 +124,24 @@ def flights_of_live_silver(silver: DataFrame) -> DataFrame:
         derived[f"{short}_del15"] = late_mark(delay)
         derived[f"{side}_delay_groups"] = delay_group(delay)
     flights = first_rows(silver, ["source_row_hash"], "silver_id")
-    return project(flights, "*", **derived, wheels_off="NULL", wheels_on="NULL", delay_flag="coalesce(arrival_delay_flag, 0)")
+    return project(
+        flights, "*", **derived, wheels_off="NULL", wheels_on="NULL", delay_flag="coalesce(arrival_delay_flag, 0)"
+    )
 
 
 def flights_of_snapshot_silver(silver: DataFrame) -> DataFrame:
     """The refreshed silver table under the column names of the live one, with the measures as reported."""
+    renamed = {name: field for name, (field, _) in SILVER_FIELDS.items()}
+    renamed |= {name: f"{field}_formatted" for name, field in renamed.items() if field in CLOCK_FIELDS}
+    renamed |= {
+        "flight_date": "flight_date",
+        "origin_state_fips": "string(originstatefips)",
+        "destination_state_fips": "string(deststatefips)",
+    }
     return project(
         silver,
         "source_file", "source_year", "source_row_hash", "departure_hour", "arrival_hour", "route_code", "delay_flag",
-        **{name: f"{field}_formatted" if field in CLOCK_FIELDS else field for name, (field, _) in SILVER_FIELDS.items()}
-        | {"flight_date": "flight_date"}
-        | {f"{end}_state_fips": f"string({raw}statefips)" for end, raw in (("origin", "origin"), ("destination", "dest"))},
+        **renamed,
         dep_delay_minutes="depdelayminutes",
         dep_del15="depdel15",
         departure_delay_groups="departuredelaygroups",
@@ -161,7 +174,8 @@ def rebuild_star(warehouse: Warehouse, silver: DataFrame, flights: DataFrame, ru
         for name, dimension in keyed.items():
             flights = dimension.resolve(flights, staged[name].rows)
         clocks = {name: as_hhmm(column) for name, column in _CLOCKS.items()}
-        fact = project(flights, "*", flight_key="source_row_hash", date_key=date_key("flight_date"), **clocks, **_MEASURES)
+        keys = {"flight_key": "source_row_hash", "date_key": date_key("flight_date")}
+        fact = project(flights, "*", **keys, **clocks, **_MEASURES)
         staged["fact_flight"] = stage_facts(tables["fact_flight"], fact, size)
         for name, rows in staged.items():
             tables[name].overwrite(rows)
@@ -181,7 +195,7 @@ def star_measures(warehouse: Warehouse) -> dict[str, Any]:
     fact = warehouse.read("snapshot_fact_flight")
     counts = collect_totals(
         aggregate(fact, fact_rows="count(1)", unresolved_rows=f"count_if(NOT ({IS_RESOLVED}))"),
-        *(aggregate(warehouse.read(f"snapshot_{table}"), **{f"{table}_rows": "count(1)"}) for table in DIMENSION_TABLES),
+        *(row_count(warehouse.read(f"snapshot_{table}"), f"{table}_rows") for table in DIMENSION_TABLES),
     )
     return {**counts, "integrity_passed": counts["unresolved_rows"] == 0}
 

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import aggregate, project, union_all
+from skyledger.operators.frames import aggregate, project, row_count, union_all
 from skyledger.operators.ranking import top
 from skyledger.session import collect_totals, run_together, small_frame
 from skyledger.sources.run_log import run_history
@@ -33,7 +33,7 @@ FLIGHT_IDENTITY = (
 
 
 def _row_counts(star: Star, tables: tuple[str, ...]) -> list[DataFrame]:
-    return [aggregate(star.table(name), **{f"{name}_rows": "count(1)"}) for name in tables]
+    return [row_count(star.table(name), f"{name}_rows") for name in tables]
 
 
 def validate_star(star: Star, reports: Warehouse) -> dict[str, Any]:
@@ -84,7 +84,8 @@ def inspect_star(star: Star, output: Warehouse, rows: int = 10) -> DataFrame:
     for name, first in zip(STAR_TABLES, previews):
         size = sizes[f"{name}_rows"]
         numbered = first.select(*first.columns[:2]) if size else output.spark.sql("SELECT 0, CAST(NULL AS BIGINT)")
-        listed.append(numbered.toDF("preview_no", "row_key").selectExpr(f"'{name}' AS table_name", "*", f"{size}L AS total_rows"))
+        numbered = numbered.toDF("preview_no", "row_key")
+        listed.append(numbered.selectExpr(f"'{name}' AS table_name", "*", f"{size}L AS total_rows"))
     return union_all(listed)
 
 
@@ -114,7 +115,8 @@ def repeated_flights(fact: DataFrame) -> DataFrame:
 def warehouse_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation of the star as one row."""
     findings = validate_star(Star.at(spark, data_dir), Warehouse.scratch(spark))
-    return small_frame(spark, [findings], ", ".join(f"{name} {'string' if name == 'status' else 'bigint'}" for name in findings))
+    counts = ", ".join(f"{name} bigint" for name in findings if name != "status")
+    return small_frame(spark, [findings], f"{counts}, status string")
 
 
 def warehouse_inspection(spark: SparkSession, data_dir: str) -> DataFrame:

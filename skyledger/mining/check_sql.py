@@ -26,7 +26,8 @@ WITH baskets AS MATERIALIZED (
     FROM {FLAT} WHERE cancelled = 0 AND arrival_delay_flag IS NOT NULL
 ),
 subsets AS (
-    SELECT late, array_to_string(list_filter(items, lambda item, place: (picks >> (place - 1)) & 1 = 1), ',') AS antecedent
+    SELECT late,
+        array_to_string(list_filter(items, lambda item, place: (picks >> (place - 1)) & 1 = 1), ',') AS antecedent
     FROM (SELECT *, unnest(range(1, 1 << len(items))) AS picks FROM baskets)
 )
 SELECT antecedent, count(*) AS flight_count, sum(late)::BIGINT AS delayed_count,

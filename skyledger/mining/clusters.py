@@ -117,9 +117,9 @@ def _fit(points: DataFrame, k: int) -> Grouping:
 def store_clusters(warehouse: Warehouse, name: str, clustering: Clustering) -> DataFrame:
     """Write the members, each cluster's size and feature means, and the curve. Returns the members as stored."""
     members = clustering.members()
-    profiles = aggregate(members, "cluster_id", members="count(1)", **{name: f"avg({name})" for name in BEHAVIOUR})
-    outputs = {f"{name}_clusters": members, f"{name}_cluster_profiles": profiles, f"{name}_cluster_curve": clustering.curve()}
-    writes = [partial(warehouse.table(table).overwrite, rows) for table, rows in outputs.items()]
+    profiles = aggregate(members, "cluster_id", members="count(1)", **{each: f"avg({each})" for each in BEHAVIOUR})
+    outputs = {"clusters": members, "cluster_profiles": profiles, "cluster_curve": clustering.curve()}
+    writes = [partial(warehouse.table(f"{name}_{table}").overwrite, rows) for table, rows in outputs.items()]
     return run_together(warehouse.spark, writes)[0]
 
 

@@ -51,7 +51,8 @@ def delay_rules(flights: DataFrame, min_delayed: int = 5, min_support: Fraction
     if min_support >= Fraction(1, 100_000):
         places = F.broadcast(places)
     is_frequent_place = F.expr(" AND ".join(f"{kind} <=> frequent_{kind}" for kind in _WHO_AND_WHERE))
-    candidates = aggregate(_generalise(cells, _WHO_AND_WHERE).join(places, is_frequent_place, "left_semi"), *_KINDS, **_SUMS)
+    candidates = _generalise(cells, _WHO_AND_WHERE).join(places, is_frequent_place, "left_semi")
+    candidates = aggregate(candidates, *_KINDS, **_SUMS)
     item_sets = aggregate(_generalise(candidates, _WHEN), *_KINDS, **_SUMS).where(is_frequent)
 
     lifted = f"CAST(delayed_count AS DECIMAL(19)) * {everything} > CAST(flight_count AS DECIMAL(19)) * {delayed}"

@@ -45,7 +45,7 @@ def _events(flights: DataFrame) -> DataFrame:
         scheduled="double(departure)",
         gate=f"IF(cancelled = 1, -{_NEVER}, departure + coalesce(departure_delay_minutes, 0))",
     )
-    inbound = project(known(flights, "scheduled_elapsed_minutes"), "*", scheduled="departure + scheduled_elapsed_minutes")
+    inbound = known(project(flights, "*", scheduled="departure + scheduled_elapsed_minutes"), "scheduled")
     first_block, last_block = (f"floor((scheduled + {layover}) / {_BLOCK})" for layover in (MIN_LAYOVER, MAX_LAYOVER))
     at_gate = f"scheduled + coalesce(arrival_delay_minutes, 0) + {TRANSFER_MINUTES}"
     arrivals = project(
@@ -77,7 +77,8 @@ def _self_connections(flights: DataFrame) -> DataFrame:
     """Negative counts for a record whose negative duration would let it connect to itself."""
     gap = "-scheduled_elapsed_minutes"
     slack = f"{gap} + coalesce(departure_delay_minutes, 0) - coalesce(arrival_delay_minutes, 0)"
-    circular = f"origin_airport_id = dest_airport_id AND scheduled_elapsed_minutes BETWEEN -{MAX_LAYOVER} AND -{MIN_LAYOVER}"
+    circular = f"""origin_airport_id = dest_airport_id
+        AND scheduled_elapsed_minutes BETWEEN -{MAX_LAYOVER} AND -{MIN_LAYOVER}"""
     return project(
         flights.where(circular),
         airport_id="origin_airport_id",

@@ -39,6 +39,11 @@ def aggregate_by_each(rows: DataFrame, groupings: Mapping[str, Sequence[str]], /
     return grouped.agg(*_columns({"grouped_by": f"CASE grouping_id() {cases} END", **measures}))
 
 
+def row_count(rows: DataFrame, name: str) -> DataFrame:
+    """The number of rows as a one-row frame, to be run together with other totals."""
+    return aggregate(rows, **{name: "count(1)"})
+
+
 def known(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of `columns` is null."""
     return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns)) if columns else rows
@@ -50,5 +55,6 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.select().rdd.getNumPartitions() <= cores else rows
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows, with columns matched by name. With `fill_missing`, a column that a frame lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=fill_missing), frames)

@@ -7,23 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import aggregate, known
+from skyledger.operators.frames import aggregate, known, project
 from skyledger.operators.ranking import first_rows
 
-# So many row hashes take about 100 MB as a hash table.
-MAX_BROADCAST_KEYS = 500_000
+# The 8-byte fingerprints of so many keys take about 200 MB as a hash table.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def stored_matches(stored: DataFrame, arriving: DataFrame, key: str, arriving_rows: int, **measures: str) -> DataFrame:
-    """One row per stored `key` that also arrives, with aggregates over its stored rows.
+    """One row per stored `key` that also arrives, with aggregates over its stored rows. Rarely, another key slips in.
 
-    The keys of a small arrival are broadcast, so a large table is scanned but never shuffled. Beyond that both
-    sides are reduced to one row per key before they meet, so a hot key costs one row per task.
+    A small arrival is broadcast as fingerprints of its keys, so a large table is scanned but never shuffled.
+    Beyond that both sides are reduced to one row per key before they meet, so a hot key costs one row per task.
     """
-    keys = arriving.select(key)
     if arriving_rows <= MAX_BROADCAST_KEYS:
-        return aggregate(stored.join(F.broadcast(keys), key, "left_semi"), key, **measures)
-    return aggregate(stored, key, **measures).join(keys.distinct(), key)
+        fingerprints = F.broadcast(project(arriving, fingerprint=f"xxhash64({key})"))
+        return aggregate(stored.join(fingerprints, F.expr(f"xxhash64({key}) = fingerprint"), "semi"), key, **measures)
+    return aggregate(stored, key, **measures).join(arriving.select(key).distinct(), key)
 
 
 def first_unseen(arriving: DataFrame, stored: DataFrame, key: str, order: str, arriving_rows: int) -> DataFrame:

@@ -50,11 +50,13 @@ def _iterate_with_joins(edges: DataFrame, damping: float, tolerance: float) -> D
         size = nodes.count()
         scores = project(nodes, "*", score=f"1D / {size}", previous="0D")
         while True:
-            state = aggregate(scores, moved="sum(abs(score - previous))", stranded="sum(IF(outgoing = 0, score, 0))").first()
+            state = aggregate(
+                scores, moved="sum(abs(score - previous))", stranded="sum(IF(outgoing = 0, score, 0))"
+            ).first()
             if state.moved < tolerance:
                 return materialize(scores.select("node", "score"), "scores")
             sent = edges.join(scores.withColumnRenamed("node", "source"), "source")
-            received = aggregate(sent.withColumnRenamed("target", "node"), "node", inflow="sum(score * weight / outgoing)")
+            received = aggregate(sent, "target", inflow="sum(score * weight / outgoing)").toDF("node", "inflow")
             everyone = (1 - damping + damping * state.stranded) / size
             step = project(
                 scores.join(received, "node", "left"),

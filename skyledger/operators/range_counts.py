@@ -29,7 +29,8 @@ def count_pairs_below(events: DataFrame, keys: Sequence[str], order: str, bounds
     kept, so memory doesn't depend on the size of a group.
     """
     ordered = events.repartition(*keys).sortWithinPartitions(*keys, order, "is_probe")
-    numbers = ordered.selectExpr(*(f"bigint({name}) AS {name}" for name in (*keys, "is_probe", "weight", "slot", *bounds)))
+    swept = (*keys, "is_probe", "weight", "slot", *bounds)
+    numbers = ordered.selectExpr(*(f"bigint({name}) AS {name}" for name in swept))
     names = [*keys, *(f"{which}_{bound}" for which in ("all", "earlier") for bound in bounds)]
     sweep = partial(_sweep, keys=tuple(keys), bounds=tuple(bounds), names=names)
     return numbers.mapInArrow(sweep, ", ".join(f"{name} bigint" for name in names))
@@ -92,7 +93,8 @@ def _pairs(points: _Events, probes_by_bound: Sequence[_Events], groups: int, pla
             has_run = np.flatnonzero((probes.value >> level) & 1)
             group, place, value, weight = (column[has_run] for column in probes)
             run = (group * runs + (value >> level) - 1) * places
-            before, whole, leading = prefix[np.searchsorted(address, np.column_stack([run, run + places, run + place]))].T
+            cuts = np.searchsorted(address, np.column_stack([run, run + places, run + place]))
+            before, whole, leading = prefix[cuts].T
             np.add.at(pairs[0, bound], group, weight * (whole - before))
             np.add.at(pairs[1, bound], group, weight * (leading - before))
     return pairs

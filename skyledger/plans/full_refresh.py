@@ -37,7 +37,11 @@ def run_full_refresh(spark: SparkSession, settings: Settings, last_stage: str =
         write_layer_report(warehouse, layers["bronze"], layers.get("silver", {"status": "SKIPPED"}))
         raise
     quality = report_layer_quality(warehouse, bronze, silver)
-    counts = {"bronze_rows": quality["bronze_input_rows"], **{name: quality[name] for name in ("silver_rows", "duplicates_removed")}}
+    counts = {
+        "bronze_rows": quality["bronze_input_rows"],
+        "silver_rows": quality["silver_rows"],
+        "duplicates_removed": quality["duplicates_removed"],
+    }
     if last_stage == "silver":
         return counts
     flights = flights_of_snapshot_silver(silver)
@@ -48,4 +52,5 @@ def warehouse_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a new warehouse from the deliveries, and give each layer's size and the star's integrity in one row."""
     with landing_folder_of(spark, data_dir) as landing_dir:
         counts = run_full_refresh(spark, Settings(landing_dir, work_folder(spark, "warehouse")))
-    return small_frame(spark, [counts], f"bronze_rows bigint, silver_rows bigint, duplicates_removed bigint, {STAR_MEASURES}")
+    ddl = f"bronze_rows bigint, silver_rows bigint, duplicates_removed bigint, {STAR_MEASURES}"
+    return small_frame(spark, [counts], ddl)

@@ -12,7 +12,7 @@ from importlib.resources.abc import Traversable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import aggregate
+from skyledger.operators.frames import row_count
 from skyledger.session import collect_totals, small_frame
 from skyledger.sources.star import Star
 from skyledger.sources.tables import Warehouse
@@ -51,7 +51,7 @@ def run_reports(
     for name, script in report_files(folder):
         try:
             stored = output.table(f"report_{name}").overwrite(run_script(star, script, years))
-            counters.append(aggregate(stored, **{name: "count(1)"}))
+            counters.append(row_count(stored, name))
             outcomes.append(ReportOutcome(name, "SUCCESS"))
         except Exception as error:
             log.error("Report %s failed: %s", name, error)

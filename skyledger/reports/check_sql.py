@@ -83,7 +83,8 @@ FROM {FLAT} WHERE reporting_airline IS NOT NULL GROUP BY reporting_airline
 """
 
 _CAUSE_SUMS = {
-    cause: f"sum(coalesce({cause}_delay_minutes, 0))" for cause in ("carrier", "weather", "nas", "security", "late_aircraft")
+    cause: f"sum(coalesce({cause}_delay_minutes, 0))"
+    for cause in ("carrier", "weather", "nas", "security", "late_aircraft")
 }
 _CARRIER_SHARE = f"100 * {_CAUSE_SUMS['carrier']} / nullif({' + '.join(_CAUSE_SUMS.values())}, 0)"
 

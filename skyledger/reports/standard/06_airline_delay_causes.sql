@@ -20,6 +20,7 @@ SELECT
     round(airspace, 1) AS total_nas_delay_mins,
     round(screening, 1) AS total_security_delay_mins,
     round(late_aircraft, 1) AS total_late_aircraft_delay_mins,
-    round(try_divide(100 * carrier, carrier + weather + airspace + screening + late_aircraft), 2) AS carrier_delay_share_pct
+    round(try_divide(100 * carrier, carrier + weather + airspace + screening + late_aircraft), 2)
+        AS carrier_delay_share_pct
 FROM minutes
 ORDER BY total_delayed_flights DESC, reporting_airline

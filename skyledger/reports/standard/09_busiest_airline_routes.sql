@@ -22,6 +22,8 @@ busiest AS (
     LIMIT 25
 )
 SELECT
-    row_number() OVER (ORDER BY flight_count DESC, year, reporting_airline, origin_airport, destination_airport) AS rank_no,
+    row_number() OVER (
+        ORDER BY flight_count DESC, year, reporting_airline, origin_airport, destination_airport
+    ) AS rank_no,
     *
 FROM busiest

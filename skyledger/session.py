@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache, reduce
+from functools import cache
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skyledger.operators.frames import union_all
+
 Result = TypeVar("Result")
 
 # These settings only make jobs faster. No result depends on them.
@@ -53,7 +55,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], ddl: str
 
 def collect_totals(*frames: DataFrame) -> dict[str, Any]:
     """Run several one-row aggregates as one query and return all their columns by name."""
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames).collect()
+    rows = union_all(frames, fill_missing=True).collect()
     return {name: next((row[name] for row in rows if row[name] is not None), None) for name in rows[0].asDict()}
 
 

@@ -90,11 +90,6 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"Could not rename {draft} to {path}")
 
 
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    system, location = _locate(spark, path)
-    system.setTimes(location, epoch_millis, -1)
-
-
 def write_text(spark: SparkSession, path: str, content: str) -> None:
     """Write a small file, so that readers see all of it or what was there before."""
     folder, slash, _ = path.rpartition("/")

@@ -15,7 +15,7 @@ from skyledger.sources.storage import Entry
 from skyledger.sources.tables import read_table
 
 
-def parts_in_order(spark: SparkSession, folder: str) -> list[Entry]:
+def _parts_in_order(spark: SparkSession, folder: str) -> list[Entry]:
     """The files of one Spark write by task, then by their order within the task."""
 
     def position(part: Entry) -> tuple[int, ...]:
@@ -43,7 +43,7 @@ def write_text_files(lines: DataFrame, folder: str, file_names: Sequence[str]) -
             .text(f"{drafts}/parts", compression="none", lineSep="\n")
         )
         parts = {
-            f"{drafts}/{number}": parts_in_order(spark, f"{drafts}/parts/file_no={number}")
+            f"{drafts}/{number}": _parts_in_order(spark, f"{drafts}/parts/file_no={number}")
             for number in range(len(file_names))
         }
         concatenate(spark, {draft: pieces for draft, pieces in parts.items() if len(pieces) > 1})

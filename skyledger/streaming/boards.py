@@ -51,7 +51,8 @@ def start_delay_board(facts: DataFrame, star: Star, warehouse: Warehouse, every:
         try:
             changed.count()
             labelled = changed.join(star.airport_codes(), "airport_id")
-            batch.overwrite("airport_daily_delays", upsert(warehouse.read("airport_daily_delays"), labelled, _AIRPORT_DAY))
+            stored = warehouse.read("airport_daily_delays")
+            batch.overwrite("airport_daily_delays", upsert(stored, labelled, _AIRPORT_DAY))
         finally:
             changed.unpersist()
 

@@ -19,7 +19,8 @@ FROM judged
 """
 
 STREAM_FACT_LOAD_SQL = f"""
-SELECT *, if(airline_key + origin_airport_key + destination_airport_key + route_key IS NULL, 'held', 'loaded') AS outcome
+SELECT *,
+    if(airline_key + origin_airport_key + destination_airport_key + route_key IS NULL, 'held', 'loaded') AS outcome
 FROM (
     SELECT source_row_hash, silver_id,
         coalesce(

@@ -26,14 +26,17 @@ SPELLINGS = {
     **dict.fromkeys(["crsdeptime", "deptime", "crsarrtime", "arrtime", "wheelsoff"], CLOCKS),
     **dict.fromkeys(["origin", "dest", "reporting_airline", "tail_number", "origincityname", "div1airport"], CODES),
     **dict.fromkeys(["originairportid", "destairportid", "dot_id_reporting_airline", "originstatefips"], IDS),
-    **dict.fromkeys(["year", "quarter", "month", "dayofmonth", "dayofweek", "cancelled", "diverted", "flights"], NUMBERS),
+    **dict.fromkeys(["year", "quarter", "month", "dayofmonth", "dayofweek"], NUMBERS),
+    **dict.fromkeys(["cancelled", "diverted", "flights"], NUMBERS),
     **dict.fromkeys(["arrdel15", "arrdelayminutes", "distance", "carrierdelay"], NUMBERS),
     **dict.fromkeys(["depdelay", "arrdelay"], [spelling for spelling in NUMBERS if len(spelling) < 10]),
 }
 AIRLINES = {1: "ZZ", 2: "07", 5: "zz", 6: "Éa", 9: "NO"}
 AIRPORTS = {1: "AAA", 2: "BBB", 4: "BBB", 7: "CCC", 8: "DDD"}
+CITIES = {1: "Alder", 2: "Birch", 7: "Cedar"}
 ROUTES = {1: "AAA-BBB", 2: "BBB-AAA", 3: "AAA-CCC", 10: "CCC-BBB", 11: "DDD-AAA"}
 FIRST_DAY = date(2024, 10, 28)
+LOADED_AT = datetime(2025, 1, 1)
 
 
 def awkward_tables(seed):
@@ -45,9 +48,12 @@ def awkward_tables(seed):
         "silver_flights": [_silver(chance, silver_id) for silver_id in chance.sample(range(-50, 5000), 250)],
         "fact_flight": _facts(chance),
         "dim_date": date_rows(FIRST_DAY, 100),
-        "dim_airline": [{"airline_key": key, "reporting_airline": code, "dot_id_reporting_airline": key} for key, code in AIRLINES.items()],
+        "dim_airline": [
+            {"airline_key": key, "reporting_airline": code, "dot_id_reporting_airline": key}
+            for key, code in AIRLINES.items()
+        ],
         "dim_airport": [
-            {"airport_key": key, "airport_id": 100 + key, "airport_code": code, "city_name": f"City {key}" if key % 4 else None}
+            {"airport_key": key, "airport_id": 100 + key, "airport_code": code, "city_name": CITIES.get(key)}
             for key, code in AIRPORTS.items()
         ],
         "dim_route": [
@@ -69,8 +75,10 @@ def _file_lines(chance, fields, count):
     for _ in range(count):
         flight = _dirty_flight(chance)
         line = csv_line(flight.get(field.strip().lower()) for field in fields)
-        broken = ["", " ", line[: chance.randrange(len(line))], line + "extra,", lines[0], lines[-1], line.replace('",', '"x,', 7)]
-        lines.append(chance.choice(broken + [None, line.replace('"', ""), line[:-1], line[:-4]]) if chance.random() < 0.3 else line)
+        cut, overlong = line[: chance.randrange(len(line))], line + "extra,"
+        misquoted, unquoted = line.replace('",', '"x,', 7), line.replace('"', "")
+        broken = ["", " ", cut, overlong, lines[0], lines[-1], misquoted, None, unquoted, line[:-1], line[:-4]]
+        lines.append(chance.choice(broken) if chance.random() < 0.3 else line)
     return lines
 
 
@@ -105,7 +113,7 @@ def _manifest():
         ("gone.csv", "SUCCESS", 7),
     ]
     return [
-        {"file_id": 2 * place, "filename": name, "status": status, "row_count": rows, "ingested_at": datetime(2025, 1, 1)}
+        {"file_id": 2 * place, "filename": name, "status": status, "row_count": rows, "ingested_at": LOADED_AT}
         for place, (name, status, rows) in enumerate(entries)
     ]
 
@@ -131,7 +139,8 @@ def _clock(chance):
 
 
 def _delay(chance):
-    return _sometimes(chance, chance.choice([-45, -30, -16, -1, 0, 0, 5, 14.5, 15, 20, 180, 2000, chance.randrange(-80, 400) / 4]))
+    at_thresholds = [-45, -30, -16, -1, 0, 0, 5, 14.5, 15, 20, 180, 2000]
+    return _sometimes(chance, chance.choice([*at_thresholds, chance.randrange(-80, 400) / 4]))
 
 
 def _silver(chance, silver_id):

@@ -56,7 +56,8 @@ def _same(left, right):
 def assert_same_rows(actual, expected):
     """The same columns, types and rows in any order. Either side is a Spark frame or an Arrow table."""
     actual, expected = (side if isinstance(side, pa.Table) else side.toArrow() for side in (actual, expected))
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         differences = {name: (found[name], wanted[name]) for name in found if not _same(found[name], wanted[name])}
@@ -119,13 +120,15 @@ def csv_line(values):
 
 def delivery(flights, fields=SOURCE_FIELDS):
     """The text of a CSV file. A flight given as text is taken as a finished line."""
-    lines = (each if isinstance(each, str) else csv_line(each.get(field.lower()) for field in fields) for each in flights)
+    names = [field.lower() for field in fields]
+    lines = (flight if isinstance(flight, str) else csv_line(map(flight.get, names)) for flight in flights)
     return "".join(f"{line}\n" for line in (csv_line(fields), *lines))
 
 
 def bronze_row(bronze_id, line=None, **changes):
-    lineage = {"bronze_id": bronze_id, "source_file": "flights_2024_01.csv", "source_row_hash": digest(line or bronze_id)}
-    return {**lineage, "ingestion_timestamp": datetime(2024, 2, 1), **raw_flight(**changes)}
+    """Rows of the same `line` share their hash. By default each row is a line of its own."""
+    lineage = {"source_file": "flights_2024_01.csv", "source_row_hash": digest(line or bronze_id)}
+    return {"bronze_id": bronze_id, **lineage, "ingestion_timestamp": datetime(2024, 2, 1), **raw_flight(**changes)}
 
 
 def silver_row(silver_id, line=None, **changes):
@@ -140,7 +143,8 @@ def silver_row(silver_id, line=None, **changes):
 
 def fact_row(flight_key, **changes):
     keys = {"date_key": 0, "airline_key": 1, "origin_airport_key": 1, "destination_airport_key": 2, "route_key": 1}
-    return {"flight_key": flight_key, **keys, "cancelled": 0, "diverted": 0, "source_row_hash": digest(flight_key), **changes}
+    outcome = {"cancelled": 0, "diverted": 0}
+    return {"flight_key": flight_key, **keys, **outcome, "source_row_hash": digest(flight_key), **changes}
 
 
 def date_rows(first, days):

@@ -42,8 +42,10 @@ def test_the_scorecard_ranks_by_any_measure_in_either_direction(spark, awkward_d
 
 
 def test_the_pivot_takes_any_two_dimensions(spark, awkward_dir):
-    assert airline_month_pivot(spark, awkward_dir, "route_code", "day_name").columns[:3] == ["route_code", "monday", "tuesday"]
-    assert airline_month_pivot(spark, awkward_dir, "departure_hour", "year").columns == ["departure_hour", "2024", "2025"]
+    by_weekday = airline_month_pivot(spark, awkward_dir, "route_code", "day_name")
+    assert by_weekday.columns[:3] == ["route_code", "monday", "tuesday"]
+    by_year = airline_month_pivot(spark, awkward_dir, "departure_hour", "year")
+    assert by_year.columns == ["departure_hour", "2024", "2025"]
 
 
 def test_drill_through_by_airline_and_route(spark, awkward_dir):
@@ -73,7 +75,7 @@ def test_the_scatter_sample_is_uniform_and_ignores_row_order(spark, sample_dir):
     assert len(set(column(sample, "flight_key"))) == 1000
     for name in ("arrival_delay_minutes", "flight_key"):
         drawn, everything = column(sample, name), column(population, name)
-        gaps = (bisect_right(drawn, value) / 1000 - bisect_right(everything, value) / len(everything) for value in everything)
+        gaps = (bisect_right(drawn, at) / 1000 - bisect_right(everything, at) / len(everything) for at in everything)
         assert max(map(abs, gaps)) < 0.07
 
 

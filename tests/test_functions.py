@@ -1,7 +1,6 @@
 """The scalar rules, on made-up and deliberately corrupted spellings."""
 
 import csv
-import hashlib
 from datetime import date
 
 import pytest
@@ -13,13 +12,13 @@ from skyledger.functions.csv_line import csv_fields
 from skyledger.functions.hashing import content_hash, content_key, lineage_hash
 from skyledger.schemas import RAW_COLUMNS, REQUIRED_FIELDS, SOURCE_FIELDS, missing_required_fields
 from skyledger.session import small_frame
-from tests.support import bronze_row, frame, raw_flight, session_settings
+from tests.support import bronze_row, digest, frame, raw_flight, session_settings
 
 READINGS = {
-    spelling.text: {" a b\t\r\n": "a b", "": None, " NULL ": None, "nOnE": None, "n/a": "n/a", " ": " "},
+    spelling.text: {" a b\t\r\n": "a b", "": None, " NULL ": None, "nOnE": None, "n/a": "n/a", "\u00a0": "\u00a0"},
     spelling.number: {
         "-5.00": -5.0, " +7 ": 7.0, "2.": 2.0, ".5": 0.5, "1e3": 1000.0, "1e308": 1e308, "1e999": None,
-        "NaN": None, "inf": None, "1d": None, "0x1p3": None, "1,204.00": None, ".": None, "١": None, "1 ": None,
+        "NaN": None, "inf": None, "1d": None, "0x1p3": None, "1,204.00": None, ".": None, "١": None, "1\u2028": None,
     },
     spelling.integer: {
         "12": 12, "1.9": 1, "-1.9": -1, "1.5e2": 150, "1e3": None, "2147483647.9": 2147483647, "2147483648": None,
@@ -27,7 +26,8 @@ READINGS = {
     spelling.identifier: {"9007199254740993.00": 9007199254740993, "\t7 ": 7, "-.5": 0, "1e3": None, "9" * 19: None},
     spelling.date: {
         **dict.fromkeys(["2024-01-08", "2024/1/8", "1/8/2024", " 2024-1-08\t", "\t01/08/2024 "], date(2024, 1, 8)),
-        **dict.fromkeys(["invalid", "2024-02-30", "2024-13-01", "99-01-01", "2041-01-01", "2024-01/08", "2024-01-08 10:00"]),
+        **dict.fromkeys(["invalid", "2024-02-30", "2024-13-01", "99-01-01", "2041-01-01"]),
+        **dict.fromkeys(["2024-01/08", "2024-01-08 10:00"]),
     },
     spelling.exact_date: {"2062-01-08": date(2062, 1, 8), "2024-1-8": None, " 2024-01-08": None, "2023-02-29": None},
     clocks.clock: {
@@ -56,7 +56,7 @@ def test_spellings_read_the_same_with_and_without_ansi_mode(spark, rule, ansi):
 
 
 @settings(max_examples=15, deadline=None, database=None)
-@given(lines=st.lists(st.text('",,"a é ', max_size=14), min_size=60, max_size=80))
+@given(lines=st.lists(st.text('",,"a é\u2028', max_size=14), min_size=60, max_size=80))
 def test_csv_fields_agree_with_pythons_csv_reader(spark, lines):
     assert evaluate(spark, csv_fields, lines) == [next(csv.reader([line])) for line in lines]
 
@@ -95,11 +95,11 @@ def test_halves_round_away_from_zero(spark):
 def test_content_hash_follows_its_published_recipe(spark):
     joined = "||".join(raw_flight().get(field.lower(), "") for field in sorted(SOURCE_FIELDS))
     rows = frame(spark, "bronze_flights", [bronze_row(1), bronze_row(2, div1airport="")])
-    assert {row[0] for row in rows.selectExpr(content_hash()).collect()} == {hashlib.sha256(joined.encode()).hexdigest()}
+    assert {row[0] for row in rows.selectExpr(content_hash()).collect()} == {digest(joined)}
 
 
 def test_content_key_is_not_fooled_by_text_that_moves_between_fields(spark):
-    pairs = [("a||", "b"), ("a", "||b"), ("aÿ", "b"), ("a", "ÿb"), ("a�", "b"), ("a", "�b"), ("ab", ""), ("", "ab")]
+    pairs = [("a||", "b"), ("a", "||b"), ("aÿ", "b"), ("a", "ÿb"), ("a\ufffd", "b"), ("a", "\ufffdb"), ("ab", ""), ("", "ab")]
     rows = frame(spark, "bronze_flights", [bronze_row(1, year=left, quarter=right) for left, right in pairs])
     assert rows.selectExpr(content_key(RAW_COLUMNS)).distinct().count() == len(pairs)
 

@@ -87,7 +87,8 @@ def test_facts_load_once_and_keys_outlive_stops_and_rebuilds(spark, warehouse):
         load_facts(warehouse)
     assert load_facts(warehouse).inserted_rows == 2
     there, home = warehouse.read("dim_route").orderBy("route_code").collect()
-    assert (there.origin_airport_key, there.destination_airport_key) == (home.destination_airport_key, home.origin_airport_key)
+    assert there.origin_airport_key == home.destination_airport_key
+    assert there.destination_airport_key == home.origin_airport_key
 
     assert load_facts(warehouse).inserted_rows == 0
     silver.append(frame(spark, "silver_flights", [silver_row(4, line=2), silver_row(5)]))

@@ -41,7 +41,8 @@ def test_metrics_equal_brute_force_and_beat_chance(split, models):
         assert reported.recall_score == pytest.approx(scored.prediction[scored.label == 1].mean())
         assert scored.probability.between(0, 1).all() and abs(scored.probability.mean() - scored.label.mean()) < 0.05
         assert ((scored.probability >= model.threshold) == (scored.prediction == 1)).all()
-    assert [name for name, row in metrics.items() if row.is_best] == [max(metrics, key=lambda name: metrics[name].roc_auc)]
+    best = max(metrics.values(), key=lambda row: row.roc_auc)
+    assert [row for row in metrics.values() if row.is_best] == [best]
 
 
 def test_more_history_gives_better_models(spark, large_dir):
@@ -69,7 +70,8 @@ def test_scoring_needs_nothing_that_is_unknown_before_departure(split, models):
 def test_a_saved_model_scores_the_same_and_is_readable(spark, split, models, tmp_path, kind):
     folder = str(tmp_path / "model")
     models[kind].save(folder)
-    assert_same_rows(DelayModel.load(spark, folder).score(split[1], "flight_key"), models[kind].score(split[1], "flight_key"))
+    reloaded = DelayModel.load(spark, folder)
+    assert_same_rows(reloaded.score(split[1], "flight_key"), models[kind].score(split[1], "flight_key"))
     card = json.loads(Path(folder, "model.json").read_text())
     assert list(card["coefficients" if kind == LOGISTIC else "feature_importances"]) == list(FEATURES)
     if kind == TREE:
@@ -114,7 +116,8 @@ def squared_distances(left, right):
 
 def converged_inertia(points, labels):
     assert sorted(set(labels)) == list(range(labels.max() + 1))
-    to_means = squared_distances(points, np.array([points[labels == label].mean(axis=0) for label in sorted(set(labels))]))
+    means = np.array([points[labels == label].mean(axis=0) for label in sorted(set(labels))])
+    to_means = squared_distances(points, means)
     assert (to_means.argmin(axis=1) == labels).all()
     return to_means.min(axis=1).sum()
 
@@ -145,7 +148,8 @@ def test_airport_clusters_are_tight_and_have_the_right_features(spark, sample_di
     airports = clusters.airport_clusters(spark, sample_dir)
     assert_same_rows(airports.drop("cluster_id"), ask_duckdb(sample_dir, """
         SELECT airport_id, airport_code, count(*) AS total_flights, avg(cancelled) AS cancel_rate,
-            avg(arrival_delay_flag) AS delay_rate, avg(arrival_delay_minutes) FILTER (cancelled = 0) AS avg_arrival_delay,
+            avg(arrival_delay_flag) AS delay_rate,
+            avg(arrival_delay_minutes) FILTER (cancelled = 0) AS avg_arrival_delay,
             avg(departure_delay_minutes) FILTER (cancelled = 0) AS avg_departure_delay
         FROM fact_flight JOIN dim_airport ON airport_key = origin_airport_key GROUP BY ALL HAVING count(*) >= 20"""))
     members = airports.toPandas()
@@ -155,6 +159,7 @@ def test_airport_clusters_are_tight_and_have_the_right_features(spark, sample_di
 
 def test_too_few_members_form_one_cluster(spark, tmp_path, empty_dir):
     data_dir = write_tables(tmp_path, fact_flight=[fact_row(key) for key in range(20)], **small_dimensions())
-    assert list(map(tuple, clusters.route_clusters(spark, data_dir).collect())) == [("AAA-BBB", 20, 0.0, 0.0, 0.0, 0.0, 0)]
+    [route] = clusters.route_clusters(spark, data_dir).collect()
+    assert tuple(route) == ("AAA-BBB", 20, 0.0, 0.0, 0.0, 0.0, 0)
     assert clusters.cluster_count_selection(spark, data_dir).count() == 0
     assert clusters.airport_clusters(spark, empty_dir).count() == 0

@@ -41,8 +41,8 @@ def test_influence_is_the_fixed_point_of_blame_flowing_upstream(spark, request,
     expected = solved_pagerank([(flow["dest_id"], flow["origin_id"], flow["minutes"]) for flow in flows], 0.85)
     assert {airport.airport_id: airport.influence for airport in airports} == pytest.approx(expected, abs=1e-10)
     for airport in airports:
-        assert airport.exported_minutes == sum(flow["minutes"] for flow in flows if flow["origin_id"] == airport.airport_id)
-        assert airport.imported_minutes == sum(flow["minutes"] for flow in flows if flow["dest_id"] == airport.airport_id)
+        assert airport.exported_minutes == sum(f["minutes"] for f in flows if f["origin_id"] == airport.airport_id)
+        assert airport.imported_minutes == sum(f["minutes"] for f in flows if f["dest_id"] == airport.airport_id)
 
 
 def test_no_delays_give_no_influence(spark, empty_dir):

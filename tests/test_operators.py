@@ -47,8 +47,10 @@ def test_first_unseen_reduces_both_sides_before_any_shuffle(spark, arriving_rows
 
 def test_running_totals_carry_across_blocks(spark):
     chance = random.Random(2)
-    rows = [{"k": int(at % 9 == 0), "at": at / 3, "v": chance.randrange(-5, 9)} for at in chance.sample(range(-300, 300), 400)]
-    totals = running_total(small_frame(spark, rows, "k int, at double, v int"), ["k"], "at", "v", block_width=7).collect()
+    places = chance.sample(range(-300, 300), 400)
+    rows = [{"k": int(at % 9 == 0), "at": at / 3, "v": chance.randrange(-5, 9)} for at in places]
+    changes = small_frame(spark, rows, "k int, at double, v int")
+    totals = running_total(changes, ["k"], "at", "v", block_width=7).collect()
     for key in (0, 1):
         group = sorted((row for row in totals if row.k == key), key=lambda row: row.at)
         assert [row.running_total for row in group] == list(accumulate(row.v for row in group))
@@ -58,8 +60,9 @@ def test_running_totals_carry_across_blocks(spark):
 def test_quantiles_equal_numpys(spark):
     chance = random.Random(3)
     groups = {size: [chance.randrange(-200, 900) / 4 for _ in range(size)] for size in (1, 2, 5, 16, 1500)}
-    rows = small_frame(spark, ({"k": k, "value": value} for k, values in groups.items() for value in values), "k int, value double")
-    found = interpolated_quantiles(aggregate(rows, "k", "value", frequency="count(1)"), ["k"], {"low": 0.25, "high": 0.9})
+    rows = ({"k": k, "value": value} for k, values in groups.items() for value in values)
+    histogram = aggregate(small_frame(spark, rows, "k int, value double"), "k", "value", frequency="count(1)")
+    found = interpolated_quantiles(histogram, ["k"], {"low": 0.25, "high": 0.9})
     for row in found.collect():
         assert [row.n, row.low, row.high] == pytest.approx([row.k, *np.quantile(groups[row.k], [0.25, 0.9])])
 

@@ -47,7 +47,8 @@ def test_load_keeps_stored_keys_and_gives_new_rows_higher_ones(spark, data_dir,
     highest = max(ask_duckdb(data_dir, f"SELECT {key} FROM {table}")[key].to_pylist(), default=0)
     rows = result.to_pylist()
     assert len({row[key] for row in rows}) == len(rows)
-    assert all(row[key] > highest if row.get("previous_key") is None else row[key] == row["previous_key"] for row in rows)
+    for row in rows:
+        assert row[key] > highest if row.get("previous_key") is None else row[key] == row["previous_key"]
 
 
 def test_distinct_counts_are_exact_while_they_fit_the_sketch(spark, data_dir):

@@ -13,7 +13,8 @@ def test_validation_upserts_the_catalog_and_leaves_the_files(warehouse, landing)
     (landing / "whole.csv").write_text(delivery([raw_flight()] * 3, REQUIRED_FIELDS))
     (landing / "thin.csv").write_text("Year,Quarter,Month\n2024,1,1")
     before = {file.name: file.read_bytes() for file in landing.iterdir()}
-    found = {row.file_name: (row.validation_status, row.row_count) for row in validate_files(warehouse, str(landing)).collect()}
+    profiles = validate_files(warehouse, str(landing)).collect()
+    found = {row.file_name: (row.validation_status, row.row_count) for row in profiles}
     assert found == {"empty.csv": ("FAILED", None), "whole.csv": ("PASSED", 3), "thin.csv": ("WARNING", 1)}
     assert {file.name: file.read_bytes() for file in landing.iterdir()} == before
     catalog = warehouse.read_report("file_catalog")
@@ -25,7 +26,8 @@ def test_validation_upserts_the_catalog_and_leaves_the_files(warehouse, landing)
     validate_files(warehouse, str(later))
     catalog = warehouse.read_report("file_catalog")
     assert catalog["overall_status"] == "SUCCESS"
-    assert {name: entry["row_count"] for name, entry in catalog["entries"].items()} == {"empty.csv": 0, "whole.csv": 3, "thin.csv": 1}
+    row_counts = {name: entry["row_count"] for name, entry in catalog["entries"].items()}
+    assert row_counts == {"empty.csv": 0, "whole.csv": 3, "thin.csv": 1}
 
 
 def test_a_yearly_file_is_kept_unless_overwritten_and_a_missing_year_is_reported(warehouse, landing, tmp_path):

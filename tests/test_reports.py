@@ -14,7 +14,11 @@ def star(spark, awkward_dir):
 
 
 def test_a_failing_report_is_recorded_and_the_rest_still_run(star, warehouse, landing):
-    scripts = {"3_last.sql": "SELECT * FROM dim_route", "1_first.sql": "SELECT 1 AS one", "2_broken.sql": "SELECT nonsense"}
+    scripts = {
+        "3_last.sql": "SELECT * FROM dim_route",
+        "1_first.sql": "SELECT 1 AS one",
+        "2_broken.sql": "SELECT nonsense",
+    }
     for name, text in {**scripts, "notes.txt": "not a report"}.items():
         (landing / name).write_text(text)
     outcomes = run_reports(star, warehouse, landing)

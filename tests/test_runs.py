@@ -8,7 +8,16 @@ from skyledger.cli import main
 from skyledger.etl.snapshot_layers import refresh_snapshot_silver
 from skyledger.sources.run_log import RunLog
 from skyledger.sources.star import STAR_TABLES
-from tests.support import assert_same_rows, bronze_row, column, delivery, fact_row, frame, raw_flight, stop_before_commit
+from tests.support import (
+    assert_same_rows,
+    bronze_row,
+    column,
+    delivery,
+    fact_row,
+    frame,
+    raw_flight,
+    stop_before_commit,
+)
 
 # Punctual, late with causes, cancelled, diverted, a copy of the first, and one without date and origin.
 FLIGHTS = [
@@ -28,7 +37,8 @@ def folders(landing, warehouse):
 
 
 def logged(warehouse):
-    return [(row.stage, row.status, row.inserted_rows) for row in warehouse.read("run_log").orderBy("started_at").collect()]
+    stages = warehouse.read("run_log").orderBy("started_at").collect()
+    return [(row.stage, row.status, row.inserted_rows) for row in stages]
 
 
 def test_a_load_that_failed_is_finished_by_the_next_and_a_third_adds_nothing(folders, warehouse, capsys):
@@ -57,7 +67,12 @@ def test_a_load_that_failed_is_finished_by_the_next_and_a_third_adds_nothing(fol
 
 def test_a_config_file_with_a_row_limit_and_a_single_stage(folders, landing, warehouse, tmp_path):
     config = tmp_path / "run.toml"
-    config.write_text(f'landing_dir = "{landing}"\ntarget_dir = "{warehouse.root}"\nmax_rows_per_file = 4\nyears = [2023]')
+    config.write_text(f"""
+        landing_dir = "{landing}"
+        target_dir = "{warehouse.root}"
+        max_rows_per_file = 4
+        years = [2023]
+    """)
     assert main(["load", "--config", str(config), "--stage", "bronze", "--limit", "2"]) == 0
     assert logged(warehouse) == [("bronze", "SUCCESS", 2)]
     assert warehouse.read_report("bronze_load")["missing_years"] == [2023]

@@ -27,20 +27,23 @@ def test_no_analysis_compares_all_pairs_or_calls_python_per_row(spark, awkward_d
 
 
 @pytest.mark.parametrize(
-    "name", ["airport_delay_performance", "airline_time_drilldown", "time_rollup", "filtered_breakdowns", "risk_calculator"]
+    "name",
+    ["airport_delay_performance", "airline_time_drilldown", "time_rollup", "filtered_breakdowns", "risk_calculator"],
 )
 def test_several_groupings_share_one_scan_of_the_fact(spark, awkward_dir, name):
     assert plan_of(QUERIES[name](spark, awkward_dir)).count("fact_flight.parquet") == 1
 
 
 def test_unused_tallies_cost_no_columns_and_filters_reach_the_scan(spark, awkward_dir):
-    scan = next(line for line in plan_of(QUERIES["worst_origin_airports"](spark, awkward_dir)).splitlines() if "fact_flight" in line)
+    plan = plan_of(QUERIES["worst_origin_airports"](spark, awkward_dir))
+    scan = next(line for line in plan.splitlines() if "fact_flight" in line)
     assert "ReadSchema: struct<origin_airport_key:bigint,departure_delay_minutes:double,dep_del15:double>" in scan
     assert "EqualTo(arr_del15,1.0)" in plan_of(QUERIES["delay_cause_totals"](spark, awkward_dir))
 
 
 @pytest.mark.parametrize(
-    "name", ["flights_flat", "filtered_kpis", "delay_outliers", "silver_quarantine", "star_full_rebuild", "flight_features"]
+    "name",
+    ["flights_flat", "filtered_kpis", "delay_outliers", "silver_quarantine", "star_full_rebuild", "flight_features"],
 )
 def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, name):
     with session_settings(spark, NO_BROADCASTS):
@@ -54,7 +57,8 @@ def test_a_large_load_is_partitioned_so_that_a_date_filter_prunes_it(spark, ware
     silver.append(frame(spark, "silver_flights", [silver_row(1)]))
     facts.load_facts(warehouse)
     monkeypatch.setattr(facts, "MIN_ROWS_TO_PARTITION", 2)
-    silver.append(frame(spark, "silver_flights", [silver_row(month, flight_date=date(2024, month, 1)) for month in (2, 3, 4)]))
+    spring = [silver_row(month, flight_date=date(2024, month, 1)) for month in (2, 3, 4)]
+    silver.append(frame(spark, "silver_flights", spring))
     facts.load_facts(warehouse)
     flights = Star(warehouse.read).flights("date")
     assert column(flights, "month") == [1, 2, 3, 4]

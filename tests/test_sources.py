@@ -88,7 +88,7 @@ def test_byte_order_mark_crlf_and_bad_bytes_are_tolerated(spark, landing):
     (landing / "a.csv").write_bytes(b"\xef\xbb\xbfYear,Dest\r\n2024,B\xffB\r\n")
     numbered = read_lines(spark, list_files(spark, str(landing)))
     assert numbered.files["a.csv"].header_fields == ["Year", "Dest"]
-    assert column(numbered.rows, "line_text") == ["2024,B�B", "Year,Dest"]
+    assert column(numbered.rows, "line_text") == ["2024,B\ufffdB", "Year,Dest"]
 
 
 def test_a_file_written_by_many_tasks_has_its_lines_in_order(spark, landing):
@@ -109,7 +109,9 @@ def test_parts_can_be_joined_front_to_back(spark, landing, tmp_path):
     assert (tmp_path / "whole").read_text() == "part 0\npart 1\npart 2\n"
 
 
-@pytest.mark.parametrize(("name", "year"), [("flights_2024_01.csv", 2024), ("a_12345_1999.2000.csv", 1999), ("x2024.csv", None)])
+@pytest.mark.parametrize(
+    ("name", "year"), [("flights_2024_01.csv", 2024), ("a_12345_1999.2000.csv", 1999), ("x2024.csv", None)]
+)
 def test_year_in_a_file_name(name, year):
     assert year_in_name(name) == year
 
@@ -117,7 +119,8 @@ def test_year_in_a_file_name(name, year):
 def test_deliveries_can_be_named_by_year(spark, landing):
     for name in ("all_2023.csv", "all_2024.csv", "all_2024.csv.part", "all_years.csv"):
         (landing / name).write_text("")
-    assert [file.name for file in list_deliveries(spark, str(landing), "all_{year}.csv", [2024, 2025])] == ["all_2024.csv"]
+    [wanted] = list_deliveries(spark, str(landing), "all_{year}.csv", [2024, 2025])
+    assert wanted.name == "all_2024.csv"
     assert len(list_deliveries(spark, str(landing), "all_{year}.csv")) == 2
 
 

@@ -33,7 +33,8 @@ def run_with_a_stop(start, table):
 def test_a_replay_delivers_ordered_batches(spark, warehouse):
     batches = []
     for stream in replay(spark.range(1000).repartition(4), "id", batches=5):
-        start_batches(stream, warehouse, "order", lambda batch: batches.append(column(batch.rows, "id"))).awaitTermination()
+        query = start_batches(stream, warehouse, "order", lambda batch: batches.append(column(batch.rows, "id")))
+        query.awaitTermination()
     assert len(batches) == 5 and sum(batches, []) == list(range(1000))
 
 
