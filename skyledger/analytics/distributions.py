@@ -57,8 +57,8 @@ def outliers(flights: DataFrame, key: str, min_flights: int = 15, spreads: float
         WHEN arrival_delay_minutes > q3 + {spreads}D * (q3 - q1) THEN 'late'
     END"""
     arrivals = flights.where(ELIGIBLE_ARRIVAL).join(quartiles, key)
-    judged = project(arrivals, "flight_key", key, "arrival_delay_minutes", "q1", "q3", direction=direction)
-    return known(judged, "direction")
+    compared = project(arrivals, "flight_key", key, "arrival_delay_minutes", "q1", "q3", direction=direction)
+    return known(compared, "direction")
 
 
 def percentiles(flights: DataFrame, dimensions: Mapping[str, str], points: Sequence[int] = (50, 90, 99)) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.analytics import measures as m
-from skyledger.operators.frames import aggregate, known, project
+from skyledger.operators.frames import known, project
 from skyledger.operators.ranking import top
 from skyledger.sources.star import read_flights
 
@@ -61,9 +61,9 @@ def airlines_on_busiest_routes(flights: DataFrame, routes: int = 20) -> DataFram
     """Tallies per airline on each of the busiest routes, with `route_rank`. Flights of unknown airlines count
     toward a route's rank."""
     pairs = m.tally(known(flights, "route_code"), "route_code", "reporting_airline")
-    volumes = aggregate(pairs, "route_code", volume="sum(n_flights)")
-    busiest = top(volumes, routes, F.desc("volume"), "route_code", rank="route_rank")
-    return known(pairs, "reporting_airline").join(busiest, "route_code")
+    pairs = project(pairs, "*", volume="sum(n_flights) OVER (PARTITION BY route_code)")
+    ranked = project(pairs, "*", route_rank="dense_rank() OVER (ORDER BY volume DESC, route_code)")
+    return known(ranked.where(f"route_rank <= {routes}"), "reporting_airline")
 
 
 def worst_origin_airports(spark: SparkSession, data_dir: str, min_flights: int = 20, count: int = 15) -> DataFrame:

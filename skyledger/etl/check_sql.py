@@ -85,7 +85,7 @@ CONTENT = ", ".join(f"coalesce({column}, '')" for column in RAW_COLUMNS)
 IS_VALID = f"""({date("flightdate")} IS NOT NULL
     AND {text("reporting_airline")} || {text("origin")} || {text("dest")} IS NOT NULL
     AND coalesce({identifier("originairportid")}, 0) != 0 AND coalesce({identifier("destairportid")}, 0) != 0)"""
-JUDGED = f"""judged AS MATERIALIZED (
+TRIAGED = f"""triaged AS MATERIALIZED (
     SELECT *, CASE
         WHEN source_row_hash IN (SELECT source_row_hash FROM silver_flights) THEN 'known'
         WHEN bool_or(is_valid) OVER (
@@ -260,7 +260,7 @@ def _clean_airport(end: str, raw: str) -> str:
 _REPORTED_MONTH = f"coalesce(nullif({integer('b.month')}, 0), month(flight_date))"
 
 SILVER_INCREMENTAL_CLEAN_SQL = f"""
-WITH {JUDGED}
+WITH {TRIAGED}
 SELECT source_row_hash, bronze_id, source_file, source_year, {date("flightdate")} AS flight_date,
     coalesce(nullif({integer("b.year")}, 0), year(flight_date))::INT AS year,
     coalesce(nullif({integer("b.quarter")}, 0), floor(({_REPORTED_MONTH} - 1) / 3) + 1)::INT AS quarter,
@@ -289,7 +289,7 @@ SELECT source_row_hash, bronze_id, source_file, source_year, {date("flightdate")
         WHEN {integer("b.diverted")} = 1 THEN (arrival_delay_minutes >= 15)::INT
         WHEN {number("arrdel15")} = 1 OR arrival_delay_minutes >= 15 THEN 1
         WHEN {number("arrdel15")} = 0 OR arrival_delay_minutes < 15 THEN 0 END AS arrival_delay_flag
-FROM judged b WHERE outcome = 'loaded'
+FROM triaged b WHERE outcome = 'loaded'
 """
 
 
@@ -302,17 +302,17 @@ def _airport_reason(end: str, field: str) -> str:
 
 
 SILVER_QUARANTINE_SQL = f"""
-WITH {JUDGED}
+WITH {TRIAGED}
 SELECT bronze_id, source_file, source_row_hash, CASE
     WHEN outcome = 'duplicate' THEN 'Duplicate source_row_hash in current ingestion'
     WHEN {date("flightdate")} IS NULL THEN printf('Invalid or missing FlightDate: ''%s''', coalesce(flightdate, 'None'))
     {_airport_reason("origin", "Origin")} {_airport_reason("destination", "Dest")}
     ELSE 'Missing Reporting_Airline' END AS rejection_reason
-FROM judged WHERE outcome IN ('duplicate', 'invalid')
+FROM triaged WHERE outcome IN ('duplicate', 'invalid')
 """
 
 SILVER_LOAD_REPORT_SQL = f"""
-WITH {JUDGED}
+WITH {TRIAGED}
 SELECT count(*) AS input_bronze_rows, count(*) FILTER (kept) AS output_silver_rows,
     count(*) FILTER (NOT kept) AS rejected_rows,
     count(*) FILTER (kept AND {integer("cancelled")} = 1) AS cancellation_count,
@@ -320,7 +320,7 @@ SELECT count(*) AS input_bronze_rows, count(*) FILTER (kept) AS output_silver_ro
     count(*) FILTER (kept AND ({integer("cancelled")} = 1 OR {number("arrdelay")} IS NULL
         AND ({integer("diverted")} = 1 OR coalesce({number("arrdel15")}, 2) NOT IN (0, 1)))) AS null_outcome_count,
     count(*) FILTER (kept AND crsdeptime != '' AND {_clock("crsdeptime")} IS NULL) AS invalid_time_count
-FROM (SELECT *, outcome = 'loaded' AS kept FROM judged WHERE outcome != 'known')
+FROM (SELECT *, outcome = 'loaded' AS kept FROM triaged WHERE outcome != 'known')
 """
 
 DIM_DATE_CALENDAR_SQL = """

@@ -160,19 +160,19 @@ def with_outcome(
         WHEN {_IS_INVALID} THEN 'invalid'
         ELSE 'loaded'
     END"""
-    judged = spread(bronze.rows).join(materialize(exceptions, "hashes", scratch_dir), "source_row_hash", "left")
-    return project(judged, "*", outcome=outcome).drop("first_valid_id", "copies", "stored_id")
+    triaged = spread(bronze.rows).join(materialize(exceptions, "hashes", scratch_dir), "source_row_hash", "left")
+    return project(triaged, "*", outcome=outcome).drop("first_valid_id", "copies", "stored_id")
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(triaged: DataFrame) -> DataFrame:
     """The rows of `with_outcome` that belong in silver, cleaned."""
-    return clean(judged.where("outcome = 'loaded'"))
+    return clean(triaged.where("outcome = 'loaded'"))
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(triaged: DataFrame) -> DataFrame:
     """The rows of `with_outcome` that belong in quarantine, with the first reason and their whole content."""
     return project(
-        judged.where("outcome IN ('duplicate', 'invalid')"),
+        triaged.where("outcome IN ('duplicate', 'invalid')"),
         "bronze_id",
         "source_file",
         "source_row_hash",

@@ -27,23 +27,22 @@ _COUNTS = (
 
 @dataclass(frozen=True)
 class SilverLoad:
-    """The rows that one load stored, and its counts."""
+    """The rows that one load added to silver, and its counts."""
 
     loaded: DataFrame
-    quarantined: DataFrame
     counts: dict[str, int]
 
 
-def load_counts(judged: DataFrame) -> dict[str, int]:
+def load_counts(triaged: DataFrame) -> dict[str, int]:
     """What a load reads, accepts and rejects, and what is notable about the accepted rows."""
     return collect_totals(
         aggregate(
-            judged,
+            triaged,
             input_bronze_rows="count_if(outcome != 'known')",
             rejected_rows="count_if(outcome IN ('duplicate', 'invalid'))",
         ),
         aggregate(
-            accepted(judged),
+            accepted(triaged),
             output_silver_rows="count(1)",
             cancellation_count="count_if(cancelled = 1)",
             diversion_count="count_if(diverted = 1)",
@@ -56,37 +55,56 @@ def load_counts(judged: DataFrame) -> dict[str, int]:
 def load_silver(warehouse: Warehouse, force: bool = False) -> SilverLoad:
     """Clean the bronze rows that silver lacks, and quarantine the invalid and the repeated ones.
 
-    `force` first empties silver and quarantine, so that all of bronze is judged again. Quarantine is written
-    before silver: after a stop in between, the same rows are judged the same way and quarantine skips them.
+    `force` first empties silver and quarantine, so that all of bronze is triaged again. Quarantine is written
+    before silver: after a stop in between, the same rows are triaged the same way and quarantine skips them.
     """
     started = time.monotonic()
     silver, quarantine = warehouse.table("silver_flights"), warehouse.table("silver_quarantine")
     if force:
         start_over(silver, "silver_id")
         quarantine.clear({READ_THROUGH: None})
-    pending = Increment.of(unread(warehouse.read("bronze_flights"), "bronze_id", silver), "bronze_id")
+    pending = _pending(warehouse)
     if pending.count:
         load = _load(pending, silver, quarantine)
     else:
-        load = SilverLoad(silver.read().limit(0), quarantine.read().limit(0), dict.fromkeys(_COUNTS, 0))
+        load = SilverLoad(silver.read().limit(0), dict.fromkeys(_COUNTS, 0))
     _write_report(warehouse, load.counts, started)
     return load
 
 
+def _pending(warehouse: Warehouse) -> Increment:
+    rows = unread(warehouse.read("bronze_flights"), "bronze_id", warehouse.table("silver_flights"))
+    return Increment.of(rows, "bronze_id")
+
+
 def _load(pending: Increment, silver: Table, quarantine: Table) -> SilverLoad:
     with temporary_folder(silver.spark, "silver-load") as scratch_dir:
-        ids_above, judged = run_together(silver.spark, [
+        ids_above, triaged = run_together(silver.spark, [
             lambda: last_id(silver, "silver_id"),
             lambda: with_outcome(pending, silver.read(), scratch_dir),
         ])
         good, bad, counts = run_together(silver.spark, [
-            lambda: silver.stage(project(accepted(judged), "*", silver_id=pending.new_id(ids_above))),
-            lambda: quarantine.stage(rejected(unread(judged, "bronze_id", quarantine))),
-            lambda: load_counts(judged),
+            lambda: silver.stage(project(accepted(triaged), "*", silver_id=pending.new_id(ids_above))),
+            lambda: quarantine.stage(rejected(unread(triaged, "bronze_id", quarantine))),
+            lambda: load_counts(triaged),
         ])
     quarantine.append(bad, {READ_THROUGH: pending.last_id})
     silver.append(good, {READ_THROUGH: pending.last_id, LAST_ID: pending.last_new_id(ids_above)})
-    return SilverLoad(good.rows, bad.rows, counts)
+    return SilverLoad(good.rows, counts)
+
+
+def quarantine_rejects(warehouse: Warehouse) -> DataFrame:
+    """Quarantine what the next load would, without loading, so that a delivery can be looked into first.
+
+    Returns the rows that were added. Neither a second call nor the load itself adds them again.
+    """
+    silver, quarantine = warehouse.table("silver_flights"), warehouse.table("silver_quarantine")
+    pending = _pending(warehouse)
+    if not pending.count:
+        return quarantine.read().limit(0)
+    with temporary_folder(warehouse.spark, "silver-load") as scratch_dir:
+        triaged = with_outcome(pending, silver.read(), scratch_dir)
+        return quarantine.append(rejected(unread(triaged, "bronze_id", quarantine)), {READ_THROUGH: pending.last_id})
 
 
 def preview_silver_load(warehouse: Warehouse, bronze: DataFrame, silver: DataFrame) -> dict[str, int]:
@@ -103,18 +121,16 @@ def _write_report(warehouse: Warehouse, counts: dict[str, int], started: float)
     warehouse.write_report("silver_load", {"status": "SUCCESS", "duration_seconds": duration, **counts})
 
 
-def _load_into_copy(spark: SparkSession, data_dir: str) -> SilverLoad:
-    return load_silver(Warehouse.copy_of(spark, data_dir, "bronze_flights", "silver_flights"))
-
-
 def silver_incremental_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load bronze into a copy of silver, and return the rows that were added."""
-    return _load_into_copy(spark, data_dir).loaded.select(*CLEAN_COLUMNS)
+    warehouse = Warehouse.copy_of(spark, data_dir, "bronze_flights", "silver_flights")
+    return load_silver(warehouse).loaded.select(*CLEAN_COLUMNS)
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load bronze into a copy of silver, and return the rows that were turned away, each with its reason."""
-    return _load_into_copy(spark, data_dir).quarantined.drop("raw_row", "rejected_at")
+    """Quarantine the bronze rows that can't enter silver, and return them, each with the first reason."""
+    warehouse = Warehouse.copy_of(spark, data_dir, "bronze_flights", "silver_flights")
+    return quarantine_rejects(warehouse).drop("raw_row", "rejected_at")
 
 
 def silver_load_report(spark: SparkSession, data_dir: str) -> DataFrame:

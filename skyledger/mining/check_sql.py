@@ -16,6 +16,20 @@ WINDOW recent AS (
 )
 """
 
+_BEHAVIOUR = """count(*) AS total_flights, count(*) FILTER (cancelled = 1) / count(*) AS cancel_rate,
+    coalesce(avg(arrival_delay_flag), 0) AS delay_rate,
+    coalesce(avg(arrival_delay_minutes) FILTER (cancelled = 0), 0) AS avg_arrival_delay,
+    coalesce(avg(departure_delay_minutes) FILTER (cancelled = 0), 0) AS avg_departure_delay"""
+
+# The members that `airport_clusters` and `route_clusters` group.
+AIRPORT_BEHAVIOUR = f"""
+SELECT origin_id AS airport_id, min(origin_airport_code) AS airport_code, {_BEHAVIOUR}
+FROM {FLAT} WHERE origin_id IS NOT NULL GROUP BY ALL HAVING count(*) >= 20
+"""
+ROUTE_BEHAVIOUR = f"""
+SELECT route_code, {_BEHAVIOUR} FROM {FLAT} WHERE route_code IS NOT NULL GROUP BY ALL HAVING count(*) >= 15
+"""
+
 DELAY_ASSOCIATION_RULES_SQL = f"""
 WITH baskets AS MATERIALIZED (
     SELECT arrival_delay_flag AS late, list_sort(list_distinct([

@@ -12,6 +12,7 @@ from skyledger.functions.clocks import epoch_minute
 from skyledger.functions.delays import LATE_MINUTES, bounded_steps
 from skyledger.operators.frames import aggregate, known, project
 from skyledger.sources.star import Star
+from skyledger.sources.storage import materialize
 
 _DAY = 1440
 _LEG_COLUMNS = (
@@ -65,7 +66,7 @@ def delay_chains(legs: DataFrame, block_days: int = 32) -> DataFrame:
     Runs are found inside blocks of `block_days`. Only the pieces that touch the edge of a block, two per block at
     most, are then ordered per tail and joined up, so a chain may be of any length.
     """
-    links = _links_within_blocks(legs, block_days * _DAY)
+    links = materialize(_links_within_blocks(legs, block_days * _DAY), "chain-links")
     pieces = aggregate(
         links,
         "tail_number",

@@ -8,6 +8,7 @@ from skyledger.functions.clocks import epoch_minute
 from skyledger.operators.frames import aggregate, known, project
 from skyledger.operators.running import running_total
 from skyledger.sources.star import Star
+from skyledger.sources.storage import materialize
 
 _WEEK_MINUTES = 7 * 1440
 
@@ -34,9 +35,9 @@ def taxi_time_by_queue(flights: DataFrame) -> DataFrame:
         taxi_minutes="sum(IF(joins, taxi_out_minutes, 0))",
         longest="max(IF(joins, taxi_out_minutes, 0))",
     )
-    queues = running_total(moments, ["airport_id"], "moment", "change", _WEEK_MINUTES).where("pushbacks > 0")
+    queues = running_total(materialize(moments, "taxi-moments"), ["airport_id"], "moment", "change", _WEEK_MINUTES)
     return aggregate(
-        project(queues, "*", queue_length="running_total - pushbacks"),
+        project(queues.where("pushbacks > 0"), "*", queue_length="running_total - pushbacks"),
         "airport_id",
         "queue_length",
         departures="sum(pushbacks)",

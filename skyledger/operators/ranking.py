@@ -22,7 +22,7 @@ def top(rows: DataFrame, count: int, *order: Column | str, rank: str = "rank_no"
 def first_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int = 1) -> DataFrame:
     """Each key's first `count` rows by the SQL ordering `order`.
 
-    Spark applies the limit on both sides of the shuffle, so a hot key costs `count` rows per input task.
+    Up to a count of 1000 Spark applies it on both sides of the shuffle, so a hot key costs `count` rows per task.
     """
     position = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
     return project(rows, "*", _position=position).where(f"_position <= {count}").drop("_position")

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from skyledger.operators.frames import aggregate, project
+from skyledger.sources.storage import materialize
 
 # Histograms are cut into blocks of this many units (minutes, for delays).
 _HISTOGRAM_BLOCK = 16
@@ -17,10 +18,10 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: str, value: str,
 
     A plain window would sort each key in one task. Here the numeric `order` is cut into blocks of `block_width`:
     a window runs inside each block, and a second one over the blocks' sums carries totals across them.
-    Keys and order must not be null.
+    Keys and order must not be null. `rows` is read twice, so it should be stored if it is costly to compute.
     """
     group = ", ".join(keys)
-    blocked = project(rows, "*", _block=f"floor({order} / {block_width})").repartition(*keys, "_block")
+    blocked = project(rows, "*", _block=f"floor({order} / {block_width})")
     carried = project(
         aggregate(blocked, *keys, "_block", _sum=f"sum({value})"),
         *keys,
@@ -38,7 +39,7 @@ def values_at_positions(histogram: DataFrame, keys: Sequence[str], positions: Ma
 
     A position counts from 1 and is a SQL expression of `n`.
     """
-    cumulative = running_total(histogram, keys, "value", "frequency", _HISTOGRAM_BLOCK)
+    cumulative = running_total(materialize(histogram, "histogram"), keys, "value", "frequency", _HISTOGRAM_BLOCK)
     picks = {name: f"min(IF(running_total >= {position}, value, NULL))" for name, position in positions.items()}
     return aggregate(cumulative.withColumnRenamed("group_total", "n"), *keys, "n", **picks)
 

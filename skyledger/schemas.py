@@ -5,12 +5,9 @@ Incremental loads maintain the live tables. A full refresh builds the self-conta
 
 from __future__ import annotations
 
-# A delivery describes up to five diversion stops, each with these fields.
-_DIVERSION_STOP_FIELDS = "Airport AirportID AirportSeqID WheelsOn TotalGTime LongestGTime WheelsOff TailNum".split()
-
-# The 109 fields of a delivery, spelled and ordered as in its header.
-SOURCE_FIELDS = (
-    *"""
+# The 109 fields of a delivery, spelled and ordered as in its header. Div1 to Div5 are diversion stops.
+SOURCE_FIELDS = tuple(
+    """
     Year Quarter Month DayofMonth DayOfWeek FlightDate
     Reporting_Airline DOT_ID_Reporting_Airline IATA_CODE_Reporting_Airline Tail_Number Flight_Number_Reporting_Airline
     OriginAirportID OriginAirportSeqID OriginCityMarketID Origin OriginCityName OriginState OriginStateFips
@@ -21,8 +18,12 @@ SOURCE_FIELDS = (
     Cancelled CancellationCode Diverted CRSElapsedTime ActualElapsedTime AirTime Flights Distance DistanceGroup
     CarrierDelay WeatherDelay NASDelay SecurityDelay LateAircraftDelay FirstDepTime TotalAddGTime LongestAddGTime
     DivAirportLandings DivReachedDest DivActualElapsedTime DivArrDelay DivDistance
-    """.split(),
-    *(f"Div{stop}{field}" for stop in range(1, 6) for field in _DIVERSION_STOP_FIELDS),
+    Div1Airport Div1AirportID Div1AirportSeqID Div1WheelsOn Div1TotalGTime Div1LongestGTime Div1WheelsOff Div1TailNum
+    Div2Airport Div2AirportID Div2AirportSeqID Div2WheelsOn Div2TotalGTime Div2LongestGTime Div2WheelsOff Div2TailNum
+    Div3Airport Div3AirportID Div3AirportSeqID Div3WheelsOn Div3TotalGTime Div3LongestGTime Div3WheelsOff Div3TailNum
+    Div4Airport Div4AirportID Div4AirportSeqID Div4WheelsOn Div4TotalGTime Div4LongestGTime Div4WheelsOff Div4TailNum
+    Div5Airport Div5AirportID Div5AirportSeqID Div5WheelsOn Div5TotalGTime Div5LongestGTime Div5WheelsOff Div5TailNum
+    """.split()
 )
 
 # The 52 fields that a complete delivery must have.

@@ -9,6 +9,7 @@ from skyledger.functions.delays import ELIGIBLE_DEPARTURE
 from skyledger.operators.frames import aggregate, known, project
 from skyledger.operators.merging import first_unseen, upsert
 from skyledger.operators.running import running_total
+from skyledger.session import session_settings
 from skyledger.sources.star import Star
 from skyledger.sources.tables import Warehouse
 from skyledger.streaming.batches import MicroBatch, start_batches
@@ -17,6 +18,7 @@ from skyledger.streaming.replay import replay
 # Minutes on the tarmac: a warning, the point at which to plan a return to the gate, and the legal limit.
 YELLOW_MINUTES, RETURN_MINUTES, LIMIT_MINUTES = 90, 120, 180
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _AIRPORT_DAY = ("airport_id", "flight_date")
 _PLACE_AND_ORDER = ("flight_key", "date_key", "origin_airport_key")
 # Flight keys are unique, so a block of this many keys holds at most as many alerts.
@@ -56,7 +58,10 @@ def start_delay_board(facts: DataFrame, star: Star, warehouse: Warehouse, every:
         finally:
             changed.unpersist()
 
-    return start_batches(board, warehouse, "delay_board", merge, every, output_mode="update")
+    # Every shuffle partition gets a state store that writes files in each batch, so more than one per core is waste.
+    stores = min(int(warehouse.spark.conf.get(_SHUFFLE_PARTITIONS)), warehouse.spark.sparkContext.defaultParallelism)
+    with session_settings(warehouse.spark, {_SHUFFLE_PARTITIONS: str(stores)}):
+        return start_batches(board, warehouse, "delay_board", merge, every, output_mode="update")
 
 
 def start_tarmac_alerts(facts: DataFrame, star: Star, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

@@ -1,6 +1,6 @@
 """Where each stream ends up, stated again as one batch query in DuckDB's SQL. The tests compare the two."""
 
-from skyledger.etl.check_sql import JUDGED, NEW_FLIGHTS, RECORDS, date, number, text
+from skyledger.etl.check_sql import TRIAGED, NEW_FLIGHTS, RECORDS, date, number, text
 from skyledger.reports.check_sql import FLAT
 
 STREAM_FILE_INGEST_SQL = f"""
@@ -11,11 +11,11 @@ FROM records WHERE is_whole GROUP BY 1, 2
 """
 
 STREAM_SILVER_CLEAN_SQL = f"""
-WITH {JUDGED}
+WITH {TRIAGED}
 SELECT bronze_id, source_row_hash, outcome, if(outcome = 'loaded', {date("flightdate")}, NULL) AS flight_date,
     if(outcome = 'loaded', {text("origin")} || '-' || {text("dest")}, NULL) AS route_code,
     if(outcome = 'loaded', {number("arrdelay")}, NULL) AS arrival_delay_minutes
-FROM judged
+FROM triaged
 """
 
 STREAM_FACT_LOAD_SQL = f"""

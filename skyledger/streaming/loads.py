@@ -73,11 +73,11 @@ def _load_silver_batch(batch: MicroBatch) -> None:
     noted_start = silver.note(_STREAM_STARTS_AFTER)
     starts_after = ids_above if noted_start is None else noted_start
     with temporary_folder(spark, "silver-batch") as scratch_dir:
-        judged = with_outcome(increment, silver.read(), scratch_dir, starts_after)
+        triaged = with_outcome(increment, silver.read(), scratch_dir, starts_after)
         outputs = {
-            "silver_skipped": judged.where("outcome = 'known'"),
-            "silver_quarantine": rejected(judged),
-            "silver_flights": project(accepted(judged), "*", silver_id=increment.new_id(ids_above)),
+            "silver_skipped": triaged.where("outcome = 'known'"),
+            "silver_quarantine": rejected(triaged),
+            "silver_flights": project(accepted(triaged), "*", silver_id=increment.new_id(ids_above)),
         }
         notes = {LAST_ID: increment.last_new_id(ids_above), _STREAM_STARTS_AFTER: starts_after}
         batch.append(outputs, {"silver_flights": notes})

@@ -69,18 +69,6 @@ def column(rows, name):
     return [row[0] for row in rows.select(name).orderBy(name).collect()]
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @contextmanager
 def stop_before_commit(table_name):
     """Fail a job as if it were killed just before its rows become part of that table."""

@@ -11,8 +11,8 @@ from skyledger.functions import clocks, delays, ratios, spelling
 from skyledger.functions.csv_line import csv_fields
 from skyledger.functions.hashing import content_hash, content_key, lineage_hash
 from skyledger.schemas import RAW_COLUMNS, REQUIRED_FIELDS, SOURCE_FIELDS, missing_required_fields
-from skyledger.session import small_frame
-from tests.support import bronze_row, digest, frame, raw_flight, session_settings
+from skyledger.session import session_settings, small_frame
+from tests.support import bronze_row, digest, frame, raw_flight
 
 READINGS = {
     spelling.text: {" a b\t\r\n": "a b", "": None, " NULL ": None, "nOnE": None, "n/a": "n/a", "\u00a0": "\u00a0"},
@@ -99,7 +99,7 @@ def test_content_hash_follows_its_published_recipe(spark):
 
 
 def test_content_key_is_not_fooled_by_text_that_moves_between_fields(spark):
-    pairs = [("a||", "b"), ("a", "||b"), ("aÿ", "b"), ("a", "ÿb"), ("a\ufffd", "b"), ("a", "\ufffdb"), ("ab", ""), ("", "ab")]
+    pairs = [pair for text in ("||", "ÿ", "�", "c") for pair in ((f"a{text}", "b"), ("a", f"{text}b"))]
     rows = frame(spark, "bronze_flights", [bronze_row(1, year=left, quarter=right) for left, right in pairs])
     assert rows.selectExpr(content_key(RAW_COLUMNS)).distinct().count() == len(pairs)
 

@@ -7,7 +7,7 @@ import pytest
 from skyledger.etl.bronze import ingest_folder
 from skyledger.etl.dimensions import upsert_dimensions
 from skyledger.etl.facts import load_facts
-from skyledger.etl.silver import load_silver
+from skyledger.etl.silver import load_silver, quarantine_rejects
 from skyledger.sources.star import DIMENSION_TABLES, Star
 from skyledger.sources.tables import Warehouse
 from tests.support import (
@@ -79,6 +79,14 @@ def test_silver_and_quarantine_take_each_row_once_through_stops_and_reruns(spark
     assert sorted(json.loads(kept.raw_row)) == sorted(bronze.read().columns)
 
 
+def test_rejects_can_be_quarantined_ahead_of_the_load(spark, warehouse):
+    warehouse.table("bronze_flights").append(frame(spark, "bronze_flights", [bronze_row(1), bronze_row(2, dest=" ")]))
+    assert [quarantine_rejects(warehouse).count() for _ in range(2)] == [1, 0]
+    assert load_silver(warehouse).counts["rejected_rows"] == 1
+    assert quarantine_rejects(warehouse).count() == 0
+    assert column(warehouse.read("silver_quarantine"), "bronze_id") == [2]
+
+
 def test_facts_load_once_and_keys_outlive_stops_and_rebuilds(spark, warehouse):
     back = {"origin_airport_id": 102, "destination_airport_id": 101, "route_code": "BBB-AAA"}
     silver = warehouse.table("silver_flights")

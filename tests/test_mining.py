@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.mining import clusters, prediction
+from skyledger.mining import check_sql, clusters, prediction
 from skyledger.mining.delay_model import FOREST, LOGISTIC, MODEL_KINDS, TREE, DelayModel, train
 from skyledger.mining.encoding import FEATURES
 from skyledger.sources.star import read_flights
@@ -146,17 +146,18 @@ def test_route_clusters_are_the_converged_grouping_with_the_best_silhouette(spar
 
 def test_airport_clusters_are_tight_and_have_the_right_features(spark, sample_dir):
     airports = clusters.airport_clusters(spark, sample_dir)
-    assert_same_rows(airports.drop("cluster_id"), ask_duckdb(sample_dir, """
-        SELECT airport_id, airport_code, count(*) AS total_flights, avg(cancelled) AS cancel_rate,
-            avg(arrival_delay_flag) AS delay_rate,
-            avg(arrival_delay_minutes) FILTER (cancelled = 0) AS avg_arrival_delay,
-            avg(departure_delay_minutes) FILTER (cancelled = 0) AS avg_departure_delay
-        FROM fact_flight JOIN dim_airport ON airport_key = origin_airport_key GROUP BY ALL HAVING count(*) >= 20"""))
+    assert_same_rows(airports.drop("cluster_id"), ask_duckdb(sample_dir, check_sql.AIRPORT_BEHAVIOUR))
     members = airports.toPandas()
     points = standardised(members)
     assert converged_inertia(points, members.cluster_id.to_numpy()) <= 0.95 * (points**2).sum()
 
 
+def test_awkward_routes_get_fewer_clusters_than_there_are_routes(spark, awkward_dir):
+    routes = clusters.route_clusters(spark, awkward_dir)
+    assert_same_rows(routes.drop("cluster_id"), ask_duckdb(awkward_dir, check_sql.ROUTE_BEHAVIOUR))
+    assert 2 <= len(set(column(routes, "cluster_id"))) < routes.count()
+
+
 def test_too_few_members_form_one_cluster(spark, tmp_path, empty_dir):
     data_dir = write_tables(tmp_path, fact_flight=[fact_row(key) for key in range(20)], **small_dimensions())
     [route] = clusters.route_clusters(spark, data_dir).collect()

@@ -6,8 +6,9 @@ from skyledger.operations import check_sql
 from skyledger.operations.connections import missed_connection_risk
 from skyledger.operations.influence import airport_delay_influence
 from skyledger.operations.rotations import delay_chains, legs_of
+from skyledger.session import session_settings
 from skyledger.sources.star import read_flights
-from tests.support import ask_duckdb, assert_same_rows, fact_row, session_settings, small_dimensions, write_tables
+from tests.support import ask_duckdb, assert_same_rows, fact_row, small_dimensions, write_tables
 from tests.test_operators import solved_pagerank
 
 

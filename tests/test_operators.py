@@ -11,8 +11,8 @@ from skyledger.operators.merging import MAX_BROADCAST_KEYS, first_unseen
 from skyledger.operators.pagerank import pagerank
 from skyledger.operators.ranking import key_or_fresh, number_in_order
 from skyledger.operators.running import interpolated_quantiles, running_total
-from skyledger.session import small_frame
-from tests.support import column, session_settings
+from skyledger.session import session_settings, small_frame
+from tests.support import column
 
 
 def test_numbers_are_dense_and_ordered_across_ranges(spark):

@@ -7,8 +7,9 @@ import pytest
 
 from skyledger.catalog import find_queries
 from skyledger.etl import facts
+from skyledger.session import session_settings
 from skyledger.sources.star import Star
-from tests.support import ask_duckdb, assert_same_rows, column, frame, session_settings, silver_row
+from tests.support import ask_duckdb, assert_same_rows, column, frame, silver_row
 from tests.test_queries_against_sql import statement_of
 
 QUERIES = find_queries()
@@ -28,7 +29,10 @@ def test_no_analysis_compares_all_pairs_or_calls_python_per_row(spark, awkward_d
 
 @pytest.mark.parametrize(
     "name",
-    ["airport_delay_performance", "airline_time_drilldown", "time_rollup", "filtered_breakdowns", "risk_calculator"],
+    [
+        "airport_delay_performance", "airline_time_drilldown", "time_rollup", "filtered_breakdowns", "risk_calculator",
+        "route_airline_comparison",
+    ],
 )
 def test_several_groupings_share_one_scan_of_the_fact(spark, awkward_dir, name):
     assert plan_of(QUERIES[name](spark, awkward_dir)).count("fact_flight.parquet") == 1

@@ -7,14 +7,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from skyledger.session import small_frame
+from skyledger.session import session_settings, small_frame
 from skyledger.sources import storage
 from skyledger.sources.file_bytes import checksums, concatenate
 from skyledger.sources.landing import list_deliveries, list_files, read_lines, year_in_name
 from skyledger.sources.run_log import RunLog, run_history
 from skyledger.sources.tables import Warehouse, read_table
 from skyledger.sources.text_files import restore_landing_folder
-from tests.support import bronze_row, column, frame, session_settings, stop_before_commit, write_tables
+from tests.support import bronze_row, column, frame, stop_before_commit, write_tables
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "50"}
 

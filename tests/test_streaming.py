@@ -38,6 +38,17 @@ def test_a_replay_delivers_ordered_batches(spark, warehouse):
     assert len(batches) == 5 and sum(batches, []) == list(range(1000))
 
 
+def test_batches_are_planned_adaptively_so_that_hot_keys_get_split(spark, warehouse):
+    plans = []
+
+    def plan(batch):
+        plans.append(batch.rows.distinct()._jdf.queryExecution().executedPlan().nodeName())
+
+    for stream in replay(spark.range(10), "id", batches=1):
+        start_batches(stream, warehouse, "plans", plan).awaitTermination()
+    assert plans == ["AdaptiveSparkPlan"]
+
+
 def test_a_repeated_batch_is_skipped(spark, warehouse):
     for number in (0, 1, 1):
         MicroBatch(warehouse, "numbers", number, None).append({"numbers": spark.range(number, number + 1)})
