@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache, partial
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ from skyledger.sources.tables import read_table
 DIMENSION_TABLES = ("dim_date", "dim_airline", "dim_airport", "dim_route")
 STAR_TABLES = ("fact_flight", *DIMENSION_TABLES)
 
+# View names are shared by all threads of a session, which may be querying different stars.
+_VIEWS_IN_USE = Lock()
+
 
 @dataclass(frozen=True)
 class Role:
@@ -90,10 +94,11 @@ class Star:
 
     def sql(self, query: str, **parameters: Any) -> DataFrame:
         """Run SQL over the five tables, of which those that it names are registered as temporary views."""
-        for name in STAR_TABLES:
-            if name in query.lower():
-                self.table(name).createOrReplaceTempView(name)
-        return self.fact.sparkSession.sql(query, parameters or None)
+        named = {name: self.table(name) for name in STAR_TABLES if name in query.lower()}
+        with _VIEWS_IN_USE:
+            for name, rows in named.items():
+                rows.createOrReplaceTempView(name)
+            return self.fact.sparkSession.sql(query, parameters or None)
 
 
 def read_flights(spark: SparkSession, data_dir: str, *role_names: str) -> DataFrame:

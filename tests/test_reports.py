@@ -1,9 +1,13 @@
 """Folders of reports and the guard on ad-hoc SQL."""
 
+from functools import partial
+from pathlib import Path
+
 import pytest
 
 from skyledger.reports.adhoc import QueryRefused, answer, guarded_select
 from skyledger.reports.batch import busiest_airline_routes, run_reports
+from skyledger.session import run_together
 from skyledger.sources.star import Star
 from tests.support import column
 
@@ -33,6 +37,14 @@ def test_the_years_of_the_slice_are_a_parameter(spark, awkward_dir):
     assert set(column(busiest_airline_routes(spark, awkward_dir, years=[2025]), "year")) == {2025}
 
 
+def test_threads_can_query_different_stars_at_once(spark, star, empty_dir):
+    stars = [star, Star.at(spark, empty_dir)] * 20
+    query = "SELECT * FROM fact_flight JOIN dim_date USING (date_key)"
+    answers = run_together(spark, [partial(each.sql, query) for each in stars])
+    folders = [{Path(file).parent.name for file in rows.inputFiles()} for rows in answers]
+    assert folders == [{Path(awkward_dir).name}, {Path(empty_dir).name}] * 20
+
+
 def test_an_answer_has_columns_rows_and_a_count(star):
     result = answer(star, """/* comments, CTEs, subqueries and a final semicolon are fine */
         WITH flown AS (SELECT airline_key FROM FACT_FLIGHT)
