@@ -55,7 +55,7 @@ def load(spark: SparkSession, options: argparse.Namespace) -> int:
     wanted = [stage for stage in stages if not (stage == "reports" and options.skip_reports)]
     result = run_incremental(spark, _settings(options), wanted, options.force)
     for record in result.log.records:
-        print(f"{record.stage}: {record.status}, {record.inserted_rows} rows in, {record.rejected_rows} rejected")
+        print(f"{record.stage}: {record.status}, {record.inserted_rows} rows written, {record.rejected_rows} rejected")
     return result.exit_code
 
 

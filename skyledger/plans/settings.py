@@ -32,7 +32,10 @@ class Settings:
     def load(cls, config_path: str | None = None, **overrides: Any) -> Settings:
         """The file's top-level keys, with every override that isn't None in their place."""
         stored = tomllib.loads(Path(config_path).read_text(encoding="utf-8")) if config_path else {}
-        return cls(**stored | {name: value for name, value in overrides.items() if value is not None})
+        values = stored | {name: value for name, value in overrides.items() if value is not None}
+        if not {"landing_dir", "target_dir"} <= values.keys():
+            raise ValueError("Name the landing and the target folder, as options or in the config file")
+        return cls(**values)
 
     def warehouse(self, spark: SparkSession) -> Warehouse:
         return Warehouse(spark, self.target_dir, self.report_dir)

@@ -37,7 +37,7 @@ def test_the_years_of_the_slice_are_a_parameter(spark, awkward_dir):
     assert set(column(busiest_airline_routes(spark, awkward_dir, years=[2025]), "year")) == {2025}
 
 
-def test_threads_can_query_different_stars_at_once(spark, star, empty_dir):
+def test_threads_can_query_different_stars_at_once(spark, star, awkward_dir, empty_dir):
     stars = [star, Star.at(spark, empty_dir)] * 20
     query = "SELECT * FROM fact_flight JOIN dim_date USING (date_key)"
     answers = run_together(spark, [partial(each.sql, query) for each in stars])
