@@ -121,7 +121,10 @@ def run_continuously(spark: SparkSession, settings: Settings, every: str | None
             with run.stage(name) as record:
                 STAGES[name](warehouse, settings, False, record)
 
-    return start_batches(watch_landing_folder(spark, settings.landing_dir), warehouse, "all_layers", carry, every)
+    any_year = f"{{{','.join(map(str, settings.years))}}}" if settings.years else "[0-9]" * 4
+    pattern = (settings.file_pattern or "*.csv").replace("{year}", any_year)
+    arrivals = watch_landing_folder(spark, settings.landing_dir, pattern=pattern)
+    return start_batches(arrivals, warehouse, "all_layers", carry, every)
 
 
 def warehouse_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,14 +30,16 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 _STREAM_STARTS_AFTER = "stream_starts_after"
 
 
-def watch_landing_folder(spark: SparkSession, landing_dir: str, files_per_batch: int = 100) -> DataFrame:
+def watch_landing_folder(
+    spark: SparkSession, landing_dir: str, files_per_batch: int = 100, pattern: str = "*.csv"
+) -> DataFrame:
     """A file stream of the CSV files that arrive in the folder. A file must appear complete, as by a rename.
 
     It carries each file's path and length. The content is left to the loader, which splits large files.
     """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     # By default Spark ignores a file that is a week older than the newest, as a late delivery may well be.
-    reader = reader.options(pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = reader.options(pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     return reader.load(landing_dir).select("path", "length")
 
 

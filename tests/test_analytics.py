@@ -12,14 +12,15 @@ from skyledger.analytics.explorer import airline_month_pivot, breakdown, drill_t
 from skyledger.analytics.patterns import PLAUSIBLE_DELAYS, delay_scatter_sample, delay_trend_line, scatter_points
 from skyledger.analytics.slicing import Slice, filtered_kpis
 from skyledger.sources.star import ROLES, Star, read_flights
+from skyledger.sources.storage import materialize
 from skyledger.sources.tables import read_table
 from tests.support import assert_same_rows, column, fact_row, frame
 
 
 def test_one_slice_selects_what_its_saved_request_does(spark, awkward_dir):
-    flights = read_flights(spark, awkward_dir, *ROLES)
+    flights = materialize(read_flights(spark, awkward_dir, *ROLES), "flat")
     totals = dict(filtered_kpis(spark, awkward_dir).select("request_id", "total_flights").collect())
-    for request in read_table(spark, awkward_dir, "filter_requests").head(10):
+    for request in read_table(spark, awkward_dir, "filter_requests").head(20):
         assert Slice.from_request(request.asDict()).apply(flights).count() == totals[request.request_id]
 
 

@@ -1,5 +1,6 @@
 """Every query whose result SQL can state, against DuckDB: on sample data, on awkward data and on no data."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -17,14 +18,26 @@ def statement_of(name):
     return getattr(import_module(f"{package}.check_sql"), f"{name.upper()}_SQL", None)
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The pending result of every selected query. On such small data a query mostly waits, so several run at once."""
+    selected = (test.callspec.params["name"] for test in request.session.items if "results" in test.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name])
+            for name in dict.fromkeys(selected)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_returns_what_its_sql_states(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), ask_duckdb(data_dir, statement_of(name)))
+def test_query_returns_what_its_sql_states(results, data_dir, name):
+    assert_same_rows(results[name].result(), ask_duckdb(data_dir, statement_of(name)))
 
 
 @pytest.mark.parametrize("name", ["olap_cube_refresh", "dashboard_leaderboards", "airline_route_risk"])
@@ -41,8 +54,8 @@ def test_volume_thresholds_that_only_large_data_reaches(spark, large_dir, name):
         ("fact_incremental_load", "fact_flight", "flight_key"),
     ],
 )
-def test_load_keeps_stored_keys_and_gives_new_rows_higher_ones(spark, data_dir, name, table, key):
-    result = QUERIES[name](spark, data_dir).toArrow()
+def test_load_keeps_stored_keys_and_gives_new_rows_higher_ones(results, data_dir, name, table, key):
+    result = results[name].result()
     assert_same_rows(result.drop_columns(key), ask_duckdb(data_dir, getattr(etl_sql, f"{name.upper()}_WITHOUT_KEYS")))
     highest = max(ask_duckdb(data_dir, f"SELECT {key} FROM {table}")[key].to_pylist(), default=0)
     rows = result.to_pylist()

@@ -122,13 +122,15 @@ def test_silver_refresh_takes_a_table_name_and_tolerates_absent_fields(spark, wa
 
 
 def test_files_are_checked_assembled_watched_into_the_star_and_compacted(landing, warehouse, tmp_path, capsys):
-    for month in ("2024_01", "2024_02", "2025_01"):
+    for month in ("2023_12", "2024_01", "2024_02", "2025_01"):
         (landing / f"flights_{month}.csv").write_text(delivery(FLIGHTS))
     years = str(tmp_path / "years")
     assert main(["check", "--landing", str(landing), "--target", warehouse.root]) == 0
     assert main(["assemble", years, "--landing", str(landing), "--target", warehouse.root]) == 0
+    config = tmp_path / "run.toml"
+    config.write_text('file_pattern = "flights_{year}.csv"\nyears = [2024, 2025]')
     for _ in range(2):
-        assert main(["watch", "--landing", years, "--target", warehouse.root]) == 0
+        assert main(["watch", "--config", str(config), "--landing", years, "--target", warehouse.root]) == 0
     capsys.readouterr()
     assert main(["compact", "--data", warehouse.root]) == 0
     assert capsys.readouterr().out.count("/run_log/") == 3

@@ -1,5 +1,6 @@
 """Streams that are stopped in the middle of a batch and resumed end up where an undisturbed run does."""
 
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -55,6 +56,16 @@ def test_a_repeated_batch_is_skipped(spark, warehouse):
     assert column(warehouse.read("numbers"), "id") == [0, 1]
 
 
+def test_a_stream_with_a_new_checkpoint_is_not_taken_for_a_repeat(spark, warehouse):
+    def store(batch):
+        replace(batch, warehouse=warehouse).append({"numbers": batch.rows})
+
+    for number in (0, 1):
+        for stream in replay(spark.range(number, number + 1), "id", batches=1):
+            start_batches(stream, Warehouse.scratch(spark), "numbers", store).awaitTermination()
+    assert column(warehouse.read("numbers"), "id") == [0, 1]
+
+
 def test_each_arriving_file_is_loaded_once(spark, warehouse, landing):
     def start():
         return start_bronze_load(watch_landing_folder(spark, str(landing), files_per_batch=1), warehouse)
