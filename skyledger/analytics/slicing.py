@@ -78,7 +78,8 @@ def tally_requests(flights: DataFrame, requests: DataFrame, groupings: Mapping[s
         name: f"IF(size({name}) > 0, {name}, IF({twin or 'NULL'} IS NULL, NULL, array({twin or 'NULL'})))"
         for name, (_, twin) in SLICERS.items()
     }
-    slots = project(requests, "request_id", **lists, slot="row_number() OVER (ORDER BY request_id) - 1")
+    # Saved filters are few. In one partition, none of the lookups below needs a shuffle.
+    slots = project(requests.coalesce(1), "request_id", **lists, slot="row_number() OVER (ORDER BY request_id) - 1")
     slots = project(slots, "*", word=f"int(slot DIV {_MASK_BITS})", bit=f"shiftleft(1L, slot % {_MASK_BITS})")
     accept_anything = {f"any_{name}": f"bit_or(IF({name} IS NULL, bit, 0))" for name in SLICERS}
     unrestricted = aggregate(slots, "word", **accept_anything)

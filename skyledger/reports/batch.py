@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import row_count
-from skyledger.session import collect_totals, small_frame
+from skyledger.session import run_together, small_frame
 from skyledger.sources.star import Star
 from skyledger.sources.tables import Warehouse
 
@@ -34,7 +35,10 @@ class ReportOutcome:
 def report_files(folder: Traversable) -> list[tuple[str, Traversable]]:
     """The folder's SQL files in name order. A report is named by its file, less any leading number."""
     scripts = sorted((file for file in folder.iterdir() if file.name.endswith(".sql")), key=lambda file: file.name)
-    return [(re.sub(r"^\d+_|\.sql$", "", file.name), file) for file in scripts]
+    named = [(re.sub(r"^\d+_|\.sql$", "", file.name), file) for file in scripts]
+    if len(dict(named)) < len(named):
+        raise ValueError(f"Two reports in {folder} differ only in their number")
+    return named
 
 
 def run_script(star: Star, script: Traversable, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
@@ -46,18 +50,29 @@ def run_script(star: Star, script: Traversable, years: Sequence[int] = REPORT_YE
 def run_reports(
     star: Star, output: Warehouse, folder: Traversable = STANDARD_REPORTS, years: Sequence[int] = REPORT_YEARS
 ) -> list[ReportOutcome]:
-    """Run the folder's reports in name order and store each as `report_<name>`. A failure doesn't stop the rest."""
-    outcomes, counters = [], []
-    for name, script in report_files(folder):
+    """Run the folder's reports in name order and store each as `report_<name>`. A failure doesn't stop the rest.
+
+    Each file is run before the next is read, so it may define a view for later ones. Only the writing of the
+    resulting rows overlaps, which keeps the cluster busy through the small last stages of each report.
+    """
+    scripts, errors = report_files(folder), {}
+
+    def attempt(name: str, step: Callable[..., DataFrame], *arguments: Any) -> DataFrame | None:
         try:
-            stored = output.table(f"report_{name}").overwrite(run_script(star, script, years))
-            counters.append(row_count(stored, name))
-            outcomes.append(ReportOutcome(name, "SUCCESS"))
+            return step(*arguments)
         except Exception as error:
             log.error("Report %s failed: %s", name, error)
-            outcomes.append(ReportOutcome(name, "FAILED", error=str(error)))
-    row_counts = collect_totals(*counters) if counters else {}
-    outcomes = [replace(outcome, row_count=row_counts.get(outcome.report_name)) for outcome in outcomes]
+            errors[name] = str(error)
+            return None
+
+    def store(name: str, rows: DataFrame | None) -> ReportOutcome:
+        stored = None if rows is None else attempt(name, output.table(f"report_{name}").overwrite, rows)
+        if stored is None:
+            return ReportOutcome(name, "FAILED", error=errors[name])
+        return ReportOutcome(name, "SUCCESS", stored.count())
+
+    results = ((name, attempt(name, run_script, star, script, years)) for name, script in scripts)
+    outcomes = run_together(output.spark, (partial(store, name, rows) for name, rows in results))
     output.write_report("report_batch", {"reports": [asdict(outcome) for outcome in outcomes]})
     return outcomes
 

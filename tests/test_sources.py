@@ -14,7 +14,7 @@ from skyledger.sources.landing import list_deliveries, list_files, read_lines, y
 from skyledger.sources.run_log import RunLog, run_history
 from skyledger.sources.tables import Warehouse, read_table
 from skyledger.sources.text_files import restore_landing_folder
-from tests.support import bronze_row, column, frame, stop_before_commit, write_tables
+from tests.support import assert_same_rows, bronze_row, column, digest, frame, stop_before_commit, write_tables
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "50"}
 
@@ -102,6 +102,15 @@ def test_a_file_written_by_many_tasks_has_its_lines_in_order(spark, landing):
     assert digests["big.csv"] == hashlib.sha256(content).hexdigest()
 
 
+def test_any_plain_file_name_survives_the_round_trip(spark, landing):
+    names = [".csv", "_a.csv", "a b.csv", "a%20b.csv", "a#?.csv", "*.csv", "{a,b}.csv", "a\\b.csv", "k=v:'\".csv"]
+    archive = [{"file_name": name, "line_no": 0, "line_text": name} for name in names]
+    restore_landing_folder(frame(spark, "csv_lines", archive), str(landing))
+    files = list_files(spark, str(landing))
+    assert_same_rows(read_lines(spark, files).rows, frame(spark, "csv_lines", archive))
+    assert dict(checksums(spark, files).collect()) == {name: digest(f"{name}\n") for name in names}
+
+
 def test_parts_can_be_joined_front_to_back(spark, landing, tmp_path):
     for number in range(3):
         (landing / f"{number}.csv").write_text(f"part {number}\n")
