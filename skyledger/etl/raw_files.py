@@ -12,7 +12,7 @@ from skyledger.operators.frames import project
 from skyledger.schemas import missing_required_fields
 from skyledger.session import run_together, small_frame
 from skyledger.sources.file_bytes import checksums
-from skyledger.sources.landing import FileOutline, list_files, lookup_frame, read_lines, year_in_name
+from skyledger.sources.landing import FileOutline, list_deliveries, list_files, lookup_frame, read_lines, year_in_name
 from skyledger.sources.storage import Entry
 from skyledger.sources.tables import Warehouse
 from skyledger.sources.text_files import landing_folder_of, write_text_files
@@ -62,7 +62,7 @@ def _update_catalog(warehouse: Warehouse, name: str, entries: dict[str, dict[str
 
 def validate_files(warehouse: Warehouse, landing_dir: str) -> DataFrame:
     """Profile every CSV file of the folder, and upsert the results into the `file_catalog` report."""
-    profiles = profile_files(warehouse.spark, list_files(warehouse.spark, landing_dir))
+    profiles = profile_files(warehouse.spark, list_deliveries(warehouse.spark, landing_dir, "*.csv"))
     errors = [f"{entry['file_name']} is empty" for entry in profiles if entry["validation_status"] == "FAILED"]
     _update_catalog(warehouse, "file_catalog", {entry["file_name"]: entry for entry in profiles}, errors)
     return small_frame(warehouse.spark, profiles, _PROFILE)
@@ -78,7 +78,7 @@ def assemble_years(
     """
     spark = warehouse.spark
     monthly = defaultdict(list)
-    for file in list_files(spark, landing_dir, MONTHLY_FILES):
+    for file in list_deliveries(spark, landing_dir, MONTHLY_FILES):
         monthly[year_in_name(file.name)].append(file)
     years = sorted(monthly if years is None else set(years))
     kept = set() if overwrite else {year_in_name(file.name) for file in list_files(spark, target_dir, YEARLY_FILES)}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.csv_line import csv_fields
-from skyledger.operators.frames import project
+from skyledger.operators.frames import aggregate, project
 from skyledger.session import small_frame
 from skyledger.sources import storage
 from skyledger.sources.storage import Entry
@@ -94,20 +94,21 @@ def read_lines(spark: SparkSession, files: Sequence[Entry]) -> NumberedLines:
         split_start="_metadata.file_block_start",
         place="monotonically_increasing_id()",
         line_text="value",
+        maybe_header="IF(_metadata.file_block_start = 0, value, NULL)",
     )
-    splits = (
-        placed.groupBy("scanned_name", "split_start")
-        .agg(
-            F.expr("min(place) AS first_place"),
-            F.expr("max(place) AS last_place"),
-            F.expr("make_valid_utf8(min_by(IF(split_start = 0, line_text, NULL), place)) AS header"),
-        )
-        .selectExpr("*", f"{csv_fields('header')} AS header_fields")
-        .collect()
+    counted = aggregate(
+        placed,
+        "scanned_name",
+        "split_start",
+        first_place="min(place)",
+        last_place="max(place)",
+        header="make_valid_utf8(min_by(maybe_header, place))",
     )
+    splits = project(counted, "*", header_fields=csv_fields("header")).collect()
     outlines: dict[str, FileOutline] = {}
     shifts = []
     for split in sorted(splits, key=lambda split: split.split_start):
+        # The scan reports the stored name, percent-encoded once more.
         name = unquote(unquote(split.scanned_name))
         seen = outlines.get(name, FileOutline(split.header, split.header_fields, row_count=-1))
         outlines[name] = replace(seen, row_count=seen.row_count + split.last_place - split.first_place + 1)
