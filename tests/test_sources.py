@@ -2,7 +2,6 @@
 
 import hashlib
 import random
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -140,11 +139,12 @@ def test_a_temporary_folder_takes_nothing_else_with_it(spark, landing):
     assert [path.name for path in landing.iterdir()] == ["keep.csv"]
 
 
-def test_scratch_space_is_the_configured_folder_and_required_on_a_cluster(spark):
-    assert Path(storage.work_folder(spark, "x")).parent == Path(spark.conf.get("spark.checkpoint.dir"))
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_scratch_space_is_the_configured_folder_and_required_on_a_cluster():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        storage.shared_folder(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
+    assert storage.work_folder(cluster, "rows").startswith("hdfs:///shared/rows-")
 
 
 def test_run_log_keeps_failures_and_lists_newest_first(warehouse):
