@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -74,30 +75,36 @@ def tally_requests(flights: DataFrame, requests: DataFrame, groupings: Mapping[s
     are tallied together, and only those cells are spread to their requests. The cost is one pass over the
     flights per 64 requests, however much the requests overlap.
     """
-    lists = {
-        name: f"IF(size({name}) > 0, {name}, IF({twin or 'NULL'} IS NULL, NULL, array({twin or 'NULL'})))"
-        for name, (_, twin) in SLICERS.items()
-    }
-    # Saved filters are few. In one partition, none of the lookups below needs a shuffle.
+    slots = _request_slots(requests)
+    selected = _with_request_masks(flights, slots, words=math.ceil(requests.count() / _MASK_BITS))
+    cells = m.tally_by_each(selected, {name: ("word", "mask", *keys) for name, keys in groupings.items()})
+    set_bits = f"filter(sequence(0, {_MASK_BITS - 1}), place -> getbit(mask, place) = 1)"
+    spread = project(cells, "*", slot=f"explode(transform({set_bits}, place -> word * {_MASK_BITS} + place))")
+    keys = dict.fromkeys(key for keys in groupings.values() for key in keys)
+    return m.tally(spread.join(slots.select("slot", "request_id"), "slot"), "request_id", "grouped_by", *keys)
+
+
+def _request_slots(requests: DataFrame) -> DataFrame:
+    """Each request's `slot` from 0, its `word` and `bit`, and per slicer the list that applies, if any."""
+    lists = {}
+    for name, (_, twin) in SLICERS.items():
+        single = f"IF({twin} IS NULL, NULL, array({twin}))" if twin else "NULL"
+        lists[name] = f"IF(size({name}) > 0, {name}, {single})"
+    # Saved filters are few. In one partition, none of the lookups that are built from them needs a shuffle.
     slots = project(requests.coalesce(1), "request_id", **lists, slot="row_number() OVER (ORDER BY request_id) - 1")
-    slots = project(slots, "*", word=f"int(slot DIV {_MASK_BITS})", bit=f"shiftleft(1L, slot % {_MASK_BITS})")
-    accept_anything = {f"any_{name}": f"bit_or(IF({name} IS NULL, bit, 0))" for name in SLICERS}
-    unrestricted = aggregate(slots, "word", **accept_anything)
+    return project(slots, "*", word=f"int(slot DIV {_MASK_BITS})", bit=f"shiftleft(1L, slot % {_MASK_BITS})")
 
-    last_word = max(requests.count() - 1, 0) // _MASK_BITS
-    marked = project(flights, "*", word=f"explode(sequence(0, {last_word}))").join(unrestricted, "word")
+
+def _with_request_masks(flights: DataFrame, slots: DataFrame, words: int) -> DataFrame:
+    """Each flight once per `word`, with the bits of the requests that select it as `mask`."""
+    unrestricted = {f"any_{name}": f"bit_or(IF({name} IS NULL, bit, 0))" for name in SLICERS}
+    marked = project(flights, "*", word=f"explode(sequence(0, {max(words - 1, 0)}))")
+    marked = marked.join(aggregate(slots, "word", **unrestricted), "word")
     for name, (attribute, _) in SLICERS.items():
         listed = project(slots, "word", "bit", **{attribute: f"explode({name})"})
         accepting = aggregate(listed, "word", attribute, **{f"listed_{name}": "bit_or(bit)"})
         marked = marked.join(accepting, ["word", attribute], "left")
-    mask = " & ".join(f"(any_{name} | coalesce(listed_{name}, 0))" for name in SLICERS)
-    selected = project(marked, "*", mask=mask).where("mask != 0")
-
-    cells = m.tally_by_each(selected, {name: ("word", "mask", *keys) for name, keys in groupings.items()})
-    set_bits = f"filter(sequence(0, {_MASK_BITS - 1}), place -> getbit(mask, place) = 1)"
-    spread = project(cells, "*", slot=f"explode(transform({set_bits}, place -> word * {_MASK_BITS} + place))")
-    keys = dict.fromkeys(key for keys in groupings.values() for key in keys)
-    return m.tally(spread.join(slots.select("slot", "request_id"), "slot"), "request_id", "grouped_by", *keys)
+    return project(marked, "*", mask=" & ".join(f"(any_{name} | coalesce(listed_{name}, 0))" for name in SLICERS))
 
 
 def kpis_per_request(flights: DataFrame, requests: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from dataclasses import asdict, dataclass
 from functools import partial
 from importlib.resources import files
 from importlib.resources.abc import Traversable
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,28 +54,32 @@ def run_reports(
     Each file is run before the next is read, so it may define a view for later ones. Only the writing of the
     resulting rows overlaps, which keeps the cluster busy through the small last stages of each report.
     """
-    scripts, errors = report_files(folder), {}
 
-    def attempt(name: str, step: Callable[..., DataFrame], *arguments: Any) -> DataFrame | None:
+    def start(name: str, script: Traversable) -> Callable[[], ReportOutcome]:
         try:
-            return step(*arguments)
+            return partial(_store, output, name, run_script(star, script, years))
         except Exception as error:
-            log.error("Report %s failed: %s", name, error)
-            errors[name] = str(error)
-            return None
-
-    def store(name: str, rows: DataFrame | None) -> ReportOutcome:
-        stored = None if rows is None else attempt(name, output.table(f"report_{name}").overwrite, rows)
-        if stored is None:
-            return ReportOutcome(name, "FAILED", error=errors[name])
-        return ReportOutcome(name, "SUCCESS", stored.count())
-
-    results = ((name, attempt(name, run_script, star, script, years)) for name, script in scripts)
-    outcomes = run_together(output.spark, (partial(store, name, rows) for name, rows in results))
+            return partial(_failure, name, error)
+
+    outcomes = run_together(output.spark, (start(name, script) for name, script in report_files(folder)))
     output.write_report("report_batch", {"reports": [asdict(outcome) for outcome in outcomes]})
     return outcomes
 
 
+def _store(output: Warehouse, name: str, rows: DataFrame) -> ReportOutcome:
+    """A statement that returns no columns, such as CREATE VIEW, leaves nothing to store."""
+    try:
+        row_count = output.table(f"report_{name}").overwrite(rows).count() if rows.columns else 0
+    except Exception as error:
+        return _failure(name, error)
+    return ReportOutcome(name, "SUCCESS", row_count)
+
+
+def _failure(name: str, error: Exception) -> ReportOutcome:
+    log.error("Report %s failed: %s", name, error)
+    return ReportOutcome(name, "FAILED", error=str(error))
+
+
 def _standard(name: str, spark: SparkSession, data_dir: str, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     return run_script(Star.at(spark, data_dir), dict(report_files(STANDARD_REPORTS))[name], years)
 

@@ -19,7 +19,8 @@ def star(spark, awkward_dir):
 
 def test_a_failing_report_is_recorded_and_the_rest_still_run(star, warehouse, landing):
     scripts = {
-        "3_last.sql": "SELECT * FROM dim_route",
+        "3_last.sql": "SELECT * FROM all_routes",
+        "0_view.sql": "CREATE OR REPLACE TEMP VIEW all_routes AS SELECT * FROM dim_route",
         "1_first.sql": "SELECT 1 AS one",
         "2_broken.sql": "SELECT nonsense",
         "2_raising.sql": "SELECT raise_error(route_code) IS NULL AS never FROM dim_route",
@@ -28,9 +29,13 @@ def test_a_failing_report_is_recorded_and_the_rest_still_run(star, warehouse, la
         (landing / name).write_text(text)
     outcomes = run_reports(star, warehouse, landing)
     assert [(each.report_name, each.status, each.row_count) for each in outcomes] == [
-        ("first", "SUCCESS", 1), ("broken", "FAILED", None), ("raising", "FAILED", None), ("last", "SUCCESS", 5),
+        ("view", "SUCCESS", 0),
+        ("first", "SUCCESS", 1),
+        ("broken", "FAILED", None),
+        ("raising", "FAILED", None),
+        ("last", "SUCCESS", 5),
     ]
-    assert "nonsense" in warehouse.read_report("report_batch")["reports"][1]["error"]
+    assert "nonsense" in warehouse.read_report("report_batch")["reports"][2]["error"]
     assert column(warehouse.read("report_first"), "one") == [1]
 
 
