@@ -43,6 +43,7 @@ _CALENDAR_ORDER = {"month_name": MONTH_NAMES, "day_name": DAY_NAMES}
 
 
 def flatten(star: Star) -> DataFrame:
+    """Exactly one row per fact. An unmatched key gives nulls and never drops a flight."""
     return star.flights(*ROLES).select(*FLAT_COLUMNS)
 
 

@@ -22,6 +22,7 @@ OUTCOMES = {
 
 
 def headline_figures(flights: DataFrame) -> DataFrame:
+    """One row. The delay burden sums only positive delays, so early arrivals don't hide late ones."""
     return project(
         m.tally(flights),
         total_flights="n_flights",

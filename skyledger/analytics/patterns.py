@@ -19,6 +19,7 @@ PLAUSIBLE_DELAYS = "cancelled = 0 AND departure_delay_minutes > -30 AND arrival_
 
 
 def by_season(flights: DataFrame) -> DataFrame:
+    """One row per calendar month that has flights, with the years merged."""
     return project(
         m.tally_members(flights, "month", "quarter", "month_name"),
         "month",
@@ -34,6 +35,7 @@ def by_season(flights: DataFrame) -> DataFrame:
 
 
 def by_weekday(flights: DataFrame) -> DataFrame:
+    """One row per weekday that has flights. Weekday 1 is Monday."""
     return project(
         m.tally_members(flights, "day_of_week", "day_name"),
         "day_of_week",
@@ -47,6 +49,7 @@ def by_weekday(flights: DataFrame) -> DataFrame:
 
 
 def by_hour(flights: DataFrame) -> DataFrame:
+    """One row per scheduled departure hour, with every late mark counted against the eligible flights."""
     return project(
         m.tally_members(flights, "departure_hour"),
         "departure_hour",

@@ -61,6 +61,7 @@ class Slice:
         return cls(**chosen)
 
     def apply(self, flights: DataFrame) -> DataFrame:
+        """The selected flights. An unknown attribute matches no list."""
         for name, attribute in _ATTRIBUTES.items():
             if values := getattr(self, name):
                 flights = flights.where(F.col(attribute).isin(list(values)))

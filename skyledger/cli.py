@@ -95,6 +95,14 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
             print(folder)
 
 
+def export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Save every table as a new table of a database in Spark's catalog."""
+    warehouse = Warehouse(spark, options.data)
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": options.database})
+    for name in warehouse.table_names():
+        warehouse.table(name).export(f"{options.database}.{name}", options.format)
+
+
 def inspect(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the size and first keys of every star table, and the run log newest first."""
     _output(inspect_star(_star(spark, options), Warehouse.scratch(spark)), options)
@@ -162,6 +170,9 @@ def _parser() -> argparse.ArgumentParser:
     assembling.add_argument("folder", help="where to write the yearly files")
     assembling.add_argument("--overwrite", action="store_true", help="replace yearly files that exist")
     command(compact, data)
+    exporting = command(export, data)
+    exporting.add_argument("database")
+    exporting.add_argument("--format", default="parquet", help="any table format that the cluster has")
     command(inspect, star, show)
     command(cubes, star, store, show).add_argument("--force", action="store_true", help="rebuild even if all exist")
     command(reports, star, store).add_argument("--folder", type=Path, default=STANDARD_REPORTS)

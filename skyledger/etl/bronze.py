@@ -163,6 +163,7 @@ def _load(warehouse: Warehouse, files: Sequence[Entry], max_rows: int | None) ->
 
 
 def load_report(outcomes: Sequence[FileOutcome]) -> dict[str, Any]:
+    """The JSON report of one load: its status, totals and files."""
     files = [asdict(outcome) for outcome in outcomes]
     totals = {count: sum(file[count] for file in files) for count in ("rows_inserted", "rejected_rows")}
     return {"status": overall_status(outcomes), **totals, "files": files}

@@ -38,6 +38,7 @@ class Increment:
         return f"{self.id_column} - ({self.first_id}L) + 1 + ({above}L)"
 
     def last_new_id(self, above: int) -> int:
+        """The highest id that `new_id` can give."""
         return self.last_id - self.first_id + 1 + above
 
 

@@ -31,6 +31,7 @@ _SILVER_MEASURES = """bronze_input_rows bigint, silver_rows bigint, duplicates_r
 
 
 def schema_check(columns: list[str]) -> dict[str, Any]:
+    """Whether a table with these columns has all required fields, and which it lacks."""
     missing = missing_required_fields(columns)
     return {"is_valid": not missing, "columns": len(columns), "required": len(REQUIRED_FIELDS), "missing": missing}
 

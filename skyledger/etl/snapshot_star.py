@@ -50,9 +50,11 @@ class Dimension:
         return number_in_order(known(sets, self.attributes[0]).distinct(), self.key, *self.attributes)
 
     def rebuild(self, warehouse: Warehouse, silver: DataFrame) -> DataFrame:
+        """Overwrite the dimension's table, and return it as stored."""
         return warehouse.table(self.table).overwrite(self.build(silver))
 
     def resolve(self, flights: DataFrame, members: DataFrame) -> DataFrame:
+        """Add this dimension's foreign keys to the flights, from the `members` that `build` gave."""
         for foreign_key, columns in self.mentions.items():
             theirs = [f"member_{column}" for column in columns]
             same = F.expr(" AND ".join(f"{mine} <=> {other}" for mine, other in zip(columns, theirs)))

@@ -61,4 +61,5 @@ def time_block(hour: str) -> str:
 
 
 def part_of_day(hour: str) -> str:
+    """The name of the hour's quarter of the day, starting with night at midnight."""
     return f"get(array('night', 'morning', 'afternoon', 'evening'), CAST({hour} DIV 6 AS INT))"

@@ -77,6 +77,7 @@ class Clustering:
 
 
 def behaviour_of(flights: DataFrame, key: str, min_flights: int) -> DataFrame:
+    """The five features of every value of `key` that has enough flights for them to mean something."""
     return aggregate(known(flights, key), key, **BEHAVIOUR).where(f"total_flights >= {min_flights}")
 
 

@@ -12,6 +12,7 @@ _LAYOUT = "source_file string, name_year int, rows_before bigint, header_width i
 
 
 def header_names(outline: FileOutline) -> list[str]:
+    """The header's names as bronze spells its columns. A blank name keeps its place and maps to nothing."""
     return [field.strip(" \t").lower() for field in outline.header_fields]
 
 

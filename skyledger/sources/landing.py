@@ -45,6 +45,7 @@ def stored_name(file_name: str) -> str:
 
 
 def delivered_file(path: str, size: int) -> Entry:
+    """A file under the name it was delivered with, which undoes `stored_name`."""
     return Entry(unquote(path.rpartition("/")[2]), path, size, is_folder=False)
 
 

@@ -62,6 +62,7 @@ class Star:
 
     @classmethod
     def at(cls, spark: SparkSession, data_dir: str) -> Star:
+        """The star of a warehouse, or of a folder of `<table>.parquet` exports."""
         return cls(partial(read_table, spark, data_dir))
 
     @property

@@ -126,6 +126,12 @@ class Table:
         self._commit([*large, merged.folder], merged.rows.schema)
         return len(small)
 
+    def export(self, catalog_table: str, table_format: str = "parquet") -> None:
+        """Save the rows as a new table of Spark's catalog, with the declared column comments, for other tools."""
+        rows = self.read()
+        commented = (rows[field.name].alias(field.name, metadata=field.metadata) for field in self._schema())
+        rows.select(*commented).write.saveAsTable(catalog_table, format=table_format)
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes. Housekeeping may expire them once no job or copy reads them."""
         in_use = {folder.path for folder in self._folders()}

@@ -52,6 +52,7 @@ def start_bronze_load(arrivals: DataFrame, warehouse: Warehouse, every: str | No
 
 
 def load_arrived_files(batch: MicroBatch) -> list[FileOutcome]:
+    """Ingest the files that a batch of `watch_landing_folder` announces."""
     sizes = dict(batch.rows.collect())
     outcomes = ingest_files(batch.warehouse, [delivered_file(path, size) for path, size in sorted(sizes.items())])
     if any(outcome.status != "SKIPPED" for outcome in outcomes):

@@ -137,6 +137,13 @@ def test_files_are_checked_assembled_watched_into_the_star_and_compacted(landing
     assert logged(warehouse) == [("bronze", "SUCCESS", 18), ("silver", "SUCCESS", 15), ("gold", "SUCCESS", 15)]
 
 
+def test_tables_are_exported_to_the_catalog_with_their_comments_and_never_over_another(spark, warehouse):
+    stored = warehouse.table("fact_flight").append(frame(spark, "fact_flight", [fact_row(1)]))
+    assert [main(["export", "published", "--data", warehouse.root]) for _ in range(2)] == [0, 1]
+    assert_same_rows(spark.table("published.fact_flight"), stored)
+    assert spark.catalog.listColumns("published.fact_flight")[0].description == "load order"
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     assert "executive_kpis: One row of" in capsys.readouterr().out
