@@ -13,6 +13,7 @@ from skyledger.functions.ratios import percent_or_zero
 from skyledger.operators.frames import project
 from skyledger.operators.ranking import top
 from skyledger.sources.star import read_flights
+from skyledger.sources.storage import materialize
 from skyledger.sources.tables import read_table
 
 # Labels by the least number of flights that earns them.
@@ -62,25 +63,30 @@ def least_reliable_pairs(flights: DataFrame, count: int = 20) -> DataFrame:
     return top(pairs, count, F.desc("delay_rate"), *_PAIR)
 
 
-def tally_questions(flights: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per request_id, the tallies of the flights that it asks about, all 0 if there are none.
+def answer_requests(flights: DataFrame, requests: DataFrame, **figures: str) -> DataFrame:
+    """Per request_id, `figures` over the tallies of the flights that it asks about, which are 0 without any.
 
     Matching requests against flights would be a nested loop. Instead flights are tallied for all 16 combinations
-    of fixed attributes, whose size the dimensions bound, and a request is one equi-join lookup.
+    of fixed attributes, whose size the dimensions bound, and each distinct question is one equi-join lookup.
+    The answers are stored, so that Spark sees how few they are and needn't shuffle a question that everyone asks.
     """
     subsets = [fixed for size in range(len(_QUESTION) + 1) for fixed in combinations(_QUESTION, size)]
-    answers = m.tally_by_each(flights, {" ".join(fixed): fixed for fixed in subsets})
+    cells = m.tally_by_each(flights, {" ".join(fixed): fixed for fixed in subsets})
     # A null that stands for an unknown attribute, and not for "any", answers no question.
     filled = ", ".join(f"IF({attribute} IS NULL, NULL, '{attribute}')" for attribute in _QUESTION)
-    answers = answers.where(f"grouped_by = concat_ws(' ', {filled})")
-    asked = project(requests, "request_id", **{f"asked_{attribute}": value for attribute, value in _QUESTION.items()})
-    same_question = F.expr(" AND ".join(f"asked_{attribute} <=> {attribute}" for attribute in _QUESTION))
-    return asked.join(answers, same_question, "left").select("request_id", *m.TALLIES).fillna(0)
+    cells = cells.where(f"grouped_by = concat_ws(' ', {filled})")
 
+    # Structs compare their null fields as equal.
+    question = f"struct({', '.join(_QUESTION)})"
+    asked = project(project(requests, "request_id", **_QUESTION), "request_id", question=question)
+    found = asked.select("question").distinct().join(project(cells, *m.TALLIES, question=question), "question", "left")
+    answers = materialize(project(found.fillna(0), "question", **figures), "answers")
+    return asked.join(answers, "question", "left").drop("question")
 
-def _tally_stored_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def _answer_stored_requests(spark: SparkSession, data_dir: str, **figures: str) -> DataFrame:
     flights = read_flights(spark, data_dir, "date", "airline", "route")
-    return tally_questions(flights, read_table(spark, data_dir, "risk_requests"))
+    return answer_requests(flights, read_table(spark, data_dir, "risk_requests"), **figures)
 
 
 def airline_route_risk(spark: SparkSession, data_dir: str, min_flights: int = 25, count: int = 20) -> DataFrame:
@@ -95,9 +101,9 @@ def airline_route_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_calculator(spark: SparkSession, data_dir: str) -> DataFrame:
     """The historical delay risk for every requested mix of airline, route, weekday and hour."""
-    return project(
-        _tally_stored_questions(spark, data_dir),
-        "request_id",
+    return _answer_stored_requests(
+        spark,
+        data_dir,
         sample_size="n_arrivals",
         delay_probability=m.DELAY_RATE,
         avg_delay=m.MEAN_DELAY,
@@ -107,9 +113,9 @@ def risk_calculator(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gated_risk_calculator(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk as travellers are shown it: late marks per flown flight, and no estimate below 20 scheduled flights."""
-    return project(
-        _tally_stored_questions(spark, data_dir),
-        "request_id",
+    return _answer_stored_requests(
+        spark,
+        data_dir,
         sample_size="n_flights",
         delay_probability=f"IF(n_flights >= 20, {percent_or_zero('n_marked_late', 'n_flown')}, NULL)",
         avg_delay=f"IF(n_flights >= 20, {m.HEADLINE_MEAN_DELAY}, NULL)",

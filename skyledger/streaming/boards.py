@@ -22,7 +22,7 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _AIRPORT_DAY = ("airport_id", "flight_date")
 _PLACE_AND_ORDER = ("flight_key", "date_key", "origin_airport_key")
 # Flight keys are unique, so a block of this many keys holds at most as many alerts.
-_KEYS_PER_BLOCK = 1_000_000
+_KEYS_PER_BLOCK = 100_000
 
 
 def _at_airport_and_day(facts: DataFrame, star: Star) -> DataFrame:

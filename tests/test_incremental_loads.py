@@ -122,3 +122,10 @@ def test_upserting_the_same_rows_again_changes_no_dimension(spark, awkward_dir):
     upsert_dimensions(warehouse, warehouse.read("silver_flights"))
     for name, rows in once.items():
         assert_same_rows(warehouse.read(name), rows)
+
+
+def test_a_member_stored_twice_does_not_multiply_flights(spark, warehouse):
+    twice = [{"airline_key": key, "reporting_airline": "ZZ"} for key in (7, 3)]
+    warehouse.table("dim_airline").append(frame(spark, "dim_airline", twice))
+    warehouse.table("silver_flights").append(frame(spark, "silver_flights", [silver_row(1)]))
+    assert column(load_facts(warehouse).inserted, "airline_key") == [3]

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from skyledger.analytics import risk
 from skyledger.catalog import find_queries
 from skyledger.etl import facts
 from skyledger.session import session_settings
@@ -34,7 +35,9 @@ def test_no_analysis_compares_all_pairs_or_calls_python_per_row(spark, awkward_d
         "route_airline_comparison",
     ],
 )
-def test_several_groupings_share_one_scan_of_the_fact(spark, awkward_dir, name):
+def test_several_groupings_share_one_scan_of_the_fact(spark, awkward_dir, monkeypatch, name):
+    # Left unstored, the risk answers keep the scan behind them in the plan.
+    monkeypatch.setattr(risk, "materialize", lambda rows, label: rows)
     assert plan_of(QUERIES[name](spark, awkward_dir)).count("fact_flight.parquet") == 1
 
 
