@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.functions.delays import delay_group
 from skyledger.operators.frames import aggregate, known, project
 from skyledger.sources.star import read_flights
+from skyledger.sources.storage import materialize
 from skyledger.sources.tables import Warehouse
 
+# A history of this size takes about 200 MB as a hash table, which is worth it to leave the flights unshuffled.
+MAX_BROADCAST_ROUTE_DAYS = 2_000_000
+
 
 def route_history(flights: DataFrame, days: int) -> DataFrame:
     """Per route_key and flight_date, the route's labelled flights and delay rate over the `days` days before.
@@ -35,8 +40,11 @@ def route_history(flights: DataFrame, days: int) -> DataFrame:
 def feature_table(flights: DataFrame, history_days: int = 28) -> DataFrame:
     """One row per flown, dated flight. No feature uses an outcome of the flight's own day or a later one."""
     flown = known(flights.where("cancelled = 0"), "flight_date")
+    history = materialize(route_history(flown, history_days), "route-history")
+    if history.count() <= MAX_BROADCAST_ROUTE_DAYS:
+        history = F.broadcast(history)
     return project(
-        flown.join(route_history(flown, history_days), ["route_key", "flight_date"], "left"),
+        flown.join(history, ["route_key", "flight_date"], "left"),
         "flight_key",
         "month",
         "day_of_week",

@@ -8,7 +8,10 @@ import pytest
 from skyledger.analytics import risk
 from skyledger.catalog import find_queries
 from skyledger.etl import facts
+from skyledger.mining import features
+from skyledger.operators import merging
 from skyledger.session import session_settings
+from skyledger.sources import landing
 from skyledger.sources.star import Star
 from tests.support import ask_duckdb, assert_same_rows, column, frame, silver_row
 from tests.test_queries_against_sql import statement_of
@@ -50,9 +53,15 @@ def test_unused_tallies_cost_no_columns_and_filters_reach_the_scan(spark, awkwar
 
 @pytest.mark.parametrize(
     "name",
-    ["flights_flat", "filtered_kpis", "delay_outliers", "silver_quarantine", "star_full_rebuild", "flight_features"],
+    [
+        "flights_flat", "filtered_kpis", "delay_outliers", "silver_quarantine", "star_full_rebuild", "flight_features",
+        "bronze_lineage_rows", "risk_calculator",
+    ],
 )
-def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, name):
+def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(features, "MAX_BROADCAST_ROUTE_DAYS", 0)
+    monkeypatch.setattr(landing, "MAX_BROADCAST_VALUES", 0)
+    monkeypatch.setattr(merging, "MAX_BROADCAST_KEYS", 0)
     with session_settings(spark, NO_BROADCASTS):
         result = QUERIES[name](spark, awkward_dir)
         assert "Broadcast" not in plan_of(result)
