@@ -66,7 +66,14 @@ def _chunks(path: str) -> Iterator[bytes]:
             yield chunk
 
 
-def _open_for_writing(path: str, offset: int | None):
+def read_range(path: str, start: int, stop: int) -> bytes:
+    """The bytes of a file from `start` up to `stop`, for use inside a task."""
+    system, inside = _locate(path)
+    with system.open_input_file(inside) as file:
+        return file.read_at(stop - start, start)
+
+
+def open_for_writing(path: str, offset: int | None = None):
     system, inside = _locate(path)
     if offset is None:
         return system.open_output_stream(inside, compression=None)
@@ -87,7 +94,7 @@ def _hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _copy_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for copy in batch.to_pylist():
-            with _open_for_writing(copy["target"], copy["offset"]) as target:
+            with open_for_writing(copy["target"], copy["offset"]) as target:
                 for part in copy["parts"]:
                     for chunk in _chunks(part):
                         target.write(chunk)
