@@ -23,8 +23,8 @@ from skyledger.llm.html_lines import content_lines
 from skyledger.operators.frames import project
 from skyledger.operators.ranking import number_in_order
 
-# A page is compared with this many pages before it and as many after it.
-REACH = 2
+# A page is compared with this many others.
+NEIGHBOURS = 4
 
 _RUN_PAGES = 1024
 # Alignments with more cells than this are halved first, which keeps their memory linear.
@@ -96,7 +96,7 @@ def template_lines(hashes: list[int], lengths: list[int], declared: bool, neighb
     most_shared = sum(lengths) * (0.5 if declared else 0.95)
     alignments = [common_subsequence(hashes, other) for other in neighbours]
     witnesses = [places for places in alignments if sum(lengths[place] for place in places) <= most_shared]
-    needed = 2 * REACH if declared else len(witnesses) / 2
+    needed = NEIGHBOURS if declared else len(witnesses) / 2
     votes = Counter(place for places in witnesses for place in places)
     return sorted(place for place, count in votes.items() if count >= needed)
 
@@ -125,13 +125,22 @@ def _remaining_text(pages: pa.Array, templates: pa.Array) -> pa.Array:
 
 
 def _with_neighbours(outlines: DataFrame) -> DataFrame:
-    """Add the line hashes of the host's nearest pages by path. Pages at the edge of a run are lent to the next."""
+    """Add the line hashes of the host's nearest pages: those with most folders in common, then the closest by path.
+
+    The pages are numbered in the order of their URLs. Those at the edge of a run of numbers are lent to the next run.
+    """
     ranked = number_in_order(outlines, "rank", "host", "path", "page")
-    runs = f"array_distinct(array((rank - {REACH}) DIV {_RUN_PAGES}, (rank + {REACH}) DIV {_RUN_PAGES}))"
-    near = f"OVER (PARTITION BY run, host ORDER BY rank ROWS BETWEEN {REACH} PRECEDING AND {REACH} FOLLOWING)"
-    paired = project(project(ranked, "*", run=f"explode({runs})"), "*", near=f"collect_list(struct(rank, outline.hashes)) {near}")
+    runs = f"array_distinct(array((rank - {NEIGHBOURS}) DIV {_RUN_PAGES}, (rank + {NEIGHBOURS}) DIV {_RUN_PAGES}))"
+    around = f"PARTITION BY run, host ORDER BY rank ROWS BETWEEN {NEIGHBOURS} PRECEDING AND {NEIGHBOURS} FOLLOWING"
+    in_runs = project(ranked, "*", run=f"explode({runs})", steps="split(path, '/')")
+    paired = project(in_runs, "*", near=f"collect_list(struct(rank, steps, outline.hashes)) OVER ({around})")
+    by_nearness = """sort_array(transform(filter(near, other -> other.rank <> rank), other -> struct(
+        -array_position(array_append(zip_with(steps, other.steps, (a, b) -> a <=> b), false), false) AS remoteness,
+        abs(other.rank - rank) AS distance,
+        other.hashes AS hashes
+    )))"""
     own = paired.where(f"run = rank DIV {_RUN_PAGES}")
-    return project(own, "page", "outline", neighbours="filter(near, other -> other.rank <> rank).hashes")
+    return project(own, "page", "outline", neighbours=f"slice({by_nearness}.hashes, 1, {NEIGHBOURS})")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
