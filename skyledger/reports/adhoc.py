@@ -1,15 +1,19 @@
 """A caller's own SELECT over the star.
 
-The guard asks Spark's parser and analyser what a statement is, since a check of its first word would let
-`WITH ... INSERT` through. It keeps callers from changing or reading anything else. It doesn't limit their cost.
+The guard asks Spark's parser what a statement is, since a check of its first word would let `WITH ... INSERT`
+through, and a list of words would refuse harmless names and comments. It looks at the parsed plan before anything is
+resolved, so no other table or file is ever opened. It keeps callers from changing or reading anything else. It doesn't
+limit their cost.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.errors import ParseException
+from py4j.java_gateway import JavaObject
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.frames import project
@@ -25,9 +29,26 @@ WEEKEND_DELAYS_BY_STATE = """
     GROUP BY state_code, is_weekend
 """
 
-# Ways for a SELECT to call into the JVM, to build such a call's name, or to read settings and the environment.
-_ESCAPES = re.compile(r"\b(?:reflect|try_reflect|java_method|identifier)\b|\$\{", re.IGNORECASE)
-_SOURCES_WITHOUT_DATA = {"OneRowRelation", "LocalRelation", "Range", "CTERelationRef", "UnionLoopRef"}
+# Functions that call into the JVM.
+_ESCAPES = {"reflect", "try_reflect", "java_method"}
+# Table functions that only make rows out of their arguments.
+_ROW_MAKERS = {
+    "explode",
+    "explode_outer",
+    "inline",
+    "inline_outer",
+    "json_tuple",
+    "posexplode",
+    "posexplode_outer",
+    "range",
+    "stack",
+}
+# Parts of a parsed plan that are refused outright, and why.
+_REFUSED_NODES = {
+    "ScriptTransformation": "Scripts are not allowed",
+    "ExpressionWithUnresolvedIdentifier": "Names must be spelled out",
+    "PlanWithUnresolvedIdentifier": "Names must be spelled out",
+}
 
 
 class QueryRefused(ValueError):
@@ -43,33 +64,69 @@ class Answer:
     row_count: int
 
 
+def _each(iterator: JavaObject) -> Iterator[Any]:
+    while iterator.hasNext():
+        yield iterator.next()
+
+
+def _name_parts(parts: JavaObject) -> list[str]:
+    return [part.lower() for part in _each(parts.iterator())]
+
+
+class _Guard:
+    """Visits every field of a parsed plan, so that nothing can hide in a subquery, a named window or a hint."""
+
+    def __init__(self, spark: SparkSession):
+        self._product, self._iterable = map(spark._jvm.Class.forName, ("scala.Product", "scala.collection.Iterable"))
+
+    def check(self, node: Any, readable: frozenset[str]) -> None:
+        """`readable` holds the star's tables and the common table expressions that are in scope."""
+        if not isinstance(node, JavaObject):
+            return
+        if self._iterable.isInstance(node):
+            parts = _each(node.iterator())
+        elif not self._product.isInstance(node):
+            return
+        elif (kind := node.productPrefix()) == "UnresolvedWith":
+            for named in _each(node.cteRelations().iterator()):
+                with_own = readable | {named._1().lower()}
+                self.check(named._2(), with_own if node.allowRecursion() else readable)
+                readable = with_own
+            parts = [node.child()]
+        else:
+            self._check_names(kind, node, readable)
+            parts = _each(node.productIterator())
+        for part in parts:
+            self.check(part, readable)
+
+    @staticmethod
+    def _check_names(kind: str, node: JavaObject, readable: frozenset[str]) -> None:
+        if kind in _REFUSED_NODES:
+            raise QueryRefused(_REFUSED_NODES[kind])
+        if kind == "UnresolvedRelation":
+            *qualifiers, name = _name_parts(node.multipartIdentifier())
+            if qualifiers or name not in readable:
+                raise QueryRefused("Only the tables of the star may be read")
+        elif kind == "UnresolvedTableValuedFunction" and ".".join(_name_parts(node.name())) not in _ROW_MAKERS:
+            raise QueryRefused("Only the tables of the star may be read")
+        elif kind == "UnresolvedFunction" and (name := _name_parts(node.nameParts())[-1]) in _ESCAPES:
+            raise QueryRefused(f"{name} is not allowed")
+        elif kind == "UnresolvedGenerator" and (name := node.name().unquotedString().lower()) not in _ROW_MAKERS:
+            raise QueryRefused(f"{name} is not allowed")
+
+
 def guarded_select(star: Star, query: str) -> DataFrame:
     """The query as a frame that hasn't run yet. Raises QueryRefused for anything but a SELECT over the star."""
-    query = query.strip().removesuffix(";")
-    if escape := _ESCAPES.search(query):
-        raise QueryRefused(f"{escape.group()} is not allowed")
+    spark, query = star.fact.sparkSession, query.strip().removesuffix(";")
+    # Spark replaces these with settings and environment variables before it parses, in strings and comments too.
+    if "${" in query:
+        raise QueryRefused("Variable substitution is not allowed")
     try:
-        star.fact.sparkSession._jsparkSession.sessionState().sqlParser().parseQuery(query)
-    except ParseException as error:
+        plan = spark._jsparkSession.sessionState().sqlParser().parseQuery(query)
+    except AnalysisException as error:
         raise QueryRefused("Only a single SELECT statement is allowed") from error
-    rows = star.sql(query)
-    _check_sources(rows._jdf.queryExecution().analyzed())
-    return rows
-
-
-def _check_sources(plan) -> None:
-    kind = plan.nodeName()
-    if kind == "View":
-        if not plan.isTempView() or plan.desc().identifier().unquotedString() not in STAR_TABLES:
-            raise QueryRefused("Only the tables of the star may be read")
-        return
-    if kind == "ScriptTransformation":
-        raise QueryRefused("Scripts are not allowed")
-    if plan.children().isEmpty() and kind not in _SOURCES_WITHOUT_DATA:
-        raise QueryRefused("Only the tables of the star may be read")
-    for parts in (plan.children(), plan.subqueries()):
-        for index in range(parts.size()):
-            _check_sources(parts.apply(index))
+    _Guard(spark).check(plan, frozenset(STAR_TABLES))
+    return star.sql(query)
 
 
 def answer(star: Star, query: str) -> Answer:
