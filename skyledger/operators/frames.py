@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -39,9 +39,10 @@ def aggregate_by_each(rows: DataFrame, groupings: Mapping[str, Sequence[str]], /
     return grouped.agg(*_columns({"grouped_by": f"CASE grouping_id() {cases} END", **measures}))
 
 
-def row_count(rows: DataFrame, name: str) -> DataFrame:
-    """The number of rows as a one-row frame, to be run together with other totals."""
-    return aggregate(rows, **{name: "count(1)"})
+def measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, Observation]:
+    """The same rows, and aggregates over them that are taken while they are written, without a job of their own."""
+    observation = Observation()
+    return rows.observe(observation, *_columns(measures)), observation
 
 
 def known(rows: DataFrame, *columns: str) -> DataFrame:

@@ -14,6 +14,11 @@ from skyledger.operators.ranking import first_rows
 MAX_BROADCAST_KEYS = 2_000_000
 
 
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """`count` rows of one 8-byte key, to be joined to wide rows without shuffling those if that is safe."""
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+
+
 def stored_matches(stored: DataFrame, arriving: DataFrame, key: str, arriving_rows: int, **measures: str) -> DataFrame:
     """One row per stored `key` that also arrives, with aggregates over its stored rows. Rarely, another key slips in.
 
@@ -26,17 +31,21 @@ def stored_matches(stored: DataFrame, arriving: DataFrame, key: str, arriving_ro
     return aggregate(stored, key, **measures).join(arriving.select(key).distinct(), key)
 
 
-def first_unseen(arriving: DataFrame, stored: DataFrame, key: str, order: str, arriving_rows: int) -> DataFrame:
-    """For every `key` that the stored table lacks, its first arriving row by the never-null column `order`.
+def first_except(arriving: DataFrame, seen: DataFrame, key: str, order: str) -> DataFrame:
+    """For every `key` that isn't among those `seen`, its first arriving row by the never-null column `order`.
 
-    The stored keys enter `first_rows` as empty rows that sort first. An anti-join would instead shuffle all
+    The seen keys enter `first_rows` as empty rows that sort first. An anti-join would instead shuffle all
     copies of a hot key to one task before any is dropped.
     """
-    seen = stored_matches(stored, arriving, key, arriving_rows, copies="count(1)").select(key)
-    candidates = arriving.unionByName(seen, allowMissingColumns=True)
+    candidates = arriving.unionByName(seen.select(key), allowMissingColumns=True)
     return known(first_rows(candidates, [key], f"{order} NULLS FIRST"), order)
 
 
+def first_unseen(arriving: DataFrame, stored: DataFrame, key: str, order: str, arriving_rows: int) -> DataFrame:
+    """For every `key` that the stored table lacks, its first arriving row by the never-null column `order`."""
+    return first_except(arriving, stored_matches(stored, arriving, key, arriving_rows, copies="count(1)"), key, order)
+
+
 def upsert(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows, with `changed` in place of those that have the same keys."""
     return stored.join(changed, list(keys), "left_anti").unionByName(changed)

@@ -2,67 +2,52 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 
-from skyledger.operators.frames import aggregate, project
-from skyledger.session import small_frame
+from skyledger.operators.frames import aggregate, measured, project
 from skyledger.sources.storage import materialize, temporary_folder
 
-# A graph of up to this many edges is 24 MB, and is solved in less time than it takes to schedule one shuffle.
-MAX_IN_MEMORY_EDGES = 1_000_000
+# Scores are written to the shared folder after so many steps, which keeps the plan short and survives lost executors.
+_STEPS_PER_WRITE = 8
 
 
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_in_memory_edges: int = MAX_IN_MEMORY_EDGES
-) -> DataFrame:
-    """`node` and `score` for edges (source, target, weight) with bigint nodes and positive weights.
+def _shares(edges: DataFrame) -> DataFrame:
+    """Each edge's share of its source's weight. Every node also gets an edge to itself that carries nothing, so that it
+    stays in every step, and that says whether it `is_stranded` without a real one."""
+    ends = edges.selectExpr("stack(2, source, double(weight), target, 0D) AS (source, outgoing)")
+    nodes = aggregate(ends, "source", outgoing="sum(outgoing)")
+    shares = project(edges.join(nodes, "source"), "source", "target", share="weight / outgoing", is_stranded="false")
+    return shares.union(project(nodes, "source", target="source", share="0D", is_stranded="outgoing = 0"))
+
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """`node` and `score` for edges (source, target, weight) with positive weights.
 
     A node passes `damping` of its score along its edges in proportion to their weights, or evenly to all nodes
-    if it has none. Scores add up to 1. Iteration ends when they move by less than `tolerance` in total.
+    if it has none. Scores add up to 1. Iteration ends when they move by less than `tolerance` in total from one write
+    to the next. What all nodes get alike is worked out only at those writes, which leads to the same fixed point.
     The edges are read several times, so they should be stored.
     """
-    size = edges.count()
-    solve = _iterate_in_memory if size <= max_in_memory_edges else _iterate_with_joins
-    return solve(edges, damping, tolerance) if size else project(edges, node="source", score="0D")
-
-
-def _iterate_in_memory(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    table = edges.select("source", "target", "weight").toArrow()
-    nodes, (source, target) = np.unique([table["source"].to_numpy(), table["target"].to_numpy()], return_inverse=True)
-    weight = table["weight"].to_numpy()
-    outgoing = np.bincount(source, weight, len(nodes))
-    share = weight / outgoing[source]
-    score, moved = np.full(len(nodes), 1 / len(nodes)), np.inf
-    while moved >= tolerance:
-        everyone = (1 - damping + damping * score[outgoing == 0].sum()) / len(nodes)
-        previous, score = score, everyone + damping * np.bincount(target, score[source] * share, len(nodes))
-        moved = np.abs(score - previous).sum()
-    scores = ({"node": node, "score": value} for node, value in zip(nodes.tolist(), score.tolist()))
-    return small_frame(edges.sparkSession, scores, "node bigint, score double")
-
-
-def _iterate_with_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Each step's scores are written to the shared folder, so the plan stays short and survives lost executors."""
-    ends = edges.selectExpr("stack(2, source, double(weight), target, 0D) AS (node, outgoing)")
     with temporary_folder(edges.sparkSession, "pagerank") as folder:
-        nodes = materialize(aggregate(ends, "node", outgoing="sum(outgoing)"), "nodes", folder)
-        size = nodes.count()
-        scores = project(nodes, "*", score=f"1D / {size}", previous="0D")
-        while True:
-            state = aggregate(
-                scores, moved="sum(abs(score - previous))", stranded="sum(IF(outgoing = 0, score, 0))"
-            ).first()
-            if state.moved < tolerance:
-                return materialize(scores.select("node", "score"), "scores")
-            sent = edges.join(scores.withColumnRenamed("node", "source"), "source")
-            received = aggregate(sent, "target", inflow="sum(score * weight / outgoing)").toDF("node", "inflow")
-            everyone = (1 - damping + damping * state.stranded) / size
-            step = project(
-                scores.join(received, "node", "left"),
-                "node",
-                "outgoing",
-                previous="score",
-                score=f"{everyone!r}D + {damping!r}D * coalesce(inflow, 0)",
-            )
-            scores = materialize(step, "scores", folder)
+        shares, graph = measured(
+            _shares(edges), total="double(count_if(share = 0))", stranded="double(count_if(is_stranded))"
+        )
+        shares, state = materialize(shares, "shares", folder), graph.get
+        size, scores = state["total"], project(shares.where("share = 0"), "source", score="1D")
+        while size and state.get("moved", 1) >= tolerance:
+            everyone = (1 - damping + damping * state["stranded"] / state["total"]) / size
+            scores = project(project(scores, "source", score=f"score / {state['total']!r}D"), "*", before="score")
+            for _ in range(_STEPS_PER_WRITE):
+                scores = aggregate(
+                    shares.join(scores, "source"),
+                    "target",
+                    score=f"{everyone!r}D + {damping!r}D * sum(score * share)",
+                    before="max(IF(share = 0, before, NULL))",
+                    stranded="any(is_stranded)",
+                ).withColumnRenamed("target", "source")
+            totals = {
+                "total": "sum(score)", "stranded": "sum(IF(stranded, score, 0))", "moved": "sum(abs(score - before))"
+            }
+            scores, written = measured(scores, **totals)
+            scores, state = materialize(scores, "scores", folder), written.get
+        return materialize(project(scores, node="source", score=f"try_divide(score, {state['total']!r}D)"), "scores")

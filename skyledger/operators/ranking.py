@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import aggregate, project
+from skyledger.operators.frames import aggregate, known, project
 from skyledger.sources.storage import materialize
 
 _KEY_LANES = 64
+# Up to this count, Spark limits the rows per key before the shuffle as well.
+_MAP_SIDE_LIMIT = 1000
 
 
 def top(rows: DataFrame, count: int, *order: Column | str, rank: str = "rank_no") -> DataFrame:
@@ -20,7 +22,7 @@ def top(rows: DataFrame, count: int, *order: Column | str, rank: str = "rank_no"
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int = 1) -> DataFrame:
-    """Each key's first `count` rows by the SQL ordering `order`.
+    """Each key's first `count` rows by the SQL ordering `order`. For a large count, use `lowest_rows`.
 
     Up to a count of 1000 Spark applies it on both sides of the shuffle, so a hot key costs `count` rows per task.
     """
@@ -28,6 +30,13 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int = 1)
     return project(rows, "*", _position=position).where(f"_position <= {count}").drop("_position")
 
 
+def lowest_rows(rows: DataFrame, keys: Sequence[str], column: str, count: int) -> DataFrame:
+    """Each non-null key's `count` rows with the lowest `column`. No count sorts a key in one task."""
+    if count <= _MAP_SIDE_LIMIT:
+        return first_rows(known(rows, *keys), keys, column, count)
+    return number_in_groups(rows, "_position", keys, column).where(f"_position <= {count}").drop("_position")
+
+
 def number_in_order(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     """Number the rows from 1 without gaps, by `order`, without bringing them to one task.
 
@@ -41,6 +50,13 @@ def number_in_order(rows: DataFrame, name: str, *order: Column | str) -> DataFra
     return placed.join(shifts, "_range").selectExpr(f"_place + _shift AS {name}", *rows.columns)
 
 
+def number_in_groups(rows: DataFrame, name: str, keys: Sequence[str], *order: str) -> DataFrame:
+    """Number each non-null key's rows from 1 by `order`. A large group is spread over many tasks."""
+    numbered = number_in_order(rows, name, *keys, *order)
+    joined = numbered.join(aggregate(numbered, *keys, _first=f"min({name})"), list(keys))
+    return joined.selectExpr(f"{name} - _first + 1 AS {name}", *rows.columns)
+
+
 def key_or_fresh(key: str, natural_key: str, above: int) -> str:
     """A SQL expression: `key` where a row has one, else a distinct new surrogate key above `above`.
 

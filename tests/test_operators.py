@@ -9,7 +9,7 @@ import pytest
 from skyledger.operators.frames import aggregate, project
 from skyledger.operators.merging import MAX_BROADCAST_KEYS, first_unseen
 from skyledger.operators.pagerank import pagerank
-from skyledger.operators.ranking import key_or_fresh, number_in_order
+from skyledger.operators.ranking import key_or_fresh, lowest_rows, number_in_order
 from skyledger.operators.running import interpolated_quantiles, running_total
 from skyledger.session import session_settings, small_frame
 from tests.support import column
@@ -78,9 +78,25 @@ def solved_pagerank(edges, damping):
     return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), (1 - damping) / len(nodes)))))
 
 
-@pytest.mark.parametrize("max_in_memory_edges", [100, 0], ids=["in memory", "with joins"])
-def test_pagerank_reaches_the_fixed_point(spark, max_in_memory_edges):
-    edges = [(1, 2, 3.0), (1, 3, 1.0), (2, 1, 5.0), (2, 3, 4.0), (3, 1, 0.5), (3, 9, 2.0), (-4, 1, 1.0)]
+@pytest.mark.parametrize(
+    "edges",
+    [
+        [(1, 2, 3.0), (1, 3, 1.0), (2, 1, 5.0), (2, 3, 4.0), (3, 1, 0.5), (3, 9, 2.0), (-4, 1, 1.0)],
+        [(0, 0, 1.0), (0, 1, 1.0), (0, 1, 2.0), *((0, leaf, 1.0) for leaf in range(2, 30))],
+    ],
+    ids=["cycles", "mostly dead ends"],
+)
+def test_pagerank_reaches_the_fixed_point(spark, edges):
     graph = spark.createDataFrame(edges, "source bigint, target bigint, weight double").coalesce(1)
-    scores = pagerank(graph, tolerance=1e-6, max_in_memory_edges=max_in_memory_edges)
-    assert dict(scores.collect()) == pytest.approx(solved_pagerank(edges, 0.85), abs=1e-5)
+    assert dict(pagerank(graph).collect()) == pytest.approx(solved_pagerank(edges, 0.85), abs=1e-10)
+
+
+@pytest.mark.parametrize("count", [3, 1500])
+def test_the_lowest_rows_of_a_hot_key_are_found_without_sorting_it_in_one_task(spark, count):
+    lowest = lowest_rows(
+        spark.range(4000).selectExpr("id", "nullif(int(id % 5 = 0) + int(id % 50 = 0), 2) AS key"), ["key"], "id", count
+    )
+    groups = [[number for number in range(4000) if number % 5], [number for number in range(0, 4000, 5) if number % 50]]
+    assert column(lowest, "id") == sorted(number for group in groups for number in group[:count])
+    plan = lowest._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan or "windowspecdefinition(key" not in plan
