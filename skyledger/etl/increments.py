@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from skyledger.operators.frames import aggregate
-from skyledger.sources.tables import Table
+from skyledger.sources.tables import Change, Notes, Table
 
 LAST_ID = "last_id"
 READ_THROUGH = "read_through"
@@ -48,6 +48,12 @@ def unread(rows: DataFrame, id_column: str, target: Table) -> DataFrame:
     return rows if read_through is None else rows.where(f"{id_column} > {read_through}L")
 
 
+def read_up_to(target: Table, source_id: int) -> Notes:
+    """The note that `target` has read its source this far. It never goes back."""
+    before = target.note(READ_THROUGH)
+    return {READ_THROUGH: source_id if before is None else max(before, source_id)}
+
+
 def last_id(table: Table, id_column: str) -> int:
     """The highest id that the table has ever given out."""
     noted = table.note(LAST_ID)
@@ -56,6 +62,6 @@ def last_id(table: Table, id_column: str) -> int:
     return aggregate(table.read(), id=f"greatest(max({id_column}), 0)").first().id
 
 
-def start_over(table: Table, id_column: str) -> None:
+def starting_over(table: Table, id_column: str) -> Change:
     """Empty the table so that the next load reads its whole source. Its ids still aren't reused."""
-    table.clear({LAST_ID: last_id(table, id_column), READ_THROUGH: None})
+    return table.clearing({LAST_ID: last_id(table, id_column), READ_THROUGH: None})

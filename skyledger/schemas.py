@@ -5,6 +5,8 @@ Incremental loads maintain the live tables. A full refresh builds the self-conta
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 # The 109 fields of a delivery, spelled and ordered as in its header. Div1 to Div5 are diversion stops.
 SOURCE_FIELDS = tuple(
     """
@@ -76,8 +78,11 @@ _SILVER = f"""
     arrival_delay_flag int COMMENT '1 is 15 or more minutes late, 0 on time, null unknown'
 """
 
+_ARCHIVED_LINES = "file_name string NOT NULL, line_no bigint NOT NULL, line_text string"
+
 TABLE_SCHEMAS = {
-    "csv_lines": "file_name string NOT NULL, line_no bigint NOT NULL, line_text string",
+    "csv_lines": _ARCHIVED_LINES,
+    "csv_next_delivery": _ARCHIVED_LINES,
     "bronze_manifest": """
         file_id bigint NOT NULL, filename string NOT NULL, source_year int, file_hash string, row_count bigint,
         ingested_at timestamp_ntz NOT NULL, status string NOT NULL
@@ -141,10 +146,14 @@ TABLE_SCHEMAS = {
         flight_key bigint NOT NULL, airport_id bigint NOT NULL, flight_date date NOT NULL, taxi_out_minutes double,
         alert_level string, alert_no int, source_row_hash string NOT NULL
     """,
+    "delay_scores": """
+        source_row_hash string NOT NULL, silver_id bigint NOT NULL, label int, probability double NOT NULL
+    """,
     "run_log": """
         run_id string NOT NULL, stage string NOT NULL, status string NOT NULL, started_at timestamp NOT NULL,
         ended_at timestamp, duration_seconds double, source_files array<string>, input_rows bigint,
-        inserted_rows bigint, updated_rows bigint, rejected_rows bigint, duplicate_rows bigint, error_message string
+        inserted_rows bigint, updated_rows bigint, rejected_rows bigint, duplicate_rows bigint,
+        stored_rows bigint COMMENT 'the size of the layer afterwards', error_message string
     """,
     "snapshot_bronze": _BRONZE,
     "snapshot_dim_date": """
@@ -170,7 +179,8 @@ TABLE_SCHEMAS = {
         origin_airport_key bigint, destination_airport_key bigint, route_key bigint,
         flight_number string, tail_number string,
         crs_dep_time int COMMENT 'HHMM, like all clock columns', dep_time int, crs_arr_time int, arr_time int,
-        departure_hour int, arrival_hour int, wheels_off int, wheels_on int,
+        departure_hour int, arrival_hour int, dep_time_block string COMMENT 'as delivered',
+        wheels_off int, wheels_on int,
         dep_delay double, dep_delay_minutes double, dep_del15 double, departure_delay_groups double,
         arr_delay double, arr_delay_minutes double, arr_del15 double, arrival_delay_groups double,
         delay_flag int NOT NULL, taxi_out double, taxi_in double, crs_elapsed_time double,
@@ -182,6 +192,25 @@ TABLE_SCHEMAS = {
 }
 
 
+class Partitioning(NamedTuple):
+    """A table's files lie in one folder per value of `expression`, which is named `column`, sorted by `order`."""
+
+    column: str
+    expression: str
+    order: str
+
+
+# A hundred date keys are one month where keys are yyyyMMdd. Nothing depends on that but the size of the folders.
+BY_DATE_BLOCK = Partitioning("date_block", "date_key DIV 100", "date_key")
+
+# Every write to these tables, of any size, has this layout.
+PARTITIONINGS = {
+    "fact_flight": BY_DATE_BLOCK,
+    "snapshot_fact_flight": BY_DATE_BLOCK,
+    "cube_flights_flat": Partitioning("year", "year", "flight_date"),
+}
+
+
 def missing_required_fields(names) -> list[str]:
     """The required fields that a header or table with these column names lacks, ignoring case."""
     present = {name.lower() for name in names}

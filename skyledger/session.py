@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
+from pathlib import Path
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -37,6 +38,9 @@ TUNING = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave `master` out under spark-submit, which names it."""
     builder = SparkSession.builder.appName("skyledger").config(map={**TUNING, **(settings or {})})
+    if master and master.startswith("local"):
+        # Python workers on this machine import the package from where it is. A cluster gets it by --py-files.
+        builder = builder.config("spark.executorEnv.PYTHONPATH", str(Path(__file__).resolve().parents[1]))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

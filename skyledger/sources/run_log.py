@@ -30,6 +30,7 @@ class StageRecord:
     updated_rows: int = 0
     rejected_rows: int = 0
     duplicate_rows: int = 0
+    stored_rows: int | None = None
     error_message: str | None = None
     duration_seconds: float = 0.0
 

@@ -6,22 +6,24 @@ No join here carries a broadcast hint. Spark broadcasts a dimension after checki
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache, partial
-from threading import Lock
+from threading import RLock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.frames import aggregate
-from skyledger.sources.tables import read_table
+from skyledger.operators.frames import aggregate, project
+from skyledger.schemas import BY_DATE_BLOCK
+from skyledger.sources.tables import Warehouse
 
 DIMENSION_TABLES = ("dim_date", "dim_airline", "dim_airport", "dim_route")
 STAR_TABLES = ("fact_flight", *DIMENSION_TABLES)
 
 # View names are shared by all threads of a session, which may be querying different stars.
-_VIEWS_IN_USE = Lock()
+_VIEWS_IN_USE = RLock()
 
 
 @dataclass(frozen=True)
@@ -55,15 +57,21 @@ ROLES = {
 
 
 class Star:
-    """The fact and its dimensions. `table` returns one of them by name, and reads each only once."""
+    """The fact and its dimensions. `table` returns one of them by name, and reads each only once.
+
+    A fact that comes with its partition column is joined to the dates by that too, so that a filter on any attribute of
+    the date prunes its folders.
+    """
 
     def __init__(self, table: Callable[[str], DataFrame]):
-        self.table = cache(table)
+        self._stored = cache(table)
+        self.table = cache(lambda name: self._stored(name).drop(BY_DATE_BLOCK.column))
+        self._has_views = False
 
     @classmethod
     def at(cls, spark: SparkSession, data_dir: str) -> Star:
-        """The star of a warehouse, or of a folder of `<table>.parquet` exports."""
-        return cls(partial(read_table, spark, data_dir))
+        """The star of a warehouse as it is now, or of a folder of `<table>.parquet` exports."""
+        return cls(partial(Warehouse(spark, data_dir).as_of_now().read_table_or_export, with_partition=True))
 
     @property
     def fact(self) -> DataFrame:
@@ -86,21 +94,43 @@ class Star:
 
     def flights(self, *role_names: str) -> DataFrame:
         """Every flight once, with the attributes of the named roles."""
-        return self.describe(self.fact, *role_names)
-
-    def flights_with(self, *columns: str) -> DataFrame:
-        """Every flight once, joined to just the dimensions that provide `columns`."""
-        wanted = set(columns) - set(self.fact.columns)
-        return self.flights(*(name for name, role in ROLES.items() if wanted & role.columns))
+        stored, block = self._stored("fact_flight"), BY_DATE_BLOCK
+        if "date" not in role_names or block.column not in stored.columns:
+            return self.describe(self.fact, *role_names)
+        days = project(self.dimension("date"), "*", **{block.column: block.expression})
+        dated = stored.join(days, ["date_key", block.column], "left").drop(block.column)
+        return self.describe(dated, *(name for name in role_names if name != "date"))
+
+    @contextmanager
+    def as_views(self, names: Sequence[str] = STAR_TABLES) -> Iterator[None]:
+        """Let SQL read the tables by name during the block. The session's own views then come back."""
+        views = self.fact.sparkSession._jsparkSession.sessionState().catalog()
+        with _VIEWS_IN_USE:
+            had_views, displaced = self._has_views, {}
+            try:
+                for name in () if had_views else names:
+                    displaced[name] = views.getRawTempView(name)
+                    views.dropTempView(name)
+                    self.table(name).createTempView(name)
+                self._has_views = True
+                yield
+            finally:
+                self._has_views = had_views
+                for name, view in displaced.items():
+                    views.dropTempView(name)
+                    if view.isDefined():
+                        views.createTempView(name, view.get(), False)
 
     def sql(self, query: str, **parameters: Any) -> DataFrame:
-        """Run SQL over the five tables, of which those that it names are registered as temporary views."""
-        named = {name: self.table(name) for name in STAR_TABLES if name in query.lower()}
-        with _VIEWS_IN_USE:
-            for name, rows in named.items():
-                rows.createOrReplaceTempView(name)
+        """Run SQL over those of the five tables that it names."""
+        with self.as_views([name for name in STAR_TABLES if name in query.lower()]):
             return self.fact.sparkSession.sql(query, parameters or None)
 
 
+def roles_with(*columns: str) -> list[str]:
+    """The roles that provide any of these flight attributes."""
+    return [name for name, role in ROLES.items() if role.columns.intersection(columns)]
+
+
 def read_flights(spark: SparkSession, data_dir: str, *role_names: str) -> DataFrame:
     return Star.at(spark, data_dir).flights(*role_names)

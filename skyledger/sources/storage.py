@@ -6,11 +6,12 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 # Here an upload appears in one step, whereas a rename doesn't.
@@ -62,8 +63,13 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
-    """The folder's entries in name order, without the hidden ones that start with `_` or `.`."""
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file of this name."""
+    return name.startswith(("_", "."))
+
+
+def list_folder(spark: SparkSession, folder: str, with_hidden: bool = False) -> list[Entry]:
+    """The folder's entries in name order."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
@@ -71,11 +77,36 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     for status in system.listStatus(location):
         path = status.getPath().toString()
         name = path.rpartition("/")[2]
-        if not name.startswith(("_", ".")):
+        if with_hidden or not is_hidden(name):
             entries.append(Entry(name, path, status.getLen(), status.isDirectory()))
     return sorted(entries, key=lambda entry: entry.name)
 
 
+def highest_numbered(spark: SparkSession, folder: str, suffix: str) -> int:
+    """The highest number that names a file of the folder, or 0. The listing leaves the JVM in one piece."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return 0
+    paths = _hadoop_class(spark, "FileUtil").stat2Paths(system.listStatus(location))
+    listing = getattr(spark._jvm, "scala.runtime.ScalaRunTime").stringOf(paths)
+    return max(map(int, re.findall(rf"/([0-9]+){re.escape(suffix)}(?:, |\)$)", listing)), default=0)
+
+
+def can_join_files(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.hasPathCapability(location, "fs.capability.paths.concat")
+
+
+def join_files(spark: SparkSession, path: str, parts: Sequence[str]) -> None:
+    """Have the store make a new file out of `parts` of the same folder, which are used up."""
+    _write(spark, path, "")
+    system, location = _locate(spark, path)
+    sources = spark.sparkContext._gateway.new_array(_hadoop_class(spark, "Path"), len(parts))
+    for place, part in enumerate(parts):
+        sources[place] = _hadoop_class(spark, "Path")(part)
+    system.concat(location, sources)
+
+
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file its final name in one step, in place of an earlier edition if there is one."""
     system, target = _locate(spark, path)
@@ -90,32 +121,74 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"Could not rename {draft} to {path}")
 
 
-def write_text(spark: SparkSession, path: str, content: str) -> None:
-    """Write a small file, so that readers see all of it or what was there before."""
-    folder, slash, _ = path.rpartition("/")
-    draft = path if path.startswith(_OBJECT_STORES) else f"{folder}{slash}{unique_name('_draft')}"
-    system, location = _locate(spark, draft)
-    stream = system.create(location, True)
+def _write(spark: SparkSession, path: str, content: str, overwrite: bool = True) -> None:
+    system, location = _locate(spark, path)
+    stream = system.create(location, overwrite)
     try:
         stream.write(content.encode())
     finally:
         stream.close()
-    if draft != path:
-        publish(spark, draft, path)
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """A small file's content, or None if there is no such file."""
+def _write_draft(spark: SparkSession, beside: str, content: str) -> str:
+    folder, slash, _ = beside.rpartition("/")
+    draft = f"{folder}{slash}{unique_name('_draft')}"
+    _write(spark, draft, content)
+    return draft
+
+
+def write_text(spark: SparkSession, path: str, content: str) -> None:
+    """Write a small file, so that readers see all of it or what was there before."""
+    if path.startswith(_OBJECT_STORES):
+        _write(spark, path, content)
+    else:
+        publish(spark, _write_draft(spark, path, content), path)
+
+
+def create_text(spark: SparkSession, path: str, content: str) -> bool:
+    """Write a small file whole, unless there is one. Of several jobs that try at once, only one gets True.
+
+    That rests on a hard link on a mounted file system, a conditional upload in an object store, and elsewhere on a
+    rename that doesn't replace.
+    """
+    system, target = _locate(spark, path)
+    draft = None
+    try:
+        if path.startswith(_OBJECT_STORES):
+            _write(spark, path, content, overwrite=False)
+            return True
+        draft = _hadoop_class(spark, "Path")(_write_draft(spark, path, content))
+        if system.getUri().getScheme() == "file":
+            getattr(spark._jvm, "java.nio.file.Files").createLink(
+                *(system.pathToFile(end).toPath() for end in (target, draft))
+            )
+        elif system.exists(target) or not system.rename(draft, target):
+            raise OSError(f"Could not create {path}")
+        return True
+    except (OSError, Py4JJavaError):
+        if system.exists(target):
+            return False
+        raise
+    finally:
+        if draft is not None:
+            system.delete(draft, False)
+
+
+def read_start(spark: SparkSession, path: str, size: int = 2**31 - 1) -> bytes:
+    """The first bytes of a file."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        return None
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readNBytes(size))
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small file's content, or None if there is no such file."""
+    return read_start(spark, path).decode() if exists(spark, path) else None
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     write_text(spark, path, json.dumps(document, indent=2, default=str) + "\n")
 

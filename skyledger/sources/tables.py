@@ -1,15 +1,17 @@
 """Parquet tables that change all at once or not at all.
 
 Overwriting a Parquet folder in place shows readers half a table and loses it if the job stops. So every write
-here goes to a new folder, and `_table.json`, which lists the folders that make up the table, is swapped last.
-Nothing is ever deleted. A table has one writer at a time.
+here goes to a new folder, and counts only once a numbered file in `_commits` lists it. That file describes all tables
+of the warehouse, so one commit can change several, and only one writer can create it. Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from copy import copy
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 from functools import reduce
 from typing import Any
@@ -18,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from skyledger.schemas import TABLE_SCHEMAS
+from skyledger.operators.frames import measured
+from skyledger.schemas import PARTITIONINGS, TABLE_SCHEMAS
 from skyledger.session import parse_schema, small_frame
 from skyledger.sources import storage
 
@@ -27,17 +30,23 @@ Notes = Mapping[str, Any]
 # Appends below this size are worth merging.
 SMALL_FOLDER_BYTES = 256 << 20
 
+_NEVER_WRITTEN = {"version": 0, "folders": [], "notes": {}, "rows": 0}
+
+
+class StaleCommit(RuntimeError):
+    """Another job changed a table after this one had read it. Nothing was changed, so the job can be run again."""
+
 
 @dataclass(frozen=True)
 class Folder:
     """Parquet files of a table: `path` inside the table, or anywhere if they are `borrowed`.
 
-    `partitioned` says that they may lie in partition folders. Their rows from `replaced_files` have left the table.
+    An `export` was written by another tool, in any layout. The rows from `replaced_files` have left the table.
     """
 
     path: str
     borrowed: bool = False
-    partitioned: bool = False
+    export: bool = False
     replaced_files: Sequence[str] = ()
 
 
@@ -47,138 +56,200 @@ class Staged:
 
     folder: Folder
     rows: DataFrame
+    row_count: int
+
+
+@dataclass(frozen=True)
+class Change:
+    """What a commit does to one table: `folders` take the place of its own, or with `appends` join them."""
+
+    table: Table
+    folders: Sequence[Folder]
+    schema: StructType
+    row_count: int | None
+    notes: Notes = field(default_factory=dict)
+    appends: bool = False
+    replacing: Sequence[str] = ()
+
+    def applied_to(self, state: Mapping[str, Any]) -> dict[str, Any]:
+        """A plain append holds whatever happened meanwhile. Any other change rests on what its job has read."""
+        is_current = self.table.seen["version"] == state["version"]
+        if not is_current and (self.notes or self.replacing or not self.appends):
+            raise StaleCommit(f"{self.table.path} was changed by another job")
+        folders, row_count = list(map(asdict, self.folders)), self.row_count
+        if self.appends:
+            folders[:0] = (
+                old | {"replaced_files": sorted({*old["replaced_files"], *self.replacing})} for old in state["folders"]
+            )
+            rows_before = (self.table.seen if is_current else state)["rows"]
+            row_count = None if rows_before is None or self.replacing else rows_before + row_count
+        schema = {} if self.table.ddl else {"schema": self.schema.jsonValue()}
+        return {
+            "version": state["version"] + 1,
+            "folders": folders,
+            "notes": {**state["notes"], **self.notes},
+            "rows": row_count,
+            **schema,
+        }
 
 
 class Table:
-    """One table. Writes are cast to the declared schema, if there is one, and fail on a broken NOT NULL.
+    """One job's handle on a table. Writes are cast to the declared schema, if any, and fail on a broken NOT NULL.
 
-    Notes are small values, such as how far a load has read, that change in the same step as the rows.
+    Notes are small values, such as how far a load has read, that change in the same step as the rows. A change raises
+    StaleCommit if the table was changed in another way since this handle first looked at it; only plain appends don't.
     """
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str | None = None):
-        self.spark = spark
-        self.path = path
-        self.ddl = ddl
-        self._state_path = f"{path}/_table.json"
+    def __init__(self, warehouse: Warehouse, name: str):
+        self.warehouse, self.spark, self.name = warehouse, warehouse.spark, name
+        self.path = f"{warehouse.root}/{name}"
+        self.ddl = TABLE_SCHEMAS.get(name)
+        self._partitioning = PARTITIONINGS.get(name)
+        self._seen: Mapping[str, Any] | None = None
+
+    @property
+    def seen(self) -> Mapping[str, Any]:
+        """The state in which this handle first found the table, or last left it."""
+        return self._seen or self._state()
 
     def exists(self) -> bool:
-        return storage.exists(self.spark, self._state_path)
+        return self._state()["version"] > 0
 
     def has_data(self) -> bool:
-        return bool(self._folders())
+        return bool(self.folders())
 
     def note(self, name: str) -> Any:
         return self._state()["notes"].get(name)
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. A declared table that was never written is empty."""
-        if folders := self._folders():
-            return self._scan(folders, self._schema())
+    def folders(self) -> list[Folder]:
+        return [Folder(**folder) for folder in self._state()["folders"]]
+
+    def address(self, folder: Folder) -> str:
+        return folder.path if folder.borrowed else f"{self.path}/{folder.path}"
+
+    def row_count(self) -> int:
+        """Commits keep count. Where they have lost it the rows are counted, and the next commit keeps that."""
+        state = self._state()
+        if state["version"] != self.seen["version"]:
+            return self.read().count() if state["rows"] is None else state["rows"]
+        if self.seen["rows"] is None:
+            self._seen = {**state, "rows": self.read().count()}
+        return self.seen["rows"]
+
+    def read(self, folders: Sequence[Folder] | None = None, with_partition: bool = False) -> DataFrame:
+        """The rows as they are now, or those of some `folders`. A declared table that was never written is empty."""
+        if folders := folders or self.folders():
+            return self._scan(folders, self._schema(), with_partition)
         if self.ddl is None:
             raise FileNotFoundError(f"No table at {self.path}")
         return small_frame(self.spark, [], self.ddl)
 
-    def create_if_absent(self) -> None:
-        if not self.exists():
-            self.clear()
-
-    def start_from(self, parquet_path: str) -> None:
-        """Make the table a copy of existing Parquet data by referring to it. That data is never changed."""
-        self._commit([Folder(parquet_path, borrowed=True, partitioned=True)], self._schema())
-
-    def copy_from(self, other: Table) -> None:
-        """Make the table a copy of another, notes included, by referring to its folders."""
-        folders = [replace(folder, path=other._address(folder), borrowed=True) for folder in other._folders()]
-        self._commit(folders, other._schema(), other._state()["notes"])
+    def stage(self, rows: DataFrame) -> Staged:
+        """Do the slow part of a write, and count the rows on the way. Several tables can be staged side by side.
 
-    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Staged:
-        """Do the slow part of a write. Several tables can be staged together and then changed in order."""
+        A partitioned table is rebalanced, which gives each partition a few large files and still splits a busy one.
+        """
         if self.ddl:
             rows = rows.selectExpr(*map(_as_declared, self._schema()))
-        folder = Folder(storage.unique_name("data"), partitioned=bool(partition_by))
-        rows.write.parquet(self._address(folder), partitionBy=list(partition_by) or None)
-        return Staged(folder, self._scan([folder], rows.schema))
-
-    def overwrite(self, rows: DataFrame | Staged, notes: Notes | None = None) -> DataFrame:
+        schema, layout = rows.schema, self._partitioning
+        folder = Folder(f"write={storage.unique_name('data')}")
+        if layout:
+            rows = rows.withColumn(layout.column, F.expr(layout.expression)).hint("rebalance", layout.column)
+            rows, written = measured(rows, rows="count(1)")
+            rows.sortWithinPartitions(layout.column, layout.order).write.parquet(
+                self.address(folder), partitionBy=layout.column
+            )
+        else:
+            rows, written = measured(rows, rows="count(1)")
+            rows.write.parquet(self.address(folder))
+        return Staged(folder, self._scan([folder], schema), written.get["rows"])
+
+    def overwriting(self, staged: Staged, notes: Notes | None = None) -> Change:
+        return Change(self, [staged.folder], staged.rows.schema, staged.row_count, notes or {})
+
+    def appending(self, staged: Staged, notes: Notes | None = None, replacing: Sequence[str] = ()) -> Change:
+        """Earlier rows whose source_file is in `replacing` leave the table."""
+        return replace(self.overwriting(staged, notes), appends=True, replacing=replacing)
+
+    def clearing(self, notes: Notes | None = None) -> Change:
+        return Change(self, [], self._schema(), 0, notes or {})
+
+    def borrowing(self, source: Table) -> Change:
+        """Become a copy of a table, notes included, or else of the export beside it, by referring to its files."""
+        if not source.exists():
+            return Change(self, [Folder(f"{source.path}.parquet", borrowed=True, export=True)], self._schema(), None)
+        folders = [replace(folder, path=source.address(folder), borrowed=True) for folder in source.folders()]
+        return Change(self, folders, source._schema(), source.seen["rows"], source.seen["notes"])
+
+    def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Replace all rows, and return them as stored."""
-        staged = rows if isinstance(rows, Staged) else self.stage(rows)
-        self._commit([staged.folder], staged.rows.schema, notes)
+        self._state()
+        self.warehouse.commit(self.overwriting(staged := self.stage(rows), notes))
         return staged.rows
 
-    def append(self, rows: DataFrame | Staged, notes: Notes | None = None, replacing: Sequence[str] = ()) -> DataFrame:
-        """Add rows, and return them as stored. Earlier rows whose source_file is in `replacing` leave the table."""
-        staged = rows if isinstance(rows, Staged) else self.stage(rows)
-        earlier = [replace(old, replaced_files=sorted({*old.replaced_files, *replacing})) for old in self._folders()]
-        self._commit([*earlier, staged.folder], staged.rows.schema, notes)
+    def append(self, rows: DataFrame, notes: Notes | None = None, replacing: Sequence[str] = ()) -> DataFrame:
+        """Add rows, and return them as stored."""
+        self._state()
+        self.warehouse.commit(self.appending(staged := self.stage(rows), notes, replacing))
         return staged.rows
 
-    def clear(self, notes: Notes | None = None) -> None:
-        self._commit([], self._schema(), notes)
-
     def compact(self, small_bytes: int = SMALL_FOLDER_BYTES) -> int:
         """Rewrite the small appends, such as a stream leaves, as one folder. Returns how many were merged."""
         large, small = [], []
-        for folder in self._folders():
-            (small if storage.total_bytes(self.spark, self._address(folder)) < small_bytes else large).append(folder)
+        for folder in self.folders():
+            (small if storage.total_bytes(self.spark, self.address(folder)) < small_bytes else large).append(folder)
         if len(small) < 2:
             return 0
-        merged = self.stage(self._scan(small, self._schema()).hint("rebalance"))
-        self._commit([*large, merged.folder], merged.rows.schema)
+        rows = self.read(small)
+        merged = self.stage(rows if self._partitioning else rows.hint("rebalance"))
+        self.warehouse.commit(Change(self, [*large, merged.folder], merged.rows.schema, self.seen["rows"]))
         return len(small)
 
     def export(self, catalog_table: str, table_format: str = "parquet") -> None:
         """Save the rows as a new table of Spark's catalog, with the declared column comments, for other tools."""
         rows = self.read()
-        commented = (rows[field.name].alias(field.name, metadata=field.metadata) for field in self._schema())
+        commented = (rows[column.name].alias(column.name, metadata=column.metadata) for column in self._schema())
         rows.select(*commented).write.saveAsTable(catalog_table, format=table_format)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes. Housekeeping may expire them once no job or copy reads them."""
-        in_use = {folder.path for folder in self._folders()}
+        in_use = {folder.path for folder in self.folders()}
         return [entry.path for entry in storage.list_folder(self.spark, self.path) if entry.name not in in_use]
 
-    def _scan(self, folders: Sequence[Folder], schema: StructType) -> DataFrame:
-        """Flat folders share a scan. Spark finds partitions under one root only, so the others get their own.
+    def _scan(self, folders: Sequence[Folder], schema: StructType, with_partition: bool = False) -> DataFrame:
+        """The writes of one table share a scan, as if each were a partition of its folder.
 
-        They come first, because Spark looks at the first part of a union when it considers pruning partitions.
+        Exports come last, because Spark looks at the first part of a union when it considers pruning partitions.
         """
         scans = defaultdict(list)
-        for folder in sorted(folders, key=lambda folder: (not folder.partitioned, folder.borrowed)):
-            root = folder.path if folder.partitioned else None
-            scans[root, tuple(folder.replaced_files)].append(storage.literal_path(self._address(folder)))
+        for folder in sorted(folders, key=lambda folder: (folder.export, folder.borrowed)):
+            root = self.address(folder) if folder.export else self.address(folder).rpartition("/")[0]
+            scans[root, folder.export, tuple(folder.replaced_files)].append(storage.literal_path(self.address(folder)))
         parts = []
-        for (root, replaced), paths in scans.items():
-            rows = self.spark.read.schema(schema).parquet(*paths)
-            if root and rows.columns != schema.names:
-                rows = rows.select(*schema.names)
+        for (root, is_export, replaced), paths in scans.items():
+            rows = self.spark.read.load(paths, "parquet", schema, **({} if is_export else {"basePath": root}))
+            columns = [f"`{name.replace('`', '``')}`" for name in schema.names]
+            if with_partition and (layout := self._partitioning):
+                value = layout.expression if is_export or layout.column not in rows.columns else layout.column
+                columns.append(f"bigint({value}) AS {layout.column}")
+            rows = rows.selectExpr(*columns)
             parts.append(rows.where(~F.col("source_file").isin(*replaced)) if replaced else rows)
         return reduce(DataFrame.union, parts)
 
-    def _address(self, folder: Folder) -> str:
-        return folder.path if folder.borrowed else f"{self.path}/{folder.path}"
-
-    def _state(self) -> dict[str, Any]:
-        return storage.read_json(self.spark, self._state_path) or {"folders": [], "notes": {}}
-
-    def _folders(self) -> list[Folder]:
-        return [Folder(**folder) for folder in self._state()["folders"]]
+    def _state(self) -> Mapping[str, Any]:
+        state = self.warehouse._latest()[1].get(self.name, _NEVER_WRITTEN)
+        self._seen = self._seen or state
+        return state
 
     def _schema(self) -> StructType:
         return parse_schema(self.ddl) if self.ddl else StructType.fromJson(self._state()["schema"])
 
-    def _commit(self, folders: Sequence[Folder], schema: StructType, notes: Notes | None = None) -> None:
-        storage.write_json(self.spark, self._state_path, {
-            "folders": [asdict(folder) for folder in folders],
-            "notes": {**self._state()["notes"], **(notes or {})},
-            "schema": schema.jsonValue(),
-        })
 
-
-def _as_declared(field: StructField) -> str:
-    value = f"CAST({field.name} AS {field.dataType.simpleString()})"
-    if not field.nullable:
-        value = f"coalesce({value}, raise_error('{field.name} must not be null'))"
-    return f"{value} AS {field.name}"
+def _as_declared(column: StructField) -> str:
+    value = f"CAST({column.name} AS {column.dataType.simpleString()})"
+    if not column.nullable:
+        value = f"coalesce({value}, raise_error('{column.name} must not be null'))"
+    return f"{value} AS {column.name}"
 
 
 class Warehouse:
@@ -188,6 +259,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.report_dir = report_dir or f"{self.root}/reports"
+        self._known: tuple[int, dict[str, Any]] | None = None
+        self._is_pinned = False
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -197,39 +270,88 @@ class Warehouse:
     @classmethod
     def copy_of(cls, spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
         """A new warehouse that starts with these tables of a warehouse or folder of exports. No rows are moved."""
-        source, copy = cls(spark, data_dir), cls.scratch(spark)
-        for name in names:
-            if source.table(name).exists():
-                copy.table(name).copy_from(source.table(name))
-            else:
-                copy.table(name).start_from(f"{data_dir}/{name}.parquet")
-        return copy
+        source, new = cls(spark, data_dir).as_of_now(), cls.scratch(spark)
+        new.commit(*(new.table(name).borrowing(source.table(name)) for name in names))
+        return new
+
+    def as_of_now(self) -> Warehouse:
+        """A view for reading several tables that belong together. It doesn't see later commits."""
+        pinned = copy(self)
+        pinned._known, pinned._is_pinned = self._latest(), True
+        return pinned
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", TABLE_SCHEMAS.get(name))
+        return Table(self, name)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def read_table_or_export(self, name: str, with_partition: bool = False) -> DataFrame:
+        """The table, or where there is none the export `<name>.parquet` in the same folder."""
+        table = self.table(name)
+        if table.exists():
+            return table.read(with_partition=with_partition)
+        return self.spark.read.schema(table.ddl).parquet(storage.literal_path(f"{table.path}.parquet"))
+
     def table_names(self) -> list[str]:
-        return [entry.name for entry in storage.list_folder(self.spark, self.root) if self.table(entry.name).exists()]
+        return sorted(self._latest()[1])
+
+    def create_absent(self, *names: str) -> None:
+        self.commit(*(table.clearing() for table in map(self.table, names) if not table.exists()))
+
+    def commit(self, *changes: Change) -> None:
+        """Make all the changes or none. Of two jobs that commit at once, one wins and the other tries again."""
+        if self._is_pinned:
+            raise ValueError("A warehouse as of some moment can only be read")
+        while changes:
+            number, states = self._latest()
+            changed = {
+                each.table.name: each.applied_to(states.get(each.table.name, _NEVER_WRITTEN)) for each in changes
+            }
+            if storage.create_text(self.spark, self._commit_path(number + 1), content := json.dumps(states | changed)):
+                self._known = number + 1, json.loads(content)
+                for each in changes:
+                    each.table._seen = changed[each.table.name]
+                return
 
     def register_views(self) -> None:
         """Make every table, as it is now, available to SQL under its name."""
-        for name in self.table_names():
-            self.read(name).createOrReplaceTempView(f"`{name}`")
-
-    def write_report(self, name: str, content: Mapping[str, Any]) -> None:
-        stamped = {"generated_at": datetime.now(timezone.utc).isoformat(), **content}
-        storage.write_json(self.spark, f"{self.report_dir}/{name}.json", stamped)
+        now = self.as_of_now()
+        for name in now.table_names():
+            now.read(name).createOrReplaceTempView(f"`{name}`")
+
+    def write_report(self, name: str, content: Mapping[str, Any], keep_earlier: bool = False) -> None:
+        """Replace the report, or with `keep_earlier` add this edition to a folder of all."""
+        now = datetime.now(timezone.utc)
+        edition = f"/{storage.unique_name(f'{now:%Y%m%dT%H%M%S%f}')}" if keep_earlier else ""
+        storage.write_json(
+            self.spark, f"{self.report_dir}/{name}{edition}.json", {"generated_at": now.isoformat(), **content}
+        )
 
     def read_report(self, name: str) -> dict[str, Any] | None:
-        return storage.read_json(self.spark, f"{self.report_dir}/{name}.json")
+        """The report's latest edition, if it has one."""
+        editions = storage.list_folder(self.spark, f"{self.report_dir}/{name}")
+        return storage.read_json(self.spark, editions[-1].path if editions else f"{self.report_dir}/{name}.json")
+
+    def report_history(self, name: str) -> list[dict[str, Any]]:
+        """All editions that were kept, the oldest first."""
+        return [
+            storage.read_json(self.spark, each.path)
+            for each in storage.list_folder(self.spark, f"{self.report_dir}/{name}")
+        ]
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:012d}.json"
+
+    def _latest(self) -> tuple[int, dict[str, Any]]:
+        """The number of the last commit, and each table's state after it."""
+        known = self._known
+        if known is None or not self._is_pinned and storage.exists(self.spark, self._commit_path(known[0] + 1)):
+            number = storage.highest_numbered(self.spark, f"{self.root}/_commits", ".json")
+            self._known = known = number, storage.read_json(self.spark, self._commit_path(number)) if number else {}
+        return known
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of `data_dir`, which is a warehouse or a folder of `<name>.parquet` exports."""
-    table = Warehouse(spark, data_dir).table(name)
-    if table.exists():
-        return table.read()
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(storage.literal_path(f"{data_dir}/{name}.parquet"))
+    return Warehouse(spark, data_dir).read_table_or_export(name)

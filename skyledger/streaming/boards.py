@@ -53,8 +53,7 @@ def start_delay_board(facts: DataFrame, star: Star, warehouse: Warehouse, every:
         try:
             changed.count()
             labelled = changed.join(star.airport_codes(), "airport_id")
-            stored = warehouse.read("airport_daily_delays")
-            batch.overwrite("airport_daily_delays", upsert(stored, labelled, _AIRPORT_DAY))
+            batch.overwrite("airport_daily_delays", lambda stored: upsert(stored, labelled, _AIRPORT_DAY))
         finally:
             changed.unpersist()
 

@@ -13,10 +13,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger.schemas import SOURCE_FIELDS, TABLE_SCHEMAS
 from skyledger.session import parse_schema, small_frame
-from skyledger.sources.tables import Table
+from skyledger.sources.tables import Warehouse
 
 INPUT_TABLES = (
-    "csv_lines", "bronze_manifest", "bronze_flights", "silver_flights", "fact_flight",
+    "csv_lines", "csv_next_delivery", "bronze_manifest", "bronze_flights", "silver_flights", "fact_flight",
     "dim_date", "dim_airline", "dim_airport", "dim_route", "filter_requests", "risk_requests",
 )
 
@@ -72,18 +72,32 @@ def column(rows, name):
 @contextmanager
 def stop_before_commit(table_name):
     """Fail a job as if it were killed just before its rows become part of that table."""
-    commit = Table._commit
+    commit = Warehouse.commit
 
-    def failing(table, folders, *rest):
-        if table.path.endswith(f"/{table_name}") and folders:
+    def failing(warehouse, *changes):
+        if any(change.table.name == table_name and change.folders for change in changes):
             raise OSError("stopped for the test")
-        commit(table, folders, *rest)
+        commit(warehouse, *changes)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Table, "_commit", failing)
+        patch.setattr(Warehouse, "commit", failing)
         yield
 
 
+@contextmanager
+def seen_after_each_commit(look):
+    """Collect what `look` finds after every commit, which is all that a stop at any moment could leave behind."""
+    commit, found = Warehouse.commit, []
+
+    def watched(warehouse, *changes):
+        commit(warehouse, *changes)
+        found.append(look())
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Warehouse, "commit", watched)
+        yield found
+
+
 def digest(value):
     return hashlib.sha256(str(value).encode()).hexdigest()
 

@@ -60,6 +60,27 @@ def test_an_answer_has_columns_rows_and_a_count(star):
     assert (result.row_count, tuple(result.rows.first())) == (1, (9, 9, "drop table"))
 
 
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT tail_number AS identifier FROM fact_flight",
+        "SELECT 'java_method(' AS reflect FROM dim_date -- these reflect(the) calendar",
+        "WITH RECURSIVE n(i) AS (SELECT 1 UNION ALL SELECT i + 1 FROM n WHERE i < 3) SELECT * FROM n, range(2)",
+        "SELECT part FROM dim_route LATERAL VIEW explode(split(route_code, '-')) AS part",
+    ],
+)
+def test_harmless_names_comments_and_generators_are_allowed(star, statement):
+    assert guarded_select(star, statement).first()
+
+
+def test_a_callers_views_of_the_stars_names_are_left_as_they_were(spark, star):
+    spark.range(3).createOrReplaceTempView("dim_route")
+    spark.catalog.dropTempView("dim_airline")
+    assert guarded_select(star, "SELECT * FROM dim_route, dim_airline").count() == 25
+    assert spark.table("dim_route").count() == 3 and not spark.catalog.tableExists("dim_airline")
+    spark.catalog.dropTempView("dim_route")
+
+
 # Made-up hostile statements. None of them may run.
 @pytest.mark.parametrize(
     "statement",
@@ -78,6 +99,13 @@ def test_an_answer_has_columns_rows_and_a_count(star):
         "SELECT IDENTIFIER('ref' || 'lect')('java.util.UUID', 'randomUUID')",
         "SELECT TRANSFORM(year) USING 'cat' FROM dim_date",
         "SELECT '${{env:HOME}}'",
+        "SELECT nope FROM parquet.`{data}/silver_flights.parquet`",
+        "SELECT * FROM parquet.`{folder}/no such file`",
+        "WITH other_view AS (SELECT * FROM other_view) SELECT * FROM other_view",
+        "SELECT * FROM (WITH other_view AS (SELECT 1) SELECT 2), other_view",
+        "SELECT * FROM IDENTIFIER('other' || '_view')",
+        "SELECT * FROM IDENTIFIER('other_view')",
+        "SELECT rank() OVER w FROM dim_date WINDOW w AS (ORDER BY java_method('java.util.UUID', 'randomUUID'))",
     ],
 )
 def test_anything_but_a_select_over_the_star_is_refused(spark, star, awkward_dir, landing, statement):

@@ -2,16 +2,17 @@
 
 import hashlib
 import random
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 
-from skyledger.session import session_settings, small_frame
+from skyledger.session import run_together, session_settings, small_frame
 from skyledger.sources import storage
-from skyledger.sources.file_bytes import checksums, concatenate
-from skyledger.sources.landing import list_deliveries, list_files, read_lines, year_in_name
+from skyledger.sources.file_bytes import ByteRange, block_checksums, checksums, concatenate, whole
+from skyledger.sources.landing import find_deliveries, list_files, read_lines, year_in_name
 from skyledger.sources.run_log import RunLog, run_history
-from skyledger.sources.tables import Warehouse, read_table
+from skyledger.sources.tables import StaleCommit, Warehouse, read_table
 from skyledger.sources.text_files import restore_landing_folder
 from tests.support import assert_same_rows, bronze_row, column, digest, frame, stop_before_commit, write_tables
 
@@ -34,6 +35,25 @@ def test_a_reader_keeps_its_rows_while_the_table_is_overwritten(spark, warehouse
     assert len(table.unused_folders()) == 2
 
 
+def test_parallel_appends_of_separate_jobs_all_land(spark, warehouse):
+    jobs = [Warehouse(spark, warehouse.root).table("dim_airline") for _ in range(8)]
+    changes = [table.appending(table.stage(airlines(spark, key))) for key, table in enumerate(jobs)]
+    run_together(spark, [partial(change.table.warehouse.commit, change) for change in changes])
+    assert column(warehouse.read("dim_airline"), "airline_key") == list(range(8))
+    assert warehouse.table("dim_airline").row_count() == 8
+
+
+def test_a_change_that_rests_on_an_outdated_table_is_refused_whole(spark, warehouse):
+    slow, other = warehouse.table("dim_airline"), warehouse.table("other")
+    assert slow.note("last_id") is None
+    Warehouse(spark, warehouse.root).table("dim_airline").append(airlines(spark, 1), {"last_id": 1})
+    staged = slow.stage(airlines(spark, 2))
+    for change in (slow.appending(staged, {"last_id": 1}), slow.overwriting(staged), slow.clearing()):
+        with pytest.raises(StaleCommit):
+            warehouse.commit(other.overwriting(other.stage(spark.range(1))), change)
+    assert column(warehouse.read("dim_airline"), "airline_key") == [1] and warehouse.table_names() == ["dim_airline"]
+
+
 def test_tables_work_on_a_file_system_that_is_not_mounted(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./lake", tmp_path.as_uri())
     table = Warehouse(spark, "viewfs://test/lake/warehouse").table("dim_airline")
@@ -76,10 +96,20 @@ def test_lines_are_numbered_across_many_splits(spark, landing):
     assert [(outline.header, outline.row_count) for outline in numbered.files.values()] == [("a 0", 299), ("b 0", 299)]
 
 
-def test_numbering_fails_rather_than_guess_when_the_splits_change(spark, landing):
-    (landing / "a.csv").write_text("line\n" * 1000)
+def test_numbering_keeps_its_splits_when_the_session_changes_and_leaves_its_settings(spark, landing):
+    (landing / "a.csv").write_text("".join(f"{number}\n" for number in range(1000)))
+    before = spark.conf.getAll
+    numbered = read_lines(spark, list_files(spark, str(landing)))
+    assert spark.conf.getAll == before and "spark.sql.files.minPartitionNum" not in before
+    with session_settings(spark, TINY_SPLITS):
+        assert [(row.line_no, row.line_text) for row in numbered.rows.collect()] == [(n, str(n)) for n in range(1000)]
+
+
+def test_numbering_fails_rather_than_guess_when_a_file_changes(spark, landing):
+    (landing / "a.csv").write_text("a line\n" * 1000)
     numbered = read_lines(spark, list_files(spark, str(landing)))
-    with session_settings(spark, TINY_SPLITS), pytest.raises(Exception, match="changed while read"):
+    (landing / "a.csv").write_text("a\nline\n" * 1000)
+    with pytest.raises(Exception, match="changed while read"):
         numbered.rows.collect()
 
 
@@ -96,7 +126,8 @@ def test_a_file_written_by_many_tasks_has_its_lines_in_order(spark, landing):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         restore_landing_folder(frame(spark, "csv_lines", archive), str(landing))
     content = "".join(f"{line['line_text']}\n" for line in lines).encode()
-    assert {file.name: file.read_bytes() for file in landing.iterdir()} == {"big.csv": content, "empty.csv": b""}
+    expected = {"big.csv": content, "empty.csv": b"", "_encoded_names": b""}
+    assert {file.name: file.read_bytes() for file in landing.iterdir()} == expected
     digests = dict(checksums(spark, list_files(spark, str(landing))).collect())
     assert digests["big.csv"] == hashlib.sha256(content).hexdigest()
 
@@ -110,11 +141,30 @@ def test_any_plain_file_name_survives_the_round_trip(spark, landing):
     assert dict(checksums(spark, files).collect()) == {name: digest(f"{name}\n") for name in names}
 
 
-def test_parts_can_be_joined_front_to_back(spark, landing, tmp_path):
+@pytest.mark.parametrize("way", ["at offsets", "by the store", "front to back"])
+def test_ranges_are_joined_alike_in_every_kind_of_store(spark, landing, tmp_path, monkeypatch, way):
     for number in range(3):
         (landing / f"{number}.csv").write_text(f"part {number}\n")
-    concatenate(spark, {f"file:{tmp_path}/whole": list_files(spark, str(landing))}, in_place=False)
-    assert (tmp_path / "whole").read_text() == "part 0\npart 1\npart 2\n"
+    first, second, third = list_files(spark, str(landing))
+    ranges = [whole(first), ByteRange(second.path, 2, 6, b"!"), ByteRange(third.path, 3, 3), whole(third)]
+    joined_by_store, join_files = [], storage.join_files
+    monkeypatch.setattr(storage, "join_files", lambda *given: joined_by_store.append(join_files(*given)))
+    if way == "front to back":
+        monkeypatch.setattr(storage, "can_join_files", lambda *given: False)
+    concatenate(spark, {f"file:{tmp_path}/whole": ranges}, in_place=way == "at offsets", block_bytes=3)
+    assert (tmp_path / "whole").read_text() == "part 0\nrt 1!part 2\n"
+    assert len(joined_by_store) == (way == "by the store")
+
+
+def test_a_checksum_by_blocks_does_not_depend_on_the_tasks(spark, landing):
+    content = "".join(map(str, range(700)))
+    (landing / "a.csv").write_text(content)
+    expected = digest("".join(digest(content[start : start + 100]) for start in range(0, len(content), 100)))
+    for tasks in (1, 7):
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", tasks)
+        found = block_checksums(spark, list_files(spark, str(landing)), block_bytes=100).collect()
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+        assert dict(found) == {"a.csv": expected}
 
 
 @pytest.mark.parametrize(
@@ -127,9 +177,9 @@ def test_year_in_a_file_name(name, year):
 def test_deliveries_can_be_named_by_year(spark, landing):
     for name in ("all_2023.csv", "all_2024.csv", "all_2024.csv.part", "all_years.csv"):
         (landing / name).write_text("")
-    [wanted] = list_deliveries(spark, str(landing), "all_{year}.csv", [2024, 2025])
+    [wanted] = find_deliveries(spark, str(landing), "all_{year}.csv", [2024, 2025]).files
     assert wanted.name == "all_2024.csv"
-    assert len(list_deliveries(spark, str(landing), "all_{year}.csv")) == 2
+    assert len(find_deliveries(spark, str(landing), "all_{year}.csv").files) == 2
 
 
 def test_a_temporary_folder_takes_nothing_else_with_it(spark, landing):
