@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,31 +12,37 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators.frames import project
 from skyledger.schemas import missing_required_fields
 from skyledger.session import run_together, small_frame
-from skyledger.sources.file_bytes import checksums
-from skyledger.sources.landing import FileOutline, list_deliveries, list_files, lookup_frame, read_lines, year_in_name
+from skyledger.sources import storage
+from skyledger.sources.file_bytes import ByteRange, block_checksums, checksums, concatenate, line_edges
+from skyledger.sources.landing import FileOutline, find_deliveries, list_files, read_lines, year_in_name
 from skyledger.sources.storage import Entry
 from skyledger.sources.tables import Warehouse
-from skyledger.sources.text_files import landing_folder_of, write_text_files
+from skyledger.sources.text_files import landing_folder_of
 
 MONTHLY_FILES = "flights_[0-9][0-9][0-9][0-9]_[0-9][0-9]*.csv"
 YEARLY_FILES = "flights_[0-9][0-9][0-9][0-9].csv"
 
 _PROFILE = """file_name string, file_size_bytes bigint, sha256 string, row_count bigint, column_count int,
     missing_required string, validation_status string"""
+# A delivery's checksum must match its sender's. A year is too large for one task, and gets one that many share in.
+_CHECKSUMS: dict[str, Callable[[SparkSession, Sequence[Entry]], DataFrame]] = {
+    "sha256": checksums,
+    "block_checksum": block_checksums,
+}
 
 
-def profile_files(spark: SparkSession, files: Sequence[Entry]) -> list[dict[str, Any]]:
-    """One catalog entry per file: size, checksum, lines after the header, columns and a status.
+def profile_files(spark: SparkSession, files: Sequence[Entry], checksum: str = "sha256") -> list[dict[str, Any]]:
+    """One catalog entry per file: size, `sha256` or `block_checksum`, lines after the header, columns and a status.
 
     The status is PASSED, WARNING if required fields are missing, or FAILED for an empty file.
     """
     lines, digests = run_together(
-        spark, [lambda: read_lines(spark, files), lambda: dict(checksums(spark, files).collect())]
+        spark, [lambda: read_lines(spark, files), lambda: dict(_CHECKSUMS[checksum](spark, files).collect())]
     )
-    return [_profile(file, lines.files.get(file.name), digests[file.name]) for file in files]
+    return [_profile(file, lines.files.get(file.name), {checksum: digests[file.name]}) for file in files]
 
 
-def _profile(file: Entry, outline: FileOutline | None, sha256: str) -> dict[str, Any]:
+def _profile(file: Entry, outline: FileOutline | None, checksum: dict[str, str]) -> dict[str, Any]:
     size = {"file_name": file.name, "file_size_bytes": file.size, "file_size_mb": round(file.size / 2**20, 2)}
     if outline is None:
         return {**size, "validation_status": "FAILED"}
@@ -43,7 +50,7 @@ def _profile(file: Entry, outline: FileOutline | None, sha256: str) -> dict[str,
     missing = missing_required_fields(columns)
     return {
         **size,
-        "sha256": sha256,
+        **checksum,
         "row_count": outline.row_count,
         "column_count": len(columns),
         "columns": columns,
@@ -62,8 +69,10 @@ def _update_catalog(warehouse: Warehouse, name: str, entries: dict[str, dict[str
 
 def validate_files(warehouse: Warehouse, landing_dir: str) -> DataFrame:
     """Profile every CSV file of the folder, and upsert the results into the `file_catalog` report."""
-    profiles = profile_files(warehouse.spark, list_deliveries(warehouse.spark, landing_dir, "*.csv"))
+    found = find_deliveries(warehouse.spark, landing_dir, "*.csv")
+    profiles = profile_files(warehouse.spark, found.files)
     errors = [f"{entry['file_name']} is empty" for entry in profiles if entry["validation_status"] == "FAILED"]
+    errors += [f"{name} can't be read under that name" for name in found.passed_over]
     _update_catalog(warehouse, "file_catalog", {entry["file_name"]: entry for entry in profiles}, errors)
     return small_frame(warehouse.spark, profiles, _PROFILE)
 
@@ -73,40 +82,36 @@ def assemble_years(
 ) -> list[Entry]:
     """Join each year's monthly deliveries, in name order, into `flights_YYYY.csv` under the first one's header.
 
+    Bytes are copied as they are, and never decoded. Only a delivery's last line gets a line feed if it has none.
     `years` defaults to all that have a delivery. An existing yearly file is kept unless `overwrite` is set.
     A year without data is an error in the `year_catalog` report and doesn't stop the others.
     """
     spark = warehouse.spark
     monthly = defaultdict(list)
-    for file in list_deliveries(spark, landing_dir, MONTHLY_FILES):
+    for file in find_deliveries(spark, landing_dir, MONTHLY_FILES).files:
         monthly[year_in_name(file.name)].append(file)
     years = sorted(monthly if years is None else set(years))
     kept = set() if overwrite else {year_in_name(file.name) for file in list_files(spark, target_dir, YEARLY_FILES)}
     _write_years(spark, [file for year in years if year not in kept for file in monthly[year]], target_dir)
 
     yearly = [file for file in list_files(spark, target_dir, YEARLY_FILES) if year_in_name(file.name) in years]
-    entries = {str(year_in_name(entry["file_name"])): entry for entry in profile_files(spark, yearly)}
+    entries = {str(year_in_name(entry["file_name"])): entry for entry in profile_files(spark, yearly, "block_checksum")}
     errors = [f"No data for {year}" for year in years if "row_count" not in entries.get(str(year), {})]
     _update_catalog(warehouse, "year_catalog", entries, errors)
     return yearly
 
 
 def _write_years(spark: SparkSession, monthly_files: Sequence[Entry], target_dir: str) -> None:
-    lines = read_lines(spark, monthly_files)
-    placements, rows_so_far = [], {}
-    for name, outline in lines.files.items():
-        target = f"flights_{year_in_name(name):04d}.csv"
-        placements.append({
-            "file_name": name,
-            "target": target,
-            "keeps_header": target not in rows_so_far,
-            "rows_before": rows_so_far.get(target, 0),
-        })
-        rows_so_far[target] = rows_so_far.get(target, 0) + outline.row_count
-    ddl = "file_name string, target string, keeps_header boolean, rows_before bigint"
-    placed = lines.rows.join(lookup_frame(spark, placements, ddl), "file_name").where("line_no > 0 OR keeps_header")
-    yearly_lines = project(placed, "line_text", file_name="target", line_no="rows_before + line_no")
-    write_text_files(yearly_lines, target_dir, list(rows_so_far))
+    edges = {row.path: row for row in line_edges(spark, monthly_files).collect()}
+    ranges: dict[str, list[ByteRange]] = defaultdict(list)
+    for file in (file for file in monthly_files if file.size):
+        of_year, edge = ranges[f"flights_{year_in_name(file.name):04d}.csv"], edges[file.path]
+        start = edge.body_start if of_year else 0
+        of_year.append(ByteRange(file.path, start, file.size, b"" if edge.is_ended or start == file.size else b"\n"))
+    with storage.temporary_folder(spark, "_unfinished", inside=target_dir) as drafts:
+        concatenate(spark, {f"{drafts}/{name}": of_year for name, of_year in ranges.items()})
+        for name in ranges:
+            storage.publish(spark, f"{drafts}/{name}", f"{target_dir}/{name}")
 
 
 def raw_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +125,11 @@ def yearly_file_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     with landing_folder_of(spark, data_dir) as landing_dir:
         yearly = assemble_years(warehouse, landing_dir, f"{warehouse.root}/yearly_files")
+    # Spark's reader drops a byte order mark, which is part of the line as it was delivered.
+    marked = [f"'{file.name}'" for file in yearly if storage.read_start(spark, file.path, len(BOM_UTF8)) == BOM_UTF8]
     return project(
         read_lines(spark, yearly).rows,
         source_year="CAST(substr(file_name, -8, 4) AS INT)",
         line_position="line_no",
-        line_text="line_text",
+        line_text=f"IF(line_no = 0 AND file_name IN ({', '.join(marked) or 'NULL'}), '\ufeff' || line_text, line_text)",
     )

@@ -1,79 +1,120 @@
-"""The two jobs on whole files that Spark has no built-in for: checksums, and joining parts into one file.
+"""The jobs on a file's bytes that Spark has no built-in for: checksums, and joining ranges of files into one.
 
-Both run in tasks and stream through a fixed buffer, so a file's size is limited by nothing but time.
+They run in tasks and stream through a fixed buffer, so a file's size is limited by nothing but time.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from skyledger.session import small_frame
+from skyledger.operators.frames import aggregate
+from skyledger.session import parse_schema, small_frame
+from skyledger.sources import storage
 from skyledger.sources.storage import Entry
 
-_BUFFER_BYTES = 4 << 20
+# Files are copied and hashed in blocks of this size. Checksums by block depend on it.
+BLOCK_BYTES = 128 << 20
+
+_BUFFER_BYTES = 1 << 20
 _MOUNTED = "file:"
+_RANGE = "struct<path: string, start: bigint, stop: bigint, then: binary>"
 
 # The task functions travel with the job, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def checksums(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
-    """file_name and sha256. Files are hashed side by side; SHA-256 itself can't be computed in pieces."""
-    listing = small_frame(spark, ({"name": file.name, "path": file.path} for file in files), "name string, path string")
-    return listing.mapInArrow(_hash_files, "file_name string, sha256 string")
+class ByteRange(NamedTuple):
+    """The bytes of a file from `start` up to `stop`, and `then` a few more."""
 
+    path: str
+    start: int
+    stop: int
+    then: bytes = b""
 
-def concatenate(spark: SparkSession, parts_by_target: Mapping[str, Sequence[Entry]], in_place: bool = True) -> None:
-    """Write each target as the bytes of its parts, in order. A retried task writes the same bytes again.
+    @property
+    def size(self) -> int:
+        return self.stop - self.start + len(self.then)
 
-    On a mounted file system every part is copied to its own offset by its own task, unless `in_place` is off.
-    Other stores can only be written front to back, by one task per target.
-    """
-    copies = []
-    for target, parts in parts_by_target.items():
-        if in_place and target.startswith(_MOUNTED):
-            offsets = accumulate((part.size for part in parts), initial=0)
-            copies += [{"target": target, "offset": at, "parts": [part.path]} for part, at in zip(parts, offsets)]
-        else:
-            copies.append({"target": target, "offset": None, "parts": [part.path for part in parts]})
-    if copies:
-        work = small_frame(spark, copies, "target string, offset bigint, parts array<string>")
-        work.mapInArrow(_copy_parts, work.schema).write.format("noop").mode("append").save()
+    def blocks(self, block_bytes: int) -> list[ByteRange]:
+        *earlier, last = range(self.start, self.stop, block_bytes) or [self.start]
+        return [*(ByteRange(self.path, start, start + block_bytes) for start in earlier), self._replace(start=last)]
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith(_MOUNTED):
-        return fs.LocalFileSystem(), path.removeprefix(_MOUNTED)
-    scheme, _, rest = path.partition("://")
-    authority, _, inside = rest.partition("/")
-    system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
-    return system, f"{root.rstrip('/')}/{inside}"
+def whole(file: Entry) -> ByteRange:
+    return ByteRange(file.path, 0, file.size)
 
 
-def _chunks(path: str) -> Iterator[bytes]:
-    system, inside = _locate(path)
-    with system.open_input_stream(inside, compression=None) as stream:
-        while chunk := stream.read(_BUFFER_BYTES):
-            yield chunk
+def checksums(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
+    """file_name and the SHA-256 `checksum`. Files are hashed side by side, but each by a single task."""
+    return _digests(spark, {file.name: [whole(file)] for file in files}).select("file_name", "checksum")
+
+
+def block_checksums(spark: SparkSession, files: Sequence[Entry], block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """file_name and a `checksum` that many tasks share in: the SHA-256 of the hex SHA-256 of each block, in order."""
+    blocks = _digests(spark, {file.name: whole(file).blocks(block_bytes) for file in files})
+    in_order = "sort_array(collect_list(struct(block, checksum))).checksum"
+    return aggregate(blocks, "file_name", checksum=f"sha2(array_join({in_order}, ''), 256)")
+
+
+def line_edges(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
+    """Per non-empty file: path, `body_start`, where its second line begins, and whether its last `is_ended`."""
+    listing = ({"path": file.path, "size": file.size} for file in files if file.size)
+    return _for_each(
+        small_frame(spark, listing, "path string, size bigint"),
+        _find_edges,
+        "path string, body_start bigint, is_ended boolean",
+    )
+
+
+def concatenate(
+    spark: SparkSession,
+    ranges_by_target: Mapping[str, Sequence[ByteRange]],
+    in_place: bool = True,
+    block_bytes: int = BLOCK_BYTES,
+) -> None:
+    """Write each new target as the bytes of its ranges, in order. A retried task writes the same bytes again.
+
+    Every block has its own task. On a mounted file system that writes straight to the block's offset, unless `in_place`
+    is off. Elsewhere it writes a part beside the target, and the store joins the parts without copying them. Only in a
+    store that can do neither is a target written front to back by one task.
+    """
+    copies, parts_by_target = [], {}
+    for target, ranges in ranges_by_target.items():
+        blocks = [block for each in ranges if each.size for block in each.blocks(block_bytes)]
+        if blocks and in_place and target.startswith(_MOUNTED):
+            offsets = accumulate((block.size for block in blocks), initial=0)
+            copies += [{"target": target, "offset": at, "ranges": [block]} for block, at in zip(blocks, offsets)]
+        elif len(blocks) > 1 and storage.can_join_files(spark, target):
+            parts_by_target[target] = [f"{target}.part-{number}" for number in range(len(blocks))]
+            copies += [{"target": part, "ranges": [block]} for part, block in zip(parts_by_target[target], blocks)]
+        else:
+            copies.append({"target": target, "ranges": blocks})
+    if copies:
+        work = small_frame(spark, copies, f"target string, offset bigint, ranges array<{_RANGE}>")
+        _for_each(work, _copy, "target string").write.format("noop").mode("append").save()
+    for target, parts in parts_by_target.items():
+        storage.join_files(spark, target, parts)
 
 
 def read_range(path: str, start: int, stop: int) -> bytes:
     """The bytes of a file from `start` up to `stop`, for use inside a task."""
-    system, inside = _locate(path)
-    with system.open_input_file(inside) as file:
-        return file.read_at(stop - start, start)
+    return b"".join(_chunks(path, start, stop))
 
 
 def open_for_writing(path: str, offset: int | None = None):
+    """A new file, for use inside a task. Only a mounted one can be written from an `offset`, beside other writers."""
     system, inside = _locate(path)
     if offset is None:
         return system.open_output_stream(inside, compression=None)
@@ -82,20 +123,66 @@ def open_for_writing(path: str, offset: int | None = None):
     return stream
 
 
-def _hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file in batch.to_pylist():
-            digest = hashlib.sha256()
-            for chunk in _chunks(file["path"]):
-                digest.update(chunk)
-            yield pa.RecordBatch.from_pylist([{"file_name": file["name"], "sha256": digest.hexdigest()}])
+def _for_each(work: DataFrame, task: Callable[..., Mapping[str, Any]], ddl: str) -> DataFrame:
+    """Call `task` with the columns of each row, on the executors."""
+    schema = to_arrow_schema(parse_schema(ddl))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([task(**row) for row in batch.to_pylist()], schema)
+
+    return work.mapInArrow(run, ddl)
+
+
+def _digests(spark: SparkSession, blocks_by_name: Mapping[str, Iterable[ByteRange]]) -> DataFrame:
+    listing = (
+        {"file_name": name, "block": number, "content": block}
+        for name, blocks in blocks_by_name.items()
+        for number, block in enumerate(blocks)
+    )
+    work = small_frame(spark, listing, f"file_name string, block int, content {_RANGE}")
+    return _for_each(work, _digest, "file_name string, block int, checksum string")
+
+
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    if path.startswith(_MOUNTED):
+        return fs.LocalFileSystem(), path.removeprefix(_MOUNTED)
+    scheme, _, rest = path.partition("://")
+    authority, _, inside = rest.partition("/")
+    system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+    return system, f"{root.rstrip('/')}/{inside}"
 
 
-def _copy_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for copy in batch.to_pylist():
-            with open_for_writing(copy["target"], copy["offset"]) as target:
-                for part in copy["parts"]:
-                    for chunk in _chunks(part):
-                        target.write(chunk)
-        yield batch
+def _chunks(path: str, start: int, stop: int, then: bytes = b"") -> Iterator[bytes]:
+    system, inside = _locate(path)
+    with system.open_input_file(inside) as file:
+        for at in range(start, stop, _BUFFER_BYTES):
+            yield file.read_at(min(_BUFFER_BYTES, stop - at), at)
+    yield then
+
+
+def _digest(file_name: str, block: int, content: Mapping[str, Any]) -> dict[str, Any]:
+    digest = hashlib.sha256()
+    for chunk in _chunks(**content):
+        digest.update(chunk)
+    return {"file_name": file_name, "block": block, "checksum": digest.hexdigest()}
+
+
+def _find_edges(path: str, size: int) -> dict[str, Any]:
+    """A line ends with LF, CRLF or CR, as for Spark's reader."""
+    body_start = 0
+    for chunk in _chunks(path, 0, size):
+        if line_end := re.search(b"[\r\n]", chunk):
+            at = body_start + line_end.start()
+            body_start = at + (2 if read_range(path, at, min(at + 2, size)) == b"\r\n" else 1)
+            break
+        body_start += len(chunk)
+    return {"path": path, "body_start": body_start, "is_ended": read_range(path, size - 1, size) == b"\n"}
+
+
+def _copy(target: str, offset: int | None, ranges: Sequence[Mapping[str, Any]]) -> dict[str, Any]:
+    with open_for_writing(target, offset) as file:
+        for each in ranges:
+            for chunk in _chunks(**each):
+                file.write(chunk)
+    return {"target": target}

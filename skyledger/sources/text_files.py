@@ -1,4 +1,4 @@
-"""Writing lines as named text files, for the tools and people that expect one file per delivery."""
+"""Restoring archived deliveries, kept as one row per line, as the files that the loads read."""
 
 from __future__ import annotations
 
@@ -9,8 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources import storage
-from skyledger.sources.file_bytes import concatenate
-from skyledger.sources.landing import lookup_frame, stored_name
+from skyledger.sources.file_bytes import concatenate, whole
+from skyledger.sources.landing import ENCODED_NAMES_MARK, lookup_frame, stored_name
 from skyledger.sources.storage import Entry
 from skyledger.sources.tables import read_table
 
@@ -24,7 +24,7 @@ def _parts_in_order(spark: SparkSession, folder: str) -> list[Entry]:
     return sorted(storage.list_folder(spark, folder), key=position)
 
 
-def write_text_files(lines: DataFrame, folder: str, file_names: Sequence[str]) -> None:
+def _write_text_files(lines: DataFrame, folder: str, file_names: Sequence[str]) -> None:
     """Write each named file from its `lines` (file_name, line_no, line_text). A name without lines is an empty file.
 
     Lines are sorted in ranges and written as parts, so a huge file takes many tasks. The parts are joined in a
@@ -46,7 +46,7 @@ def write_text_files(lines: DataFrame, folder: str, file_names: Sequence[str]) -
             f"{drafts}/{number}": _parts_in_order(spark, f"{drafts}/parts/file_no={number}")
             for number in range(len(file_names))
         }
-        concatenate(spark, {draft: pieces for draft, pieces in parts.items() if len(pieces) > 1})
+        concatenate(spark, {draft: list(map(whole, pieces)) for draft, pieces in parts.items() if len(pieces) > 1})
         for name, (draft, pieces) in zip(file_names, parts.items()):
             path = f"{folder}/{stored_name(name)}"
             if pieces:
@@ -56,9 +56,18 @@ def write_text_files(lines: DataFrame, folder: str, file_names: Sequence[str]) -
 
 
 def restore_landing_folder(archive: DataFrame, folder: str) -> None:
-    """Lay out an archive of deliveries, kept as one row per line, as the files that it stands for."""
+    """Lay out an archive as the files that it stands for, in place of any of the same names.
+
+    An archive may hold names that Spark can't read, so the folder is marked as one whose names are encoded.
+    """
     names = sorted(row.file_name for row in archive.select("file_name").distinct().collect())
-    write_text_files(archive, folder, names)
+    storage.write_text(archive.sparkSession, f"{folder}/{ENCODED_NAMES_MARK}", "")
+    _write_text_files(archive, folder, names)
+
+
+def land_next_delivery(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Add the files archived in `data_dir`'s csv_next_delivery to a folder from `landing_folder_of`."""
+    restore_landing_folder(read_table(spark, data_dir, "csv_next_delivery"), folder)
 
 
 @contextmanager

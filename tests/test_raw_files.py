@@ -1,8 +1,10 @@
 """Validating, cataloguing and joining deliveries."""
 
-from skyledger.etl.raw_files import assemble_years, validate_files
+from hashlib import sha256
+
+from skyledger.etl.raw_files import assemble_years, validate_files, yearly_file_assembly
 from skyledger.schemas import REQUIRED_FIELDS
-from tests.support import delivery, raw_flight
+from tests.support import column, delivery, raw_flight, write_tables
 
 
 def test_validation_upserts_the_catalog_and_leaves_the_files(warehouse, landing):
@@ -47,3 +49,26 @@ def test_a_yearly_file_is_kept_unless_overwritten_and_a_missing_year_is_reported
     catalog = warehouse.read_report("year_catalog")
     assert (catalog["overall_status"], catalog["errors"]) == ("PARTIAL_FAILURE", ["No data for 2023"])
     assert {year: entry["row_count"] for year, entry in catalog["entries"].items()} == {"2024": 5, "2025": 1}
+
+
+def test_a_yearly_file_holds_the_delivered_bytes(warehouse, landing, tmp_path):
+    # Made-up deliveries with a byte order mark, CRLF and CR line ends, a Latin-1 byte and unfinished last lines.
+    months = [b"\xef\xbb\xbfh\r\nZo\xeb\r\n", b"\xef\xbb\xbfh\r\n\r\nb", b"only a header", b"h\rc\r", b"h\n\n\xff\n"]
+    for month, content in enumerate(months, 1):
+        (landing / f"flights_2024_0{month}.csv").write_bytes(content)
+    assemble_years(warehouse, str(landing), str(tmp_path / "years"))
+    expected = b"\xef\xbb\xbfh\r\nZo\xeb\r\n\r\nb\nc\r\n\n\xff\n"
+    assert (tmp_path / "years" / "flights_2024.csv").read_bytes() == expected
+    entry = warehouse.read_report("year_catalog")["entries"]["2024"]
+    assert (entry["row_count"], entry["block_checksum"]) == (
+        6, sha256(sha256(expected).hexdigest().encode()).hexdigest()
+    )
+
+
+def test_an_archived_header_keeps_its_byte_order_mark(spark, tmp_path):
+    lines = [
+        {"file_name": "flights_2024_01.csv", "line_no": number, "line_text": f"\ufeff{number}"} for number in (0, 1)
+    ]
+    assert column(
+        yearly_file_assembly(spark, write_tables(tmp_path, csv_lines=lines)), "line_text"
+    ) == ["\ufeff0", "\ufeff1"]
