@@ -13,29 +13,35 @@ from pyspark.sql import functions as F
 from skyledger.etl.increments import LAST_ID, last_id
 from skyledger.functions.hashing import lineage_hash
 from skyledger.operators.frames import aggregate, project
+from skyledger.operators.merging import upsert
 from skyledger.operators.ranking import first_rows
 from skyledger.schemas import RAW_COLUMNS
 from skyledger.session import run_together, small_frame
 from skyledger.sources.flight_csv import read_records
-from skyledger.sources.landing import NumberedLines, list_deliveries, list_files, read_lines, year_in_name
+from skyledger.sources.landing import NumberedLines, find_deliveries, list_files, lookup_frame, read_lines, year_in_name
 from skyledger.sources.storage import Entry
-from skyledger.sources.tables import Table, Warehouse
+from skyledger.sources.tables import Change, Table, Warehouse
 from skyledger.sources.text_files import landing_folder_of
 
 log = logging.getLogger(__name__)
 
+_UNLISTED_FILES = "unlisted_files"
 _OUTCOME = "file_name string, status string, rows_read bigint, rows_inserted bigint, rejected_rows bigint"
 
 
 @dataclass(frozen=True)
 class FileOutcome:
-    """What a load did with one file: SUCCESS, SKIPPED as already loaded, or FAILED as empty."""
+    """What a load did with one file: SUCCESS, SKIPPED as already loaded, or FAILED as empty.
+
+    `unread_rows` are the lines beyond the limit of a trial run.
+    """
 
     file_name: str
     status: str
     rows_read: int | None = 0
     rows_inserted: int = 0
     rejected_rows: int = 0
+    unread_rows: int = 0
 
 
 def bronze_rows(lines: NumberedLines, ids_above: int, max_rows: int | None = None) -> DataFrame:
@@ -65,7 +71,8 @@ def outcomes_of(lines: NumberedLines, stored: DataFrame, max_rows: int | None =
     outcomes = []
     for name, outline in lines.files.items():
         read = outline.row_count if max_rows is None else min(outline.row_count, max_rows)
-        outcomes.append(FileOutcome(name, "SUCCESS", read, inserted.get(name, 0), read - inserted.get(name, 0)))
+        accepted = inserted.get(name, 0)
+        outcomes.append(FileOutcome(name, "SUCCESS", read, accepted, read - accepted, outline.row_count - read))
     return outcomes
 
 
@@ -74,31 +81,36 @@ def overall_status(outcomes: Sequence[FileOutcome]) -> str:
 
 
 def manifest_entries(manifest: DataFrame) -> DataFrame:
-    """One entry per file. Should a file be listed twice, its latest success counts."""
-    return first_rows(manifest, ["filename"], "status = 'SUCCESS' DESC, file_id DESC")
+    """One entry per file. Should a file be listed twice, its latest success counts, or else its latest entry."""
+    return first_rows(manifest, ["filename"], "status = 'SUCCESS' DESC, ingested_at DESC, file_id DESC")
+
 
+def recording_loads(manifest: Table, outcomes: Sequence[FileOutcome], ids_above: int) -> Change:
+    """Give each loaded file exactly one entry. A listed file keeps its id, and a new one gets an id above `ids_above`.
 
-def record_loads(manifest: Table, outcomes: Sequence[FileOutcome], ids_above: int) -> None:
-    """Upsert the manifest by file name. A listed file keeps its id, and a new one gets an id above `ids_above`."""
+    A file that was read only in part is entered as FAILED, that is unfinished, so the next load takes it again.
+    """
     loads = [
-        {"filename": load.file_name, "new_id": new_id, "new_year": year_in_name(load.file_name), **asdict(load)}
+        {
+            "filename": load.file_name,
+            "new_id": new_id,
+            "source_year": year_in_name(load.file_name),
+            "row_count": load.rows_inserted,
+            "status": "FAILED" if load.unread_rows else "SUCCESS",
+        }
         for new_id, load in enumerate(outcomes, ids_above + 1)
     ]
-    loaded = small_frame(manifest.spark, loads, "filename string, new_id bigint, new_year int, rows_inserted bigint")
-    updates = {
-        "source_year": "new_year",
-        "row_count": "rows_inserted",
-        "ingested_at": "localtimestamp()",
-        "status": "'SUCCESS'",
-    }
-    merged = project(
-        manifest.read().join(loaded, "filename", "full"),
-        "filename",
-        "file_hash",
+    ddl = "filename string, new_id bigint, source_year int, row_count bigint, status string"
+    stored = manifest.read()
+    listed = manifest_entries(stored).select("filename", "file_id", "file_hash")
+    entries = project(
+        small_frame(manifest.spark, loads, ddl).join(listed, "filename", "left"),
+        "filename", "source_year", "file_hash", "row_count", "status",
         file_id="coalesce(file_id, new_id)",
-        **{column: f"IF(new_id IS NULL, {column}, {update})" for column, update in updates.items()},
+        ingested_at="localtimestamp()",
     )
-    manifest.overwrite(merged, {LAST_ID: ids_above + len(loads)})
+    merged = upsert(stored, entries, ["filename"]).hint("rebalance")
+    return manifest.overwriting(manifest.stage(merged), {LAST_ID: ids_above + len(loads)})
 
 
 def ingest_files(
@@ -106,13 +118,14 @@ def ingest_files(
 ) -> list[FileOutcome]:
     """Load those of the files that the manifest doesn't list as loaded, or with `force` all of them.
 
-    A file's rows replace whatever bronze holds under its name, in one step, and only then is the manifest updated.
-    After a stop in between, the file is loaded again and replaces itself, so rows are neither lost nor doubled.
+    A file's rows replace whatever bronze holds under its name, in the same commit that updates the manifest, so a stop
+    neither loses nor doubles rows. `max_rows` makes it a trial run: a file that it cuts short is loaded again later.
     """
-    outcomes = {} if force else _already_loaded(warehouse, files)
+    bronze, manifest = warehouse.table("bronze_flights"), warehouse.table("bronze_manifest")
+    outcomes = {} if force else _already_loaded(manifest, files)
     new_files = [file for file in files if file.size and file.name not in outcomes]
     if new_files:
-        outcomes |= {outcome.file_name: outcome for outcome in _load(warehouse, new_files, max_rows)}
+        outcomes |= {outcome.file_name: outcome for outcome in _load(bronze, manifest, new_files, max_rows)}
     return [outcomes.get(file.name, FileOutcome(file.name, "FAILED")) for file in files]
 
 
@@ -124,41 +137,56 @@ def ingest_folder(
     force: bool = False,
     max_rows: int | None = None,
 ) -> list[FileOutcome]:
-    """Ingest the folder's files that fit `pattern`, warn of expected years without one, and write the report."""
-    files = list_deliveries(warehouse.spark, landing_dir, pattern, expected_years)
-    missing_years = sorted(set(expected_years) - {year_in_name(file.name) for file in files})
+    """Ingest the folder's files that fit `pattern`, and report on them, on unreadable names and on missing years."""
+    found = find_deliveries(warehouse.spark, landing_dir, pattern, expected_years)
+    missing_years = sorted(set(expected_years) - {year_in_name(file.name) for file in found.files})
     for year in missing_years:
         log.warning("No file for %d in %s", year, landing_dir)
-    outcomes = ingest_files(warehouse, files, force, max_rows)
-    warehouse.write_report("bronze_load", {**load_report(outcomes), "missing_years": missing_years})
+    outcomes = ingest_files(warehouse, found.files, force, max_rows)
+    gaps = {"missing_years": missing_years, "passed_over": found.passed_over}
+    warehouse.write_report("bronze_load", load_report(outcomes) | gaps)
     return outcomes
 
 
-def _already_loaded(warehouse: Warehouse, files: Sequence[Entry]) -> dict[str, FileOutcome]:
-    loaded = warehouse.read("bronze_manifest").where("status = 'SUCCESS'")
-    entries = loaded.where(F.col("filename").isin([file.name for file in files])).collect()
-    return {
-        entry.filename: FileOutcome(entry.filename, "SKIPPED", entry.row_count)
-        for entry in sorted(entries, key=lambda entry: entry.file_id)
-    }
+def _of_files(rows: DataFrame, column: str, files: Sequence[Entry]) -> DataFrame:
+    names = lookup_frame(rows.sparkSession, [{column: file.name} for file in files], f"{column} string")
+    return rows.join(names, column, "left_semi")
 
 
-def _load(warehouse: Warehouse, files: Sequence[Entry], max_rows: int | None) -> list[FileOutcome]:
-    bronze, manifest = warehouse.table("bronze_flights"), warehouse.table("bronze_manifest")
-    of_these_files = F.col("source_file").isin([file.name for file in files])
-    lines, last_bronze_id, last_file_id, redelivered = run_together(warehouse.spark, [
-        lambda: read_lines(warehouse.spark, files),
+def _already_loaded(manifest: Table, files: Sequence[Entry]) -> dict[str, FileOutcome]:
+    loaded = manifest_entries(_of_files(manifest.read().where("status = 'SUCCESS'"), "filename", files))
+    return {name: FileOutcome(name, "SKIPPED", rows) for name, rows in loaded.select("filename", "row_count").collect()}
+
+
+def _stored_files(bronze: Table, manifest: Table, files: Sequence[Entry]) -> tuple[set[str], list[str]]:
+    """Those of `files` that bronze may hold rows of, and all that it holds without an entry in the manifest.
+
+    Loads write rows and entries together, so the latter were imported, and only the first load looks for them.
+    """
+    listed = project(manifest.read(), file_name="filename")
+    unlisted = bronze.note(_UNLISTED_FILES)
+    if unlisted is None:
+        unlisted = [
+            row.file_name for row in rows_per_file(bronze.read()).join(listed, "file_name", "left_anti").collect()
+        ]
+    return {*unlisted, *(row.file_name for row in _of_files(listed, "file_name", files).collect())}, unlisted
+
+
+def _load(bronze: Table, manifest: Table, files: Sequence[Entry], max_rows: int | None) -> list[FileOutcome]:
+    lines, last_bronze_id, last_file_id, (stored, unlisted) = run_together(bronze.spark, [
+        lambda: read_lines(bronze.spark, files),
         lambda: last_id(bronze, "bronze_id"),
         lambda: last_id(manifest, "file_id"),
-        lambda: [row.file_name for row in rows_per_file(bronze.read().where(of_these_files)).collect()],
+        lambda: _stored_files(bronze, manifest, files),
     ])
-    stored = bronze.append(
-        bronze_rows(lines, last_bronze_id, max_rows),
-        {LAST_ID: last_bronze_id + sum(outline.row_count for outline in lines.files.values())},
-        replacing=[name for name in redelivered if name in lines.files],
+    staged = bronze.stage(bronze_rows(lines, last_bronze_id, max_rows))
+    outcomes = outcomes_of(lines, staged.rows, max_rows)
+    n_lines = sum(outline.row_count for outline in lines.files.values())
+    notes = {LAST_ID: last_bronze_id + n_lines, _UNLISTED_FILES: unlisted}
+    bronze.warehouse.commit(
+        bronze.appending(staged, notes, replacing=[name for name in lines.files if name in stored]),
+        recording_loads(manifest, outcomes, last_file_id),
     )
-    outcomes = outcomes_of(lines, stored, max_rows)
-    record_loads(manifest, outcomes, last_file_id)
     return outcomes
 
 

@@ -18,7 +18,7 @@ class Settings:
     """`years` are those for which deliveries are expected and reports are sliced.
 
     `file_pattern` is a glob, in which `{year}` stands for each of them.
-    `max_rows_per_file` is for trial runs. A file loaded that way counts as loaded until it is forced.
+    `max_rows_per_file` is for trial runs. A file that it cuts short is loaded again by the next run.
     """
 
     landing_dir: str

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import Any
+
 from pyspark.sql import DataFrame
 
 from skyledger.functions.csv_line import csv_fields
 from skyledger.schemas import RAW_COLUMNS
 from skyledger.sources.landing import FileOutline, NumberedLines, lookup_frame, year_in_name
 
-_LAYOUT = "source_file string, name_year int, rows_before bigint, header_width int, positions array<int>"
+_FILE = "source_file string, name_year int, rows_before bigint, layout int"
+_LAYOUT = "layout int, header_width int, positions array<int>"
 
 
 def header_names(outline: FileOutline) -> list[str]:
@@ -16,24 +20,26 @@ def header_names(outline: FileOutline) -> list[str]:
     return [field.strip(" \t").lower() for field in outline.header_fields]
 
 
+def _layout(number: int, names: Sequence[str]) -> dict[str, Any]:
+    positions = [names.index(column) if column in names else None for column in RAW_COLUMNS]
+    return {"layout": number, "header_width": sum(map(bool, names)), "positions": positions}
+
+
 def read_records(lines: NumberedLines) -> DataFrame:
     """One row per line after a header, with every source field as untouched text: empty stays empty, absent is null.
 
     Besides, a row has source_file, row_index (from 1 in its file), load_order (from 1 over all files),
     name_year (of the file name), is_blank, and is_short for fewer fields than the header has names.
-    Layouts are data that is joined to the lines, so one scan serves any mix of column orders.
+    Each distinct header is a row that is joined to the lines, so one scan serves any mix of column orders.
     """
-    layouts, rows_before = [], 0
+    spark, files, headers, rows_before = lines.rows.sparkSession, [], {}, 0
     for name, outline in lines.files.items():
-        names = header_names(outline)
-        layouts.append({
-            "source_file": name,
-            "name_year": year_in_name(name),
-            "rows_before": rows_before,
-            "header_width": sum(map(bool, names)),
-            "positions": [names.index(column) if column in names else None for column in RAW_COLUMNS],
-        })
+        layout = headers.setdefault(tuple(header_names(outline)), len(headers))
+        files.append(
+            {"source_file": name, "name_year": year_in_name(name), "rows_before": rows_before, "layout": layout}
+        )
         rows_before += outline.row_count
+    layouts = [_layout(number, names) for names, number in headers.items()]
     return (
         lines.rows.where("line_no > 0")
         .selectExpr(
@@ -42,7 +48,8 @@ def read_records(lines: NumberedLines) -> DataFrame:
             "line_text = '' AS is_blank",
             f"{csv_fields('line_text')} AS fields",
         )
-        .join(lookup_frame(lines.rows.sparkSession, layouts, _LAYOUT), "source_file")
+        .join(lookup_frame(spark, files, _FILE), "source_file")
+        .join(lookup_frame(spark, layouts, _LAYOUT), "layout")
         .selectExpr(
             "source_file",
             "row_index",

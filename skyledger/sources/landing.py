@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
 from typing import Any
@@ -18,9 +19,15 @@ from skyledger.session import small_frame
 from skyledger.sources import storage
 from skyledger.sources.storage import Entry
 
+log = logging.getLogger(__name__)
+
+# Only a folder that holds this file, as one restored from an archive does, has its names encoded by `stored_name`.
+ENCODED_NAMES_MARK = "_encoded_names"
 # Lookups with one row per file or split are broadcast up to this many values, some 100 MB, and shuffled beyond.
 MAX_BROADCAST_VALUES = 8_000_000
 
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+
 
 @dataclass(frozen=True)
 class FileOutline:
@@ -39,32 +46,63 @@ class NumberedLines:
     files: dict[str, FileOutline]
 
 
+@dataclass(frozen=True)
+class Deliveries:
+    """The `files` to load, in name order, and the names of those that had to be `passed_over`."""
+
+    files: list[Entry]
+    passed_over: list[str]
+
+
+def is_readable(file_name: str) -> bool:
+    """Spark's readers ignore hidden files, and Hadoop refuses a colon in a name."""
+    return not storage.is_hidden(file_name) and ":" not in file_name
+
+
 def stored_name(file_name: str) -> str:
-    """The name under which a file is kept: what Hadoop would hide or refuse in it is percent-encoded."""
+    """A readable name for any archived file, by percent-encoding."""
     return re.sub(r"^[_.]|[%:]", lambda match: f"%{ord(match.group()):02X}", file_name)
 
 
-def delivered_file(path: str, size: int) -> Entry:
-    """A file under the name it was delivered with, which undoes `stored_name`."""
-    return Entry(unquote(path.rpartition("/")[2]), path, size, is_folder=False)
+def delivered_files(spark: SparkSession, sizes: Mapping[str, int]) -> list[Entry]:
+    """Files, given by path and size, under the names that they were delivered with, in the order of those."""
+    folders = {path.rpartition("/")[0] for path in sizes}
+    encoded = {folder for folder in folders if storage.exists(spark, f"{folder}/{ENCODED_NAMES_MARK}")}
+    files = []
+    for path, size in sizes.items():
+        folder, _, name = path.rpartition("/")
+        files.append(Entry(unquote(name) if folder in encoded else name, path, size, is_folder=False))
+    return sorted(files, key=lambda file: file.name)
+
+
+def _find(spark: SparkSession, folder: str, patterns: Collection[str]) -> Deliveries:
+    entries = storage.list_folder(spark, folder, with_hidden=True)
+    sizes = {entry.path: entry.size for entry in entries if not entry.is_folder and entry.name != ENCODED_NAMES_MARK}
+    found = Deliveries([], [])
+    for file in delivered_files(spark, sizes):
+        if not any(fnmatchcase(file.name, pattern) for pattern in patterns):
+            continue
+        if is_readable(file.path.rpartition("/")[2]):
+            found.files.append(file)
+        else:
+            log.warning("Passing over %s: Spark can't read a name that starts with _ or . or has a colon", file.path)
+            found.passed_over.append(file.name)
+    return found
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> list[Entry]:
-    """The folder's files whose name fits the case-sensitive glob `pattern`, in name order."""
-    entries = (entry for entry in storage.list_folder(spark, folder) if not entry.is_folder)
-    files = (delivered_file(entry.path, entry.size) for entry in entries)
-    return sorted((file for file in files if fnmatchcase(file.name, pattern)), key=lambda file: file.name)
+    """The folder's readable files whose name fits the case-sensitive glob `pattern`, in name order."""
+    return _find(spark, folder, [pattern]).files
 
 
-def list_deliveries(spark: SparkSession, folder: str, pattern: str, years: Sequence[int] = ()) -> list[Entry]:
-    """Like `list_files`, where `{year}` in the pattern stands for each of `years`, or for any year without them.
+def find_deliveries(spark: SparkSession, folder: str, pattern: str, years: Sequence[int] = ()) -> Deliveries:
+    """The files that fit `pattern`, in which `{year}` stands for each of `years`, or for any year without them.
 
     A folder that doesn't exist is an error, so that a mistyped path can't pass for one without deliveries.
     """
     if not storage.exists(spark, folder):
         raise FileNotFoundError(f"No landing folder at {folder}")
-    patterns = {pattern.replace("{year}", str(year)) for year in years or ["[0-9]" * 4]}
-    return [file for file in list_files(spark, folder, "*") if any(fnmatchcase(file.name, each) for each in patterns)]
+    return _find(spark, folder, {pattern.replace("{year}", str(year)) for year in years or ["[0-9]" * 4]})
 
 
 def year_in_name(file_name: str) -> int | None:
@@ -79,6 +117,19 @@ def lookup_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], ddl: st
     return F.broadcast(frame) if values <= MAX_BROADCAST_VALUES else frame
 
 
+def _with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A session with the same settings whose scans are always split alike.
+
+    Spark sizes splits by the cores that it has at the moment, which change when executors come and go.
+    """
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for name, value in ({_LEAST_SPLITS: spark.sparkContext.defaultParallelism} | spark.conf.getAll).items():
+        if initial.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def read_lines(spark: SparkSession, files: Sequence[Entry]) -> NumberedLines:
     """Number each file's lines without sorting or shuffling them. Empty files have neither lines nor an outline.
 
@@ -86,11 +137,9 @@ def read_lines(spark: SparkSession, files: Sequence[Entry]) -> NumberedLines:
     than Spark holds to plan the scan. A line's number is then its place in its split plus the lines of the
     splits before it. Bytes that aren't UTF-8 become replacement characters.
     """
-    # Spark sizes splits by the cores it has. Fixing that number keeps splits the same when executors come and go.
-    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
-        spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    names = {file.path.rpartition("/")[2]: file.name for file in files}
     placed = project(
-        spark.read.text([storage.literal_path(file.path) for file in files]),
+        _with_fixed_splits(spark).read.text([storage.literal_path(file.path) for file in files]),
         scanned_name="_metadata.file_name",
         split_start="_metadata.file_block_start",
         place="monotonically_increasing_id()",
@@ -109,15 +158,15 @@ def read_lines(spark: SparkSession, files: Sequence[Entry]) -> NumberedLines:
     outlines: dict[str, FileOutline] = {}
     shifts = []
     for split in sorted(splits, key=lambda split: split.split_start):
-        # The scan reports the stored name, percent-encoded once more.
-        name = unquote(unquote(split.scanned_name))
+        # The scan reports a name as it is written in a URI.
+        name = names[unquote(split.scanned_name)]
         seen = outlines.get(name, FileOutline(split.header, split.header_fields, row_count=-1))
         outlines[name] = replace(seen, row_count=seen.row_count + split.last_place - split.first_place + 1)
         where = {key: split[key] for key in ("scanned_name", "split_start", "first_place", "last_place")}
         shifts.append({**where, "file_name": name, "first_line_no": seen.row_count + 1})
     ddl = """scanned_name string, split_start bigint, first_place bigint, last_place bigint, file_name string,
         first_line_no bigint"""
-    rows = placed.join(lookup_frame(spark, shifts, ddl), ["scanned_name", "split_start"], "left")
+    rows = lookup_frame(spark, shifts, ddl).join(placed, ["scanned_name", "split_start"], "right")
 
     def checked(value: str) -> str:
         return f"IF(place >= first_place AND place <= last_place, {value}, raise_error('A file changed while read'))"

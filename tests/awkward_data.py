@@ -62,6 +62,7 @@ def awkward_tables(seed):
         ],
         "filter_requests": [_filter(chance, request_id) for request_id in chance.sample(range(-99, 9999), 70)],
         "risk_requests": [_question(chance, request_id) for request_id in range(120)],
+        "csv_next_delivery": _next_delivery(chance),
     }
 
 
@@ -96,6 +97,22 @@ def _csv_lines(chance):
         "_late:reports 12345.csv": _file_lines(chance, SOURCE_FIELDS[:56], 40),
         "FLIGHTS_2024_05.CSV": _file_lines(chance, SOURCE_FIELDS, 3),
     }
+    return _archived(chance, files)
+
+
+def _next_delivery(chance):
+    files = {
+        "flights_2024_01.csv": _file_lines(chance, SOURCE_FIELDS, 20),
+        "flights_2024_03.csv": _file_lines(chance, [field.lower() for field in SOURCE_FIELDS], 30),
+        "flights_2024_04.csv": _file_lines(chance, SOURCE_FIELDS, 30),
+        "flights_2025_01.csv": _file_lines(chance, SOURCE_FIELDS, 10),
+        "flights_2025_02.csv": [None],
+        "flights_2025_03.tmp": _file_lines(chance, SOURCE_FIELDS, 3),
+    }
+    return _archived(chance, files)
+
+
+def _archived(chance, files):
     rows = [
         {"file_name": name, "line_no": 3 * place - 10, "line_text": line}
         for name, lines in files.items()
@@ -112,9 +129,21 @@ def _manifest():
         ("flights_2026_01.csv", "SUCCESS", 5),
         ("gone.csv", "SUCCESS", 7),
     ]
+    # Further entries of the same files: an older one under a higher id, and a newer one that failed.
+    again = [
+        ("gone.csv", "SUCCESS", 8, -1),
+        ("flights_2025_02.csv", "SUCCESS", 3, -1),
+        ("flights_2025_02.csv", "FAILED", 4, 1),
+    ]
     return [
-        {"file_id": 2 * place, "filename": name, "status": status, "row_count": rows, "ingested_at": LOADED_AT}
-        for place, (name, status, rows) in enumerate(entries)
+        {
+            "file_id": 2 * place,
+            "filename": name,
+            "status": status,
+            "row_count": rows,
+            "ingested_at": LOADED_AT + timedelta(*days),
+        }
+        for place, (name, status, rows, *days) in enumerate(entries + again)
     ]
 
 

@@ -45,6 +45,36 @@ def test_a_file_is_loaded_once_and_replaced_only_by_force(warehouse, landing, ca
     assert warehouse.read_report("bronze_load")["status"] == "PARTIAL_FAILURE"
 
 
+@pytest.mark.parametrize("loaded_before", [False, True])
+def test_a_trial_run_costs_no_rows(warehouse, landing, loaded_before):
+    (landing / "long.csv").write_text(delivery([raw_flight()] * 10))
+    (landing / "short.csv").write_text(delivery([raw_flight()] * 2))
+    if loaded_before:
+        ingest_folder(warehouse, str(landing))
+    assert statuses(ingest_folder(warehouse, str(landing), force=True, max_rows=2)) == [("SUCCESS", 2, 0)] * 2
+    load_silver(warehouse)
+    assert statuses(ingest_folder(warehouse, str(landing))) == [("SUCCESS", 10, 0), ("SKIPPED", 0, 0)]
+    load_silver(warehouse)
+    assert [warehouse.table(name).row_count() for name in ("bronze_flights", "silver_flights")] == [12, 12]
+
+
+def test_files_keep_their_real_names_and_unreadable_ones_are_reported(warehouse, landing, caplog):
+    for name, rows in {"a%20b.csv": 2, "a b.csv": 3, "_late.csv": 1, "at 10:30.csv": 1}.items():
+        (landing / name).write_text(delivery([raw_flight()] * rows))
+    ingest_folder(warehouse, str(landing))
+    assert column(warehouse.read("bronze_flights"), "source_file") == ["a b.csv"] * 3 + ["a%20b.csv"] * 2
+    assert warehouse.read_report("bronze_load")["passed_over"] == ["_late.csv", "at 10:30.csv"]
+    assert "_late.csv" in caplog.text
+
+
+def test_imported_rows_without_a_manifest_entry_are_replaced_by_a_later_load(spark, warehouse, landing):
+    warehouse.table("bronze_flights").append(frame(spark, "bronze_flights", [bronze_row(1, source_file="b.csv")]))
+    for name in ("a.csv", "b.csv"):
+        (landing / name).write_text(delivery([raw_flight(dest="CCC")]))
+        ingest_folder(warehouse, str(landing))
+    assert column(warehouse.read("bronze_flights"), "dest") == ["CCC", "CCC"]
+
+
 def test_a_stop_before_the_manifest_does_not_double_rows(warehouse, landing):
     (landing / "a.csv").write_text(delivery([raw_flight(), raw_flight(dest="CCC")]))
     with stop_before_commit("bronze_manifest"), pytest.raises(OSError):
