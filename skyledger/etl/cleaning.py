@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
 
 from skyledger.etl.increments import Increment
@@ -9,11 +12,12 @@ from skyledger.functions.clocks import clock, hour_of
 from skyledger.functions.delays import route_code, three_state_label
 from skyledger.functions.periods import weekday_from_monday
 from skyledger.functions.spelling import date, identifier, integer, number, text, unless_zero
-from skyledger.operators.frames import aggregate, project, spread
-from skyledger.operators.merging import stored_matches
+from skyledger.operators.frames import aggregate, measured, project, spread
+from skyledger.operators.merging import broadcast_if_few
 from skyledger.sources.storage import materialize
 
 DUPLICATE_REASON = "Duplicate source_row_hash in current ingestion"
+OUTCOMES = ("known", "duplicate", "invalid", "loaded")
 
 
 def _airport_fields(end: str, raw: str) -> dict:
@@ -108,7 +112,7 @@ _CHECKS = (
     _airport_check("destination", "Dest"),
     (f"{text('reporting_airline')} IS NULL", "'Missing Reporting_Airline'"),
 )
-_IS_INVALID = f"({' OR '.join(failure for failure, _ in _CHECKS)})"
+IS_INVALID = f"({' OR '.join(failure for failure, _ in _CHECKS)})"
 _FIRST_FAILURE = f"CASE {' '.join(f'WHEN {failure} THEN {reason}' for failure, reason in _CHECKS)} END"
 
 
@@ -133,50 +137,77 @@ def clean(bronze: DataFrame) -> DataFrame:
     )
 
 
-def with_outcome(
-    bronze: Increment, silver: DataFrame, scratch_dir: str, run_starts_after: int | None = None
-) -> DataFrame:
-    """Add each bronze row's `outcome`, the first of these that applies.
-
-    known: silver already has its hash. duplicate: an earlier valid row has its hash. invalid: it fails a check.
-    loaded: it belongs in silver. Silver rows with an id above `run_starts_after` were loaded by earlier batches
-    of the same run, so their repeats are duplicates.
+@dataclass(frozen=True)
+class Triage:
+    """Bronze rows, the stored `outcomes` (bronze_id, source_row_hash, outcome), and how many have each outcome.
 
-    Only hashes and ids are shuffled to find the hashes that are known or repeated. Those are usually few, and
-    are then broadcast to the wide rows; they are written to `scratch_dir` so that Spark can see how few.
+    A row's outcome is the first of these that applies. known: silver already has its hash. duplicate: an earlier valid
+    row has its hash. invalid: it fails a check. loaded: it belongs in silver.
     """
-    arriving = aggregate(
-        project(bronze.rows, "source_row_hash", valid_id=f"IF({_IS_INVALID}, NULL, bronze_id)"),
-        "source_row_hash",
-        first_valid_id="min(valid_id)",
-        copies="count(1)",
-    )
-    stored = stored_matches(silver, bronze.rows, "source_row_hash", bronze.count, stored_id="min(silver_id)")
-    exceptions = arriving.join(stored, "source_row_hash", "left").where("copies > 1 OR stored_id IS NOT NULL")
-    is_known = "stored_id IS NOT NULL" if run_starts_after is None else f"stored_id <= {run_starts_after}L"
-    outcome = f"""CASE
-        WHEN {is_known} THEN 'known'
-        WHEN stored_id IS NOT NULL OR first_valid_id < bronze_id THEN 'duplicate'
-        WHEN {_IS_INVALID} THEN 'invalid'
-        ELSE 'loaded'
-    END"""
-    triaged = spread(bronze.rows).join(materialize(exceptions, "hashes", scratch_dir), "source_row_hash", "left")
-    return project(triaged, "*", outcome=outcome).drop("first_valid_id", "copies", "stored_id")
-
-
-def accepted(triaged: DataFrame) -> DataFrame:
-    """The rows of `with_outcome` that belong in silver, cleaned."""
-    return clean(triaged.where("outcome = 'loaded'"))
-
-
-def rejected(triaged: DataFrame) -> DataFrame:
-    """The rows of `with_outcome` that belong in quarantine, with the first reason and their whole content."""
-    return project(
-        triaged.where("outcome IN ('duplicate', 'invalid')"),
-        "bronze_id",
-        "source_file",
-        "source_row_hash",
-        rejection_reason=f"IF(outcome = 'duplicate', '{DUPLICATE_REASON}', {_FIRST_FAILURE})",
-        raw_row="to_json(struct(* EXCEPT (outcome)), map('ignoreNullFields', 'false'))",
-        rejected_at="localtimestamp()",
-    )
+
+    bronze: Increment
+    outcomes: DataFrame
+    counts: dict[str, int]
+
+    @classmethod
+    def of(
+        cls,
+        bronze: DataFrame,
+        find_stored: Callable[[DataFrame, int], DataFrame],
+        scratch_dir: str,
+        run_starts_after: int | None = None,
+    ) -> Triage:
+        """Check every row once, and settle known and repeated hashes on narrow rows in `scratch_dir`.
+
+        `find_stored` gives silver's `stored_id` for so many arriving hashes, as `HashIndex.matches` does. Silver rows
+        above `run_starts_after` were loaded by earlier batches of the same run, so their repeats are duplicates.
+        """
+        checks = project(bronze, "bronze_id", "source_row_hash", is_valid=f"NOT {IS_INVALID}")
+        bounds = {"first_id": "coalesce(min(bronze_id), 0)", "last_id": "coalesce(max(bronze_id), 0)"}
+        checks, span = measured(checks, count="count(1)", **bounds)
+        checks = materialize(checks, "checks", scratch_dir)
+        increment = Increment(bronze, "bronze_id", **span.get)
+        hashes = aggregate(
+            checks, "source_row_hash", first_valid_id="min(IF(is_valid, bronze_id, NULL))", copies="count(1)"
+        )
+        hashes = hashes.join(find_stored(checks, increment.count), "source_row_hash", "left")
+        is_known = "stored_id IS NOT NULL" if run_starts_after is None else f"stored_id <= {run_starts_after}L"
+        outcome = f"""CASE
+            WHEN {is_known} THEN 'known'
+            WHEN stored_id IS NOT NULL OR first_valid_id < bronze_id THEN 'duplicate'
+            WHEN is_valid THEN 'loaded'
+            ELSE 'invalid'
+        END"""
+        # Stored, these few hashes are broadcast, or else joined in a way that lets Spark split a hot one.
+        exceptions = materialize(hashes.where("copies > 1 OR stored_id IS NOT NULL"), "hashes", scratch_dir)
+        outcomes = project(
+            checks.join(exceptions, "source_row_hash", "left"), "bronze_id", "source_row_hash", outcome=outcome
+        )
+        outcomes, counts = measured(outcomes, **{name: f"count_if(outcome = '{name}')" for name in OUTCOMES})
+        return cls(increment, materialize(outcomes, "outcomes", scratch_dir), counts.get)
+
+    def narrowed(self, rows: DataFrame) -> Triage:
+        """The same outcomes, for only some of the bronze rows."""
+        return replace(self, bronze=replace(self.bronze, rows=rows))
+
+    def accepted(self) -> DataFrame:
+        """The rows that belong in silver, cleaned. The shorter list of ids, theirs or the others', picks them out."""
+        are_most = 2 * self.counts["loaded"] > self.bronze.count
+        ids = self._with_outcome("known", "duplicate", "invalid") if are_most else self._with_outcome("loaded")
+        return clean(spread(self.bronze.rows).join(ids, "bronze_id", "left_anti" if are_most else "left_semi"))
+
+    def rejected(self) -> DataFrame:
+        """The rows that belong in quarantine, with the first reason and their whole content."""
+        return project(
+            self.bronze.rows.join(self._with_outcome("duplicate", "invalid"), "bronze_id"),
+            "bronze_id",
+            "source_file",
+            "source_row_hash",
+            rejection_reason=f"IF(outcome = 'duplicate', '{DUPLICATE_REASON}', {_FIRST_FAILURE})",
+            raw_row="to_json(struct(* EXCEPT (outcome)), map('ignoreNullFields', 'false'))",
+            rejected_at="localtimestamp()",
+        )
+
+    def _with_outcome(self, *outcomes: str) -> DataFrame:
+        ids = self.outcomes.where(self.outcomes["outcome"].isin(*outcomes)).drop("source_row_hash")
+        return broadcast_if_few(ids, sum(self.counts[outcome] for outcome in outcomes))

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.etl.increments import LAST_ID
 from skyledger.functions.periods import calendar_attributes
-from skyledger.operators.frames import aggregate, project, union_all
+from skyledger.operators.frames import aggregate, aggregate_by_each, project, union_all
 from skyledger.operators.ranking import key_or_fresh
 from skyledger.session import collect_totals, run_together
+from skyledger.sources.storage import materialize, temporary_folder
 from skyledger.sources.tables import Warehouse
 
 # The nine attributes of an airport: the dimension's column, and silver's after `origin_` or `destination_`.
@@ -42,14 +44,20 @@ def key_lookup(dimension: DataFrame, natural_key: str, key: str) -> DataFrame:
 
 
 def highest_keys(warehouse: Warehouse) -> dict[str, int]:
-    """Per dimension, the highest key that any table uses, so that no new member adopts an orphan's key."""
-    tables = (warehouse.read(name) for name in ("fact_flight", "dim_airline", "dim_airport", "dim_route"))
-    return collect_totals(aggregate(
-        union_all(tables, fill_missing=True),
+    """Per dimension, the highest key that any table uses, so that no new member adopts an orphan's key.
+
+    Loads give facts only keys that the dimensions have. So the fact is read until the upserts have noted what it held,
+    and never again.
+    """
+    noted = {name: warehouse.table(f"dim_{name}").note(LAST_ID) for name in ("airline", "airport", "route")}
+    tables = [f"dim_{name}" for name in noted] + ["fact_flight"] * (None in noted.values())
+    in_use = collect_totals(aggregate(
+        union_all(map(warehouse.read, tables), fill_missing=True),
         airline="greatest(max(airline_key), 0)",
         airport="greatest(max(airport_key), max(origin_airport_key), max(destination_airport_key), 0)",
         route="greatest(max(route_key), 0)",
     ))
+    return {name: max(in_use[name], noted[name] or 0) for name in noted}
 
 
 def unseen_dates(stored: DataFrame, silver: DataFrame) -> DataFrame:
@@ -132,28 +140,48 @@ def upsert_dates(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
 
 def upsert_airlines(warehouse: Warehouse, silver: DataFrame, highest: dict[str, int]) -> DataFrame:
     airlines = warehouse.table("dim_airline")
-    return airlines.overwrite(merge_airlines(airlines.read(), silver, highest["airline"]))
+    return airlines.overwrite(
+        merge_airlines(airlines.read(), silver, highest["airline"]), {LAST_ID: highest["airline"]}
+    )
 
 
 def upsert_airports(warehouse: Warehouse, silver: DataFrame, highest: dict[str, int]) -> DataFrame:
     airports = warehouse.table("dim_airport")
-    return airports.overwrite(merge_airports(airports.read(), silver, highest["airport"]))
+    return airports.overwrite(
+        merge_airports(airports.read(), silver, highest["airport"]), {LAST_ID: highest["airport"]}
+    )
 
 
 def upsert_airports_and_routes(warehouse: Warehouse, silver: DataFrame, highest: dict[str, int]) -> DataFrame:
     """Airports are stored first, so a route never refers to one that a stop left out."""
     airports, routes = upsert_airports(warehouse, silver, highest), warehouse.table("dim_route")
-    return routes.overwrite(merge_routes(routes.read(), silver, airports, highest["route"]))
+    return routes.overwrite(
+        merge_routes(routes.read(), silver, airports, highest["route"]), {LAST_ID: highest["route"]}
+    )
+
+
+def _condense(silver: DataFrame) -> DataFrame:
+    """What the dimensions need of silver: its dates, and the first and last flight of each spelling of a service."""
+    airports = (column for end in ("origin", "destination") for column in airport_at(end).values())
+    service = ("reporting_airline", *_AIRLINE_UPDATED, "route_code", *airports)
+    ids = "array_distinct(array(min(silver_id), max(silver_id)))"
+    groups = aggregate_by_each(silver, {"date": ["flight_date"], "service": service}, ids=ids)
+    return project(groups, "*", silver_id="explode(ids)").drop("ids")
 
 
 def upsert_dimensions(warehouse: Warehouse, silver: DataFrame) -> None:
-    """Make all four dimensions cover these silver rows."""
-    highest = highest_keys(warehouse)
-    run_together(warehouse.spark, [
-        lambda: upsert_airports_and_routes(warehouse, silver, highest),
-        lambda: upsert_airlines(warehouse, silver, highest),
-        lambda: upsert_dates(warehouse, silver),
-    ])
+    """Make all four dimensions cover these silver rows, which are read once."""
+    with temporary_folder(warehouse.spark, "dimensions") as scratch_dir:
+        highest, condensed = run_together(warehouse.spark, [
+            lambda: highest_keys(warehouse),
+            lambda: materialize(_condense(silver), "mentions", scratch_dir),
+        ])
+        services = condensed.where("grouped_by = 'service'")
+        run_together(warehouse.spark, [
+            lambda: upsert_airports_and_routes(warehouse, services, highest),
+            lambda: upsert_airlines(warehouse, services, highest),
+            lambda: upsert_dates(warehouse, condensed.where("grouped_by = 'date'")),
+        ])
 
 
 def _with_previous_key(after: DataFrame, before: DataFrame, natural_key: str, key: str) -> DataFrame:

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.etl.cleaning import CLEAN_COLUMNS, accepted, rejected, with_outcome
-from skyledger.etl.increments import LAST_ID, READ_THROUGH, Increment, last_id, start_over, unread
-from skyledger.operators.frames import aggregate, project
+from skyledger.etl.cleaning import CLEAN_COLUMNS, Triage
+from skyledger.etl.increments import LAST_ID, READ_THROUGH, last_id, read_up_to, starting_over, unread
+from skyledger.operators.frames import aggregate, measured, project
+from skyledger.operators.merging import stored_matches
 from skyledger.session import collect_totals, run_together, small_frame
+from skyledger.sources.hash_index import KEY, HashIndex
 from skyledger.sources.storage import temporary_folder
-from skyledger.sources.tables import Table, Warehouse, read_table
+from skyledger.sources.tables import Change, Table, Warehouse, read_table
 
 _COUNTS = (
     "input_bronze_rows",
@@ -23,74 +26,77 @@ _COUNTS = (
     "null_outcome_count",
     "invalid_time_count",
 )
+# What is notable about the accepted rows.
+_FINDINGS = {
+    "cancellation_count": "count_if(cancelled = 1)",
+    "diversion_count": "count_if(diverted = 1)",
+    "null_outcome_count": "count_if(arrival_delay_flag IS NULL)",
+    "invalid_time_count": "count_if(has_invalid_time)",
+}
 
 
 @dataclass(frozen=True)
 class SilverLoad:
-    """The rows that one load added to silver, and its counts."""
+    """The rows that one load adds to silver, its counts, and its changes to silver and quarantine."""
 
     loaded: DataFrame
     counts: dict[str, int]
+    changes: tuple[Change, ...] = ()
 
 
-def load_counts(triaged: DataFrame) -> dict[str, int]:
-    """What a load reads, accepts and rejects, and what is notable about the accepted rows."""
-    return collect_totals(
-        aggregate(
-            triaged,
-            input_bronze_rows="count_if(outcome != 'known')",
-            rejected_rows="count_if(outcome IN ('duplicate', 'invalid'))",
-        ),
-        aggregate(
-            accepted(triaged),
-            output_silver_rows="count(1)",
-            cancellation_count="count_if(cancelled = 1)",
-            diversion_count="count_if(diverted = 1)",
-            null_outcome_count="count_if(arrival_delay_flag IS NULL)",
-            invalid_time_count="count_if(has_invalid_time)",
-        ),
-    )
+def _counts(triage: Triage, findings: Mapping[str, int]) -> dict[str, int]:
+    rejected, loaded = triage.counts["duplicate"] + triage.counts["invalid"], triage.counts["loaded"]
+    return {"input_bronze_rows": rejected + loaded, "output_silver_rows": loaded, "rejected_rows": rejected, **findings}
+
+
+def _quarantining(triage: Triage, quarantine: Table) -> Change:
+    """Quarantine notes how far it has read, so that no load, stream or look ahead puts a row there a second time."""
+    rejects = triage.narrowed(unread(triage.bronze.rows, "bronze_id", quarantine)).rejected()
+    return quarantine.appending(quarantine.stage(rejects), read_up_to(quarantine, triage.bronze.last_id))
+
+
+def stage_load(triage: Triage, silver: Table, hashes: HashIndex, ids_above: int) -> SilverLoad:
+    """Write the triaged rows for silver and for quarantine, side by side, and take the counts from the writes."""
+    arrived = triage.bronze
+    if not arrived.count:
+        return SilverLoad(silver.read().limit(0), dict.fromkeys(_COUNTS, 0))
+    accepted, findings = measured(project(triage.accepted(), "*", silver_id=arrived.new_id(ids_above)), **_FINDINGS)
+    staged, quarantining = run_together(silver.spark, [
+        lambda: silver.stage(accepted),
+        lambda: _quarantining(triage, silver.warehouse.table("silver_quarantine")),
+    ])
+    notes = {
+        LAST_ID: arrived.last_new_id(ids_above), **read_up_to(silver, arrived.last_id), **hashes.notes_with(staged)
+    }
+    return SilverLoad(staged.rows, _counts(triage, findings.get), (silver.appending(staged, notes), quarantining))
 
 
 def load_silver(warehouse: Warehouse, force: bool = False) -> SilverLoad:
-    """Clean the bronze rows that silver lacks, and quarantine the invalid and the repeated ones.
+    """Clean the bronze rows that silver lacks, and quarantine the invalid and the repeated ones, in one commit.
 
-    `force` first empties silver and quarantine, so that all of bronze is triaged again. Quarantine is written
-    before silver: after a stop in between, the same rows are triaged the same way and quarantine skips them.
+    `force` first empties silver and quarantine, so that all of bronze is triaged again. The new rows of bronze are read
+    three times: a few columns to check them, and then once for each table.
     """
     started = time.monotonic()
-    silver, quarantine = warehouse.table("silver_flights"), warehouse.table("silver_quarantine")
+    silver = warehouse.table("silver_flights")
     if force:
-        start_over(silver, "silver_id")
-        quarantine.clear({READ_THROUGH: None})
-    pending = _pending(warehouse)
-    if pending.count:
-        load = _load(pending, silver, quarantine)
-    else:
-        load = SilverLoad(silver.read().limit(0), dict.fromkeys(_COUNTS, 0))
+        warehouse.commit(
+            starting_over(silver, "silver_id"), warehouse.table("silver_quarantine").clearing({READ_THROUGH: None})
+        )
+    with temporary_folder(warehouse.spark, "silver-load") as scratch_dir:
+        hashes = HashIndex(silver, "silver_id", scratch_dir)
+        ids_above, triage = run_together(warehouse.spark, [
+            lambda: last_id(silver, "silver_id"),
+            lambda: Triage.of(_pending(silver), hashes.matches, scratch_dir),
+        ])
+        load = stage_load(triage, silver, hashes, ids_above)
+    warehouse.commit(*load.changes)
     _write_report(warehouse, load.counts, started)
     return load
 
 
-def _pending(warehouse: Warehouse) -> Increment:
-    rows = unread(warehouse.read("bronze_flights"), "bronze_id", warehouse.table("silver_flights"))
-    return Increment.of(rows, "bronze_id")
-
-
-def _load(pending: Increment, silver: Table, quarantine: Table) -> SilverLoad:
-    with temporary_folder(silver.spark, "silver-load") as scratch_dir:
-        ids_above, triaged = run_together(silver.spark, [
-            lambda: last_id(silver, "silver_id"),
-            lambda: with_outcome(pending, silver.read(), scratch_dir),
-        ])
-        good, bad, counts = run_together(silver.spark, [
-            lambda: silver.stage(project(accepted(triaged), "*", silver_id=pending.new_id(ids_above))),
-            lambda: quarantine.stage(rejected(unread(triaged, "bronze_id", quarantine))),
-            lambda: load_counts(triaged),
-        ])
-    quarantine.append(bad, {READ_THROUGH: pending.last_id})
-    silver.append(good, {READ_THROUGH: pending.last_id, LAST_ID: pending.last_new_id(ids_above)})
-    return SilverLoad(good.rows, counts)
+def _pending(silver: Table) -> DataFrame:
+    return unread(silver.warehouse.read("bronze_flights"), "bronze_id", silver)
 
 
 def quarantine_rejects(warehouse: Warehouse) -> DataFrame:
@@ -99,19 +105,24 @@ def quarantine_rejects(warehouse: Warehouse) -> DataFrame:
     Returns the rows that were added. Neither a second call nor the load itself adds them again.
     """
     silver, quarantine = warehouse.table("silver_flights"), warehouse.table("silver_quarantine")
-    pending = _pending(warehouse)
-    if not pending.count:
-        return quarantine.read().limit(0)
     with temporary_folder(warehouse.spark, "silver-load") as scratch_dir:
-        triaged = with_outcome(pending, silver.read(), scratch_dir)
-        return quarantine.append(rejected(unread(triaged, "bronze_id", quarantine)), {READ_THROUGH: pending.last_id})
+        triage = Triage.of(_pending(silver), HashIndex(silver, "silver_id", scratch_dir).matches, scratch_dir)
+        if not triage.bronze.count:
+            return quarantine.read().limit(0)
+        warehouse.commit(change := _quarantining(triage, quarantine))
+    return quarantine.read(change.folders)
 
 
 def preview_silver_load(warehouse: Warehouse, bronze: DataFrame, silver: DataFrame) -> dict[str, int]:
     """Count and report what loading `bronze` into `silver` would do, without changing a table."""
+
+    def find_stored(arriving: DataFrame, count: int) -> DataFrame:
+        return stored_matches(silver, arriving, KEY, count, stored_id="min(silver_id)")
+
     started = time.monotonic()
     with temporary_folder(warehouse.spark, "silver-load") as scratch_dir:
-        counts = load_counts(with_outcome(Increment.of(bronze, "bronze_id"), silver, scratch_dir))
+        triage = Triage.of(bronze, find_stored, scratch_dir)
+        counts = _counts(triage, collect_totals(aggregate(triage.accepted(), **_FINDINGS)))
     _write_report(warehouse, counts, started)
     return counts
 

@@ -16,19 +16,22 @@ from skyledger.etl.bronze import FileOutcome, ingest_folder, overall_status
 from skyledger.etl.facts import load_facts
 from skyledger.etl.silver import load_silver
 from skyledger.etl.validation import validate_star
+from skyledger.operators.frames import project, union_all
 from skyledger.plans.settings import Settings
 from skyledger.reports.batch import REPORT_YEARS, run_reports
 from skyledger.sources.run_log import RunLog, StageRecord
 from skyledger.sources.star import STAR_TABLES, Star
 from skyledger.sources.storage import work_folder
 from skyledger.sources.tables import Warehouse
-from skyledger.sources.text_files import landing_folder_of
+from skyledger.sources.text_files import land_next_delivery, landing_folder_of
 from skyledger.streaming.batches import MicroBatch, start_batches
 from skyledger.streaming.loads import load_arrived_files, watch_landing_folder
 
 log = logging.getLogger(__name__)
 
 _TABLES = ("bronze_manifest", "bronze_flights", "silver_flights", "silver_quarantine", *STAR_TABLES)
+_LOADS = ("bronze", "silver", "gold")
+_AUDITED = ("stage", "status", "input_rows", "inserted_rows", "rejected_rows")
 
 
 @dataclass(frozen=True)
@@ -42,19 +45,29 @@ class RunResult:
     def exit_code(self) -> int:
         return int(self.status != "SUCCESS")
 
+    def audit(self) -> DataFrame:
+        """The stored log rows of the three loads. Raises if any stage failed, since they alone wouldn't show that."""
+        if failed := [
+            f"{record.stage}: {record.error_message}" for record in self.log.records if record.status == "FAILED"
+        ]:
+            raise RuntimeError(f"The run failed in {'; '.join(failed)}")
+        return self.log.rows().where(f"stage IN {_LOADS}")
 
-def _record_files(record: StageRecord, outcomes: Sequence[FileOutcome]) -> None:
-    loaded = [outcome for outcome in outcomes if outcome.status == "SUCCESS"]
+
+def _record_files(warehouse: Warehouse, record: StageRecord, outcomes: Sequence[FileOutcome]) -> None:
+    """A skipped file counts as input with the rows that it had when it was loaded."""
     record.status = overall_status(outcomes)
-    record.source_files = [file.file_name for file in loaded]
-    record.input_rows = sum(file.rows_read for file in loaded)
-    record.inserted_rows = sum(file.rows_inserted for file in loaded)
-    record.rejected_rows = sum(file.rejected_rows for file in loaded)
+    record.source_files = [file.file_name for file in outcomes if file.status == "SUCCESS"]
+    record.input_rows = sum(file.rows_read or 0 for file in outcomes)
+    record.inserted_rows = sum(file.rows_inserted for file in outcomes)
+    record.rejected_rows = sum(file.rejected_rows for file in outcomes)
+    record.stored_rows = warehouse.table("bronze_flights").row_count()
 
 
 def _bronze(warehouse: Warehouse, settings: Settings, force: bool, record: StageRecord) -> None:
     pattern, max_rows = settings.file_pattern or "*.csv", settings.max_rows_per_file
-    _record_files(record, ingest_folder(warehouse, settings.landing_dir, pattern, settings.years, force, max_rows))
+    outcomes = ingest_folder(warehouse, settings.landing_dir, pattern, settings.years, force, max_rows)
+    _record_files(warehouse, record, outcomes)
 
 
 def _silver(warehouse: Warehouse, settings: Settings, force: bool, record: StageRecord) -> None:
@@ -62,10 +75,12 @@ def _silver(warehouse: Warehouse, settings: Settings, force: bool, record: Stage
     record.input_rows = counts["input_bronze_rows"]
     record.inserted_rows = counts["output_silver_rows"]
     record.rejected_rows = counts["rejected_rows"]
+    record.stored_rows = warehouse.table("silver_flights").row_count()
 
 
 def _gold(warehouse: Warehouse, settings: Settings, force: bool, record: StageRecord) -> None:
-    record.inserted_rows = load_facts(warehouse, force).inserted_rows
+    load = load_facts(warehouse, force)
+    record.inserted_rows, record.stored_rows = load.inserted_rows, load.total_rows
 
 
 def _validate(warehouse: Warehouse, settings: Settings, force: bool, record: StageRecord) -> None:
@@ -94,8 +109,7 @@ def run_incremental(
     """
     warehouse = settings.warehouse(spark)
     run = RunLog(warehouse)
-    for name in _TABLES:
-        warehouse.table(name).create_if_absent()
+    warehouse.create_absent(*_TABLES)
     try:
         for name in stages:
             with run.stage(name) as record:
@@ -116,7 +130,7 @@ def run_continuously(spark: SparkSession, settings: Settings, every: str | None
     def carry(batch: MicroBatch) -> None:
         run = RunLog(warehouse)
         with run.stage("bronze") as record:
-            _record_files(record, load_arrived_files(batch))
+            _record_files(warehouse, record, load_arrived_files(batch))
         for name in ("silver", "gold"):
             with run.stage(name) as record:
                 STAGES[name](warehouse, settings, False, record)
@@ -131,5 +145,16 @@ def warehouse_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries into a new warehouse, validate and report, and return the three loads' audit rows."""
     with landing_folder_of(spark, data_dir) as landing_dir:
         result = run_incremental(spark, Settings(landing_dir, work_folder(spark, "warehouse")))
-    loads = result.log.rows().where("stage IN ('bronze', 'silver', 'gold')")
-    return loads.select("stage", "status", "input_rows", "inserted_rows", "rejected_rows")
+    return result.audit().select(*_AUDITED)
+
+
+def warehouse_second_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and validate a new warehouse, do so again once the next delivery has landed, and audit both runs."""
+    with landing_folder_of(spark, data_dir) as landing_dir:
+        settings, stages = Settings(landing_dir, work_folder(spark, "warehouse")), (*_LOADS, "validate")
+        first = run_incremental(spark, settings, stages).audit()
+        land_next_delivery(spark, data_dir, landing_dir)
+        second = run_incremental(spark, settings, stages).audit()
+    return union_all(
+        project(run, f"{number} AS run_no", *_AUDITED, "stored_rows") for number, run in enumerate([first, second], 1)
+    )

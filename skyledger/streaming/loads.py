@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.etl.bronze import FileOutcome, ingest_files, load_report
-from skyledger.etl.cleaning import DUPLICATE_REASON, accepted, rejected, with_outcome
-from skyledger.etl.dimensions import merge_dates
-from skyledger.etl.facts import IS_RESOLVED, as_facts, new_flights, with_foreign_keys
+from skyledger.etl.cleaning import DUPLICATE_REASON, Triage
+from skyledger.etl.dimensions import merge_dates, upsert_dimensions
+from skyledger.etl.facts import IS_RESOLVED, as_facts, new_flights, read_back, release_held_flights, with_foreign_keys
 from skyledger.etl.increments import LAST_ID, Increment, last_id
+from skyledger.etl.silver import stage_load
 from skyledger.operators.frames import aggregate, project
+from skyledger.operators.merging import stored_matches
 from skyledger.session import run_together
-from skyledger.sources.landing import delivered_file, list_files
+from skyledger.sources.hash_index import KEY, HashIndex
+from skyledger.sources.landing import delivered_files, list_files
 from skyledger.sources.star import STAR_TABLES, Star
 from skyledger.sources.storage import materialize, temporary_folder
 from skyledger.sources.tables import Warehouse, read_table
@@ -28,6 +31,13 @@ from skyledger.streaming.replay import replay
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _STREAM_STARTS_AFTER = "stream_starts_after"
+# What a flight can be held for, and the key that it then lacks.
+_HOLDS = {
+    "airline": "airline_key",
+    "origin": "origin_airport_key",
+    "destination": "destination_airport_key",
+    "route": "route_key",
+}
 
 
 def watch_landing_folder(
@@ -53,8 +63,7 @@ def start_bronze_load(arrivals: DataFrame, warehouse: Warehouse, every: str | No
 
 def load_arrived_files(batch: MicroBatch) -> list[FileOutcome]:
     """Ingest the files that a batch of `watch_landing_folder` announces."""
-    sizes = dict(batch.rows.collect())
-    outcomes = ingest_files(batch.warehouse, [delivered_file(path, size) for path, size in sorted(sizes.items())])
+    outcomes = ingest_files(batch.warehouse, delivered_files(batch.warehouse.spark, dict(batch.rows.collect())))
     if any(outcome.status != "SKIPPED" for outcome in outcomes):
         batch.warehouse.write_report(f"bronze_stream/batch_{batch.number}", load_report(outcomes))
     return outcomes
@@ -71,19 +80,17 @@ def start_silver_load(bronze: DataFrame, warehouse: Warehouse, every: str | None
 def _load_silver_batch(batch: MicroBatch) -> None:
     if batch.is_in("silver_flights"):
         return
-    spark, silver = batch.warehouse.spark, batch.warehouse.table("silver_flights")
-    increment, ids_above = Increment.of(batch.rows, "bronze_id"), last_id(silver, "silver_id")
-    noted_start = silver.note(_STREAM_STARTS_AFTER)
+    silver, skipped = batch.warehouse.table("silver_flights"), batch.warehouse.table("silver_skipped")
+    ids_above, noted_start = last_id(silver, "silver_id"), skipped.note(_STREAM_STARTS_AFTER)
     starts_after = ids_above if noted_start is None else noted_start
-    with temporary_folder(spark, "silver-batch") as scratch_dir:
-        triaged = with_outcome(increment, silver.read(), scratch_dir, starts_after)
-        outputs = {
-            "silver_skipped": triaged.where("outcome = 'known'"),
-            "silver_quarantine": rejected(triaged),
-            "silver_flights": project(accepted(triaged), "*", silver_id=increment.new_id(ids_above)),
-        }
-        notes = {LAST_ID: increment.last_new_id(ids_above), _STREAM_STARTS_AFTER: starts_after}
-        batch.append(outputs, {"silver_flights": notes})
+    with temporary_folder(silver.spark, "silver-batch") as scratch_dir:
+        hashes = HashIndex(silver, "silver_id", scratch_dir)
+        triage = Triage.of(batch.rows, hashes.matches, scratch_dir, starts_after)
+        load, known = run_together(silver.spark, [
+            partial(stage_load, triage, silver, hashes, ids_above),
+            partial(skipped.stage, triage.outcomes.where("outcome = 'known'")),
+        ])
+    batch.commit(*load.changes, skipped.appending(known, {_STREAM_STARTS_AFTER: starts_after}))
 
 
 def start_fact_load(silver: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -98,29 +105,33 @@ def start_fact_load(silver: DataFrame, warehouse: Warehouse, every: str | None =
 def _load_fact_batch(batch: MicroBatch) -> None:
     if batch.is_in("fact_flight"):
         return
-    warehouse, fact = batch.warehouse, batch.warehouse.table("fact_flight")
+    warehouse = batch.warehouse
+    fact, held, load_log = map(warehouse.table, ("fact_flight", "held_flights", "fact_load_log"))
     increment, keys_above, _ = run_together(warehouse.spark, [
         partial(Increment.of, batch.rows, "silver_id"),
         partial(last_id, fact, "flight_key"),
-        lambda: batch.overwrite("dim_date", merge_dates(warehouse.read("dim_date"), batch.rows).hint("rebalance")),
+        partial(batch.overwrite, "dim_date", lambda dates: merge_dates(dates, batch.rows).hint("rebalance")),
     ])
-    held_before = warehouse.read("held_flights").where(f"silver_id < {increment.first_id}L")
-    seen = fact.read().select("source_row_hash").union(held_before.select("source_row_hash"))
     with temporary_folder(warehouse.spark, "fact-batch") as scratch_dir:
-        keyed = materialize(with_foreign_keys(new_flights(increment, seen), Star(warehouse.read)), "keyed", scratch_dir)
-        outputs = {
-            "fact_load_log": project(keyed, "*", outcome=f"IF({IS_RESOLVED}, 'loaded', 'held')"),
-            "held_flights": keyed.where(f"NOT ({IS_RESOLVED})"),
-            "fact_flight": as_facts(keyed, increment.new_id(keys_above)),
-        }
-        batch.append(outputs, {"fact_flight": {LAST_ID: increment.last_new_id(keys_above)}})
+        hashes = HashIndex(fact, "flight_key", scratch_dir)
+        arrivals = new_flights(increment, hashes, held_hashes := HashIndex(held, "silver_id", scratch_dir))
+        keyed = materialize(with_foreign_keys(arrivals, Star(warehouse.read)), "keyed", scratch_dir)
+        loaded, waiting, logged = run_together(warehouse.spark, [
+            partial(fact.stage, as_facts(keyed, increment.new_id(keys_above))),
+            partial(held.stage, keyed.where(f"NOT ({IS_RESOLVED})")),
+            partial(load_log.stage, project(keyed, "*", outcome=f"IF({IS_RESOLVED}, 'loaded', 'held')")),
+        ])
+    batch.commit(
+        fact.appending(loaded, {LAST_ID: increment.last_new_id(keys_above)} | hashes.notes_with(loaded)),
+        held.appending(waiting, held_hashes.notes_with(waiting)),
+        load_log.appending(logged),
+    )
 
 
 def silver_outcomes(warehouse: Warehouse) -> DataFrame:
     """What the silver stream did with each bronze row, read from the three tables that it writes."""
-    silver = warehouse.table("silver_flights")
-    starts_after = silver.note(_STREAM_STARTS_AFTER)
-    added = silver.read().where("false" if starts_after is None else f"silver_id > {starts_after}L")
+    starts_after = warehouse.table("silver_skipped").note(_STREAM_STARTS_AFTER)
+    added = warehouse.read("silver_flights").where("false" if starts_after is None else f"silver_id > {starts_after}L")
     row = ("bronze_id", "source_row_hash")
     loaded = added.selectExpr(*row, "'loaded' AS outcome", "flight_date", "route_code", "arrival_delay_minutes")
     why = f"IF(rejection_reason = '{DUPLICATE_REASON}', 'duplicate', 'invalid')"
@@ -153,9 +164,33 @@ def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_outcomes(warehouse)
 
 
-def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream silver into a copy of the star, and give each new flight's keys and whether it was loaded or held."""
+def _stream_into_copy_of_star(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.copy_of(spark, data_dir, *STAR_TABLES)
     for silver in replay(read_table(spark, data_dir, "silver_flights"), "silver_id"):
         start_fact_load(silver, warehouse).awaitTermination()
-    return warehouse.read("fact_load_log")
+    return warehouse
+
+
+def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream silver into a copy of the star, and give each new flight's keys and whether it was loaded or held."""
+    return _stream_into_copy_of_star(spark, data_dir).read("fact_load_log")
+
+
+def held_flight_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream silver into a copy of the star, let the dimensions catch up, and show the flights then released."""
+    warehouse = _stream_into_copy_of_star(spark, data_dir)
+    upsert_dimensions(warehouse, read_table(spark, data_dir, "silver_flights"))
+    released = release_held_flights(warehouse)
+    lacking = ", ".join(f"IF({key} IS NULL, '{reason}', NULL)" for reason, key in _HOLDS.items())
+    holds = project(
+        warehouse.read("fact_load_log").where("outcome = 'held'"),
+        KEY,
+        "silver_id",
+        held_for=f"concat_ws(',', {lacking})",
+    )
+    copies = stored_matches(warehouse.read("fact_flight"), released, KEY, released.count(), fact_copies="count(1)")
+    return read_back(released, Star(warehouse.read)).join(holds, KEY).join(copies, KEY).select(
+        KEY, "silver_id", "held_for", "flight_key", "full_date", "reporting_airline", "origin_airport_id",
+        "destination_airport_id", "route_code", "flight_number", "arrival_delay_minutes", "cancelled",
+        "arrival_delay_flag", "fact_copies",
+    )

@@ -1,19 +1,25 @@
 """Properties of the plans that matter on a large cluster and don't show in small results."""
 
 import re
+from contextlib import contextmanager
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from skyledger.analytics import risk
+from skyledger.analytics.selection import Slice
 from skyledger.catalog import find_queries
 from skyledger.etl import facts
+from skyledger.etl.dimensions import upsert_dimensions
+from skyledger.etl.silver import load_silver
 from skyledger.mining import features
 from skyledger.operators import merging
 from skyledger.session import session_settings
 from skyledger.sources import landing
-from skyledger.sources.star import Star
-from tests.support import ask_duckdb, assert_same_rows, column, frame, silver_row
+from skyledger.streaming.loads import start_fact_load
+from skyledger.streaming.replay import replay
+from tests.support import ask_duckdb, assert_same_rows, bronze_row, column, frame, silver_row
 from tests.test_queries_against_sql import statement_of
 
 QUERIES = find_queries()
@@ -25,6 +31,29 @@ def plan_of(rows):
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def plans_run(spark):
+    """Collect the physical plan, as first made, of every query that runs in the block."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+
+    spark.range(1).collect()
+    last_before, plans = executions().next().executionId(), []
+    with session_settings(spark, {"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": "4000"}):
+        yield plans
+    newest_first = executions()
+    while (execution := newest_first.next()).executionId() > last_before:
+        plans.append(execution.physicalPlanDescription().rpartition("== Initial Plan ==")[2])
+
+
+def columns_scanned(plans, folder):
+    """For each scan of files in a folder of that name, the columns that it reads."""
+    scans = (line for plan in plans for line in plan.splitlines() if re.search(rf" paths\)\S*/{folder}\b", line))
+    return [re.findall(r"(\w+):", scan.partition("ReadSchema: struct")[2]) for scan in scans]
+
+
 def test_no_analysis_compares_all_pairs_or_calls_python_per_row(spark, awkward_dir):
     for name, query in QUERIES.items():
         if query.__module__.split(".")[1] in ("analytics", "operations"):
@@ -68,14 +97,78 @@ def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_d
         assert_same_rows(result, ask_duckdb(awkward_dir, statement_of(name)))
 
 
-def test_a_large_load_is_partitioned_so_that_a_date_filter_prunes_it(spark, warehouse, monkeypatch):
-    silver = warehouse.table("silver_flights")
-    silver.append(frame(spark, "silver_flights", [silver_row(1)]))
-    facts.load_facts(warehouse)
-    monkeypatch.setattr(facts, "MIN_ROWS_TO_PARTITION", 2)
-    spring = [silver_row(month, flight_date=date(2024, month, 1)) for month in (2, 3, 4)]
-    silver.append(frame(spark, "silver_flights", spring))
+def test_batch_stream_and_release_write_one_layout_that_a_date_filter_prunes(spark, warehouse):
+    def spring(first_id, **changes):
+        rows = [silver_row(first_id + month, flight_date=date(2024, month, 1), **changes) for month in (2, 3, 4)]
+        return frame(spark, "silver_flights", rows)
+
+    warehouse.table("silver_flights").append(spring(0))
     facts.load_facts(warehouse)
-    flights = Star(warehouse.read).flights("date")
-    assert column(flights, "month") == [1, 2, 3, 4]
-    assert "dynamicpruning" in plan_of(flights.where("month = 3"))
+    for stream in replay(spring(10).union(spring(20, reporting_airline="YY")), "silver_id", batches=1):
+        start_fact_load(stream, warehouse).awaitTermination()
+    upsert_dimensions(warehouse, warehouse.read("held_flights"))
+    facts.release_held_flights(warehouse)
+    assert column(Slice().read(spark, warehouse.root, "date"), "month") == sorted([2, 3, 4] * 3)
+
+    march = Slice(months=[3]).read(spark, warehouse.root, "date")
+    assert "dynamicpruning" in plan_of(march) and len(columns_scanned([plan_of(march)], "fact_flight")) == 1
+    # With the other months' files ruined, only a scan that never opens them can succeed.
+    for file in Path(warehouse.root).glob("fact_flight/*/date_block=20240[24]/*.parquet"):
+        file.write_bytes(b"ruined for the test")
+    assert [row.month for row in march.collect()] == [3, 3, 3]
+
+
+@pytest.mark.parametrize("arrival", ["broadcast", "too large to broadcast"])
+def test_a_second_load_reads_only_hashes_of_the_history_and_never_shuffles_them(spark, warehouse, monkeypatch, arrival):
+    if arrival != "broadcast":
+        monkeypatch.setattr(merging, "MAX_BROADCAST_KEYS", 2)
+    for first in (1, 31):
+        rows = [bronze_row(first + number, line=first // 2 + number + 1) for number in range(30 if first == 1 else 16)]
+        warehouse.table("bronze_flights").append(frame(spark, "bronze_flights", rows))
+        with session_settings(spark, NO_BROADCASTS):
+            with plans_run(spark) as of_silver:
+                counts = load_silver(warehouse).counts
+            warehouse.table("silver_flights").append(frame(spark, "silver_flights", [silver_row(first + 29, line=1)]))
+            with plans_run(spark) as of_facts:
+                load = facts.load_facts(warehouse)
+    assert (counts["output_silver_rows"], load.inserted_rows, load.total_rows) == (1, 1, 31)
+    assert len(columns_scanned(of_silver, "bronze_flights")) == 3
+    assert columns_scanned(of_facts, "fact_flight") == [["source_row_hash"]]
+    assert len(columns_scanned(of_facts, "silver_flights")) == 4
+    [lookup] = [plan for plan in of_silver if "stored_id" in plan and "LeftSemi" in plan]
+    joined_directly = re.search(r"(\w+Join) [^\n]*LeftSemi(?:(?!Exchange).)*?FileScan ([^\n]*)", lookup, re.DOTALL)
+    if arrival == "broadcast":
+        assert joined_directly.group(1) == "BroadcastHashJoin" and "/silver_flights/" in joined_directly.group(2)
+    else:
+        assert "Bucketed: true" in joined_directly.group(2)
+        assert not columns_scanned(of_silver, warehouse.table("silver_flights").folders()[0].path)
+
+
+def test_large_fact_loads_find_repeats_among_bucketed_hashes_of_any_folder(spark, warehouse, monkeypatch):
+    def load(*lines):
+        silver = warehouse.table("silver_flights")
+        silver.append(
+            frame(spark, "silver_flights", [silver_row(*row) for row in enumerate(lines, silver.row_count())])
+        )
+        return facts.load_facts(warehouse).inserted_rows
+
+    assert load("a", "b") == 2
+    monkeypatch.setattr(merging, "MAX_BROADCAST_KEYS", 0)
+    assert load("b", "c") == 1
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "13"}), plans_run(spark) as plans:
+        assert load("a", "c", "d", "d") == 1
+    assert [
+        len(columns_scanned(plans, folder.path)) for folder in warehouse.table("fact_flight").folders()
+    ] == [0, 0, 1]
+    assert any(re.search(r"LeftSemi(?:(?!Exchange).)*?Bucketed: true", plan, re.DOTALL) for plan in plans)
+    assert (load("a"), warehouse.table("fact_flight").compact(), load("a", "d", "e")) == (0, 4, 1)
+    assert not [table for table in spark.catalog.listTables() if "hashes" in table.name]
+
+
+def test_validation_scans_the_fact_twice_and_each_report_is_one_query(spark, awkward_dir):
+    with plans_run(spark) as plans:
+        QUERIES["warehouse_validation"](spark, awkward_dir)
+    assert (len(plans), len(columns_scanned(plans, "fact_flight"))) == (1, 2)
+    with plans_run(spark) as plans:
+        QUERIES["report_batch_run"](spark, awkward_dir)
+    assert sum("FileScan" in plan for plan in plans) == 10
