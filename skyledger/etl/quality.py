@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping
 from typing import Any
 
@@ -44,6 +45,7 @@ def bronze_measures(bronze: DataFrame) -> dict[str, Any]:
         days,
         bronze_rows="coalesce(sum(day_rows), 0)",
         source_files="count(DISTINCT source_file)",
+        file_names="array_sort(collect_set(source_file))",
         distinct_years="concat_ws(',', CAST(array_sort(collect_set(source_year)) AS ARRAY<STRING>))",
         min_flight_date=f"min({non_empty('flightdate')})",
         max_flight_date=f"max({non_empty('flightdate')})",
@@ -77,8 +79,10 @@ def report_bronze_quality(warehouse: Warehouse, bronze: DataFrame) -> dict[str,
     return measures
 
 
-def report_layer_quality(warehouse: Warehouse, bronze: DataFrame, silver: DataFrame) -> dict[str, Any]:
-    """Measure bronze and the silver made from it, write the `layer_quality` report, and return silver's measures."""
+def report_layer_quality(
+    warehouse: Warehouse, bronze: DataFrame, silver: DataFrame, started: float, run_id: str | None = None
+) -> dict[str, Any]:
+    """Measure bronze and the silver made from it, add a `layer_quality` report, and return silver's measures."""
     raw, typed = run_together(warehouse.spark, [lambda: bronze_measures(bronze), lambda: silver_measures(silver)])
     removed = raw["bronze_rows"] - typed["silver_rows"]
     typed = {"bronze_input_rows": raw["bronze_rows"], "duplicates_removed": removed, **typed}
@@ -86,18 +90,25 @@ def report_layer_quality(warehouse: Warehouse, bronze: DataFrame, silver: DataFr
         warehouse,
         bronze={"status": "SUCCESS", "schema": schema_check(bronze.columns), "duplicate_rows": removed, **raw},
         silver={"status": "SUCCESS", "columns": len(silver.columns), **typed},
+        started=started,
+        run_id=run_id,
     )
     return typed
 
 
-def write_layer_report(warehouse: Warehouse, bronze: Mapping[str, Any], silver: Mapping[str, Any]) -> None:
-    """The overall status is SUCCESS only if that of both layers is."""
-    warehouse.write_report("layer_quality", {
+def write_layer_report(
+    warehouse: Warehouse, bronze: Mapping[str, Any], silver: Mapping[str, Any], started: float, run_id: str | None
+) -> None:
+    """Keep a report on the work since `started`, by the monotonic clock. It says SUCCESS only if both layers do."""
+    report = {
+        "run_id": run_id,
         "overall_status": "SUCCESS" if bronze["status"] == silver["status"] == "SUCCESS" else "FAILED",
-        "source": {"files": bronze.get("source_files"), "rows": bronze.get("bronze_rows")},
+        "duration_seconds": round(time.monotonic() - started, 3),
+        "source": {"files": bronze.get("file_names"), "rows": bronze.get("bronze_rows")},
         "bronze": bronze,
         "silver": silver,
-    })
+    }
+    warehouse.write_report("layer_quality", report, keep_earlier=True)
 
 
 def profile_columns(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
@@ -143,8 +154,8 @@ def bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on what a full refresh of silver would keep and find."""
-    bronze = read_table(spark, data_dir, "bronze_flights")
-    measures = report_layer_quality(Warehouse.scratch(spark), bronze, type_in_place(distinct_content(bronze)))
+    started, bronze = time.monotonic(), read_table(spark, data_dir, "bronze_flights")
+    measures = report_layer_quality(Warehouse.scratch(spark), bronze, type_in_place(distinct_content(bronze)), started)
     return small_frame(spark, [measures], _SILVER_MEASURES)
 
 

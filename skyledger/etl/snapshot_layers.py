@@ -11,14 +11,12 @@ from skyledger.functions.clocks import leading_clock, leading_hour
 from skyledger.functions.delays import route_code, two_state_label
 from skyledger.functions.hashing import content_hash, content_key
 from skyledger.functions.spelling import exact_date, identifier, integer, non_empty, number
-from skyledger.operators.frames import aggregate, project
-from skyledger.operators.ranking import first_rows
+from skyledger.operators.frames import aggregate, project, spread
 from skyledger.schemas import RAW_COLUMNS, missing_required_fields
-from skyledger.session import collect_totals
 from skyledger.sources.flight_csv import header_names, read_records
 from skyledger.sources.landing import list_files, read_lines
 from skyledger.sources.run_log import RunLog
-from skyledger.sources.storage import Entry
+from skyledger.sources.storage import Entry, materialize, temporary_folder
 from skyledger.sources.tables import Warehouse, read_table
 from skyledger.sources.text_files import landing_folder_of
 
@@ -26,18 +24,23 @@ log = logging.getLogger(__name__)
 
 FLIGHT_FILES = "flights_*.csv"
 
-# The source fields that are ids, counts and minutes. The others stay text.
+# The source fields that are ids, counts and minutes. The others stay text. `#` stands for each diversion stop.
 _FIELDS_BY_READER = {
     identifier: """dot_id_reporting_airline originairportid originairportseqid origincitymarketid
-        destairportid destairportseqid destcitymarketid""",
+        destairportid destairportseqid destcitymarketid div#airportid div#airportseqid""",
     integer: """dayofmonth dayofweek flight_number_reporting_airline originstatefips originwac deststatefips destwac
         cancelled diverted flights distancegroup divairportlandings""",
     number: """depdelay depdelayminutes depdel15 departuredelaygroups taxiout taxiin
         arrdelay arrdelayminutes arrdel15 arrivaldelaygroups crselapsedtime actualelapsedtime airtime distance
         carrierdelay weatherdelay nasdelay securitydelay lateaircraftdelay
-        totaladdgtime longestaddgtime divactualelapsedtime divarrdelay divdistance""",
+        totaladdgtime longestaddgtime divactualelapsedtime divarrdelay divdistance div#totalgtime div#longestgtime""",
+}
+_READERS = {
+    field.replace("#", stop): reader
+    for reader, fields in _FIELDS_BY_READER.items()
+    for field in fields.split()
+    for stop in "12345"
 }
-_READERS = {field: reader for reader, fields in _FIELDS_BY_READER.items() for field in fields.split()}
 CLOCK_FIELDS = ("crsdeptime", "deptime", "wheelsoff", "wheelson", "crsarrtime", "arrtime")
 _CALENDAR_FIELDS = ("year", "quarter", "month")
 
@@ -60,15 +63,24 @@ def load_snapshot_bronze(warehouse: Warehouse, files: Sequence[Entry], run: RunL
         )
         bronze = warehouse.table("snapshot_bronze").overwrite(rows)
         record.source_files = list(lines.files)
-        record.input_rows = record.inserted_rows = bronze.count()
+        record.input_rows = record.inserted_rows = warehouse.table("snapshot_bronze").row_count()
     return bronze
 
 
 def distinct_content(bronze: DataFrame) -> DataFrame:
-    """Of the rows that agree in all source fields, the one loaded first. Absent fields are added as null."""
+    """Of the rows that agree in all source fields, the one loaded first. Absent fields are added as null.
+
+    Only content keys and ids are shuffled to find the later copies. Those are usually few enough to be broadcast.
+    """
     present = {column.lower() for column in bronze.columns}
-    whole = project(bronze, "*", **{column: "CAST(NULL AS STRING)" for column in RAW_COLUMNS if column not in present})
-    return first_rows(project(whole, "*", content=content_key(RAW_COLUMNS)), ["content"], "bronze_id").drop("content")
+    whole = project(
+        spread(bronze), "*", **{column: "CAST(NULL AS STRING)" for column in RAW_COLUMNS if column not in present}
+    )
+    with temporary_folder(bronze.sparkSession, "contents") as scratch_dir:
+        keys = materialize(project(whole, "bronze_id", content=content_key(RAW_COLUMNS)), "keys", scratch_dir)
+        repeated = aggregate(keys, "content", first_id="min(bronze_id)", copies="count(1)").where("copies > 1")
+        later = keys.join(materialize(repeated, "repeated", scratch_dir), "content").where("bronze_id > first_id")
+        return whole.join(materialize(later.select("bronze_id"), "later-copies"), "bronze_id", "left_anti")
 
 
 def type_in_place(bronze: DataFrame) -> DataFrame:
@@ -101,9 +113,8 @@ def refresh_snapshot_silver(warehouse: Warehouse, bronze: DataFrame | str, run:
         if isinstance(bronze, str):
             bronze = warehouse.read(bronze) if warehouse.table(bronze).exists() else warehouse.spark.table(bronze)
         silver = warehouse.table("snapshot_silver").overwrite(type_in_place(distinct_content(bronze)))
-        rows = collect_totals(aggregate(bronze, read="count(1)"), aggregate(silver, kept="count(1)"))
-        record.input_rows, record.inserted_rows = rows["read"], rows["kept"]
-        record.duplicate_rows = rows["read"] - rows["kept"]
+        record.input_rows, record.inserted_rows = bronze.count(), warehouse.table("snapshot_silver").row_count()
+        record.duplicate_rows = record.input_rows - record.inserted_rows
     return silver
 
 

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from skyledger.etl.cleaning import SILVER_FIELDS
 from skyledger.etl.dimensions import AIRPORT_ATTRIBUTES, airport_at
-from skyledger.etl.facts import IS_RESOLVED, stage_facts
+from skyledger.etl.facts import IS_RESOLVED
 from skyledger.etl.snapshot_layers import CLOCK_FIELDS
 from skyledger.functions.clocks import as_hhmm, from_hhmm
 from skyledger.functions.delays import CAUSES, delay_group, late_mark
 from skyledger.functions.periods import calendar_attributes, date_key, weekday_from_monday
-from skyledger.operators.frames import aggregate, known, project, row_count, union_all
+from skyledger.operators.frames import aggregate, known, project, union_all
 from skyledger.operators.ranking import first_rows, number_in_order
 from skyledger.session import collect_totals, run_together, small_frame
 from skyledger.sources.run_log import RunLog
@@ -126,9 +126,8 @@ def flights_of_live_silver(silver: DataFrame) -> DataFrame:
         derived[f"{short}_del15"] = late_mark(delay)
         derived[f"{side}_delay_groups"] = delay_group(delay)
     flights = first_rows(silver, ["source_row_hash"], "silver_id")
-    return project(
-        flights, "*", **derived, wheels_off="NULL", wheels_on="NULL", delay_flag="coalesce(arrival_delay_flag, 0)"
-    )
+    unknown = dict.fromkeys(("wheels_off", "wheels_on", "dep_time_block"), "NULL")
+    return project(flights, "*", **derived, **unknown, delay_flag="coalesce(arrival_delay_flag, 0)")
 
 
 def flights_of_snapshot_silver(silver: DataFrame) -> DataFrame:
@@ -147,6 +146,7 @@ def flights_of_snapshot_silver(silver: DataFrame) -> DataFrame:
         dep_delay_minutes="depdelayminutes",
         dep_del15="depdel15",
         departure_delay_groups="departuredelaygroups",
+        dep_time_block="deptimeblk",
         arr_delay_minutes="arrdelayminutes",
         arr_del15="arrdel15",
         arrival_delay_groups="arrivaldelaygroups",
@@ -158,47 +158,55 @@ def flights_of_snapshot_silver(silver: DataFrame) -> DataFrame:
 def rebuild_star(warehouse: Warehouse, silver: DataFrame, flights: DataFrame, run: RunLog) -> dict[str, Any]:
     """Overwrite the four dimensions from `silver` and the fact from `flights`, and report sizes and integrity.
 
-    A flight with an unresolved key stays, with a null key. All five tables are written before any is switched,
-    so a stop during the long writes leaves the previous star whole.
+    A flight with an unresolved key stays, with a null key. Keys are dealt anew, so the five tables change in one
+    commit: whenever the job stops, readers have the previous star or the new one. Every run's report is kept, a failed
+    one's too.
     """
-    tables = {name: warehouse.table(f"snapshot_{name}") for name in STAR_TABLES}
-    with run.stage("gold") as record:
-        for table in tables.values():
-            table.create_if_absent()
-        keyed = {"dim_airline": AIRLINES, "dim_airport": AIRPORTS, "dim_route": ROUTES}
-        builders = {"dim_date": build_calendar} | {name: dimension.build for name, dimension in keyed.items()}
-
-        def stage(name: str) -> Staged:
-            return tables[name].stage(builders[name](silver))
-
-        size, *dimensions = run_together(warehouse.spark, [silver.count, *(partial(stage, name) for name in builders)])
-        staged = dict(zip(builders, dimensions))
-        for name, dimension in keyed.items():
-            flights = dimension.resolve(flights, staged[name].rows)
-        clocks = {name: as_hhmm(column) for name, column in _CLOCKS.items()}
-        keys = {"flight_key": "source_row_hash", "date_key": date_key("flight_date")}
-        fact = project(flights, "*", **keys, **clocks, **_MEASURES)
-        staged["fact_flight"] = stage_facts(tables["fact_flight"], fact, size)
-        for name, rows in staged.items():
-            tables[name].overwrite(rows)
-
-        measures = star_measures(warehouse)
-        record.input_rows = record.inserted_rows = measures["fact_rows"]
-        warehouse.write_report("star_quality", {
-            "overall_status": "SUCCESS",
-            "row_counts": {count: measures[count] for count in _COUNTS[:-1]},
-            "integrity": {"unresolved_rows": measures["unresolved_rows"], "passed": measures["integrity_passed"]},
-        })
+    findings = {}
+    try:
+        with run.stage("gold") as record:
+            record.input_rows, _ = run_together(
+                warehouse.spark, [silver.count, partial(_replace_star, warehouse, silver, flights)]
+            )
+            measures = star_measures(warehouse)
+            record.inserted_rows = record.stored_rows = measures["fact_rows"]
+            findings["row_counts"] = {count: measures[count] for count in _COUNTS[:-1]}
+            findings["integrity"] = {
+                "unresolved_rows": measures["unresolved_rows"], "passed": measures["integrity_passed"]
+            }
+    finally:
+        outcome = {"run_id": run.run_id, "overall_status": record.status, "error": record.error_message}
+        effort = {"duration_seconds": record.duration_seconds, "silver_input_rows": record.input_rows}
+        warehouse.write_report("star_quality", outcome | effort | findings, keep_earlier=True)
     return measures
 
 
+def _replace_star(warehouse: Warehouse, silver: DataFrame, flights: DataFrame) -> None:
+    tables = {name: warehouse.table(f"snapshot_{name}") for name in STAR_TABLES}
+    keyed = {"dim_airline": AIRLINES, "dim_airport": AIRPORTS, "dim_route": ROUTES}
+    builders = {"dim_date": build_calendar} | {name: dimension.build for name, dimension in keyed.items()}
+
+    def stage(name: str) -> Staged:
+        return tables[name].stage(builders[name](silver))
+
+    staged = dict(zip(builders, run_together(warehouse.spark, [partial(stage, name) for name in builders])))
+    for name, dimension in keyed.items():
+        flights = dimension.resolve(flights, staged[name].rows)
+    clocks = {name: as_hhmm(column) for name, column in _CLOCKS.items()}
+    keys = {"flight_key": "source_row_hash", "date_key": date_key("flight_date")}
+    staged["fact_flight"] = tables["fact_flight"].stage(project(flights, "*", **keys, **clocks, **_MEASURES))
+    warehouse.commit(*(tables[name].overwriting(rows) for name, rows in staged.items()))
+
+
 def star_measures(warehouse: Warehouse) -> dict[str, Any]:
     """The rows of the five snapshot tables, and the facts that lack any of their keys."""
-    fact = warehouse.read("snapshot_fact_flight")
-    counts = collect_totals(
-        aggregate(fact, fact_rows="count(1)", unresolved_rows=f"count_if(NOT ({IS_RESOLVED}))"),
-        *(row_count(warehouse.read(f"snapshot_{table}"), f"{table}_rows") for table in DIMENSION_TABLES),
+    now = warehouse.as_of_now()
+    facts = aggregate(
+        now.read("snapshot_fact_flight"), fact_rows="count(1)", unresolved_rows=f"count_if(NOT ({IS_RESOLVED}))"
     )
+    counts = collect_totals(facts) | {
+        f"{name}_rows": now.table(f"snapshot_{name}").row_count() for name in DIMENSION_TABLES
+    }
     return {**counts, "integrity_passed": counts["unresolved_rows"] == 0}
 
 
@@ -215,9 +223,10 @@ def snapshot_as_star(warehouse: Warehouse) -> Star:
         "dim_airport": dict(zip(AIRPORT_ATTRIBUTES, AIRPORTS.attributes)),
         "dim_route": {},
     }
+    now = warehouse.as_of_now()
 
     def read(name: str) -> DataFrame:
-        rows = warehouse.read(f"snapshot_{name}")
+        rows = now.table(f"snapshot_{name}").read(with_partition=True)
         return project(rows, *(column for column in rows.columns if column not in renamed[name]), **renamed[name])
 
     return Star(read)

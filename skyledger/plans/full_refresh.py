@@ -5,6 +5,8 @@ Every stage overwrites its tables as a whole, so running it again, after a stop
 
 from __future__ import annotations
 
+import time
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,29 +16,35 @@ from skyledger.etl.snapshot_layers import FLIGHT_FILES, load_snapshot_bronze, re
 from skyledger.etl.snapshot_star import STAR_MEASURES, flights_of_snapshot_silver, rebuild_star
 from skyledger.plans.settings import Settings
 from skyledger.session import small_frame
-from skyledger.sources.landing import list_deliveries
+from skyledger.sources.landing import find_deliveries
 from skyledger.sources.run_log import RunLog
 from skyledger.sources.storage import work_folder
-from skyledger.sources.text_files import landing_folder_of
+from skyledger.sources.tables import Warehouse
+from skyledger.sources.text_files import land_next_delivery, landing_folder_of
 
 LAST_STAGES = ("silver", "gold")
 
+_HISTORY = """run_no int, source_files string, source_rows bigint, silver_input_rows bigint, duplicates_removed bigint,
+    fact_rows bigint, min_flight_date date, max_flight_date date, invalid_dates bigint, unresolved_rows bigint"""
+
 
 def run_full_refresh(spark: SparkSession, settings: Settings, last_stage: str = "gold") -> dict[str, Any]:
     """Rebuild the snapshot up to `last_stage`, with run log and quality reports, and return the row counts."""
     if last_stage not in LAST_STAGES:
         raise ValueError(f"The last stage must be one of {LAST_STAGES}")
     warehouse = settings.warehouse(spark)
-    run = RunLog(warehouse)
-    files = list_deliveries(spark, settings.landing_dir, settings.file_pattern or FLIGHT_FILES, settings.years)
+    run, started = RunLog(warehouse), time.monotonic()
+    files = find_deliveries(spark, settings.landing_dir, settings.file_pattern or FLIGHT_FILES, settings.years).files
     try:
         bronze = load_snapshot_bronze(warehouse, files, run)
         silver = refresh_snapshot_silver(warehouse, bronze, run)
     except Exception:
         layers = {record.stage: {"status": record.status, "error": record.error_message} for record in run.records}
-        write_layer_report(warehouse, layers["bronze"], layers.get("silver", {"status": "SKIPPED"}))
+        write_layer_report(
+            warehouse, layers["bronze"], layers.get("silver", {"status": "SKIPPED"}), started, run.run_id
+        )
         raise
-    quality = report_layer_quality(warehouse, bronze, silver)
+    quality = report_layer_quality(warehouse, bronze, silver, started, run.run_id)
     counts = {
         "bronze_rows": quality["bronze_input_rows"],
         "silver_rows": quality["silver_rows"],
@@ -48,9 +56,39 @@ def run_full_refresh(spark: SparkSession, settings: Settings, last_stage: str =
     return counts | rebuild_star(warehouse, flights, flights, run)
 
 
+def quality_history(warehouse: Warehouse) -> DataFrame:
+    """One row per refresh, numbered from 1, from its stored reports. What a run didn't get to is null."""
+    stars = {report["run_id"]: report for report in warehouse.report_history("star_quality")}
+    runs = []
+    for run_no, layers in enumerate(warehouse.report_history("layer_quality"), 1):
+        source, silver, star = layers["source"], layers["silver"], stars.get(layers["run_id"], {})
+        days = {end: silver.get(end) for end in ("min_flight_date", "max_flight_date")}
+        runs.append({
+            **silver,
+            **star,
+            **star.get("row_counts", {}),
+            **star.get("integrity", {}),
+            **{end: day and date.fromisoformat(day) for end, day in days.items()},
+            "run_no": run_no,
+            "source_files": None if source["files"] is None else ",".join(source["files"]),
+            "source_rows": source["rows"],
+        })
+    return small_frame(warehouse.spark, runs, _HISTORY)
+
+
 def warehouse_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a new warehouse from the deliveries, and give each layer's size and the star's integrity in one row."""
     with landing_folder_of(spark, data_dir) as landing_dir:
         counts = run_full_refresh(spark, Settings(landing_dir, work_folder(spark, "warehouse")))
     ddl = f"bronze_rows bigint, silver_rows bigint, duplicates_removed bigint, {STAR_MEASURES}"
     return small_frame(spark, [counts], ddl)
+
+
+def quality_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh one warehouse before and after the next delivery lands, and list both runs' stored quality reports."""
+    with landing_folder_of(spark, data_dir) as landing_dir:
+        settings = Settings(landing_dir, work_folder(spark, "warehouse"))
+        run_full_refresh(spark, settings)
+        land_next_delivery(spark, data_dir, landing_dir)
+        run_full_refresh(spark, settings)
+    return quality_history(settings.warehouse(spark))

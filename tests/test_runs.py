@@ -6,6 +6,9 @@ import pytest
 
 from skyledger.cli import main
 from skyledger.etl.snapshot_layers import refresh_snapshot_silver
+from skyledger.etl.snapshot_star import flights_of_live_silver, rebuild_star, snapshot_as_star
+from skyledger.plans import incremental
+from skyledger.plans.full_refresh import quality_history
 from skyledger.sources.run_log import RunLog
 from skyledger.sources.star import STAR_TABLES
 from tests.support import (
@@ -16,6 +19,8 @@ from tests.support import (
     fact_row,
     frame,
     raw_flight,
+    seen_after_each_commit,
+    silver_row,
     stop_before_commit,
 )
 
@@ -86,7 +91,7 @@ def test_a_failed_validation_exits_with_one(spark, folders, warehouse):
 
 def test_a_refresh_can_stop_after_silver_and_always_ends_in_the_same_star(folders, warehouse, tmp_path, capsys):
     assert main(["refresh", *folders, "--stage", "silver", "--reports", str(tmp_path / "quality")]) == 0
-    assert [file.name for file in Path(tmp_path / "quality").iterdir()] == ["layer_quality.json"]
+    assert [file.parent.name for file in Path(tmp_path / "quality").rglob("*.json")] == ["layer_quality"]
     assert not warehouse.table("snapshot_fact_flight").exists()
     assert column(warehouse.read("snapshot_silver"), "carrierdelay") == [None, None, None, None, 20.0]
 
@@ -102,6 +107,11 @@ def test_a_refresh_can_stop_after_silver_and_always_ends_in_the_same_star(folder
     assert main(["refresh", *folders]) == 0
     for name, rows in first.items():
         assert_same_rows(warehouse.read(f"snapshot_{name}"), rows)
+    runs = quality_history(warehouse).select("run_no", "source_rows", "silver_input_rows", "unresolved_rows").collect()
+    assert list(map(tuple, runs)) == [(1, 6, 5, 1), (2, None, None, None), (3, 6, 5, 1)]
+    for report in warehouse.report_history("layer_quality") + warehouse.report_history("star_quality"):
+        assert report["generated_at"] and report["duration_seconds"] > 0 and report["overall_status"]
+    assert main(["history", "--data", warehouse.root]) == 0
 
     assert main(["reports", "--snapshot", "--data", warehouse.root]) == 0
     assert column(warehouse.read("report_flights_by_weekday_hour"), "dep_hour") == ["08", "14"]
@@ -109,6 +119,47 @@ def test_a_refresh_can_stop_after_silver_and_always_ends_in_the_same_star(folder
     assert "ZZ|January" in capsys.readouterr().out
 
 
+def test_no_stop_of_a_rebuild_can_give_a_flight_another_airline(spark, warehouse):
+    def rebuild(*airlines):
+        rows = [
+            silver_row(number, line=code, reporting_airline=code, tail_number=code)
+            for number, code in enumerate(airlines)
+        ]
+        silver = frame(spark, "silver_flights", rows)
+        rebuild_star(warehouse, silver, flights_of_live_silver(silver), run := RunLog(warehouse))
+        return run.records[-1]
+
+    def tails_and_airlines(star):
+        return sorted(map(tuple, star.flights("airline").select("tail_number", "reporting_airline").collect()))
+
+    rebuild("ZZ")
+    opened_before = snapshot_as_star(warehouse)
+    with stop_before_commit("snapshot_fact_flight"), pytest.raises(OSError):
+        rebuild("AA", "ZZ")
+    assert tails_and_airlines(snapshot_as_star(warehouse)) == [("ZZ", "ZZ")]
+    assert warehouse.read_report("star_quality")["overall_status"] == "FAILED"
+    with seen_after_each_commit(lambda: tails_and_airlines(snapshot_as_star(warehouse))) as seen:
+        record = rebuild("AA", "ZZ", "ZZ")
+    assert seen and all(each == [("AA", "AA"), ("ZZ", "ZZ")] for each in seen)
+    assert tails_and_airlines(opened_before) == [("ZZ", "ZZ")]
+    assert (record.input_rows, record.inserted_rows) == (3, 2)
+
+
+def test_the_audit_of_a_run_does_not_hide_a_crash_in_a_later_stage(spark, empty_dir, monkeypatch):
+    monkeypatch.setattr(incremental, "validate_star", lambda *given: 1 / 0)
+    with pytest.raises(RuntimeError, match="validate: ZeroDivisionError"):
+        incremental.warehouse_incremental_run(spark, empty_dir)
+
+
+def test_the_refresh_types_the_ids_and_minutes_of_diversion_stops(spark, warehouse):
+    kinds = {"airportid": "bigint", "airportseqid": "bigint", "totalgtime": "double", "longestgtime": "double"}
+    expected = {f"div{stop}{field}": kind for stop in range(1, 6) for field, kind in kinds.items()}
+    bronze = frame(spark, "bronze_flights", [bronze_row(1, **dict.fromkeys(expected, "12.00"))])
+    refresh_snapshot_silver(warehouse, bronze, RunLog(warehouse))
+    stored = warehouse.read("snapshot_silver").select(*expected)
+    assert dict(stored.dtypes) == expected and set(stored.first()) == {12}
+
+
 def test_a_mistyped_landing_folder_does_not_empty_the_snapshot(warehouse, tmp_path):
     assert main(["refresh", "--landing", str(tmp_path / "nowhere"), "--target", warehouse.root]) == 1
     assert not warehouse.table("snapshot_bronze").exists()
