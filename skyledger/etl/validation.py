@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Mapping
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import aggregate, project, row_count, union_all
+from skyledger.operators.frames import aggregate, project, union_all
 from skyledger.operators.ranking import top
 from skyledger.session import collect_totals, run_together, small_frame
 from skyledger.sources.run_log import run_history
@@ -32,26 +33,40 @@ FLIGHT_IDENTITY = (
 )
 
 
-def _row_counts(star: Star, tables: tuple[str, ...]) -> list[DataFrame]:
-    return [row_count(star.table(name), f"{name}_rows") for name in tables]
+def _counted_together(rows_by_name: Mapping[str, DataFrame], **measures: str) -> dict[str, int]:
+    """The size of each frame, and further measures over all, from one aggregation instead of one for each."""
+    stacked = union_all(
+        (project(rows, "*", counted_as=str(place)) for place, rows in enumerate(rows_by_name.values())),
+        fill_missing=True,
+    )
+    sizes = {name: f"count_if(counted_as = {place})" for place, name in enumerate(rows_by_name)}
+    return collect_totals(aggregate(stacked, **sizes, **measures))
+
+
+def _rows_of(star: Star, tables: tuple[str, ...]) -> dict[str, DataFrame]:
+    return {f"{name}_rows": star.table(name).select() for name in tables}
 
 
 def validate_star(star: Star, reports: Warehouse) -> dict[str, Any]:
     """Table sizes, orphans per foreign key, hashes stored twice and outcome totals, with a PASSED or FAILED status.
 
-    The same is written, nested, as the `validation` report of `reports`.
+    The same is written, nested, as the `validation` report of `reports`. The fact is scanned once for its keys and
+    outcomes and once for its hashes, of which only 128-bit fingerprints are shuffled.
     """
     started = time.monotonic()
     checked = star.fact
     for name, role in ROLES.items():
         members = project(star.dimension(name), role.foreign_key, **{f"has_{name}": "true"})
         checked = checked.join(members, role.foreign_key, "left")
-    orphans = {f"unresolved_{role.foreign_key}": f"count_if(has_{name} IS NULL)" for name, role in ROLES.items()}
-    found = collect_totals(
-        *_row_counts(star, _COUNTED_TABLES),
-        aggregate(checked, **orphans, **_OUTCOMES),
-        aggregate(star.fact, distinct_hashes="count(DISTINCT source_row_hash)"),
-    )
+    orphans = {f"unresolved_{role.foreign_key}": f"has_{name} IS NULL" for name, role in ROLES.items()}
+    facts = {
+        "fact_flight_rows": project(checked, "cancelled", "diverted", "arrival_delay_flag", **orphans),
+        "distinct_hashes": star.fact.selectExpr(
+            "xxhash64(source_row_hash)", "xxhash64(1, source_row_hash)"
+        ).distinct().select(),
+    }
+    orphan_counts = {name: f"count_if({name})" for name in orphans}
+    found = _counted_together(_rows_of(star, _COUNTED_TABLES) | facts, **orphan_counts, **_OUTCOMES)
     sizes = {f"{name}_rows": found[f"{name}_rows"] for name in _COUNTED_TABLES}
     integrity = {name: found[name] for name in orphans}
     integrity["total_unresolved"] = sum(integrity.values())
@@ -78,7 +93,7 @@ def inspect_star(star: Star, output: Warehouse, rows: int = 10) -> DataFrame:
         first = top(table.where(F.col(key).isin(lowest)), rows, key, rank="preview_no")
         return output.table(f"preview_{name}").overwrite(first)
 
-    jobs = [lambda: collect_totals(*_row_counts(star, STAR_TABLES)), *(partial(preview, name) for name in STAR_TABLES)]
+    jobs = [lambda: _counted_together(_rows_of(star, STAR_TABLES)), *(partial(preview, name) for name in STAR_TABLES)]
     sizes, *previews = run_together(output.spark, jobs)
     listed = []
     for name, first in zip(STAR_TABLES, previews):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from importlib.resources import files
@@ -61,18 +61,26 @@ def run_reports(
         except Exception as error:
             return partial(_failure, name, error)
 
-    outcomes = run_together(output.spark, (start(name, script) for name, script in report_files(folder)))
+    def start_all() -> Iterator[Callable[[], ReportOutcome]]:
+        with star.as_views():
+            for name, script in report_files(folder):
+                yield start(name, script)
+
+    outcomes = run_together(output.spark, start_all(), at_once=16)
     output.write_report("report_batch", {"reports": [asdict(outcome) for outcome in outcomes]})
     return outcomes
 
 
 def _store(output: Warehouse, name: str, rows: DataFrame) -> ReportOutcome:
-    """A statement that returns no columns, such as CREATE VIEW, leaves nothing to store."""
+    """Rows are counted as they are written. A statement without columns, such as CREATE VIEW, leaves none to store."""
+    if not rows.columns:
+        return ReportOutcome(name, "SUCCESS", 0)
+    table = output.table(f"report_{name}")
     try:
-        row_count = output.table(f"report_{name}").overwrite(rows).count() if rows.columns else 0
+        table.overwrite(rows)
     except Exception as error:
         return _failure(name, error)
-    return ReportOutcome(name, "SUCCESS", row_count)
+    return ReportOutcome(name, "SUCCESS", table.row_count())
 
 
 def _failure(name: str, error: Exception) -> ReportOutcome:
