@@ -52,7 +52,7 @@ def _leading_digits(raw: str) -> str:
     return rf"regexp_extract({raw}, '^\d{{1,4}}')"
 
 
-def _leading_hour(raw: str) -> str:
+def leading_hour(raw: str) -> str:
     hour = f"try_cast({_leading_digits(raw)} AS INT) // 100"
     return f"if({hour} <= 24, {hour} % 24, NULL)"
 
@@ -166,7 +166,7 @@ deliveries AS (
 stored AS (SELECT source_file AS file_name, count(*) AS stored_rows FROM bronze_flights GROUP BY ALL),
 entries AS (
     SELECT filename AS file_name, status, row_count FROM bronze_manifest
-    QUALIFY row_number() OVER (PARTITION BY filename ORDER BY status != 'SUCCESS', file_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY filename ORDER BY status != 'SUCCESS', ingested_at DESC, file_id DESC) = 1
 )"""
 
 BRONZE_INCREMENTAL_INGEST_SQL = f"""
@@ -190,7 +190,7 @@ SELECT file_name, accepted IS NOT NULL AS reloaded, if(reloaded, 'SUCCESS', stat
 FROM (FROM deliveries WHERE line_count > 0) FULL JOIN stored USING (file_name) FULL JOIN entries USING (file_name)
 """
 
-_DISTINCT_BRONZE = f"""(
+DISTINCT_BRONZE = f"""(
     FROM bronze_flights WHERE bronze_id IN (SELECT min(bronze_id) FROM bronze_flights GROUP BY {CONTENT})
 )"""
 
@@ -202,11 +202,11 @@ SELECT bronze_id, {exact_date("flightdate")} AS flight_date, year(flight_date)::
     {number("distance")} AS distance, {number("carrierdelay")} AS carrierdelay,
     {_time_of_day(_leading_digits("crsdeptime"))} AS crsdeptime_formatted,
     {_time_of_day(_leading_digits("arrtime"))} AS arrtime_formatted,
-    {_leading_hour("crsdeptime")} AS departure_hour, {_leading_hour("crsarrtime")} AS arrival_hour,
+    {leading_hour("crsdeptime")} AS departure_hour, {leading_hour("crsarrtime")} AS arrival_hour,
     nullif(origin, '') || '-' || nullif(dest, '') AS route_code,
     CASE WHEN {number("arrdel15")} IN (0, 1) THEN {number("arrdel15")}::INT
         WHEN {number("arrdelayminutes")} >= 15 THEN 1 ELSE 0 END AS delay_flag
-FROM {_DISTINCT_BRONZE}
+FROM {DISTINCT_BRONZE}
 """
 
 SILVER_QUALITY_REPORT_SQL = f"""
@@ -224,7 +224,7 @@ BRONZE_QUALITY_REPORT_SQL = f"""
 SELECT count(*) AS bronze_rows, count(DISTINCT source_file) AS source_files,
     coalesce(array_to_string(list_sort(list_distinct(list(source_year))), ','), '') AS distinct_years,
     min(nullif(flightdate, '')) AS min_flight_date, max(nullif(flightdate, '')) AS max_flight_date,
-    count(*) - (SELECT count(*) FROM {_DISTINCT_BRONZE}) AS duplicate_rows,
+    count(*) - (SELECT count(*) FROM {DISTINCT_BRONZE}) AS duplicate_rows,
     {", ".join(f"count(*) FILTER (coalesce({field}, '') = '') AS blank_{field}" for field in (
         "flightdate", "reporting_airline", "origin", "dest", "deptime", "arrtime",
     ))}
@@ -495,3 +495,50 @@ GROUP BY date_key, airline_key, flight_number, tail_number, origin_airport_key,
     scheduled_departure_time, actual_departure_time
 HAVING count(*) > 1
 """
+
+_OUTCOME = "[cancelled, diverted, departure_delay_minutes, arrival_delay_minutes, arrival_delay_flag]"
+
+
+def _hashes_of(table: str, order: str, more: str) -> str:
+    return f"""(SELECT source_row_hash, count(*) AS copies, arg_min(coalesce(source_file, ''), {order}) AS file, {more}
+    FROM {table} GROUP BY source_row_hash)"""
+
+
+LAYER_RECONCILIATION_SQL = f"""
+SELECT coalesce(b.file, s.file, f.file) AS source_file,
+    CASE WHEN f.copies > 0 THEN 'in_fact' WHEN s.copies > 0 THEN 'awaiting_fact' WHEN b.is_valid THEN 'awaiting_silver'
+        ELSE 'invalid' END AS load_state,
+    count(*) AS hashes, coalesce(sum(b.copies), 0)::BIGINT AS bronze_rows,
+    coalesce(sum(s.copies), 0)::BIGINT AS silver_rows, coalesce(sum(f.copies), 0)::BIGINT AS fact_rows,
+    count(*) FILTER (b.copies > 1 OR s.copies > 1 OR f.copies > 1) AS repeated_hashes,
+    count(*) FILTER (s.copies > 0 AND f.copies > 0 AND s.outcome IS DISTINCT FROM f.outcome) AS altered_hashes
+FROM {_hashes_of("bronze_flights", "bronze_id", f"bool_or({IS_VALID}) AS is_valid")} b
+FULL JOIN {_hashes_of("silver_flights", "silver_id", f"arg_min({_OUTCOME}, silver_id) AS outcome")} s
+    USING (source_row_hash)
+FULL JOIN {_hashes_of("fact_flight", "flight_key", f"arg_min({_OUTCOME}, flight_key) AS outcome")} f
+    USING (source_row_hash)
+GROUP BY 1, 2
+"""
+
+
+def _block(raw: str) -> str:
+    hour = f"({_clock(raw)})[1:2]"
+    return f"if({hour} < '06', '0001-0559', {hour} || '00-' || {hour} || '59')"
+
+
+_EXPECTED_FIELDS = {
+    **{part: f"{part}({date('flightdate')})" for part in ("year", "quarter", "month", "dayofmonth")},
+    "dayofweek": f"isodow({date('flightdate')})",
+    **{f"{side}timeblk": _block(f"crs{side}time") for side in ("dep", "arr")},
+    **{f"{side}del15": f"({number(f'{side}delay')} >= 15)::INT" for side in ("dep", "arr")},
+}
+
+RAW_CONSISTENCY_AUDIT_SQL = " UNION ALL ".join(
+    f"""SELECT bronze_id, '{field}' AS field_name, source_file, if(found IS NULL, 'missing', 'conflict') AS finding,
+        {field} AS reported_value, wanted::VARCHAR AS expected_value
+    FROM (
+        SELECT *, {(text if field.endswith("blk") else integer)(field)} AS found, {expected} AS wanted
+        FROM bronze_flights
+    ) WHERE wanted IS NOT NULL AND found IS DISTINCT FROM wanted"""
+    for field, expected in _EXPECTED_FIELDS.items()
+)
