@@ -54,3 +54,15 @@ FROM (
     QUALIFY flight_key = min(flight_key) OVER (PARTITION BY source_row_hash)
 )
 """
+
+HELD_FLIGHT_RELEASE_WITHOUT_KEYS = f"""
+SELECT source_row_hash, silver_id,
+    concat_ws(',', if(airline_key IS NULL, 'airline', NULL), if(origin_airport_key IS NULL, 'origin', NULL),
+        if(destination_airport_key IS NULL, 'destination', NULL), if(route_key IS NULL, 'route', NULL)) AS held_for,
+    flight_date AS full_date, reporting_airline, origin_airport_id, destination_airport_id, route_code, flight_number,
+    arrival_delay_minutes, cancelled, arrival_delay_flag, 1::BIGINT AS fact_copies
+FROM ({STREAM_FACT_LOAD_SQL}) JOIN silver_flights USING (source_row_hash, silver_id) WHERE outcome = 'held'
+"""
+
+# The flights that the scoring stream must score, each once.
+FLIGHTS_TO_SCORE = f"SELECT source_row_hash, silver_id, arrival_delay_flag AS label FROM {NEW_FLIGHTS}"

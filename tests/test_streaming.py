@@ -5,9 +5,14 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from skyledger.cli import main
 from skyledger.etl.dimensions import upsert_dimensions
 from skyledger.etl.facts import release_held_flights
+from skyledger.etl.silver import load_silver
+from skyledger.mining.delay_model import LOGISTIC, train
+from skyledger.mining.prediction import labelled_flights
 from skyledger.sources.star import STAR_TABLES, Star
 from skyledger.sources.tables import Warehouse, read_table
 from skyledger.streaming import check_sql
@@ -21,7 +26,18 @@ from skyledger.streaming.loads import (
     watch_landing_folder,
 )
 from skyledger.streaming.replay import replay
-from tests.support import ask_duckdb, assert_same_rows, column, delivery, raw_flight, stop_before_commit
+from skyledger.streaming.scoring import SCORES, start_delay_scoring, stream_delay_scoring
+from tests.support import (
+    ask_duckdb,
+    assert_same_rows,
+    bronze_row,
+    column,
+    delivery,
+    frame,
+    raw_flight,
+    silver_row,
+    stop_before_commit,
+)
 
 
 def run_with_a_stop(start, table):
@@ -90,6 +106,58 @@ def test_silver_stream_resumes(spark, awkward_dir):
     assert len(set(ids)) == len(ids)
 
 
+@pytest.mark.parametrize("stream_first", [True, False])
+def test_stream_and_batch_together_quarantine_a_row_once(spark, warehouse, stream_first):
+    rows = [bronze_row(1), bronze_row(2, flightdate="")]
+    bronze = warehouse.table("bronze_flights").append(frame(spark, "bronze_flights", rows))
+    if not stream_first:
+        load_silver(warehouse)
+    for stream in replay(bronze, "bronze_id", batches=1):
+        start_silver_load(stream, warehouse).awaitTermination()
+    load_silver(warehouse)
+    assert [column(warehouse.read(name), "bronze_id") for name in ("silver_flights", "silver_quarantine")] == [[1], [2]]
+
+
+def test_a_release_leaves_the_flights_that_still_lack_a_member(spark, warehouse, capsys):
+    silver = frame(spark, "silver_flights", [silver_row(1), silver_row(2, reporting_airline="YY")])
+    for stream in replay(silver, "silver_id", batches=1):
+        start_fact_load(stream, warehouse).awaitTermination()
+    upsert_dimensions(warehouse, silver.where("silver_id = 1"))
+    for options in ([], [], ["--add-members"]):
+        assert main(["release", "--data", warehouse.root, *options]) == 0
+    assert capsys.readouterr().out.splitlines() == [
+        f"{a} released, {b} still held" for a, b in [(1, 1), (0, 1), (1, 0)]
+    ]
+
+
+def test_scores_depend_on_neither_outcomes_nor_batches_nor_stops(spark, awkward_dir, tmp_path):
+    warehouse = Warehouse.copy_of(spark, awkward_dir, *STAR_TABLES)
+    [model] = train(labelled_flights(Star(warehouse.read).flights("date")), [LOGISTIC])
+    model.save(str(tmp_path / "model"))
+    outcomes = {"arrival_delay_minutes": 500.0, "departure_delay_minutes": 9.0, "cancelled": 1, "arrival_delay_flag": 1}
+    changed = read_table(spark, awkward_dir, "silver_flights").withColumns(
+        {name: F.lit(value) for name, value in outcomes.items()}
+    )
+    for silver in replay(changed, "silver_id", batches=2):
+        run_with_a_stop(partial(start_delay_scoring, silver, warehouse, str(tmp_path / "model")), SCORES)
+    scores = stream_delay_scoring(spark, awkward_dir)
+    assert_same_rows(scores.drop("probability"), ask_duckdb(awkward_dir, check_sql.FLIGHTS_TO_SCORE))
+    assert_same_rows(warehouse.read(SCORES).drop("label"), scores.drop("label"))
+
+
+def test_arriving_flights_are_ranked_better_than_by_chance(spark, large_dir):
+    scored = stream_delay_scoring(spark, large_dir).toPandas()
+    assert scored.probability.between(0, 1).all()
+    labelled = scored.dropna()
+    late = labelled.label == 1
+    area = (labelled.probability.rank()[late].mean() - (late.sum() + 1) / 2) / (~late).sum()
+    assert area >= 0.62
+
+
+def test_nothing_is_scored_without_flights(spark, empty_dir):
+    assert stream_delay_scoring(spark, empty_dir).count() == 0
+
+
 def test_fact_stream_resumes_and_held_flights_follow_later(spark, awkward_dir):
     warehouse = Warehouse.copy_of(spark, awkward_dir, *STAR_TABLES)
     stored = warehouse.read("fact_flight").count()
