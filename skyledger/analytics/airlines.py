@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.analytics import measures as m
+from skyledger.analytics.selection import ALL_FLIGHTS, Slice
 from skyledger.functions.periods import DAY_NAMES
 from skyledger.operators.frames import aggregate, project
-from skyledger.sources.star import read_flights
 
 TIME_DIMENSIONS = {"month": "month_name", "weekday": "day_name", "hour": "departure_hour"}
 
@@ -57,12 +57,16 @@ def punctuality_over_time(flights: DataFrame) -> DataFrame:
 
 
 def airline_scorecard(
-    spark: SparkSession, data_dir: str, rank_by: str = "total_delay_minutes_positive", descending: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    rank_by: str = "total_delay_minutes_positive",
+    descending: bool = True,
+    selection: Slice = ALL_FLIGHTS,
 ) -> DataFrame:
     """The league table of airlines: delay rate, signed and positive delay, burden, cancellations and diversions."""
-    return scorecard(read_flights(spark, data_dir, "airline"), rank_by, descending)
+    return scorecard(selection.read(spark, data_dir, "airline"), rank_by, descending)
 
 
-def airline_time_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def airline_time_drilldown(spark: SparkSession, data_dir: str, selection: Slice = ALL_FLIGHTS) -> DataFrame:
     """Every airline's punctuality by calendar month, weekday and scheduled departure hour."""
-    return punctuality_over_time(read_flights(spark, data_dir, "airline", "date"))
+    return punctuality_over_time(selection.read(spark, data_dir, "airline", "date"))

@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analytics import measures as m
+from skyledger.analytics.selection import ALL_FLIGHTS, Slice
 from skyledger.functions.delays import CAUSES
 from skyledger.functions.ratios import percent
 from skyledger.operators.frames import project
-from skyledger.sources.star import read_flights
 
 
 def cause_shares(flights: DataFrame) -> DataFrame:
@@ -34,12 +34,12 @@ def cause_totals(flights: DataFrame, dimensions: Mapping[str, str]) -> DataFrame
     return cells.selectExpr("grouped_by AS dimension", "member", *CAUSES)
 
 
-def delay_cause_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_cause_shares(spark: SparkSession, data_dir: str, selection: Slice = ALL_FLIGHTS) -> DataFrame:
     """How the delay minutes of all late flights divide among the five causes."""
-    return cause_shares(read_flights(spark, data_dir).where("arr_del15 = 1"))
+    return cause_shares(selection.read(spark, data_dir).where("arr_del15 = 1"))
 
 
-def delay_cause_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_cause_totals(spark: SparkSession, data_dir: str, selection: Slice = ALL_FLIGHTS) -> DataFrame:
     """The minutes of the five causes by calendar month and by airline."""
-    late = read_flights(spark, data_dir, "date", "airline").where("arr_del15 = 1")
+    late = selection.read(spark, data_dir, "date", "airline").where("arr_del15 = 1")
     return cause_totals(late, {"month": "month_name", "airline": "reporting_airline"})

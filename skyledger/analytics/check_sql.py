@@ -1,5 +1,6 @@
 """What each dashboard query returns, stated again in DuckDB's SQL. The tests compare the two."""
 
+from skyledger.etl.check_sql import DISTINCT_BRONZE, NEW_FLIGHTS, integer, leading_hour, number
 from skyledger.functions.periods import DAY_NAMES, MONTH_NAMES
 from skyledger.reports.check_sql import FLAT, rounded
 
@@ -219,11 +220,16 @@ FROM {FLAT} WHERE departure_hour IS NOT NULL GROUP BY ALL
 """
 
 DEPARTURE_BLOCK_PATTERN_SQL = f"""
-SELECT departure_hour,
-    if(departure_hour < 6, '0001-0559', printf('%02d00-%02d59', departure_hour, departure_hour)) AS dep_time_block,
+SELECT departure_hour, dep_time_block,
     {_count(_DEPARTED)} AS eligible_departures, {_DEPARTURE_RATE} AS dep_delay_rate, {_RATE} AS arr_delay_rate,
     {_DEPARTURE_MEAN} AS avg_dep_delay, {_MEAN} AS avg_arrival_delay
-FROM {FLAT} WHERE departure_hour IS NOT NULL GROUP BY ALL
+FROM (
+    SELECT {leading_hour("crsdeptime")} AS departure_hour, deptimeblk AS dep_time_block,
+        {number("depdelay")} AS departure_delay_minutes, {number("arrdelay")} AS arrival_delay_minutes,
+        {number("depdel15")} AS dep_del15, {number("arrdel15")} AS arr_del15,
+        {integer("cancelled")} = 0 AND arrival_delay_minutes IS NOT NULL AS eligible
+    FROM {DISTINCT_BRONZE}
+) WHERE departure_hour IS NOT NULL AND dep_time_block != '' GROUP BY ALL
 """
 
 DISRUPTIONS_BY_PERIOD_SQL = _per_member(
@@ -365,6 +371,33 @@ FROM selected WHERE origin_id IS NOT NULL AND {_DEPARTED} GROUP BY request_id, o
 HAVING count(*) >= 20 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY rate DESC, origin_airport_code) <= 15
 """
 
+_COMPARISONS = _per_member(
+    "dimension",
+    {"route": "route_code", **_TIME_MEMBERS},
+    f"""count(*) AS total_flights, {_ELIGIBLE} AS eligible_arrivals, {_RATE} AS delay_rate,
+    coalesce({_MEAN}, 0) AS avg_arrival_delay, {_CANCEL_RATE} AS cancel_rate""",
+    "selected",
+    within="request_id, reporting_airline,",
+)
+
+FILTERED_AIRLINE_COMPARISON_SQL = f"""
+WITH selected AS MATERIALIZED (FROM {_SELECTED} WHERE reporting_airline IS NOT NULL)
+SELECT request_id, dimension, member, reporting_airline,
+    row_number() OVER (PARTITION BY request_id, dimension, member ORDER BY delay_rate DESC, reporting_airline)::INT
+        AS rank_no,
+    total_flights, eligible_arrivals, delay_rate, avg_arrival_delay, cancel_rate
+FROM ({_COMPARISONS})
+"""
+
+FILTERED_FLIGHT_RECORDS_SQL = f"""
+SELECT request_id, flight_key, row_number() OVER (PARTITION BY request_id ORDER BY flight_key) AS record_no,
+    flight_date, reporting_airline, flight_number, tail_number, origin_airport_code, dest_airport_code,
+    scheduled_departure_time, actual_departure_time, departure_delay_minutes,
+    scheduled_arrival_time, actual_arrival_time, arrival_delay_minutes,
+    cancelled, diverted, carrier_delay_minutes, weather_delay_minutes, nas_delay_minutes, late_aircraft_delay_minutes
+FROM {_SELECTED} WHERE arr_del15 = 1
+"""
+
 DELAY_DISTRIBUTION_SQL = f"""
 SELECT *, flight_count / sum(flight_count) OVER whole AS share,
     sum(flight_count) OVER (whole ORDER BY delay_group) / sum(flight_count) OVER whole AS cumulative_share
@@ -415,14 +448,15 @@ def _airport_cube(end: str, eligible: str, mark: str) -> str:
     return _ranked(airports, "delay_rate DESC, member", 25)
 
 
+def _route_cube(flights: str) -> str:
+    routes = f"""SELECT route_code AS member, count(*) AS flights, {_HEADLINE_RATE} AS delay_rate, {_BURDEN} AS burden
+        FROM {flights} WHERE route_code IS NOT NULL GROUP BY ALL HAVING count(*) >= 2000"""
+    return _ranked(routes, "burden DESC, member", 30)
+
+
 _ORIGIN_CUBE = _airport_cube("origin", _DEPARTED, "dep_del15")
 _DESTINATION_CUBE = _airport_cube("dest", "eligible", "arr_del15")
-_ROUTE_CUBE = _ranked(
-    f"""SELECT route_code AS member, count(*) AS flights, {_HEADLINE_RATE} AS delay_rate, {_BURDEN} AS burden
-    FROM {FLAT} WHERE route_code IS NOT NULL GROUP BY ALL HAVING count(*) >= 2000""",
-    "burden DESC, member",
-    30,
-)
+_ROUTE_CUBE = _route_cube(FLAT)
 _WHOLE_CUBES = {
     "kpis": "'all'",
     "monthly_trend": _YEAR_MONTH,
@@ -451,3 +485,27 @@ DASHBOARD_LEADERBOARDS_SQL = " UNION ALL ".join(
         ("route_burden", _ROUTE_CUBE, "burden", 10),
     )
 )
+
+_GROWN = f"""(
+    FROM {FLAT} UNION ALL BY NAME
+    SELECT flight_date, reporting_airline, route_code, cancelled, arrival_delay_minutes,
+        (arrival_delay_minutes >= 15)::DOUBLE AS arr_del15,
+        cancelled = 0 AND arrival_delay_minutes IS NOT NULL AS eligible
+    FROM {NEW_FLIGHTS}
+)"""
+
+
+def _served(request: str, flights: str) -> str:
+    figures = f"count(*) AS flights, {_HEADLINE_RATE} AS delay_rate, NULL AS origin_code, NULL AS dest_code"
+    by_member = _per_member(
+        "cube_name", {"monthly_trend": _YEAR_MONTH, "airline_performance": "reporting_airline"}, figures, flights
+    )
+    dash = "nullif(instr(member, '-'), 0)"
+    return f"""SELECT '{request}' AS request_name, * FROM (
+        {by_member} UNION ALL SELECT 'kpis', 'all', {figures} FROM {flights}
+        UNION ALL SELECT 'routes', member, flights, delay_rate, left(member, {dash} - 1), substr(member, {dash} + 1)
+        FROM ({_route_cube(flights)})
+    )"""
+
+
+DASHBOARD_CUBE_SERVING_SQL = " UNION ALL ".join(map(_served, ("cached", "fallback", "refreshed"), (FLAT, FLAT, _GROWN)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from skyledger.operators.ranking import top
 from skyledger.session import run_together
 from skyledger.sources.star import ROLES, Star
 from skyledger.sources.storage import materialize, temporary_folder
-from skyledger.sources.tables import Staged, Warehouse
+from skyledger.sources.tables import Staged, Table, Warehouse
 
 # The airport and route cubes hold only the worst members among those with real traffic.
 MIN_AIRPORT_FLIGHTS, AIRPORTS_KEPT = 1000, 25
@@ -50,6 +50,8 @@ def _route_cube(cells: DataFrame) -> DataFrame:
     busy = project(
         m.tally_members(cells, "route_code").where(f"n_flights >= {MIN_ROUTE_FLIGHTS}"),
         "route_code",
+        origin_code="IF(contains(route_code, '-'), substring_index(route_code, '-', 1), NULL)",
+        dest_code="IF(contains(route_code, '-'), substr(route_code, instr(route_code, '-') + 1), NULL)",
         total_flights="n_flights",
         eligible_arrivals="n_arrivals",
         arr_delay_rate=m.HEADLINE_DELAY_RATE,
@@ -119,31 +121,46 @@ def build_cubes(star: Star, scratch_dir: str | None = None) -> Callable[[str], D
     return build
 
 
-def load_cubes(warehouse: Warehouse, star: Star, force: bool = False) -> dict[str, DataFrame]:
-    """The stored cubes and flat flight table by name. They are rebuilt first if one is missing or `force` is set.
+def stored_cubes(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The cubes and the flat flight table of the last refresh by name, or nothing if any is missing."""
+    now = warehouse.as_of_now()
+    tables = {name: now.table(f"cube_{name}") for name in (FLAT_TABLE, *CUBES)}
+    return {name: table.read() for name, table in tables.items()} if all(map(Table.exists, tables.values())) else {}
+
 
-    All are written before any is switched, so a refresh that fails leaves the earlier ones as they were.
-    """
+def refresh_cubes(warehouse: Warehouse, star: Star) -> dict[str, DataFrame]:
+    """Rebuild them all and publish them in one commit, so that readers have the earlier set or the new one."""
     spark = warehouse.spark
     tables = {name: warehouse.table(f"cube_{name}") for name in (FLAT_TABLE, *CUBES)}
-    if not force and all(table.exists() for table in tables.values()):
-        return {name: table.read() for name, table in tables.items()}
 
     def stage_summaries() -> list[Staged]:
         with temporary_folder(spark, "cubes") as scratch_dir:
             build = build_cubes(star, scratch_dir)
             return run_together(spark, [lambda name=name: tables[name].stage(build(name)) for name in CUBES])
 
-    flat, summaries = run_together(spark, [lambda: tables[FLAT_TABLE].stage(flatten(star), ["year"]), stage_summaries])
-    return {name: table.overwrite(staged) for (name, table), staged in zip(tables.items(), [flat, *summaries])}
+    flat, summaries = run_together(spark, [lambda: tables[FLAT_TABLE].stage(flatten(star)), stage_summaries])
+    staged = dict(zip(tables, [flat, *summaries]))
+    warehouse.commit(*(tables[name].overwriting(rows) for name, rows in staged.items()))
+    return {name: rows.rows for name, rows in staged.items()}
 
 
-def cube_index(cubes: Mapping[str, DataFrame]) -> DataFrame:
-    """The members of the cubes that have a delay rate, as one long table."""
-    return union_all(
-        project(cubes[name], cube_name=f"'{name}'", member=member, flights=flights, delay_rate=rate)
-        for name, (member, flights, rate) in _INDEX.items()
-    )
+def load_cubes(warehouse: Warehouse, star: Star, force: bool = False) -> dict[str, DataFrame]:
+    """The stored cubes and flat flight table by name. They are rebuilt first if one is missing or `force` is set."""
+    return ({} if force else stored_cubes(warehouse)) or refresh_cubes(warehouse, star)
+
+
+def cube_index(
+    cubes: Mapping[str, DataFrame], names: Sequence[str] = tuple(_INDEX), more: Sequence[str] = ()
+) -> DataFrame:
+    """The members of cubes that have a delay rate as one long table, with `more` columns where a cube has them."""
+    listed = []
+    for name in names:
+        member, flights, rate = _INDEX[name]
+        own = {column: column for column in more if column in cubes[name].columns}
+        listed.append(
+            project(cubes[name], cube_name=f"'{name}'", member=member, flights=flights, delay_rate=rate, **own)
+        )
+    return union_all(listed, fill_missing=True)
 
 
 def leaderboards(cube: Callable[[str], DataFrame]) -> DataFrame:
@@ -161,5 +178,6 @@ def olap_cube_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airlines, airports and routes that the dashboard's bar charts show, ranked from the cubes."""
-    return leaderboards(build_cubes(Star.at(spark, data_dir)))
+    """The airlines, airports and routes of the dashboard's bar charts, from the stored cubes if there are any."""
+    stored = stored_cubes(Warehouse(spark, data_dir))
+    return leaderboards(stored.get if stored else build_cubes(Star.at(spark, data_dir)))

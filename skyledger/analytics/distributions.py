@@ -7,11 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analytics.measures import with_member
+from skyledger.analytics.selection import ALL_FLIGHTS, Slice
 from skyledger.functions.delays import ELIGIBLE_ARRIVAL, delay_group
 from skyledger.functions.periods import YEAR_LABEL, YEAR_MONTH
 from skyledger.operators.frames import aggregate, aggregate_by_each, known, project
 from skyledger.operators.running import interpolated_quantiles, values_at_positions
-from skyledger.sources.star import read_flights
 from skyledger.sources.storage import materialize
 
 # A sketch keeps 2^14 hashes: exact up to that many values, and within about 0.8% beyond.
@@ -97,23 +97,23 @@ def operation_sizes(flights: DataFrame) -> DataFrame:
     return labelled.selectExpr(airline, "member AS period_label", "flight_count", *sketches)
 
 
-def delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_distribution(spark: SparkSession, data_dir: str, selection: Slice = ALL_FLIGHTS) -> DataFrame:
     """Each airline's departure and arrival delays in 15-minute groups, with shares and cumulative shares."""
-    return delay_groups(read_flights(spark, data_dir, "airline"), "reporting_airline")
+    return delay_groups(selection.read(spark, data_dir, "airline"), "reporting_airline")
 
 
-def delay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_outliers(spark: SparkSession, data_dir: str, selection: Slice = ALL_FLIGHTS) -> DataFrame:
     """The flights whose arrival delay is an outlier for their route."""
-    return outliers(read_flights(spark, data_dir, "route"), "route_code")
+    return outliers(selection.read(spark, data_dir, "route"), "route_code")
 
 
-def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_delay_percentiles(spark: SparkSession, data_dir: str, selection: Slice = ALL_FLIGHTS) -> DataFrame:
     """The median and tail percentiles of arrival delay overall and for every airline, origin and route."""
-    flights = read_flights(spark, data_dir, "airline", "origin", "route")
+    flights = selection.read(spark, data_dir, "airline", "origin", "route")
     dimensions = {"airline": "reporting_airline", "origin": "origin_airport_code", "route": "route_code"}
     return percentiles(flights, dimensions)
 
 
-def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_counts(spark: SparkSession, data_dir: str, selection: Slice = ALL_FLIGHTS) -> DataFrame:
     """Estimated distinct aircraft, routes and scheduled services per airline by month, by year and overall."""
-    return operation_sizes(read_flights(spark, data_dir, "airline", "date"))
+    return operation_sizes(selection.read(spark, data_dir, "airline", "date"))

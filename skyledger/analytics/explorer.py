@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics import measures as m
 from skyledger.analytics.network import ARRIVAL_FIGURES, DEPARTURE_FIGURES
-from skyledger.analytics.slicing import Slice
+from skyledger.analytics.selection import ALL_FLIGHTS, Slice
 from skyledger.functions.periods import DAY_NAMES, MONTH_LABEL, MONTH_NAMES, QUARTER_LABEL, YEAR_LABEL
-from skyledger.operators.frames import aggregate_by_each, known, project
-from skyledger.operators.ranking import first_rows
-from skyledger.sources.star import ROLES, Star, read_flights
+from skyledger.operators.frames import aggregate_by_each, project
+from skyledger.operators.ranking import lowest_rows
+from skyledger.sources.star import ROLES, Star, read_flights, roles_with
 
 FLAT_COLUMNS = (
     "flight_key", "flight_number", "tail_number",
@@ -144,8 +144,8 @@ def dice(flights: DataFrame, selection: Slice, *keys: str) -> DataFrame:
 
 def flight_records(flights: DataFrame, only_delayed: bool, limit: int) -> DataFrame:
     """Each airline's first `limit` flights in load order."""
-    chosen = known(flights.where("arr_del15 = 1") if only_delayed else flights, "reporting_airline")
-    return first_rows(chosen, ["reporting_airline"], "flight_key", limit)
+    chosen = flights.where("arr_del15 = 1") if only_delayed else flights
+    return lowest_rows(chosen, ["reporting_airline"], "flight_key", limit)
 
 
 def record_view(flights: DataFrame) -> DataFrame:
@@ -170,21 +170,25 @@ def flights_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat
 
 
-def time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_rollup(spark: SparkSession, data_dir: str, selection: Slice = ALL_FLIGHTS) -> DataFrame:
     """Flights and delays by year, quarter, month and day."""
-    return roll_up(read_flights(spark, data_dir, "date"))
+    return roll_up(selection.read(spark, data_dir, "date"))
 
 
-def unweighted_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def unweighted_rollup(spark: SparkSession, data_dir: str, selection: Slice = ALL_FLIGHTS) -> DataFrame:
     """Quarters and years as plain means of their months. `time_rollup` weighs flights instead."""
-    return average_months(month_hierarchy(read_flights(spark, data_dir, "date")))
+    return average_months(month_hierarchy(selection.read(spark, data_dir, "date")))
 
 
 def airline_month_pivot(
-    spark: SparkSession, data_dir: str, rows: str = "reporting_airline", columns: str = "month_name"
+    spark: SparkSession,
+    data_dir: str,
+    rows: str = "reporting_airline",
+    columns: str = "month_name",
+    selection: Slice = ALL_FLIGHTS,
 ) -> DataFrame:
     """The arrival delay rate as a matrix of any two flight attributes, by default airline and calendar month."""
-    return pivot_delay_rate(Star.at(spark, data_dir).flights_with(rows, columns), rows, columns)
+    return pivot_delay_rate(selection.read(spark, data_dir, *roles_with(rows, columns)), rows, columns)
 
 
 def airline_weekday_slice(
@@ -205,16 +209,17 @@ def drill_through(
     route: str | None = None,
     only_delayed: bool = True,
     limit: int = 50,
+    selection: Slice = ALL_FLIGHTS,
 ) -> DataFrame:
     """The flight records behind an airline's summary. Dates and airports are looked up for the chosen rows only."""
     star = Star.at(spark, data_dir)
-    flights = star.flights("airline", "route") if route else star.flights("airline")
-    selection = Slice(airlines=[airline] if airline else (), routes=[route] if route else ())
-    records = flight_records(selection.apply(flights), only_delayed, limit)
+    flights = selection.of(star, "airline", "route") if route else selection.of(star, "airline")
+    clicked = Slice(airlines=[airline] if airline else (), routes=[route] if route else ())
+    records = flight_records(clicked.apply(flights), only_delayed, limit)
     return record_view(star.describe(records, "date", "origin", "dest"))
 
 
-def slicer_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def slicer_values(spark: SparkSession, data_dir: str, selection: Slice = ALL_FLIGHTS) -> DataFrame:
     """The airlines, years and routes that have flights, in order, to fill the dashboard's filters."""
-    flights = read_flights(spark, data_dir, "airline", "date", "route")
+    flights = selection.read(spark, data_dir, "airline", "date", "route")
     return values_in_use(flights, {"airline": "reporting_airline", "year": "year", "route": "route_code"})

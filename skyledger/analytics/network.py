@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.analytics import measures as m
+from skyledger.analytics.selection import ALL_FLIGHTS, Slice
 from skyledger.operators.frames import known, project
 from skyledger.operators.ranking import top
-from skyledger.sources.star import read_flights
 
 DEPARTURE_FIGURES = {
     "eligible_departures": "n_departures",
@@ -66,25 +66,29 @@ def airlines_on_busiest_routes(flights: DataFrame, routes: int = 20) -> DataFram
     return known(ranked.where(f"route_rank <= {routes}"), "reporting_airline")
 
 
-def worst_origin_airports(spark: SparkSession, data_dir: str, min_flights: int = 20, count: int = 15) -> DataFrame:
+def worst_origin_airports(
+    spark: SparkSession, data_dir: str, min_flights: int = 20, count: int = 15, selection: Slice = ALL_FLIGHTS
+) -> DataFrame:
     """The origin airports with the highest departure delay rates."""
-    return worst_origins(read_flights(spark, data_dir, "origin"), min_flights, count)
+    return worst_origins(selection.read(spark, data_dir, "origin"), min_flights, count)
 
 
-def worst_destination_airports(spark: SparkSession, data_dir: str, min_flights: int = 20, count: int = 15) -> DataFrame:
+def worst_destination_airports(
+    spark: SparkSession, data_dir: str, min_flights: int = 20, count: int = 15, selection: Slice = ALL_FLIGHTS
+) -> DataFrame:
     """The destination airports with the highest arrival delay rates."""
-    return worst_destinations(read_flights(spark, data_dir, "dest"), min_flights, count)
+    return worst_destinations(selection.read(spark, data_dir, "dest"), min_flights, count)
 
 
-def route_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_performance(spark: SparkSession, data_dir: str, selection: Slice = ALL_FLIGHTS) -> DataFrame:
     """Delay rate and burden of every route with enough flights."""
-    return route_burden(read_flights(spark, data_dir, "route"))
+    return route_burden(selection.read(spark, data_dir, "route"))
 
 
-def route_airline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airlines on each of the 20 busiest routes, compared over their eligible arrivals."""
+def route_airline_comparison(spark: SparkSession, data_dir: str, selection: Slice = ALL_FLIGHTS) -> DataFrame:
+    """The airlines on each of the selection's 20 busiest routes, compared over their eligible arrivals."""
     return project(
-        airlines_on_busiest_routes(read_flights(spark, data_dir, "route", "airline")),
+        airlines_on_busiest_routes(selection.read(spark, data_dir, "route", "airline")),
         "route_code",
         "reporting_airline",
         "route_rank",
@@ -96,10 +100,10 @@ def route_airline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def route_airline_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_airline_reported(spark: SparkSession, data_dir: str, selection: Slice = ALL_FLIGHTS) -> DataFrame:
     """The airlines on each of the 20 busiest routes, compared by plain means of what they reported."""
     return project(
-        airlines_on_busiest_routes(read_flights(spark, data_dir, "route", "airline")),
+        airlines_on_busiest_routes(selection.read(spark, data_dir, "route", "airline")),
         "route_code",
         "reporting_airline",
         "route_rank",

@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analytics import measures as m
+from skyledger.analytics.selection import ALL_FLIGHTS, Slice
 from skyledger.functions.periods import MONTH_LABEL
 from skyledger.functions.ratios import percent
 from skyledger.operators.frames import project
-from skyledger.sources.star import read_flights
 
 # The outcomes as the dashboard names them, and the tally that counts each. They may overlap.
 OUTCOMES = {
@@ -82,22 +82,22 @@ def heaviest_burden(flights: DataFrame, entities: Mapping[str, str], count: int
     ).where(f"rank_no <= {count}")
 
 
-def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_kpis(spark: SparkSession, data_dir: str, selection: Slice = ALL_FLIGHTS) -> DataFrame:
     """One row of punctuality, cancellation, diversion and delay burden figures over all flights."""
-    return headline_figures(read_flights(spark, data_dir))
+    return headline_figures(selection.read(spark, data_dir))
 
 
-def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_trend(spark: SparkSession, data_dir: str, selection: Slice = ALL_FLIGHTS) -> DataFrame:
     """Volume, delays, cancellations and diversions month by month."""
-    return trend_by_month(read_flights(spark, data_dir, "date"))
+    return trend_by_month(selection.read(spark, data_dir, "date"))
 
 
-def flight_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def flight_outcomes(spark: SparkSession, data_dir: str, selection: Slice = ALL_FLIGHTS) -> DataFrame:
     """How many flights were on time, delayed, cancelled and diverted."""
-    return outcome_shares(read_flights(spark, data_dir))
+    return outcome_shares(selection.read(spark, data_dir))
 
 
-def top_delay_burden(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_delay_burden(spark: SparkSession, data_dir: str, selection: Slice = ALL_FLIGHTS) -> DataFrame:
     """The ten airlines and the ten routes that account for the most arrival delay minutes."""
-    flights = read_flights(spark, data_dir, "airline", "route")
+    flights = selection.read(spark, data_dir, "airline", "route")
     return heaviest_burden(flights, {"airline": "reporting_airline", "route": "route_code"})

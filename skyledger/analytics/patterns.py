@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics import measures as m
 from skyledger.analytics.airlines import TIME_DIMENSIONS
-from skyledger.functions.clocks import time_block
+from skyledger.analytics.selection import ALL_FLIGHTS, Slice
+from skyledger.etl.snapshot_layers import distinct_content, type_in_place
+from skyledger.etl.snapshot_star import flights_of_snapshot_silver
 from skyledger.functions.ratios import percent
 from skyledger.operators.frames import aggregate, project
-from skyledger.sources.star import Star, read_flights
+from skyledger.sources.star import Star
+from skyledger.sources.tables import read_table
 
 # Flights this early are recording errors, which would stretch the axes of the scatter plot.
 PLAUSIBLE_DELAYS = "cancelled = 0 AND departure_delay_minutes > -30 AND arrival_delay_minutes > -40"
@@ -63,11 +66,11 @@ def by_hour(flights: DataFrame) -> DataFrame:
 
 
 def by_hour_and_block(flights: DataFrame) -> DataFrame:
-    """Hours with their reporting block, with both rates over eligible flights only."""
+    """One row per scheduled hour and `dep_time_block` that flights report, with rates over eligible flights only."""
     return project(
-        m.tally_members(flights, "departure_hour"),
+        m.tally_members(flights, "departure_hour", "dep_time_block"),
         "departure_hour",
-        dep_time_block=time_block("departure_hour"),
+        "dep_time_block",
         eligible_departures="n_departures",
         dep_delay_rate=m.DEPARTURE_DELAY_RATE,
         arr_delay_rate=m.DELAY_RATE,
@@ -116,39 +119,40 @@ def scatter_points(flights: DataFrame, size: int = 1000, seed: int = 42) -> Data
     return flights.where(PLAUSIBLE_DELAYS).orderBy(draw, "flight_key").limit(size)
 
 
-def seasonal_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_pattern(spark: SparkSession, data_dir: str, selection: Slice = ALL_FLIGHTS) -> DataFrame:
     """Delays, cancellations and diversions by calendar month, with the years merged."""
-    return by_season(read_flights(spark, data_dir, "date"))
+    return by_season(selection.read(spark, data_dir, "date"))
 
 
-def weekday_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_pattern(spark: SparkSession, data_dir: str, selection: Slice = ALL_FLIGHTS) -> DataFrame:
     """Volume, delay rate and delay burden by day of the week."""
-    return by_weekday(read_flights(spark, data_dir, "date"))
+    return by_weekday(selection.read(spark, data_dir, "date"))
 
 
-def hourly_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_pattern(spark: SparkSession, data_dir: str, selection: Slice = ALL_FLIGHTS) -> DataFrame:
     """How departure and arrival delays build up over the scheduled hours of the day."""
-    return by_hour(read_flights(spark, data_dir))
+    return by_hour(selection.read(spark, data_dir))
 
 
 def departure_block_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delay rates of eligible flights by scheduled hour, labelled with the source's departure time blocks."""
-    return by_hour_and_block(read_flights(spark, data_dir))
+    """Delay rates by scheduled hour and delivered departure time block, over bronze's distinct flights."""
+    silver = type_in_place(distinct_content(read_table(spark, data_dir, "bronze_flights")))
+    return by_hour_and_block(flights_of_snapshot_silver(silver))
 
 
-def disruptions_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def disruptions_by_period(spark: SparkSession, data_dir: str, selection: Slice = ALL_FLIGHTS) -> DataFrame:
     """Cancellation and diversion rates by calendar month, weekday and scheduled hour."""
-    return disruptions(read_flights(spark, data_dir, "date"), TIME_DIMENSIONS)
+    return disruptions(selection.read(spark, data_dir, "date"), TIME_DIMENSIONS)
 
 
-def delay_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_correlation(spark: SparkSession, data_dir: str, selection: Slice = ALL_FLIGHTS) -> DataFrame:
     """How strongly departure delay carries into arrival delay, over all plausible flights."""
-    return delay_trend_line(read_flights(spark, data_dir))
+    return delay_trend_line(selection.read(spark, data_dir))
 
 
-def delay_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_scatter_sample(spark: SparkSession, data_dir: str, selection: Slice = ALL_FLIGHTS) -> DataFrame:
     """A repeatable sample of 1000 flights for the scatter plot of departure against arrival delay."""
     star = Star.at(spark, data_dir)
-    return star.describe(scatter_points(star.fact), "airline", "route").select(
+    return star.describe(scatter_points(selection.of(star)), "airline", "route").select(
         "flight_key", "departure_delay_minutes", "arrival_delay_minutes", "reporting_airline", "route_code"
     )

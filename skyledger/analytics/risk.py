@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.analytics import measures as m
+from skyledger.analytics.selection import ALL_FLIGHTS, Slice
 from skyledger.functions.delays import band
 from skyledger.functions.ratios import percent_or_zero
 from skyledger.operators.frames import project
@@ -89,14 +90,16 @@ def _answer_stored_requests(spark: SparkSession, data_dir: str, **figures: str)
     return answer_requests(flights, read_table(spark, data_dir, "risk_requests"), **figures)
 
 
-def airline_route_risk(spark: SparkSession, data_dir: str, min_flights: int = 25, count: int = 20) -> DataFrame:
+def airline_route_risk(
+    spark: SparkSession, data_dir: str, min_flights: int = 25, count: int = 20, selection: Slice = ALL_FLIGHTS
+) -> DataFrame:
     """The airline and route pairs with the highest historical delay probability."""
-    return riskiest_pairs(read_flights(spark, data_dir, "airline", "route"), min_flights, count)
+    return riskiest_pairs(selection.read(spark, data_dir, "airline", "route"), min_flights, count)
 
 
-def airline_route_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def airline_route_reliability(spark: SparkSession, data_dir: str, selection: Slice = ALL_FLIGHTS) -> DataFrame:
     """The 20 airline and route pairs that reported the highest share of late flights."""
-    return least_reliable_pairs(read_flights(spark, data_dir, "airline", "route"))
+    return least_reliable_pairs(selection.read(spark, data_dir, "airline", "route"))
 
 
 def risk_calculator(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,71 +1,31 @@
-"""Slice and dice: one filter for interactive use, or a whole table of saved filters in one scan of the flights."""
+"""Slice and dice: answering a whole table of saved filters in one scan of the flights."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.analytics import measures as m
+from skyledger.analytics.airlines import TIME_DIMENSIONS
+from skyledger.analytics.explorer import RECORD_COLUMNS
+from skyledger.analytics.selection import SLICERS, Slice
 from skyledger.functions.periods import YEAR_MONTH
-from skyledger.operators.frames import aggregate, project
+from skyledger.operators.frames import aggregate, known, project
+from skyledger.operators.ranking import lowest_rows, number_in_groups
 from skyledger.sources.star import ROLES, read_flights
 from skyledger.sources.tables import read_table
 
-# Per slicer: the flight attribute that it tests, and the single-value field that may stand in for its list.
-SLICERS = {
-    "years": ("year", "year"),
-    "quarters": ("quarter", "quarter"),
-    "months": ("month", "month"),
-    "weekdays": ("day_of_week", None),
-    "departure_hours": ("departure_hour", None),
-    "airlines": ("reporting_airline", "airline"),
-    "origins": ("origin_airport_code", "origin"),
-    "destinations": ("dest_airport_code", "destination"),
-    "routes": ("route_code", None),
-}
-_ATTRIBUTES = {name: attribute for name, (attribute, _) in SLICERS.items()} | {
-    "month_names": "month_name",
-    "day_names": "day_name",
-}
-_MASK_BITS = 64
-
+# The members on which the airlines of a selection are compared.
+COMPARED_ON = {"route": "route_code", **TIME_DIMENSIONS}
+# The request_id under which a selection is answered that was given directly, and not saved.
+DIRECT_REQUEST = 0
 
-@dataclass(frozen=True)
-class Slice:
-    """A flight must match one value of every non-empty list."""
-
-    years: Sequence[int] = ()
-    quarters: Sequence[int] = ()
-    months: Sequence[int] = ()
-    weekdays: Sequence[int] = ()
-    departure_hours: Sequence[int] = ()
-    airlines: Sequence[str] = ()
-    origins: Sequence[str] = ()
-    destinations: Sequence[str] = ()
-    routes: Sequence[str] = ()
-    month_names: Sequence[str] = ()
-    day_names: Sequence[str] = ()
-
-    @classmethod
-    def from_request(cls, request: Mapping[str, Any]) -> Slice:
-        """Read a dashboard request, in which a non-empty list wins over its single-value twin."""
-        chosen = {}
-        for name, (_, twin) in SLICERS.items():
-            single = request.get(twin)
-            chosen[name] = tuple(request.get(name) or (() if single is None else (single,)))
-        return cls(**chosen)
-
-    def apply(self, flights: DataFrame) -> DataFrame:
-        """The selected flights. An unknown attribute matches no list."""
-        for name, attribute in _ATTRIBUTES.items():
-            if values := getattr(self, name):
-                flights = flights.where(F.col(attribute).isin(list(values)))
-        return flights
+_MASK_BITS = 64
+_SLOTS_OF_MASK = f"""explode(transform(
+    filter(sequence(0, {_MASK_BITS - 1}), place -> getbit(mask, place) = 1), place -> word * {_MASK_BITS} + place
+))"""
 
 
 def tally_requests(flights: DataFrame, requests: DataFrame, groupings: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -79,12 +39,19 @@ def tally_requests(flights: DataFrame, requests: DataFrame, groupings: Mapping[s
     slots = _request_slots(requests)
     selected = _with_request_masks(flights, slots, words=math.ceil(requests.count() / _MASK_BITS))
     cells = m.tally_by_each(selected, {name: ("word", "mask", *keys) for name, keys in groupings.items()})
-    set_bits = f"filter(sequence(0, {_MASK_BITS - 1}), place -> getbit(mask, place) = 1)"
-    spread = project(cells, "*", slot=f"explode(transform({set_bits}, place -> word * {_MASK_BITS} + place))")
+    spread = project(cells, "*", slot=_SLOTS_OF_MASK)
     keys = dict.fromkeys(key for keys in groupings.values() for key in keys)
     return m.tally(spread.join(slots.select("slot", "request_id"), "slot"), "request_id", "grouped_by", *keys)
 
 
+def select_for_requests(flights: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each flight once for every saved request that selects it, with that request_id."""
+    slots = _request_slots(requests)
+    selected = _with_request_masks(flights, slots, words=math.ceil(requests.count() / _MASK_BITS))
+    spread = project(selected.where("mask != 0"), *flights.columns, slot=_SLOTS_OF_MASK)
+    return spread.join(slots.select("slot", "request_id"), "slot").drop("slot")
+
+
 def _request_slots(requests: DataFrame) -> DataFrame:
     """Each request's `slot` from 0, its `word` and `bit`, and per slicer the list that applies, if any."""
     lists = {}
@@ -152,6 +119,30 @@ def breakdowns_per_request(
     return project(rates, "*", place=place).where(f"section != 'origin' OR place <= {origins}").drop("place")
 
 
+def rank_airlines(cells: DataFrame) -> DataFrame:
+    """From tallies per request, grouping and airline: the airlines of each member, the highest delay rate first."""
+    figures = {
+        "total_flights": "n_flights",
+        "eligible_arrivals": "n_arrivals",
+        "delay_rate": m.DELAY_RATE,
+        "avg_arrival_delay": m.MEAN_DELAY,
+        "cancel_rate": m.CANCEL_RATE,
+    }
+    keys = ("request_id", "grouped_by AS dimension", "member", "reporting_airline")
+    order = f"{m.DELAY_RATE} DESC, reporting_airline"
+    rank = f"row_number() OVER (PARTITION BY request_id, grouped_by, member ORDER BY {order})"
+    return project(m.with_member(cells, COMPARED_ON), *keys, rank_no=rank, **figures)
+
+
+def number_records(selected: DataFrame, first: int | None = None) -> DataFrame:
+    """Each request's flight records, or its `first` so many, numbered from 1 in load order over all airlines."""
+    records = selected.select("request_id", *RECORD_COLUMNS)
+    if first is not None:
+        records = lowest_rows(records, ["request_id"], "flight_key", first)
+    numbered = number_in_groups(records, "record_no", ["request_id"], "flight_key")
+    return numbered.select("request_id", "flight_key", "record_no", *RECORD_COLUMNS[1:])
+
+
 def filtered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of the flights that each saved filter selects."""
     return kpis_per_request(read_flights(spark, data_dir, *ROLES), read_table(spark, data_dir, "filter_requests"))
@@ -160,3 +151,28 @@ def filtered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def filtered_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each saved filter: its monthly trend, its airline delay rates and its 15 worst origin airports."""
     return breakdowns_per_request(read_flights(spark, data_dir, *ROLES), read_table(spark, data_dir, "filter_requests"))
+
+
+def filtered_airline_comparison(spark: SparkSession, data_dir: str, selection: Slice | None = None) -> DataFrame:
+    """The airlines on every route, month, weekday and hour of each saved filter, or of one given selection."""
+    flights = known(read_flights(spark, data_dir, *ROLES), "reporting_airline")
+    groupings = {name: ("reporting_airline", column) for name, column in COMPARED_ON.items()}
+    if selection is None:
+        return rank_airlines(tally_requests(flights, read_table(spark, data_dir, "filter_requests"), groupings))
+    return rank_airlines(
+        project(m.tally_by_each(selection.apply(flights), groupings), "*", request_id=f"{DIRECT_REQUEST}L")
+    )
+
+
+def filtered_flight_records(
+    spark: SparkSession,
+    data_dir: str,
+    selection: Slice | None = None,
+    only_delayed: bool = True,
+    first: int | None = None,
+) -> DataFrame:
+    """The numbered flight records behind each saved filter, or behind one given selection."""
+    flights = read_flights(spark, data_dir, *ROLES).where("arr_del15 = 1" if only_delayed else "true")
+    if selection is None:
+        return number_records(select_for_requests(flights, read_table(spark, data_dir, "filter_requests")), first)
+    return number_records(project(selection.apply(flights), "*", request_id=f"{DIRECT_REQUEST}L"), first)

@@ -6,16 +6,23 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
+from inspect import signature
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analytics.cubes import cube_index, load_cubes
-from skyledger.catalog import find_queries
+from skyledger.analytics.dashboard import PAGES, serve_dashboard
+from skyledger.analytics.selection import Slice
+from skyledger.catalog import Query, find_queries
+from skyledger.etl.dimensions import upsert_dimensions
+from skyledger.etl.facts import release_held_flights
 from skyledger.etl.raw_files import assemble_years, validate_files
 from skyledger.etl.snapshot_star import snapshot_as_star
 from skyledger.etl.validation import inspect_star
-from skyledger.plans.full_refresh import LAST_STAGES, run_full_refresh
+from skyledger.plans.full_refresh import LAST_STAGES, quality_history, run_full_refresh
 from skyledger.plans.incremental import STAGES, run_continuously, run_incremental
 from skyledger.plans.settings import Settings
 from skyledger.reports.adhoc import guarded_select
@@ -64,6 +71,21 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     print(json.dumps(run_full_refresh(spark, _settings(options), options.stage), indent=2))
 
 
+def history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the quality reports of all refreshes side by side."""
+    _output(quality_history(Warehouse(spark, options.data, options.reports)), options)
+
+
+def release(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move the flights that the fact stream held back into the fact, as far as their dimensions exist."""
+    warehouse = Warehouse(spark, options.data)
+    if options.add_members:
+        upsert_dimensions(warehouse, warehouse.read("held_flights"))
+    print(
+        f"{release_held_flights(warehouse).count()} released, {warehouse.table('held_flights').row_count()} still held"
+    )
+
+
 def watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Carry deliveries through bronze and silver into the star as they arrive."""
     run_continuously(spark, _settings(options), options.every).awaitTermination()
@@ -115,6 +137,15 @@ def cubes(spark: SparkSession, options: argparse.Namespace) -> None:
     _output(cube_index(stored), options)
 
 
+def dashboard(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Show a page of the dashboard from the stored cubes, also if a forced refresh fails."""
+    served = serve_dashboard(Warehouse(spark, options.target or options.data), _star(spark, options), options.force)
+    for name, rows in served.page(options.page).items():
+        print(f"{name} ({'fresh' if served.is_fresh else 'stored'})")
+        rows.show(options.rows, truncate=False)
+    return int(served.error is not None)
+
+
 def reports(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a folder of SQL reports, by default the ten standard ones, and store their rows."""
     outcomes = run_reports(_star(spark, options), Warehouse(spark, options.target or options.data), options.folder)
@@ -128,9 +159,25 @@ def select(spark: SparkSession, options: argparse.Namespace) -> None:
     _output(guarded_select(_star(spark, options), options.statement), options)
 
 
+def _arguments(function: Query, options: argparse.Namespace) -> dict[str, Any]:
+    """A query's parameters from the slicers and from `--set`, whose values are JSON unless the parameter is text."""
+    accepted = dict(list(signature(function).parameters.items())[2:])
+    given = dict(setting.partition("=")[::2] for setting in options.set)
+    chosen = {slicer.name: values for slicer in fields(Slice) if (values := getattr(options, slicer.name))}
+    if unknown := [name for name in [*given, *["selection"] * bool(chosen)] if name not in accepted]:
+        raise ValueError(
+            f"{function.__name__} takes no {' or '.join(unknown)}; it takes: {', '.join(accepted) or 'nothing'}"
+        )
+    values = {
+        name: text if accepted[name].annotation.startswith("str") else json.loads(text) for name, text in given.items()
+    }
+    return values | ({"selection": Slice(**chosen)} if chosen else {})
+
+
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a ready-made query by name. The `list` command shows them."""
-    _output(find_queries()[options.name](spark, options.data), options)
+    """Run a ready-made query by name, over all flights or a selection of them. The `list` command shows the queries."""
+    function = find_queries()[options.name]
+    _output(function(spark, options.data, **_arguments(function, options)), options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -164,6 +211,8 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--limit", type=int, help="read only so many lines of each file, for a trial run")
     loading.add_argument("--skip-reports", action="store_true")
     command(refresh, run).add_argument("--stage", choices=LAST_STAGES, default="gold", help="the last stage to run")
+    command(history, data, show).add_argument("--reports", help="the folder of JSON reports, if not the warehouse's")
+    command(release, data).add_argument("--add-members", action="store_true", help="first add what the dimensions lack")
     command(watch, run).add_argument("--every", help='keep watching at this interval, such as "1 minute"')
     command(check, run, show)
     assembling = command(assemble, run)
@@ -175,9 +224,18 @@ def _parser() -> argparse.ArgumentParser:
     exporting.add_argument("--format", default="parquet", help="any table format that the cluster has")
     command(inspect, star, show)
     command(cubes, star, store, show).add_argument("--force", action="store_true", help="rebuild even if all exist")
+    serving = command(dashboard, star, store)
+    serving.add_argument("page", choices=PAGES)
+    serving.add_argument("--force", action="store_true", help="refresh the cubes first")
+    serving.add_argument("--rows", type=int, default=50, help="how many rows of each cube to print")
     command(reports, star, store).add_argument("--folder", type=Path, default=STANDARD_REPORTS)
     command(select, star, show).add_argument("statement")
-    command(query, data, show).add_argument("name", choices=find_queries(), metavar="name")
+    asking = command(query, data, show)
+    asking.add_argument("name", choices=find_queries(), metavar="name")
+    asking.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
+    slicers = asking.add_argument_group("selection", "A flight must match one value of each option that is given.")
+    for slicer in fields(Slice):
+        slicers.add_argument(f"--{slicer.name.replace('_', '-')}", nargs="+", type=int if "int" in slicer.type else str)
     return parser
 
 

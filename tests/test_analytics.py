@@ -10,7 +10,8 @@ from skyledger.analytics.cubes import CUBES, FLAT_TABLE, load_cubes
 from skyledger.analytics.distributions import operation_sizes
 from skyledger.analytics.explorer import airline_month_pivot, breakdown, drill_through, flights_flat, roll_up
 from skyledger.analytics.patterns import PLAUSIBLE_DELAYS, delay_scatter_sample, delay_trend_line, scatter_points
-from skyledger.analytics.slicing import Slice, filtered_kpis
+from skyledger.analytics.selection import Slice
+from skyledger.analytics.slicing import filtered_kpis
 from skyledger.sources.star import ROLES, Star, read_flights
 from skyledger.sources.storage import materialize
 from skyledger.sources.tables import read_table

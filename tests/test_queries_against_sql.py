@@ -7,15 +7,14 @@ import pytest
 
 from skyledger.analytics import check_sql as analytics_sql
 from skyledger.catalog import find_queries
-from skyledger.etl import check_sql as etl_sql
 from tests.support import ask_duckdb, assert_same_rows
 
 QUERIES = find_queries()
 
 
-def statement_of(name):
+def statement_of(name, kind="SQL"):
     package = QUERIES[name].__module__.rpartition(".")[0]
-    return getattr(import_module(f"{package}.check_sql"), f"{name.upper()}_SQL", None)
+    return getattr(import_module(f"{package}.check_sql"), f"{name.upper()}_{kind}", None)
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -40,7 +39,9 @@ def test_query_returns_what_its_sql_states(results, data_dir, name):
     assert_same_rows(results[name].result(), ask_duckdb(data_dir, statement_of(name)))
 
 
-@pytest.mark.parametrize("name", ["olap_cube_refresh", "dashboard_leaderboards", "airline_route_risk"])
+@pytest.mark.parametrize(
+    "name", ["olap_cube_refresh", "dashboard_leaderboards", "dashboard_cube_serving", "airline_route_risk"]
+)
 def test_volume_thresholds_that_only_large_data_reaches(spark, large_dir, name):
     assert_same_rows(QUERIES[name](spark, large_dir), ask_duckdb(large_dir, statement_of(name)))
 
@@ -52,11 +53,12 @@ def test_volume_thresholds_that_only_large_data_reaches(spark, large_dir, name):
         ("dim_airport_upsert", "dim_airport", "airport_key"),
         ("dim_route_insert_new", "dim_route", "route_key"),
         ("fact_incremental_load", "fact_flight", "flight_key"),
+        ("held_flight_release", "fact_flight", "flight_key"),
     ],
 )
 def test_load_keeps_stored_keys_and_gives_new_rows_higher_ones(results, data_dir, name, table, key):
     result = results[name].result()
-    assert_same_rows(result.drop_columns(key), ask_duckdb(data_dir, getattr(etl_sql, f"{name.upper()}_WITHOUT_KEYS")))
+    assert_same_rows(result.drop_columns(key), ask_duckdb(data_dir, statement_of(name, "WITHOUT_KEYS")))
     highest = max(ask_duckdb(data_dir, f"SELECT {key} FROM {table}")[key].to_pylist(), default=0)
     rows = result.to_pylist()
     assert len({row[key] for row in rows}) == len(rows)
