@@ -104,16 +104,20 @@ def _lines_to_remove(keyed: DataFrame, rules: QualityRules) -> DataFrame:
     return store(losses, "removed-lines")
 
 
-def _judge(documents: DataFrame, host: str, rules: QualityRules) -> DataFrame:
-    """Each input row as `document`, beside its measures and verdicts."""
+def _judge(documents: DataFrame, carried: str, host: str, rules: QualityRules) -> DataFrame:
+    """Each row's measures and verdicts, beside its `carried` columns as `document`."""
     text = F.coalesce("text", F.lit(""))
     keyed = documents.select(
-        F.struct("*").alias("document"), F.xxhash64(host).alias("host"), F.xxhash64(text).alias("content"), text.alias("text")
+        F.struct(carried).alias("document"),
+        F.xxhash64(host).alias("host"),
+        F.xxhash64(text).alias("content"),
+        text.alias("text"),
     )
     measure = text_function(_measure, ", ".join(f"{name} bigint" for name in MEASURES))
     measured = keyed.withColumn("measures", measure("text")).select("document", "host", "content", "measures.*")
+    # The losses have a row per document and grow with the corpus, so they are never broadcast.
     judged = project(
-        measured.join(_lines_to_remove(keyed, rules), ["host", "content"], "left"),
+        measured.join(_lines_to_remove(keyed, rules).hint("merge"), ["host", "content"], "left"),
         "document",
         *MEASURES,
         base_failed=f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words",
@@ -134,7 +138,7 @@ def judge_documents(documents: DataFrame, host: str = "source", rules: QualityRu
     verdict. Rows with a null host form one host. A null or empty text has no words and fails. Lines without a word are
     never removed. A null doc_id passes through, other columns are ignored, and no rows give no rows.
     """
-    judged = _judge(documents.select("doc_id", "text", F.col(host).alias("host")), "host", rules)
+    judged = _judge(documents, "doc_id", host, rules)
     return judged.select("document.doc_id", *MEASURES, "base_failed", "kept", "n_removed_words", "removed_lines")
 
 
@@ -148,7 +152,7 @@ def clean_documents(documents: DataFrame, host: str = "source", rules: QualityRu
             array_join(transform(array_except(sequence(0, size(lines) - 1), removed_lines), at -> lines[at]), '\\n'))[0]
     """
     text = F.expr(f"IF(size(removed_lines) = 0, document.text, {remaining})")
-    kept = _judge(documents, host, rules).where("kept")
+    kept = _judge(documents, "*", host, rules).where("kept")
     cleaned = kept.select(F.col("document").withField("text", text).alias("document")).select("document.*")
     if "n_chars" in documents.columns:
         return cleaned.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
