@@ -1,8 +1,9 @@
 """A hidden Markov language model over words, and the exact log probability that it gives each document.
 
 A text is its words, with A-Z lowered, and then an end token. A hidden state emits a word class, and the class emits
-one of its words in proportion to their discounted counts. Each frequent word is a class by itself, and the others
-are classed by their first and last letters. What the discount saves is the probability of an unknown word.
+one of its words in proportion to their counts. Each frequent word is a class by itself. The others are classed by
+their first and last letters, and each such class has one more member, less likely than any that was seen, which stands
+for an unknown word of that spelling.
 
 So the chain has a fixed size and is broadcast, while the vocabulary, which keeps the count of every word however
 rare, stays a table and is joined. Words are told apart by a 64-bit hash.
@@ -10,7 +11,7 @@ rare, stays a table and is joined. Words are told apart by a 64-bit hash.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ from skyledger.llm.hidden_markov import SYMBOL_TYPE, HiddenMarkov, baum_welch
 from skyledger.llm.words import Words, hash_strings
 from skyledger.operators.frames import aggregate
 
-DISCOUNT = 0.75
+# How often the unknown word of each class is taken to have been seen.
+UNKNOWN_COUNT = 0.5
 
 _SPELLING_BITS = 13
 _SPELLING_CLASSES = 1 << _SPELLING_BITS
@@ -72,7 +74,7 @@ def _look_up(keys: np.ndarray, sorted_keys: np.ndarray, values: np.ndarray) -> n
 
 @dataclass(frozen=True)
 class Scorer:
-    """The part of a model that has a fixed size. The chain's last symbol is the unknown word."""
+    """The part of a model that has a fixed size."""
 
     chain: HiddenMarkov
     frequent: np.ndarray
@@ -82,19 +84,18 @@ class Scorer:
 
     def score(self, tokens: Tokens, counts: np.ndarray) -> dict[str, np.ndarray]:
         """Each text's figures, given the training count of each distinct token."""
-        known = counts > 0
         classes = tokens.classes(self.frequent)
-        symbols = np.where(known, classes, len(self.class_tokens))
-        within_class = np.where(known, (counts - DISCOUNT) / self.class_tokens[classes].clip(min=1), 1)
+        class_totals = self.class_tokens[classes] + UNKNOWN_COUNT * (classes < _SPELLING_CLASSES)
+        within_class = np.maximum(counts, UNKNOWN_COUNT) / class_totals
         add_one = (counts + 1) / (self.n_tokens + self.n_distinct + 1)
 
         def per_text(values: np.ndarray) -> np.ndarray:
             return ragged.row_totals(values[tokens.codes], tokens.offsets)
 
-        of_classes = self.chain.log10_likelihoods(symbols[tokens.codes], tokens.offsets)
+        of_classes = self.chain.log10_likelihoods(classes[tokens.codes], tokens.offsets)
         return {
             "n_tokens": np.diff(tokens.offsets),
-            "n_known": per_text(known),
+            "n_known": per_text(counts > 0),
             "base_score": per_text(np.log10(add_one)),
             "score": of_classes + per_text(np.log10(within_class)),
         }
@@ -157,7 +158,7 @@ def train_language_model(
     """Count every token of every document, then fit the hidden states to all of them in `passes` passes.
 
     Null texts are empty, and repeated rows count as often as they stand. Without documents every token is unknown,
-    and every text has probability 1.
+    and all classes are equally likely.
     """
     if _SPELLING_CLASSES + frequent_words > np.iinfo(SYMBOL_TYPE).max:
         raise ValueError("frequent_words leaves no room among the 16-bit word classes")
@@ -173,8 +174,6 @@ def train_language_model(
     sequences = store(map_portions(texts, to_classes, "symbols binary"), "word-classes")
     frequencies = (class_tokens + 1 / len(class_tokens)) / (class_tokens.sum() + 1)
     chain = baum_welch(sequences, frequencies, n_states, passes, seed)
-    left_to_unknown = np.where(class_tokens > 0, DISCOUNT * class_words / class_tokens.clip(min=1), 1)
-    chain = replace(chain, emissions=np.column_stack([chain.emissions, chain.emissions @ left_to_unknown]))
     scorer = Scorer(chain, frequent, class_tokens, int(class_tokens.sum()), int(class_words.sum()))
     return LanguageModel(scorer, vocabulary)
 

@@ -7,11 +7,12 @@ from itertools import pairwise, product
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skyledger.llm import ragged
 from skyledger.llm.hidden_markov import SYMBOL_TYPE, HiddenMarkov, corpus_counts
-from skyledger.llm.language_model import language_model_scores, train_language_model
+from skyledger.llm.language_model import Tokens, language_model_scores, train_language_model
 from skyledger.session import small_frame
 from tests.llm.support import (
     ODD_TEXTS, by_id, document_rows, documents, lower_words_of, prose, read_rows, table, with_clashing_columns, write_corpus,
@@ -82,20 +83,33 @@ def test_latent_states_learn_which_words_keep_company(spark):
     model = train_language_model(documents(spark, [" ".join(chance.choices(languages[n % 2], k=100)) for n in range(400)]), n_states=4)
     first, second = (chance.choices(language, k=50) for language in languages)
     apart, mixed = first + second, [word for pair in zip(first, second) for word in pair]
-    scores = by_id(model.score(documents(spark, [" ".join(apart), " ".join(mixed)])))
+    scores = by_id(model.score(documents(spark, [" ".join(apart), " ".join(mixed), prose(1, 100)])))
     assert scores[0]["base_score"] == pytest.approx(scores[1]["base_score"])
     assert scores[0]["score"] > scores[0]["base_score"] + 20 and scores[0]["score"] > scores[1]["score"] + 20
+    assert scores[2]["n_known"] == 1 and scores[2]["score"] < scores[1]["score"] - 20
 
 
 def test_the_probabilities_of_all_texts_add_up_to_one(spark):
-    model = train_language_model(documents(spark, ["a b a", "b", "a"] + [""] * 40), n_states=2, passes=1, frequent_words=2)
-    texts = [" ".join(words) for length in range(7) for words in product(["a", "b", "unknown"], repeat=length)]
-    total = sum(10 ** row["score"] for row in by_id(model.score(documents(spark, texts), block_bytes=9000)).values())
-    assert 0.9999 < total <= 1
+    scorer = train_language_model(documents(spark, ["a b a", "c", "a"]), n_states=2, passes=1, frequent_words=2).scorer
+    seen = Tokens.of(pa.array(["a b c"]))
+    n_spellings = len(scorer.class_tokens) - 2
+    keys = np.append(seen.keys, np.zeros(n_spellings, np.int64))
+    spellings = np.append(seen.spelling_classes, np.arange(n_spellings))
+    counts = np.append([3, 1, 1, 3], np.zeros(n_spellings))
+    every_token = np.arange(len(keys))
+
+    def chances(texts):
+        offsets = np.arange(len(texts) + 1) * texts.shape[1]
+        return 10 ** scorer.score(Tokens(keys, spellings, texts.ravel(), offsets), counts)["score"]
+
+    at_first = chances(every_token[:, None])
+    assert at_first.sum() == pytest.approx(1)
+    for token in range(5):
+        assert chances(np.column_stack([np.full(len(keys), token), every_token])).sum() == pytest.approx(at_first[token])
 
 
 def test_without_training_rows_every_token_is_unknown(spark):
     model = train_language_model(with_clashing_columns(documents(spark, [])), passes=1)
     assert model.score(documents(spark, [])).count() == 0
     rows = with_clashing_columns(table(spark, [{"doc_id": None, "text": "a b"}] * 2))
-    assert [tuple(row) for row in model.score(rows).collect()] == [(None, 3, 0, 0, pytest.approx(0, abs=1e-9))] * 2
+    assert [tuple(row) for row in model.score(rows).collect()] == [(None, 3, 0, 0, pytest.approx(-3 * math.log10(8192)))] * 2
