@@ -26,7 +26,7 @@ from skyledger.operators.ranking import number_in_order
 # A page is compared with this many others.
 NEIGHBOURS = 4
 
-_RUN_PAGES = 1024
+_RUN_PAGES = 256
 # Alignments with more cells than this are halved first, which keeps their memory linear.
 _ALIGNMENT_CELLS = 1 << 26
 _URL = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
@@ -158,8 +158,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         text_function(_outline, _OUTLINE)("row.html").alias("outline"),
     )
     paired = _with_neighbours(store(located.where("host <> ''").distinct(), "page-outlines"))
-    template = F.arrow_udf(_find_template, "array<int>")("outline", "neighbours")
-    templates = store(paired.select("page", template.alias("template")), "page-templates").where("size(template) > 0")
+    # Marked as nondeterministic, the alignment isn't computed a second time for the filter.
+    template = F.arrow_udf(_find_template, "array<int>").asNondeterministic()("outline", "neighbours")
+    templates = store(paired.select("page", template.alias("template")).where("size(template) > 0"), "page-templates")
     text = text_function(_remaining_text, "string")("row.html", "template")
     extracted = keyed.join(templates, "page", "left").withColumn("text", text)
     return extracted.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
