@@ -1,4 +1,4 @@
-"""The lines of text of a web page, without what its markup itself declares not to be the article.
+"""The lines of text of a web page, and what its markup says about each.
 
 A line is the text of one block, with character references decoded and white space collapsed. Broken markup is read
 the way browsers read it: elements left open end with their parent, and stray end tags are ignored.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -45,69 +46,79 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
-class Line(NamedTuple):
-    """`in_article` says that the page declares the line to be part of its article."""
-
-    text: str
-    in_article: bool
-
-
 @dataclass(slots=True, eq=False)
-class _Element:
-    """An open element, with the innermost furniture, article and main part that it lies in or is."""
+class Element:
+    """Elements are numbered as they open, so those inside one have the numbers from its own up to `last_inside`."""
 
     tag: str
-    parent: _Element | None = None
-    furniture: _Element | None = None
-    article: _Element | None = None
-    main: _Element | None = None
+    number: int
+    parent: Element | None = None
+    classes: str = ""
+    # What the markup declares it to be: "furniture", "article", "main" or nothing.
+    role: str = ""
     in_link: bool = False
+    in_content: bool = False
+    # Its text is no part of any line: it is hidden, or is furniture within a line, such as a button.
+    is_muted: bool = False
+    # These are known once the page is read.
+    last_inside: int = 0
+    prose_length: int = 0
+    has_headline: bool = False
+    in_furniture: bool = False
+
+    def holds(self, other: Element) -> bool:
+        return self.number <= other.number <= self.last_inside
 
+    def outwards(self) -> Iterator[Element]:
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
+
+class Line(NamedTuple):
+    """`in_article` and `is_furniture` are what the markup declares. Often it declares neither."""
 
-class _Block(NamedTuple):
     text: str
-    element: _Element
-    is_link: bool
+    element: Element
+    in_article: bool = False
+    is_furniture: bool = False
 
 
-def _open(tag: str, attribute_text: str, parent: _Element) -> _Element:
-    element = _Element(tag, parent, parent.furniture, parent.article, parent.main, parent.in_link or tag == "a")
-    is_article, is_main = tag == "article", tag == "main"
-    # An article's own header holds its headline. An article inside another is a comment on it.
-    is_furniture = tag in _FURNITURE_TAGS or (is_article if parent.article else tag == "header" and not parent.main)
+def _open(tag: str, attribute_text: str, number: int, parent: Element) -> Element:
+    role, classes, is_hidden = tag if tag in ("article", "main") else "", "", False
+    # A header within the content holds the headline.
+    if tag in _FURNITURE_TAGS or tag == "header" and not parent.in_content:
+        role = "furniture"
     if attribute_text and tag not in ("a", "body", "html"):
         attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text.lower())}
-        names = re.findall("[a-z]+", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-        is_article |= attributes.get("role") == "article" or attributes.get("itemprop") == "articlebody"
-        is_main |= attributes.get("role") == "main"
-        is_furniture |= (
-            attributes.get("role") in _FURNITURE_ROLES
-            or "hidden" in attributes
-            or bool(_INVISIBLE.search(attributes.get("style", "")))
-            or not (is_article or is_main or _FURNITURE_NAMES.isdisjoint(names))
-        )
-    if is_furniture:
-        element.furniture = element
-    elif is_article and not parent.article:
-        element.article = element
-    elif is_main:
-        element.main = element
-    return element
-
-
-def _blocks(html: str) -> list[_Block]:
-    """All visible text in page order, in time linear in the page's length."""
-    blocks: list[_Block] = []
-    pieces: list[tuple[str, _Element]] = []
-    current, n_open = _Element(""), Counter()
+        classes, declared = attributes.get("class", ""), attributes.get("role")
+        names = re.findall("[a-z]+", f"{classes} {attributes.get('id', '')}")
+        is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+        if declared in ("article", "main"):
+            role = declared
+        elif declared in _FURNITURE_ROLES or not role and not _FURNITURE_NAMES.isdisjoint(names):
+            role = "furniture"
+        elif role == "article" and not _FURNITURE_NAMES.isdisjoint(classes.split()):
+            role = "furniture"
+    is_muted = parent.is_muted or is_hidden or role == "furniture" and tag not in _BLOCKS
+    in_content = parent.in_content or role in ("article", "main")
+    return Element(tag, number, parent, classes, role, parent.in_link or tag == "a", in_content, is_muted, number)
+
+
+def _parse(html: str) -> tuple[list[Line], list[Element]]:
+    """All visible lines and all elements, in time linear in the page's length. A line of links is furniture."""
+    lines: list[Line] = []
+    pieces: list[tuple[str, Element]] = []
+    elements, n_open = [current := Element("body", 0)], Counter()
 
     def end_line() -> None:
-        worded = [element for text, element in pieces if not text.isspace()]
-        if worded:
-            # Furniture within a line, such as a button, leaves the rest of the line standing.
-            owner = next((element for element in worded if not element.furniture or element.furniture.tag in _BLOCKS), worded[0])
-            text = " ".join("".join(text for text, element in pieces if element.furniture is owner.furniture).split())
-            blocks.append(_Block(text, owner, all(element.in_link for element in worded)))
+        if text := " ".join("".join(piece for piece, _ in pieces).split()):
+            owner = next(element for piece, element in pieces if not piece.isspace())
+            unlinked = "".join(piece for piece, element in pieces if not element.in_link)
+            is_links = any(element.in_link for _, element in pieces) and not re.search(r"\w", unlinked)
+            owner.prose_length += 0 if is_links else len(text)
+            lines.append(Line(text, owner, is_furniture=is_links))
         pieces.clear()
 
     def close(tag: str) -> None:
@@ -118,7 +129,7 @@ def _blocks(html: str) -> list[_Block]:
             n_open[closed] -= 1
 
     for text, _, closing, tag, attributes in (token.groups() for token in _TOKEN.finditer(html)):
-        if text and (text := unescape(text)):
+        if text and not current.is_muted and (text := unescape(text)):
             pieces.append((text, current))
         elif tag:
             tag = tag.lower()
@@ -127,41 +138,72 @@ def _blocks(html: str) -> list[_Block]:
             if closing:
                 if n_open[tag]:
                     close(tag)
-            elif tag not in _VOID and not (attributes.endswith("/") and tag not in _BLOCKS):
+            elif tag not in _VOID and not (attributes.endswith("/") and tag not in _BLOCKS and tag != "a"):
                 if tag in _BLOCKS and n_open["p"]:
                     close("p")
                 if tag in _SELF_ENDING and current.tag == tag:
                     close(tag)
-                current = _open(tag, attributes, current)
+                elements.append(current := _open(tag, attributes, len(elements), current))
                 n_open[tag] += 1
     end_line()
-    return blocks
+    return lines, elements
+
+
+def _find_furniture(elements: Sequence[Element]) -> None:
+    """Some pages wrap everything in a form, or in an element named after its sidebar. Such a wrapper isn't furniture."""
+    root, *inner = elements
+    for element in reversed(inner):
+        element.has_headline |= element.tag == "h1"
+        parent = element.parent
+        parent.last_inside = max(parent.last_inside, element.last_inside)
+        parent.prose_length += element.prose_length
+        parent.has_headline |= element.has_headline
+    for element in inner:
+        share = element.prose_length / max(root.prose_length, 1)
+        is_wrapper = element.tag in ("div", "form", "section") and share >= (0.5 if element.has_headline else 1)
+        element.in_furniture = element.parent.in_furniture or element.role == "furniture" and not is_wrapper
 
 
-def _largest(blocks: list[_Block], part: str) -> _Element | None:
-    """The article or main part with the most text of its own. One outside all furniture wins over one inside."""
-    sizes: Counter[_Element] = Counter()
-    for block in blocks:
-        if (found := getattr(block.element, part)) and block.element.furniture is found.furniture:
-            sizes[found] += len(block.text)
-    plausible = [found for found in sizes if not found.furniture or found.furniture.tag not in ("aside", "footer", "nav")]
-    return max(plausible, key=lambda found: (not found.furniture, sizes[found]), default=None)
+def _declared(role: str, elements: Sequence[Element], prose_length: int) -> Element | None:
+    """The page's article or main part. It has the headline or half of the prose; teasers and replies have neither."""
+    declared = (element for element in elements if element.role == role and not element.in_furniture)
+    best = max(declared, key=lambda element: (element.has_headline, element.prose_length), default=None)
+    return best if best and (best.has_headline or role == "main" or 2 * best.prose_length >= prose_length) else None
 
 
-def content_lines(html: str) -> list[Line]:
-    """The lines that may belong to the page's article.
+def page_lines(html: str) -> list[Line]:
+    """All visible lines in page order.
 
-    Where the page declares an article or a main part, these are its lines outside furniture. Elsewhere they are all
-    lines outside furniture. Lines that are nothing but links count only in a declared article.
+    Where the page declares an article or a main part, whatever lies outside is furniture too, and so is an article
+    inside the article, which is a comment on it. A line of links is furniture except in a declared article.
     """
-    blocks = _blocks(html)
-    if article := _largest(blocks, "article"):
-        inside = (block for block in blocks if block.element.article is article)
-        return [Line(block.text, True) for block in inside if block.element.furniture is article.furniture]
-    main = _largest(blocks, "main")
-    prose = [block for block in blocks if not block.is_link and (not main or block.element.main is main)]
-    # Some pages wrap everything in one form, or in an element named after the sidebar that it has.
-    wrapper = main.furniture if main else None
-    if prose and not main and all(block.element.furniture for block in prose):
-        wrapper = next((block.element.furniture for block in prose if block.element.tag == "h1"), None)
-    return [Line(block.text, False) for block in prose if block.element.furniture is wrapper]
+    lines, elements = _parse(html)
+    _find_furniture(elements)
+    prose_length = sum(len(line.text) for line in lines if not (line.is_furniture or line.element.in_furniture))
+    article = _declared("article", elements, prose_length)
+    content = article or _declared("main", elements, prose_length) or elements[0]
+    for element in elements[article.number + 1 : article.last_inside + 1] if article else ():
+        element.in_furniture |= element.parent.in_furniture or element.tag == "article"
+    marked = []
+    for text, element, _, is_links in lines:
+        is_furniture = element.in_furniture or not content.holds(element) or is_links and not article
+        marked.append(Line(text, element, bool(article) and not is_furniture, is_furniture))
+    return marked
+
+
+def around_headline(lines: Sequence[Line]) -> Sequence[Line]:
+    """Where no article is declared: the lines of the smallest element that holds the first heading and the longest
+    run of paragraphs, and of elements like it beside it. That leaves out replies and teasers that nothing marks."""
+    headline = next((line.element for line in lines if line.element.tag in ("h1", "h2")), None)
+    if headline is None or lines[0].in_article:
+        return lines
+    runs: Counter[Element] = Counter()
+    for line in lines:
+        runs[line.element.parent or line.element] += len(line.text)
+    story = next(element for element in max(runs, key=runs.get).outwards() if element.holds(headline))
+
+    def is_in_story(line: Line) -> bool:
+        part = next((element for element in line.element.outwards() if element.parent is story.parent), None)
+        return part is not None and (part.tag, part.classes) == (story.tag, story.classes)
+
+    return [line for line in lines if story.holds(line.element) or is_in_story(line)]

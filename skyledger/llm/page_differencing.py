@@ -2,7 +2,7 @@
 
 Pages that are close by path within a host tend to come from one template. Each page's lines are aligned with its
 neighbours' by their longest common subsequence, and what lines up is the template. Adverts and menus that change from
-page to page line up with nothing, so `html_lines` has already left out what the markup declares as such.
+page to page line up with nothing, so what the markup declares as furniture is left out afterwards.
 
 Only URLs and line hashes are sorted and paired, in runs of a fixed length, so a huge host costs no more per page than
 a small one.
@@ -10,8 +10,10 @@ a small one.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections import Counter, defaultdict, deque
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from skyledger.llm.corpus import read_corpus_table, store, text_function
-from skyledger.llm.html_lines import content_lines
+from skyledger.llm.html_lines import Line, around_headline, page_lines
 from skyledger.operators.frames import project
 from skyledger.operators.ranking import number_in_order
 
@@ -33,7 +35,7 @@ _URL = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 _OUTLINE = "hashes array<bigint>, lengths array<int>, declared boolean"
 
 
-def _length_rows(left: Sequence[int], right: Sequence[int]):
+def _length_rows(left: Sequence[int], right: Sequence[int]) -> Iterator[int]:
     """After each item of `left`, a bit per item of `right`: 0 where the common subsequence grows (Hyyrö, 2004)."""
     places = defaultdict(list)
     for place, item in enumerate(right):
@@ -47,13 +49,8 @@ def _length_rows(left: Sequence[int], right: Sequence[int]):
 
 def _lengths_by_prefix(left: Sequence[int], right: Sequence[int]) -> list[int]:
     """The length of the longest common subsequence of `left` and each prefix of `right`."""
-    row = (1 << len(right)) - 1
-    for row in _length_rows(left, right):
-        pass
-    lengths = [0]
-    for bit in f"{row:0{len(right)}b}"[::-1]:
-        lengths.append(lengths[-1] + (bit == "0"))
-    return lengths
+    [last_row] = deque(_length_rows(left, right), maxlen=1)
+    return list(accumulate((bit == "0" for bit in reversed(f"{last_row:0{len(right)}b}")), initial=0))
 
 
 def _align(left: Sequence[int], right: Sequence[int], most_cells: int) -> list[int]:
@@ -89,23 +86,30 @@ def common_subsequence(left: Sequence[int], right: Sequence[int], most_cells: in
 def template_lines(hashes: list[int], lengths: list[int], declared: bool, neighbours: list[list[int]]) -> list[int]:
     """The places of a page's lines that its neighbours show to be template.
 
-    A neighbour that shares nearly all the text, or half of a declared article, is a copy of the page and shows nothing.
-    Of the others, at least half must share a line. Articles do quote each other, so a line of a declared article goes
-    only if a full set of neighbours all have it.
+    All lines are aligned, but furniture, whose length is given as 0, goes anyway and isn't listed. A neighbour that
+    shares nearly all the other text, or half of a `declared` article, is a copy of the page and shows nothing. Of the
+    others, at least half must share a line. Articles do quote each other, so a line of a declared article goes only if
+    a full set of neighbours all have it.
     """
     most_shared = sum(lengths) * (0.5 if declared else 0.95)
     alignments = [common_subsequence(hashes, other) for other in neighbours]
     witnesses = [places for places in alignments if sum(lengths[place] for place in places) <= most_shared]
     needed = NEIGHBOURS if declared else len(witnesses) / 2
     votes = Counter(place for places in witnesses for place in places)
-    return sorted(place for place, count in votes.items() if count >= needed)
+    return sorted(place for place, count in votes.items() if count >= needed and lengths[place])
 
 
-def _outline(pages: pa.Array) -> pa.Array:
+def _lines(html: str, trust_markup: bool) -> list[Line]:
+    lines = page_lines(html)
+    return lines if trust_markup else [Line(line.text, line.element) for line in lines]
+
+
+def _outline(pages: pa.Array, trust_markup: bool) -> pa.Array:
     hashes, lengths, declared = [], [], []
-    for lines in map(content_lines, pages.to_pylist()):
+    for html in pages.to_pylist():
+        lines = _lines(html, trust_markup)
         hashes.append([xxh3_64_intdigest(line.text) >> 1 for line in lines])
-        lengths.append([len(line.text) for line in lines])
+        lengths.append([0 if line.is_furniture else len(line.text) for line in lines])
         declared.append(any(line.in_article for line in lines))
     fields = pa.array(hashes, pa.list_(pa.int64())), pa.array(lengths, pa.list_(pa.int32())), pa.array(declared)
     return pa.StructArray.from_arrays(fields, ["hashes", "lengths", "declared"])
@@ -116,11 +120,14 @@ def _find_template(outlines: pa.Array, neighbours: pa.Array) -> pa.Array:
     return pa.array(found, pa.list_(pa.int32()))
 
 
-def _remaining_text(pages: pa.Array, templates: pa.Array) -> pa.Array:
+def _remaining_text(pages: pa.Array, templates: pa.Array, trust_markup: bool) -> pa.Array:
     texts = []
     for html, template in zip(pages.to_pylist(), templates.to_pylist()):
         deleted = set(template or ())
-        texts.append(" ".join(line.text for place, line in enumerate(content_lines(html)) if place not in deleted))
+        own = [line for place, line in enumerate(_lines(html, trust_markup)) if place not in deleted]
+        if trust_markup:
+            own = around_headline([line for line in own if not line.is_furniture])
+        texts.append(" ".join(line.text for line in own))
     return pa.array(texts, pa.string())
 
 
@@ -143,25 +150,25 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
     return project(own, "page", "outline", neighbours=f"slice({by_nearness}.hashes, 1, {NEIGHBOURS})")
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
+def extract_main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
     """All rows and columns of pages with `url` and `html`, with the main `text`: its lines joined by one space.
 
     A null or empty html gives the empty text. A page without a host, or alone on its host, is judged by its markup
     alone. Rows with the same URL and html count as one page and get the same text, and ties in the path go by a hash of
-    the page. A column already named `text` is replaced.
+    the page. A column already named `text` is replaced. Without `trust_markup`, only shared lines are deleted.
     """
-    keyed = pages.select(F.struct("*").alias("row"), F.xxhash64("url", "html").alias("page"))
+    keyed = pages.select(F.struct("*").alias("row"), F.array(F.xxhash64("url"), F.xxhash64("html")).alias("page"))
     located = keyed.select(
         "page",
         F.lower(F.regexp_extract("row.url", _URL, 1)).alias("host"),
         F.regexp_extract("row.url", _URL, 2).alias("path"),
-        text_function(_outline, _OUTLINE)("row.html").alias("outline"),
+        text_function(partial(_outline, trust_markup=trust_markup), _OUTLINE)("row.html").alias("outline"),
     )
     paired = _with_neighbours(store(located.where("host <> ''").distinct(), "page-outlines"))
     # Marked as nondeterministic, the alignment isn't computed a second time for the filter.
     template = F.arrow_udf(_find_template, "array<int>").asNondeterministic()("outline", "neighbours")
     templates = store(paired.select("page", template.alias("template")).where("size(template) > 0"), "page-templates")
-    text = text_function(_remaining_text, "string")("row.html", "template")
+    text = text_function(partial(_remaining_text, trust_markup=trust_markup), "string")("row.html", "template")
     extracted = keyed.join(templates, "page", "left").withColumn("text", text)
     return extracted.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 

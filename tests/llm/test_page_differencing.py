@@ -7,7 +7,7 @@ from html import unescape
 import pytest
 
 from skyledger.llm import page_differencing
-from skyledger.llm.html_lines import content_lines
+from skyledger.llm.html_lines import around_headline, page_lines
 from skyledger.llm.page_differencing import common_subsequence, extract_main_text, page_texts
 from tests.llm.support import CLASHING, by_id, prose, read_rows, table, with_clashing_columns
 
@@ -43,13 +43,17 @@ def test_the_alignment_is_a_longest_common_subsequence(most_cells):
         ("<aside><article>a long teaser</article></aside><main><p>text</main><p>out", ["text"]),
         ("<form><div class=with-sidebar><article>text<aside>s</aside></article></div></form>", ["text"]),
         ("<form><nav>n</nav><h1>Head</h1><p>text</form>", ["Head", "text"]),
+        ("<div><h1>Head</h1><p>text</div><div class=comments><article>a much longer reply</article>", ["Head", "text"]),
+        ("<div><h1>Head</h1><div><p>the text</div></div><div class=x><div>one</div></div>", ["Head", "the text"]),
+        ("<section><h1>Head</h1><p>one</section><section><p>two</section><div>teaser</div>", ["Head", "one", "two"]),
+        ("<div><a href=/>Home</a> | <a href=/b>Back</a></div><p>see <a href=/c>this</a><p>* *", ["see this", "* *"]),
         ("<p>cut <a href='x", ["cut"]),
         ("<div>" * 30_000 + "deep" + "</span>" * 30_000 + "<!--" * 30_000, ["deep"]),
     ],
-    ids=range(11),
+    ids=range(15),
 )
 def test_lines_of_one_page(html, lines):
-    assert [line.text for line in content_lines(html)] == lines
+    assert [line.text for line in around_headline([line for line in page_lines(html) if not line.is_furniture])] == lines
 
 
 def unmarked_page(section, article):
@@ -94,6 +98,13 @@ def test_a_declared_article_loses_only_what_all_its_neighbours_have(spark):
     assert texts_of(spark, pages) == [" ".join(lines) for lines in articles]
 
 
+def test_differencing_alone_deletes_what_is_shared_and_nothing_else(spark):
+    page = "<nav>Menu</nav><aside>Advert {0}</aside><article>Story {0}</article><footer>Imprint</footer>"
+    rows = [{"page_id": number, "url": f"//a.example/{number}", "html": page.format(number)} for number in range(3)]
+    found = by_id(extract_main_text(table(spark, rows, "pages"), trust_markup=False), "page_id")
+    assert [found[number]["text"] for number in range(3)] == [f"Advert {number} Story {number}" for number in range(3)]
+
+
 def test_the_query_gives_exactly_the_articles_of_the_sample_pages(spark, sample_dir):
     expected = {}
     for page in read_rows(sample_dir, "pages"):
