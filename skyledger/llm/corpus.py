@@ -24,6 +24,12 @@ BLOCK_BYTES = 8 << 20
 
 # Beyond this many blocks, a task takes several, one after the other.
 _MOST_TASKS = 200_000
+_WHILE_STORING = {
+    # Once rows are stored, the shuffle files that led to them are of no more use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Larger batches would only wait in the buffers of the JVM and of Python to be cut into portions.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * PORTION_BYTES - (256 << 10)),
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -40,10 +46,10 @@ def held_out(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
-def store(rows: DataFrame, label: str) -> DataFrame:
-    """Write `rows` to the shared folder and read them back, freeing the shuffle files that led to them."""
-    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return storage.materialize(rows, label)
+def store(rows: DataFrame, label: str, inside: str | None = None) -> DataFrame:
+    """Write `rows` to the shared folder, or to a folder `inside` it, and read them back."""
+    with session_settings(rows.sparkSession, _WHILE_STORING):
+        return storage.materialize(rows, label, inside)
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -51,8 +57,14 @@ def arrow_schema(ddl: str) -> pa.Schema:
 
 
 def portions(*columns: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
-    """Slices of rows in which these string or binary columns hold at most `limit` bytes together."""
-    return slices_by_weight(sum(pc.binary_length(column).fill_null(0).to_numpy() for column in columns), limit)
+    """Slices of rows in which these string or binary columns hold at most `limit` bytes together.
+
+    A worker outlives its tasks, and Arrow would keep all that it ever needed, so that is handed back after each slice.
+    """
+    sizes = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in columns)
+    for portion in slices_by_weight(sizes, limit):
+        yield portion
+        pa.default_memory_pool().release_unused()
 
 
 def map_portions(

@@ -36,7 +36,10 @@ class Words:
         # White space at either end of a text leaves an empty piece.
         is_word = (pc.binary_length(coded.dictionary).to_numpy() > 0)[codes]
         counts = ragged.row_totals(is_word, pieces.offsets.to_numpy())
-        return cls(coded.dictionary, codes[is_word], ragged.offsets_of(counts))
+        words = cls(coded.dictionary, codes[is_word], ragged.offsets_of(counts))
+        del pieces, coded, codes
+        pa.default_memory_pool().release_unused()
+        return words
 
     @property
     def counts(self) -> np.ndarray:
