@@ -19,7 +19,7 @@ from skyledger.llm import ragged
 _FANOUT = 8
 _QUERIES_AT_ONCE = 32
 # The bound tells unrelated sets apart only while a group holds few of a set's tokens.
-_TOKENS_PER_GROUP = 8
+_TOKENS_PER_GROUP = 4
 _FEWEST_GROUPS, _MOST_GROUPS = 32, 512
 
 

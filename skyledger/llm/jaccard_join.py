@@ -9,6 +9,7 @@
 
 To find groups, a node doesn't follow a route on which its own group is already the largest: the others come to it.
 So a group of near copies costs work in proportion to its size, not to its pairs, and yet no connection is missed.
+Only a large crowd of texts that all just miss the threshold has to be compared cell against cell.
 """
 
 from __future__ import annotations
@@ -28,12 +29,79 @@ from skyledger.llm.count_tree import TokenSets
 from skyledger.llm.shingles import shared_shingles
 from skyledger.operators.frames import aggregate, project
 from skyledger.operators.ranking import first_rows
+from skyledger.sources.storage import temporary_folder
 
 CELL_SHINGLES = 500_000
 
 # A node weighs its shingles and this share of a cell, which limits the nodes of a cell too.
 _NODES_PER_CELL = 1000
+# A crowd is salted into parts of this share of a cell, so that cells stay even however the parts fall.
+_PARTS_PER_CELL = 4
 _LINKS = "node bigint, other bigint, n_common bigint, n_union bigint"
+# A set that another row has too holds no shingle of its own, so one that does is equal to no other.
+_IDENTITY = """IF(
+    size(shared) = n_shingles, struct(xxhash64(shared) AS a, xxhash64(1, shared) AS b), struct(row AS a, 0L AS b)
+)"""
+
+
+def _prefixes(sets: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row for each node and shingle that could be the first, from rare to frequent, that it shares with a partner.
+
+    That shingle lies among the first `1 - threshold` of both sets. In the smaller set it lies within a shorter part
+    still, which `is_rarest` marks. `n_rarer` counts the node's shingles before it.
+    """
+    above, below = threshold.as_integer_ratio()
+    prefix = f"slice(shared, 1, int(size(shared) - (n_shingles * {above} - 1) DIV {below}))"
+    heads = project(sets, "node", "weight", "n_shingles", n_own="n_shingles - size(shared)", prefix=prefix)
+    held = heads.join(nodes, "node", "left_semi").selectExpr("*", "posexplode(prefix) AS (place, shingle)")
+    is_rarest = f"n_own + place < n_shingles - (n_shingles * {2 * above} - 1) DIV {above + below}"
+    return project(held, "shingle", "node", "weight", n_rarer="n_own + place", is_rarest=is_rarest)
+
+
+def _find_routes(prefixes: DataFrame, scratch_dir: str) -> DataFrame:
+    """route, node, weight and is_rarest for the shingles of several nodes. Those with the same holders are one route.
+
+    A route's `leader` is its node with the fewest rarer shingles: in a group of near copies, the original.
+    """
+    shingles = aggregate(
+        prefixes,
+        "shingle",
+        route="bit_xor(xxhash64(node))",
+        leader="min_by(node, n_rarer)",
+        n_holders="count(1)",
+        has_rarest="any(is_rarest)",
+    )
+    used = store(shingles.where("n_holders > 1 AND has_rarest"), "shared-prefixes", scratch_dir)
+    measures = {"leader": "min(leader)", "n_holders": "max(n_holders)", "is_rarest": "any(is_rarest)"}
+    return store(aggregate(prefixes.join(used, "shingle"), "route", "node", "weight", **measures), "routes")
+
+
+def _deal_into_cells(routes: DataFrame, cell_weight: int, scratch_dir: str) -> DataFrame:
+    """node, weight, the `leader` of its busiest route, its `cell`, and a `second_cell` of the same crowd.
+
+    Nodes with the same leader are a crowd and share a cell. If they are too many, they are salted over several.
+    """
+    nodes = store(aggregate(routes, "node", "weight", leader="max_by(leader, n_holders)"), "leaders", scratch_dir)
+    n_cells = nodes.selectExpr(f"coalesce(ceil(sum(weight) / {cell_weight}), 1)").first()[0]
+    crowds = aggregate(nodes, "leader", n_parts=f"ceil({_PARTS_PER_CELL} * sum(weight) / {cell_weight})")
+    salted = nodes.join(store(crowds.where("n_parts > 1"), "crowds", scratch_dir), "leader", "left")
+    cell, second_cell = (
+        f"pmod(xxhash64(leader) DIV 2 + pmod(xxhash64(node, {salt}), coalesce(n_parts, 1)), {n_cells})"
+        for salt in (1, 2)
+    )
+    return store(project(salted, "node", "weight", "leader", cell=cell, second_cell=second_cell), "cells")
+
+
+def _search_cell(rows: pa.Table, threshold: Fraction, spanning: bool, members_search: bool) -> list[np.ndarray]:
+    """The columns of the links that a cell's visitors, and if asked its members, find in the tree of its members."""
+    rows = rows.sort_by([("is_visitor", "ascending"), ("node", "ascending")])
+    nodes, sizes, shared = rows["node"].to_numpy(), rows["n_shingles"].to_numpy(), rows["shared"].combine_chunks()
+    sets = TokenSets.of(shared.flatten().to_numpy(), ragged.offsets_of(shared.value_lengths().to_numpy()), sizes)
+    n_members = len(rows) - np.count_nonzero(rows["is_visitor"])
+    queries = np.arange(0 if members_search else n_members, len(rows))
+    found = np.array(list(sets.links(n_members, queries, threshold, spanning)), np.int64).reshape(-1, 3)
+    query, other, common = found.T.copy()
+    return [nodes[query], nodes[other], common, sizes[query] + sizes[other] - common]
 
 
 class JaccardJoin:
@@ -41,7 +109,7 @@ class JaccardJoin:
 
     A document's set is its distinct runs of `width` words, with A-Z lowered. With fewer words, they are its one
     shingle. A null text or one without words has an empty set, and links with nothing. Every row is a document, even if
-    its doc_id is repeated or null, and other columns are ignored.
+    its doc_id is repeated or null. Other columns are ignored, and no rows give no rows.
     """
 
     def __init__(
@@ -54,102 +122,25 @@ class JaccardJoin:
     ):
         if not 0 < threshold <= 1:
             raise ValueError("threshold must be above 0 and at most 1")
-        self._threshold = Fraction(threshold).limit_denominator(10_000)
-        self._cell_weight = cell_shingles
+        self._threshold, self._cell_weight = Fraction(threshold).limit_denominator(10_000), cell_shingles
         sets = shared_shingles(Blocks.of(documents, block_bytes), width, self._threshold)
-        # An equal set that another row holds has no shingles of its own, so a set with some stands alone.
         numbered = project(sets, "*", row="monotonically_increasing_id()")
-        identity = "IF(size(shared) = n_shingles, struct(xxhash64(shared) AS a, xxhash64(1, shared) AS b), struct(row AS a, 0L AS b))"
-        self._rows = store(project(numbered, "*", identity=identity, n_shared="size(shared)"), "shingle-sets")
+        self._rows = store(project(numbered, "*", identity=_IDENTITY, n_shared="size(shared)"), "shingle-sets")
         linkable = self._rows.where("n_shared > 0")
         nodes = aggregate(linkable, "identity", node="min(row)", first_id="min(doc_id)", n_copies="count(1)")
         self._nodes = store(nodes, "distinct-sets")
         weight = f"n_shared + {math.ceil(cell_shingles / _NODES_PER_CELL)}"
         self._sets = project(linkable, "n_shingles", "shared", node="row", weight=weight)
-        self._routes = store(self._find_routes(), "routes")
-        self._cells = store(self._deal_into_cells(), "cells")
-
-    def _find_routes(self) -> DataFrame:
-        """route, node, weight, leader (the route's first node) and is_rarest, for the routes with several nodes.
-
-        Of two linked sets, the first common shingle lies among the first `1 - threshold` of each. In the smaller set it
-        lies within a shorter part still, which `is_rarest` marks. Shingles with the same holders are one route.
-        """
-        above, below = self._threshold.as_integer_ratio()
-        prefixes = project(
-            self._sets,
-            "node",
-            "weight",
-            prefix=f"slice(shared, 1, int(size(shared) - (n_shingles * {above} - 1) DIV {below}))",
-            n_rarest=f"size(shared) - (n_shingles * {2 * above} - 1) DIV {above + below}",
-        )
-        held = prefixes.join(self._nodes, "node", "left_semi").selectExpr("*", "posexplode(prefix) AS (place, shingle)")
-        held = store(project(held, "shingle", "node", "weight", is_rarest="place < n_rarest"), "prefixes")
-        shingles = aggregate(held, "shingle", route="bit_xor(xxhash64(node))", leader="min(node)", used="count(1) > 1 AND any(is_rarest)")
-        routed = held.join(store(shingles.where("used"), "shared-prefixes"), "shingle")
-        return aggregate(routed, "route", "node", "weight", leader="min(leader)", is_rarest="any(is_rarest)")
-
-    def _deal_into_cells(self) -> DataFrame:
-        """node, weight, its `cell`, and a `second_cell` for it to search at once.
-
-        Nodes with the same leader share a cell. If they outweigh one, they are salted over several, and each also
-        searches another of these, which ties the parts of a large group together.
-        """
-        nodes = store(aggregate(self._routes, "node", "weight", leader="min(leader)"), "leaders")
-        n_cells = nodes.selectExpr(f"coalesce(ceil(sum(weight) / {self._cell_weight}), 1)").first()[0]
-        crowds = aggregate(nodes, "leader", n_parts=f"ceil(4 * sum(weight) / {self._cell_weight})").where("n_parts > 1")
-        cell = "pmod(xxhash64(leader) DIV 2 + pmod(xxhash64(node, {}), coalesce(n_parts, 1)), " + f"{n_cells})"
-        return project(nodes.join(crowds, "leader", "left"), "node", "weight", cell=cell.format(1), second_cell=cell.format(2))
-
-    def _search(self, visits: DataFrame, spanning: bool, at_home: bool) -> DataFrame:
-        """The links from each visiting (node, weight, cell) to that cell's members; with `at_home` among them too.
-
-        A cell's visitors are split into shifts of a bounded weight, and its members take part in each shift.
-        """
-        visits = store(visits, "visits")
-        shifts = aggregate(visits, "cell", n_shifts=f"ceil(sum(weight) / {self._cell_weight})")
-        visitors = project(visits.join(shifts, "cell"), "node", "cell", shift="pmod(xxhash64(node), n_shifts)", visits="true")
-        hosts = self._cells.join(shifts, "cell", "left" if at_home else "inner")
-        members = project(hosts, "node", "cell", shift="explode(sequence(0L, coalesce(n_shifts, 1) - 1))", visits="false")
-        threshold, schema = self._threshold, arrow_schema(_LINKS)
-
-        def search_cell(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
-            cell = cell.sort_by([("visits", "ascending"), ("node", "ascending")])
-            nodes, sizes, shared = cell["node"].to_numpy(), cell["n_shingles"].to_numpy(), cell["shared"].combine_chunks()
-            sets = TokenSets.of(shared.flatten().to_numpy(), ragged.offsets_of(shared.value_lengths().to_numpy()), sizes)
-            n_members = len(cell) - np.count_nonzero(cell["visits"])
-            queries = np.arange(0 if at_home and key[1].as_py() == 0 else n_members, len(cell))
-            found = np.array(list(sets.links(n_members, queries, threshold, spanning)), np.int64).reshape(-1, 3)
-            query, other, common = found.T.copy()
-            return pa.table([nodes[query], nodes[other], common, sizes[query] + sizes[other] - common], schema=schema)
-
-        taking_part = members.union(visitors).join(self._sets.drop("weight"), "node")
-        return taking_part.groupBy("cell", "shift").applyInArrow(search_cell, _LINKS)
-
-    def _visits(self, travellers: DataFrame) -> DataFrame:
-        """The other cells in which these rows of the routes may find a partner."""
-        stops = aggregate(self._routes.join(self._cells.select("node", "cell"), "node"), "route", "cell", has_rarest="any(is_rarest)")
-        homes = project(self._cells, "node", home="cell")
-        reached = travellers.join(homes, "node").join(stops, "route").where("cell <> home AND (is_rarest OR has_rarest)")
-        return reached.select("node", "weight", "cell").distinct()
-
-    def _node_components(self) -> DataFrame:
-        nearby = project(self._cells.where("second_cell <> cell"), "node", "weight", cell="second_cell")
-        groups = connected_components(self._search(nearby, spanning=True, at_home=True).select("node", "other"))
-        labelled = self._routes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        sizes = aggregate(labelled, "route", "component", size="count(1)")
-        contested = aggregate(sizes, "route", largest="max(struct(size, component)).component", n_groups="count(1)")
-        contested = store(contested.where("n_groups > 1"), "contested-routes")
-        travellers = labelled.join(contested, "route").where("component <> largest")
-        across = self._search(self._visits(travellers), spanning=True, at_home=False)
-        return connected_components(groups.union(across.select("node", "other")))
+        with temporary_folder(documents.sparkSession, "routing") as scratch_dir:
+            prefixes = store(_prefixes(self._sets, self._nodes, self._threshold), "prefixes", scratch_dir)
+            self._routes = _find_routes(prefixes, scratch_dir)
+            self._cells = _deal_into_cells(self._routes, cell_shingles, scratch_dir)
 
     def components(self) -> DataFrame:
         """Per document: doc_id, n_shingles, component_id (the smallest doc_id that links reach) and component_size."""
-        nodes = self._nodes.join(self._node_components(), "node", "left")
-        nodes = store(nodes.withColumn("component", F.coalesce("component", "node")), "node-components")
-        names = aggregate(nodes, "component", lowest_id="min(first_id)", size="sum(n_copies)")
-        named = nodes.select("identity", "component").join(names, "component")
+        nodes = store(_with_component(self._nodes, self._node_components()), "node-components")
+        names = store(aggregate(nodes, "component", lowest_id="min(first_id)", size="sum(n_copies)"), "component-names")
+        named = store(nodes.select("identity", "component").join(names, "component"), "named-sets")
         return project(
             self._rows.join(named, "identity", "left"),
             "doc_id",
@@ -172,8 +163,56 @@ class JaccardJoin:
         once = project(links, "n_common", "n_union", node="least(node, other)", other="greatest(node, other)").distinct()
         named = once.join(project(self._nodes, "node", a="first_id"), "node")
         named = named.join(project(self._nodes, other="node", b="first_id"), "other")
-        ends = project(named, left_id="IF(a <= b, a, b)", right_id="IF(a <= b, b, a)", n_common="n_common", n_union="n_union")
-        return project(ends, "*", similarity="n_common / n_union")
+        ends = ("IF(a <= b, a, b) AS left_id", "IF(a <= b, b, a) AS right_id")
+        return project(named, *ends, "n_common", "n_union", similarity="n_common / n_union")
+
+    def _node_components(self) -> DataFrame:
+        nearby = self._search(self._first_visits(), spanning=True, at_home=True)
+        groups = connected_components(nearby.select("node", "other"))
+        labelled = _with_component(self._routes, groups)
+        sizes = aggregate(labelled, "route", "component", size="count(1)")
+        contested = aggregate(sizes, "route", largest="max_by(component, size)", n_groups="count(1)")
+        contested = store(contested.where("n_groups > 1"), "contested-routes")
+        travellers = labelled.join(contested, "route").where("component <> largest")
+        across = self._search(self._visits(travellers), spanning=True, at_home=False)
+        return connected_components(groups.union(across.select("node", "other")))
+
+    def _first_visits(self) -> DataFrame:
+        """What ties the cells of a large crowd together: its leader visits them all, and each other node one more."""
+        led = project(self._cells, "cell", node="leader").distinct()
+        visits = led.unionByName(project(self._cells, "node", cell="second_cell"))
+        return self._away_from_home(visits)
+
+    def _visits(self, travellers: DataFrame) -> DataFrame:
+        """The cells in which these rows of the routes may find a partner."""
+        placed = self._routes.join(self._cells.select("node", "cell"), "node")
+        stops = store(aggregate(placed, "route", "cell", has_rarest="any(is_rarest)"), "stops")
+        return self._away_from_home(travellers.join(stops, "route").where("is_rarest OR has_rarest"))
+
+    def _away_from_home(self, visits: DataFrame) -> DataFrame:
+        homes = project(self._cells, "node", "weight", home="cell")
+        return store(visits.select("node", "cell").distinct().join(homes, "node").where("cell <> home"), "visits")
+
+    def _search(self, visits: DataFrame, spanning: bool, at_home: bool) -> DataFrame:
+        """The links from each visiting node to its cell's members, and with `at_home` among the members too.
+
+        A cell's visitors are split into shifts of a bounded weight, and its members take part in each shift.
+        """
+        shifts = aggregate(visits, "cell", n_shifts=f"ceil(sum(weight) / {self._cell_weight})")
+        visitors = project(visits.join(shifts, "cell"), "node", "cell", shift="pmod(xxhash64(node), n_shifts)")
+        hosts = self._cells.join(shifts, "cell", "left" if at_home else "inner")
+        members = project(hosts, "node", "cell", shift="explode(sequence(0L, coalesce(n_shifts, 1) - 1))")
+        present = project(members, "*", is_visitor="false").union(project(visitors, "*", is_visitor="true"))
+        threshold, schema = self._threshold, arrow_schema(_LINKS)
+
+        def search(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+            return pa.table(_search_cell(rows, threshold, spanning, at_home and key[1].as_py() == 0), schema=schema)
+
+        return present.join(self._sets.drop("weight"), "node").groupBy("cell", "shift").applyInArrow(search, _LINKS)
+
+
+def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    return rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -183,9 +222,11 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, width: in
     text does. Rows without a doc_id can't be told apart: they link with nothing, and one stays for each distinct text.
     """
     groups = JaccardJoin(documents.where("doc_id IS NOT NULL"), threshold, width).components()
-    dropped = store(aggregate(groups, "doc_id", leads="any(doc_id = component_id)").where("NOT leads"), "near-copies")
-    packed = documents.selectExpr("doc_id", "struct(*) AS document", "IF(doc_id IS NULL, xxhash64(text), 0) AS content")
-    return first_rows(packed.join(dropped, "doc_id", "left_anti"), ["doc_id", "content"], "document.text").select("document.*")
+    followers = aggregate(groups, "doc_id", leads="any(doc_id = component_id)").where("NOT leads")
+    dropped = store(project(followers, name="array(doc_id)"), "near-copies")
+    name = "IF(doc_id IS NULL, array(0L, xxhash64(text)), array(bigint(doc_id)))"
+    staying = project(documents, name=name, document="struct(*)").join(dropped, "name", "left_anti")
+    return first_rows(staying, ["name"], "document.text").select("document.*")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

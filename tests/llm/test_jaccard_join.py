@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from skyledger.llm import ragged
 from skyledger.llm.check_sql import NEAR_DUPLICATE_GROUPS_SQL
@@ -57,7 +58,7 @@ def tangled_texts(seed):
 
 
 def token_sets(sets):
-    hashes = np.array([hash(token) for each in sets for token in each])
+    hashes = np.array([xxh3_64_intdigest(" ".join(token)) >> 1 for each in sets for token in each])
     sizes = np.array(list(map(len, sets)))
     return TokenSets.of(hashes, ragged.offsets_of(sizes), sizes)
 
