@@ -9,7 +9,7 @@ gives the ids. No merges are carried out, and the time is linear in the length o
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property, lru_cache
 from typing import Any
 
@@ -41,7 +41,9 @@ class PrefixEncoder:
         self._n_merges = len(merges)
         letters = {token_id: token for token, token_id in vocabulary.items() if len(token) == 1}
         if word_end:
-            letters |= {token_id: self._as_word(token[0]) for token, token_id in vocabulary.items() if token[1:] == word_end}
+            letters |= {
+                token_id: self._as_word(token[0]) for token, token_id in vocabulary.items() if token[1:] == word_end
+            }
         # For each token that BPE can produce: the rank of the merge that makes it, and that merge's two parts.
         self._origin = dict.fromkeys(letters, (-1, _NO_TOKEN, _NO_TOKEN))
         made_by = {left + right: rank for rank, (left, right) in enumerate(merges)}
@@ -111,15 +113,21 @@ class BpeCodec(Encoder):
         if settings["decoder"] and settings["decoder"]["type"] != "ByteLevel":
             raise ValueError(f"The {settings['decoder']['type']} decoder is not supported")
         cutter = self._front_end(settings).pre_tokenizer
-        if '"ByteLevel"' not in json.dumps(settings["pre_tokenizer"]) or len(cutter.pre_tokenize_str("a b 1 2 . .")) < 6:
+        if '"ByteLevel"' not in json.dumps(settings["pre_tokenizer"]) or len(
+            cutter.pre_tokenize_str("a b 1 2 . .")
+        ) < 6:
             raise ValueError("The pre-tokenizer must cut texts at spaces and map bytes to letters")
 
     @staticmethod
     def _front_end(settings: dict[str, Any]) -> Tokenizer:
-        return Tokenizer.from_str(json.dumps({**settings, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}))
+        """The library's normaliser and pre-tokenizer, without a vocabulary."""
+        return Tokenizer.from_str(
+            json.dumps({**settings, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}})
+        )
 
     @cached_property
-    def _parts(self) -> tuple[Any, Any, Any]:
+    def _steps(self) -> tuple[Callable, Callable, Callable]:
+        """Normalising, cutting into pieces and encoding a piece. They are built once in each worker."""
         settings = json.loads(self.definition)
         front, model = self._front_end(settings), settings["model"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
@@ -128,7 +136,7 @@ class BpeCodec(Encoder):
         return normalize, front.pre_tokenizer.pre_tokenize_str, prefixes.encode
 
     def encode_ordinary(self, chunk: str) -> Sequence[int]:
-        normalize, cut, encode = self._parts
+        normalize, cut, encode = self._steps
         ids = []
         for piece, _ in cut(normalize(chunk)):
             ids += encode(piece)
@@ -139,10 +147,12 @@ class BpeCodec(Encoder):
         """Each id's bytes, null for an unused id and one past the end, and what stands between two tokens."""
         settings = json.loads(self.definition)
         as_bytes = bool(settings["decoder"])
-        spelled = {
-            token_id: bytes(map(BYTE_OF_LETTER.get, token)) if as_bytes and {*token} <= BYTE_OF_LETTER.keys() else token.encode()
-            for token, token_id in (settings["model"]["vocab"] | self.added).items()
-        }
+
+        def spell(token: str) -> bytes:
+            is_mapped = as_bytes and {*token} <= BYTE_OF_LETTER.keys()
+            return bytes(map(BYTE_OF_LETTER.get, token)) if is_mapped else token.encode()
+
+        spelled = {token_id: spell(token) for token, token_id in (settings["model"]["vocab"] | self.added).items()}
         return pa.array(map(spelled.get, range(max(spelled) + 2)), pa.binary()), b"" if as_bytes else b" "
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -177,7 +187,9 @@ def round_trip(documents: DataFrame, codec: BpeCodec) -> DataFrame:
 
     def there_and_back(portion: pa.RecordBatch) -> dict[str, pa.Array]:
         ids, offsets = shared.value.encode(portion["text"])
-        return {"doc_id": portion["doc_id"], "ids": ragged.pack(ids, offsets), "decoded": shared.value.decode(ids, offsets)}
+        return {
+            "doc_id": portion["doc_id"], "ids": ragged.pack(ids, offsets), "decoded": shared.value.decode(ids, offsets)
+        }
 
     return map_portions(texts_of(documents), there_and_back, "doc_id bigint, ids binary, decoded string")
 

@@ -108,10 +108,14 @@ class ByteNetwork(NamedTuple):
         chunks, filters = np.indices(winners.shape)
         for place, table in enumerate(at_filters):
             np.add.at(table, (inputs[winners + place, chunks], filters), at_pooled)
-        return ByteNetwork(at_filters, pooled.T @ at_hidden, at_hidden.sum(0), at_chunk @ hidden, at_chunk.sum(keepdims=True))
+        return ByteNetwork(
+            at_filters, pooled.T @ at_hidden, at_hidden.sum(0), at_chunk @ hidden, at_chunk.sum(keepdims=True)
+        )
 
 
-def fit_network(texts: pa.Array, labels: np.ndarray, steps: int, seed: int = 0, learning_rate: float = 0.02) -> ByteNetwork:
+def fit_network(
+    texts: pa.Array, labels: np.ndarray, steps: int, seed: int = 0, learning_rate: float = 0.02
+) -> ByteNetwork:
     """Fit a network to texts labelled 0 or 1 with Adam. Without examples, every text gets 0.75."""
     rng = np.random.default_rng(seed)
     network = ByteNetwork.untrained((labels.sum() + 3) / (len(labels) + 4), rng)
@@ -119,7 +123,9 @@ def fit_network(texts: pa.Array, labels: np.ndarray, steps: int, seed: int = 0,
     for step in range(1, steps + 1 if len(labels) else 0):
         chosen = rng.choice(len(labels), min(_TEXTS_PER_STEP, len(labels)), replace=False)
         rate = learning_rate * (1 - step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        for weights, slope, mean, square in zip(network, network.gradient(texts.take(chosen), labels[chosen]), means, squares):
+        for weights, slope, mean, square in zip(
+            network, network.gradient(texts.take(chosen), labels[chosen]), means, squares
+        ):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             # The large constant keeps rare bytes, whose gradients are tiny, from getting large weights.

@@ -33,7 +33,8 @@ windows AS (
 ),
 repeats AS (
     SELECT doc_id, count(DISTINCT place + step) AS repeated
-    FROM (FROM windows WHERE three IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1), range(3) steps(step)
+    FROM (FROM windows WHERE three IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1),
+        range(3) steps(step)
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
@@ -47,8 +48,9 @@ FROM texts LEFT JOIN removed USING (doc_id) LEFT JOIN repeats USING (doc_id)
 
 NEAR_DUPLICATE_GROUPS_SQL = f"""
 WITH RECURSIVE shingles AS (
-    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING)
-        AS shingle
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING
+    ) AS shingle
     FROM (
         SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words
         FROM (SELECT doc_id, {_LOWER_WORDS} AS words FROM documents)
@@ -58,7 +60,8 @@ sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN s
 sized AS (FROM shingles JOIN sizes USING (doc_id)),
 links AS (
     SELECT a.doc_id AS one, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
-    GROUP BY one, other, a.n_shingles, b.n_shingles HAVING 100 * count(*) >= 80 * (a.n_shingles + b.n_shingles - count(*))
+    GROUP BY one, other, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 80 * (a.n_shingles + b.n_shingles - count(*))
 ),
 reached AS (
     SELECT doc_id, doc_id AS found FROM documents UNION SELECT doc_id, other FROM reached JOIN links ON found = one

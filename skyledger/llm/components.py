@@ -10,7 +10,9 @@ from skyledger.operators.frames import aggregate, project
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a smaller one has no other edge."""
-    ends = edges.selectExpr("inline(array(struct(node AS id, true AS points), struct(component AS id, false AS points)))")
+    ends = edges.selectExpr(
+        "inline(array(struct(node AS id, true AS points), struct(component AS id, false AS points)))"
+    )
     return aggregate(ends, "id", unsettled="any(points) AND count(1) > 1").where("unsettled").count() == 0
 
 

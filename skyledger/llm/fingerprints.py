@@ -54,7 +54,9 @@ class PrefixHashes:
             terms = values * _powers(base, prime, bits)[: len(values)]
             terms -= terms // np.uint64(prime) * np.uint64(prime)
             # The sums can't overflow, so they are reduced only when they are used.
-            self._arrays.append((prime, ragged.offsets_of(terms.view(np.int64)), _powers(pow(base, -1, prime), prime, bits)))
+            self._arrays.append(
+                (prime, ragged.offsets_of(terms.view(np.int64)), _powers(pow(base, -1, prime), prime, bits))
+            )
 
     def of_spans(self, rows: np.ndarray, starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
         """The hashes of spans that lie within their texts."""
@@ -83,7 +85,9 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
     n_rungs = np.searchsorted(RUNGS, hashes.lengths, "right")
     offsets = ragged.offsets_of(n_rungs)
     rows, rungs = ragged.owners(offsets), RUNGS[ragged.spans(0, n_rungs)]
-    ends = np.stack([hashes.of_spans(rows, 0, rungs), hashes.of_spans(rows, hashes.lengths[rows] - rungs, rungs)], axis=1)
+    ends = np.stack(
+        [hashes.of_spans(rows, 0, rungs), hashes.of_spans(rows, hashes.lengths[rows] - rungs, rungs)], axis=1
+    )
     whole = hashes.of_spans(np.arange(len(texts)), 0, hashes.lengths)
     heads = np.stack([hashes.lengths, whole >> 32, whole], axis=1)
     numbers = np.insert(ends.ravel(), np.repeat(2 * offsets[:-1], 3), heads.ravel()).astype(">u4")
@@ -134,7 +138,9 @@ def common_extension(
     """The exact number of code points for which two texts agree from these starts; 0 for a null or outside start."""
 
     def extend(texts: pa.Array, others: pa.Array, starts: pa.Array, other_starts: pa.Array) -> pa.Array:
-        return pa.array(PrefixHashes(texts).common_extensions(starts.to_numpy(), PrefixHashes(others), other_starts.to_numpy()))
+        return pa.array(
+            PrefixHashes(texts).common_extensions(starts.to_numpy(), PrefixHashes(others), other_starts.to_numpy())
+        )
 
     return text_function(extend, "bigint", _PORTION_BYTES)(left, right, _position(left_start), _position(right_start))
 
@@ -151,7 +157,9 @@ def span_hashes(text: Column | str, starts: Column | str, lengths: Column | str)
         rows = ragged.owners(offsets)
         first, length = (bound.fill_null(-1).to_numpy().astype(np.int64) for bound in asked.flatten().flatten())
         inside = (first >= 0) & (length >= 0) & (length <= hashes.lengths[rows] - first)
-        return pa.ListArray.from_arrays(offsets, pa.array(hashes.of_spans(rows, first * inside, length * inside), mask=~inside))
+        return pa.ListArray.from_arrays(
+            offsets, pa.array(hashes.of_spans(rows, first * inside, length * inside), mask=~inside)
+        )
 
     return text_function(hash_spans, "array<bigint>", _PORTION_BYTES)(text, F.arrays_zip(starts, lengths))
 

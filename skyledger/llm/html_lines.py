@@ -150,7 +150,7 @@ def _parse(html: str) -> tuple[list[Line], list[Element]]:
 
 
 def _find_furniture(elements: Sequence[Element]) -> None:
-    """Some pages wrap everything in a form, or in an element named after its sidebar. Such a wrapper isn't furniture."""
+    """Some pages wrap everything in a form, or in an element named after its sidebar. That isn't furniture."""
     root, *inner = elements
     for element in reversed(inner):
         element.has_headline |= element.tag == "h1"

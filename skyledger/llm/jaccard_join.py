@@ -160,7 +160,9 @@ class JaccardJoin:
         Unlike `components`, this grows with the square of a group of near copies, because its result does.
         """
         links = self._search(self._visits(self._routes), spanning=False, at_home=True)
-        once = project(links, "n_common", "n_union", node="least(node, other)", other="greatest(node, other)").distinct()
+        once = project(
+            links, "n_common", "n_union", node="least(node, other)", other="greatest(node, other)"
+        ).distinct()
         named = once.join(project(self._nodes, "node", a="first_id"), "node")
         named = named.join(project(self._nodes, other="node", b="first_id"), "other")
         ends = ("IF(a <= b, a, b) AS left_id", "IF(a <= b, b, a) AS right_id")

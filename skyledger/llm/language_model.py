@@ -19,7 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import ragged
-from skyledger.llm.corpus import BLOCK_BYTES, Blocks, arrow_schema, held_out, map_portions, read_corpus_table, store, texts_of
+from skyledger.llm.corpus import (
+    BLOCK_BYTES,
+    Blocks,
+    arrow_schema,
+    held_out,
+    map_portions,
+    read_corpus_table,
+    store,
+    texts_of,
+)
 from skyledger.llm.hidden_markov import SYMBOL_TYPE, HiddenMarkov, baum_welch
 from skyledger.llm.words import Words, hash_strings
 from skyledger.operators.frames import aggregate
@@ -164,7 +173,9 @@ def train_language_model(
         raise ValueError("frequent_words leaves no room among the 16-bit word classes")
     texts = texts_of(documents).select("text")
     partial = map_portions(texts, _count_tokens, "key bigint, spelling_class smallint, count bigint", limit=BLOCK_BYTES)
-    vocabulary = store(aggregate(partial, "key", spelling_class="min(spelling_class)", count="sum(count)"), "vocabulary")
+    vocabulary = store(
+        aggregate(partial, "key", spelling_class="min(spelling_class)", count="sum(count)"), "vocabulary"
+    )
     frequent, class_tokens, class_words = _word_classes(vocabulary, frequent_words)
 
     def to_classes(portion: pa.RecordBatch) -> dict[str, pa.Array]:

@@ -68,13 +68,17 @@ def _pack_level(items: DataFrame, level: int, capacity: int, most_open: int, sla
         filled[np.argsort(filled, kind="stable")[most_open:]] = 0
         filled[filled >= capacity - slack] = 0
         first_number = (level << _GROUP_BITS | key[0].as_py()) << _BIN_BITS
-        return pa.table([*group.columns, first_number + bins, offsets.copy(), filled[bins]], [*group.column_names, *_PLACE])
+        return pa.table(
+            [*group.columns, first_number + bins, offsets.copy(), filled[bins]], [*group.column_names, *_PLACE]
+        )
 
     schema = items.withColumns(dict.fromkeys(_PLACE, F.lit(None).cast("bigint"))).schema
     return store(items.groupBy("group").applyInArrow(pack_group, schema), "packed")
 
 
-def _pack_upwards(items: DataFrame, n_groups: int, level: int, capacity: int, group_items: int, fan_in: int) -> DataFrame:
+def _pack_upwards(
+    items: DataFrame, n_groups: int, level: int, capacity: int, group_items: int, fan_in: int
+) -> DataFrame:
     """The items with their final sequence_id and offset, after this level and all above it."""
     placed = _pack_level(items, level, capacity, most_open=max(1, group_items // fan_in), slack=capacity // 256)
     if n_groups == 1:
@@ -91,7 +95,9 @@ def _pack_upwards(items: DataFrame, n_groups: int, level: int, capacity: int, gr
     )
 
 
-def cut_into_pieces(documents: DataFrame, encoder: Encoder, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+def cut_into_pieces(
+    documents: DataFrame, encoder: Encoder, capacity: int = CAPACITY, end_id: int = END_ID
+) -> DataFrame:
     """Per piece: doc_id, piece (from 0), start (the document's ids before it), length and the packed `ids`.
 
     A document is its ids and then `end_id`, so a null or empty text is one piece of one id. Only a document longer
@@ -117,7 +123,9 @@ def cut_into_pieces(documents: DataFrame, encoder: Encoder, capacity: int = CAPA
     return map_portions(texts_of(documents), cut, _PIECES)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_items: int = GROUP_ITEMS, fan_in: int = FAN_IN) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = CAPACITY, group_items: int = GROUP_ITEMS, fan_in: int = FAN_IN
+) -> DataFrame:
     """Per piece: doc_id, piece, start, length, ids_crc32, its sequence_id and its gapless offset there.
 
     Pieces are placed whole and exactly once. Those of repeated rows and of null ids are placed like any other, ties

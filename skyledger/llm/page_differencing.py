@@ -116,7 +116,9 @@ def _outline(pages: pa.Array, trust_markup: bool) -> pa.Array:
 
 
 def _find_template(outlines: pa.Array, neighbours: pa.Array) -> pa.Array:
-    found = (template_lines(**own, neighbours=others) for own, others in zip(outlines.to_pylist(), neighbours.to_pylist()))
+    found = (
+        template_lines(**own, neighbours=others) for own, others in zip(outlines.to_pylist(), neighbours.to_pylist())
+    )
     return pa.array(found, pa.list_(pa.int32()))
 
 

@@ -61,7 +61,9 @@ def _split(rows: DataFrame, shallowest: int, depth: int, max_bytes: int) -> Data
     return aggregate(prefixes.select("slot", "bucket").join(buckets, "bucket"), "slot", shard=f"min({whole})")
 
 
-def build_directory(documents: DataFrame, max_bytes: int = SHARD_BYTES, key: Sequence[str] = ("doc_id",)) -> list[Level]:
+def build_directory(
+    documents: DataFrame, max_bytes: int = SHARD_BYTES, key: Sequence[str] = ("doc_id",)
+) -> list[Level]:
     """Split oversized buckets until every one fits. The texts are read once; the rest works on sums per prefix."""
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
@@ -93,7 +95,9 @@ def assign_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES, key: Seque
         slot, shard = storage.unique_name("slot"), storage.unique_name("shard")
         slots = level.slots.toDF(slot, shard)
         prefix = F.shiftright(_address(key), _HASH_BITS - level.depth)
-        located = located.join(F.broadcast(slots) if level.size <= _BROADCAST_SLOTS else slots, prefix == F.col(slot), "left")
+        located = located.join(
+            F.broadcast(slots) if level.size <= _BROADCAST_SLOTS else slots, prefix == F.col(slot), "left"
+        )
         located = located.drop(slot)
         found.append(shard)
     shard = F.coalesce(*found)
@@ -118,4 +122,6 @@ def write_shards(
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as shards of at most 64 MiB of text, and list from the files where each one went."""
     stored = write_shards(read_corpus_table(spark, data_dir), storage.work_folder(spark, "shards"))
-    return stored.select("doc_id", _text_bytes().alias("n_bytes"), "shard_id", "shard_depth", "shard_bytes", "shard_oversized")
+    return stored.select(
+        "doc_id", _text_bytes().alias("n_bytes"), "shard_id", "shard_depth", "shard_bytes", "shard_oversized"
+    )

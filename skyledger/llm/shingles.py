@@ -88,7 +88,9 @@ def shared_shingles(blocks: Blocks, width: int, threshold: Fraction) -> DataFram
         kept = (counts > 1) & np.repeat(may_link, sizes)
         offsets = ragged.offsets_of(n_shared * may_link)
         rare_first = np.lexsort((counts[kept], ragged.owners(offsets)))
-        shared = pa.ListArray.from_arrays(offsets, sets.hashes[kept][rare_first].view(np.int64), mask=pa.array(~may_link))
+        shared = pa.ListArray.from_arrays(
+            offsets, sets.hashes[kept][rare_first].view(np.int64), mask=pa.array(~may_link)
+        )
         return pa.table({"doc_id": block["doc_id"], "n_shingles": sizes, "shared": shared}, schema)
 
     questions = blocks.grouped().applyInArrow(ask, "block int, bucket int, keys binary, counts binary")

@@ -53,18 +53,21 @@ def _find_ends(spark: SparkSession, folder: str, separator: int, id_type: np.dty
 def _carried_into(summaries: DataFrame, within: str, order: str) -> DataFrame:
     """An exclusive prefix scan: the sum of `n_ended` and the highest `last_end` over the earlier rows."""
     earlier = f"OVER (PARTITION BY {within} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return project(summaries, "*", n_before=f"coalesce(sum(n_ended) {earlier}, 0)", start=f"coalesce(max(last_end) {earlier}, 0)")
+    return project(
+        summaries, "*", n_before=f"coalesce(sum(n_ended) {earlier}, 0)", start=f"coalesce(max(last_end) {earlier}, 0)"
+    )
 
 
 def _stitch(found: DataFrame) -> DataFrame:
     """Per block, the documents before it and the start of its first. Two levels keep a huge file out of one task."""
-    summaries = project(
-        found, "file", "block", run=f"block DIV {_SCAN_WIDTH}", n_ended="size(ends)", last_end="try_element_at(ends, -1)"
-    )
+    ends = {"n_ended": "size(ends)", "last_end": "try_element_at(ends, -1)"}
+    summaries = project(found, "file", "block", run=f"block DIV {_SCAN_WIDTH}", **ends)
     runs = aggregate(summaries, "file", "run", n_ended="sum(n_ended)", last_end="max(last_end)")
     across = project(_carried_into(runs, "file", "run"), "file", "run", n_before_run="n_before", run_start="start")
     joined = _carried_into(summaries, "file, run", "block").join(across, ["file", "run"])
-    return project(joined, "file", "block", n_before="n_before_run + n_before", first_start="greatest(run_start, start)")
+    return project(
+        joined, "file", "block", n_before="n_before_run + n_before", first_start="greatest(run_start, start)"
+    )
 
 
 def count_tokens(
@@ -92,6 +95,5 @@ def count_tokens(
 
 def token_totals(counts: DataFrame) -> DataFrame:
     """Per file of `count_tokens`: n_documents, n_tokens, the longest document, and whether the last one is whole."""
-    return aggregate(
-        counts, "file", n_documents="count(1)", n_tokens="sum(n_tokens)", longest="max(n_tokens)", complete="every(terminated)"
-    )
+    sizes = {"n_documents": "count(1)", "n_tokens": "sum(n_tokens)", "longest": "max(n_tokens)"}
+    return aggregate(counts, "file", **sizes, complete="every(terminated)")

@@ -126,14 +126,17 @@ class ByteLevelEncoder(Encoder):
         super()._require_supported(settings)
         model, cutter = settings["model"], settings["pre_tokenizer"] or {}
         merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
-        is_plain = cutter.get("type") == "ByteLevel" and cutter.get("use_regex", True) and not cutter["add_prefix_space"]
-        if not is_plain or settings["normalizer"] or model.get("end_of_word_suffix") or merged != sorted(merged):
+        is_byte_level = cutter.get("type") == "ByteLevel" and cutter.get("use_regex", True)
+        alters_text = cutter.get("add_prefix_space") or settings["normalizer"] or model.get("end_of_word_suffix")
+        if not is_byte_level or alters_text or merged != sorted(merged):
             raise ValueError("Not a plain byte-level tokenizer with ids in the order of its merges; use BpeCodec")
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
         vocabulary = json.loads(self.definition)["model"]["vocab"]
-        ranks = {bytes(map(BYTE_OF_LETTER.get, token)): rank for token, rank in vocabulary.items() if token not in self.added}
+        ranks = {
+            bytes(map(BYTE_OF_LETTER.get, token)): rank for token, rank in vocabulary.items() if token not in self.added
+        }
         return tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL_PIECES, mergeable_ranks=ranks, special_tokens={})
 
     def encode_ordinary(self, chunk: str) -> Sequence[int]:

@@ -16,14 +16,16 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 ODD_TEXTS = [
-    None, "", " ", " \t\r\n\x0b\x0c", "\n\n", "one", "One  TWO\tthree\n", "Élan ÉLAN İstanbul ΟΔΟΣ ß", "é ́x",
-    "no break   wide\u0085next \x1c", "😀 👩‍👩‍👧 漢字かな ﻿�", "nul\x00byte", "it's we'll 'S ''d 12345 3.14",
+    None, "", " ", " \t\r\n\x0b\x0c", "\n\n", "one", "One  TWO\tthree\n", "Élan ÉLAN İstanbul ΟΔΟΣ ß",
+    "e\u0301 \u0301x", "no\u00a0break \u2003 wide\u0085next \x1c",
+    "😀 👩\u200d👩\u200d👧 漢字かな \ufeff\ufffd", "nul\x00byte", "it's we'll 'S ''d 12345 3.14",
     "a <|endoftext|> b<|startoftext|><|endoftext|>  <|ENDOFTEXT|>", "#*$%&|<> a\na\n a\na\r\n", "x" * 3000,
 ]
 # Names that the operators use for their own columns.
 CLASHING = (
     "block", "key", "count", "node", "cell", "row", "rank", "host", "content", "document", "page", "template", "score",
-    "length", "ids", "group", "slot", "address", "n_bytes", "shard", "kept", "measures", "component_id", "label", "a.b c",
+    "length", "ids", "group", "slot", "address", "n_bytes", "shard", "kept", "measures", "component_id", "label",
+    "a.b c",
 )
 
 _SYLLABLES = ["ta", "re", "mo", "sil", "un", "ke", "dor", "ia", "pel", "vos", "an", "thi", "gu", "lem", "ö"]

@@ -15,20 +15,33 @@ from tokenizers.models import BPE
 from skyledger.llm import ragged, tokenizing
 from skyledger.llm.bpe import BpeCodec, PrefixEncoder, bpe_digests, decode_documents, round_trip
 from skyledger.llm.tokenizing import ByteLevelEncoder, encode_documents, tokenizer_file
-from tests.llm.support import ODD_TEXTS, by_id, document_rows, documents, prose, read_rows, table, with_clashing_columns, write_corpus
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    document_rows,
+    documents,
+    prose,
+    read_rows,
+    table,
+    with_clashing_columns,
+    write_corpus,
+)
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 # Pieces between which normalising, pre-tokenizing and merging can go wrong.
 FRAGMENTS = [
-    " ", " ", " ", "\n", "\t", "\r", " ", " ", "\u0085", "\x1c", "a", "aa", "the", "ing", "S", "'", "'s", "'ll", "7", "42",
-    "²", ".", "!!", "-", "é", "e", "́", "Σ", "İ", "漢", "😀", "ᄀ", "ᅡ", "\x00", "</w>", "<|endoftext|>", "<|", "|>",
+    " ", " ", " ", "\n", "\t", "\r", "\u00a0", "\u2003", "\u0085", "\x1c", "a", "aa", "the", "ing", "S",
+    "'", "'s", "'ll", "7", "42", "²", ".", "!!", "-", "é", "e", "\u0301", "Σ", "İ", "漢", "😀",
+    "\u1100", "\u1161", "\x00", "</w>", "<|endoftext|>", "<|", "|>",
 ]
 
 
 def random_texts(seed, count):
     chance = random.Random(seed)
     anything = [chr(point) for point in range(0, 0x20000, 3) if not 0xD800 <= point < 0xE000]
-    return ["".join(chance.choices(FRAGMENTS + chance.sample(anything, 4), k=chance.randrange(25))) for _ in range(count)]
+    return [
+        "".join(chance.choices(FRAGMENTS + chance.sample(anything, 4), k=chance.randrange(25))) for _ in range(count)
+    ]
 
 
 def encoded(encoder, texts):
@@ -67,7 +80,10 @@ def test_special_tokens_can_be_read_as_ordinary_text():
 @pytest.mark.parametrize("name", [WORDS, BYTES])
 def test_any_ids_decode_as_in_the_library(name):
     chance, library = random.Random(1), Tokenizer.from_file(tokenizer_file(name))
-    rows = [[chance.choice([chance.randrange(256), chance.randrange(51_000), 49407, 50256]) for _ in range(n % 9)] for n in range(500)]
+    rows = [
+        [chance.choice([chance.randrange(256), chance.randrange(51_000), 49407, 50256]) for _ in range(n % 9)]
+        for n in range(500)
+    ]
     codec = BpeCodec(Path(tokenizer_file(name)).read_text())
     decoded = codec.decode(np.array(sum(rows, []), np.uint32), ragged.offsets_of(list(map(len, rows))))
     assert decoded.to_pylist() == [library.decode(ids, skip_special_tokens=False) for ids in rows]

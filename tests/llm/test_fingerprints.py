@@ -13,27 +13,44 @@ from tests.llm.support import CLASHING, ODD_TEXTS, prose, with_clashing_columns
 
 
 def polynomial(span):
-    high, low = (sum((ord(letter) + 1) * pow(base, place, prime) for place, letter in enumerate(span)) % prime for prime, base in POLYNOMIALS)
+    high, low = (
+        sum((ord(letter) + 1) * pow(base, place, prime) for place, letter in enumerate(span)) % prime
+        for prime, base in POLYNOMIALS
+    )
     return high << 32 | low
 
 
 def test_the_moduli_are_prime_and_their_bases_have_no_short_cycle():
     for prime, base in POLYNOMIALS:
         assert all(prime % divisor for divisor in range(2, 50_000))
-        assert all(pow(base, (prime - 1) // divisor, prime) != 1 for divisor in range(3, 50_000) if (prime - 1) % divisor == 0)
+        assert all(
+            pow(base, (prime - 1) // divisor, prime) != 1 for divisor in range(3, 50_000) if (prime - 1) % divisor == 0
+        )
 
 
 def test_a_span_hashes_to_its_polynomial_wherever_it_stands():
     texts = ["ab😀ab\x00", "", "\U0010ffffé😀ab"]
-    spans = [(row, start, stop - start) for row, text in enumerate(texts) for stop in range(len(text) + 1) for start in range(stop + 1)]
+    spans = [
+        (row, start, stop - start)
+        for row, text in enumerate(texts)
+        for stop in range(len(text) + 1)
+        for start in range(stop + 1)
+    ]
     found = PrefixHashes(pa.array(texts)).of_spans(*np.array(spans).T)
     assert found.tolist() == [polynomial(texts[row][start : start + length]) for row, start, length in spans]
 
 
 def test_spans_outside_their_text_have_no_hash(spark):
-    rows = [{"text": "abab", "starts": [0, 2, 4, 3, -1, None, 0], "lengths": [2, 2, 0, 2, 1, 1]}, {"starts": [0], "lengths": [0]}, {}]
-    hashed = small_frame(spark, rows, "text string, starts array<int>, lengths array<int>").select(span_hashes("text", "starts", "lengths"))
-    assert [row[0] for row in hashed.collect()] == [[polynomial("ab"), polynomial("ab"), 0, None, None, None, None], [0], []]
+    rows = [
+        {"text": "abab", "starts": [0, 2, 4, 3, -1, None, 0], "lengths": [2, 2, 0, 2, 1, 1]},
+        {"starts": [0], "lengths": [0]},
+        {},
+    ]
+    asked = small_frame(spark, rows, "text string, starts array<int>, lengths array<int>")
+    hashed = asked.select(span_hashes("text", "starts", "lengths"))
+    assert [row[0] for row in hashed.collect()] == [
+        [polynomial("ab"), polynomial("ab"), 0, None, None, None, None], [0], []
+    ]
 
 
 def test_binary_search_finds_where_two_texts_part(spark):
@@ -42,21 +59,36 @@ def test_binary_search_finds_where_two_texts_part(spark):
     rows = [{"a": a, "b": b, "i": chance.randrange(12), "j": chance.randrange(12)} for a, b in pairs]
     rows.append({"a": f"{long}x", "b": f"..{long}y", "i": 0, "j": 2})
     expected = [len(commonprefix([row["a"][row["i"] :], row["b"][row["j"] :]])) for row in rows]
-    rows += [{"a": None, "b": "a", "i": 0, "j": 0}, {"a": "a", "b": "a", "i": None, "j": 0}, {"a": "aa", "b": "aa", "i": 0, "j": -1}]
-    found = small_frame(spark, rows, "a string, b string, i int, j int").select(common_extension("a", "b", F.col("i"), F.col("j")))
+    rows += [
+        {"a": None, "b": "a", "i": 0, "j": 0},
+        {"a": "a", "b": "a", "i": None, "j": 0},
+        {"a": "aa", "b": "aa", "i": 0, "j": -1},
+    ]
+    found = small_frame(spark, rows, "a string, b string, i int, j int").select(
+        common_extension("a", "b", F.col("i"), F.col("j"))
+    )
     assert [row[0] for row in found.collect()] == [*expected, 0, 0, 0]
 
 
 def test_likeness_is_the_share_of_the_common_start_and_end_rounded_down(spark):
     text, other = prose(1, 500), prose(2, 500)
-    pairs = [(odd, odd or "") for odd in ODD_TEXTS] + [(text, other), (text, None), ("a", "a\x00"), ("aaaa", "aaaaaaaa")]
-    pairs += [(text, text[:start] + "§" + text[stop:]) for start, stop in [(0, 1), (1500, 9999), (0, 1500), (700, 701), (33, 2000)]]
-    rows = with_clashing_columns(small_frame(spark, ({"text": a, "new": b} for a, b in pairs * 2), "text string, new string"))
+    pairs = [(odd, odd or "") for odd in ODD_TEXTS] + [
+        (text, other), (text, None), ("a", "a\x00"), ("aaaa", "aaaaaaaa")
+    ]
+    pairs += [
+        (text, text[:start] + "§" + text[stop:])
+        for start, stop in [(0, 1), (1500, 9999), (0, 1500), (700, 701), (33, 2000)]
+    ]
+    rows = with_clashing_columns(
+        small_frame(spark, ({"text": a, "new": b} for a, b in pairs * 2), "text string, new string")
+    )
     found = compare_versions(rows.withColumn("fingerprint", F.lit(0)), new="new").collect()
     for row in found:
         a, b = row.text or "", row.new or ""
         agreeing = min(len(commonprefix([a, b])) + len(commonprefix([a[::-1], b[::-1]])), len(a), len(b))
         share = 1 if a == b else agreeing / max(len(a), len(b))
-        assert 0.8 * share <= row.near_new <= share and (row.near_new == 1) == (row.fingerprint == row.new_fingerprint) == (a == b)
+        assert 0.8 * share <= row.near_new <= share and (row.near_new == 1) == (
+            row.fingerprint == row.new_fingerprint
+        ) == (a == b)
     assert len(found) == 2 * len(pairs) and all(found[0][name] == "theirs" for name in CLASHING)
     assert compare_versions(rows.limit(0), new="new").collect() == []

@@ -27,7 +27,11 @@ def shingles_of(text, width=5):
 
 def all_links(sets, threshold=Fraction(4, 5)):
     pairs = combinations(enumerate(sets), 2)
-    return {(a, b): len(one & other) for (a, one), (b, other) in pairs if one and len(one & other) >= threshold * len(one | other)}
+    return {
+        (a, b): len(one & other)
+        for (a, one), (b, other) in pairs
+        if one and len(one & other) >= threshold * len(one | other)
+    }
 
 
 def smallest_reachable(nodes, links):
@@ -69,7 +73,9 @@ def test_the_tree_loses_no_link(threshold):
     everything, expected = np.arange(len(sets)), all_links(sets, threshold)
     found = token_sets(sets).links(len(sets), everything, threshold, spanning=False)
     assert {(other, query): common for query, other, common in found} == expected
-    spanning = [(other, query) for query, other, _ in token_sets(sets).links(len(sets), everything, threshold, spanning=True)]
+    spanning = [
+        (other, query) for query, other, _ in token_sets(sets).links(len(sets), everything, threshold, spanning=True)
+    ]
     labels = smallest_reachable(everything, expected)
     assert smallest_reachable(everything, spanning) == labels and len(spanning) == len(sets) - len(set(labels.values()))
 
@@ -85,7 +91,9 @@ def test_components_of_long_paths_and_large_stars(spark):
     path = chance.sample(range(-40, 40), 80)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(100, 400)), (500, 500), (601, 600), (600, 601)]
     labels = smallest_reachable({node for link in links for node in link}, links)
-    found = connected_components(small_frame(spark, ({"x": a, "y": b} for a, b in links), "x bigint, y bigint")).collect()
+    found = connected_components(
+        small_frame(spark, ({"x": a, "y": b} for a, b in links), "x bigint, y bigint")
+    ).collect()
     assert sorted(map(tuple, found)) == sorted((node, label) for node, label in labels.items() if node != label)
 
 
@@ -96,13 +104,17 @@ def test_groups_and_pairs_are_exact_across_many_cells_and_blocks(spark, threshol
     links = all_links(sets, Fraction(str(threshold)))
     labels = smallest_reachable(range(len(texts)), links)
     sizes = Counter(labels.values())
-    join = JaccardJoin(with_clashing_columns(documents(spark, texts)), threshold, width, cell_shingles, block_bytes=15_000)
+    join = JaccardJoin(
+        with_clashing_columns(documents(spark, texts)), threshold, width, cell_shingles, block_bytes=15_000
+    )
     expected = [(doc_id, len(sets[doc_id]), label, sizes[label]) for doc_id, label in labels.items()]
     assert sorted(map(tuple, join.components().collect())) == expected
 
     first = {doc_id: sets.index(own) if own else doc_id for doc_id, own in enumerate(sets)}
     assert {row.doc_id: row.representative_id for row in join.membership().collect()} == first
-    between = [(a, b, common, len(sets[a] | sets[b])) for (a, b), common in links.items() if (first[a], first[b]) == (a, b)]
+    between = [
+        (a, b, common, len(sets[a] | sets[b])) for (a, b), common in links.items() if (first[a], first[b]) == (a, b)
+    ]
     assert sorted(tuple(row)[:4] for row in join.pairs().collect()) == sorted(between)
 
 
@@ -121,9 +133,14 @@ def test_one_row_of_each_group_stays(spark):
 
 
 def test_repeated_and_null_ids_are_rows_like_any_other(spark):
-    rows = [{"doc_id": doc_id, "text": text} for doc_id, text in [(4, "a"), (4, "a"), (None, "a"), (4, "b"), (2, "b"), (None, "c")]]
+    rows = [
+        {"doc_id": doc_id, "text": text}
+        for doc_id, text in [(4, "a"), (4, "a"), (None, "a"), (4, "b"), (2, "b"), (None, "c")]
+    ]
     found = Counter(map(tuple, JaccardJoin(table(spark, rows)).components().collect()))
-    assert found == Counter([(4, 1, 4, 3), (4, 1, 4, 3), (None, 1, 4, 3), (4, 1, 2, 2), (2, 1, 2, 2), (None, 1, None, 1)])
+    assert found == Counter(
+        [(4, 1, 4, 3), (4, 1, 4, 3), (None, 1, 4, 3), (4, 1, 2, 2), (2, 1, 2, 2), (None, 1, None, 1)]
+    )
 
 
 def test_no_documents_give_no_groups(spark):

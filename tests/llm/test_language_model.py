@@ -15,7 +15,8 @@ from skyledger.llm.hidden_markov import SYMBOL_TYPE, HiddenMarkov, corpus_counts
 from skyledger.llm.language_model import Tokens, language_model_scores, train_language_model
 from skyledger.session import small_frame
 from tests.llm.support import (
-    ODD_TEXTS, by_id, document_rows, documents, lower_words_of, prose, read_rows, table, with_clashing_columns, write_corpus,
+    ODD_TEXTS, by_id, document_rows, documents, lower_words_of, prose, read_rows, table, with_clashing_columns,
+    write_corpus,
 )
 
 SEQUENCES = [[0, 3, 1], [], [2], [1, 1, 0, 2, 3], [3, 0, 0]]
@@ -30,12 +31,16 @@ def chain():
 def paths_with_probabilities(chain, symbols):
     for path in product(range(3), repeat=len(symbols)):
         moves = math.prod(chain.transitions[move] for move in pairwise(path))
-        yield path, chain.start[list(path[:1])].prod() * moves * math.prod(chain.emissions[pair] for pair in zip(path, symbols))
+        yield path, chain.start[list(path[:1])].prod() * moves * math.prod(
+            chain.emissions[pair] for pair in zip(path, symbols)
+        )
 
 
 def test_the_forward_recursion_sums_over_all_paths(chain):
     found = chain.log10_likelihoods(np.array(sum(SEQUENCES, [])), ragged.offsets_of(list(map(len, SEQUENCES))))
-    assert 10**found == pytest.approx([sum(chance for _, chance in paths_with_probabilities(chain, each)) for each in SEQUENCES])
+    assert 10**found == pytest.approx(
+        [sum(chance for _, chance in paths_with_probabilities(chain, each)) for each in SEQUENCES]
+    )
 
 
 def test_counts_added_over_partitions_are_the_expectations_over_all_paths(spark, chain):
@@ -43,10 +48,14 @@ def test_counts_added_over_partitions_are_the_expectations_over_all_paths(spark,
     for symbols in filter(None, SEQUENCES):
         paths = dict(paths_with_probabilities(chain, symbols))
         for path, chance in paths.items():
-            events = [(path[0], 0), *((a, 1 + b) for a, b in pairwise(path)), *((a, 4 + b) for a, b in zip(path, symbols))]
+            events = [
+                (path[0], 0), *((a, 1 + b) for a, b in pairwise(path)), *((a, 4 + b) for a, b in zip(path, symbols))
+            ]
             for event in events:
                 expected[event] += chance / sum(paths.values())
-    rows = small_frame(spark, ({"symbols": np.array(each, SYMBOL_TYPE).tobytes()} for each in SEQUENCES), "symbols binary")
+    rows = small_frame(
+        spark, ({"symbols": np.array(each, SYMBOL_TYPE).tobytes()} for each in SEQUENCES), "symbols binary"
+    )
     for partitions in (1, 3):
         assert corpus_counts(rows.repartition(partitions), chain) == pytest.approx(expected, abs=1e-5)
 
@@ -61,7 +70,9 @@ def assert_counts_and_base_scores(found, rows):
         row = found[doc_id]
         assert (row["held_out"], row["n_tokens"], row["train_tokens"]) == (doc_id in held_out, len(own), total)
         assert row["n_known"] == sum(token in counts for token in own)
-        assert row["base_score"] == pytest.approx(sum(math.log10((counts[each] + 1) / (total + len(counts) + 1)) for each in own))
+        assert row["base_score"] == pytest.approx(
+            sum(math.log10((counts[each] + 1) / (total + len(counts) + 1)) for each in own)
+        )
         assert -math.inf < row["score"] < 0
 
 
@@ -80,7 +91,9 @@ def test_the_model_beats_word_frequencies_on_held_out_sample_documents(spark, sa
 def test_latent_states_learn_which_words_keep_company(spark):
     chance = random.Random(3)
     languages = [[f"{letter}{number}" for number in range(20)] for letter in "xy"]
-    model = train_language_model(documents(spark, [" ".join(chance.choices(languages[n % 2], k=100)) for n in range(400)]), n_states=4)
+    model = train_language_model(
+        documents(spark, [" ".join(chance.choices(languages[n % 2], k=100)) for n in range(400)]), n_states=4
+    )
     first, second = (chance.choices(language, k=50) for language in languages)
     apart, mixed = first + second, [word for pair in zip(first, second) for word in pair]
     scores = by_id(model.score(documents(spark, [" ".join(apart), " ".join(mixed), prose(1, 100)])))
@@ -105,11 +118,14 @@ def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     at_first = chances(every_token[:, None])
     assert at_first.sum() == pytest.approx(1)
     for token in range(5):
-        assert chances(np.column_stack([np.full(len(keys), token), every_token])).sum() == pytest.approx(at_first[token])
+        continued = np.column_stack([np.full(len(keys), token), every_token])
+        assert chances(continued).sum() == pytest.approx(at_first[token])
 
 
 def test_without_training_rows_every_token_is_unknown(spark):
     model = train_language_model(with_clashing_columns(documents(spark, [])), passes=1)
     assert model.score(documents(spark, [])).count() == 0
     rows = with_clashing_columns(table(spark, [{"doc_id": None, "text": "a b"}] * 2))
-    assert [tuple(row) for row in model.score(rows).collect()] == [(None, 3, 0, 0, pytest.approx(-3 * math.log10(8192)))] * 2
+    assert [tuple(row) for row in model.score(rows).collect()] == [
+        (None, 3, 0, 0, pytest.approx(-3 * math.log10(8192)))
+    ] * 2

@@ -10,10 +10,26 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from skyledger.llm.packing import best_fit, build_sequences, cut_into_pieces, pack_documents, pack_pieces, packed_sequences
+from skyledger.llm.packing import (
+    best_fit,
+    build_sequences,
+    cut_into_pieces,
+    pack_documents,
+    pack_pieces,
+    packed_sequences,
+)
 from skyledger.llm.tokenizing import ByteLevelEncoder, tokenizer_file
 from skyledger.session import small_frame
-from tests.llm.support import ODD_TEXTS, document_rows, documents, prose, read_rows, table, with_clashing_columns, write_corpus
+from tests.llm.support import (
+    ODD_TEXTS,
+    document_rows,
+    documents,
+    prose,
+    read_rows,
+    table,
+    with_clashing_columns,
+    write_corpus,
+)
 from tests.support import assert_same_rows
 
 
@@ -47,7 +63,10 @@ def fills_of(layout, capacity):
 
 
 def pieces_of_lengths(spark, lengths):
-    rows = ({"doc_id": doc_id, "piece": 0, "start": 0, "length": length, "ids": b""} for doc_id, length in enumerate(lengths))
+    rows = (
+        {"doc_id": doc_id, "piece": 0, "start": 0, "length": length, "ids": b""}
+        for doc_id, length in enumerate(lengths)
+    )
     return small_frame(spark, rows, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
@@ -82,7 +101,9 @@ def test_the_query_cuts_only_long_documents_and_packs_as_well_as_one_best_fit(sp
 
 
 def test_sequences_hold_the_ids_of_repeated_rows_and_null_ids_too(spark, ids_of):
-    rows = [{"doc_id": doc_id, "text": text} for text in (None, "one", prose(1, 5), prose(2, 9)) for doc_id in (None, 1, 1)]
+    rows = [
+        {"doc_id": doc_id, "text": text} for text in (None, "one", prose(1, 5), prose(2, 9)) for doc_id in (None, 1, 1)
+    ]
     encoder = ByteLevelEncoder.load(spark, tokenizer_file("byte_bpe_50k.json"))
     pieces = cut_into_pieces(with_clashing_columns(table(spark, rows).coalesce(2)), encoder, capacity=64)
     sequences = build_sequences(pieces, pack_pieces(pieces, capacity=64)).collect()

@@ -34,12 +34,18 @@ def test_the_alignment_is_a_longest_common_subsequence(most_cells):
 @pytest.mark.parametrize(
     ("html", "lines"),
     [
-        ("plain 1 < 2 &amp;&#32;&lt;b&gt; &eacute;&nbsp; x&#xD800;", ["plain 1 < 2 & <b> é x�"]),
+        ("plain 1 < 2 &amp;&#32;&lt;b&gt; &eacute;&nbsp; x&#xD800;", ["plain 1 < 2 & <b> é x\ufffd"]),
         ("<P>in<B>li</b>ne\n\ttext<br/>next<p>open<li>item</ul></b>", ["inline text", "next", "open", "item"]),
         ('<title>t</title><script>a="</p>"</script><!-- <p>c --><style>p{}</style><p title="a>b">seen', ["seen"]),
         ("<header>h</header><nav>n</nav><p>text<button>b</button> on<form>f</form><footer>c", ["text on"]),
-        ("<div class='cookie-bar'>c</div><div id=comments>r</div><p hidden>h<p class=adverb>text<p><a href=x>link</a>", ["text"]),
-        ("<p>out<article><header><h1>Head</h1></header><p><a>link</a><div class=ad>a</div><article>reply", ["Head", "link"]),
+        (
+            "<div class='cookie-bar'>c</div><p id=comments>r<p hidden>h<p class=adverb>text<p><a href=x>link</a>",
+            ["text"],
+        ),
+        (
+            "<p>out<article><header><h1>Head</h1></header><p><a>link</a><div class=ad>a</div><article>reply",
+            ["Head", "link"],
+        ),
         ("<aside><article>a long teaser</article></aside><main><p>text</main><p>out", ["text"]),
         ("<form><div class=with-sidebar><article>text<aside>s</aside></article></div></form>", ["text"]),
         ("<form><nav>n</nav><h1>Head</h1><p>text</form>", ["Head", "text"]),
@@ -53,7 +59,9 @@ def test_the_alignment_is_a_longest_common_subsequence(most_cells):
     ids=range(15),
 )
 def test_lines_of_one_page(html, lines):
-    assert [line.text for line in around_headline([line for line in page_lines(html) if not line.is_furniture])] == lines
+    assert [
+        line.text for line in around_headline([line for line in page_lines(html) if not line.is_furniture])
+    ] == lines
 
 
 def unmarked_page(section, article):
@@ -64,7 +72,9 @@ def unmarked_page(section, article):
 
 def texts_of(spark, pages):
     rows = [{"page_id": number, "url": url, "html": html} for number, (url, html) in enumerate(pages)]
-    found = by_id(extract_main_text(with_clashing_columns(table(spark, rows, "pages")).selectExpr("*", "1 AS text")), "page_id")
+    found = by_id(
+        extract_main_text(with_clashing_columns(table(spark, rows, "pages")).selectExpr("*", "1 AS text")), "page_id"
+    )
     assert all(row[name] == "theirs" for row in found.values() for name in CLASHING)
     return [found[number]["text"] for number in range(len(pages))]
 
@@ -73,10 +83,15 @@ def test_each_sections_template_goes_across_the_runs_of_a_large_host(spark, monk
     monkeypatch.setattr(page_differencing, "_RUN_PAGES", 8)
     sections = ["news", "recipes", "sport"] * 15
     # The last line is the template's own words, quoted out of order.
-    articles = [[prose(number, 20), prose(-number - 100, 30), f"Welcome to {section}"] for number, section in enumerate(sections)]
+    articles = [
+        [prose(number, 20), prose(-number - 100, 30), f"Welcome to {section}"]
+        for number, section in enumerate(sections)
+    ]
     articles = [article if number == 7 else article[:2] for number, article in enumerate(articles)]
     hosts = ["http://site.example", "https://SITE.example"]
-    pages = [(f"{hosts[n % 2]}/{section}/{n}#top", unmarked_page(section, articles[n])) for n, section in enumerate(sections)]
+    pages = [
+        (f"{hosts[n % 2]}/{section}/{n}#top", unmarked_page(section, articles[n])) for n, section in enumerate(sections)
+    ]
     assert texts_of(spark, pages) == [" ".join(article) for article in articles]
 
 
@@ -84,9 +99,12 @@ def test_copies_strangers_and_odd_rows_delete_nothing_of_an_article(spark):
     story, other = prose(1, 30_000), prose(2, 20)
     page, whole = unmarked_page("x", [story]), f"Welcome to x All about x {story} Write to x"
     cases = [
-        ("http://a.example/1", page, story), ("http://a.example/1", page, story), ("http://a.example/1?ref=2", page, story),
-        ("http://a.example/2", unmarked_page("x", [other]), other), ("http://b.example/1", page, whole), (None, page, whole),
-        ("", unmarked_page("x", []), "Welcome to x All about x Write to x"), ("http://c.example/", None, ""), ("::", "", ""),
+        ("http://a.example/1", page, story), ("http://a.example/1", page, story), (
+            "http://a.example/1?ref=2", page, story
+        ),
+        ("http://a.example/2", unmarked_page("x", [other]), other), ("http://b.example/1", page, whole),
+        (None, page, whole), ("", unmarked_page("x", []), "Welcome to x All about x Write to x"),
+        ("http://c.example/", None, ""), ("::", "", ""),
     ]
     assert texts_of(spark, [case[:2] for case in cases]) == [text for *_, text in cases]
     assert texts_of(spark, []) == []
@@ -94,7 +112,10 @@ def test_copies_strangers_and_odd_rows_delete_nothing_of_an_article(spark):
 
 def test_a_declared_article_loses_only_what_all_its_neighbours_have(spark):
     articles = [[prose(number, 30), *["A saying that two quote."] * (number in (3, 4))] for number in range(8)]
-    pages = [(f"http://a.example/{n}", f"<article><p>{'<p>'.join(lines)}<p>Tell a friend") for n, lines in enumerate(articles)]
+    pages = [
+        (f"http://a.example/{n}", f"<article><p>{'<p>'.join(lines)}<p>Tell a friend")
+        for n, lines in enumerate(articles)
+    ]
     assert texts_of(spark, pages) == [" ".join(lines) for lines in articles]
 
 

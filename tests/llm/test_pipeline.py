@@ -13,7 +13,9 @@ def shouting(seed):
 def test_every_stage_takes_effect_and_hands_on_the_documents_columns(spark, tmp_path):
     good = [f"{prose(seed, 80)}\nSubscribe for more" for seed in range(30)]
     copies = [good[3], f"Copied: {good[4]}"]
-    rows = document_rows([*good, prose("long", 5000), *map(shouting, range(100, 120)), *copies, "again and " * 60, *ODD_TEXTS])
+    rows = document_rows(
+        [*good, prose("long", 5000), *map(shouting, range(100, 120)), *copies, "again and " * 60, *ODD_TEXTS]
+    )
     rows += [rows[0], rows[1] | {"lang": None, "source": None, "n_chars": None, "doc_id": 900}]
     labels = [{"doc_id": doc_id, "quality": int(doc_id <= 30)} for doc_id in range(0, 51, 2)]
     data_dir = write_corpus(tmp_path, documents=rows, labels=labels)
@@ -26,7 +28,9 @@ def test_every_stage_takes_effect_and_hands_on_the_documents_columns(spark, tmp_
         kept.append(sorted(row.doc_id for row in docs.collect()))
     assert kept == [[0, *range(53), 900], [0, *range(31), 51, 52, 900], list(range(31))]
     assert not any("Subscribe" in row.text for row in docs.collect())
-    assert sorted(corpus_pipeline.run(spark, data_dir).collect()) == sorted(corpus_pipeline.STAGES[-1][1](spark, docs, data_dir).collect())
+    assert sorted(corpus_pipeline.run(spark, data_dir).collect()) == sorted(
+        corpus_pipeline.STAGES[-1][1](spark, docs, data_dir).collect()
+    )
 
 
 def test_an_empty_corpus_packs_into_nothing(spark, tmp_path):

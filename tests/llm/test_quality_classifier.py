@@ -28,21 +28,28 @@ def examples(count):
 @pytest.fixture(scope="module")
 def network(spark):
     rows, labels = examples(120)
-    return train_quality_classifier(with_clashing_columns(table(spark, rows)), table(spark, labels, "labels"), steps=150)
+    return train_quality_classifier(
+        with_clashing_columns(table(spark, rows)), table(spark, labels, "labels"), steps=150
+    )
 
 
 @pytest.mark.parametrize("length", [0, 1, 255, 256, 257, 480, 481, 5000])
 def test_every_stretch_of_a_text_lies_whole_in_some_chunk(length):
     text = prose(length, 2000).replace("ö", "o")[:length]
     inputs, offsets = cover_with_chunks(pa.array(["before", text, "after"]))
-    chunks = [bytes(value % 256 for value in chunk if value < 512).decode() for chunk in inputs.T[offsets[1] : offsets[2]].tolist()]
+    chunks = [
+        bytes(value % 256 for value in chunk if value < 512).decode()
+        for chunk in inputs.T[offsets[1] : offsets[2]].tolist()
+    ]
     assert all(chunk in text and len(chunk) == min(length, CHUNK_BYTES) for chunk in chunks) and chunks
     assert all(any(text[start : start + 32] in chunk for chunk in chunks) for start in range(length))
 
 
 def test_the_gradient_is_the_slope_of_the_loss():
     chance = np.random.default_rng(0)
-    network = ByteNetwork(*(chance.normal(scale=0.1, size=weights.shape) for weights in ByteNetwork.untrained(0.5, chance)))
+    network = ByteNetwork(
+        *(chance.normal(scale=0.1, size=weights.shape) for weights in ByteNetwork.untrained(0.5, chance))
+    )
     texts, labels = pa.array([prose(1, 100), "", stutter(2, 12)]), np.array([1, 0, 0])
 
     def loss(changed):
@@ -56,12 +63,17 @@ def test_the_gradient_is_the_slope_of_the_loss():
 
 def test_junk_counts_wherever_it_stands_in_a_long_text(spark, network):
     good, junk = prose(900, 20_000), stutter(901, 60_000)
-    scores = [row.score for row in score_quality(documents(spark, [good, junk, f"{good} {junk}", f"{junk} {good}"]), network).collect()]
+    scores = [
+        row.score
+        for row in score_quality(documents(spark, [good, junk, f"{good} {junk}", f"{junk} {good}"]), network).collect()
+    ]
     assert scores[0] > 0.9 and max(scores[1:]) < 0.3
 
 
 def test_odd_rows_get_a_score_and_keep_their_columns(spark, network):
-    rows = with_clashing_columns(table(spark, [{"text": text} for text in [*ODD_TEXTS, stutter(500, 60), prose(501, 60)] * 2]))
+    rows = with_clashing_columns(
+        table(spark, [{"text": text} for text in [*ODD_TEXTS, stutter(500, 60), prose(501, 60)] * 2])
+    )
     scored = score_quality(rows, network).collect()
     scores = {row.text: row.score for row in scored}
     assert all(0 <= row.score <= 1 and row.score == pytest.approx(scores[row.text]) for row in scored)
@@ -73,7 +85,9 @@ def test_odd_rows_get_a_score_and_keep_their_columns(spark, network):
 def test_the_sample_keeps_both_bounds_and_ignores_unusable_labels(spark):
     rows = table(spark, document_rows(["x" * size for size in range(50)]) * 2)
     odd = [{"doc_id": None, "quality": 1}, {"doc_id": 1, "quality": None}, {"doc_id": 2, "quality": 7}]
-    labels = table(spark, [*odd, *({"doc_id": doc_id, "quality": label} for doc_id in range(3, 50) for label in (0, 1))], "labels")
+    labels = table(
+        spark, [*odd, *({"doc_id": doc_id, "quality": label} for doc_id in range(3, 50) for label in (0, 1))], "labels"
+    )
     assert len(training_sample(rows, labels, max_rows=9, max_bytes=10_000)) == 9
     small = training_sample(rows, labels, max_rows=100, max_bytes=12).to_pylist()
     assert small == [{"text": "x" * size, "label": 0.5} for size in (3, 4, 5)]
@@ -81,12 +95,16 @@ def test_the_sample_keeps_both_bounds_and_ignores_unusable_labels(spark):
 
 def test_without_labels_everything_is_kept(spark):
     rows = documents(spark, ODD_TEXTS)
-    assert keep_good_documents(rows, train_quality_classifier(rows, table(spark, [], "labels"))).count() == len(ODD_TEXTS)
+    assert keep_good_documents(
+        rows, train_quality_classifier(rows, table(spark, [], "labels"))
+    ).count() == len(ODD_TEXTS)
 
 
 def test_held_out_labels_other_columns_and_row_order_change_no_score(spark, tmp_path_factory):
     rows, labels = examples(40)
-    flipped = [label | {"quality": label["quality"] ^ (crc32(str(label["doc_id"]).encode()) % 4 == 2)} for label in labels]
+    flipped = [
+        label | {"quality": label["quality"] ^ (crc32(str(label["doc_id"]).encode()) % 4 == 2)} for label in labels
+    ]
     renamed = [row | {"lang": None, "source": str(row["doc_id"])} for row in reversed(rows)]
     first, second = (
         by_id(quality_scores(spark, write_corpus(tmp_path_factory.mktemp("corpus"), documents=some, labels=marks)))

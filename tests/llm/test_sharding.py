@@ -6,7 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm.sharding import assign_shards, build_directory, document_shards, write_shards
-from tests.llm.support import CLASHING, ODD_TEXTS, by_id, document_rows, documents, prose, read_rows, table, with_clashing_columns
+from tests.llm.support import (
+    CLASHING,
+    ODD_TEXTS,
+    by_id,
+    document_rows,
+    documents,
+    prose,
+    read_rows,
+    table,
+    with_clashing_columns,
+)
 
 
 def split_recursively(rows, limit, bucket=1):
@@ -43,10 +53,13 @@ def test_equal_and_null_keys_stay_together_and_other_columns_survive(spark):
     rows = [{"doc_id": doc_id, "text": "ten bytes."} for doc_id in [None] * 4 + [7] * 4 + [8]]
     assigned = assign_shards(with_clashing_columns(table(spark, rows)).withColumn("shard_id", F.lit("old")), 25)
     found = assigned.collect()
-    assert {(row.doc_id, row.shard_bytes, row.shard_oversized) for row in found} == {(None, 40, True), (7, 40, True), (8, 10, False)}
+    sizes = {(row.doc_id, row.shard_bytes, row.shard_oversized) for row in found}
+    assert sizes == {(None, 40, True), (7, 40, True), (8, 10, False)}
     assert len(found) == 9 and len({row.shard_id for row in found}) == 3
     assert all(found[0][name] == "theirs" for name in CLASHING)
-    assert not any(word in assigned._jdf.queryExecution().executedPlan().toString() for word in ("Python", "Arrow", "Pandas"))
+    assert not any(
+        word in assigned._jdf.queryExecution().executedPlan().toString() for word in ("Python", "Arrow", "Pandas")
+    )
 
 
 def test_each_shard_is_one_file_and_the_files_hold_every_row(spark, tmp_path):

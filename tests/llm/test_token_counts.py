@@ -29,7 +29,14 @@ def test_documents_are_stitched_across_blocks_and_runs_of_blocks(spark, tmp_path
     chance = random.Random(1)
     lengths = [0, 0, 5, 6, 300, 0, *(chance.randrange(20) for _ in range(30))]
     many = [token for length in lengths for token in [*chance.choices([0x0100, 0x0001, 9], k=length), END]]
-    files = {"a.bin": many, "copy [1] 100%.bin": many, "open.bin": [1, END] + [2] * 40, "none.bin": [3] * 14, "end.bin": [END], "nil": []}
+    files = {
+        "a.bin": many,
+        "copy [1] 100%.bin": many,
+        "open.bin": [1, END] + [2] * 40,
+        "none.bin": [3] * 14,
+        "end.bin": [END],
+        "nil": [],
+    }
     for name, ids in files.items():
         (tmp_path / name).write_bytes(np.array(ids, id_type).tobytes() + b"\x01" * (name == "open.bin"))
     counts = count_tokens(spark, str(tmp_path), END, id_type, block_tokens)
