@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 from skyledger.llm import ragged
 from skyledger.llm.corpus import map_portions, texts_of
@@ -35,6 +36,8 @@ _BYTE_LEVEL_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 
 # When a worker's remembered words and ids outgrow this, it forgets the later half, which holds the rarer ones.
 _MEMORY_BYTES = 24 << 20
+# The pattern matcher of tiktoken overflows its stack on a run of a million white space characters.
+_MOST_WHITE_SPACE = 500_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -139,7 +142,17 @@ class ByteLevelEncoder(Encoder):
         }
         return tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL_PIECES, mergeable_ranks=ranks, special_tokens={})
 
+    @cached_property
+    def _library(self) -> Tokenizer:
+        library = Tokenizer.from_str(self.definition)
+        library.encode_special_tokens = True
+        library.no_truncation()
+        library.no_padding()
+        return library
+
     def encode_ordinary(self, chunk: str) -> Sequence[int]:
+        if len(chunk) > _MOST_WHITE_SPACE and sum(map(str.isspace, chunk)) > _MOST_WHITE_SPACE:
+            return self._library.encode(chunk, add_special_tokens=False).ids
         return self._encoding.encode_ordinary(chunk)
 
 

@@ -70,6 +70,11 @@ def test_ids_equal_the_librarys_also_while_words_are_forgotten(kind, name, monke
         assert encoded(encoder, texts) == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_a_million_line_breaks_in_a_row_are_encoded():
+    text, path = "a" + "\n" * 1_100_000 + "b", tokenizer_file(BYTES)
+    assert encoded(ByteLevelEncoder(Path(path).read_text()), [text]) == [Tokenizer.from_file(path).encode(text).ids]
+
+
 def test_special_tokens_can_be_read_as_ordinary_text():
     library = Tokenizer.from_file(tokenizer_file(BYTES))
     library.encode_special_tokens = True
