@@ -1,6 +1,7 @@
 """The stages together, on a corpus in which each has something to decide."""
 
 import corpus_pipeline
+from skyledger.llm.__main__ import main
 from skyledger.llm.corpus import read_corpus_table, store
 from tests.llm.support import ODD_TEXTS, document_rows, prose, with_clashing_columns, write_corpus
 
@@ -35,3 +36,9 @@ def test_every_stage_takes_effect_and_hands_on_the_documents_columns(spark, tmp_
 
 def test_an_empty_corpus_packs_into_nothing(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).count() == 0
+
+
+def test_a_single_job_runs_from_the_command_line(spark, tmp_path):
+    data_dir = write_corpus(tmp_path, documents=document_rows(["two words"]))
+    main(["quality_verdicts", "--data", data_dir, "--output", f"{data_dir}/verdicts"])
+    assert spark.read.parquet(f"{data_dir}/verdicts").first().n_words == 2
