@@ -82,10 +82,16 @@ def _hash_lines(portion: pa.RecordBatch) -> dict[str, pa.Array]:
     line_offsets = lines.offsets.to_numpy()
     words = Words.of(lines.flatten())
     plain = pc.replace_substring_regex(pc.utf8_lower(words.spellings), "[0-9]+", "0")
-    normalised = pc.binary_join(pa.ListArray.from_arrays(words.offsets, plain.take(words.codes)), pa.scalar(" ", plain.type))
+    normalised = pc.binary_join(
+        pa.ListArray.from_arrays(words.offsets, plain.take(words.codes)), pa.scalar(" ", plain.type)
+    )
     has_word = words.counts > 0
     offsets = ragged.offsets_of(has_word)[line_offsets]
-    fields = {"numbers": ragged.spans(0, np.diff(line_offsets)), "hashes": hash_strings(normalised).view(np.int64), "words": words.counts}
+    fields = {
+        "numbers": ragged.spans(0, np.diff(line_offsets)),
+        "hashes": hash_strings(normalised).view(np.int64),
+        "words": words.counts,
+    }
     listed = {name: pa.ListArray.from_arrays(offsets, values[has_word]) for name, values in fields.items()}
     return {"host": portion["host"], "content": portion["content"], **listed}
 
@@ -98,9 +104,13 @@ def _lines_to_remove(keyed: DataFrame, rules: QualityRules) -> DataFrame:
     occurrences = project(contents, "host", hash="explode(array_distinct(hashes))")
     counted = aggregate(occurrences, "host", "hash", documents="count(1)").where(F.col("documents") > rules.max_line_documents)
     frequent = counted.join(hosts, "host").where(f"100 * documents > {rules.max_line_percent} * host_documents")
-    lines = contents.selectExpr("host", "content", "inline(arrays_zip(numbers, hashes, words)) AS (number, hash, n_words)")
+    lines = contents.selectExpr(
+        "host", "content", "inline(arrays_zip(numbers, hashes, words)) AS (number, hash, n_words)"
+    )
     removed = lines.join(store(frequent.select("host", "hash"), "frequent-lines"), ["host", "hash"], "left_semi")
-    losses = aggregate(removed, "host", "content", removed_lines="sort_array(collect_list(number))", n_removed_words="sum(n_words)")
+    losses = aggregate(
+        removed, "host", "content", removed_lines="sort_array(collect_list(number))", n_removed_words="sum(n_words)"
+    )
     return store(losses, "removed-lines")
 
 
@@ -113,7 +123,8 @@ def _judge(documents: DataFrame, carried: str, host: str, rules: QualityRules) -
         F.xxhash64(text).alias("content"),
         text.alias("text"),
     )
-    measure = text_function(_measure, ", ".join(f"{name} bigint" for name in MEASURES))
+    # Marked as nondeterministic, the measures aren't computed a second time for a filter on the verdict.
+    measure = text_function(_measure, ", ".join(f"{name} bigint" for name in MEASURES)).asNondeterministic()
     measured = keyed.withColumn("measures", measure("text")).select("document", "host", "content", "measures.*")
     # The losses have a row per document and grow with the corpus, so they are never broadcast.
     judged = project(
