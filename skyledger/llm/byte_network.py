@@ -123,9 +123,8 @@ def fit_network(
     for step in range(1, steps + 1 if len(labels) else 0):
         chosen = rng.choice(len(labels), min(_TEXTS_PER_STEP, len(labels)), replace=False)
         rate = learning_rate * (1 - step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        for weights, slope, mean, square in zip(
-            network, network.gradient(texts.take(chosen), labels[chosen]), means, squares
-        ):
+        slopes = network.gradient(texts.take(chosen), labels[chosen])
+        for weights, slope, mean, square in zip(network, slopes, means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             # The large constant keeps rare bytes, whose gradients are tiny, from getting large weights.

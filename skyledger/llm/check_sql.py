@@ -41,7 +41,7 @@ SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')
     len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
     (SELECT count(*) - count(DISTINCT line) FROM lines WHERE lines.doc_id = texts.doc_id) AS n_dup_lines,
     coalesce(repeated, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
-    NOT base_failed AND coalesce(n_words - lost >= 25 AND 100 * lost <= 70 * n_words, true) AS kept,
+    NOT base_failed AND coalesce(n_words - lost >= 50 AND 100 * lost <= 70 * n_words, true) AS kept,
     coalesce(lost, 0) AS n_removed_words, coalesce(numbers, []) AS removed_lines
 FROM texts LEFT JOIN removed USING (doc_id) LEFT JOIN repeats USING (doc_id)
 """

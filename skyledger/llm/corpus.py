@@ -22,7 +22,9 @@ from skyledger.sources import storage
 PORTION_BYTES = 4 << 20
 BLOCK_BYTES = 8 << 20
 
-# Beyond this many blocks, a task takes several, one after the other.
+# A task takes several blocks, one after the other, once there are enough to keep every core busy.
+_BLOCKS_PER_TASK = 8
+_TASKS_PER_CORE = 4
 _MOST_TASKS = 200_000
 _WHILE_STORING = {
     # Once rows are stored, the shuffle files that led to them are of no more use.
@@ -36,9 +38,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(storage.literal_path(f"{data_dir}/{name}.parquet"))
 
 
-def texts_of(documents: DataFrame, *more: str | Column) -> DataFrame:
-    """doc_id, text and `more`. A null text is empty."""
-    return documents.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"), *more)
+def whole_text(column: Column | str = "text") -> Column:
+    """A text as the operators read it: null is empty, and bytes that aren't UTF-8 are replacement characters."""
+    return F.coalesce(F.make_valid_utf8(column), F.lit(""))
+
+
+def texts_of(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
 
 
 def held_out(folds: int, fold: int) -> Column:
@@ -85,16 +91,21 @@ def map_portions(
     return rows.mapInArrow(run, ddl)
 
 
-def text_function(work: Callable[..., pa.Array], result_type: str, limit: int = PORTION_BYTES) -> Callable[..., Column]:
-    """A column function that applies `work` to its arguments portion by portion. Null texts arrive as empty ones."""
+def text_function(
+    work: Callable[..., pa.Array], result_type: str, limit: int = PORTION_BYTES, n_texts: int = 1, once: bool = False
+) -> Callable[..., Column]:
+    """A column function that applies `work` portion by portion. Its first `n_texts` arguments are whole texts.
+
+    With `once` it is marked as nondeterministic, which keeps Spark from computing it again for a filter on its result.
+    """
 
     def run(*columns: pa.Array) -> pa.Array:
-        is_text = [pa.types.is_string(column.type) or pa.types.is_large_string(column.type) for column in columns]
-        columns = [column.fill_null("") if text else column for column, text in zip(columns, is_text)]
-        cuts = list(portions(*(column for column, text in zip(columns, is_text) if text), limit=limit))
+        cuts = portions(*columns[:n_texts], limit=limit)
         return pa.concat_arrays([work(*(column[cut] for column in columns)) for cut in cuts])
 
-    return F.arrow_udf(run, result_type)
+    function = F.arrow_udf(run, result_type)
+    function = function.asNondeterministic() if once else function
+    return lambda *columns: function(*map(whole_text, columns[:n_texts]), *columns[n_texts:])
 
 
 @dataclass(frozen=True)
@@ -102,20 +113,24 @@ class Blocks:
     """Documents dealt evenly into `count` blocks, each small enough to be worked on in memory.
 
     This is how texts meet a table that is too large to broadcast without being exploded into a row per word: each
-    block asks once for each of its distinct keys, and is then grouped together with its answers.
+    block asks once for each of its distinct keys, and is then grouped together with its answers. Rows are dealt by a
+    hash of id and text, so copies, a large source and rows without an id all spread out.
     """
 
     rows: DataFrame
     count: int
+    n_tasks: int
 
     @classmethod
     def of(cls, documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
         texts = texts_of(documents)
         total = texts.selectExpr("coalesce(sum(octet_length(text) + 64), 0)").first()[0]
-        count = max(math.ceil(total / block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
-        return cls(texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")), count)
+        cores = texts.sparkSession.sparkContext.defaultParallelism
+        count = max(math.ceil(total / block_bytes), cores)
+        n_tasks = min(count, max(count // _BLOCKS_PER_TASK, cores * _TASKS_PER_CORE), _MOST_TASKS)
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
+        return cls(texts.withColumn("block", block), count, n_tasks)
 
     def grouped(self, rows: DataFrame | None = None, by: str = "block") -> GroupedData:
-        """The documents, or other `rows`, grouped by a column of numbers below `count`, with one task per number."""
-        tasks = min(self.count, _MOST_TASKS)
-        return (self.rows if rows is None else rows).repartitionById(tasks, by).groupBy(by)
+        """The documents, or other `rows`, grouped by a column of numbers below `count`, dealt in turn to the tasks."""
+        return (self.rows if rows is None else rows).repartitionById(self.n_tasks, by).groupBy(by)

@@ -55,9 +55,8 @@ class CountTree:
         self._levels = [_Level(points[self._members], sizes[self._members])]
         while len((top := self._levels[0]).corners) > _FANOUT:
             firsts = np.arange(0, len(top.corners), _FANOUT)
-            self._levels.insert(
-                0, _Level(np.maximum.reduceat(top.corners, firsts), np.minimum.reduceat(top.least_sizes, firsts))
-            )
+            corners = np.maximum.reduceat(top.corners, firsts)
+            self._levels.insert(0, _Level(corners, np.minimum.reduceat(top.least_sizes, firsts)))
 
     def search(self, points: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> list[np.ndarray]:
         """For each query point, the members that the bound can't rule out. All queries descend together."""
@@ -84,14 +83,13 @@ class TokenSets:
     def of(cls, hashes: np.ndarray, offsets: np.ndarray, sizes: np.ndarray) -> TokenSets:
         n_groups = int(np.clip(sizes.max() // _TOKENS_PER_GROUP, _FEWEST_GROUPS, _MOST_GROUPS))
         points = np.bincount(ragged.owners(offsets) * n_groups + hashes % n_groups, minlength=len(sizes) * n_groups)
-        return cls(
-            np.unique(hashes, return_inverse=True)[1], offsets, sizes, points.reshape(-1, n_groups).astype(np.int32)
-        )
+        _, tokens = np.unique(hashes, return_inverse=True)
+        return cls(tokens, offsets, sizes, points.reshape(-1, n_groups).astype(np.int32))
 
     def candidates(
         self, queries: np.ndarray, members: np.ndarray, threshold: Fraction
     ) -> Iterator[tuple[int, np.ndarray]]:
-        """Each query with the other members that survive the tree."""
+        """Each query with the members that survive the tree."""
         tree = CountTree(self.points, self.sizes, members)
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
             some = queries[first : first + _QUERIES_AT_ONCE]

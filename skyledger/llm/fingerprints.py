@@ -10,7 +10,7 @@ All functions here are column functions: nothing is shuffled, null texts are emp
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,19 +27,36 @@ POLYNOMIALS = ((2_147_483_579, 1_103_515_245), (2_147_483_123, 1_664_525_003))
 RUNGS = np.array([*range(1, 8), *(step << doubling for doubling in range(1, 29) for step in range(4, 8))])
 
 _PORTION_BYTES = 256 << 10
+_TABLE_BITS = 18
 _DIGITS = 8
 _HEAD_DIGITS = 3 * _DIGITS
 
 
-@lru_cache(maxsize=2 * len(POLYNOMIALS))
-def _powers(base: int, prime: int, bits: int) -> np.ndarray:
-    """The first `2 ** bits` powers of `base`."""
-    powers = np.ones(1, np.uint64)
-    for _ in range(bits):
-        powers = np.append(powers, powers * np.uint64(pow(base, len(powers), prime)) % np.uint64(prime))
+@cache
+def _power_table(base: int, prime: int) -> np.ndarray:
+    """The first `2 ** _TABLE_BITS` powers of `base`."""
+    powers = np.ones(1, np.int64)
+    for _ in range(_TABLE_BITS):
+        powers = np.append(powers, powers * pow(base, len(powers), prime) % prime)
     return powers
 
 
+def _powers(base: int, prime: int, exponents: np.ndarray) -> np.ndarray:
+    high, low = np.divmod(exponents, 1 << _TABLE_BITS)
+    return _power_table(pow(base, 1 << _TABLE_BITS, prime), prime)[high] * _power_table(base, prime)[low] % prime
+
+
+def _prefix_sums(code_points: np.ndarray, base: int, prime: int) -> np.ndarray:
+    """Each term is reduced. Their sums can't overflow, so they are reduced only when they are used."""
+    table, sums = _power_table(base, prime), np.zeros(len(code_points) + 1, np.int64)
+    for start in range(0, len(code_points), len(table)):
+        terms = code_points[start : start + len(table)] + np.int64(1)
+        terms *= (table * pow(base, start, prime) % prime if start else table)[: len(terms)]
+        # NumPy divides by a constant several times faster than it takes a remainder.
+        sums[start + 1 : start + 1 + len(terms)] = terms - terms // prime * prime
+    return np.cumsum(sums, out=sums)
+
+
 class PrefixHashes:
     """The prefix arrays of some texts without nulls. Methods take one entry per question; `rows` names its text."""
 
@@ -47,24 +64,16 @@ class PrefixHashes:
         self.lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
         self._offsets = ragged.offsets_of(self.lengths)
         content, _ = ragged.unpack(texts)
-        values = np.frombuffer(str(content, "utf-8").encode("utf-32-le"), "<u4") + np.uint64(1)
-        bits = max(len(values), _PORTION_BYTES).bit_length()
-        self._arrays = []
-        for prime, base in POLYNOMIALS:
-            terms = values * _powers(base, prime, bits)[: len(values)]
-            terms -= terms // np.uint64(prime) * np.uint64(prime)
-            # The sums can't overflow, so they are reduced only when they are used.
-            self._arrays.append(
-                (prime, ragged.offsets_of(terms.view(np.int64)), _powers(pow(base, -1, prime), prime, bits))
-            )
+        code_points = np.frombuffer(str(content, "utf-8").encode("utf-32-le"), "<u4")
+        self._sums = [_prefix_sums(code_points, base, prime) for prime, base in POLYNOMIALS]
 
     def of_spans(self, rows: np.ndarray, starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
         """The hashes of spans that lie within their texts."""
         first = self._offsets[rows] + starts
         hashes = np.zeros(len(first), np.int64)
-        for prime, sums, inverse_powers in self._arrays:
+        for (prime, base), sums in zip(POLYNOMIALS, self._sums):
             shifted = (sums[first + lengths] - sums[first]) % prime
-            hashes = hashes << 32 | shifted * inverse_powers[first].view(np.int64) % prime
+            hashes = hashes << 32 | shifted * _powers(pow(base, -1, prime), prime, first) % prime
         return hashes
 
     def common_extensions(self, starts: np.ndarray, other: PrefixHashes, other_starts: np.ndarray) -> np.ndarray:
@@ -85,9 +94,7 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
     n_rungs = np.searchsorted(RUNGS, hashes.lengths, "right")
     offsets = ragged.offsets_of(n_rungs)
     rows, rungs = ragged.owners(offsets), RUNGS[ragged.spans(0, n_rungs)]
-    ends = np.stack(
-        [hashes.of_spans(rows, 0, rungs), hashes.of_spans(rows, hashes.lengths[rows] - rungs, rungs)], axis=1
-    )
+    ends = np.column_stack([hashes.of_spans(rows, start, rungs) for start in (0, hashes.lengths[rows] - rungs)])
     whole = hashes.of_spans(np.arange(len(texts)), 0, hashes.lengths)
     heads = np.stack([hashes.lengths, whole >> 32, whole], axis=1)
     numbers = np.insert(ends.ravel(), np.repeat(2 * offsets[:-1], 3), heads.ravel()).astype(">u4")
@@ -138,11 +145,11 @@ def common_extension(
     """The exact number of code points for which two texts agree from these starts; 0 for a null or outside start."""
 
     def extend(texts: pa.Array, others: pa.Array, starts: pa.Array, other_starts: pa.Array) -> pa.Array:
-        return pa.array(
-            PrefixHashes(texts).common_extensions(starts.to_numpy(), PrefixHashes(others), other_starts.to_numpy())
-        )
+        own, other = PrefixHashes(texts), PrefixHashes(others)
+        return pa.array(own.common_extensions(starts.to_numpy(), other, other_starts.to_numpy()))
 
-    return text_function(extend, "bigint", _PORTION_BYTES)(left, right, _position(left_start), _position(right_start))
+    extension = text_function(extend, "bigint", _PORTION_BYTES, n_texts=2)
+    return extension(left, right, _position(left_start), _position(right_start))
 
 
 def span_hashes(text: Column | str, starts: Column | str, lengths: Column | str) -> Column:
@@ -157,9 +164,8 @@ def span_hashes(text: Column | str, starts: Column | str, lengths: Column | str)
         rows = ragged.owners(offsets)
         first, length = (bound.fill_null(-1).to_numpy().astype(np.int64) for bound in asked.flatten().flatten())
         inside = (first >= 0) & (length >= 0) & (length <= hashes.lengths[rows] - first)
-        return pa.ListArray.from_arrays(
-            offsets, pa.array(hashes.of_spans(rows, first * inside, length * inside), mask=~inside)
-        )
+        found = hashes.of_spans(rows, first * inside, length * inside)
+        return pa.ListArray.from_arrays(offsets, pa.array(found, mask=~inside))
 
     return text_function(hash_spans, "array<bigint>", _PORTION_BYTES)(text, F.arrays_zip(starts, lengths))
 

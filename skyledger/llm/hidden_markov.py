@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,13 +22,13 @@ _FITTING_PORTION_BYTES = 512 << 10
 _LEAST_SMOOTHING = 1e-4
 
 
-def _by_step(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+def _by_step(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, Iterator[np.ndarray]]:
     """The sequences' order from longest to shortest, and for each step the symbols of those that last so long."""
     lengths = np.diff(offsets)
     order = np.argsort(-lengths, kind="stable")
     starts = offsets[order]
     running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    return order, [symbols[starts[:count] + step].astype(np.intp) for step, count in enumerate(running.tolist())]
+    return order, (symbols[starts[:count] + step].astype(np.intp) for step, count in enumerate(running))
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class HiddenMarkov:
         uniform = np.full(n_states, 1 / n_states)
         return cls(uniform, 0.95 * np.eye(n_states) + 0.05 * uniform, emissions / emissions.sum(1, keepdims=True))
 
-    def _forward(self, steps: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _forward(self, steps: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per step, P(state | symbols so far) by sequence, and the scale P(this symbol | the earlier ones)."""
         expected = self.start[:, None]
         for symbols in steps:
@@ -69,7 +69,7 @@ class HiddenMarkov:
         """How often each state (a row) is expected to start, to move to each state, and to emit each symbol."""
         n_states, n_symbols = self.emissions.shape
         counts = np.zeros((n_states, 1 + n_states + n_symbols))
-        _, steps = _by_step(symbols, offsets)
+        steps = list(_by_step(symbols, offsets)[1])
         if not steps:
             return counts
         beliefs, scales = zip(*self._forward(steps))

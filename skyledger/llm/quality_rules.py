@@ -1,4 +1,4 @@
-"""Quality rules: remove the lines that many documents of a host share, and reject what is short, repetitive or depleted.
+"""Quality rules: remove the lines that many documents of a host share, and reject short, repetitive or depleted ones.
 
 Lines are compared by a 64-bit hash of their words in lower case, with every number replaced by 0, so that dated or
 numbered boilerplate counts as one line. Only these hashes are shuffled to count them.
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import ragged
-from skyledger.llm.corpus import map_portions, read_corpus_table, store, text_function
+from skyledger.llm.corpus import map_portions, read_corpus_table, store, text_function, whole_text
 from skyledger.llm.words import Words, hash_strings
 from skyledger.operators.frames import aggregate, project
 
@@ -39,7 +39,6 @@ class QualityRules:
     max_repeat_percent: int = 50
     max_line_documents: int = 5
     max_line_percent: float = 0.5
-    min_remaining_words: int = 25
     max_removed_percent: int = 70
 
 
@@ -102,8 +101,9 @@ def _lines_to_remove(keyed: DataFrame, rules: QualityRules) -> DataFrame:
     contents = store(hashed.distinct(), "line-hashes")
     hosts = aggregate(contents, "host", host_documents="count(1)")
     occurrences = project(contents, "host", hash="explode(array_distinct(hashes))")
-    counted = aggregate(occurrences, "host", "hash", documents="count(1)").where(F.col("documents") > rules.max_line_documents)
-    frequent = counted.join(hosts, "host").where(f"100 * documents > {rules.max_line_percent} * host_documents")
+    counted = aggregate(occurrences, "host", "hash", documents="count(1)")
+    repeated = counted.where(f"documents > {rules.max_line_documents}").join(hosts, "host")
+    frequent = repeated.where(f"100 * documents > {rules.max_line_percent} * host_documents")
     lines = contents.selectExpr(
         "host", "content", "inline(arrays_zip(numbers, hashes, words)) AS (number, hash, n_words)"
     )
@@ -116,15 +116,14 @@ def _lines_to_remove(keyed: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _judge(documents: DataFrame, carried: str, host: str, rules: QualityRules) -> DataFrame:
     """Each row's measures and verdicts, beside its `carried` columns as `document`."""
-    text = F.coalesce("text", F.lit(""))
+    text = whole_text()
     keyed = documents.select(
         F.struct(carried).alias("document"),
         F.xxhash64(host).alias("host"),
         F.xxhash64(text).alias("content"),
         text.alias("text"),
     )
-    # Marked as nondeterministic, the measures aren't computed a second time for a filter on the verdict.
-    measure = text_function(_measure, ", ".join(f"{name} bigint" for name in MEASURES)).asNondeterministic()
+    measure = text_function(_measure, ", ".join(f"{name} bigint" for name in MEASURES), once=True)
     measured = keyed.withColumn("measures", measure("text")).select("document", "host", "content", "measures.*")
     # The losses have a row per document and grow with the corpus, so they are never broadcast.
     judged = project(
@@ -136,7 +135,7 @@ def _judge(documents: DataFrame, carried: str, host: str, rules: QualityRules) -
         n_removed_words="coalesce(n_removed_words, 0)",
     )
     depleted = (
-        f"n_removed_words > 0 AND (n_words - n_removed_words < {rules.min_remaining_words}"
+        f"n_removed_words > 0 AND (n_words - n_removed_words < {rules.min_words}"
         f" OR 100 * n_removed_words > {rules.max_removed_percent} * n_words)"
     )
     return project(judged, "*", kept=f"NOT base_failed AND NOT ({depleted})")

@@ -1,9 +1,11 @@
 """The stages together, on a corpus in which each has something to decide."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from skyledger.llm.__main__ import main
 from skyledger.llm.corpus import read_corpus_table, store
-from tests.llm.support import ODD_TEXTS, document_rows, prose, with_clashing_columns, write_corpus
+from tests.llm.support import ODD_TEXTS, document_rows, documents, prose, with_clashing_columns, write_corpus
 
 
 def shouting(seed):
@@ -34,6 +36,13 @@ def test_every_stage_takes_effect_and_hands_on_the_documents_columns(spark, tmp_
     )
 
 
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, tmp_path):
+    docs = documents(spark, [prose(1, 80)]).withColumn("text", F.expr("text || string(X'FF20C3')"))
+    for name, stage in corpus_pipeline.STAGES:
+        docs = store(stage(spark, docs, write_corpus(tmp_path)), name)
+    assert docs.count() == 1
+
+
 def test_an_empty_corpus_packs_into_nothing(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).count() == 0
 

@@ -18,7 +18,9 @@ def site_rows():
 
 
 def test_measures_worked_out_by_hand(spark):
-    found = by_id(judge_documents(documents(spark, ["é# b c\n \né# b c\n \n<d>\né# b c ", "a a a a", "a b c", "a b c", None])))
+    found = by_id(
+        judge_documents(documents(spark, ["é# b c\n \né# b c\n \n<d>\né# b c ", "a a a a", "a b c", "a b c", None]))
+    )
     assert [[found[doc_id][name] for name in MEASURES] for doc_id in range(5)] == [
         [10, 15, 5, 1, 9], [4, 4, 0, 0, 4], [3, 3, 0, 0, 0], [3, 3, 0, 0, 0], [0, 0, 0, 0, 0],
     ]
@@ -30,7 +32,10 @@ def test_a_hosts_frequent_lines_go_and_only_depleted_documents_with_them(spark):
     assert sorted(cleaned) == [*range(5), *range(6, 28)]
     assert [cleaned[doc_id]["text"] for doc_id in range(5)] == [f"{prose(day, 60)}\n" for day in range(7, 12)]
     assert all(cleaned[doc_id]["text"] == rows[doc_id]["text"] for doc_id in range(6, 28))
-    assert all(row["n_chars"] == len(row["text"]) and {row[name] for name in CLASHING} == {"theirs"} for row in cleaned.values())
+    assert all(
+        row["n_chars"] == len(row["text"]) and {row[name] for name in CLASHING} == {"theirs"}
+        for row in cleaned.values()
+    )
 
 
 def test_a_line_must_exceed_both_limits(spark):
@@ -40,13 +45,17 @@ def test_a_line_must_exceed_both_limits(spark):
 
 def test_repeated_rows_and_null_ids_share_a_verdict_and_no_rows_give_none(spark):
     rows = [row | {"doc_id": None, "source": None} for row in site_rows()[:6]] * 2
-    found = sorted((row.kept, row.n_removed_words, row.removed_lines) for row in judge_documents(table(spark, rows)).collect())
+    found = sorted(
+        (row.kept, row.n_removed_words, row.removed_lines) for row in judge_documents(table(spark, rows)).collect()
+    )
     assert found == [(False, 74, [0, 3])] * 2 + [(True, 74, [0, 3])] * 10
     assert clean_documents(documents(spark, [])).count() == 0
 
 
 def test_the_query_returns_what_its_sql_states(spark, sample_dir, tmp_path):
-    at_the_limits = [prose(1, 49), prose(2, 50), f"{'x ' * 30}{prose(3, 30)}", f"{'x ' * 31}{prose(3, 30)}", prose(4, 40_000, 900)]
+    at_the_limits = [
+        prose(1, 49), prose(2, 50), f"{'x ' * 30}{prose(3, 30)}", f"{'x ' * 31}{prose(3, 30)}", prose(4, 40_000, 900)
+    ]
     more = [row | {"doc_id": 100 + row["doc_id"]} for row in document_rows(at_the_limits)]
     for data_dir in (sample_dir, write_corpus(tmp_path, documents=site_rows() + more)):
         assert by_id(quality_verdicts(spark, data_dir)) == ask_duckdb(data_dir, QUALITY_VERDICTS_SQL)
