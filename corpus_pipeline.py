@@ -6,6 +6,8 @@ of the corpus tables. All but the last return documents.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm.corpus import read_corpus_table, store
@@ -13,6 +15,7 @@ from skyledger.llm.jaccard_join import drop_near_duplicates
 from skyledger.llm.packing import pack_documents
 from skyledger.llm.quality_classifier import keep_good_documents, train_quality_classifier
 from skyledger.llm.quality_rules import clean_documents
+from skyledger.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,3 +55,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder of the documents and labels tables")
+    parser.add_argument("output", help="the new Parquet folder for the layout of the sequences")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
