@@ -20,11 +20,11 @@ from skyledger.sources.tables import Warehouse
 
 _COUNTED_TABLES = ("bronze_flights", "silver_flights", *STAR_TABLES)
 _OUTCOMES = {
-    "cancelled_flights": "count_if(cancelled = 1)",
-    "diverted_flights": "count_if(diverted = 1)",
-    "delayed_flights": "count_if(arrival_delay_flag = 1)",
-    "ontime_flights": "count_if(arrival_delay_flag = 0)",
-    "unknown_flights": "count_if(arrival_delay_flag IS NULL)",
+    "cancelled_flights": "cancelled = 1",
+    "diverted_flights": "diverted = 1",
+    "delayed_flights": "arrival_delay_flag = 1",
+    "ontime_flights": "arrival_delay_flag = 0",
+    "unknown_flights": "arrival_delay_flag IS NULL",
 }
 # Two facts that agree in all of these are the same flight.
 FLIGHT_IDENTITY = (
@@ -60,13 +60,13 @@ def validate_star(star: Star, reports: Warehouse) -> dict[str, Any]:
         checked = checked.join(members, role.foreign_key, "left")
     orphans = {f"unresolved_{role.foreign_key}": f"has_{name} IS NULL" for name, role in ROLES.items()}
     facts = {
-        "fact_flight_rows": project(checked, "cancelled", "diverted", "arrival_delay_flag", **orphans),
+        "fact_flight_rows": project(checked, **orphans, **_OUTCOMES),
         "distinct_hashes": star.fact.selectExpr(
             "xxhash64(source_row_hash)", "xxhash64(1, source_row_hash)"
         ).distinct().select(),
     }
-    orphan_counts = {name: f"count_if({name})" for name in orphans}
-    found = _counted_together(_rows_of(star, _COUNTED_TABLES) | facts, **orphan_counts, **_OUTCOMES)
+    findings = {name: f"count_if({name})" for name in (*orphans, *_OUTCOMES)}
+    found = _counted_together(_rows_of(star, _COUNTED_TABLES) | facts, **findings)
     sizes = {f"{name}_rows": found[f"{name}_rows"] for name in _COUNTED_TABLES}
     integrity = {name: found[name] for name in orphans}
     integrity["total_unresolved"] = sum(integrity.values())
