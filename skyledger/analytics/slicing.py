@@ -6,6 +6,7 @@ import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.analytics import measures as m
 from skyledger.analytics.airlines import TIME_DIMENSIONS
@@ -31,8 +32,8 @@ _SLOTS_OF_MASK = f"""explode(transform(
 def tally_requests(flights: DataFrame, requests: DataFrame, groupings: Mapping[str, Sequence[str]]) -> DataFrame:
     """Tallies per request_id and grouping, over the flights that each saved request selects.
 
-    Every request is one bit in a 64-bit word. Per slicer, a small table maps each listed value to the requests
-    that accept it. A flight looks up its nine values with equi-joins and ANDs the bits, flights with equal bits
+    Every request is one bit in a 64-bit word. One small table maps a hash of each slicer and listed value to the
+    requests that accept it. A flight looks its nine values up there and ANDs the bits, flights with equal bits
     are tallied together, and only those cells are spread to their requests. The cost is one pass over the
     flights per 64 requests, however much the requests overlap.
     """
@@ -68,10 +69,15 @@ def _with_request_masks(flights: DataFrame, slots: DataFrame, words: int) -> Dat
     unrestricted = {f"any_{name}": f"bit_or(IF({name} IS NULL, bit, 0))" for name in SLICERS}
     marked = project(flights, "*", word=f"explode(sequence(0, {max(words - 1, 0)}))")
     marked = marked.join(aggregate(slots, "word", **unrestricted), "word")
+    keys, types = [], dict(flights.dtypes)
     for name, (attribute, _) in SLICERS.items():
-        listed = project(slots, "word", "bit", **{attribute: f"explode({name})"})
-        accepting = aggregate(listed, "word", attribute, **{f"listed_{name}": "bit_or(bit)"})
-        marked = marked.join(accepting, ["word", attribute], "left")
+        values = f"array_compact(CAST({name} AS ARRAY<{types[attribute]}>))"
+        keys.append(f"transform({values}, value -> xxhash64(word, '{name}', value))")
+    listed = project(slots, "bit", key=f"explode(flatten(array_compact(array({', '.join(keys)}))))")
+    accepting = aggregate(listed, "key", bits="bit_or(bit)")
+    for name, (attribute, _) in SLICERS.items():
+        is_listed = F.expr(f"xxhash64(word, '{name}', {attribute}) = {name}_key")
+        marked = marked.join(accepting.toDF(f"{name}_key", f"listed_{name}"), is_listed, "left")
     return project(marked, "*", mask=" & ".join(f"(any_{name} | coalesce(listed_{name}, 0))" for name in SLICERS))
 
 
