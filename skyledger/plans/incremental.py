@@ -19,6 +19,7 @@ from skyledger.etl.validation import validate_star
 from skyledger.operators.frames import project, union_all
 from skyledger.plans.settings import Settings
 from skyledger.reports.batch import REPORT_YEARS, run_reports
+from skyledger.sources.landing import find_deliveries
 from skyledger.sources.run_log import RunLog, StageRecord
 from skyledger.sources.star import STAR_TABLES, Star
 from skyledger.sources.storage import work_folder
@@ -135,6 +136,8 @@ def run_continuously(spark: SparkSession, settings: Settings, every: str | None
             with run.stage(name) as record:
                 STAGES[name](warehouse, settings, False, record)
 
+    # A file stream would ignore unreadable names without a word. Looking for them logs a warning for each.
+    find_deliveries(spark, settings.landing_dir, settings.file_pattern or "*.csv", settings.years)
     any_year = f"{{{','.join(map(str, settings.years))}}}" if settings.years else "[0-9]" * 4
     pattern = (settings.file_pattern or "*.csv").replace("{year}", any_year)
     arrivals = watch_landing_folder(spark, settings.landing_dir, pattern=pattern)

@@ -231,8 +231,12 @@ def materialize(rows: DataFrame, label: str, inside: str | None = None) -> DataF
 
     This cuts the lineage in a way that survives the loss of executors. It also gives the planner the true size,
     by which it decides between broadcasting the rows and a shuffle join whose hot keys it can split.
+    The new folder goes with the one that it is `inside`, or else when the application ends.
     """
     spark = rows.sparkSession
     path = f"{inside or shared_folder(spark)}/{unique_name(label)}"
     rows.write.parquet(path)
+    if inside is None:
+        system, made = _locate(spark, path)
+        system.deleteOnExit(made)
     return spark.read.schema(rows.schema).parquet(literal_path(path))
