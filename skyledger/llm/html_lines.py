@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -27,10 +27,12 @@ _SELF_ENDING = frozenset("dd dt li option p td th tr".split())
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg video".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer masthead "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sidebar social "
-    "sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments consent "
+    "cookie cookies copyright footer gdpr login masthead menu modal nav navbar navigation newsletter notice pagination "
+    "popup promo related replies reply share sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
 )
+# Words in a class or id that mark the content.
+_CONTENT_NAMES = frozenset("article content entry main post story".split())
 
 _TOKEN = re.compile(
     r"""
@@ -56,6 +58,7 @@ class Element:
     classes: str = ""
     # What the markup declares it to be: "furniture", "article", "main" or nothing.
     role: str = ""
+    is_named_content: bool = False
     in_link: bool = False
     in_content: bool = False
     # Its text is no part of any line: it is hidden, or is furniture within a line, such as a button.
@@ -85,25 +88,39 @@ class Line(NamedTuple):
     is_furniture: bool = False
 
 
-def _open(tag: str, attribute_text: str, number: int, parent: Element) -> Element:
-    role, classes, is_hidden = tag if tag in ("article", "main") else "", "", False
+def _role(tag: str, declared: str | None, classes: str, names: Collection[str], in_content: bool) -> str:
+    if declared in ("article", "main"):
+        return declared
+    if tag in ("article", "main"):
+        # These often carry their topics as classes, such as "tag-social", so only a whole class counts against them.
+        return tag if _FURNITURE_NAMES.isdisjoint(classes.split()) else "furniture"
     # A header within the content holds the headline.
-    if tag in _FURNITURE_TAGS or tag == "header" and not parent.in_content:
-        role = "furniture"
+    is_page_header = (tag == "header" or "header" in names) and not in_content
+    is_marked = tag in _FURNITURE_TAGS or declared in _FURNITURE_ROLES or not _FURNITURE_NAMES.isdisjoint(names)
+    return "furniture" if is_marked or is_page_header else ""
+
+
+def _open(tag: str, attribute_text: str, number: int, parent: Element) -> Element:
+    attributes, classes, names, is_hidden = {}, "", (), False
     if attribute_text and tag not in ("a", "body", "html"):
         attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text.lower())}
-        classes, declared = attributes.get("class", ""), attributes.get("role")
-        names = re.findall("[a-z]+", f"{classes} {attributes.get('id', '')}")
+        classes = attributes.get("class", "")
+        names = re.findall(r"[a-z0-9]+", f"{classes} {attributes.get('id', '')}")
         is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
-        if declared in ("article", "main"):
-            role = declared
-        elif declared in _FURNITURE_ROLES or not role and not _FURNITURE_NAMES.isdisjoint(names):
-            role = "furniture"
-        elif role == "article" and not _FURNITURE_NAMES.isdisjoint(classes.split()):
-            role = "furniture"
-    is_muted = parent.is_muted or is_hidden or role == "furniture" and tag not in _BLOCKS
-    in_content = parent.in_content or role in ("article", "main")
-    return Element(tag, number, parent, classes, role, parent.in_link or tag == "a", in_content, is_muted, number)
+    is_named_content = not _CONTENT_NAMES.isdisjoint(names)
+    role = _role(tag, attributes.get("role"), classes, names, parent.in_content or is_named_content)
+    return Element(
+        tag,
+        number,
+        parent,
+        classes,
+        role,
+        is_named_content,
+        in_link=parent.in_link or tag == "a",
+        in_content=parent.in_content or is_named_content or role in ("article", "main"),
+        is_muted=parent.is_muted or is_hidden or role == "furniture" and tag not in _BLOCKS,
+        last_inside=number,
+    )
 
 
 def _parse(html: str) -> tuple[list[Line], list[Element]]:
@@ -160,7 +177,8 @@ def _find_furniture(elements: Sequence[Element]) -> None:
         parent.has_headline |= element.has_headline
     for element in inner:
         share = element.prose_length / max(root.prose_length, 1)
-        is_wrapper = element.tag in ("div", "form", "section") and share >= (0.5 if element.has_headline else 1)
+        least_share = 0.5 if element.has_headline or element.is_named_content else 1
+        is_wrapper = element.tag in ("div", "form", "section") and share >= least_share
         element.in_furniture = element.parent.in_furniture or element.role == "furniture" and not is_wrapper
 
 
@@ -192,18 +210,24 @@ def page_lines(html: str) -> list[Line]:
 
 
 def around_headline(lines: Sequence[Line]) -> Sequence[Line]:
-    """Where no article is declared: the lines of the smallest element that holds the first heading and the longest
-    run of paragraphs, and of elements like it beside it. That leaves out replies and teasers that nothing marks."""
+    """Where no article is declared, leave out the replies, teasers and adverts that nothing marks.
+
+    The story is the smallest element that holds the first heading and the longest run of paragraphs. An element of the
+    same kind beside it continues it if it is a section, has the same class, or has several paragraphs of its own.
+    """
     headline = next((line.element for line in lines if line.element.tag in ("h1", "h2")), None)
     if headline is None or lines[0].in_article:
         return lines
-    runs: Counter[Element] = Counter()
+    run_lengths: Counter[Element] = Counter()
     for line in lines:
-        runs[line.element.parent or line.element] += len(line.text)
-    story = next(element for element in max(runs, key=runs.get).outwards() if element.holds(headline))
+        run_lengths[line.element.parent or line.element] += len(line.text)
+    longest_run = max(run_lengths, key=run_lengths.get)
+    story = next(element for element in longest_run.outwards() if element.holds(headline))
+    paragraphs = Counter(line.element.parent for line in lines if line.element.tag == "p")
 
-    def is_in_story(line: Line) -> bool:
+    def continues_story(line: Line) -> bool:
         part = next((element for element in line.element.outwards() if element.parent is story.parent), None)
-        return part is not None and (part.tag, part.classes) == (story.tag, story.classes)
+        is_alike = part is not None and (part.tag, part.classes) == (story.tag, story.classes)
+        return is_alike and (part.tag == "section" or bool(part.classes) or paragraphs[part] > 1)
 
-    return [line for line in lines if story.holds(line.element) or is_in_story(line)]
+    return [line for line in lines if story.holds(line.element) or continues_story(line)]

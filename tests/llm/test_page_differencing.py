@@ -53,10 +53,12 @@ def test_the_alignment_is_a_longest_common_subsequence(most_cells):
         ("<div><h1>Head</h1><div><p>the text</div></div><div class=x><div>one</div></div>", ["Head", "the text"]),
         ("<section><h1>Head</h1><p>one</section><section><p>two</section><div>teaser</div>", ["Head", "one", "two"]),
         ("<div><a href=/>Home</a> | <a href=/b>Back</a></div><p>see <a href=/c>this</a><p>* *", ["see this", "* *"]),
+        ("<div id=header>Site</div><h1>Head</h1><div class='post has-ads'>the whole text", ["Head", "the whole text"]),
+        ("<div><h1>Head</h1><p>one</div><div>advert</div><div><p>2<p>3</div><div><p>legal", ["Head", "one", "2", "3"]),
         ("<p>cut <a href='x", ["cut"]),
         ("<div>" * 30_000 + "deep" + "</span>" * 30_000 + "<!--" * 30_000, ["deep"]),
     ],
-    ids=range(15),
+    ids=range(17),
 )
 def test_lines_of_one_page(html, lines):
     assert [
