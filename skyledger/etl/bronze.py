@@ -166,18 +166,18 @@ def _stored_files(bronze: Table, manifest: Table, files: Sequence[Entry]) -> tup
     listed = project(manifest.read(), file_name="filename")
     unlisted = bronze.note(_UNLISTED_FILES)
     if unlisted is None:
-        unlisted = [
-            row.file_name for row in rows_per_file(bronze.read()).join(listed, "file_name", "left_anti").collect()
-        ]
+        strays = rows_per_file(bronze.read()).join(listed, "file_name", "left_anti")
+        unlisted = [row.file_name for row in strays.collect()]
     return {*unlisted, *(row.file_name for row in _of_files(listed, "file_name", files).collect())}, unlisted
 
 
 def _load(bronze: Table, manifest: Table, files: Sequence[Entry], max_rows: int | None) -> list[FileOutcome]:
-    lines, last_bronze_id, last_file_id, (stored, unlisted) = run_together(bronze.spark, [
+    lines, last_bronze_id, last_file_id, (stored, unlisted), _ = run_together(bronze.spark, [
         lambda: read_lines(bronze.spark, files),
         lambda: last_id(bronze, "bronze_id"),
         lambda: last_id(manifest, "file_id"),
         lambda: _stored_files(bronze, manifest, files),
+        bronze.row_count,
     ])
     staged = bronze.stage(bronze_rows(lines, last_bronze_id, max_rows))
     outcomes = outcomes_of(lines, staged.rows, max_rows)

@@ -78,6 +78,7 @@ class _Guard:
 
     def __init__(self, spark: SparkSession):
         self._product, self._iterable = map(spark._jvm.Class.forName, ("scala.Product", "scala.collection.Iterable"))
+        self._fold = str if spark.conf.get("spark.sql.caseSensitive") == "true" else str.lower
 
     def check(self, node: Any, readable: frozenset[str]) -> None:
         """`readable` holds the star's tables and the common table expressions that are in scope."""
@@ -89,7 +90,7 @@ class _Guard:
             return
         elif (kind := node.productPrefix()) == "UnresolvedWith":
             for named in _each(node.cteRelations().iterator()):
-                with_own = readable | {named._1().lower()}
+                with_own = readable | {self._fold(named._1())}
                 self.check(named._2(), with_own if node.allowRecursion() else readable)
                 readable = with_own
             parts = [node.child()]
@@ -99,13 +100,12 @@ class _Guard:
         for part in parts:
             self.check(part, readable)
 
-    @staticmethod
-    def _check_names(kind: str, node: JavaObject, readable: frozenset[str]) -> None:
+    def _check_names(self, kind: str, node: JavaObject, readable: frozenset[str]) -> None:
         if kind in _REFUSED_NODES:
             raise QueryRefused(_REFUSED_NODES[kind])
         if kind == "UnresolvedRelation":
-            *qualifiers, name = _name_parts(node.multipartIdentifier())
-            if qualifiers or name not in readable:
+            *qualifiers, name = _each(node.multipartIdentifier().iterator())
+            if qualifiers or self._fold(name) not in readable:
                 raise QueryRefused("Only the tables of the star may be read")
         elif kind == "UnresolvedTableValuedFunction" and ".".join(_name_parts(node.name())) not in _ROW_MAKERS:
             raise QueryRefused("Only the tables of the star may be read")
@@ -126,7 +126,8 @@ def guarded_select(star: Star, query: str) -> DataFrame:
     except AnalysisException as error:
         raise QueryRefused("Only a single SELECT statement is allowed") from error
     _Guard(spark).check(plan, frozenset(STAR_TABLES))
-    return star.sql(query)
+    with star.as_views():
+        return spark.sql(query)
 
 
 def answer(star: Star, query: str) -> Answer:

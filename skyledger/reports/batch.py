@@ -62,7 +62,7 @@ def run_reports(
             return partial(_failure, name, error)
 
     def start_all() -> Iterator[Callable[[], ReportOutcome]]:
-        with star.as_views():
+        with star.as_views(names=()):
             for name, script in report_files(folder):
                 yield start(name, script)
 

@@ -66,7 +66,7 @@ class Star:
     def __init__(self, table: Callable[[str], DataFrame]):
         self._stored = cache(table)
         self.table = cache(lambda name: self._stored(name).drop(BY_DATE_BLOCK.column))
-        self._has_views = False
+        self._displaced_views: dict[str, Any] | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, data_dir: str) -> Star:
@@ -103,23 +103,25 @@ class Star:
 
     @contextmanager
     def as_views(self, names: Sequence[str] = STAR_TABLES) -> Iterator[None]:
-        """Let SQL read the tables by name during the block. The session's own views then come back."""
+        """Let SQL read these tables by name until the outermost such block ends. Displaced views then return."""
         views = self.fact.sparkSession._jsparkSession.sessionState().catalog()
         with _VIEWS_IN_USE:
-            had_views, displaced = self._has_views, {}
+            is_outermost = self._displaced_views is None
+            displaced = self._displaced_views = {} if is_outermost else self._displaced_views
             try:
-                for name in () if had_views else names:
+                for name in (name for name in names if name not in displaced):
+                    rows = self.table(name)
                     displaced[name] = views.getRawTempView(name)
                     views.dropTempView(name)
-                    self.table(name).createTempView(name)
-                self._has_views = True
+                    rows.createTempView(name)
                 yield
             finally:
-                self._has_views = had_views
-                for name, view in displaced.items():
-                    views.dropTempView(name)
-                    if view.isDefined():
-                        views.createTempView(name, view.get(), False)
+                if is_outermost:
+                    self._displaced_views = None
+                    for name, view in displaced.items():
+                        views.dropTempView(name)
+                        if view.isDefined():
+                            views.createTempView(name, view.get(), False)
 
     def sql(self, query: str, **parameters: Any) -> DataFrame:
         """Run SQL over those of the five tables that it names."""

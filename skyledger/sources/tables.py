@@ -238,7 +238,8 @@ class Table:
 
     def _state(self) -> Mapping[str, Any]:
         state = self.warehouse._latest()[1].get(self.name, _NEVER_WRITTEN)
-        self._seen = self._seen or state
+        if self._seen is None:
+            self._seen = state
         return state
 
     def _schema(self) -> StructType:

@@ -39,6 +39,12 @@ def test_a_failing_report_is_recorded_and_the_rest_still_run(star, warehouse, la
     assert column(warehouse.read("report_first"), "one") == [1]
 
 
+def test_an_unreadable_table_fails_only_the_reports_that_need_it(spark, star, warehouse, tmp_path):
+    lacking = Star(lambda name: (Star.at(spark, str(tmp_path)) if name == "dim_route" else star).table(name))
+    failed = [outcome.report_name for outcome in run_reports(lacking, warehouse) if outcome.status == "FAILED"]
+    assert failed == ["top_routes_by_delay"]
+
+
 def test_the_years_of_the_slice_are_a_parameter(spark, awkward_dir):
     assert set(column(busiest_airline_routes(spark, awkward_dir, years=[2025]), "year")) == {2025}
 
