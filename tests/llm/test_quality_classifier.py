@@ -28,6 +28,7 @@ def examples(count):
 @pytest.fixture(scope="module")
 def network(spark):
     rows, labels = examples(120)
+    rows[0]["text"], rows[1]["text"], rows[2]["text"] = stutter(0, 200_000), prose(1, 200_000), None
     return train_quality_classifier(
         with_clashing_columns(table(spark, rows)), table(spark, labels, "labels"), steps=150
     )
