@@ -1,8 +1,9 @@
 """Shards of a bounded size by extendible hashing, in DataFrame functions alone.
 
-A row's address is a 1 followed by 62 bits of its key's hash. A bucket is a prefix of addresses, so bucket 1 holds
-everything and bucket `b` splits into `2b` and `2b + 1`. Only a bucket over the limit splits. When a corpus grows,
-the other shards therefore keep their names and their rows.
+A row's address is a 1, then 40 bits of its key's hash, then 22 of its text's. A bucket is a prefix of addresses, so
+bucket 1 holds everything and bucket `b` splits into `2b` and `2b + 1`. Only a bucket over the limit splits. When a
+corpus grows, the other shards therefore keep their names and their rows. The text's bits are reached only by a key
+that is too large for one shard.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from skyledger.sources import storage
 
 SHARD_BYTES = 64 << 20
 
-_HASH_BITS = 62
+_KEY_BITS, _TEXT_BITS = 40, 22
+_HASH_BITS = _KEY_BITS + _TEXT_BITS
 # Slots are made this many bits finer than the average shard, so that hardly any slot is itself oversized.
 _SPARE_BITS = 2
 _LEAST_STRIDE = 6
@@ -42,7 +44,9 @@ class Level:
 
 
 def _address(key: Sequence[str]) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(*key), 64 - _HASH_BITS).bitwiseOR(1 << _HASH_BITS)
+    of_key = F.shiftrightunsigned(F.xxhash64(*key), 64 - _KEY_BITS)
+    of_text = F.shiftrightunsigned(F.xxhash64("text"), 64 - _TEXT_BITS)
+    return F.shiftleft(of_key + (1 << _KEY_BITS), _TEXT_BITS) + of_text
 
 
 def _text_bytes() -> Column:
@@ -56,8 +60,8 @@ def _split(rows: DataFrame, shallowest: int, depth: int, max_bytes: int) -> Data
         "slot", n_bytes="sum(n_bytes)", lowest="min(address)", highest="max(address)",
     )
     prefixes = project(slots, "*", bucket=f"explode(transform(sequence(0, {depth - shallowest}), up -> slot >> up))")
-    buckets = aggregate(prefixes, "bucket", shard_bytes="sum(n_bytes)", one_key="min(lowest) = max(highest)")
-    whole = f"IF(shard_bytes <= {max_bytes} OR one_key, struct(bucket, shard_bytes), NULL)"
+    buckets = aggregate(prefixes, "bucket", shard_bytes="sum(n_bytes)", inseparable="min(lowest) = max(highest)")
+    whole = f"IF(shard_bytes <= {max_bytes} OR inseparable, struct(bucket, shard_bytes), NULL)"
     return aggregate(prefixes.select("slot", "bucket").join(buckets, "bucket"), "slot", shard=f"min({whole})")
 
 
@@ -86,19 +90,16 @@ def assign_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES, key: Seque
     """All rows and columns, with shard_id (the bucket), shard_depth (its bits), shard_bytes and shard_oversized.
 
     A row weighs the UTF-8 bytes of its text; a null or empty text weighs nothing. Rows with equal keys, null ones
-    included, stay together. A shard exceeds `max_bytes` only if one key does so alone, and is then marked oversized.
-    Since the key is hashed, a large source or group of copies spreads evenly. Columns named like the four new ones are
-    replaced. No rows give no shards.
+    included, stay together as long as they fit. Only a single text, or a row repeated with the same key and text, can
+    exceed `max_bytes`; its shard is then marked oversized. A large source or group of copies spreads evenly. Columns
+    named like the four new ones are replaced. No rows give no shards.
     """
     located, found = documents, []
     for level in build_directory(documents, max_bytes, key):
         slot, shard = storage.unique_name("slot"), storage.unique_name("shard")
-        slots = level.slots.toDF(slot, shard)
+        slots = (F.broadcast(level.slots) if level.size <= _BROADCAST_SLOTS else level.slots).toDF(slot, shard)
         prefix = F.shiftright(_address(key), _HASH_BITS - level.depth)
-        located = located.join(
-            F.broadcast(slots) if level.size <= _BROADCAST_SLOTS else slots, prefix == F.col(slot), "left"
-        )
-        located = located.drop(slot)
+        located = located.join(slots, prefix == F.col(slot), "left").drop(slot)
         found.append(shard)
     shard = F.coalesce(*found)
     return located.withColumns({
@@ -114,7 +115,7 @@ def write_shards(
 ) -> DataFrame:
     """Write one Parquet file per shard into the new `folder`, its rows in hash order, and return them as stored."""
     assigned = assign_shards(documents, max_bytes, key)
-    in_order = assigned.repartition("shard_id").sortWithinPartitions("shard_id", _address(key))
+    in_order = assigned.repartition("shard_id").sortWithinPartitions("shard_id", F.xxhash64(*key))
     in_order.write.partitionBy("shard_id").parquet(folder)
     return documents.sparkSession.read.schema(assigned.schema).parquet(storage.literal_path(folder))
 

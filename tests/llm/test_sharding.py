@@ -49,7 +49,7 @@ def test_growth_moves_a_row_only_into_a_part_of_its_own_shard(spark):
     assert any(old == new for old, new in moves) and any(old != new for old, new in moves)
 
 
-def test_equal_and_null_keys_stay_together_and_other_columns_survive(spark):
+def test_repeated_rows_stay_together_and_other_columns_survive(spark):
     rows = [{"doc_id": doc_id, "text": "ten bytes."} for doc_id in [None] * 4 + [7] * 4 + [8]]
     assigned = assign_shards(with_clashing_columns(table(spark, rows)).withColumn("shard_id", F.lit("old")), 25)
     found = assigned.collect()
@@ -62,6 +62,13 @@ def test_equal_and_null_keys_stay_together_and_other_columns_survive(spark):
     )
 
 
+def test_a_key_with_a_third_of_all_rows_is_split_and_the_others_are_not(spark):
+    rows = [{"doc_id": n, "text": f"text {n:05d}", "source": f"site {n % 100}" if n % 3 else None} for n in range(900)]
+    found = assign_shards(table(spark, rows), 200, key=["source"]).collect()
+    assert len(found) == 900 and max(row.shard_bytes for row in found) <= 200
+    assert len({(row.source, row.shard_id) for row in found if row.source}) == 100
+
+
 def test_each_shard_is_one_file_and_the_files_hold_every_row(spark, tmp_path):
     rows = document_rows([*ODD_TEXTS, *(prose(seed, 20) for seed in range(100))])
     stored = write_shards(table(spark, rows).repartition(5), str(tmp_path / "shards"), 4000)
