@@ -84,7 +84,7 @@ def test_unused_tallies_cost_no_columns_and_filters_reach_the_scan(spark, awkwar
     "name",
     [
         "flights_flat", "filtered_kpis", "delay_outliers", "silver_quarantine", "star_full_rebuild", "flight_features",
-        "bronze_lineage_rows", "risk_calculator",
+        "bronze_lineage_rows", "risk_calculator", "stream_fact_load", "stream_silver_clean", "filtered_flight_records",
     ],
 )
 def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, monkeypatch, name):
