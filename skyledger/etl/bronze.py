@@ -183,10 +183,12 @@ def _load(bronze: Table, manifest: Table, files: Sequence[Entry], max_rows: int
     outcomes = outcomes_of(lines, staged.rows, max_rows)
     n_lines = sum(outline.row_count for outline in lines.files.values())
     notes = {LAST_ID: last_bronze_id + n_lines, _UNLISTED_FILES: unlisted}
-    bronze.warehouse.commit(
-        bronze.appending(staged, notes, replacing=[name for name in lines.files if name in stored]),
-        recording_loads(manifest, outcomes, last_file_id),
-    )
+    replaced, quarantine = [name for name in lines.files if name in stored], bronze.warehouse.table("silver_quarantine")
+    changes = [bronze.appending(staged, notes, replaced), recording_loads(manifest, outcomes, last_file_id)]
+    if replaced and quarantine.has_data():
+        # The new rows will be judged afresh, so the rejects of those that they replace go with them.
+        changes.append(quarantine.withdrawing(replaced))
+    bronze.warehouse.commit(*changes)
     return outcomes
 
 

@@ -174,6 +174,10 @@ class Table:
     def clearing(self, notes: Notes | None = None) -> Change:
         return Change(self, [], self._schema(), 0, notes or {})
 
+    def withdrawing(self, source_files: Sequence[str]) -> Change:
+        """The rows of these source files leave the table."""
+        return replace(self.clearing(), appends=True, replacing=source_files)
+
     def borrowing(self, source: Table) -> Change:
         """Become a copy of a table, notes included, or else of the export beside it, by referring to its files."""
         if not source.exists():

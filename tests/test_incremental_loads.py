@@ -47,7 +47,7 @@ def test_a_file_is_loaded_once_and_replaced_only_by_force(warehouse, landing, ca
 
 @pytest.mark.parametrize("loaded_before", [False, True])
 def test_a_trial_run_costs_no_rows(warehouse, landing, loaded_before):
-    (landing / "long.csv").write_text(delivery([raw_flight()] * 10))
+    (landing / "long.csv").write_text(delivery([raw_flight(flightdate=""), *[raw_flight()] * 9]))
     (landing / "short.csv").write_text(delivery([raw_flight()] * 2))
     if loaded_before:
         ingest_folder(warehouse, str(landing))
@@ -55,7 +55,8 @@ def test_a_trial_run_costs_no_rows(warehouse, landing, loaded_before):
     load_silver(warehouse)
     assert statuses(ingest_folder(warehouse, str(landing))) == [("SUCCESS", 10, 0), ("SKIPPED", 0, 0)]
     load_silver(warehouse)
-    assert [warehouse.table(name).row_count() for name in ("bronze_flights", "silver_flights")] == [12, 12]
+    for name, rows in {"bronze_flights": 12, "silver_flights": 11, "silver_quarantine": 1}.items():
+        assert warehouse.read(name).count() == warehouse.table(name).row_count() == rows
 
 
 def test_files_keep_their_real_names_and_unreadable_ones_are_reported(warehouse, landing, caplog):
