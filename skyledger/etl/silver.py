@@ -17,15 +17,6 @@ from skyledger.sources.hash_index import KEY, HashIndex
 from skyledger.sources.storage import temporary_folder
 from skyledger.sources.tables import Change, Table, Warehouse, read_table
 
-_COUNTS = (
-    "input_bronze_rows",
-    "output_silver_rows",
-    "rejected_rows",
-    "cancellation_count",
-    "diversion_count",
-    "null_outcome_count",
-    "invalid_time_count",
-)
 # What is notable about the accepted rows.
 _FINDINGS = {
     "cancellation_count": "count_if(cancelled = 1)",
@@ -33,6 +24,7 @@ _FINDINGS = {
     "null_outcome_count": "count_if(arrival_delay_flag IS NULL)",
     "invalid_time_count": "count_if(has_invalid_time)",
 }
+_COUNTS = ("input_bronze_rows", "output_silver_rows", "rejected_rows", *_FINDINGS)
 
 
 @dataclass(frozen=True)
@@ -65,9 +57,7 @@ def stage_load(triage: Triage, silver: Table, hashes: HashIndex, ids_above: int)
         lambda: silver.stage(accepted),
         lambda: _quarantining(triage, silver.warehouse.table("silver_quarantine")),
     ])
-    notes = {
-        LAST_ID: arrived.last_new_id(ids_above), **read_up_to(silver, arrived.last_id), **hashes.notes_with(staged)
-    }
+    notes = {LAST_ID: arrived.last_new_id(ids_above)} | read_up_to(silver, arrived.last_id) | hashes.notes_with(staged)
     return SilverLoad(staged.rows, _counts(triage, findings.get), (silver.appending(staged, notes), quarantining))
 
 

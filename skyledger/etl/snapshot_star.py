@@ -201,12 +201,9 @@ def _replace_star(warehouse: Warehouse, silver: DataFrame, flights: DataFrame) -
 def star_measures(warehouse: Warehouse) -> dict[str, Any]:
     """The rows of the five snapshot tables, and the facts that lack any of their keys."""
     now = warehouse.as_of_now()
-    facts = aggregate(
-        now.read("snapshot_fact_flight"), fact_rows="count(1)", unresolved_rows=f"count_if(NOT ({IS_RESOLVED}))"
-    )
-    counts = collect_totals(facts) | {
-        f"{name}_rows": now.table(f"snapshot_{name}").row_count() for name in DIMENSION_TABLES
-    }
+    unresolved = aggregate(now.read("snapshot_fact_flight"), unresolved_rows=f"count_if(NOT ({IS_RESOLVED}))")
+    sizes = {count: now.table(f"snapshot_{name}").row_count() for count, name in zip(_COUNTS, STAR_TABLES)}
+    counts = sizes | collect_totals(unresolved)
     return {**counts, "integrity_passed": counts["unresolved_rows"] == 0}
 
 

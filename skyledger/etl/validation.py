@@ -59,12 +59,8 @@ def validate_star(star: Star, reports: Warehouse) -> dict[str, Any]:
         members = project(star.dimension(name), role.foreign_key, **{f"has_{name}": "true"})
         checked = checked.join(members, role.foreign_key, "left")
     orphans = {f"unresolved_{role.foreign_key}": f"has_{name} IS NULL" for name, role in ROLES.items()}
-    facts = {
-        "fact_flight_rows": project(checked, **orphans, **_OUTCOMES),
-        "distinct_hashes": star.fact.selectExpr(
-            "xxhash64(source_row_hash)", "xxhash64(1, source_row_hash)"
-        ).distinct().select(),
-    }
+    fingerprints = star.fact.selectExpr("xxhash64(source_row_hash)", "xxhash64(1, source_row_hash)").distinct()
+    facts = {"fact_flight_rows": project(checked, **orphans, **_OUTCOMES), "distinct_hashes": fingerprints.select()}
     findings = {name: f"count_if({name})" for name in (*orphans, *_OUTCOMES)}
     found = _counted_together(_rows_of(star, _COUNTED_TABLES) | facts, **findings)
     sizes = {f"{name}_rows": found[f"{name}_rows"] for name in _COUNTED_TABLES}

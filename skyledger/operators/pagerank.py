@@ -20,34 +20,46 @@ def _shares(edges: DataFrame) -> DataFrame:
     return shares.union(project(nodes, "source", target="source", share="0D", is_stranded="outgoing = 0"))
 
 
+def _step(shares: DataFrame, scores: DataFrame, damping: float, for_everyone: float) -> DataFrame:
+    """One power iteration. Each node's score `before` these steps comes along on its edge to itself."""
+    return aggregate(
+        shares.join(scores.drop("is_stranded"), "source"),
+        "target",
+        score=f"{for_everyone!r}D + {damping!r}D * sum(score * share)",
+        before="max(IF(share = 0, before, NULL))",
+        is_stranded="any(is_stranded)",
+    ).withColumnRenamed("target", "source")
+
+
+def _written(scores: DataFrame, folder: str) -> tuple[DataFrame, dict[str, float]]:
+    """The scores as stored, scaled to add up to 1, and the figures that the next steps need."""
+    scores, figures = measured(
+        scores,
+        nodes="count(1)",
+        total="coalesce(sum(score), 1)",
+        stranded_share="try_divide(sum(IF(is_stranded, score, 0)), sum(score))",
+        moved="coalesce(sum(abs(score - before)), 0)",
+    )
+    stored = materialize(scores, "scores", folder)
+    scaled = f"score / {figures.get['total']!r}D"
+    return project(stored, "source", score=scaled, before=scaled), figures.get
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """`node` and `score` for edges (source, target, weight) with positive weights.
 
     A node passes `damping` of its score along its edges in proportion to their weights, or evenly to all nodes
-    if it has none. Scores add up to 1. Iteration ends when they move by less than `tolerance` in total from one write
-    to the next. What all nodes get alike is worked out only at those writes, which leads to the same fixed point.
+    if it has none. Scores add up to 1. Iteration ends when they move by no more than `tolerance` in total from one
+    write to the next. What all nodes get alike is worked out only at those writes, which leads to the same fixed point.
     The edges are read several times, so they should be stored.
     """
     with temporary_folder(edges.sparkSession, "pagerank") as folder:
-        shares, graph = measured(
-            _shares(edges), total="double(count_if(share = 0))", stranded="double(count_if(is_stranded))"
-        )
-        shares, state = materialize(shares, "shares", folder), graph.get
-        size, scores = state["total"], project(shares.where("share = 0"), "source", score="1D")
-        while size and state.get("moved", 1) >= tolerance:
-            everyone = (1 - damping + damping * state["stranded"] / state["total"]) / size
-            scores = project(project(scores, "source", score=f"score / {state['total']!r}D"), "*", before="score")
+        shares = materialize(_shares(edges), "shares", folder)
+        start = project(shares.where("share = 0"), "source", "is_stranded", score="1D", before="0D")
+        scores, state = _written(start, folder)
+        while state["moved"] > tolerance:
+            for_everyone = (1 - damping + damping * state["stranded_share"]) / state["nodes"]
             for _ in range(_STEPS_PER_WRITE):
-                scores = aggregate(
-                    shares.join(scores, "source"),
-                    "target",
-                    score=f"{everyone!r}D + {damping!r}D * sum(score * share)",
-                    before="max(IF(share = 0, before, NULL))",
-                    stranded="any(is_stranded)",
-                ).withColumnRenamed("target", "source")
-            totals = {
-                "total": "sum(score)", "stranded": "sum(IF(stranded, score, 0))", "moved": "sum(abs(score - before))"
-            }
-            scores, written = measured(scores, **totals)
-            scores, state = materialize(scores, "scores", folder), written.get
-        return materialize(project(scores, node="source", score=f"try_divide(score, {state['total']!r}D)"), "scores")
+                scores = _step(shares, scores, damping, for_everyone)
+            scores, state = _written(scores, folder)
+        return materialize(scores.selectExpr("source AS node", "score"), "scores")
