@@ -22,9 +22,9 @@ from skyledger.sources import storage
 PORTION_BYTES = 4 << 20
 BLOCK_BYTES = 8 << 20
 
-# A task takes several blocks, one after the other, once there are enough to keep every core busy.
+# Each block has a task of its own up to this many. Beyond, a task takes several, so that shuffles aren't splintered.
+_SINGLE_BLOCK_TASKS = 2000
 _BLOCKS_PER_TASK = 8
-_TASKS_PER_CORE = 4
 _MOST_TASKS = 200_000
 _WHILE_STORING = {
     # Once rows are stored, the shuffle files that led to them are of no more use.
@@ -125,9 +125,8 @@ class Blocks:
     def of(cls, documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
         texts = texts_of(documents)
         total = texts.selectExpr("coalesce(sum(octet_length(text) + 64), 0)").first()[0]
-        cores = texts.sparkSession.sparkContext.defaultParallelism
-        count = max(math.ceil(total / block_bytes), cores)
-        n_tasks = min(count, max(count // _BLOCKS_PER_TASK, cores * _TASKS_PER_CORE), _MOST_TASKS)
+        count = max(math.ceil(total / block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
+        n_tasks = min(count, max(count // _BLOCKS_PER_TASK, _SINGLE_BLOCK_TASKS), _MOST_TASKS)
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
         return cls(texts.withColumn("block", block), count, n_tasks)
 
