@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -33,10 +34,16 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_HEAP_MB_PER_CORE = 512
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Leave `master` out under spark-submit, which names it."""
+    """Start or reuse a session. Leave `master` out under spark-submit, which names it.
+
+    Spark's default heap of 1 GB is too small for a task on every core, so a JVM that starts here gets more for each.
+    `spark.driver.memory` overrides that, wherever it is set.
+    """
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", f"{1024 + _HEAP_MB_PER_CORE * (os.cpu_count() or 1)}m")
     builder = SparkSession.builder.appName("skyledger").config(map={**TUNING, **(settings or {})})
     if master and master.startswith("local"):
         # Python workers on this machine import the package from where it is. A cluster gets it by --py-files.
