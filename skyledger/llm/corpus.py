@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger.llm.ragged import slices_by_weight
+from skyledger.operators.frames import aggregate, project
 from skyledger.session import parse_schema, session_settings
 from skyledger.sources import storage
 
@@ -26,6 +27,8 @@ BLOCK_BYTES = 8 << 20
 _SINGLE_BLOCK_TASKS = 2000
 _BLOCKS_PER_TASK = 8
 _MOST_TASKS = 200_000
+# The copies of one row may take up this share of a part before they go on to the next.
+_SHARES_PER_PART = 4
 _WHILE_STORING = {
     # Once rows are stored, the shuffle files that led to them are of no more use.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -108,13 +111,44 @@ def text_function(
     return lambda *columns: function(*map(whole_text, columns[:n_texts]), *columns[n_texts:])
 
 
+def _copies_in_shares(counted: DataFrame, lot: str, per_share: str, n_tasks: int) -> DataFrame:
+    """Each row `n_copies` times, numbered by `share` in runs of `per_share`. Many tasks make the copies of one row."""
+    sized = project(counted, "*", per_share=per_share, last_share=f"(n_copies - 1) DIV {per_share}")
+    n_lanes = "(floor(sqrt(last_share)) + 1)"
+    lanes = project(sized, "*", lane=f"explode(sequence(0L, {n_lanes} - 1))").repartition(n_tasks, lot, "lane")
+    shares = project(lanes, "*", share=f"explode(sequence(lane, last_share, {n_lanes}))")
+    return project(shares, "*", copy="explode(sequence(1L, least(per_share, n_copies - share * per_share)))")
+
+
+def deal_evenly(rows: DataFrame, into: str, weight: str, part_weight: int, fewest: int = 1) -> tuple[DataFrame, int]:
+    """The rows with the number of their part as `into`, and the count of parts, which weigh about `part_weight` each.
+
+    A row goes by the hash of all its columns, so it finds the same part whenever it is computed again. One that is
+    repeated often enough to swell its part is counted instead, and its copies are made anew in successive parts.
+    """
+    share = max(part_weight // _SHARES_PER_PART, 1)
+    hashed = rows.withColumn(into, F.xxhash64(*rows.columns))
+    lots = aggregate(hashed, into, lot_weight=f"sum({weight})", n_copies="count(1)")
+    is_heavy = f"n_copies > 1 AND lot_weight > {share}"
+    total, n_heavy = lots.selectExpr("coalesce(sum(lot_weight), 0)", f"count_if({is_heavy})").first()
+    count = max(math.ceil(total / part_weight), fewest)
+    if n_heavy:
+        heavy = store(lots.where(is_heavy).select(into), "repeated-hashes")
+        counted = aggregate(hashed.join(heavy, into, "left_semi"), *hashed.columns, n_copies="count(1)")
+        per_share = f"greatest({share} DIV ({weight}), 1)"
+        copies = _copies_in_shares(store(counted, "repeated-rows"), into, per_share, min(count, _SINGLE_BLOCK_TASKS))
+        spread = project(copies, *rows.columns, **{into: f"{into} DIV 2 + share"})
+        hashed = spread.unionByName(hashed.join(heavy, into, "left_anti"))
+    return project(hashed, *rows.columns, **{into: f"int(pmod({into}, {count}))"}), count
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Documents dealt evenly into `count` blocks, each small enough to be worked on in memory.
 
     This is how texts meet a table that is too large to broadcast without being exploded into a row per word: each
-    block asks once for each of its distinct keys, and is then grouped together with its answers. Rows are dealt by a
-    hash of id and text, so copies, a large source and rows without an id all spread out.
+    block asks once for each of its distinct keys, and is then grouped together with its answers. Copies, repeated
+    rows, a large source and rows without an id all spread out.
     """
 
     rows: DataFrame
@@ -123,12 +157,9 @@ class Blocks:
 
     @classmethod
     def of(cls, documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
-        texts = texts_of(documents)
-        total = texts.selectExpr("coalesce(sum(octet_length(text) + 64), 0)").first()[0]
-        count = max(math.ceil(total / block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
-        n_tasks = min(count, max(count // _BLOCKS_PER_TASK, _SINGLE_BLOCK_TASKS), _MOST_TASKS)
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-        return cls(texts.withColumn("block", block), count, n_tasks)
+        cores = documents.sparkSession.sparkContext.defaultParallelism
+        rows, count = deal_evenly(texts_of(documents), "block", "octet_length(text) + 64L", block_bytes, cores)
+        return cls(rows, count, min(count, max(count // _BLOCKS_PER_TASK, _SINGLE_BLOCK_TASKS), _MOST_TASKS))
 
     def grouped(self, rows: DataFrame | None = None, by: str = "block") -> GroupedData:
         """The documents, or other `rows`, grouped by a column of numbers below `count`, dealt in turn to the tasks."""

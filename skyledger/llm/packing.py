@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import ragged
-from skyledger.llm.corpus import map_portions, read_corpus_table, store, texts_of
+from skyledger.llm.corpus import deal_evenly, map_portions, read_corpus_table, store, texts_of
 from skyledger.llm.tokenizing import ByteLevelEncoder, Encoder, tokenizer_file
 from skyledger.operators.frames import aggregate, project
 
@@ -134,11 +134,10 @@ def pack_pieces(
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
     described = store(project(pieces, "doc_id", "piece", "start", "length", ids_crc32="crc32(ids)"), "pieces")
-    n_pieces, longest = described.selectExpr("count(1)", "coalesce(max(length), 0)").first()
+    longest = described.selectExpr("coalesce(max(length), 0)").first()[0]
     if longest > capacity:
         raise ValueError(f"A piece of {longest} ids doesn't fit into sequences of {capacity}")
-    n_groups = max(1, math.ceil(n_pieces / group_items))
-    dealt = project(described, "*", group=f"pmod(xxhash64(doc_id, piece, ids_crc32), {n_groups})")
+    dealt, n_groups = deal_evenly(described, "group", weight="1", part_weight=group_items)
     placed = _pack_upwards(dealt, n_groups, 0, capacity, group_items, fan_in)
     return placed.select(*described.columns, "sequence_id", "offset")
 
