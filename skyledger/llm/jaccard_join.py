@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import ragged
 from skyledger.llm.components import connected_components
-from skyledger.llm.corpus import BLOCK_BYTES, Blocks, arrow_schema, read_corpus_table, store
+from skyledger.llm.corpus import BLOCK_BYTES, Blocks, arrow_schema, read_corpus_table, store, whole_text
 from skyledger.llm.count_tree import TokenSets
 from skyledger.llm.shingles import shared_shingles
 from skyledger.operators.frames import aggregate, project
@@ -149,6 +149,13 @@ class JaccardJoin:
             component_size="coalesce(size, 1)",
         )
 
+    def followers(self) -> DataFrame:
+        """The doc_id and `content` of all but each group's first document: by doc_id, nulls last, then by content."""
+        nodes = store(_with_component(self._nodes, self._node_components()), "node-components")
+        members = self._rows.join(nodes, "identity").select("component", "doc_id", "content")
+        leaders = first_rows(members, ["component"], "doc_id NULLS LAST, content")
+        return members.drop("component").subtract(leaders.drop("component"))
+
     def membership(self) -> DataFrame:
         """Per document: doc_id, n_shingles and representative_id, the smallest doc_id with the same non-empty set."""
         joined = self._rows.join(self._nodes, "identity", "left")
@@ -220,15 +227,16 @@ def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """The document with the smallest doc_id of each linked group, with all its columns.
 
-    Documents without words link with nothing, so they all stay. Of rows that share a doc_id that stays, the first by
-    text does. Rows without a doc_id can't be told apart: they link with nothing, and one stays for each distinct text.
+    Documents without words link with nothing, so they all stay. A document is known by its doc_id and text together:
+    unrelated texts under one id all stay, and a repeated row stays once. A null doc_id counts as the largest, and a tie
+    goes by the hash of the text.
     """
-    groups = JaccardJoin(documents.where("doc_id IS NOT NULL"), threshold, width).components()
-    followers = aggregate(groups, "doc_id", leads="any(doc_id = component_id)").where("NOT leads")
-    dropped = store(project(followers, name="array(doc_id)"), "near-copies")
-    name = "IF(doc_id IS NULL, array(0L, xxhash64(text)), array(bigint(doc_id)))"
-    staying = project(documents, name=name, document="struct(*)").join(dropped, "name", "left_anti")
-    return first_rows(staying, ["name"], "document.text").select("document.*")
+    followers = project(JaccardJoin(documents, threshold, width).followers(), name="struct(doc_id, content)")
+    name = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(whole_text()).alias("content"))
+    once = first_rows(documents.select(name.alias("name"), F.struct("*").alias("document")), ["name"], "document.text")
+    # Spark would move an anti join ahead of `first_rows`, and so bring all copies of a repeated row to one task.
+    marked = once.join(store(project(followers, "name", follows="true"), "near-copies"), "name", "left")
+    return marked.where("follows IS NULL").select("document.*")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

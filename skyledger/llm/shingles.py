@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from skyledger.llm import ragged
 from skyledger.llm.corpus import Blocks, arrow_schema
 from skyledger.llm.words import Words
+from skyledger.operators.frames import project
 
 _KEY_TYPE = np.dtype("<u4")
 _COUNT_TYPE = np.dtype("<u2")
-_SETS = "doc_id bigint, n_shingles bigint, shared array<bigint>"
+_SETS = "doc_id bigint, content bigint, n_shingles bigint, shared array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -61,10 +62,10 @@ def _count_bucket(packs: pa.Table) -> pa.Table:
 
 
 def shared_shingles(blocks: Blocks, width: int, threshold: Fraction) -> DataFrame:
-    """Per document: doc_id, n_shingles, and its `shared` shingles in one order for all, from rare to frequent.
+    """Per document: doc_id, `content` (its text's hash), n_shingles, and its `shared` shingles, rarest first.
 
-    `shared` is null for a document that can't reach the Jaccard `threshold` with any other, because it has no
-    shingles or too many that are its own.
+    All documents list them in the same order. `shared` is null for one that can't reach the Jaccard `threshold` with
+    any other, because it has no shingles or too many that are its own.
     """
     n_buckets, schema = blocks.count, arrow_schema(_SETS)
 
@@ -91,8 +92,9 @@ def shared_shingles(blocks: Blocks, width: int, threshold: Fraction) -> DataFram
         shared = pa.ListArray.from_arrays(
             offsets, sets.hashes[kept][rare_first].view(np.int64), mask=pa.array(~may_link)
         )
-        return pa.table({"doc_id": block["doc_id"], "n_shingles": sizes, "shared": shared}, schema)
+        return pa.table([block["doc_id"], block["content"], sizes, shared], schema=schema)
 
-    questions = blocks.grouped().applyInArrow(ask, "block int, bucket int, keys binary, counts binary")
+    documents = project(blocks.rows, "*", content="xxhash64(text)")
+    questions = blocks.grouped(documents).applyInArrow(ask, "block int, bucket int, keys binary, counts binary")
     answers = blocks.grouped(questions, "bucket").applyInArrow(_count_bucket, "block int, bucket int, counts binary")
-    return blocks.grouped().cogroup(blocks.grouped(answers)).applyInArrow(keep_shared, _SETS)
+    return blocks.grouped(documents).cogroup(blocks.grouped(answers)).applyInArrow(keep_shared, _SETS)

@@ -132,6 +132,24 @@ def test_one_row_of_each_group_stays(spark):
     assert all(found[0][name] == "theirs" for name in CLASHING)
 
 
+def test_texts_that_share_an_id_or_have_none_are_judged_each_by_itself(spark):
+    one, two, three, four = (prose(seed, 60) for seed in range(4))
+    rows = [
+        (2, f"a {one}"), (4, f"a {one} more"), (4, f"b {two}"), (4, f"c {three}"), (6, two), (None, three),
+        (None, four), *[(None, f"{four} more")] * 300,
+    ]
+    kept = drop_near_duplicates(table(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in rows])).collect()
+    found = Counter((row.doc_id, row.text.removesuffix(" more")) for row in kept)
+    assert found == Counter([rows[0], rows[2], rows[3], (None, four)])
+
+
+def test_a_row_repeated_across_many_blocks_stays_one_group(spark):
+    hot = prose("hot", 60)
+    rows = [{"doc_id": 9, "text": hot}] * 200 + [{"doc_id": 3, "text": f"{hot} more"}, {"doc_id": 1, "text": "alone"}]
+    found = Counter(map(tuple, JaccardJoin(table(spark, rows), block_bytes=8000).components().collect()))
+    assert found == {(9, 56, 3, 201): 200, (3, 57, 3, 201): 1, (1, 1, 1, 1): 1}
+
+
 def test_repeated_and_null_ids_are_rows_like_any_other(spark):
     rows = [
         {"doc_id": doc_id, "text": text}
