@@ -3,7 +3,8 @@
 A row's address is a 1, then 40 bits of its key's hash, then 22 of its text's. A bucket is a prefix of addresses, so
 bucket 1 holds everything and bucket `b` splits into `2b` and `2b + 1`. Only a bucket over the limit splits. When a
 corpus grows, the other shards therefore keep their names and their rows. The text's bits are reached only by a key
-that is too large for one shard.
+that is too large for one shard. If the copies of a single row are too, they are numbered, and the number is hashed
+with the text.
 """
 
 from __future__ import annotations
@@ -35,17 +36,19 @@ class Level:
     """Part of a directory: for each used `slot`, a prefix of `depth` bits, the `shard` that it points to.
 
     The shard is null where the slot is oversized itself. The next level has finer slots for just those, so one
-    crowded prefix never doubles the whole directory.
+    crowded prefix never doubles the whole directory. `has_copies` says that a shard is oversized because several rows
+    have one address.
     """
 
     depth: int
     slots: DataFrame
     size: int
+    has_copies: bool
 
 
-def _address(key: Sequence[str]) -> Column:
+def _address(key: Sequence[str], salt: Sequence[str] = ()) -> Column:
     of_key = F.shiftrightunsigned(F.xxhash64(*key), 64 - _KEY_BITS)
-    of_text = F.shiftrightunsigned(F.xxhash64("text"), 64 - _TEXT_BITS)
+    of_text = F.shiftrightunsigned(F.xxhash64("text", *salt), 64 - _TEXT_BITS)
     return F.shiftleft(of_key + (1 << _KEY_BITS), _TEXT_BITS) + of_text
 
 
@@ -57,57 +60,72 @@ def _split(rows: DataFrame, shallowest: int, depth: int, max_bytes: int) -> Data
     """Point each slot at the shortest of its prefixes that needs no further split."""
     slots = aggregate(
         project(rows, "*", slot=f"address >> {_HASH_BITS - depth}"),
-        "slot", n_bytes="sum(n_bytes)", lowest="min(address)", highest="max(address)",
+        "slot", n_bytes="sum(n_bytes)", n_rows="count(1)", lowest="min(address)", highest="max(address)",
     )
     prefixes = project(slots, "*", bucket=f"explode(transform(sequence(0, {depth - shallowest}), up -> slot >> up))")
-    buckets = aggregate(prefixes, "bucket", shard_bytes="sum(n_bytes)", inseparable="min(lowest) = max(highest)")
-    whole = f"IF(shard_bytes <= {max_bytes} OR inseparable, struct(bucket, shard_bytes), NULL)"
+    buckets = aggregate(
+        prefixes, "bucket", shard_bytes="sum(n_bytes)", n_rows="sum(n_rows)", inseparable="min(lowest) = max(highest)"
+    )
+    whole = f"IF(shard_bytes <= {max_bytes} OR inseparable, struct(bucket, shard_bytes, n_rows), NULL)"
     return aggregate(prefixes.select("slot", "bucket").join(buckets, "bucket"), "slot", shard=f"min({whole})")
 
 
 def build_directory(
-    documents: DataFrame, max_bytes: int = SHARD_BYTES, key: Sequence[str] = ("doc_id",)
+    documents: DataFrame, max_bytes: int = SHARD_BYTES, key: Sequence[str] = ("doc_id",), salt: Sequence[str] = ()
 ) -> list[Level]:
     """Split oversized buckets until every one fits. The texts are read once; the rest works on sums per prefix."""
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
-    pending = store(documents.select(_address(key).alias("address"), _text_bytes().alias("n_bytes")), "shard-sizes")
+    sizes = documents.select(_address(key, salt).alias("address"), _text_bytes().alias("n_bytes"))
+    pending = store(sizes, "shard-sizes")
     total = pending.selectExpr("coalesce(sum(n_bytes), 0)").first()[0]
     stride = max(_LEAST_STRIDE, math.ceil(total / max_bytes).bit_length() + _SPARE_BITS)
     levels, depth = [], 0
     while True:
         shallowest, depth = depth, min(depth + stride, _HASH_BITS)
         slots = store(_split(pending, shallowest, depth, max_bytes), "shard-directory")
-        size, settled = slots.selectExpr("count(1)", "count(shard)").first()
-        levels.append(Level(depth, slots, size))
+        of_copies = f"count_if(shard.shard_bytes > {max_bytes} AND shard.n_rows > 1)"
+        size, settled, n_of_copies = slots.selectExpr("count(1)", "count(shard)", of_copies).first()
+        levels.append(Level(depth, slots, size, n_of_copies > 0))
         if settled == size:
             return levels
         crowded = slots.where("shard IS NULL")
         pending = pending.join(crowded, F.expr(f"address >> {_HASH_BITS - depth} = slot"), "left_semi")
 
 
+def _look_up(documents: DataFrame, address: Column, directory: Sequence[Level], into: str) -> DataFrame:
+    """Add each row's shard, from the level that settles it."""
+    located, found = documents, []
+    for level in directory:
+        slot, shard = storage.unique_name("slot"), storage.unique_name("shard")
+        slots = (F.broadcast(level.slots) if level.size <= _BROADCAST_SLOTS else level.slots).toDF(slot, shard)
+        located = located.join(slots, F.shiftright(address, _HASH_BITS - level.depth) == F.col(slot), "left").drop(slot)
+        found.append(shard)
+    return located.withColumn(into, F.coalesce(*found)).drop(*found)
+
+
 def assign_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES, key: Sequence[str] = ("doc_id",)) -> DataFrame:
     """All rows and columns, with shard_id (the bucket), shard_depth (its bits), shard_bytes and shard_oversized.
 
     A row weighs the UTF-8 bytes of its text; a null or empty text weighs nothing. Rows with equal keys, null ones
-    included, stay together as long as they fit. Only a single text, or a row repeated with the same key and text, can
-    exceed `max_bytes`; its shard is then marked oversized. A large source or group of copies spreads evenly. Columns
-    named like the four new ones are replaced. No rows give no shards.
+    included, stay together as long as they fit, and so do repeated rows. A single text over `max_bytes` is a shard by
+    itself, marked oversized, as are rows over it whose whole addresses collide. A large source or group of copies
+    spreads evenly. Columns named like the four new ones are replaced. No rows give no shards.
     """
-    located, found = documents, []
-    for level in build_directory(documents, max_bytes, key):
-        slot, shard = storage.unique_name("slot"), storage.unique_name("shard")
-        slots = (F.broadcast(level.slots) if level.size <= _BROADCAST_SLOTS else level.slots).toDF(slot, shard)
-        prefix = F.shiftright(_address(key), _HASH_BITS - level.depth)
-        located = located.join(slots, prefix == F.col(slot), "left").drop(slot)
-        found.append(shard)
-    shard = F.coalesce(*found)
+    found, copy = storage.unique_name("shard"), storage.unique_name("copy")
+    shard, directory = F.col(found), build_directory(documents, max_bytes, key)
+    located, is_oversized = _look_up(documents, _address(key), directory, found), shard["shard_bytes"] > max_bytes
+    if any(level.has_copies for level in directory):
+        # The numbers are written down, so that a retried task finds the same ones.
+        numbered = store(located.where(is_oversized).withColumn(copy, F.monotonically_increasing_id()), "shard-copies")
+        rows = located.where(~is_oversized).unionByName(numbered, allowMissingColumns=True).drop(found)
+        located = _look_up(rows, _address(key, [copy]), build_directory(rows, max_bytes, key, [copy]), found)
     return located.withColumns({
         "shard_id": shard["bucket"],
         "shard_depth": F.length(F.bin(shard["bucket"])) - 1,
         "shard_bytes": shard["shard_bytes"],
-        "shard_oversized": shard["shard_bytes"] > max_bytes,
-    }).drop(*found)
+        "shard_oversized": is_oversized,
+    }).drop(found, copy)
 
 
 def write_shards(

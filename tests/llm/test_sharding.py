@@ -1,5 +1,6 @@
 """Extendible hashing against a recursive split in plain Python."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -49,13 +50,16 @@ def test_growth_moves_a_row_only_into_a_part_of_its_own_shard(spark):
     assert any(old == new for old, new in moves) and any(old != new for old, new in moves)
 
 
-def test_repeated_rows_stay_together_and_other_columns_survive(spark):
-    rows = [{"doc_id": doc_id, "text": "ten bytes."} for doc_id in [None] * 4 + [7] * 4 + [8]]
+def test_repeated_rows_stay_together_while_they_fit_and_other_columns_survive(spark):
+    rows = [{"doc_id": doc_id, "text": "ten bytes."} for doc_id in [None] * 40 + [7] * 4 + [8] * 2]
+    rows += [{"doc_id": 9, "text": "x" * 30}] * 2
     assigned = assign_shards(with_clashing_columns(table(spark, rows)).withColumn("shard_id", F.lit("old")), 25)
     found = assigned.collect()
-    sizes = {(row.doc_id, row.shard_bytes, row.shard_oversized) for row in found}
-    assert sizes == {(None, 40, True), (7, 40, True), (8, 10, False)}
-    assert len(found) == 9 and len({row.shard_id for row in found}) == 3
+    assert Counter(row.doc_id for row in found) == {None: 40, 7: 4, 8: 2, 9: 2}
+    for row in found:
+        assert row.shard_bytes == sum(len(other.text) for other in found if other.shard_id == row.shard_id)
+        assert row.shard_oversized == (row.doc_id == 9) and row.shard_bytes <= max(25, len(row.text))
+    assert len({row.shard_id for row in found if row.doc_id == 8}) == 1
     assert all(found[0][name] == "theirs" for name in CLASHING)
     assert not any(
         word in assigned._jdf.queryExecution().executedPlan().toString() for word in ("Python", "Arrow", "Pandas")
