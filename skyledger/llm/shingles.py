@@ -4,24 +4,32 @@ Counting every shingle of a corpus as a row of its own would cost far more than
 documents sends each bucket, a range of hashes, one packed array of its distinct shingles in that range, and gets
 back one packed array of their counts in all blocks. A shingle that a third of all documents share is one entry per
 block. Shingles are 64-bit hashes. Counting looks at fewer bits, which can only make a shingle seem more frequent.
+
+There are as many buckets as blocks, so in a huge corpus a pack would hold a single shingle. Beyond `FAN_IN` blocks,
+relays therefore merge the packs of that many blocks, cut their range finer, and ask the next tier as if they were
+blocks. Packs stay full and tasks stay small, and one tier of relays serves two petabytes.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from skyledger.llm import ragged
 from skyledger.llm.corpus import Blocks, arrow_schema
 from skyledger.llm.words import Words
 from skyledger.operators.frames import project
 
-_KEY_TYPE = np.dtype("<u4")
+FAN_IN = 16_384
+
 _COUNT_TYPE = np.dtype("<u2")
+_PACKS = "block int, bucket int, keys binary, counts binary"
+_ANSWERS = "block int, bucket int, counts binary"
 _SETS = "doc_id bigint, content bigint, n_shingles bigint, shared array<bigint>"
 
 
@@ -52,38 +60,94 @@ def _frequency_grade(counts: np.ndarray) -> np.ndarray:
     return np.minimum(counts, 32768 + 1000 * np.log2(np.maximum(counts / 32768, 1))).astype(_COUNT_TYPE)
 
 
-def _count_bucket(packs: pa.Table) -> pa.Table:
-    """Answer each block's pack with the number of documents, in all blocks, that hold each of its shingles."""
-    keys, offsets = ragged.unpack(packs["keys"].combine_chunks(), _KEY_TYPE)
-    counts, _ = ragged.unpack(packs["counts"].combine_chunks(), _COUNT_TYPE)
-    _, same = np.unique(keys, return_inverse=True)
-    totals = _frequency_grade(np.bincount(same, counts))[same]
-    return pa.table({"block": packs["block"], "bucket": packs["bucket"], "counts": ragged.pack(totals, offsets)})
+def _counts_in(packs: pa.Table) -> np.ndarray:
+    return ragged.unpack(packs["counts"].combine_chunks(), _COUNT_TYPE)[0]
+
+
+@dataclass(frozen=True)
+class _Tier:
+    """One step of the counting. The hashes come in `n_ranges` ranges, each from `n_senders` blocks or relays."""
+
+    n_senders: int
+    fan_in: int
+    n_ranges: int = 1
+
+    @property
+    def is_last(self) -> bool:
+        return self.n_senders <= self.fan_in
 
+    @property
+    def n_buckets(self) -> int:
+        return self.n_ranges * min(self.n_senders, self.fan_in)
+
+    @property
+    def key_type(self) -> np.dtype:
+        """A relay needs whole hashes to cut its range. A last bucket stands for the upper bits itself."""
+        return np.dtype("<u4" if self.is_last else "<u8")
+
+    def pack(self, sender: int, hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Cut ascending hashes and their counts into one pack per bucket."""
+        buckets, sizes = np.unique((hashes >> 32) * np.uint64(self.n_buckets) >> 32, return_counts=True)
+        offsets = ragged.offsets_of(sizes)
+        return pa.table({
+            "block": np.full(len(buckets), sender, np.int32),
+            "bucket": buckets.astype(np.int32),
+            "keys": ragged.pack(hashes.astype(self.key_type), offsets),
+            "counts": ragged.pack(_frequency_grade(counts), offsets),
+        })
 
-def shared_shingles(blocks: Blocks, width: int, threshold: Fraction) -> DataFrame:
+    def merge(self, packs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys of a bucket's packs, ascending, and their summed counts."""
+        keys, _ = ragged.unpack(packs["keys"].combine_chunks(), self.key_type)
+        distinct, same = np.unique(keys, return_inverse=True)
+        return distinct, np.bincount(same, _counts_in(packs))
+
+    def reply(self, packs: pa.Table, answers: pa.Table | None = None) -> pa.Table:
+        """Answer each of a bucket's packs with its keys' totals: the bucket's own sums, or the `answers` from above."""
+        keys, offsets = ragged.unpack(packs["keys"].combine_chunks(), self.key_type)
+        _, same = np.unique(keys, return_inverse=True)
+        if answers is None:
+            totals = _frequency_grade(np.bincount(same, _counts_in(packs)))
+        else:
+            totals = _counts_in(answers.sort_by("bucket"))
+        return packs.select(["block", "bucket"]).append_column("counts", ragged.pack(totals[same], offsets))
+
+
+def _corpus_counts(packs: DataFrame, tier: _Tier, blocks: Blocks) -> DataFrame:
+    """Answer each pack with the number of documents, in all blocks, that hold each of its shingles."""
+    if tier.is_last:
+        return blocks.grouped(packs, "bucket").applyInArrow(lambda bucket: tier.reply(bucket), _ANSWERS)
+    above = _Tier(math.ceil(tier.n_senders / tier.fan_in), tier.fan_in, tier.n_buckets)
+
+    def pass_on(heard: pa.Table) -> pa.Table:
+        return above.pack(heard["block"][0].as_py() // tier.fan_in, *tier.merge(heard))
+
+    def by_relay(rows: DataFrame, senders: str, bucket: str) -> GroupedData:
+        return blocks.grouped(project(rows, "*", relay=f"int({senders} * {tier.n_buckets} + {bucket})"), "relay")
+
+    relays = by_relay(packs, f"block DIV {tier.fan_in}", "bucket")
+    answers = _corpus_counts(relays.applyInArrow(pass_on, _PACKS), above, blocks)
+    returned = by_relay(answers, "block", f"bucket DIV {above.n_buckets // tier.n_buckets}")
+    return relays.cogroup(returned).applyInArrow(lambda heard, totals: tier.reply(heard, totals), _ANSWERS)
+
+
+def shared_shingles(blocks: Blocks, width: int, threshold: Fraction, fan_in: int = FAN_IN) -> DataFrame:
     """Per document: doc_id, `content` (its text's hash), n_shingles, and its `shared` shingles, rarest first.
 
     All documents list them in the same order. `shared` is null for one that can't reach the Jaccard `threshold` with
     any other, because it has no shingles or too many that are its own.
     """
-    n_buckets, schema = blocks.count, arrow_schema(_SETS)
+    if fan_in < 2:
+        raise ValueError("fan_in must be at least 2")
+    tier, schema = _Tier(blocks.count, fan_in), arrow_schema(_SETS)
 
     def ask(block: pa.Table) -> pa.Table:
         hashes, counts = np.unique(ShingleSets.of(block["text"], width).hashes, return_counts=True)
-        buckets, sizes = np.unique((hashes >> 32) * np.uint64(n_buckets) >> 32, return_counts=True)
-        offsets = ragged.offsets_of(sizes)
-        return pa.table({
-            "block": pa.repeat(block["block"][0], len(buckets)),
-            "bucket": buckets.astype(np.int32),
-            "keys": ragged.pack(hashes.astype(_KEY_TYPE), offsets),
-            "counts": ragged.pack(_frequency_grade(counts), offsets),
-        })
+        return tier.pack(block["block"][0].as_py(), hashes, counts)
 
     def keep_shared(block: pa.Table, answers: pa.Table) -> pa.Table:
         sets = ShingleSets.of(block["text"], width)
-        totals, _ = ragged.unpack(answers.sort_by("bucket")["counts"].combine_chunks(), _COUNT_TYPE)
-        counts = totals[np.unique(sets.hashes, return_inverse=True)[1]]
+        counts = _counts_in(answers.sort_by("bucket"))[np.unique(sets.hashes, return_inverse=True)[1]]
         sizes, n_shared = np.diff(sets.offsets), ragged.row_totals(counts > 1, sets.offsets)
         may_link = (sizes > 0) & (n_shared * threshold.denominator >= sizes * threshold.numerator)
         kept = (counts > 1) & np.repeat(may_link, sizes)
@@ -95,6 +159,5 @@ def shared_shingles(blocks: Blocks, width: int, threshold: Fraction) -> DataFram
         return pa.table([block["doc_id"], block["content"], sizes, shared], schema=schema)
 
     documents = project(blocks.rows, "*", content="xxhash64(text)")
-    questions = blocks.grouped(documents).applyInArrow(ask, "block int, bucket int, keys binary, counts binary")
-    answers = blocks.grouped(questions, "bucket").applyInArrow(_count_bucket, "block int, bucket int, counts binary")
+    answers = _corpus_counts(blocks.grouped(documents).applyInArrow(ask, _PACKS), tier, blocks)
     return blocks.grouped(documents).cogroup(blocks.grouped(answers)).applyInArrow(keep_shared, _SETS)

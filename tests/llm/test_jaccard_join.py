@@ -6,14 +6,17 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh3_64_intdigest
 
 from skyledger.llm import ragged
 from skyledger.llm.check_sql import NEAR_DUPLICATE_GROUPS_SQL
 from skyledger.llm.components import connected_components
+from skyledger.llm.corpus import Blocks
 from skyledger.llm.count_tree import TokenSets
 from skyledger.llm.jaccard_join import JaccardJoin, drop_near_duplicates, near_duplicate_groups
+from skyledger.llm.shingles import ShingleSets, shared_shingles
 from skyledger.session import small_frame
 from tests.llm.support import (
     CLASHING, ODD_TEXTS, ask_duckdb, by_id, documents, lower_words_of, prose, table, with_clashing_columns,
@@ -86,6 +89,20 @@ def test_the_bound_rules_out_unrelated_sets_of_equal_size():
     assert all(others.tolist() == [query] for query, others in sets.candidates(everything, everything, Fraction(4, 5)))
 
 
+@pytest.mark.parametrize("fan_in", [3, 5, 1000])
+def test_shingles_are_counted_alike_through_any_number_of_relays(spark, fan_in):
+    texts = tangled_texts(3)
+    hashed = ShingleSets.of(pa.array([text or "" for text in texts]), 5)
+    sets = [own.tolist() for own in np.split(hashed.hashes.view(np.int64), hashed.offsets[1:-1])]
+    counts = Counter(shingle for own in sets for shingle in own)
+    blocks = Blocks.of(documents(spark, texts), block_bytes=10_000)
+    assert blocks.count > 9
+    found = by_id(shared_shingles(blocks, 5, Fraction(1, 2), fan_in))
+    for doc_id, own in enumerate(sets):
+        shared = sorted((shingle for shingle in own if counts[shingle] > 1), key=counts.get)
+        assert found[doc_id]["shared"] == (shared if own and 2 * len(shared) >= len(own) else None)
+
+
 def test_components_of_long_paths_and_large_stars(spark):
     chance = random.Random(2)
     path = chance.sample(range(-40, 40), 80)
