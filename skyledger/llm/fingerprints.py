@@ -5,7 +5,7 @@ two entries, divided by the power at the first, is the hash of that span whereve
 compare in constant time, and a binary search finds how far two texts agree. Two primes give a 62-bit hash: it guards
 against accidents, not against texts built to collide. Positions count code points from 0.
 
-All functions here are column functions: nothing is shuffled, null texts are empty, and other columns are untouched.
+The operators are column functions: nothing is shuffled, null texts are empty, and other columns are untouched.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import ragged
-from skyledger.llm.corpus import text_function
+from skyledger.llm.corpus import read_corpus_table, text_function
 
 # Pairs of a prime and a base. Stored fingerprints stay comparable only as long as these and the rungs don't change.
 POLYNOMIALS = ((2_147_483_579, 1_103_515_245), (2_147_483_123, 1_664_525_003))
@@ -178,3 +178,8 @@ def compare_versions(rows: DataFrame, **versions: str) -> DataFrame:
     prints = {f"{name}_fingerprint": fingerprint(column) for name, column in versions.items()}
     printed = rows.withColumns({"fingerprint": fingerprint("text"), **prints})
     return printed.withColumns({f"near_{name}": likeness("fingerprint", f"{name}_fingerprint") for name in versions})
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document, so that a later version can be compared with it without keeping its text."""
+    return read_corpus_table(spark, data_dir).select("doc_id", fingerprint("text").alias("fingerprint"))

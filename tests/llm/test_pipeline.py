@@ -51,3 +51,13 @@ def test_a_single_job_runs_from_the_command_line(spark, tmp_path):
     data_dir = write_corpus(tmp_path, documents=document_rows(["two words"]))
     main(["quality_verdicts", "--data", data_dir, "--output", f"{data_dir}/verdicts"])
     assert spark.read.parquet(f"{data_dir}/verdicts").first().n_words == 2
+
+
+def test_fingerprints_and_token_counts_run_from_the_command_line(spark, tmp_path):
+    data_dir = write_corpus(tmp_path, documents=document_rows(["same", "same", None, ""]))
+    main(["document_fingerprints", "--data", data_dir, "--output", f"{data_dir}/prints"])
+    assert len({row.fingerprint for row in spark.read.parquet(f"{data_dir}/prints").collect()}) == 2
+    (tokens := tmp_path / "tokens").mkdir()
+    (tokens / "a.bin").write_bytes(bytes([5, 6, 0, 7, 0]))
+    main(["count_tokens", "--data", str(tokens), "--output", f"{data_dir}/counts", "--separator=0", "--id-type=u1"])
+    assert sorted(row.n_tokens for row in spark.read.parquet(f"{data_dir}/counts").collect()) == [1, 2]
