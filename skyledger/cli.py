@@ -23,12 +23,12 @@ from skyledger.etl.raw_files import assemble_years, validate_files
 from skyledger.etl.snapshot_star import snapshot_as_star
 from skyledger.etl.validation import inspect_star
 from skyledger.plans.full_refresh import LAST_STAGES, quality_history, run_full_refresh
-from skyledger.plans.incremental import STAGES, run_continuously, run_incremental
+from skyledger.plans.incremental import STAGES, run_continuously, run_correction, run_incremental
 from skyledger.plans.settings import Settings
 from skyledger.reports.adhoc import guarded_select
 from skyledger.reports.batch import STANDARD_REPORTS, run_reports
 from skyledger.session import build_session
-from skyledger.sources.run_log import run_history
+from skyledger.sources.run_log import RunLog, run_history
 from skyledger.sources.star import Star
 from skyledger.sources.tables import Warehouse
 
@@ -56,16 +56,25 @@ def _output(rows: DataFrame, options: argparse.Namespace) -> None:
         rows.show(options.rows, truncate=False)
 
 
+def _print_stages(run: RunLog) -> None:
+    for record in run.records:
+        print(f"{record.stage}: {record.status}, {record.inserted_rows} rows written, {record.rejected_rows} rejected")
+
+
 def load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load new deliveries through bronze and silver into the star, then validate it and run the reports."""
     stages = list(STAGES) if options.stage == "all" else [options.stage]
     wanted = [stage for stage in stages if not (stage == "reports" and options.skip_reports)]
     result = run_incremental(spark, _settings(options), wanted, options.force)
-    for record in result.log.records:
-        print(f"{record.stage}: {record.status}, {record.inserted_rows} rows written, {record.rejected_rows} rejected")
+    _print_stages(result.log)
     return result.exit_code
 
 
+def correct(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load corrected deliveries in place of their earlier rows in bronze, silver and the fact."""
+    _print_stages(run_correction(spark, _settings(options), options.files))
+
+
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the snapshot tables from all deliveries."""
     print(json.dumps(run_full_refresh(spark, _settings(options), options.stage), indent=2))
@@ -210,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--force", action="store_true", help="make each stage redo its layer from the one below")
     loading.add_argument("--limit", type=int, help="read only so many lines of each file, for a trial run")
     loading.add_argument("--skip-reports", action="store_true")
+    command(correct, run).add_argument("files", nargs="+", help="the names of the files in the landing folder")
     command(refresh, run).add_argument("--stage", choices=LAST_STAGES, default="gold", help="the last stage to run")
     command(history, data, show).add_argument("--reports", help="the folder of JSON reports, if not the warehouse's")
     command(release, data).add_argument("--add-members", action="store_true", help="first add what the dimensions lack")

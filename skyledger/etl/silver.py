@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,25 +47,30 @@ def _quarantining(triage: Triage, quarantine: Table) -> Change:
     return quarantine.appending(quarantine.stage(rejects), read_up_to(quarantine, triage.bronze.last_id))
 
 
-def stage_load(triage: Triage, silver: Table, hashes: HashIndex, ids_above: int) -> SilverLoad:
+def stage_load(
+    triage: Triage, silver: Table, hashes: HashIndex, ids_above: int, replacing: Sequence[str] = ()
+) -> SilverLoad:
     """Write the triaged rows for silver and for quarantine, side by side, and take the counts from the writes."""
     arrived = triage.bronze
     if not arrived.count:
-        return SilverLoad(silver.read().limit(0), dict.fromkeys(_COUNTS, 0))
+        changes = (silver.withdrawing(replacing),) if replacing else ()
+        return SilverLoad(silver.read().limit(0), dict.fromkeys(_COUNTS, 0), changes)
     accepted, findings = measured(project(triage.accepted(), "*", silver_id=arrived.new_id(ids_above)), **_FINDINGS)
     staged, quarantining = run_together(silver.spark, [
         lambda: silver.stage(accepted),
         lambda: _quarantining(triage, silver.warehouse.table("silver_quarantine")),
     ])
     notes = {LAST_ID: arrived.last_new_id(ids_above)} | read_up_to(silver, arrived.last_id) | hashes.notes_with(staged)
-    return SilverLoad(staged.rows, _counts(triage, findings.get), (silver.appending(staged, notes), quarantining))
+    changes = silver.appending(staged, notes, replacing), quarantining
+    return SilverLoad(staged.rows, _counts(triage, findings.get), changes)
 
 
-def load_silver(warehouse: Warehouse, force: bool = False) -> SilverLoad:
+def load_silver(warehouse: Warehouse, force: bool = False, replacing: Sequence[str] = ()) -> SilverLoad:
     """Clean the bronze rows that silver lacks, and quarantine the invalid and the repeated ones, in one commit.
 
     `force` first empties silver and quarantine, so that all of bronze is triaged again. The new rows of bronze are read
-    three times: a few columns to check them, and then once for each table.
+    three times: a few columns to check them, and then once for each table. `replacing` names source files that bronze
+    has just reloaded: their new rows take the place of all that silver holds of them.
     """
     started = time.monotonic()
     silver = warehouse.table("silver_flights")
@@ -74,12 +79,12 @@ def load_silver(warehouse: Warehouse, force: bool = False) -> SilverLoad:
             starting_over(silver, "silver_id"), warehouse.table("silver_quarantine").clearing({READ_THROUGH: None})
         )
     with temporary_folder(warehouse.spark, "silver-load") as scratch_dir:
-        hashes = HashIndex(silver, "silver_id", scratch_dir)
+        hashes = HashIndex(silver, "silver_id", scratch_dir, replacing)
         ids_above, triage = run_together(warehouse.spark, [
             lambda: last_id(silver, "silver_id"),
             lambda: Triage.of(_pending(silver), hashes.matches, scratch_dir),
         ])
-        load = stage_load(triage, silver, hashes, ids_above)
+        load = stage_load(triage, silver, hashes, ids_above, replacing)
     warehouse.commit(*load.changes)
     _write_report(warehouse, load.counts, started)
     return load

@@ -12,9 +12,9 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.etl.bronze import FileOutcome, ingest_folder, overall_status
-from skyledger.etl.facts import load_facts
-from skyledger.etl.silver import load_silver
+from skyledger.etl.bronze import FileOutcome, ingest_files, ingest_folder, overall_status
+from skyledger.etl.facts import FactLoad, load_facts
+from skyledger.etl.silver import SilverLoad, load_silver
 from skyledger.etl.validation import validate_star
 from skyledger.operators.frames import project, union_all
 from skyledger.plans.settings import Settings
@@ -22,7 +22,7 @@ from skyledger.reports.batch import REPORT_YEARS, run_reports
 from skyledger.sources.landing import find_deliveries
 from skyledger.sources.run_log import RunLog, StageRecord
 from skyledger.sources.star import STAR_TABLES, Star
-from skyledger.sources.storage import work_folder
+from skyledger.sources.storage import list_folder, work_folder
 from skyledger.sources.tables import Warehouse
 from skyledger.sources.text_files import land_next_delivery, landing_folder_of
 from skyledger.streaming.batches import MicroBatch, start_batches
@@ -65,6 +65,17 @@ def _record_files(warehouse: Warehouse, record: StageRecord, outcomes: Sequence[
     record.stored_rows = warehouse.table("bronze_flights").row_count()
 
 
+def _record_silver(warehouse: Warehouse, record: StageRecord, load: SilverLoad) -> None:
+    record.input_rows = load.counts["input_bronze_rows"]
+    record.inserted_rows = load.counts["output_silver_rows"]
+    record.rejected_rows = load.counts["rejected_rows"]
+    record.stored_rows = warehouse.table("silver_flights").row_count()
+
+
+def _record_facts(record: StageRecord, load: FactLoad) -> None:
+    record.inserted_rows, record.stored_rows = load.inserted_rows, load.total_rows
+
+
 def _bronze(warehouse: Warehouse, settings: Settings, force: bool, record: StageRecord) -> None:
     pattern, max_rows = settings.file_pattern or "*.csv", settings.max_rows_per_file
     outcomes = ingest_folder(warehouse, settings.landing_dir, pattern, settings.years, force, max_rows)
@@ -72,16 +83,11 @@ def _bronze(warehouse: Warehouse, settings: Settings, force: bool, record: Stage
 
 
 def _silver(warehouse: Warehouse, settings: Settings, force: bool, record: StageRecord) -> None:
-    counts = load_silver(warehouse, force).counts
-    record.input_rows = counts["input_bronze_rows"]
-    record.inserted_rows = counts["output_silver_rows"]
-    record.rejected_rows = counts["rejected_rows"]
-    record.stored_rows = warehouse.table("silver_flights").row_count()
+    _record_silver(warehouse, record, load_silver(warehouse, force))
 
 
 def _gold(warehouse: Warehouse, settings: Settings, force: bool, record: StageRecord) -> None:
-    load = load_facts(warehouse, force)
-    record.inserted_rows, record.stored_rows = load.inserted_rows, load.total_rows
+    _record_facts(record, load_facts(warehouse, force))
 
 
 def _validate(warehouse: Warehouse, settings: Settings, force: bool, record: StageRecord) -> None:
@@ -124,6 +130,26 @@ def run_incremental(
     return RunResult(status, run)
 
 
+def run_correction(spark: SparkSession, settings: Settings, names: Sequence[str]) -> RunLog:
+    """Load files again that were delivered anew under these names, in place of their rows in every layer.
+
+    Changed values, added lines and dropped lines all reach the fact, and no other file's rows are rewritten. Each layer
+    switches from the old rows to the new in one commit. After a stop, run the correction again.
+    """
+    files = [file for file in list_folder(spark, settings.landing_dir) if file.name in names and not file.is_folder]
+    if missing := sorted({*names} - {file.name for file in files if file.size}):
+        raise FileNotFoundError(f"Missing or empty in {settings.landing_dir}: {', '.join(missing)}")
+    warehouse = settings.warehouse(spark)
+    run = RunLog(warehouse)
+    with run.stage("bronze") as record:
+        _record_files(warehouse, record, ingest_files(warehouse, files, force=True))
+    with run.stage("silver") as record:
+        _record_silver(warehouse, record, load_silver(warehouse, replacing=names))
+    with run.stage("gold") as record:
+        _record_facts(record, load_facts(warehouse, replacing=names))
+    return run
+
+
 def run_continuously(spark: SparkSession, settings: Settings, every: str | None = None) -> StreamingQuery:
     """Watch the landing folder, and carry each batch of arriving files through bronze and silver into the star."""
     warehouse = settings.warehouse(spark)

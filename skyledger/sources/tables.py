@@ -16,7 +16,7 @@ from datetime import datetime, timezone
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -236,8 +236,7 @@ class Table:
             if with_partition and (layout := self._partitioning):
                 value = layout.expression if is_export or layout.column not in rows.columns else layout.column
                 columns.append(f"bigint({value}) AS {layout.column}")
-            rows = rows.selectExpr(*columns)
-            parts.append(rows.where(~F.col("source_file").isin(*replaced)) if replaced else rows)
+            parts.append(without_files(rows.selectExpr(*columns), replaced))
         return reduce(DataFrame.union, parts)
 
     def _state(self) -> Mapping[str, Any]:
@@ -250,6 +249,15 @@ class Table:
         return parse_schema(self.ddl) if self.ddl else StructType.fromJson(self._state()["schema"])
 
 
+def is_from(source_files: Sequence[str]) -> Column:
+    return F.coalesce(F.col("source_file").isin(*source_files), F.lit(False))
+
+
+def without_files(rows: DataFrame, source_files: Sequence[str]) -> DataFrame:
+    """The rows of other source files, and those that name none."""
+    return rows.where(~is_from(source_files)) if source_files else rows
+
+
 def _as_declared(column: StructField) -> str:
     value = f"CAST({column.name} AS {column.dataType.simpleString()})"
     if not column.nullable:
