@@ -18,14 +18,8 @@ lines AS (
         FROM texts
     ) WHERE n_words > 0
 ),
-frequent AS (
-    SELECT host, plain FROM lines JOIN (SELECT host, count(DISTINCT text) AS size FROM texts GROUP BY host) USING (host)
-    GROUP BY host, plain, size HAVING count(DISTINCT content) > 5 AND 200 * count(DISTINCT content) > size
-),
-removed AS (
-    SELECT doc_id, sum(n_words)::BIGINT AS lost, list(number ORDER BY number) AS numbers
-    FROM lines JOIN frequent USING (host, plain) GROUP BY doc_id
-),
+frequent AS (SELECT host, plain FROM lines GROUP BY host, plain HAVING count(DISTINCT content) > 5),
+shared AS (FROM lines JOIN frequent USING (host, plain)),
 windows AS (
     SELECT doc_id, place, word || ' ' || lead(word) OVER later || ' ' || lead(word, 2) OVER later AS three
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
@@ -36,6 +30,29 @@ repeats AS (
     FROM (FROM windows WHERE three IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1),
         range(3) steps(step)
     GROUP BY doc_id
+),
+stripped AS (
+    SELECT doc_id, len(words) AS size, at_stake, size >= 50 AND 100 * coalesce(repeated, 0) <= 50 * size AS sound,
+        sound AND size - at_stake >= 50 AND 100 * at_stake <= 70 * size AS passes
+    FROM texts JOIN (SELECT doc_id, sum(n_words) AS at_stake FROM shared GROUP BY doc_id) USING (doc_id)
+        LEFT JOIN repeats USING (doc_id)
+),
+copied AS (
+    SELECT host, plain, count(DISTINCT content) FILTER (passes) AS passing FROM shared JOIN stripped USING (doc_id)
+    GROUP BY host, plain HAVING passing < 5 AND 2 * passing < count(DISTINCT content)
+),
+copies AS (
+    SELECT doc_id, sum(n_words) AS saved FROM shared JOIN copied USING (host, plain) JOIN stripped USING (doc_id)
+    WHERE sound AND NOT passes GROUP BY doc_id, size, at_stake
+    HAVING size - at_stake + saved >= 50 AND 100 * (at_stake - saved) <= 70 * size
+),
+keepers AS (
+    SELECT host, plain, first(content ORDER BY saved DESC, content DESC) AS content
+    FROM shared JOIN copied USING (host, plain) JOIN copies USING (doc_id) GROUP BY host, plain
+),
+removed AS (
+    SELECT doc_id, sum(n_words)::BIGINT AS lost, list(number ORDER BY number) AS numbers
+    FROM shared ANTI JOIN keepers USING (host, plain, content) GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
     len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,

@@ -24,7 +24,8 @@ SYMBOLS = "#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _REPEAT_WIDTH = 3
-_LINES = "host bigint, content bigint, numbers array<int>, hashes array<bigint>, words array<int>"
+_LINES = """host bigint, content bigint, digest string, n_words bigint, n_repeat_words bigint,
+    numbers array<int>, hashes array<bigint>, words array<int>"""
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,12 @@ class QualityRules:
     """The limits. A document fails outright with too few words, or with too many in repeated three-word windows.
 
     A line is removed if it stands in more than `max_line_documents` distinct documents of a host, and in more than
-    `max_line_percent` of them. A document is depleted if that leaves it too few words, or takes too large a share.
+    `max_line_percent` of them. A host counts as `host_size_ceiling` documents at most, so that unrelated ones can't
+    dilute a repeated line: by default the limit is five documents on a host of any size. A document is depleted if the
+    removal leaves it too few words, or takes too large a share.
+
+    Near copies would all deplete each other. So where those that pass without a line are a minority of its documents,
+    and fewer than `max_line_documents`, it is taken for copied text rather than boilerplate, and stays in one copy.
     """
 
     min_words: int = 50
@@ -40,6 +46,18 @@ class QualityRules:
     max_line_documents: int = 5
     max_line_percent: float = 0.5
     max_removed_percent: int = 70
+    host_size_ceiling: int = 1000
+
+
+def _fails_outright(rules: QualityRules) -> str:
+    return f"(n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words)"
+
+
+def _is_depleted(rules: QualityRules, lost: str = "n_removed_words") -> str:
+    return (
+        f"({lost} > 0 AND (n_words - {lost} < {rules.min_words}"
+        f" OR 100 * {lost} > {rules.max_removed_percent} * n_words))"
+    )
 
 
 def _repeated_words(words: Words) -> np.ndarray:
@@ -76,7 +94,10 @@ def _measure(texts: pa.Array) -> pa.StructArray:
 
 
 def _hash_lines(portion: pa.RecordBatch) -> dict[str, pa.Array]:
-    """For each text, its lines that hold a word: their numbers from 0, their hashes and their counts of words."""
+    """For each text, its lines that hold a word: their numbers from 0, their hashes and their counts of words.
+
+    Beside them stand the two measures by which the text can fail outright.
+    """
     lines = pc.split_pattern(portion["text"], "\n")
     line_offsets = lines.offsets.to_numpy()
     words = Words.of(lines.flatten())
@@ -92,24 +113,69 @@ def _hash_lines(portion: pa.RecordBatch) -> dict[str, pa.Array]:
         "words": words.counts,
     }
     listed = {name: pa.ListArray.from_arrays(offsets, values[has_word]) for name, values in fields.items()}
-    return {"host": portion["host"], "content": portion["content"], **listed}
+    by_text = Words(words.spellings, words.codes, words.offsets[line_offsets])
+    keys = {name: portion[name] for name in ("host", "content", "digest")}
+    return {**keys, "n_words": by_text.counts, "n_repeat_words": _repeated_words(by_text), **listed}
 
 
-def _lines_to_remove(keyed: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per host and content that loses lines: their numbers as `removed_lines`, and `n_removed_words`."""
-    hashed = map_portions(keyed.select("host", "content", "text"), _hash_lines, _LINES)
+def _frequent_lines(keyed: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per host and content that has lines above the limit: those `lines`, and their words as `n_removed_words`."""
+    hashed = map_portions(project(keyed, "host", "content", "text", digest="md5(text)"), _hash_lines, _LINES)
     contents = store(hashed.distinct(), "line-hashes")
-    hosts = aggregate(contents, "host", host_documents="count(1)")
+    hosts = aggregate(contents, "host", host_documents=f"least(count(1), {rules.host_size_ceiling})")
     occurrences = project(contents, "host", hash="explode(array_distinct(hashes))")
     counted = aggregate(occurrences, "host", "hash", documents="count(1)")
     repeated = counted.where(f"documents > {rules.max_line_documents}").join(hosts, "host")
     frequent = repeated.where(f"100 * documents > {rules.max_line_percent} * host_documents")
-    lines = contents.selectExpr(
-        "host", "content", "inline(arrays_zip(numbers, hashes, words)) AS (number, hash, n_words)"
+    document = "host", "content", "digest", "n_words", "n_repeat_words"
+    lines = project(contents, *document, "inline(arrays_zip(numbers, hashes, words)) AS (number, hash, words)")
+    found = lines.join(store(frequent.select("host", "hash"), "frequent-lines"), ["host", "hash"], "left_semi")
+    shared = aggregate(
+        found, *document, lines="sort_array(collect_list(struct(number, hash, words)))", n_removed_words="sum(words)"
     )
-    removed = lines.join(store(frequent.select("host", "hash"), "frequent-lines"), ["host", "hash"], "left_semi")
-    losses = aggregate(
-        removed, "host", "content", removed_lines="sort_array(collect_list(number))", n_removed_words="sum(n_words)"
+    return store(shared, "shared-lines")
+
+
+def _lines_to_spare(shared: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per host and content that keeps copied lines: their numbers as `spared_lines`, and `n_spared_words`.
+
+    Of the depleted documents that their copied lines would save, a line stays in the one with the most copied words,
+    and then the highest MD5. All lines rank the documents alike, so the fullest copy of a group keeps its text whole.
+    """
+    failed, depleted = _fails_outright(rules), _is_depleted(rules)
+    uses = project(shared, "host", hash="explode(array_distinct(lines.hash))", passes=f"NOT ({failed} OR {depleted})")
+    counted = aggregate(uses, "host", "hash", documents="count(1)", passing="count_if(passes)")
+    copied = counted.where(f"passing < {rules.max_line_documents} AND 2 * passing < documents").select("host", "hash")
+    document = "host", "content", "digest", "n_words", "n_removed_words"
+    at_stake = project(shared.where(f"{depleted} AND NOT {failed}"), *document, "inline(lines)")
+    copies = aggregate(
+        at_stake.join(store(copied, "copied-lines"), ["host", "hash"], "left_semi"),
+        *document,
+        lines="collect_list(struct(number, hash, words))",
+        n_copied_words="sum(words)",
+    ).where(f"NOT {_is_depleted(rules, '(n_removed_words - n_copied_words)')}")
+    claims = aggregate(
+        project(copies, *document, "n_copied_words", "inline(lines)"),
+        *document,
+        "n_copied_words",
+        "hash",
+        claim="struct(n_copied_words, digest, content, collect_list(number) AS numbers, sum(words) AS words)",
+    )
+    granted = aggregate(claims, "host", "hash", claim="max(claim)").select("host", "claim.*")
+    return aggregate(
+        granted, "host", "content", spared_lines="flatten(collect_list(numbers))", n_spared_words="sum(words)"
+    )
+
+
+def _lines_to_remove(keyed: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per host and content with frequent lines: the numbers of those that go, `removed_lines`, and their words."""
+    shared = _frequent_lines(keyed, rules)
+    losses = project(
+        shared.join(_lines_to_spare(shared, rules).hint("merge"), ["host", "content"], "left"),
+        "host",
+        "content",
+        removed_lines="array_except(lines.number, coalesce(spared_lines, array()))",
+        n_removed_words="n_removed_words - coalesce(n_spared_words, 0)",
     )
     return store(losses, "removed-lines")
 
@@ -130,15 +196,11 @@ def _judge(documents: DataFrame, carried: str, host: str, rules: QualityRules) -
         measured.join(_lines_to_remove(keyed, rules).hint("merge"), ["host", "content"], "left"),
         "document",
         *MEASURES,
-        base_failed=f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words",
+        base_failed=_fails_outright(rules),
         removed_lines="coalesce(removed_lines, array())",
         n_removed_words="coalesce(n_removed_words, 0)",
     )
-    depleted = (
-        f"n_removed_words > 0 AND (n_words - n_removed_words < {rules.min_words}"
-        f" OR 100 * n_removed_words > {rules.max_removed_percent} * n_words)"
-    )
-    return project(judged, "*", kept=f"NOT base_failed AND NOT ({depleted})")
+    return project(judged, "*", kept=f"NOT base_failed AND NOT {_is_depleted(rules)}")
 
 
 def judge_documents(documents: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:

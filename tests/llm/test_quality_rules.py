@@ -17,6 +17,16 @@ def site_rows():
     return rows
 
 
+def near_copies(seed, count):
+    """A text of ten lines, and then copies of it in which one line has a word of its own."""
+    lines = prose(seed, 120, line_words=12).split("\n")
+    edited = (
+        [f"{line} {'z' * copy}" if place == copy % 10 else line for place, line in enumerate(lines)]
+        for copy in range(1, count)
+    )
+    return ["\n".join(each) for each in (lines, *edited)]
+
+
 def test_measures_worked_out_by_hand(spark):
     found = by_id(
         judge_documents(documents(spark, ["é# b c\n \né# b c\n \n<d>\né# b c ", "a a a a", "a b c", "a b c", None]))
@@ -43,6 +53,33 @@ def test_a_line_must_exceed_both_limits(spark):
         assert judge_documents(table(spark, site_rows()), rules=rules).where("n_removed_words > 0").count() == 0
 
 
+def test_verdicts_hold_when_thousands_of_unrelated_documents_join_the_host(spark):
+    wrapped = [f"{prose(f'own {page}', 60 if page else 10)}\n{prose('wrapped', 72, line_words=4)}" for page in range(6)]
+    planted = site_rows() + [row | {"doc_id": 100 + row["doc_id"]} for row in document_rows(wrapped)]
+    unrelated = document_rows([prose(f"other {seed}", 60) for seed in range(5000)])
+    crowd = [row | {"doc_id": 1000 + row["doc_id"]} for row in unrelated]
+    alone, crowded = (by_id(judge_documents(table(spark, rows))) for rows in (planted, planted + crowd))
+    assert {doc_id: crowded[doc_id] for doc_id in alone} == alone
+    assert [(crowded[doc_id]["kept"], crowded[doc_id]["n_removed_words"]) for doc_id in (4, 5, 100, 101)] == [
+        (True, 74), (False, 74), (False, 72), (True, 72),
+    ]
+    assert all(crowded[row["doc_id"]]["kept"] for row in crowd)
+
+
+def test_each_group_of_near_copies_keeps_one_whole_text_without_boilerplate(spark, tmp_path):
+    groups = [near_copies(f"group {count}", count) for count in (8, 40, 300)]
+    # Made-up junk: the copy with the most copied words is too repetitive to stand for its group.
+    doubled = f"{groups[1][0]}\n{groups[1][0]}"
+    for n_others in (5, 3000):
+        others = [prose(f"other {seed}", 60) for seed in range(n_others)]
+        texts = [*groups[0], *groups[1], *groups[2], doubled, *others]
+        rows = document_rows([f"{text}\n{TERMS}" for text in texts])
+        cleaned = [row.text for row in clean_documents(table(spark, rows)).collect()]
+        assert sorted(cleaned) == sorted([*(group[0] for group in groups), *others])
+    data_dir = write_corpus(tmp_path, documents=rows[1:])
+    assert by_id(quality_verdicts(spark, data_dir)) == ask_duckdb(data_dir, QUALITY_VERDICTS_SQL)
+
+
 def test_repeated_rows_and_null_ids_share_a_verdict_and_no_rows_give_none(spark):
     rows = [row | {"doc_id": None, "source": None} for row in site_rows()[:6]] * 2
     found = sorted(
