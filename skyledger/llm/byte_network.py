@@ -26,7 +26,6 @@ _PADDING = 512
 # So many chunks' activations fit into a processor's cache.
 _CHUNKS_AT_ONCE = 24
 _TEXTS_PER_STEP = 32
-_BYTES_PER_TEXT_AND_STEP = 16 << 10
 
 
 def cover_with_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -119,18 +118,15 @@ def fit_network(
 ) -> ByteNetwork:
     """Fit a network to texts labelled 0 or 1 with Adam. Without examples, every text gets 0.75.
 
-    A text's log odds are a mean over its chunks, so a step estimates those of a very long one from a random stretch.
+    A step reads every byte of the texts that it draws, since a label holds for a whole text and not for each part.
     """
-    rng, (content, offsets) = np.random.default_rng(seed), ragged.unpack(texts)
+    rng = np.random.default_rng(seed)
     network = ByteNetwork.untrained((labels.sum() + 3) / (len(labels) + 4), rng)
     means, squares = ([np.zeros(weights.shape) for weights in network] for _ in range(2))
     for step in range(1, steps + 1 if len(labels) else 0):
         chosen = rng.choice(len(labels), min(_TEXTS_PER_STEP, len(labels)), replace=False)
         rate = learning_rate * (1 - step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        lengths = np.minimum(offsets[chosen + 1] - offsets[chosen], _BYTES_PER_TEXT_AND_STEP)
-        starts = rng.integers(offsets[chosen], offsets[chosen + 1] - lengths, endpoint=True)
-        stretches = ragged.pack(content[ragged.spans(starts, lengths)], ragged.offsets_of(lengths))
-        slopes = network.gradient(stretches, labels[chosen])
+        slopes = network.gradient(texts.take(chosen), labels[chosen])
         for weights, slope, mean, square in zip(network, slopes, means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from skyledger.llm.byte_network import CHUNK_BYTES, ByteNetwork, cover_with_chunks
+from skyledger.llm.byte_network import CHUNK_BYTES, ByteNetwork, cover_with_chunks, fit_network
 from skyledger.llm.quality_classifier import (
     keep_good_documents, quality_scores, score_quality, train_quality_classifier, training_sample,
 )
@@ -62,6 +62,19 @@ def test_the_gradient_is_the_slope_of_the_loss():
         assert rise == pytest.approx(2 * (slope * step).sum(), rel=1e-4)
 
 
+def test_every_training_step_reads_long_texts_whole(monkeypatch):
+    labelled, seen = {prose(1, 6000): 1, f"{prose(2, 6000)} {stutter(3, 2000)}": 0, "": 0}, []
+    gradient = ByteNetwork.gradient
+
+    def watched(network, texts, labels):
+        seen.append(dict(zip(texts.cast(pa.binary()).to_pylist(), labels)))
+        return gradient(network, texts, labels)
+
+    monkeypatch.setattr(ByteNetwork, "gradient", watched)
+    fit_network(pa.array(list(labelled)), np.array(list(labelled.values())), steps=3)
+    assert seen == [{text.encode(): label for text, label in labelled.items()}] * 3
+
+
 def test_junk_counts_wherever_it_stands_in_a_long_text(spark, network):
     good, junk = prose(900, 20_000), stutter(901, 60_000)
     scores = [
