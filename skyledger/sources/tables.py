@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from copy import copy
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +22,7 @@ from pyspark.sql.types import StructField, StructType
 
 from skyledger.operators.frames import measured
 from skyledger.schemas import PARTITIONINGS, TABLE_SCHEMAS
-from skyledger.session import parse_schema, small_frame
+from skyledger.session import parse_schema, run_together, small_frame
 from skyledger.sources import storage
 
 Notes = Mapping[str, Any]
@@ -41,13 +41,12 @@ class StaleCommit(RuntimeError):
 class Folder:
     """Parquet files of a table: `path` inside the table, or anywhere if they are `borrowed`.
 
-    An `export` was written by another tool, in any layout. The rows from `replaced_files` have left the table.
+    An `export` was written by another tool, in any layout.
     """
 
     path: str
     borrowed: bool = False
     export: bool = False
-    replaced_files: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -69,20 +68,17 @@ class Change:
     row_count: int | None
     notes: Notes = field(default_factory=dict)
     appends: bool = False
-    replacing: Sequence[str] = ()
 
     def applied_to(self, state: Mapping[str, Any]) -> dict[str, Any]:
         """A plain append holds whatever happened meanwhile. Any other change rests on what its job has read."""
         is_current = self.table.seen["version"] == state["version"]
-        if not is_current and (self.notes or self.replacing or not self.appends):
+        if not is_current and (self.notes or not self.appends):
             raise StaleCommit(f"{self.table.path} was changed by another job")
         folders, row_count = list(map(asdict, self.folders)), self.row_count
         if self.appends:
-            folders[:0] = (
-                old | {"replaced_files": sorted({*old["replaced_files"], *self.replacing})} for old in state["folders"]
-            )
+            folders[:0] = state["folders"]
             rows_before = (self.table.seen if is_current else state)["rows"]
-            row_count = None if rows_before is None or self.replacing else rows_before + row_count
+            row_count = None if rows_before is None else rows_before + row_count
         schema = {} if self.table.ddl else {"schema": self.schema.jsonValue()}
         return {
             "version": state["version"] + 1,
@@ -122,7 +118,10 @@ class Table:
         return self._state()["notes"].get(name)
 
     def folders(self) -> list[Folder]:
-        return [Folder(**folder) for folder in self._state()["folders"]]
+        listed = self._state()["folders"]
+        if any(folder.get("replaced_files") for folder in listed):
+            raise ValueError(f"{self.path} still holds replaced rows; overwrite it with the version that wrote it")
+        return [Folder(folder["path"], folder["borrowed"], folder["export"]) for folder in listed]
 
     def address(self, folder: Folder) -> str:
         return folder.path if folder.borrowed else f"{self.path}/{folder.path}"
@@ -149,8 +148,9 @@ class Table:
 
         A partitioned table is rebalanced, which gives each partition a few large files and still splits a busy one.
         """
-        if self.ddl:
-            rows = rows.selectExpr(*map(_as_declared, self._schema()))
+        return self._write(rows.selectExpr(*map(_as_declared, self._schema())) if self.ddl else rows)
+
+    def _write(self, rows: DataFrame) -> Staged:
         schema, layout = rows.schema, self._partitioning
         folder = Folder(f"write={storage.unique_name('data')}")
         if layout:
@@ -169,14 +169,20 @@ class Table:
 
     def appending(self, staged: Staged, notes: Notes | None = None, replacing: Sequence[str] = ()) -> Change:
         """Earlier rows whose source_file is in `replacing` leave the table."""
-        return replace(self.overwriting(staged, notes), appends=True, replacing=replacing)
+        added = self.overwriting(staged, notes)
+        if not replacing:
+            return replace(added, appends=True)
+        folders, left = self._rewritten_without(replacing)
+        row_count = None if left is None else left + staged.row_count
+        return replace(added, folders=[*folders, staged.folder], row_count=row_count)
 
     def clearing(self, notes: Notes | None = None) -> Change:
         return Change(self, [], self._schema(), 0, notes or {})
 
     def withdrawing(self, source_files: Sequence[str]) -> Change:
         """The rows of these source files leave the table."""
-        return replace(self.clearing(), appends=True, replacing=source_files)
+        folders, left = self._rewritten_without(source_files)
+        return Change(self, folders, self._schema(), left)
 
     def borrowing(self, source: Table) -> Change:
         """Become a copy of a table, notes included, or else of the export beside it, by referring to its files."""
@@ -220,6 +226,18 @@ class Table:
         in_use = {folder.path for folder in self.folders()}
         return [entry.path for entry in storage.list_folder(self.spark, self.path) if entry.name not in in_use]
 
+    def _rewritten_without(self, source_files: Sequence[str]) -> tuple[list[Folder], int | None]:
+        """The folders and the row count without these files' rows. Only folders that hold any are written anew."""
+
+        def rewritten(folder: Folder) -> tuple[Folder, int]:
+            rows = self.read([folder])
+            leaving = rows.where(is_from(source_files)).count()
+            return self._write(without_files(rows, source_files)).folder if leaving else folder, leaving
+
+        outcomes = run_together(self.spark, (partial(rewritten, folder) for folder in self.folders()))
+        before, gone = self.seen["rows"], sum(leaving for _, leaving in outcomes)
+        return [folder for folder, _ in outcomes], None if before is None else before - gone
+
     def _scan(self, folders: Sequence[Folder], schema: StructType, with_partition: bool = False) -> DataFrame:
         """The writes of one table share a scan, as if each were a partition of its folder.
 
@@ -228,15 +246,15 @@ class Table:
         scans = defaultdict(list)
         for folder in sorted(folders, key=lambda folder: (folder.export, folder.borrowed)):
             root = self.address(folder) if folder.export else self.address(folder).rpartition("/")[0]
-            scans[root, folder.export, tuple(folder.replaced_files)].append(storage.literal_path(self.address(folder)))
+            scans[root, folder.export].append(storage.literal_path(self.address(folder)))
         parts = []
-        for (root, is_export, replaced), paths in scans.items():
+        for (root, is_export), paths in scans.items():
             rows = self.spark.read.load(paths, "parquet", schema, **({} if is_export else {"basePath": root}))
             columns = [f"`{name.replace('`', '``')}`" for name in schema.names]
             if with_partition and (layout := self._partitioning):
                 value = layout.expression if is_export or layout.column not in rows.columns else layout.column
                 columns.append(f"bigint({value}) AS {layout.column}")
-            parts.append(without_files(rows.selectExpr(*columns), replaced))
+            parts.append(rows.selectExpr(*columns))
         return reduce(DataFrame.union, parts)
 
     def _state(self) -> Mapping[str, Any]:

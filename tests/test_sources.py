@@ -84,6 +84,26 @@ def test_a_copy_can_replace_a_files_rows_and_leaves_its_source_alone(spark, tmp_
     assert column(read_table(spark, data_dir, "bronze_flights"), "bronze_id") == [1, 2]
 
 
+def test_replacing_a_file_rewrites_just_the_folders_that_hold_it(spark, warehouse):
+    def rows(*files):
+        return small_frame(spark, [{"source_file": name} for name in files], "source_file string")
+
+    def in_the_files():
+        stored = spark.read.parquet(*map(table.address, table.folders()))
+        return sorted(str(row.source_file) for row in stored.collect())
+
+    table = warehouse.table("lines")
+    table.append(rows("a", "a", "b", None))
+    table.append(rows("c"))
+    (affected, other), earlier = table.folders(), warehouse.as_of_now()
+    table.append(rows("a"), replacing=["a"])
+    assert (in_the_files(), table.row_count()) == (["None", "a", "b", "c"], 4)
+    assert affected not in table.folders() and other in table.folders()
+    warehouse.commit(table.withdrawing(["b", "c"]))
+    assert (in_the_files(), table.row_count()) == (["None", "a"], 2)
+    assert earlier.read("lines").count() == 5
+
+
 def test_lines_are_numbered_across_many_splits(spark, landing):
     files = {f"{name}.csv": [f"{name} {'x' * (number % 23)}{number}" for number in range(300)] for name in "ab"}
     for name, lines in files.items():
