@@ -11,8 +11,9 @@ from skyledger.functions.clocks import leading_clock, leading_hour
 from skyledger.functions.delays import route_code, two_state_label
 from skyledger.functions.hashing import content_hash, content_key
 from skyledger.functions.spelling import exact_date, identifier, integer, non_empty, number
-from skyledger.operators.frames import aggregate, project, spread
+from skyledger.operators.frames import aggregate, project, read_in_loops, spread
 from skyledger.schemas import RAW_COLUMNS, missing_required_fields
+from skyledger.session import SHORT_METHODS, fine_splits, session_settings
 from skyledger.sources.flight_csv import header_names, read_records
 from skyledger.sources.landing import list_files, read_lines
 from skyledger.sources.run_log import RunLog
@@ -83,36 +84,44 @@ def distinct_content(bronze: DataFrame) -> DataFrame:
         return whole.join(materialize(later.select("bronze_id"), "later-copies"), "bronze_id", "left_anti")
 
 
-def type_in_place(bronze: DataFrame) -> DataFrame:
+def type_in_place(bronze: DataFrame, in_loops: bool = False) -> DataFrame:
     """Type the source fields under their own names, and add the date, clocks, hours, route and delay flag.
 
     Text isn't trimmed. Year, quarter and month are replaced by those of the date, and day_of_week 1 is Sunday.
+    `in_loops` gives the same rows, faster where all columns are used and slower where only a few are.
     """
-    typed = project(
-        bronze,
-        *(column for column in bronze.columns if column.lower() not in RAW_COLUMNS),
-        **{field: _READERS.get(field, non_empty)(field) for field in RAW_COLUMNS if field not in _CALENDAR_FIELDS},
-        flight_date=exact_date("flightdate"),
-    )
+    lineage = [column for column in bronze.columns if column.lower() not in RAW_COLUMNS]
+    readers = {field: _READERS.get(field, non_empty) for field in RAW_COLUMNS if field not in _CALENDAR_FIELDS}
+    if in_loops:
+        typed, values = read_in_loops(bronze, lineage, readers)
+    else:
+        typed = project(bronze, *lineage, **{field: reader(field) for field, reader in readers.items()})
+        values = {field: field for field in readers}
+    derived = {
+        **{f"{field}_formatted": leading_clock(values[field]) for field in CLOCK_FIELDS},
+        "departure_hour": leading_hour(values["crsdeptime"]),
+        "arrival_hour": leading_hour(values["crsarrtime"]),
+        "route_code": route_code(values["origin"], values["dest"]),
+        "delay_flag": two_state_label(values["arrdel15"], values["arrdelayminutes"]),
+    }
+    # Every projection of so wide a row copies it field by field, so the fields get their own columns last.
     return project(
-        typed,
-        "*",
+        project(typed, "*", flight_date=exact_date(values["flightdate"]), **derived),
+        *lineage,
+        **values,
+        flight_date="flight_date",
         **{part: f"{part}(flight_date)" for part in _CALENDAR_FIELDS},
         day_of_week="dayofweek(flight_date)",
-        **{f"{field}_formatted": leading_clock(field) for field in CLOCK_FIELDS},
-        departure_hour=leading_hour("crsdeptime"),
-        arrival_hour=leading_hour("crsarrtime"),
-        route_code=route_code("origin", "dest"),
-        delay_flag=two_state_label("arrdel15", "arrdelayminutes"),
+        **{name: name for name in derived},
     )
 
 
 def refresh_snapshot_silver(warehouse: Warehouse, bronze: DataFrame | str, run: RunLog) -> DataFrame:
     """Overwrite silver from bronze, given as rows or as the name of a warehouse table or of a catalog table."""
-    with run.stage("silver") as record:
+    with run.stage("silver") as record, session_settings(warehouse.spark, fine_splits(warehouse.spark) | SHORT_METHODS):
         if isinstance(bronze, str):
             bronze = warehouse.read(bronze) if warehouse.table(bronze).exists() else warehouse.spark.table(bronze)
-        silver = warehouse.table("snapshot_silver").overwrite(type_in_place(distinct_content(bronze)))
+        silver = warehouse.table("snapshot_silver").overwrite(type_in_place(distinct_content(bronze), in_loops=True))
         record.input_rows, record.inserted_rows = bronze.count(), warehouse.table("snapshot_silver").row_count()
         record.duplicate_rows = record.input_rows - record.inserted_rows
     return silver

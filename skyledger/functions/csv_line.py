@@ -6,10 +6,20 @@ so it can't tell a line that was cut short.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # One field after its comma. Plain "text" loses its quotes here; any other quoted field is captured as written.
 _FIELD = r',(?:"(?=[^"]*+"(?:,|\z)))?+((?<=")[^"]*+|(?:"[^"]*+"?)*+[^,]*+)'
 # Such a field's quoted part, and whatever follows its closing quote.
 _QUOTED_AND_REST = r'(?s)^"((?:[^"]++|"")*+)"?(.*)'
+# A line whose quotes all enclose whole fields.
+_PLAIN_LINE = r'^(?:"[^"]*"|[^",]*)(?:,(?:"[^"]*"|[^",]*))*\z'
+# UTF-8 never uses this byte.
+_BOUNDARY = b"\xff"
 
 
 def csv_fields(line: str) -> str:
@@ -20,3 +30,24 @@ def csv_fields(line: str) -> str:
         regexp_extract_all(IF({line} = '', '', concat(',', {line})), r'{_FIELD}', 1),
         field -> IF(startswith(field, '"'), concat(replace({quoted}, '""', '"'), {rest}), field)
     )"""
+
+
+def csv_fields_in_batches(line: str) -> Column:
+    """The same as `csv_fields`, for many lines. Only those that aren't plain cost a regex match for each field."""
+    # Unless it is marked like this, a filter on the fields makes Spark split every line a second time.
+    split_plain = F.arrow_udf(split_plain_lines, "array<string>").asNondeterministic()
+    return F.coalesce(split_plain(line), F.expr(csv_fields(line)))
+
+
+def split_plain_lines(lines: pa.Array) -> pa.Array:
+    """The fields of each line whose quotes all enclose whole fields. Null for any other line, and for an empty one."""
+    is_plain = pc.and_(pc.match_substring_regex(lines, _PLAIN_LINE), pc.not_equal(lines, "")).fill_null(False)
+    plain = lines.filter(is_plain).cast(pa.large_binary())
+    _, offsets, content = plain.buffers()
+    codes = np.frombuffer(content, np.uint8).copy()
+    # Every plain line closes its quotes, so they can be paired over the whole batch.
+    codes[(codes == ord(",")) & ~np.logical_xor.accumulate(codes == ord('"'))] = ord(_BOUNDARY)
+    marked = pa.Array.from_buffers(plain.type, len(plain), [None, offsets, pa.py_buffer(codes)])
+    fields = pc.split_pattern(pc.replace_substring(marked, b'"', b""), _BOUNDARY).cast(pa.list_(pa.string()))
+    chosen = is_plain.to_numpy(zero_copy_only=False)
+    return fields.take(pa.array(np.cumsum(chosen) - 1, mask=~chosen))

@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.csv_line import csv_fields
+from skyledger.functions.csv_line import csv_fields_in_batches
 from skyledger.schemas import RAW_COLUMNS
 from skyledger.sources.landing import FileOutline, NumberedLines, lookup_frame, year_in_name
 
@@ -42,12 +42,8 @@ def read_records(lines: NumberedLines) -> DataFrame:
     layouts = [_layout(number, names) for names, number in headers.items()]
     return (
         lines.rows.where("line_no > 0")
-        .selectExpr(
-            "file_name AS source_file",
-            "line_no AS row_index",
-            "line_text = '' AS is_blank",
-            f"{csv_fields('line_text')} AS fields",
-        )
+        .withColumn("fields", csv_fields_in_batches("line_text"))
+        .selectExpr("file_name AS source_file", "line_no AS row_index", "line_text = '' AS is_blank", "fields")
         .join(lookup_frame(spark, files, _FILE), "source_file")
         .join(lookup_frame(spark, layouts, _LAYOUT), "layout")
         .selectExpr(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.csv_line import csv_fields
 from skyledger.operators.frames import aggregate, project
-from skyledger.session import small_frame
+from skyledger.session import fine_splits, small_frame
 from skyledger.sources import storage
 from skyledger.sources.storage import Entry
 
@@ -26,8 +26,6 @@ ENCODED_NAMES_MARK = "_encoded_names"
 # Lookups with one row per file or split are broadcast up to this many values, some 100 MB, and shuffled beyond.
 MAX_BROADCAST_VALUES = 8_000_000
 
-_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
-
 
 @dataclass(frozen=True)
 class FileOutline:
@@ -124,7 +122,7 @@ def _with_fixed_splits(spark: SparkSession) -> SparkSession:
     """
     session = spark.newSession()
     initial = session.conf.getAll
-    for name, value in ({_LEAST_SPLITS: spark.sparkContext.defaultParallelism} | spark.conf.getAll).items():
+    for name, value in (fine_splits(spark) | spark.conf.getAll).items():
         if initial.get(name) != value:
             session.conf.set(name, value)
     return session
