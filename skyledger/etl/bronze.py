@@ -56,7 +56,7 @@ def bronze_rows(lines: NumberedLines, ids_above: int, max_rows: int | None = Non
         *RAW_COLUMNS,
         bronze_id=f"{ids_above}L + load_order",
         source_year=r"coalesce(name_year, IF(year RLIKE r'^[0-9]+\z', try_cast(year AS INT), NULL))",
-        ingestion_timestamp="localtimestamp()",
+        ingestion_timestamp="read_at",
         source_row_hash=lineage_hash(),
     )
 

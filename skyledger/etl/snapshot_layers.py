@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.clocks import leading_clock, leading_hour
 from skyledger.functions.delays import route_code, two_state_label
-from skyledger.functions.hashing import content_hash, content_key
-from skyledger.functions.spelling import exact_date, identifier, integer, non_empty, number
-from skyledger.operators.frames import aggregate, project, read_in_loops, spread
+from skyledger.functions.hashing import content_hashes, content_key, may_blur_content_hash
+from skyledger.functions.spelling import exact_date, identifier, integer, non_empty, number, parse_integer
+from skyledger.operators.frames import aggregate, project, spread
+from skyledger.operators.reading import per_distinct_value, read_columns, read_columns_in_batches, without_empty
 from skyledger.schemas import RAW_COLUMNS, missing_required_fields
 from skyledger.session import SHORT_METHODS, fine_splits, session_settings
 from skyledger.sources.flight_csv import header_names, read_records
@@ -46,82 +50,97 @@ CLOCK_FIELDS = ("crsdeptime", "deptime", "wheelsoff", "wheelson", "crsarrtime",
 _CALENDAR_FIELDS = ("year", "quarter", "month")
 
 
-def load_snapshot_bronze(warehouse: Warehouse, files: Sequence[Entry], run: RunLog) -> DataFrame:
+@dataclass(frozen=True)
+class LoadedBronze:
+    """Bronze as stored. Where `hash_is_exact`, rows share a source_row_hash just if they agree in all source fields."""
+
+    rows: DataFrame
+    hash_is_exact: bool
+
+
+def _as_bronze(records: pa.RecordBatch) -> pa.RecordBatch:
+    records = records.filter(pc.invert(records["is_blank"]))
+    return pa.record_batch({
+        "bronze_id": records["load_order"],
+        "source_file": records["source_file"],
+        "source_year": per_distinct_value(parse_integer, pa.int32())(records["year"]),
+        "ingestion_timestamp": records["read_at"],
+        "source_row_hash": content_hashes(records),
+        **{column: without_empty(records[column]) for column in RAW_COLUMNS},
+    })
+
+
+def load_snapshot_bronze(warehouse: Warehouse, files: Sequence[Entry], run: RunLog) -> LoadedBronze:
     """Overwrite bronze with every non-empty line of `files`, as untouched text with a hash of its content."""
     with run.stage("bronze") as record:
         lines = read_lines(warehouse.spark, files)
         for name, outline in lines.files.items():
             if missing := missing_required_fields(header_names(outline)):
                 log.warning("%s lacks required fields: %s", name, ", ".join(missing))
-        rows = project(
-            read_records(lines).where("NOT is_blank"),
-            "source_file",
-            bronze_id="load_order",
-            source_year=integer("year"),
-            ingestion_timestamp="localtimestamp()",
-            source_row_hash=content_hash(),
-            **{column: non_empty(column) for column in RAW_COLUMNS},
-        )
-        bronze = warehouse.table("snapshot_bronze").overwrite(rows)
+        table = warehouse.table("snapshot_bronze")
+        bronze = table.overwrite(read_records(lines, _as_bronze, table.ddl))
+        hash_is_exact = lines.rows.where(may_blur_content_hash("line_text")).count() == 0
         record.source_files = list(lines.files)
-        record.input_rows = record.inserted_rows = warehouse.table("snapshot_bronze").row_count()
-    return bronze
+        record.input_rows = record.inserted_rows = table.row_count()
+    return LoadedBronze(bronze, hash_is_exact)
 
 
-def distinct_content(bronze: DataFrame) -> DataFrame:
+def distinct_content(bronze: DataFrame, hash_is_exact: bool = False) -> DataFrame:
     """Of the rows that agree in all source fields, the one loaded first. Absent fields are added as null.
 
     Only content keys and ids are shuffled to find the later copies. Those are usually few enough to be broadcast.
+    Where the load found that the stored `hash_is_exact`, it is the key, and the fields aren't read for another.
     """
+    content = "unhex(source_row_hash)" if hash_is_exact else content_key(RAW_COLUMNS)
     present = {column.lower() for column in bronze.columns}
     whole = project(
         spread(bronze), "*", **{column: "CAST(NULL AS STRING)" for column in RAW_COLUMNS if column not in present}
     )
     with temporary_folder(bronze.sparkSession, "contents") as scratch_dir:
-        keys = materialize(project(whole, "bronze_id", content=content_key(RAW_COLUMNS)), "keys", scratch_dir)
+        keys = materialize(project(whole, "bronze_id", content=content), "keys", scratch_dir)
         repeated = aggregate(keys, "content", first_id="min(bronze_id)", copies="count(1)").where("copies > 1")
         later = keys.join(materialize(repeated, "repeated", scratch_dir), "content").where("bronze_id > first_id")
         return whole.join(materialize(later.select("bronze_id"), "later-copies"), "bronze_id", "left_anti")
 
 
-def type_in_place(bronze: DataFrame, in_loops: bool = False) -> DataFrame:
+def type_in_place(bronze: DataFrame, in_batches: bool = False) -> DataFrame:
     """Type the source fields under their own names, and add the date, clocks, hours, route and delay flag.
 
     Text isn't trimmed. Year, quarter and month are replaced by those of the date, and day_of_week 1 is Sunday.
-    `in_loops` gives the same rows, faster where all columns are used and slower where only a few are.
+    `in_batches` gives the same rows, faster where all columns are used and slower where only a few are.
     """
     lineage = [column for column in bronze.columns if column.lower() not in RAW_COLUMNS]
-    readers = {field: _READERS.get(field, non_empty) for field in RAW_COLUMNS if field not in _CALENDAR_FIELDS}
-    if in_loops:
-        typed, values = read_in_loops(bronze, lineage, readers)
-    else:
-        typed = project(bronze, *lineage, **{field: reader(field) for field, reader in readers.items()})
-        values = {field: field for field in readers}
-    derived = {
-        **{f"{field}_formatted": leading_clock(values[field]) for field in CLOCK_FIELDS},
-        "departure_hour": leading_hour(values["crsdeptime"]),
-        "arrival_hour": leading_hour(values["crsarrtime"]),
-        "route_code": route_code(values["origin"], values["dest"]),
-        "delay_flag": two_state_label(values["arrdel15"], values["arrdelayminutes"]),
+    fields = {field: (_READERS.get(field, non_empty), field) for field in RAW_COLUMNS if field not in _CALENDAR_FIELDS}
+    times = {
+        **{f"{field}_formatted": (leading_clock, field) for field in CLOCK_FIELDS},
+        "departure_hour": (leading_hour, "crsdeptime"),
+        "arrival_hour": (leading_hour, "crsarrtime"),
     }
-    # Every projection of so wide a row copies it field by field, so the fields get their own columns last.
+    typed = (read_columns_in_batches if in_batches else read_columns)(bronze, lineage, fields | times)
+    day = exact_date("flightdate")
+    # Every projection of so wide a row copies it field by field, so all the rest is derived in one.
     return project(
-        project(typed, "*", flight_date=exact_date(values["flightdate"]), **derived),
+        typed,
         *lineage,
-        **values,
-        flight_date="flight_date",
-        **{part: f"{part}(flight_date)" for part in _CALENDAR_FIELDS},
-        day_of_week="dayofweek(flight_date)",
-        **{name: name for name in derived},
+        *fields,
+        flight_date=day,
+        **{part: f"{part}({day})" for part in _CALENDAR_FIELDS},
+        day_of_week=f"dayofweek({day})",
+        **{name: name for name in times},
+        route_code=route_code("origin", "dest"),
+        delay_flag=two_state_label("arrdel15", "arrdelayminutes"),
     )
 
 
-def refresh_snapshot_silver(warehouse: Warehouse, bronze: DataFrame | str, run: RunLog) -> DataFrame:
+def refresh_snapshot_silver(
+    warehouse: Warehouse, bronze: DataFrame | str, run: RunLog, hash_is_exact: bool = False
+) -> DataFrame:
     """Overwrite silver from bronze, given as rows or as the name of a warehouse table or of a catalog table."""
     with run.stage("silver") as record, session_settings(warehouse.spark, fine_splits(warehouse.spark) | SHORT_METHODS):
         if isinstance(bronze, str):
             bronze = warehouse.read(bronze) if warehouse.table(bronze).exists() else warehouse.spark.table(bronze)
-        silver = warehouse.table("snapshot_silver").overwrite(type_in_place(distinct_content(bronze), in_loops=True))
+        typed = type_in_place(distinct_content(bronze, hash_is_exact), in_batches=True)
+        silver = warehouse.table("snapshot_silver").overwrite(typed)
         record.input_rows, record.inserted_rows = bronze.count(), warehouse.table("snapshot_silver").row_count()
         record.duplicate_rows = record.input_rows - record.inserted_rows
     return silver
@@ -132,7 +151,7 @@ def bronze_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     with landing_folder_of(spark, data_dir) as landing_dir:
         bronze = load_snapshot_bronze(warehouse, list_files(spark, landing_dir, FLIGHT_FILES), RunLog(warehouse))
-    return bronze.select(
+    return bronze.rows.select(
         "source_file", "source_year", "source_row_hash", "flightdate", "reporting_airline", "tail_number", "origin",
         "origincityname", "dest", "crsdeptime", "arrdelay", "cancelled", "lateaircraftdelay", "div1airport",
     )

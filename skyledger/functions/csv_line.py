@@ -6,18 +6,18 @@ so it can't tell a line that was cut short.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # One field after its comma. Plain "text" loses its quotes here; any other quoted field is captured as written.
 _FIELD = r',(?:"(?=[^"]*+"(?:,|\z)))?+((?<=")[^"]*+|(?:"[^"]*+"?)*+[^,]*+)'
 # Such a field's quoted part, and whatever follows its closing quote.
 _QUOTED_AND_REST = r'(?s)^"((?:[^"]++|"")*+)"?(.*)'
-# A line whose quotes all enclose whole fields.
-_PLAIN_LINE = r'^(?:"[^"]*"|[^",]*)(?:,(?:"[^"]*"|[^",]*))*\z'
+# A line whose quotes all enclose whole fields, or are doubled inside such a field.
+_PLAIN_LINE = r'^(?:(?:"[^"]*")+|[^",]*)(?:,(?:(?:"[^"]*")+|[^",]*))*\z'
 # UTF-8 never uses this byte.
 _BOUNDARY = b"\xff"
 
@@ -32,22 +32,37 @@ def csv_fields(line: str) -> str:
     )"""
 
 
-def csv_fields_in_batches(line: str) -> Column:
-    """The same as `csv_fields`, for many lines. Only those that aren't plain cost a regex match for each field."""
-    # Unless it is marked like this, a filter on the fields makes Spark split every line a second time.
-    split_plain = F.arrow_udf(split_plain_lines, "array<string>").asNondeterministic()
-    return F.coalesce(split_plain(line), F.expr(csv_fields(line)))
+def split_lines(lines: pa.Array) -> pa.ListArray:
+    """The same as `csv_fields`, for a batch of lines. Only those that aren't plain cost a regex match per field."""
+    is_plain = pc.and_(pc.match_substring_regex(lines, _PLAIN_LINE), pc.not_equal(lines, ""))
+    plain = _split_plain_lines(lines.filter(is_plain))
+    others = pa.array(map(_split_line, lines.filter(pc.invert(is_plain)).to_pylist()), plain.type)
+    plain_first = np.argsort(~is_plain.to_numpy(zero_copy_only=False), kind="stable")
+    return pa.concat_arrays([plain, others]).take(np.argsort(plain_first)) if len(others) else plain
+
+
+def _split_line(line: str) -> list[str]:
+    def unquoted(field: str) -> str:
+        quoted, rest = re.match(_QUOTED_AND_REST, field).groups()
+        return quoted.replace('""', '"') + rest
+
+    fields = re.findall(_FIELD.replace(r"\z", r"\Z"), line and f",{line}")
+    return [unquoted(field) if field.startswith('"') else field for field in fields]
 
 
-def split_plain_lines(lines: pa.Array) -> pa.Array:
-    """The fields of each line whose quotes all enclose whole fields. Null for any other line, and for an empty one."""
-    is_plain = pc.and_(pc.match_substring_regex(lines, _PLAIN_LINE), pc.not_equal(lines, "")).fill_null(False)
-    plain = lines.filter(is_plain).cast(pa.large_binary())
+def _split_plain_lines(lines: pa.Array) -> pa.ListArray:
+    plain = lines.cast(pa.large_binary())
     _, offsets, content = plain.buffers()
+    starts = np.frombuffer(offsets, np.int64, len(plain) + 1)
     codes = np.frombuffer(content, np.uint8).copy()
     # Every plain line closes its quotes, so they can be paired over the whole batch.
-    codes[(codes == ord(",")) & ~np.logical_xor.accumulate(codes == ord('"'))] = ord(_BOUNDARY)
-    marked = pa.Array.from_buffers(plain.type, len(plain), [None, offsets, pa.py_buffer(codes)])
-    fields = pc.split_pattern(pc.replace_substring(marked, b'"', b""), _BOUNDARY).cast(pa.list_(pa.string()))
-    chosen = is_plain.to_numpy(zero_copy_only=False)
-    return fields.take(pa.array(np.cumsum(chosen) - 1, mask=~chosen))
+    is_quote = codes == ord('"')
+    codes[(codes == ord(",")) & ~np.logical_xor.accumulate(is_quote)] = ord(_BOUNDARY)
+    # A quote that opens right after one that closed, in the same line, is the second of a doubled pair and stays.
+    quotes = np.flatnonzero(is_quote)
+    reopening = quotes[2::2][quotes[2::2] == quotes[1:-1:2] + 1]
+    literal = np.setdiff1d(reopening, starts, assume_unique=True)
+    is_quote[literal] = False
+    starts = starts - np.searchsorted(quotes, starts) + np.searchsorted(literal, starts)
+    marked = pa.Array.from_buffers(plain.type, len(plain), [None, pa.py_buffer(starts), pa.py_buffer(codes[~is_quote])])
+    return pc.split_pattern(marked, _BOUNDARY).cast(pa.list_(pa.binary())).view(pa.list_(pa.string()))

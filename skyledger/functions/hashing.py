@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from hashlib import sha256
+
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from skyledger.functions.spelling import non_empty, trimmed
 from skyledger.schemas import SOURCE_FIELDS
 
+_HASHED_COLUMNS = tuple(field.lower() for field in sorted(SOURCE_FIELDS))
+
 
 def _or_empty(columns: Iterable[str]) -> str:
     return ", ".join(f"coalesce({column}, '')" for column in columns)
@@ -14,7 +20,19 @@ def _or_empty(columns: Iterable[str]) -> str:
 
 def content_hash() -> str:
     """The published hash of a row's content: equal for equal rows, across files and column orders."""
-    return f"sha2(concat_ws('||', {_or_empty(field.lower() for field in sorted(SOURCE_FIELDS))}), 256)"
+    return f"sha2(concat_ws('||', {_or_empty(_HASHED_COLUMNS)}), 256)"
+
+
+def content_hashes(rows: pa.RecordBatch) -> pa.Array:
+    """The `content_hash` of each row of a batch."""
+    joined = pc.binary_join_element_wise(*(rows[column] for column in _HASHED_COLUMNS), "||", null_handling="replace")
+    contents = joined.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return pa.array([sha256(content).hexdigest() for content in contents], pa.string())
+
+
+def may_blur_content_hash(text: str) -> str:
+    """Whether the text could pass for a boundary between fields. Rows without such text share a hash only if equal."""
+    return f"contains({text}, '|')"
 
 
 def content_key(columns: Iterable[str]) -> str:

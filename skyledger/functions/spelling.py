@@ -1,7 +1,14 @@
-"""Reading raw fields. A value that fits no accepted spelling reads as null."""
+"""Reading raw fields. A value that fits no accepted spelling reads as null.
+
+The rules give SQL. Those named `parse_` apply the rule of the same name to one value in Python.
+"""
 
 from __future__ import annotations
 
+import math
+import re
+from decimal import Decimal
+
 _PADDING = r"[ \t\r\n]*"
 _EXPONENT = r"(?:[eE][+-]?[0-9]+)?"
 _NUMBER = rf"[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+){_EXPONENT}"
@@ -15,6 +22,10 @@ def _spelled(raw: str, pattern: str) -> str:
     return rf"{raw} RLIKE r'^{_PADDING}{pattern}{_PADDING}\z'"
 
 
+def _fits(value: str, pattern: str) -> bool:
+    return re.fullmatch(f"{_PADDING}{pattern}{_PADDING}", value) is not None
+
+
 def trimmed(raw: str) -> str:
     """Without spaces, tabs, CR and LF at both ends."""
     return rf"btrim({raw}, ' \t\r\n')"
@@ -36,11 +47,24 @@ def number(raw: str) -> str:
     return f"nanvl(CAST(IF({_spelled(raw, _NUMBER)}, {raw}, NULL) AS DOUBLE) % double('inf'), NULL)"
 
 
+def parse_number(value: str) -> float | None:
+    return float(value) if _fits(value, _NUMBER) and math.isfinite(float(value)) else None
+
+
 def integer(raw: str) -> str:
     """A number truncated toward zero that fits 32 bits. An exponent needs a decimal point: `1e3` is a code."""
     return f"try_cast(CAST(IF({_spelled(raw, _INTEGER)}, {raw}, NULL) AS DOUBLE) AS INT)"
 
 
+def parse_integer(value: str) -> int | None:
+    return _truncated(float(value), bits=32) if _fits(value, _INTEGER) else None
+
+
+def _truncated(amount: float | Decimal, bits: int) -> int | None:
+    limit = 1 << (bits - 1)
+    return int(amount) if -limit - 1 < amount < limit else None
+
+
 def identifier(raw: str) -> str:
     """Like `integer`, with 64 bits. Plain digits don't pass through a double, which would round a long id."""
     return f"""CASE
@@ -49,6 +73,15 @@ def identifier(raw: str) -> str:
     END"""
 
 
+def parse_identifier(value: str) -> int | None:
+    if _fits(value, _PLAIN_DECIMAL):
+        return _truncated(Decimal(value), bits=64)
+    if not _fits(value, _INTEGER):
+        return None
+    # As a double, the largest id rounds up to 2**63, which Spark casts back to that id.
+    return 2**63 - 1 if float(value) == 2**63 else _truncated(float(value), bits=64)
+
+
 def date(raw: str) -> str:
     """A real date spelled Y-M-D, Y/M/D or M/D/Y, with one or two digits for month and day."""
     year_first = _spelled(raw, rf"{_YEAR}([-/])[0-9][0-9]?\1[0-9][0-9]?")

@@ -37,14 +37,14 @@ def run_full_refresh(spark: SparkSession, settings: Settings, last_stage: str =
     files = find_deliveries(spark, settings.landing_dir, settings.file_pattern or FLIGHT_FILES, settings.years).files
     try:
         bronze = load_snapshot_bronze(warehouse, files, run)
-        silver = refresh_snapshot_silver(warehouse, bronze, run)
+        silver = refresh_snapshot_silver(warehouse, bronze.rows, run, bronze.hash_is_exact)
     except Exception:
         layers = {record.stage: {"status": record.status, "error": record.error_message} for record in run.records}
         write_layer_report(
             warehouse, layers["bronze"], layers.get("silver", {"status": "SKIPPED"}), started, run.run_id
         )
         raise
-    quality = report_layer_quality(warehouse, bronze, silver, started, run.run_id)
+    quality = report_layer_quality(warehouse, bronze.rows, silver, started, run.run_id)
     counts = {
         "bronze_rows": quality["bronze_input_rows"],
         "silver_rows": quality["silver_rows"],

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import Any
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from skyledger.functions.csv_line import csv_fields_in_batches
+from skyledger.functions.csv_line import split_lines
+from skyledger.operators.frames import project
 from skyledger.schemas import RAW_COLUMNS
+from skyledger.session import parse_schema
 from skyledger.sources.landing import FileOutline, NumberedLines, lookup_frame, year_in_name
 
 _FILE = "source_file string, name_year int, rows_before bigint, layout int"
-_LAYOUT = "layout int, header_width int, positions array<int>"
+_RECORD = f"""source_file string, row_index bigint, load_order bigint, name_year int, read_at timestamp_ntz,
+    is_blank boolean, is_short boolean, {", ".join(f"{column} string" for column in RAW_COLUMNS)}"""
+# The position of a field that a header lacks, which is beyond the end of any line.
+_ABSENT = 2**31
 
 
 def header_names(outline: FileOutline) -> list[str]:
@@ -20,17 +26,32 @@ def header_names(outline: FileOutline) -> list[str]:
     return [field.strip(" \t").lower() for field in outline.header_fields]
 
 
-def _layout(number: int, names: Sequence[str]) -> dict[str, Any]:
-    positions = [names.index(column) if column in names else None for column in RAW_COLUMNS]
-    return {"layout": number, "header_width": sum(map(bool, names)), "positions": positions}
+def _positions(names: Sequence[str]) -> list[int]:
+    return [names.index(column) if column in names else _ABSENT for column in RAW_COLUMNS]
 
 
-def read_records(lines: NumberedLines) -> DataFrame:
+def _records(lines: pa.RecordBatch, widths: np.ndarray, positions: np.ndarray) -> pa.RecordBatch:
+    """Split a batch of lines into the source fields. `widths` and `positions` have a row for each layout."""
+    fields, layout = split_lines(lines["line_text"]), lines["layout"].to_numpy()
+    offsets = fields.offsets.to_numpy()
+    starts, counts = offsets[:-1], np.diff(offsets)
+    columns = {name: lines[name] for name in lines.schema.names if name not in ("line_text", "layout")}
+    columns |= {"is_blank": pa.array(counts == 0), "is_short": pa.array(counts < widths[layout])}
+    for column, by_layout in zip(RAW_COLUMNS, positions.T):
+        places = by_layout[layout]
+        columns[column] = fields.values.take(pa.array(starts + places, mask=places >= counts))
+    return pa.record_batch(columns)
+
+
+def read_records(
+    lines: NumberedLines, finish: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None, ddl: str = _RECORD
+) -> DataFrame:
     """One row per line after a header, with every source field as untouched text: empty stays empty, absent is null.
 
     Besides, a row has source_file, row_index (from 1 in its file), load_order (from 1 over all files),
-    name_year (of the file name), is_blank, and is_short for fewer fields than the header has names.
-    Each distinct header is a row that is joined to the lines, so one scan serves any mix of column orders.
+    name_year (of the file name), read_at, is_blank, and is_short for fewer fields than the header has names.
+    Each line carries the number of its header's layout, so one scan serves any mix of column orders.
+    `finish` turns each batch of records into rows of `ddl` at once, which saves projections of so wide a row.
     """
     spark, files, headers, rows_before = lines.rows.sparkSession, [], {}, 0
     for name, outline in lines.files.items():
@@ -39,20 +60,21 @@ def read_records(lines: NumberedLines) -> DataFrame:
             {"source_file": name, "name_year": year_in_name(name), "rows_before": rows_before, "layout": layout}
         )
         rows_before += outline.row_count
-    layouts = [_layout(number, names) for names, number in headers.items()]
-    return (
-        lines.rows.where("line_no > 0")
-        .withColumn("fields", csv_fields_in_batches("line_text"))
-        .selectExpr("file_name AS source_file", "line_no AS row_index", "line_text = '' AS is_blank", "fields")
-        .join(lookup_frame(spark, files, _FILE), "source_file")
-        .join(lookup_frame(spark, layouts, _LAYOUT), "layout")
-        .selectExpr(
-            "source_file",
-            "row_index",
-            "rows_before + row_index AS load_order",
-            "name_year",
-            "is_blank",
-            "size(fields) < header_width AS is_short",
-            *(f"get(fields, positions[{index}]) AS {column}" for index, column in enumerate(RAW_COLUMNS)),
-        )
-    )
+    widths = np.array([sum(map(bool, names)) for names in headers])
+    positions = np.array([_positions(names) for names in headers], np.int64)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (_records(batch, widths, positions) for batch in batches)
+        return map(finish, records) if finish else records
+
+    body = project(lines.rows.where("line_no > 0"), "line_text", source_file="file_name", row_index="line_no")
+    return project(
+        body.join(lookup_frame(spark, files, _FILE), "source_file"),
+        "line_text",
+        "layout",
+        "source_file",
+        "row_index",
+        load_order="rows_before + row_index",
+        name_year="name_year",
+        read_at="localtimestamp()",
+    ).mapInArrow(split, parse_schema(ddl))
